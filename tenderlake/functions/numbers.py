@@ -1,21 +1,25 @@
-"""Strict conversions from text. What does not fit becomes null and never fails a job."""
+"""Strict conversions from text, and sums.
+
+White space around a value is ignored. What does not fit becomes null and never fails a job.
+"""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenderlake.functions.text import strip
+from tenderlake.functions.text import WHITE_SPACE_CLASS
 
 # A bare cast would also take 'NaN', '1d', hexadecimal and control characters.
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-_FLAG = r"(?i)\A(?:true|false)\z"
+_INTEGER = "[+-]?[0-9]+"
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_FLAG = "(?i)true|false"
 
 
 def _convert(text: Column, pattern: str, data_type: str) -> Column:
-    stripped = strip(text)
-    return F.when(stripped.rlike(pattern), stripped.try_cast(data_type))
+    padding = f"{WHITE_SPACE_CLASS}*+"
+    value = F.regexp_extract(text, rf"\A{padding}({pattern}){padding}\z", 1)
+    return F.nullif(value, F.lit("")).try_cast(data_type)
 
 
 def to_integer(text: Column) -> Column:
@@ -25,8 +29,10 @@ def to_integer(text: Column) -> Column:
 
 def to_amount(text: Column) -> Column:
     """A finite decimal number with optional sign, point and exponent."""
-    amount = _convert(text, _DECIMAL, "double")
-    return F.when(F.abs(amount) < math.inf, amount)
+    # The lambda parses the text once. It also makes Spark compile a projection of all 41 fields
+    # into small methods; fused into one, they exceed what the JVM will compile to machine code.
+    parsed = F.array(_convert(text, _DECIMAL, "double"))
+    return F.get(F.filter(parsed, lambda amount: F.abs(amount) < math.inf), 0)
 
 
 def to_flag(text: Column) -> Column:

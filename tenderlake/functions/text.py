@@ -9,15 +9,24 @@ from pyspark.sql import functions as F
 # The 29 Unicode white-space code points. Spark's own `trim` knows only the plain space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# The same set for regular expressions, which match ranges much faster than a list.
+WHITE_SPACE_CLASS = r"[\x09-\x0D\x1C-\x20\x85\p{Z}]"
+
+
+def _has_plain_ends(text: Column) -> Column:
+    """The text begins and ends in visible ASCII, so the slow trimming by a set can be skipped."""
+    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+
 
 def strip(text: Column) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_has_plain_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_text(text: Column) -> Column:
     """The stripped text, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    trimmed = F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.when(_has_plain_ends(text), text).otherwise(trimmed)
 
 
 def text_digest(text: Column) -> Column:
@@ -25,7 +34,9 @@ def text_digest(text: Column) -> Column:
 
     Grouping by the digest keeps texts of any length out of the shuffle.
     """
-    return F.unhex(F.sha2(F.lower(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")), 256))
+    # A single plain space, by far the commonest run, needs no replacing.
+    runs = f"(?! [!-~]){WHITE_SPACE_CLASS}+"
+    return F.unhex(F.sha2(F.lower(F.regexp_replace(text, runs, " ")), 256))
 
 
 @cache

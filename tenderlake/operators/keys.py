@@ -10,13 +10,13 @@ from tenderlake.schema import KEY
 SLOT = "_slot"
 
 
-def with_slot(rows: DataFrame) -> DataFrame:
+def with_slot(rows: DataFrame, key: Column | str = KEY) -> DataFrame:
     """Add a never-null form of the notice key, under which all null keys are one.
 
     A null-safe join would shuffle again rows that are already grouped by key. Grouping and joining
     on the slot share one shuffle.
     """
-    return rows.withColumn(SLOT, F.coalesce(F.concat(F.lit("="), F.col(KEY)), F.lit("")))
+    return rows.withColumn(SLOT, F.coalesce(F.concat(F.lit("="), key), F.lit("")))
 
 
 def top_per_group(

@@ -11,39 +11,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.keys import SLOT, last_arrivals, with_slot
+from tenderlake.operators.normalize import cleaned_key, normalize
 from tenderlake.schema import LABEL, NOTICE_COLUMNS, TEXT
 
 
-def current_records(records: DataFrame) -> DataFrame:
+def winning_records(raw: DataFrame, arrival: Sequence[str] = ("record_id",)) -> DataFrame:
+    """Each key's last raw record, normalised and with its slot. The losers are never converted."""
+    return normalize(last_arrivals(with_slot(raw, cleaned_key()), SLOT, arrival))
+
+
+def current_records(raw: DataFrame) -> DataFrame:
     """Each key's winning record, with `deliveries`, the number of its distinct records."""
-    slotted = with_slot(records)
-    deliveries = slotted.groupBy(SLOT).agg(F.count_distinct("record_id").alias("deliveries"))
-    winners = last_arrivals(slotted, SLOT)
-    return winners.join(deliveries, SLOT).select(*NOTICE_COLUMNS, "record_id", "deliveries")
+    deliveries = (
+        with_slot(raw, cleaned_key())
+        .groupBy(SLOT)
+        .agg(F.count_distinct("record_id").alias("deliveries"))
+    )
+    counted = winning_records(raw).join(deliveries, SLOT)
+    return counted.select(*NOTICE_COLUMNS, "record_id", "deliveries")
 
 
-def upserted_rows(stored: DataFrame, records: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """The table's new rows for the keys in a batch.
+def upserted_rows(stored: DataFrame, raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """The table's new rows for the keys in a batch of raw records.
 
     Only keys and labels of the table are read. They are first narrowed to the batch's keys, which
     needs no shuffle of the table while the batch is small.
     """
-    slotted = with_slot(records)
-    batch_keys = slotted.select(SLOT).distinct()
+    batch_keys = with_slot(raw, cleaned_key()).select(SLOT).distinct()
     labels = with_slot(stored).select(SLOT, LABEL).join(batch_keys, SLOT, "left_semi")
-    winners = last_arrivals(slotted, SLOT, arrival)
-    return winners.join(labels, SLOT, "left").select(*NOTICE_COLUMNS, LABEL)
+    return winning_records(raw, arrival).join(labels, SLOT, "left").select(*NOTICE_COLUMNS, LABEL)
 
 
-def pair_with_stored(stored: DataFrame, records: DataFrame, how: str) -> DataFrame:
+def pair_with_stored(stored: DataFrame, raw: DataFrame, how: str) -> DataFrame:
     """Each winning record (`incoming`) beside the `stored` notice of its key, as structs.
 
     `merge_action` tells what a load does: 'inserted', 'updated' or 'unchanged', and with a full
     join 'untouched' for notices outside the batch.
     """
     notice = F.struct(*NOTICE_COLUMNS)
-    winners = last_arrivals(with_slot(records), SLOT)
-    incoming = winners.select(SLOT, "record_id", notice.alias("incoming"))
+    incoming = winning_records(raw).select(SLOT, "record_id", notice.alias("incoming"))
     held = with_slot(stored).select(SLOT, LABEL, notice.alias("stored"))
     action = (
         F.when(F.col("incoming").isNull(), "untouched")
@@ -54,10 +60,10 @@ def pair_with_stored(stored: DataFrame, records: DataFrame, how: str) -> DataFra
     return incoming.join(held, SLOT, how).withColumn("merge_action", action).drop(SLOT)
 
 
-def merged_table(stored: DataFrame, records: DataFrame) -> DataFrame:
+def merged_table(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """The whole table after a load, with each row's `merge_action` and winning `record_id`."""
     return (
-        pair_with_stored(stored, records, "full")
+        pair_with_stored(stored, raw, "full")
         .withColumn("notice", F.coalesce("incoming", "stored"))
         .select("notice.*", LABEL, "merge_action", "record_id")
     )

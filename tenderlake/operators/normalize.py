@@ -11,7 +11,7 @@ from tenderlake.functions.numbers import to_amount, to_flag, to_integer
 from tenderlake.functions.text import clean_text
 from tenderlake.schema import FIELDS, RAW_COLUMNS, Field, Kind
 
-_CONVERSIONS = {
+CONVERSIONS = {
     Kind.TEXT: clean_text,
     Kind.DATE_TEXT: lambda text: text,
     Kind.INTEGER: to_integer,
@@ -23,7 +23,12 @@ _CONVERSIONS = {
 @cache
 def normalized(field: Field) -> Column:
     """A field's stored value, computed from a raw record."""
-    return _CONVERSIONS[field.kind](F.col(field.raw_path))
+    return CONVERSIONS[field.kind](F.col(field.raw_path))
+
+
+def cleaned_key() -> Column:
+    """The key of a raw record, for choosing records before their other fields are normalised."""
+    return clean_text(F.col("numerocontrole"))
 
 
 def _nest(leaves: Iterable[tuple[str, Column]]) -> list[Column]:

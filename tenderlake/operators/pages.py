@@ -201,22 +201,24 @@ def _explode_notices(pages: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def page_records(delivered: DataFrame) -> DataFrame:
-    """One raw record per element on the delivered pages, with its place on the page from 1."""
-    return _explode_notices(_with_notices(delivered), "run_id", "scan_id", "page_id")
+def delivered_records(pages: DataFrame, walk: DataFrame | None = None) -> DataFrame:
+    """One raw record per element on the delivered pages, with its `page_position` from 1."""
+    decoded = _with_notices(delivered_pages(pages, walk))
+    return _explode_notices(decoded, "run_id", "scan_id", "page_id")
 
 
-def numbered_page_records(delivered: DataFrame) -> DataFrame:
-    """`page_records` with `scan_position`, which numbers the records of each scan from 1."""
+def numbered_records(pages: DataFrame) -> DataFrame:
+    """`delivered_records` with `scan_position`, which numbers each scan's records from 1."""
     earlier_pages = (
         Window.partitionBy(*_BLOCK)
         .orderBy("pagina", "page_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     earlier_in_block = F.coalesce(F.sum(F.array_size("notices")).over(earlier_pages), F.lit(0))
-    pages = _with_notices(delivered).withColumn("earlier", F.col("records_before") + earlier_in_block)
+    earlier = F.col("records_before") + earlier_in_block
+    decoded = _with_notices(delivered_pages(pages)).withColumn("earlier", earlier)
     return (
-        _explode_notices(pages, "run_id", "scan_id", "page_id", "earlier")
+        _explode_notices(decoded, "run_id", "scan_id", "page_id", "earlier")
         .withColumn("scan_position", F.col("earlier") + F.col("page_position"))
         .drop("earlier")
     )

@@ -20,14 +20,14 @@ from tenderlake.sources.versions import VersionedFolder
 
 
 def publish_digest(
-    records: DataFrame,
+    raw: DataFrame,
     table: NoticeTable,
     labeller: Labeller,
     output: str,
     as_of: datetime | None = None,
     days: int = DEFAULT_ALERT_DAYS,
 ) -> DataFrame:
-    """Merge new records, label what is pending, and write the alerts into a folder per segment.
+    """Merge raw records, label what is pending, and write the alerts into a folder per segment.
 
     The folders have plain ASCII names, such as `segment=saude-e-bem-estar`, and supersede those of
     the last digest. Returns one line per segment and state.
@@ -37,7 +37,7 @@ def publish_digest(
     require_labeller(labeller)
     digests = VersionedFolder(table.spark, output, "digest")
 
-    merge_records(records, table)
+    merge_records(raw, table)
     work_off_backlog(table, labeller, output)
     closing = project(table.read().where(closes_within(as_of, days)), LABEL, PUBLISHED, *ALERT_FIELDS)
     folder = F.coalesce(F.array_join(words(F.col(LABEL), digits=True), "-"), F.lit("unlabelled"))

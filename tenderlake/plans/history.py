@@ -1,7 +1,7 @@
 """What deliveries tell about a notice's past, which the table alone throws away.
 
-All functions take normalised records. Records without a key have no history and are ignored, and
-rows that repeat a `record_id` count once.
+`raw` stands for landed records and `records` for normalised ones. Records without a key have no
+history and are ignored, and rows that repeat a `record_id` count once.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,11 @@ from tenderlake.functions.dates import day_of, second_of, seconds_between
 from tenderlake.functions.text import names_that_hold
 from tenderlake.operators.keys import first_arrivals, keyed
 from tenderlake.operators.merge import pair_with_stored
-from tenderlake.operators.normalize import fingerprint
+from tenderlake.operators.normalize import fingerprint, normalize
 from tenderlake.operators.slices import Ordering
 from tenderlake.schema import DEADLINE, FIELDS, KEY, NOTICE_COLUMNS, STATUS
 from tenderlake.sources.versions import VersionedFolder
+from tenderlake.sources.workspace import materialize
 
 
 def _arrival_order(records: DataFrame) -> Ordering:
@@ -32,31 +33,32 @@ def _stretch_starts(
     return order.annotate(rows.distinct(), [value]).where(starts).select(KEY, "record_id", *keep)
 
 
-def notice_versions(records: DataFrame) -> DataFrame:
+def notice_versions(raw: DataFrame) -> DataFrame:
     """Every version of each notice, with all 41 fields and its period of validity.
 
     A version starts wherever a record differs from the one before, so a return to earlier values
     is a new version. Versions are found on fingerprints; the wide rows are shuffled only once.
     """
-    order = _arrival_order(records)
-    contents = keyed(records, "record_id", "received_at", fingerprint().alias("content"))
+    fingerprinted = keyed(normalize(raw), "record_id", "received_at", fingerprint().alias("content"))
+    contents = materialize(fingerprinted)
+    order = _arrival_order(contents)
     numbered = [F.col("position").alias("delivery_no"), F.col("total").alias("last_delivery_no")]
     starts = _stretch_starts(contents, order, "content", ["received_at", *numbered])
     ends_before = F.coalesce("following.delivery_no", F.col("last_delivery_no") + 1)
     versions = order.annotate(starts, ["received_at", "delivery_no"]).select(
         "record_id",
         F.col("position").cast("int").alias("version_no"),
-        F.col("received_at").alias("valid_from"),
         F.col("following.received_at").alias("valid_to"),
         (ends_before - F.col("delivery_no")).alias("deliveries"),
     )
-    fields = first_arrivals(records.select("record_id", *NOTICE_COLUMNS), "record_id")
-    return versions.join(fields, "record_id")
+    first_records = first_arrivals(raw, "record_id").join(versions, "record_id")
+    validity = [F.col("received_at").alias("valid_from"), "valid_to", "deliveries"]
+    return normalize(first_records).select("record_id", "version_no", *validity, *NOTICE_COLUMNS)
 
 
-def write_history(records: DataFrame, path: str) -> DataFrame:
+def write_history(raw: DataFrame, path: str) -> DataFrame:
     """Publish `notice_versions` under `path` and return it as written."""
-    return VersionedFolder(records.sparkSession, path).save(notice_versions(records))
+    return VersionedFolder(raw.sparkSession, path).save(notice_versions(raw))
 
 
 def deadline_moves(records: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def overwritten_by_older(records: DataFrame) -> DataFrame:
     )
 
 
-def change_feed(stored: DataFrame, records: DataFrame) -> DataFrame:
+def change_feed(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """What a load would insert or update, with the fields it changes and those it sets to null.
 
     As in the load itself, the records without a key take part as one notice.
@@ -137,7 +139,7 @@ def change_feed(stored: DataFrame, records: DataFrame) -> DataFrame:
         changed[field.flat_name] = F.expr(f"stored IS NOT NULL AND {old} IS DISTINCT FROM {new}")
         erased[field.flat_name] = F.expr(f"{old} IS NOT NULL AND {new} IS NULL")
     return (
-        pair_with_stored(stored, records, "left")
+        pair_with_stored(stored, raw, "left")
         .where(F.col("merge_action") != "unchanged")
         .select(
             f"incoming.{KEY}",

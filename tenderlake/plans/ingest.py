@@ -15,19 +15,13 @@ from tenderlake.functions.dates import moment_literal
 from tenderlake.functions.numbers import total
 from tenderlake.operators.keys import SLOT, with_slot
 from tenderlake.operators.merge import merged_table, upserted_rows
-from tenderlake.operators.normalize import normalize
-from tenderlake.operators.pages import (
-    PAGE_ARRIVAL,
-    delivered_pages,
-    page_records,
-    scan_outcomes,
-    walk_scans,
-)
+from tenderlake.operators.normalize import cleaned_key, normalize
+from tenderlake.operators.pages import PAGE_ARRIVAL, delivered_records, scan_outcomes, walk_scans
 from tenderlake.schema import struct_of
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.transports import Transport
 from tenderlake.sources.versions import VersionedFolder, run_tag
-from tenderlake.sources.workspace import cached
+from tenderlake.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +87,7 @@ def ingest(
     if table is None:
         pages = transport.fetch(request)
         walk = walk_scans(pages)
-        return IngestReport(_scan_report(walk, delivered_notices(pages, walk)), loaded=False)
+        return IngestReport(_scan_report(walk, delivered_records(pages, walk)), loaded=False)
     tag = run_tag(run)
     reports = VersionedFolder(table.spark, output, "scans")
     if tag in table.runs():
@@ -114,32 +108,27 @@ def load_pages(
     return report
 
 
-def delivered_notices(pages: DataFrame, walk: DataFrame | None = None) -> DataFrame:
-    """The normalised records of the complete scans in `pages`, repeats kept."""
-    return normalize(page_records(delivered_pages(pages, walk)))
-
-
-def merge_records(records: DataFrame, table: NoticeTable, run: str | None = None) -> DataFrame:
-    """Merge a large batch of normalised records and return the table with each `merge_action`.
+def merge_records(raw: DataFrame, table: NoticeTable, run: str | None = None) -> DataFrame:
+    """Merge a large batch of raw records and return the table with each row's `merge_action`.
 
     A batch like this touches much of the table, so the table is written anew.
     """
     tag = run_tag(run)
     table.require_unique_keys()
-    if records.isEmpty():
-        return merged_table(table.read(), records.limit(0))
-    return table.replace(merged_table(table.read(), records), tag)
+    if raw.isEmpty():
+        return merged_table(table.read(), raw.limit(0))
+    return table.replace(merged_table(table.read(), raw), tag)
 
 
 def restore(
-    base: DataFrame, records: DataFrame, restore_point: datetime, table: NoticeTable
+    base: DataFrame, raw: DataFrame, restore_point: datetime, table: NoticeTable
 ) -> DataFrame:
-    """Rebuild the table from an older state and the records received up to a moment.
+    """Rebuild the table from an older state and the raw records received up to a moment.
 
     Whatever the table holds now is superseded. Returns it with each row's winning `record_id`.
     """
     table.require_unique_keys(base)
-    received = records.where(F.col("received_at") <= moment_literal(restore_point))
+    received = raw.where(F.col("received_at") <= moment_literal(restore_point))
     return table.replace(merged_table(base, received))
 
 
@@ -176,18 +165,18 @@ def _failed() -> Column:
 
 @contextmanager
 def _extracted(pages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The scan report and the normalised records, decoded once however often they are used."""
-    with cached(walk_scans(pages)) as walk, cached(delivered_notices(pages, walk)) as records:
+    """The scan report and the raw records, decoded once however often they are used."""
+    with staged(walk_scans(pages)) as walk, staged(delivered_records(pages, walk)) as records:
         yield _scan_report(walk, records), records
 
 
 def _scan_report(walk: DataFrame, records: DataFrame) -> DataFrame:
-    transformed = records.groupBy("scan_id").agg(F.count("*").alias("transformed"))
+    transformed = normalize(records).groupBy("scan_id").agg(F.count("*").alias("transformed"))
     return scan_outcomes(walk).join(transformed, "scan_id", "left").fillna({"transformed": 0})
 
 
 def _load_report(scans: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
-    run_keys = with_slot(records).select("run_id", SLOT).distinct()
+    run_keys = with_slot(records, cleaned_key()).select("run_id", SLOT).distinct()
     touched = run_keys.groupBy("run_id").agg(F.count("*").alias("keys"))
     inserted = (
         run_keys.groupBy(SLOT)

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.arguments import Request
 from tenderlake.operators.normalize import flatten, normalize
-from tenderlake.operators.pages import (
-    delivered_pages,
-    numbered_page_records,
-    scan_outcomes,
-    walk_scans,
-)
+from tenderlake.operators.pages import numbered_records, scan_outcomes, walk_scans
 from tenderlake.plans.ingest import ingest
 from tenderlake.plans.runs import records_in_windows
 from tenderlake.queries import setup
@@ -98,7 +93,7 @@ FROM (
 
 def envelope_explode(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records on the pages of complete scans, numbered by page and by scan."""
-    return numbered_page_records(delivered_pages(setup.pages(spark, folder))).select(
+    return numbered_records(setup.pages(spark, folder)).select(
         "page_id",
         "page_position",
         "scan_id",

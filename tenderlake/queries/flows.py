@@ -93,7 +93,7 @@ def segment_alert_digest(spark: SparkSession, folder: str) -> DataFrame:
     """The week's closing opportunities per segment and state, after loading and labelling."""
     table, output = setup.working_table(spark, folder)
     labeller = setup.recorded_labeller(spark, folder)
-    return publish_digest(setup.records(spark, folder), table, labeller, output, setup.AS_OF)
+    return publish_digest(setup.raw(spark, folder), table, labeller, output, setup.AS_OF)
 
 
 SEGMENT_ALERT_DIGEST_SQL = sql.statement(

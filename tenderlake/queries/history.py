@@ -14,7 +14,7 @@ _BY_ARRIVAL_SQL = "WINDOW arrival AS (PARTITION BY numero_controle ORDER BY reco
 
 def merge_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the landed records would insert or change, field by field."""
-    return history.change_feed(setup.stored(spark, folder), setup.records(spark, folder))
+    return history.change_feed(setup.stored(spark, folder), setup.raw(spark, folder))
 
 
 def _field_list_sql(condition: str) -> str:
@@ -37,7 +37,7 @@ WHERE s.store_id IS NULL OR changed_fields <> ''""",
 
 def notice_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each notice with its period of validity, from the written history."""
-    versions = history.write_history(setup.records(spark, folder), fresh_folder(spark, "history"))
+    versions = history.write_history(setup.raw(spark, folder), fresh_folder(spark, "history"))
     validity = ["version_no", "record_id", "valid_from", "valid_to", "deliveries"]
     return versions.select(KEY, *validity, TEXT, ESTIMATE, STATUS, DEADLINE)
 

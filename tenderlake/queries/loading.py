@@ -110,7 +110,7 @@ INCREMENTAL_INGEST_SQL = sql.statement(
 
 def last_write_wins(spark: SparkSession, folder: str) -> DataFrame:
     """One current record per notice, as a first load into an empty table gives."""
-    return flatten(current_records(setup.records(spark, folder)))
+    return flatten(current_records(setup.raw(spark, folder)))
 
 
 LAST_WRITE_WINS_SQL = sql.statement(
@@ -125,7 +125,7 @@ QUALIFY record_id = max(record_id) OVER notice""",
 def upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The notice table after all landed records are merged in, and what happened to each row."""
     table, _ = setup.working_table(spark, folder)
-    return flatten(merge_records(setup.records(spark, folder), table).drop("record_id"))
+    return flatten(merge_records(setup.raw(spark, folder), table).drop("record_id"))
 
 
 UPSERT_MERGE_SQL = sql.statement(
@@ -136,7 +136,7 @@ UPSERT_MERGE_SQL = sql.statement(
 def table_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The notice table rebuilt as it stood at the restore point."""
     table, _ = setup.working_table(spark, folder)
-    rebuilt = restore(table.read(), setup.records(spark, folder), RESTORE_POINT, table)
+    rebuilt = restore(table.read(), setup.raw(spark, folder), RESTORE_POINT, table)
     return rebuilt.select(KEY, "record_id", TEXT, ESTIMATE, STATUS, DEADLINE, LABEL)
 
 

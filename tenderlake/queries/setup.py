@@ -21,9 +21,14 @@ def stored(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).read("stored_notices")
 
 
+def raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed records as they came."""
+    return Dataset(spark, folder).read("raw_notices")
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed records, normalised."""
-    return normalize(Dataset(spark, folder).read("raw_notices"))
+    """The landed records, normalised. Fields that a query does not use are never read."""
+    return normalize(raw(spark, folder))
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,23 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 class Folder:
     """A folder on the cluster's storage. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         if not isinstance(path, str) or not path.strip():
             raise ValueError(f"a folder needs a path, not {path!r}")
+        self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
     def child(self, name: str) -> str:
         """The path of something inside the folder."""
@@ -20,8 +25,8 @@ class Folder:
 
     def names(self, pattern: str, holding: str | None = None) -> list[str]:
         """The children that match a glob, optionally only those that hold a file `holding`."""
-        glob = self.child(f"{pattern}/{holding}" if holding else pattern)
-        found = [status.getPath() for status in self._files.globStatus(self._hadoop_path(glob)) or ()]
+        files, glob = locate(self.spark, self.child(f"{pattern}/{holding}" if holding else pattern))
+        found = [status.getPath() for status in files.globStatus(glob) or ()]
         return sorted((path.getParent() if holding else path).getName() for path in found)
 
     def next_number(self) -> int:
@@ -30,10 +35,12 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
-        self._files.create(self._hadoop_path(self.child(name)), False).close()
+        files, location = locate(self.spark, self.child(name))
+        files.create(location, False).close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a child another name."""
-        source, target = (self._hadoop_path(self.child(each)) for each in (name, new_name))
-        if self._files.exists(target) or not self._files.rename(source, target):
+        """Give a child another name, which must not be taken."""
+        files, source = locate(self.spark, self.child(name))
+        _, target = locate(self.spark, self.child(new_name))
+        if files.exists(target) or not files.rename(source, target):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")

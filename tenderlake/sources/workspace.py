@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlake.sources.files import locate
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,23 +26,25 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back, cutting their lineage."""
-    path = fresh_folder(rows.sparkSession, "intermediate")
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once for the length of a block.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and read them back.
 
-    The cache is filled up front, so joins inside the block are planned from its measured size.
-    Lineage is kept: what a lost executor held is computed again.
+    They are computed once, their lineage is cut, and later joins are planned from their real size.
     """
-    rows.persist()
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, "intermediate"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block. The folder made here is removed after it."""
+    path = fresh_folder(rows.sparkSession, "staged")
     try:
-        rows.count()
-        yield rows
+        yield _write_and_read(rows, path)
     finally:
-        rows.unpersist()
+        files, own_folder = locate(rows.sparkSession, path)
+        files.delete(own_folder, True)

@@ -15,7 +15,7 @@ from tenderlake.operators.normalize import project
 from tenderlake.plans.alerts import ALERT_FIELDS
 from tenderlake.schema import DEADLINE, KEY, LABEL, TEXT, struct_of
 from tenderlake.sources.versions import VersionedFolder
-from tenderlake.sources.workspace import cached
+from tenderlake.sources.workspace import staged
 from tenderlake.streaming.job import StreamJob, for_each_batch, once_per_key
 
 _OUTCOMES = struct_of(
@@ -44,7 +44,7 @@ def _on_first_sight(
     def handle(batch: DataFrame, tag: str) -> None:
         if log.latest(tag):
             return
-        with cached(first_arrivals(batch)) as firsts:
+        with staged(first_arrivals(batch)) as firsts:
             seen = log.read_all(schema).join(firsts, KEY, "left_semi")
             held = stored.join(firsts, KEY, "left_semi")
             log.save(act(firsts.join(seen, KEY, "left_anti"), held).select(*schema.names), tag)

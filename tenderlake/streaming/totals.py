@@ -11,7 +11,7 @@ from tenderlake.functions.predicates import is_open
 from tenderlake.operators.keys import keyed
 from tenderlake.schema import ESTIMATE, KEY, METHOD, PUBLISHED, STATE
 from tenderlake.sources.tables import KeyedTable
-from tenderlake.sources.workspace import cached
+from tenderlake.sources.workspace import staged
 from tenderlake.streaming.job import StreamJob, for_each_batch, keep_current, once_per_key
 
 
@@ -67,7 +67,7 @@ def track_open_totals(records: DataFrame, as_of: datetime, output: str) -> Strea
     totals = KeyedTable(spark, f"{output}/totals", ["uf_sigla"], per_state(latest).schema)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(batch) as changed:
+        with staged(batch) as changed:
             untouched = open_notices.read().join(changed, KEY, "left_anti")
             still_open = open_notices.replace(untouched.unionByName(changed.where("is_open")), tag)
         totals.replace(per_state(still_open), tag)
