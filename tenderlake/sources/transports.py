@@ -1,10 +1,10 @@
 """Ways to get the pages for a request: from the live API, or from pages recorded earlier."""
 
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
+from time import sleep
 from typing import Protocol
 
 import pandas as pd
@@ -96,7 +96,7 @@ class HttpTransport:
             failed = materialize(outcomes.where(F.col("outcome") == "failed").select(*_SCAN))
             if failed.isEmpty():
                 break
-            time.sleep(self.retry_delay)
+            sleep(self.retry_delay)
             attempts.append(self._walk(failed, attempt))
         return self.landing.land(reduce(DataFrame.union, attempts))
 
