@@ -93,8 +93,8 @@ def _daily(spark: SparkSession, options: Options) -> Results:
 
 def _ingest(spark: SparkSession, options: Options) -> Results:
     """Load one publication window into the notice table."""
-    table = _table(spark, options)
-    report = ingest(_transport(spark, options), _request(options), table, options.output, options.run)
+    transport, table = _transport(spark, options), _table(spark, options)
+    report = ingest(transport, _request(options), table, options.output, options.run)
     return {"failed scans": report.failed_scans, "summary": report.counts()}
 
 

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenderlake.functions.text import WHITE_SPACE_CLASS
+from tenderlake.functions.text import WHITE_SPACE_CLASS, has_plain_ends, strip
 
 # A bare cast would also take 'NaN', '1d', hexadecimal and control characters.
 _INTEGER = "[+-]?[0-9]+"
@@ -18,13 +18,15 @@ _FLAG = "(?i)true|false"
 
 def _convert(text: Column, pattern: str, data_type: str) -> Column:
     padding = f"{WHITE_SPACE_CLASS}*+"
-    value = F.regexp_extract(text, rf"\A{padding}({pattern}){padding}\z", 1)
-    return F.nullif(value, F.lit("")).try_cast(data_type)
+    fits = text.rlike(rf"\A{padding}(?:{pattern}){padding}\z")
+    return F.when(fits, strip(text).try_cast(data_type))
 
 
 def to_integer(text: Column) -> Column:
     """Optionally signed ASCII digits that fit 64 bits."""
-    return _convert(text, _INTEGER, "bigint")
+    # Without padding the cast is strict enough, and much quicker than the pattern.
+    unpadded = F.when(has_plain_ends(text), text.try_cast("bigint"))
+    return unpadded.otherwise(_convert(text, _INTEGER, "bigint"))
 
 
 def to_amount(text: Column) -> Column:

@@ -13,20 +13,20 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"[\x09-\x0D\x1C-\x20\x85\p{Z}]"
 
 
-def _has_plain_ends(text: Column) -> Column:
-    """The text begins and ends in visible ASCII, so the slow trimming by a set can be skipped."""
+def has_plain_ends(text: Column) -> Column:
+    """The text begins and ends in visible ASCII. A quick test that spares the slow trim."""
     return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
 
 
 def strip(text: Column) -> Column:
     """The text without white space at either end."""
-    return F.when(_has_plain_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(has_plain_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_text(text: Column) -> Column:
     """The stripped text, or null if nothing is left."""
     trimmed = F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
-    return F.when(_has_plain_ends(text), text).otherwise(trimmed)
+    return F.when(has_plain_ends(text), text).otherwise(trimmed)
 
 
 def text_digest(text: Column) -> Column:

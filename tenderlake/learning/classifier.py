@@ -42,7 +42,8 @@ class Evaluation:
     @property
     def per_segment(self) -> DataFrame:
         """Precision and recall of each segment; null where nothing was predicted or stored."""
-        stored, predicted = (F.col(LABEL) == F.col(f"{side}_label") for side in ("stored", "predicted"))
+        stored = F.col(LABEL) == F.col("stored_label")
+        predicted = F.col(LABEL) == F.col("predicted_label")
         notices = F.col("notices")
         either = F.array_distinct(F.array("stored_label", "predicted_label"))
         return (
@@ -98,18 +99,19 @@ def route_by_confidence(
     """
     if hosted_percent not in range(101):
         raise ValueError("hosted_percent must be a whole number from 0 to 100")
-    rows = predictions.rows
+    rows, spark = predictions.rows, predictions.rows.sparkSession
+    ranked = Ordering(rows, ["confidence", id_column]).annotate(rows)
     hosted = 100 * F.col("position") <= hosted_percent * F.col("total")
-    routed = Ordering(rows, ["confidence", id_column]).annotate(rows).select(
+    routed = ranked.select(
         KEY,
         "stored_label",
         F.when(hosted, "hosted").otherwise("local").alias("route"),
         F.when(~hosted, F.col("predicted_label")).alias("local_label"),
         "confidence",
     )
-    routes = VersionedFolder(rows.sparkSession, output, "routes").save(routed)
+    routes = VersionedFolder(spark, output, "routes").save(routed)
     work_list = routes.where((F.col("route") == "hosted") & F.col("stored_label").isNull())
-    VersionedFolder(rows.sparkSession, output, "work_list").save(work_list.select(KEY, "confidence"))
+    VersionedFolder(spark, output, "work_list").save(work_list.select(KEY, "confidence"))
     return routes
 
 
@@ -126,8 +128,8 @@ def cross_validate(
     on. The confusion counts and the scores per segment are saved under `output`.
     """
     require_count("folds", folds, at_least=2)
-    fold = F.pmod(F.hash(text_digest(F.col(TEXT))), F.lit(folds))
-    labelled = notices.dropna(subset=[TEXT, LABEL]).select(id_column, LABEL, TEXT, fold.alias("fold"))
+    fold = F.pmod(F.hash(text_digest(F.col(TEXT))), F.lit(folds)).alias("fold")
+    labelled = notices.dropna(subset=[TEXT, LABEL]).select(id_column, LABEL, TEXT, fold)
     models = bayes.leave_own_fold_out(bayes.train(labelled, segments), folds)
     confusion = (
         bayes.predict(labelled, models, segments, folds)

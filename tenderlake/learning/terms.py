@@ -80,8 +80,9 @@ def topics_within(
             F.collect_list("term").alias("terms"),
         )
     )
-    companions = filed.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
-    ranked = top_per_group(companions, ["topic"], [F.desc("count"), "term"], TERMS_PER_TOPIC, "place")
+    mentions = filed.select("topic", F.explode("terms").alias("term"))
+    counts = mentions.groupBy("topic", "term").count()
+    ranked = top_per_group(counts, ["topic"], [F.desc("count"), "term"], TERMS_PER_TOPIC, "place")
     listing = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     descriptions = ranked.groupBy("topic").agg(F.array_join(listing, ", ").alias("top_terms"))
     return (

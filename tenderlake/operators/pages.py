@@ -1,25 +1,17 @@
-"""From landed responses of the paged source to the records that they deliver.
+"""Reading single responses of the paged source: is a page good, and which records are on it."""
 
-A scan is one paged request. An attempt at it is complete when pages 1, 2, ... lead to a last page
-with none missing or bad on the way. A scan delivers the records on the walked pages of its lowest
-complete attempt, and a scan without one delivers nothing.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tenderlake.functions.numbers import total
 from tenderlake.schema import JSON_NOTICE, RAW_NOTICE, struct_of
 
-# The order in which delivered records count as having arrived.
+# The order in which records from pages count as having arrived.
 PAGE_ARRIVAL = ("run_id", "page_id", "page_position")
 
-# Scans are walked in blocks of this many pages, so a very long scan is shared by many tasks.
-PAGES_PER_BLOCK = 256
+# What says where a page stands in its run and its scan.
+PAGE_PLACE = ("run_id", "page_id", "scan_id", "attempt", "pagina")
 
-_BLOCK = ["scan_id", "attempt", "block"]
-_SCAN_START = ["run_id", "data_inicial", "data_final", "modalidade", "fetched_at"]
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,146 +19,59 @@ _STRICT_JSON = {
 }
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
-    """Replace each page's body by what it means for a walk.
-
-    `problem` is null for a good page, else 'timeout', 'http_error' or 'bad_body'. A good body is
-    empty, or a JSON object whose `data` is an array, null or absent and whose `paginasRestantes`
-    is an integer or absent. `pages_left`, `is_last` and `records` describe good pages.
-    """
+def _envelope(element_type: str) -> Column:
+    """`pages_left` and `records` of a good body whose elements have the given type, else null."""
     body = F.when(F.col("body") != "", F.col("body")).otherwise("{}")
     # The parser ignores whatever follows the first value. A member placed after the body is
     # reached only if the body is one whole value. The variant tells null from absent.
     parsed = F.from_json(
         F.concat(F.lit('{"page":'), body, F.lit(',"whole":true}')),
-        "page struct<data: array<string>, paginasRestantes: variant>,"
+        f"page struct<data: array<{element_type}>, paginasRestantes: variant>,"
         " whole boolean, unreadable string",
         _STRICT_JSON,
     )
-    counter = F.col("parsed.page.paginasRestantes")
-    well_formed = (
-        F.col("parsed.whole")
-        & F.col("parsed.unreadable").isNull()
-        & F.col("parsed.page").isNotNull()
-        & (counter.isNull() | (F.schema_of_variant(counter) == "BIGINT"))
-    )
-    problem = (
-        F.when(F.col("http_status").isNull(), "timeout")
-        .when(F.col("http_status") >= 400, "http_error")
-        .when(~well_formed.eqNullSafe(True), "bad_body")
-    )
-    good = F.col("problem").isNull()
-    pages_left = F.when(good, F.coalesce(counter.try_cast("bigint"), F.lit(0)))
-    return (
-        pages.withColumn("parsed", parsed)
-        .withColumn("problem", problem)
-        .withColumns(
-            {
-                "pages_left": pages_left,
-                "is_last": pages_left.eqNullSafe(0),
-                "records": F.coalesce(F.when(good, F.array_size("parsed.page.data")), F.lit(0)),
-            }
-        )
-        .drop("parsed", "body")
-    )
-
-
-def _with_block(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("block", F.floor(F.col("pagina") / PAGES_PER_BLOCK))
 
-
-def _summarize_blocks(pages: DataFrame) -> DataFrame:
-    """One row per block, about its pages up to and including the first last page in it."""
-    pagina = F.col("pagina")
-    block_end = F.min(F.when(F.col("is_last") & (pagina >= 1), pagina))
-    walked = pagina.between(1, F.coalesce("block_end", "pagina"))
-    repeats_page = F.lag(pagina).over(Window.partitionBy(*_BLOCK).orderBy(pagina)).eqNullSafe(pagina)
-    is_bad = walked & F.col("problem").isNotNull()
-    return (
-        _with_block(judge_pages(pages))
-        .withColumns(
-            {"block_end": block_end.over(Window.partitionBy(*_BLOCK)), "repeats": repeats_page}
+    def summarize(wrapped: Column) -> Column:
+        page = wrapped["page"]
+        counter = page["paginasRestantes"]
+        well_formed = wrapped["whole"] & wrapped["unreadable"].isNull() & page.isNotNull()
+        summary = F.struct(
+            F.coalesce(counter.try_cast("bigint"), F.lit(0)).alias("pages_left"),
+            F.coalesce(F.array_size(page["data"]), F.lit(0)).alias("records"),
         )
-        .groupBy(*_BLOCK)
-        .agg(
-            F.min("block_end").alias("block_end"),
-            F.min(F.struct("page_id", *_SCAN_START)).alias("start"),
-            F.count_if(walked & ~F.col("repeats")).alias("pages"),
-            total(F.when(walked, F.col("records"))).alias("records"),
-            F.min(F.when(is_bad, F.struct("pagina", "problem", "http_status"))).alias("bad_page"),
-        )
-    )
+        is_integer = F.schema_of_variant(counter) == "BIGINT"
+        return F.when(well_formed & (counter.isNull() | is_integer), summary)
 
+    # Going through a lambda parses the body once, however often the result is looked at.
+    return F.transform(F.array(parsed), summarize)[0]
 
-def walk_scans(pages: DataFrame) -> DataFrame:
-    """Walk every attempt, giving one narrow row per block of pages.
 
-    `used` marks the blocks that deliver records. The result feeds `scan_outcomes` and
-    `delivered_pages`.
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """Replace each page's body by what it means for a walk.
+
+    `problem` is null for a good page, else 'timeout', 'http_error' or 'bad_body'. A good body is
+    empty, or a JSON object whose `data` is an array, null or absent and whose `paginasRestantes`
+    is an integer or absent. `pages_left`, `is_last` and `records` describe good pages.
     """
-    attempt = Window.partitionBy("scan_id", "attempt")
-    last_block = F.floor(F.col("last_page") / PAGES_PER_BLOCK)
-    reached = F.col("last_page").isNull() | (F.col("block") <= last_block)
-    complete = F.col("bad_page").isNull() & (F.col("pages_found") == F.col("last_page"))
-    used_attempt = F.min(F.when(complete, F.col("attempt"))).over(Window.partitionBy("scan_id"))
-    records_so_far = F.sum("records").over(attempt.orderBy("block"))
+    status = F.col("http_status")
+    # Objects can be skipped over, which is fast. Only other elements have to be read as text.
+    envelope = F.coalesce(_envelope("struct<skipped: string>"), _envelope("string"))
+    problem = (
+        F.when(status.isNull(), "timeout")
+        .when(status >= 400, "http_error")
+        .when(F.col("envelope").isNull(), "bad_body")
+    )
     return (
-        _summarize_blocks(pages)
-        .repartition("scan_id")
-        .withColumn("last_page", F.min("block_end").over(attempt))
+        pages.withColumn("envelope", F.when(status < 400, envelope))
         .withColumns(
             {
-                "pages_found": F.sum(F.when(reached, F.col("pages"))).over(attempt),
-                "bad_page": F.min(F.when(reached, F.col("bad_page"))).over(attempt),
-                "records_before": records_so_far - F.col("records"),
+                "problem": problem,
+                "pages_left": F.col("envelope.pages_left"),
+                "is_last": F.col("envelope.pages_left").eqNullSafe(0),
+                "records": F.coalesce("envelope.records", F.lit(0)),
             }
         )
-        .withColumn("used", reached & F.col("attempt").eqNullSafe(used_attempt))
-    )
-
-
-def scan_outcomes(walk: DataFrame) -> DataFrame:
-    """One row per scan: its request, whether it is complete, what it read, and why it failed.
-
-    `failure` is the problem of the first bad page in the latest attempt, with `failed_page` and
-    `failed_status`, or 'missing_page' if that attempt has a gap or never reaches a last page.
-    """
-    used = F.col("used")
-    failed = F.col("used_attempt").isNull()
-    return (
-        walk.groupBy("scan_id")
-        .agg(
-            F.min("start").alias("start"),
-            F.count_distinct("attempt").alias("attempts"),
-            F.min(F.when(used, F.col("attempt"))).alias("used_attempt"),
-            total(F.when(used, F.col("pages"))).alias("pages_read"),
-            total(F.when(used, F.col("records"))).alias("records"),
-            F.max_by("bad_page", "attempt").alias("bad_page"),
-        )
-        .select(
-            "scan_id",
-            *(f"start.{name}" for name in _SCAN_START),
-            F.when(failed, "failed").otherwise("complete").alias("outcome"),
-            "attempts",
-            "used_attempt",
-            "pages_read",
-            "records",
-            F.when(failed, F.coalesce("bad_page.problem", F.lit("missing_page"))).alias("failure"),
-            F.when(failed, F.col("bad_page.pagina")).alias("failed_page"),
-            F.when(failed, F.col("bad_page.http_status")).alias("failed_status"),
-        )
-    )
-
-
-def delivered_pages(pages: DataFrame, walk: DataFrame | None = None) -> DataFrame:
-    """The walked pages of each scan's lowest complete attempt. Pass `walk` if it is at hand."""
-    walk = walk_scans(pages) if walk is None else walk
-    blocks = walk.where("used").select(*_BLOCK, "last_page", "records_before")
-    return (
-        _with_block(pages)
-        .join(blocks, _BLOCK)
-        .where(F.col("pagina").between(1, F.col("last_page")))
-        .drop("last_page")
+        .drop("envelope", "body")
     )
 
 
@@ -175,8 +80,12 @@ def record_texts(body: Column) -> Column:
     return F.from_json(body, "data array<string>", _STRICT_JSON)["data"]
 
 
-def _with_notices(pages: DataFrame) -> DataFrame:
-    """Replace the body of good pages by `notices`, an array of raw notices."""
+def page_records(pages: DataFrame) -> DataFrame:
+    """One raw record per element of each page's `data`, with its `page_position` from 1.
+
+    An element or a parent that is not an object gives null fields. Whether a page counts is not
+    decided here but by `operators.scans`.
+    """
     page_type = struct_of(data=ArrayType(JSON_NOTICE), unreadable=StringType())
     # One element of the wrong shape spoils the whole array, so only such a page takes the slower
     # way of decoding its elements one by one.
@@ -184,41 +93,11 @@ def _with_notices(pages: DataFrame) -> DataFrame:
         record_texts(F.col("body")),
         lambda text: F.when(text.startswith("{"), F.from_json(text, JSON_NOTICE, _STRICT_JSON)),
     )
-    notices = F.when(F.col("parsed.unreadable").isNull(), F.col("parsed.data")).otherwise(one_by_one)
+    parsed = F.col("parsed")
+    notices = F.when(parsed["unreadable"].isNull(), parsed["data"]).otherwise(one_by_one)
+    numbered = F.posexplode(notices.cast(ArrayType(RAW_NOTICE))).alias("index", "notice")
     return (
         pages.withColumn("parsed", F.from_json("body", page_type, _STRICT_JSON))
-        .withColumn("notices", notices.cast(ArrayType(RAW_NOTICE)))
-        .drop("parsed", "body")
-    )
-
-
-def _explode_notices(pages: DataFrame, *kept: str) -> DataFrame:
-    # Catalyst guards a plain explode with a filter that would parse each body once more.
-    return (
-        pages.select(*kept, F.posexplode_outer("notices").alias("index", "notice"))
-        .where(F.col("index").isNotNull())
-        .select(*kept, (F.col("index") + 1).alias("page_position"), "notice.*")
-    )
-
-
-def delivered_records(pages: DataFrame, walk: DataFrame | None = None) -> DataFrame:
-    """One raw record per element on the delivered pages, with its `page_position` from 1."""
-    decoded = _with_notices(delivered_pages(pages, walk))
-    return _explode_notices(decoded, "run_id", "scan_id", "page_id")
-
-
-def numbered_records(pages: DataFrame) -> DataFrame:
-    """`delivered_records` with `scan_position`, which numbers each scan's records from 1."""
-    earlier_pages = (
-        Window.partitionBy(*_BLOCK)
-        .orderBy("pagina", "page_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    earlier_in_block = F.coalesce(F.sum(F.array_size("notices")).over(earlier_pages), F.lit(0))
-    earlier = F.col("records_before") + earlier_in_block
-    decoded = _with_notices(delivered_pages(pages)).withColumn("earlier", earlier)
-    return (
-        _explode_notices(decoded, "run_id", "scan_id", "page_id", "earlier")
-        .withColumn("scan_position", F.col("earlier") + F.col("page_position"))
-        .drop("earlier")
+        .select(*PAGE_PLACE, numbered)
+        .select(*PAGE_PLACE, (F.col("index") + 1).alias("page_position"), "notice.*")
     )

@@ -90,4 +90,5 @@ def run_daily(
     day_counts = stage("day_counts").save_once(lambda: comparison.counts, tag)
     new_notices = stage("new_notices").save_once(lambda: comparison.sample, tag)
     labelling = categorize(table, labeller, output, limit, tag)
-    return DailyReport(request, load, alerts.orderBy("alert_rank"), day_counts, new_notices, labelling)
+    soonest_first = alerts.orderBy("alert_rank")
+    return DailyReport(request, load, soonest_first, day_counts, new_notices, labelling)

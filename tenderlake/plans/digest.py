@@ -39,7 +39,8 @@ def publish_digest(
 
     merge_records(raw, table)
     work_off_backlog(table, labeller, output)
-    closing = project(table.read().where(closes_within(as_of, days)), LABEL, PUBLISHED, *ALERT_FIELDS)
+    notices = table.read().where(closes_within(as_of, days))
+    closing = project(notices, LABEL, PUBLISHED, *ALERT_FIELDS)
     folder = F.coalesce(F.array_join(words(F.col(LABEL), digits=True), "-"), F.lit("unlabelled"))
     alerts = digests.save(closing.withColumn("segment", folder), partition_by="segment")
 

@@ -21,7 +21,7 @@ def find_families(
     millions share gives one edge per notice.
     """
     mentions = (
-        notices.select(F.col(id_column).alias("node"), F.col(AGENCY).alias("scope"), *LINKING_FIELDS)
+        notices.withColumns({"node": F.col(id_column), "scope": F.col(AGENCY)})
         .unpivot(["node", "scope"], list(LINKING_FIELDS), "field", "value")
         .dropna()
         .select("node", F.struct("scope", "field", "value").alias("link"))

@@ -39,8 +39,8 @@ def notice_versions(raw: DataFrame) -> DataFrame:
     A version starts wherever a record differs from the one before, so a return to earlier values
     is a new version. Versions are found on fingerprints; the wide rows are shuffled only once.
     """
-    fingerprinted = keyed(normalize(raw), "record_id", "received_at", fingerprint().alias("content"))
-    contents = materialize(fingerprinted)
+    content = fingerprint().alias("content")
+    contents = materialize(keyed(normalize(raw), "record_id", "received_at", content))
     order = _arrival_order(contents)
     numbered = [F.col("position").alias("delivery_no"), F.col("total").alias("last_delivery_no")]
     starts = _stretch_starts(contents, order, "content", ["received_at", *numbered])

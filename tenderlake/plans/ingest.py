@@ -16,12 +16,13 @@ from tenderlake.functions.numbers import total
 from tenderlake.operators.keys import SLOT, with_slot
 from tenderlake.operators.merge import merged_table, upserted_rows
 from tenderlake.operators.normalize import cleaned_key, normalize
-from tenderlake.operators.pages import PAGE_ARRIVAL, delivered_records, scan_outcomes, walk_scans
+from tenderlake.operators.pages import PAGE_ARRIVAL, page_records
+from tenderlake.operators.scans import only_delivered, scan_outcomes, walk_scans
 from tenderlake.schema import struct_of
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.transports import Transport
 from tenderlake.sources.versions import VersionedFolder, run_tag
-from tenderlake.sources.workspace import staged
+from tenderlake.sources.workspace import materialize, staged
 
 log = logging.getLogger(__name__)
 
@@ -86,8 +87,9 @@ def ingest(
     """
     if table is None:
         pages = transport.fetch(request)
-        walk = walk_scans(pages)
-        return IngestReport(_scan_report(walk, delivered_records(pages, walk)), loaded=False)
+        walk = materialize(walk_scans(pages))
+        records = only_delivered(page_records(pages), walk)
+        return IngestReport(_scan_report(walk, records), loaded=False)
     tag = run_tag(run)
     reports = VersionedFolder(table.spark, output, "scans")
     if tag in table.runs():
@@ -166,7 +168,10 @@ def _failed() -> Column:
 @contextmanager
 def _extracted(pages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The scan report and the raw records, decoded once however often they are used."""
-    with staged(walk_scans(pages)) as walk, staged(delivered_records(pages, walk)) as records:
+    with (
+        staged(walk_scans(pages)) as walk,
+        staged(page_records(only_delivered(pages, walk))) as records,
+    ):
         yield _scan_report(walk, records), records
 
 

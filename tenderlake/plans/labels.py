@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.arguments import DEFAULT_LABEL_LIMIT
-from tenderlake.functions.dates import month_of
+from tenderlake.functions.dates import day_of, moment_literal, month_of
 from tenderlake.functions.numbers import array_sum
 from tenderlake.functions.predicates import is_open, is_pending
 from tenderlake.functions.segments import SEGMENTS, resolve_segment, segments_in
@@ -15,7 +15,7 @@ from tenderlake.functions.text import text_digest
 from tenderlake.operators.joins import join_null_safe, with_group_totals
 from tenderlake.operators.keys import SLOT, keyed, last_arrivals, top_per_group, with_slot
 from tenderlake.operators.slices import with_rank
-from tenderlake.schema import KEY, LABEL, PUBLISHED, TEXT
+from tenderlake.schema import DEADLINE, KEY, LABEL, PUBLISHED, TEXT
 
 
 def resolved_calls(calls: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:
@@ -76,6 +76,44 @@ def stuck_notices(
     return stuck.withColumn("blocks_batch", F.col("backlog_rank") <= batch_size)
 
 
+def failure_causes(calls: DataFrame) -> DataFrame:
+    """Per error message: failed calls, their notices, and how many were answered later anyway.
+
+    Causes from which notices recover are worth a retry; the others need a person.
+    """
+    failed = F.col("failed")
+    outcomes = (
+        keyed(calls, "call_id", "error_message", F.col("reply").isNull().alias("failed"))
+        .groupBy(KEY, "failed", "error_message")
+        .agg(F.count_distinct("call_id").alias("calls"), F.max("call_id").alias("last_call"))
+    )
+    last_success = F.max(F.when(~failed, F.col("last_call")))
+    return (
+        with_group_totals(outcomes, KEY, "last_call", last_success=last_success)
+        .where(failed)
+        .groupBy("error_message")
+        .agg(
+            F.sum("calls").alias("failed_calls"),
+            F.count("*").alias("notices"),
+            F.count_if(F.col("last_success") > F.col("last_call")).alias("recovered"),
+        )
+    )
+
+
+def labelled_too_late(
+    notices: DataFrame, as_of: datetime, batch_size: int = DEFAULT_LABEL_LIMIT
+) -> DataFrame:
+    """Open pending notices that will have closed before one batch a day gets to them."""
+    backlog = with_rank(notices.where(is_pending()).select(KEY, DEADLINE), [KEY, DEADLINE], "place")
+    days_left = F.datediff(day_of(F.col(DEADLINE)), moment_literal(as_of).cast("date"))
+    days_to_wait = F.floor((F.col("place") - 1) / batch_size)
+    return (
+        backlog.where(is_open(as_of))
+        .select(KEY, DEADLINE, days_left.alias("days_left"), days_to_wait.alias("days_to_wait"))
+        .where(F.col("days_to_wait") > F.col("days_left"))
+    )
+
+
 def labels_from_same_text(notices: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:
     """For each pending notice, the commonest label among notices with the same text.
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.arguments import DEFAULT_ALERT_DAYS
+from tenderlake.functions.dates import day_of
 from tenderlake.functions.numbers import total
 from tenderlake.functions.predicates import closes_within, is_open
-from tenderlake.functions.text import words
-from tenderlake.operators.joins import broadcast_if_small, join_null_safe
+from tenderlake.functions.text import text_digest, words
+from tenderlake.operators.joins import broadcast_if_small, join_null_safe, with_group_totals
 from tenderlake.operators.keys import keyed, last_arrivals, top_per_group
 from tenderlake.operators.medians import exact_medians
 from tenderlake.schema import (
@@ -21,13 +22,15 @@ from tenderlake.schema import (
     KEY,
     LABEL,
     METHOD,
+    PUBLISHED,
     STATE,
     STATUS,
     TEXT,
 )
 from tenderlake.sources.workspace import materialize
 
-# Status codes of notices that were called off: revoked and annulled.
+# Status codes: published, and revoked or annulled.
+IN_FORCE = 1
 CANCELLED = (2, 3)
 
 _PEERS = [LABEL, METHOD]
@@ -100,9 +103,10 @@ def search_open(notices: DataFrame, searches: Sequence[str], as_of: datetime) ->
 def agency_profiles(records: DataFrame) -> DataFrame:
     """One profile per buying agency, from the last arrival of each of its notices."""
     name, office = "orgao_entidade.razao_social", "unidade_orgao.codigo_unidade"
-    current = last_arrivals(keyed(records, "record_id", AGENCY, name, office, STATE, STATUS, ESTIMATE))
+    deliveries = keyed(records, "record_id", AGENCY, name, office, STATE, STATUS, ESTIMATE)
     per_office = (
-        current.dropna(subset="cnpj")
+        last_arrivals(deliveries)
+        .dropna(subset="cnpj")
         .groupBy("cnpj", "razao_social", "codigo_unidade", "uf_sigla")
         .agg(
             F.max("record_id").alias("record_id"),
@@ -124,7 +128,48 @@ def agency_profiles(records: DataFrame) -> DataFrame:
     # N notices make fewer than sqrt(2N) different volumes, which bounds the window.
     larger = F.sum("count").over(Window.orderBy(F.desc("notices"))) - F.col("count")
     ranks = profiles.groupBy("notices").count().select("notices", (larger + 1).alias("volume_rank"))
-    return profiles.join(broadcast_if_small(ranks), "notices").select(*profiles.columns, "volume_rank")
+    ranked = profiles.join(broadcast_if_small(ranks), "notices")
+    return ranked.select(*profiles.columns, "volume_rank")
+
+
+def relaunches(notices: DataFrame) -> DataFrame:
+    """Cancelled notices whose agency has since published the same text again, and the newest one.
+
+    A supplier who had prepared a bid can reuse it there. Case and spacing are ignored.
+    """
+    status, day = F.col(STATUS), F.col("day")
+    purchases = (
+        notices.where(status.isin(IN_FORCE, *CANCELLED))
+        .select(KEY, STATUS, DEADLINE, AGENCY, TEXT, day_of(F.col(PUBLISHED)).alias("day"))
+        .dropna(subset=[KEY, "cnpj", TEXT, "day"])
+        .withColumn("purchase", F.struct("cnpj", text_digest(F.col(TEXT))))
+    )
+    newest = F.max(F.when(status == IN_FORCE, F.struct(day, KEY, DEADLINE)))
+    relaunch = F.col("relaunch")
+    return (
+        with_group_totals(purchases, "purchase", KEY, relaunch=newest)
+        .where(status.isin(*CANCELLED) & (relaunch["day"] > day))
+        .select(
+            KEY,
+            relaunch[KEY].alias("relaunched_as"),
+            F.datediff(relaunch["day"], day).alias("days_later"),
+            relaunch[DEADLINE].alias("new_deadline"),
+        )
+    )
+
+
+def time_to_bid(notices: DataFrame, alert_days: int = DEFAULT_ALERT_DAYS) -> DataFrame:
+    """Per method: the days from publication to deadline that suppliers get.
+
+    `short_notice` counts the notices that leave fewer days than an alert is meant to give.
+    Deadlines before publication are typing errors and are left out.
+    """
+    days = F.datediff(day_of(F.col(DEADLINE)), day_of(F.col(PUBLISHED)))
+    periods = notices.select(METHOD, days.alias("days")).where(F.col("days") >= 0)
+    totals = periods.groupBy(METHOD).agg(
+        F.count("*").alias("notices"), F.count_if(F.col("days") < alert_days).alias("short_notice")
+    )
+    return join_null_safe(totals, exact_medians(periods, [METHOD], "days", "median_days"), [METHOD])
 
 
 def savings(notices: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from tenderlake.functions.dates import compact_day_of, compact_text, day_of, plu
 from tenderlake.functions.numbers import total
 from tenderlake.operators.joins import join_on_range, stack
 from tenderlake.operators.keys import keyed
-from tenderlake.operators.pages import delivered_pages, record_texts
+from tenderlake.operators.pages import judge_pages
+from tenderlake.operators.scans import only_delivered, walk_judged
 from tenderlake.schema import DEADLINE, KEY
+from tenderlake.sources.workspace import materialize
 
 
 def resolve_runs(runs: DataFrame) -> DataFrame:
@@ -42,11 +44,12 @@ def records_in_windows(
 ) -> DataFrame:
     """The resolved runs, each valid one with the delivered `records` that its window selects."""
     resolved = resolve_runs(runs)
+    judged = materialize(judge_pages(pages))
     per_request = (
-        delivered_pages(pages)
+        only_delivered(judged, walk_judged(judged))
         .where(F.col("modalidade") == modality)
         .groupBy("data_inicial", "data_final")
-        .agg(F.sum(F.array_size(record_texts(F.col("body")))).alias("records"))
+        .agg(F.sum("records").alias("records"))
     )
     selected = (
         join_on_range(per_request, "data_inicial", resolved.where("is_valid"), "window_start")

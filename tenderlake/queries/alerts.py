@@ -14,7 +14,8 @@ from tenderlake.queries import sql_parts as sql
 from tenderlake.schema import DEADLINE, KEY
 
 _RANK_SQL = """
-row_number() OVER (ORDER BY data_encerramento_proposta, numero_controle NULLS FIRST) AS alert_rank"""
+row_number() OVER (ORDER BY data_encerramento_proposta, numero_controle NULLS FIRST)
+    AS alert_rank"""
 
 _LINES_SQL = f"""
 '  [' || coalesce(unidade_orgao.uf_sigla, '??') || '] '
@@ -100,7 +101,7 @@ REPORT_LINES_SQL = f"SELECT numero_controle, {_LINES_SQL}, {sql.DISPLAY_LINE} FR
 
 
 def nested_projection(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields that an alert shows, for every notice. Other members of the office are not read."""
+    """The fields that an alert shows, for every notice. Other struct members are not read."""
     return flatten(project(setup.stored(spark, folder), *ALERT_FIELDS))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.arguments import Request
 from tenderlake.operators.normalize import flatten, normalize
-from tenderlake.operators.pages import numbered_records, scan_outcomes, walk_scans
+from tenderlake.operators.scans import delivered_records, scan_outcomes, walk_scans
 from tenderlake.plans.ingest import ingest
 from tenderlake.plans.runs import records_in_windows
 from tenderlake.queries import setup
@@ -26,7 +26,8 @@ def _scan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def api_page_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each scan reached its last page. The report that it writes also says why not."""
-    report = VersionedFolder(spark, fresh_folder(spark, "scans")).save(_scan_outcomes(spark, folder))
+    reports = VersionedFolder(spark, fresh_folder(spark, "scans"))
+    report = reports.save(_scan_outcomes(spark, folder))
     return report.select("scan_id", "outcome", "attempts", "used_attempt", "pages_read", "records")
 
 
@@ -93,7 +94,7 @@ FROM (
 
 def envelope_explode(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records on the pages of complete scans, numbered by page and by scan."""
-    return numbered_records(setup.pages(spark, folder)).select(
+    return delivered_records(setup.pages(spark, folder)).select(
         "page_id",
         "page_position",
         "scan_id",

@@ -49,7 +49,7 @@ FROM (SELECT *, (SELECT count(*) FROM elements WHERE {_DAILY_WINDOW_SQL}) AS loa
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily flow's counts with one row per stage and measure, as monitoring systems take them."""
+    """The daily flow's counts with one row per stage and measure, for monitoring."""
     table, output = setup.working_table(spark, folder)
     report = _flow(spark, folder, output)(table)
     period = F.lit(report.request.period)

@@ -25,6 +25,39 @@ GROUP BY n.numero_controle, backlog_rank HAVING count(reply) = 0""",
 )
 
 
+def model_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why calls of the model fail, and from which causes notices recover."""
+    return labels.failure_causes(setup.calls(spark, folder))
+
+
+MODEL_FAILURE_CAUSES_SQL = sql.statement(
+    sql.CALLS,
+    """
+SELECT error_message, sum(failures)::BIGINT AS failed_calls, count(*) AS notices,
+    count(*) FILTER (last_success > last_failure) AS recovered
+FROM (SELECT numero_controle, error_message, count(*) AS failures, max(call_id) AS last_failure
+      FROM calls WHERE reply IS NULL AND numero_controle IS NOT NULL GROUP BY ALL)
+LEFT JOIN (SELECT numero_controle, max(call_id) AS last_success FROM calls
+           WHERE reply IS NOT NULL GROUP BY ALL) USING (numero_controle)
+GROUP BY ALL""",
+)
+
+
+def urgent_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The open pending notices that the daily batches would reach only after their deadline."""
+    return labels.labelled_too_late(setup.stored(spark, folder), setup.AS_OF)
+
+
+URGENT_BACKLOG_SQL = f"""
+SELECT numero_controle, data_encerramento_proposta,
+    ({sql.day("data_encerramento_proposta")} - DATE '2026-04-06')::INTEGER AS days_left,
+    (row_number() OVER (
+        ORDER BY numero_controle NULLS FIRST, data_encerramento_proposta NULLS FIRST) - 1) // 50
+        AS days_to_wait
+FROM stored_notices WHERE {sql.IS_PENDING}
+QUALIFY {sql.IS_OPEN} AND days_to_wait > days_left"""
+
+
 def label_reuse_by_text(spark: SparkSession, folder: str) -> DataFrame:
     """The label that each pending notice could take from notices with the same text."""
     return labels.labels_from_same_text(setup.stored(spark, folder), setup.segments(spark, folder))
@@ -32,9 +65,7 @@ def label_reuse_by_text(spark: SparkSession, folder: str) -> DataFrame:
 
 LABEL_REUSE_BY_TEXT_SQL = sql.statement(
     f"""
-texts AS (
-    SELECT *, lower(regexp_replace(objeto_compra, '[' || {sql.SPACES} || ']+', ' ', 'g')) AS plain
-    FROM stored_notices),
+texts AS (SELECT *, {sql.PLAIN_TEXT} AS plain FROM stored_notices),
 votes AS (
     SELECT plain, segmento, count(*) AS agreeing, sum(count(*)) OVER (PARTITION BY plain) AS donors
     FROM texts JOIN segment_taxonomy ON segmento = segmento_mei

@@ -119,7 +119,8 @@ def classification_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLASSIFICATION_COUNTS_SQL = f"""
-SELECT count(*) AS total_processados, count(reply) AS categorizados, count(*) - count(reply) AS erros
+SELECT count(*) AS total_processados, count(reply) AS categorizados,
+    count(*) - count(reply) AS erros
 FROM ({_PENDING_SQL}) n
 LEFT JOIN (SELECT numero_controle, arg_min_null(reply, call_id) AS reply FROM model_replies
            GROUP BY ALL) c ON {sql.same_key("n", "c")}"""

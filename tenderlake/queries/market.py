@@ -12,7 +12,8 @@ SAVED_SEARCHES = ("manutenção", "transporte escolar", "água", "curso informá
 
 _OPEN_SQL = f"""
 open_notices AS (
-    SELECT *, unidade_orgao.uf_sigla, orgao_entidade.cnpj FROM stored_notices WHERE {sql.IS_OPEN})"""
+    SELECT *, unidade_orgao.uf_sigla, orgao_entidade.cnpj
+    FROM stored_notices WHERE {sql.IS_OPEN})"""
 
 
 def opportunity_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +100,40 @@ GROUP BY orgao_entidade_cnpj""",
 )
 
 
+def relaunched_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The cancelled notices that their agency has published again under a new key."""
+    return market.relaunches(setup.stored(spark, folder))
+
+
+RELAUNCHED_NOTICES_SQL = sql.statement(
+    f"""
+purchases AS (
+    SELECT *, orgao_entidade.cnpj, {sql.day("data_publicacao")} AS published,
+        {sql.PLAIN_TEXT} AS plain
+    FROM stored_notices WHERE numero_controle IS NOT NULL)""",
+    """
+SELECT c.numero_controle, r.numero_controle AS relaunched_as,
+    (r.published - c.published)::INTEGER AS days_later, r.data_encerramento_proposta AS new_deadline
+FROM purchases c JOIN purchases r USING (cnpj, plain)
+WHERE c.situacao_compra_id IN (2, 3) AND r.situacao_compra_id = 1 AND r.published > c.published
+QUALIFY row_number() OVER (
+    PARTITION BY c.store_id ORDER BY r.published DESC, r.numero_controle DESC) = 1""",
+)
+
+
+def bidding_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each procurement method leaves suppliers to bid."""
+    return market.time_to_bid(setup.stored(spark, folder))
+
+
+BIDDING_TIME_SQL = f"""
+SELECT modalidade_id, count(*) AS notices, count(*) FILTER (span < 7) AS short_notice,
+    median(span) AS median_days
+FROM (SELECT *, {sql.day("data_encerramento_proposta")} - {sql.day("data_publicacao")} AS span
+      FROM stored_notices)
+WHERE span >= 0 GROUP BY ALL"""
+
+
 def award_savings(spark: SparkSession, folder: str) -> DataFrame:
     """How far awards fall below estimates, by segment and procurement method."""
     return market.savings(setup.stored(spark, folder))

@@ -10,6 +10,7 @@ ALL_FIELDS = ", ".join(field.flat_name for field in FIELDS)
 
 CLOSES_SOON = f"data_encerramento_proposta BETWEEN {NOW} AND {WEEK_AHEAD}"
 IS_PENDING = "segmento_mei IS NULL AND objeto_compra IS NOT NULL"
+PLAIN_TEXT = f"lower(regexp_replace(objeto_compra, '[' || {SPACES} || ']+', ' ', 'g'))"
 
 
 def statement(*parts: str | tuple) -> str:
@@ -185,7 +186,8 @@ def page_winners(condition: str = "true") -> tuple:
 winners AS (
     SELECT *, page_id AS record_id FROM delivered WHERE {condition}
     QUALIFY row_number() OVER (
-        PARTITION BY numero_controle ORDER BY run_id DESC, page_id DESC, page_position DESC) = 1)""",
+        PARTITION BY numero_controle
+        ORDER BY run_id DESC, page_id DESC, page_position DESC) = 1)""",
     )
 
 

@@ -1,4 +1,4 @@
-"""A folder of input tables, each `NAME.parquet` (a file or a folder), read with declared schemas."""
+"""A folder of input tables, each `NAME.parquet` (a file or a folder), with declared schemas."""
 
 from dataclasses import dataclass
 
@@ -18,6 +18,8 @@ SCHEMAS = {
 # The segments are listed in every prompt and become literals in query plans.
 MAX_SEGMENTS = 1000
 
+STREAM_BATCH_BYTES = 2**40
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -41,11 +43,12 @@ class Dataset:
             return rows
         return rows.repartition(cores, SCHEMAS[name].names[0])
 
-    def stream(self, name: str) -> DataFrame:
-        """One table as a stream of its files."""
+    def stream(self, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
+        """One table as a stream of its files. A backlog comes in batches of bounded size."""
         # A file stream accepts a single file only when the path is a glob.
         path = f"{self.folder}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(path)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
     def segments(self) -> tuple[str, ...]:
         """The business segments in matching order."""

@@ -11,6 +11,7 @@ from tenderlake.operators.joins import join_null_safe, stack
 from tenderlake.operators.keys import repeated_keys
 from tenderlake.schema import KEY, NOTICE_TABLE, struct_of
 from tenderlake.sources.versions import Version, VersionedFolder, run_tag
+from tenderlake.sources.workspace import staged
 
 # Every change set adds a little to each read, so the table is written whole after this many.
 MAX_CHANGE_SETS = 16
@@ -62,7 +63,8 @@ class KeyedTable:
         """Commit rows that replace whatever the table holds under their keys."""
         snapshot, change_sets = self._current_versions()
         if (self.seed is not None and not snapshot) or len(change_sets) >= MAX_CHANGE_SETS:
-            self.replace(self._overlay(self.read(), self._in_order(rows)), run)
+            with staged(rows) as changed:
+                self.replace(self._overlay(self.read(), changed), run)
         else:
             self.commits.publish(self._in_order(rows).write.parquet, _CHANGES + run_tag(run))
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.arguments import Request, compact_date, require_count
 from tenderlake.functions.dates import compact_text
-from tenderlake.operators.pages import judge_pages, scan_outcomes, walk_scans
+from tenderlake.operators.pages import judge_pages
+from tenderlake.operators.scans import scan_outcomes, walk_scans
 from tenderlake.schema import API_PAGES
 from tenderlake.sources import web
 from tenderlake.sources.landing import PageLanding

@@ -37,7 +37,8 @@ def replay_archive(
     job = ingest_stream(landing.stream(), table, output)
     shares = [(number + 1) / deliveries for number in range(deliveries)]
     landed = landing.last_run_id()
-    for last_run in sorted(set(archive.agg(F.percentile_approx("run_id", shares)).first()[0] or ())):
+    last_runs = archive.agg(F.percentile_approx("run_id", shares)).first()[0] or ()
+    for last_run in sorted(set(last_runs)):
         if landed is None or landed < last_run:
             runs = archive.where(F.col("run_id") <= last_run)
             landing.land(runs if landed is None else runs.where(F.col("run_id") > landed))

@@ -89,7 +89,8 @@ def alert_on_arrival(records: DataFrame, output: str, days: int = DEFAULT_ALERT_
     require_count("days", days)
     spark, path = records.sparkSession, f"{output}/alerts"
     received = F.col("received_at")
-    closes_soon = F.col(DEADLINE).between(second_text(received), second_text(plus_days(received, days)))
+    horizon = plus_days(received, days)
+    closes_soon = F.col(DEADLINE).between(second_text(received), second_text(horizon))
     alerts = once_per_key(project(records.where(closes_soon), *ALERT_FIELDS), [KEY, DEADLINE])
     writer = alerts.writeStream.format("parquet").option("path", path)
     return StreamJob(spark, writer, output, lambda: spark.read.schema(alerts.schema).parquet(path))

@@ -6,6 +6,7 @@ paths for hot values run.
 
 import json
 from datetime import datetime, timedelta
+from operator import attrgetter
 from random import Random
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ HOT_KEY = "K07"
 TEXTS = [
     "Manutenção de bombas d'água",
     "MANUTENCAO  DE BOMBAS D'AGUA",
-    "manutenção de bombas\n d'água",
+    "manutenção\u00a0de bombas\n d'água",
     "Transporte escolar e transporte de água",
     "Curso de informática {text} 100% \\ 😀",
     "Serviços administrativos e outros",
@@ -51,9 +52,9 @@ DATES = [
     "",
 ]
 RAW_VALUES = {
-    Kind.TEXT: ["a", "a", "b", " a\t", "　b\x1f", "​a", "007", "S/N", "", "\x85"],
+    Kind.TEXT: ["a", "a", "b", " a\t", "\u3000b\x1f", "\u200ba", "007", "S/N", "", "\x85"],
     Kind.DATE_TEXT: DATES,
-    Kind.INTEGER: ["1", "1", "2", "3", "+4", " 02 ", "-1", "1.0", "12a", "9" * 20, "١", ""],
+    Kind.INTEGER: ["1", "1", "2", "3", "+4", " 02\u00a0", "-1", "1.0", "12a", "9" * 20, "١", ""],
     Kind.AMOUNT: ["10", "10.0", "2.675", ".5", "5.", "1e3", "-3", "0", "1e999", "NaN", "1.234,56"],
     Kind.FLAG: ["true", "FALSE", " True ", "sim", "1", ""],
 }
@@ -87,7 +88,7 @@ ODD_BODIES = [
 def _moment(random: Random) -> datetime:
     """A time in the days around a daylight-saving gap, some of them inside it."""
     hours = random.choice([0, 0, 1, 23, 24, 25, 90, 400, 650])
-    return datetime(2026, 3, 8, 2, 30) + timedelta(hours=hours, microseconds=random.choice([0, 750]))
+    return datetime(2026, 3, 8, 2, 30, 0, random.choice([0, 750])) + timedelta(hours=hours)
 
 
 def _notice(random: Random, values: dict, path_of, key: str | None, variety: float) -> dict:
@@ -120,11 +121,11 @@ def _raw_notices(random: Random) -> list[dict]:
     rows = []
     for record_id in random.sample(range(-50, 2000), 400):
         key, variety = _incoming_key(random), random.choice([0, 1, 1])
-        row = _notice(random, RAW_VALUES, lambda field: field.raw_path, key, variety)
+        row = _notice(random, RAW_VALUES, attrgetter("raw_path"), key, variety)
         if random.random() < 0.1:
             row[random.choice(["orgaoentidade", "unidadeorgao", "amparolegal"])] = None
-        run_id = random.choice([1, 2, 3, 5, 6, 9])
-        rows.append({**row, "record_id": record_id, "run_id": run_id, "received_at": _moment(random)})
+        arrival = {"run_id": random.choice([1, 2, 3, 5, 6, 9]), "received_at": _moment(random)}
+        rows.append({"record_id": record_id, **arrival, **row})
     return rows + random.sample(rows, 20) + rows[:1] * 30
 
 
@@ -132,7 +133,7 @@ def _stored_notices(random: Random) -> list[dict]:
     keys = [None, *KEYS[:70], *KEYS[-3:]]
     return [
         {
-            **_notice(random, STORED_VALUES, lambda field: field.path, key, random.choice([0, 1, 1])),
+            **_notice(random, STORED_VALUES, attrgetter("path"), key, random.choice([0, 1, 1])),
             "store_id": store_id,
             "segmento_mei": random.choice([None, None, None, *SEGMENTS[:2], "Outros"]),
         }
@@ -143,7 +144,7 @@ def _stored_notices(random: Random) -> list[dict]:
 def _element(random: Random) -> object:
     if random.random() < 0.04:
         return random.choice([None, 5, "text", [], {}])
-    element = _notice(random, RAW_VALUES, lambda field: field.json_path, _incoming_key(random), 0.7)
+    element = _notice(random, RAW_VALUES, attrgetter("json_path"), _incoming_key(random), 0.7)
     oddities = [
         {},
         {"anoCompra": 2026, "valorTotalEstimado": 12345678.9, "srp": True, "processo": 17},

@@ -11,7 +11,6 @@ from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.transports import RecordedTransport
 from tenderlake.sources.versions import VersionedFolder
 from tests.building import (
-    FOOD,
     HEALTH,
     NOW,
     body,
@@ -78,14 +77,16 @@ def test_the_days_are_compared_as_sets(spark):
 def test_the_flow_checks_all_arguments_before_any_write(spark, tmp_path, output, wrong):
     table = NoticeTable(spark, f"{output}/notices")
     arguments = {"labeller": CountingModel(tmp_path).labeller, "output": output, "as_of": NOW}
+    transport = RecordedTransport(pages(spark, page(body(sent("A")))))
     with pytest.raises(ValueError):
-        run_daily(RecordedTransport(pages(spark, page(body(sent("A"))))), table, **arguments | wrong)
+        run_daily(transport, table, **arguments | wrong)
     assert not Path(output).exists()
 
 
 def test_a_flow_stopped_before_each_commit_ends_like_an_undisturbed_one(spark, tmp_path, output):
     today = {"dataPublicacao": "2026-04-06", "dataEncerramentoProposta": "2026-04-07"}
-    transport = RecordedTransport(pages(spark, page(body(sent("B", HEALTH, **today), sent("C", "c")))))
+    delivered = body(sent("B", HEALTH, **today), sent("C", "c"))
+    transport = RecordedTransport(pages(spark, page(delivered)))
     table = NoticeTable(spark, f"{output}/notices", stored(spark, notice("A", "broken")))
     model, seen = CountingModel(tmp_path), []
 
@@ -99,7 +100,11 @@ def test_a_flow_stopped_before_each_commit_ends_like_an_undisturbed_one(spark, t
         [("A", "broken", None), ("B", HEALTH, None), ("C", "c", None)],
     ]
     report = flow(table)
-    assert contents(table.read()) == [("A", "broken", None), ("B", HEALTH, HEALTH), ("C", "c", None)]
+    assert contents(table.read()) == [
+        ("A", "broken", None),
+        ("B", HEALTH, HEALTH),
+        ("C", "c", None),
+    ]
     assert model.prompts == [HEALTH, "broken"]
     assert rows_of(report.summary) == [("20260405 → 20260406", 2, 2, 2, 1, 0, 1, 1, 0, 2, 1, 1)]
     assert rows_of(report.alerts, "numero_controle") == [("B",)]
@@ -107,7 +112,7 @@ def test_a_flow_stopped_before_each_commit_ends_like_an_undisturbed_one(spark, t
     assert len(list(Path(output, "notices").iterdir())) == 2 * len(table.runs()) == 4
 
 
-def test_the_digest_has_a_folder_per_segment_and_a_rerun_does_not_double_it(spark, tmp_path, output):
+def test_the_digest_has_a_folder_per_segment_and_is_never_doubled(spark, tmp_path, output):
     closing = {"dataencerramentoproposta": "2026-04-07", "valortotalestimado": "2"}
     texts = {None: HEALTH, "A": HEALTH, "B": "broken"}
     records = raw(spark, *(record(key, text, **closing) for key, text in texts.items()))
@@ -119,4 +124,4 @@ def test_the_digest_has_a_folder_per_segment_and_a_rerun_does_not_double_it(spar
         (HEALTH, None, 2, 0, 4.0, "2026-04-07", "A"),
     ]
     folders = Path(VersionedFolder(spark, output, "digest").require().path).glob("segment=*")
-    assert sorted(each.name for each in folders) == ["segment=saude-e-bem-estar", "segment=unlabelled"]
+    assert {each.name for each in folders} == {"segment=saude-e-bem-estar", "segment=unlabelled"}

@@ -49,7 +49,8 @@ def test_words_agree_with_unicode_decomposition(spark, texts):
         bare = "".join(each for each in decomposed if unicodedata.category(each)[0] != "M")
         return re.findall("[a-z0-9]+", bare)
 
-    assert applied(spark, lambda text: words(text, digits=True), texts) == list(map(expected, texts))
+    found = applied(spark, lambda text: words(text, digits=True), texts)
+    assert found == list(map(expected, texts))
 
 
 def test_both_spellings_of_white_space_are_the_same_29_code_points(spark):
@@ -69,7 +70,7 @@ def test_digest_ignores_case_and_spacing_but_not_accents(spark):
 
 
 def test_integers_are_signed_ascii_digits_within_64_bits(spark):
-    junk = ["", "1.0", "1e3", "12a", "1 2", "١", "\x011", str(2**63), None]
+    junk = ["", "+", "-", "1.", "1.0", "1L", "1e3", "12a", "1 2", "١", "\x011", str(2**63), None]
     good = {"\u3000007\n": 7, "+5": 5, "-0": 0, str(-(2**63)): -(2**63)}
     check(spark, numbers.to_integer, good | dict.fromkeys(junk))
 

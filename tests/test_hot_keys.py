@@ -109,7 +109,8 @@ def test_components_follow_long_chains(spark, max_edges_per_task):
     edges = [("large", *pair) for pair in zip(chain, chain[1:])]
     edges += [("large", 199, leaf) for leaf in range(100, 199)]
     edges += [("large", random.randint(200, 260), random.randint(200, 260)) for _ in range(40)]
-    edges += [(f"small{n}", 1000 + 2 * n + end, 1001 + 2 * n - end) for n in range(9) for end in (0, 1)]
+    for low in range(1000, 1018, 2):
+        edges += [(f"small{low}", low, low + 1), (f"small{low}", low + 1, low)]
 
     members = {}
     for _, left, right in edges:

@@ -55,9 +55,10 @@ def test_a_load_follows_the_merge_rules_and_can_be_repeated(spark, table, output
     assert "1 scans failed" in caplog.text
 
 
-def test_a_committed_run_is_not_fetched_again_and_an_empty_one_changes_nothing(spark, table, output):
+def test_an_empty_run_changes_nothing_and_is_not_fetched_again(spark, table, output):
     before = contents(table.read())
-    first = ingest(RecordedTransport(pages(spark, page(body()))), Request(), table, output, "monday")
+    transport = RecordedTransport(pages(spark, page(body())))
+    first = ingest(transport, Request(), table, output, "monday")
     again = ingest(None, Request(), table, output, "monday")
     assert rows_of(first.counts()) == rows_of(again.counts()) == [(1, 0, 0, 0, 0)]
     assert contents(table.read()) == before
@@ -89,7 +90,7 @@ def test_a_merge_equals_folding_the_records_in_order(spark, table):
     batch = [record(random.choice(keys), random.choice([None, "x", "y "])) for _ in range(60)]
     expected = {"A": ("old", FOOD), "Z": ("other", None)}
     for each in batch:
-        key, text = ((each[name] or "").strip() or None for name in ("numerocontrole", "objetocompra"))
+        key, text = ((value or "").strip() or None for value in each.values())
         expected[key] = (text, expected.get(key, (None, None))[1])
 
     records = raw(spark, *batch)

@@ -43,7 +43,8 @@ def test_scans_are_paged_retried_and_landed_once(spark, tmp_path, monkeypatch):
 
     report = ingest(transport, Request("20260401", "20260404", 6))
 
-    assert rows_of(report.scans, "data_final", "attempts", "used_attempt", "records", "failure") == [
+    columns = ("data_final", "attempts", "used_attempt", "records", "failure")
+    assert rows_of(report.scans, *columns) == [
         ("20260401", 1, 1, 5, None),
         ("20260402", 2, 2, 2, None),
         ("20260403", 3, None, 0, "http_error"),

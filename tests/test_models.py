@@ -81,7 +81,7 @@ def test_a_model_that_cannot_work_is_refused_at_once(build):
 
 
 def test_recorded_calls_are_replayed_in_order(spark):
-    log = calls(spark, ("A", None), ("A", FOOD), ("A", HEALTH), ("B", None), ("B", None), (None, ""))
+    log = calls(spark, ("A", None), ("A", FOOD), ("A", HEALTH), *[("B", None)] * 2, (None, ""))
     labeller = Labeller(RecordedModel(log.union(log)))
     notices = stored(spark, *(notice(key, "text") for key in (None, "A", "B", "C")))
     assert rows_of(labeller.label(notices), *ANSWER) == [

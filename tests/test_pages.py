@@ -1,14 +1,8 @@
 import pytest
 
 from tenderlake.operators.normalize import flatten, normalize, project
-from tenderlake.operators.pages import (
-    PAGES_PER_BLOCK,
-    delivered_records,
-    judge_pages,
-    numbered_records,
-    scan_outcomes,
-    walk_scans,
-)
+from tenderlake.operators.pages import judge_pages, page_records
+from tenderlake.operators.scans import PAGES_PER_BLOCK, delivered_records, scan_outcomes, walk_scans
 from tenderlake.schema import FIELDS, NOTICE_COLUMNS
 from tests.building import body, page, pages, raw, record, rows_of, sent
 
@@ -98,7 +92,7 @@ def test_a_scan_of_many_blocks_is_walked_and_numbered_as_one(spark):
         for n in reversed(range(1, last + PAGES_PER_BLOCK))
     ]
     holed = [{**each, "scan_id": 2} for each in whole if each["pagina"] != PAGES_PER_BLOCK]
-    numbered = numbered_records(pages(spark, *whole, *holed))
+    numbered = delivered_records(pages(spark, *whole, *holed))
     keys = [f"{n:04d}" for n in range(1, last + 1) for _ in range(n % 3)]
     assert rows_of(numbered, "scan_position", "numerocontrole") == list(enumerate(keys, 1))
 
@@ -106,7 +100,7 @@ def test_a_scan_of_many_blocks_is_walked_and_numbered_as_one(spark):
 def test_elements_of_the_wrong_shape_keep_their_place_and_spoil_nothing(spark):
     odd_parent = sent("B", orgaoEntidade="none", unidadeOrgao={"ufSigla": "XA"})
     elements = [5, A, None, [A], odd_parent, {"NumeroControle": "wrong case"}]
-    records = delivered_records(pages(spark, page(body(*elements))))
+    records = page_records(pages(spark, page(body(*elements))))
     assert rows_of(records, "page_position", "numerocontrole", "unidadeorgao.ufsigla") == [
         (1, None, None),
         (2, "A", None),
@@ -120,7 +114,7 @@ def test_elements_of_the_wrong_shape_keep_their_place_and_spoil_nothing(spark):
 def test_json_values_convert_alike_quoted_or_not(spark):
     bare = sent("A", anoCompra=2026, valorTotalEstimado=12345678.9, srp=True, processo=0)
     quoted = sent("A", anoCompra=" 2026", valorTotalEstimado="12345678.9", srp="TRUE", processo="0")
-    notices = normalize(delivered_records(pages(spark, page(body(bare, quoted)))))
+    notices = normalize(page_records(pages(spark, page(body(bare, quoted)))))
     assert rows_of(notices, "ano_compra", "valor_total_estimado", "srp", "processo") == 2 * [
         (2026, 12345678.9, True, "0")
     ]
