@@ -45,7 +45,9 @@ Results = dict[str, DataFrame]
 
 
 def _table(spark: SparkSession, options: Options, must_exist: bool = False) -> NoticeTable:
-    seed = spark.read.schema(NOTICE_TABLE).parquet(options.seed) if options.seed else None
+    seed = None
+    if options.seed:
+        seed = spark.read.load(options.seed, options.seed_format, NOTICE_TABLE, mode="FAILFAST")
     table = NoticeTable(spark, options.table, seed, keyless_repeats=options.keyless_repeats)
     if must_exist and seed is None:
         table.commits.require()
@@ -178,7 +180,8 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     add = {name: group.add_argument for name, group in groups.items()}
 
     add["table"]("--table", required=True, help="folder of the notice table")
-    add["table"]("--seed", help="Parquet notices that the table starts from")
+    add["table"]("--seed", help="existing notices that a new table starts from")
+    add["table"]("--seed-format", choices=["parquet", "json"], default="parquet")
     add["table"]("--keyless-repeats", action="store_true", help="admit several rows without a key")
     add["pages"]("--pages", required=True, help="folder where pages land, or have landed")
     add["window"]("--api-url", help="base address of the live API; without it --pages is replayed")

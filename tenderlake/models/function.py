@@ -47,23 +47,28 @@ class FunctionModel:
 
         def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                answers = [self._answer(prompt, attempts) for prompt in batch.pop("prompt")]
+                answers = self._answer_all(list(batch.pop("prompt")), attempts)
                 yield batch.join(pd.DataFrame(answers, batch.index, _ANSWER.names))
 
         return prompts.mapInPandas(answer, StructType([*kept.schema, *_ANSWER]))
 
-    def _answer(self, prompt: str, attempts: int) -> tuple[str | None, str | None, int]:
+    def _answer_all(self, prompts: list[str], attempts: int) -> list[tuple]:
+        """Failed prompts are asked again only after the others, which lets an outage pass."""
+        answers = [(None, None, 0)] * len(prompts)
         for attempt in range(1, attempts + 1):
-            self._wait_for_slot()
-            try:
-                reply = self.respond(prompt)
-            except Exception as error:
-                message = str(error) or type(error).__name__
-                continue
-            if isinstance(reply, str):
-                return _encodable(reply), None, attempt
-            message = "no reply"
-        return None, _encodable(message), attempts
+            for place, (reply, _, _) in enumerate(answers):
+                if reply is None:
+                    answers[place] = (*self._call(prompts[place]), attempt)
+        return answers
+
+    def _call(self, prompt: str) -> tuple[str | None, str | None]:
+        """The reply, or else why there is none."""
+        self._wait_for_slot()
+        try:
+            reply = self.respond(prompt)
+        except Exception as error:
+            return None, _encodable(str(error) or type(error).__name__)
+        return (_encodable(reply), None) if isinstance(reply, str) else (None, "no reply")
 
     def _wait_for_slot(self) -> None:
         if self.calls_per_second is None:

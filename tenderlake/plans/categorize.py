@@ -6,7 +6,7 @@ a run that stopped before its labels were committed takes up the answers it has
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,20 +86,23 @@ def work_off_backlog(
     """Label all pending notices, retrying failures for as long as the model allows.
 
     `outcome` is 'labelled' or 'set_aside'. With a slow model, set `notices_per_commit`, so that
-    labels appear along the way and a stop loses little. The same `run` resumes where it stopped.
+    labels appear along the way and a stop loses little. Answers that a stopped job left behind are
+    committed first. Under the same `run`, the notices it set aside are not asked about again.
     """
     require_labeller(labeller)
     require_count("notices_per_commit", notices_per_commit)
     name = run_tag(run)
-    log = VersionedFolder(table.spark, output, f"backlog/{name}")
-    unasked = table.read()
-    for step in count(1):
-        tag = f"{name}.backlog{step}"
-        if not log.latest(tag):
-            log.save(labeller.label(pending_notices(unasked, notices_per_commit), retry=True), tag)
-        answers = log.read(tag)
+    log = VersionedFolder(table.spark, output, "backlog")
+    if left_behind := log.latest():
+        _commit_labels(table, log.read(), left_behind.tag)
+    unasked, steps = table.read(), []
+    while True:
+        tag = f"{name}.backlog{len(steps) + 1}"
+        batch = pending_notices(unasked, notices_per_commit)
+        answers = log.save_once(partial(labeller.label, batch, retry=True), tag)
         _commit_labels(table, answers, tag)
-        asked = log.read_all(answers.schema)
+        steps.append(log.require(tag))
+        asked = log.read_versions(steps, answers.schema)
         if not notices_per_commit or answers.count() < notices_per_commit:
             return Labelling(asked.replace("error", "set_aside", "outcome"))
         unasked = join_null_safe(table.read(), Labelling(asked).failures, [KEY, TEXT], "left_anti")

@@ -29,6 +29,12 @@ class Folder:
         found = [status.getPath() for status in files.globStatus(glob) or ()]
         return sorted((path.getParent() if holding else path).getName() for path in found)
 
+    def require_only_numbered(self) -> None:
+        """Raise ValueError if the path holds other data, which numbered children would hide."""
+        files, location = locate(self.spark, self.path)
+        if files.isFile(location) or self.names("[!0-9_.]*"):
+            raise ValueError(f"{self.path} is in use for something other than numbered versions")
+
     def next_number(self) -> int:
         """One more than the highest number that a child's name starts with."""
         return 1 + max((int(name.partition("-")[0]) for name in self.names("[0-9]*")), default=0)

@@ -42,6 +42,7 @@ class KeyedTable:
     ) -> None:
         self.spark = spark
         self.commits = VersionedFolder(spark, path)
+        self.commits.folder.require_only_numbered()
         self.keys = list(keys)
         self.schema = schema
         self.seed = None if seed is None else seed.select(*schema.names)
@@ -54,7 +55,7 @@ class KeyedTable:
         """
         schema = StructType([*self.schema, *struct_of(**audit_columns)])
         snapshot, change_sets = self._current_versions()
-        if self.seed is not None and not snapshot:
+        if self.seed is not None and not (snapshot or change_sets):
             return self.seed.to(schema) if audit_columns else self.seed
         base = self.commits.read_versions(snapshot, schema)
         return self._overlay(base, self._newest_rows(change_sets, schema)) if change_sets else base
@@ -62,7 +63,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, run: str | None = None) -> None:
         """Commit rows that replace whatever the table holds under their keys."""
         snapshot, change_sets = self._current_versions()
-        if (self.seed is not None and not snapshot) or len(change_sets) >= MAX_CHANGE_SETS:
+        takes_over_seed = self.seed is not None and not (snapshot or change_sets)
+        if takes_over_seed or len(change_sets) >= MAX_CHANGE_SETS:
             with staged(rows) as changed:
                 self.replace(self._overlay(self.read(), changed), run)
         else:
@@ -77,7 +79,11 @@ class KeyedTable:
         return [version.tag.partition("-")[2] for version in self.commits.versions()]
 
     def superseded_paths(self) -> list[str]:
-        """The folders that `read` no longer uses, for a retention job to expire."""
+        """The folders that `read` no longer uses, for a retention job to expire.
+
+        A run is known to have committed only while its folder exists, so keep them for as long as
+        a run might be started again.
+        """
         snapshot, _ = self._current_versions()
         return [each.path for each in self.commits.versions() if snapshot and each < snapshot[0]]
 

@@ -68,6 +68,15 @@ def test_the_backlog_retries_and_never_asks_again_after_a_stop(
     assert len(model.prompts) == 7
 
 
+def test_a_new_backlog_run_takes_up_the_answers_of_a_stopped_one(table, tmp_path, output):
+    model = CountingModel(tmp_path)
+    with pytest.raises(RuntimeError, match="had not finished"):
+        rehearse_stops(lambda t: work_off_backlog(t, model.labeller, output), table, max_stops=0)
+    second = work_off_backlog(table, model.labeller, output)
+    assert rows_of(second.answers, "numero_controle") == [("A",)]
+    assert labels(table) == [FOOD, None, HEALTH, FOOD, None, BUILDING]
+
+
 def test_keyless_rows_get_the_label_of_their_own_text(spark, tmp_path, output):
     seed = stored(spark, notice(None, FOOD), notice(None, FOOD, BUILDING), notice(None, HEALTH))
     table = NoticeTable(spark, str(tmp_path / "notices"), seed, keyless_repeats=True)

@@ -4,7 +4,9 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from tenderlake.plans.estimates import heavy_agencies
 from tenderlake.plans.labels import sample_per_segment
 from tenderlake.queries import label_reports, market, setup
 from tenderlake.queries import sql_parts as sql
@@ -66,6 +68,13 @@ def test_heavy_agencies_are_all_found_and_light_ones_left_out(spark, folder):
         assert abs(estimate - exact[cnpj]) <= 0.001 * size
 
 
+def test_heavy_agencies_stand_out_among_more_agencies_than_the_sketch_holds(spark):
+    size, place = 400_000, F.col("id") % 2000
+    cnpj = F.when(place < 10, "heavy").when(place < 17, "light").otherwise(F.hex("id"))
+    records = spark.range(size).select(F.struct(cnpj.alias("cnpj")).alias("orgao_entidade"))
+    assert rows_of(heavy_agencies(records)) == [("heavy", pytest.approx(2000, abs=400), size)]
+
+
 def test_the_sample_is_even_fair_and_repeatable(spark, folder):
     notices = setup.stored(spark, folder)
     candidates, drawn = defaultdict(list), defaultdict(dict)

@@ -3,13 +3,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StringType
 
 from tenderlake.sources import tables
 from tenderlake.sources.documents import export_documents, read_documents
 from tenderlake.sources.tables import DuplicateKeyError, NoticeTable
 from tenderlake.sources.versions import VersionedFolder
 from tenderlake.sources.workspace import fresh_folder, staged
-from tests.building import FOOD, contents, notice, stored
+from tests.building import FOOD, contents, notice, rows_of, stored
 
 
 def test_an_unfinished_version_is_invisible_and_left_alone(spark, output):
@@ -67,6 +68,21 @@ def test_a_read_is_not_changed_by_later_commits(spark, output):
     assert contents(before) == [("A", "old", None)]
 
 
+def test_a_seed_counts_only_until_the_first_commit(spark, output):
+    seeded = NoticeTable(spark, output, stored(spark, notice("seed")))
+    assert rows_of(seeded.read(note=StringType()), "numero_controle", "note") == [("seed", None)]
+    NoticeTable(spark, output).upsert(stored(spark, notice("A")))
+    seeded.upsert(stored(spark, notice("B")))
+    assert rows_of(seeded.read(), "numero_controle") == [("A",), ("B",)]
+
+
+def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, output):
+    stored(spark, notice("A")).write.parquet(output)
+    for path in (output, str(next(Path(output).glob("part-*")))):
+        with pytest.raises(ValueError, match="in use"):
+            NoticeTable(spark, path)
+
+
 @pytest.mark.parametrize(
     "key, keyless_repeats, refused",
     [("A", False, True), ("A", True, True), (None, False, True), (None, True, False)],
