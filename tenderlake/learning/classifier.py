@@ -16,6 +16,7 @@ from tenderlake.learning import bayes
 from tenderlake.operators.slices import Ordering
 from tenderlake.schema import KEY, LABEL, TEXT
 from tenderlake.sources.versions import VersionedFolder
+from tenderlake.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -130,7 +131,7 @@ def cross_validate(
     require_count("folds", folds, at_least=2)
     fold = F.pmod(F.hash(text_digest(F.col(TEXT))), F.lit(folds)).alias("fold")
     labelled = notices.dropna(subset=[TEXT, LABEL]).select(id_column, LABEL, TEXT, fold)
-    models = bayes.leave_own_fold_out(bayes.train(labelled, segments), folds)
+    models = bayes.leave_own_fold_out(materialize(bayes.train(labelled, segments)), folds)
     confusion = (
         bayes.predict(labelled, models, segments, folds)
         .groupBy(F.col(LABEL).alias("stored_label"), "predicted_label")

@@ -14,12 +14,15 @@ from tenderlake.sources.workspace import materialize
 MIN_TERM_LENGTH = 4
 MIN_NOTICES = 2
 
-# A word is typical of a segment if it is this many times as common there as in all labelled
-# notices, and this many standard deviations above chance.
+# A word is typical of a segment if this many of its notices have it, it is this many times as
+# common there as in all labelled notices, and that is this many standard deviations above chance.
+MIN_TYPICAL_NOTICES = 3
 MIN_LIFT = 3.0
 MIN_SIGNIFICANCE = 4.0
 
+# A topic is described by up to this many typical words, each in at least this share of its notices.
 TERMS_PER_TOPIC = 5
+MIN_TERM_SHARE = 0.25
 
 
 def _terms() -> Column:
@@ -52,7 +55,7 @@ def _typical_terms(labelled: DataFrame, segment: str) -> DataFrame:
         labelled.select(LABEL, F.explode(_terms()).alias("term"))
         .groupBy("term")
         .agg(F.count_if(inside).alias("inside"), F.count("*").alias("everywhere"))
-        .where(F.col("inside") >= F.greatest(F.lit(MIN_NOTICES), MIN_LIFT * expected))
+        .where(F.col("inside") >= F.greatest(F.lit(MIN_TYPICAL_NOTICES), MIN_LIFT * expected))
         .select("term", significance.alias("significance"))
         .where(F.col("significance") >= MIN_SIGNIFICANCE)
     )
@@ -69,31 +72,39 @@ def topics_within(
     go with it. Notices with no typical word, often mislabelled ones, make up the null topic.
     """
     labelled = notices.dropna(subset=[LABEL, TEXT])
-    typical = broadcast_if_small(_typical_terms(labelled, segment))
+    members = labelled.where(F.col(LABEL) == segment)
     filed = materialize(
-        labelled.where(F.col(LABEL) == segment)
-        .select(id_column, F.explode(_terms()).alias("term"))
-        .join(typical, "term")
+        members.select(id_column, F.explode(_terms()).alias("term"))
+        .join(broadcast_if_small(_typical_terms(labelled, segment)), "term")
         .groupBy(id_column)
         .agg(
             F.max(F.struct("significance", "term"))["term"].alias("topic"),
             F.collect_list("term").alias("terms"),
         )
     )
-    mentions = filed.select("topic", F.explode("terms").alias("term"))
-    counts = mentions.groupBy("topic", "term").count()
-    ranked = top_per_group(counts, ["topic"], [F.desc("count"), "term"], TERMS_PER_TOPIC, "place")
-    listing = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    descriptions = ranked.groupBy("topic").agg(F.array_join(listing, ", ").alias("top_terms"))
     return (
-        labelled.where(F.col(LABEL) == segment)
-        .join(filed, id_column, "left")
+        members.join(filed, id_column, "left")
         .groupBy("topic")
         .agg(
             F.count("*").alias("notices"),
             total(ESTIMATE).alias("estimated_total"),
             F.min(F.struct(F.length(TEXT), TEXT))[TEXT].alias("example_text"),
         )
-        .join(descriptions, "topic", "left")
+        .join(_descriptions(filed), "topic", "left")
         .select("topic", "top_terms", "notices", "estimated_total", "example_text")
     )
+
+
+def _descriptions(filed: DataFrame) -> DataFrame:
+    mentions = filed.select("topic", F.explode("terms").alias("term"))
+    counts = mentions.groupBy("topic", "term").count()
+    # Every notice of a topic has the word that names it, so the highest count is the topic's size.
+    topic_size = F.max("count").over(Window.partitionBy("topic"))
+    listing = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        top_per_group(counts, ["topic"], [F.desc("count"), "term"], TERMS_PER_TOPIC, "place")
+        .withColumn("share", F.col("count") / topic_size)
+        .where(F.col("share") >= MIN_TERM_SHARE)
+        .groupBy("topic")
+        .agg(F.array_join(listing, ", ").alias("top_terms"))
+    )

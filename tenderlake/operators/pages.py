@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tenderlake.schema import JSON_NOTICE, RAW_NOTICE, struct_of
 
@@ -75,29 +75,30 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def record_texts(body: Column) -> Column:
-    """The JSON text of each element of a page's `data`."""
-    return F.from_json(body, "data array<string>", _STRICT_JSON)["data"]
+def page_elements(pages: DataFrame, object_type: StructType | MapType) -> DataFrame:
+    """One row per `element` of each page's `data`, with its `page_position` from 1.
 
-
-def page_records(pages: DataFrame) -> DataFrame:
-    """One raw record per element of each page's `data`, with its `page_position` from 1.
-
-    An element or a parent that is not an object gives null fields. Whether a page counts is not
-    decided here but by `operators.scans`.
+    An element that is not an object is null. Whether a page counts is not decided here but by
+    `operators.scans`.
     """
-    page_type = struct_of(data=ArrayType(JSON_NOTICE), unreadable=StringType())
+    page_type = struct_of(data=ArrayType(object_type), unreadable=StringType())
     # One element of the wrong shape spoils the whole array, so only such a page takes the slower
     # way of decoding its elements one by one.
     one_by_one = F.transform(
-        record_texts(F.col("body")),
-        lambda text: F.when(text.startswith("{"), F.from_json(text, JSON_NOTICE, _STRICT_JSON)),
+        F.from_json("body", "data array<string>", _STRICT_JSON)["data"],
+        lambda text: F.when(text.startswith("{"), F.from_json(text, object_type, _STRICT_JSON)),
     )
     parsed = F.col("parsed")
-    notices = F.when(parsed["unreadable"].isNull(), parsed["data"]).otherwise(one_by_one)
-    numbered = F.posexplode(notices.cast(ArrayType(RAW_NOTICE))).alias("index", "notice")
+    elements = F.when(parsed["unreadable"].isNull(), parsed["data"]).otherwise(one_by_one)
     return (
         pages.withColumn("parsed", F.from_json("body", page_type, _STRICT_JSON))
-        .select(*PAGE_PLACE, numbered)
-        .select(*PAGE_PLACE, (F.col("index") + 1).alias("page_position"), "notice.*")
+        .select(*PAGE_PLACE, F.posexplode(elements).alias("index", "element"))
+        .select(*PAGE_PLACE, (F.col("index") + 1).alias("page_position"), "element")
     )
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """The elements of each page as raw records. A parent that is not an object gives nulls."""
+    elements = page_elements(pages, JSON_NOTICE)
+    renamed = elements.withColumn("element", F.col("element").cast(RAW_NOTICE))
+    return renamed.select(*PAGE_PLACE, "page_position", "element.*")

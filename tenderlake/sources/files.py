@@ -10,6 +10,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    files, location = locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 class Folder:
     """A folder on the cluster's storage. Nothing here deletes or overwrites."""
 

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tenderlake.operators.joins import join_null_safe, stack
+from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.keys import repeated_keys
 from tenderlake.schema import KEY, NOTICE_TABLE, struct_of
+from tenderlake.sources.files import size_in_bytes
 from tenderlake.sources.versions import Version, VersionedFolder, run_tag
-from tenderlake.sources.workspace import staged
 
-# Every change set adds a little to each read, so the table is written whole after this many.
+# Every change set adds a little to each read, so they are combined when there are this many.
 MAX_CHANGE_SETS = 16
 
-_SNAPSHOT = "snapshot-"
-_CHANGES = "changes-"
+# If by then they have reached this share of the snapshot's size, the snapshot is rewritten too.
+REWRITE_SHARE = 0.2
+
+# What a commit holds: all rows, all rows changed since the snapshot, or its own changed rows.
+_SNAPSHOT, _COMBINED, _CHANGES = "snapshot-", "combined-", "changes-"
 
 
 class DuplicateKeyError(ValueError):
@@ -58,17 +61,23 @@ class KeyedTable:
         if self.seed is not None and not (snapshot or change_sets):
             return self.seed.to(schema) if audit_columns else self.seed
         base = self.commits.read_versions(snapshot, schema)
-        return self._overlay(base, self._newest_rows(change_sets, schema)) if change_sets else base
+        if not change_sets:
+            return base
+        changed = self._newest_rows(change_sets, schema)
+        changed_keys = self.commits.read_versions(change_sets, schema)
+        return self._without_keys_of(base, changed_keys).union(changed)
 
     def upsert(self, rows: DataFrame, run: str | None = None) -> None:
         """Commit rows that replace whatever the table holds under their keys."""
-        snapshot, change_sets = self._current_versions()
-        takes_over_seed = self.seed is not None and not (snapshot or change_sets)
-        if takes_over_seed or len(change_sets) >= MAX_CHANGE_SETS:
-            with staged(rows) as changed:
-                self.replace(self._overlay(self.read(), changed), run)
-        else:
-            self.commits.publish(self._in_order(rows).write.parquet, _CHANGES + run_tag(run))
+        kind, carried_over = self._next_commit()
+
+        def write(path: str) -> None:
+            self._in_order(rows).write.parquet(path)
+            if carried_over is not None:
+                written = self.spark.read.schema(self.schema).parquet(path)
+                self._without_keys_of(carried_over, written).write.parquet(path, mode="append")
+
+        self.commits.publish(write, kind + run_tag(run))
 
     def replace(self, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Commit rows as the whole table and return them as written, audit columns included."""
@@ -84,14 +93,35 @@ class KeyedTable:
         A run is known to have committed only while its folder exists, so keep them for as long as
         a run might be started again.
         """
-        snapshot, _ = self._current_versions()
-        return [each.path for each in self.commits.versions() if snapshot and each < snapshot[0]]
+        versions = self.commits.versions()
+        snapshot, change_sets = self._current_versions()
+        return [each.path for each in versions if each not in snapshot + change_sets]
 
     def _current_versions(self) -> tuple[list[Version], list[Version]]:
-        """The last snapshot, if there is one, and the change sets after it."""
-        versions = self.commits.versions()
-        snapshot = [each for each in versions if each.tag.startswith(_SNAPSHOT)][-1:]
-        return snapshot, [each for each in versions if not snapshot or each > snapshot[0]]
+        """The last snapshot, if there is one, and the change sets that apply to it."""
+        snapshot, change_sets = [], []
+        for version in self.commits.versions():
+            if version.tag.startswith(_SNAPSHOT):
+                snapshot, change_sets = [version], []
+            elif version.tag.startswith(_COMBINED):
+                change_sets = [version]
+            else:
+                change_sets.append(version)
+        return snapshot, change_sets
+
+    def _next_commit(self) -> tuple[str, DataFrame | None]:
+        """The kind of the next upsert, and the earlier rows that it has to take along."""
+        snapshot, change_sets = self._current_versions()
+        if self.seed is not None and not (snapshot or change_sets):
+            return _SNAPSHOT, self.seed
+        if len(change_sets) < MAX_CHANGE_SETS:
+            return _CHANGES, None
+        if self._size(change_sets) < REWRITE_SHARE * self._size(snapshot):
+            return _COMBINED, self._newest_rows(change_sets, self.schema)
+        return _SNAPSHOT, self.read()
+
+    def _size(self, versions: list[Version]) -> int:
+        return sum(size_in_bytes(self.spark, version.path) for version in versions)
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.select(*dict.fromkeys([*self.schema.names, *rows.columns]))
@@ -109,9 +139,8 @@ class KeyedTable:
             .drop("_commit", "_rank")
         )
 
-    def _overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:
-        changed_keys = changed.select(*self.keys).distinct()
-        return stack(join_null_safe(base, changed_keys, self.keys, "left_anti"), changed)
+    def _without_keys_of(self, base: DataFrame, changed: DataFrame) -> DataFrame:
+        return join_null_safe(base, changed.select(*self.keys), self.keys, "left_anti")
 
 
 class NoticeTable(KeyedTable):

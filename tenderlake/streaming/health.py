@@ -14,6 +14,7 @@ from tenderlake.operators.pages import judge_pages
 from tenderlake.schema import KEY
 from tenderlake.sources.tables import KeyedTable
 from tenderlake.sources.versions import VersionedFolder
+from tenderlake.sources.workspace import staged
 from tenderlake.streaming.job import StreamJob, for_each_batch, keep_current, once_per_key
 
 
@@ -90,13 +91,12 @@ def track_time_to_label(records: DataFrame, calls: DataFrame, output: str) -> St
     answered = keyed(calls.where(F.col("reply").isNotNull()), "called_at")
     events = stack(keyed(records, "received_at"), answered)
     log = VersionedFolder(spark, output, "events")
-    touched_keys = VersionedFolder(spark, output, "touched_keys")
     waits = KeyedTable(spark, f"{output}/waits", [KEY], _waits(events).schema)
 
     def handle(batch: DataFrame, tag: str) -> None:
         reduced = batch.groupBy(KEY, "called_at").agg(F.min("received_at").alias("received_at"))
         logged = log.save_once(lambda: reduced, tag)
-        touched = touched_keys.save_once(logged.select(KEY).distinct, tag)
-        waits.upsert(_waits(log.read_all(events.schema).join(touched, KEY, "left_semi")), tag)
+        with staged(logged.select(KEY).distinct()) as touched:
+            waits.upsert(_waits(log.read_all(events.schema).join(touched, KEY, "left_semi")), tag)
 
     return for_each_batch(events, handle, output, waits.read)

@@ -45,8 +45,16 @@ def test_missing_versions_and_unsafe_names_are_refused(spark, output):
         VersionedFolder(spark, "")
 
 
-def test_updates_write_only_their_rows_until_a_snapshot_is_due(spark, output, monkeypatch):
+@pytest.mark.parametrize(
+    "rewrite_share, rows_written, superseded",
+    [(0.2, [3, 1, 1, 3, 1], [1, 2, 3]), (100, [3, 1, 1, 2, 1], [2, 3])],
+    ids=["large changes", "small changes"],
+)
+def test_updates_write_only_their_rows_until_change_sets_pile_up(
+    spark, output, monkeypatch, rewrite_share, rows_written, superseded
+):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
     table = NoticeTable(spark, output, stored(spark, notice("A", "0"), notice(None, "0")))
     expected, written = {None: "0", "A": "0"}, []
     for step, key in enumerate(["B", None, None, "A", "C"], 1):
@@ -55,8 +63,9 @@ def test_updates_write_only_their_rows_until_a_snapshot_is_due(spark, output, mo
         written.append(table.commits.read().count())
         without_seed = NoticeTable(spark, output)
         assert contents(without_seed.read()) == [(*row, None) for row in expected.items()]
-    assert written == [3, 1, 1, 3, 1]
-    assert table.superseded_paths() == [each.path for each in table.commits.versions()[:3]]
+    assert written == rows_written
+    versions = table.commits.versions()
+    assert table.superseded_paths() == [each.path for each in versions if each.number in superseded]
 
 
 def test_a_read_is_not_changed_by_later_commits(spark, output):
