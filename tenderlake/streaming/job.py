@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -59,7 +61,7 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         checkpoint = Folder(self.spark, self.output).child("checkpoint")
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 

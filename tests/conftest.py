@@ -6,9 +6,6 @@ from pyspark.sql import SparkSession
 
 from tests import messy_tables
 
-# Test queries are over before the JVM's optimising compiler could pay off.
-_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -25,7 +22,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

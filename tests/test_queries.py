@@ -1,6 +1,7 @@
 """Every ready-made query against the SQL that stands beside it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,11 +15,29 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "messy"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample_tables, messy):
+    """The selected comparisons, run four at a time, since one small query leaves cores idle."""
+    folders = {"sample": sample_tables, "messy": messy}
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.function is test_query_matches_its_sql
+    ]
+
+    def compare(name, tables):
+        folder = folders[tables]
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if STATEMENTS[name]])
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_only_estimates_and_learned_results_go_without_sql():
