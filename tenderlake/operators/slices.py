@@ -81,7 +81,7 @@ class Ordering:
         sample, step = _sorted_sample(columns)
         points = sample[step::step]
         if key:
-            sampled = Counter(row[key] for row in sample)
+            sampled = Counter(row[key] for row in sample if row[key] is not None)
             points = [row for row in points if sampled[row[key]] >= SAMPLES_PER_SLICE]
         self.cuts = Cuts(points, columns.schema)
         self.is_cut = F.col(key).isin(sorted({row[key] for row in points})) if key else F.lit(True)

@@ -21,7 +21,7 @@ from tenderlake.sources.workspace import materialize
 
 
 def _arrival_order(records: DataFrame) -> Ordering:
-    return Ordering(keyed(records, "record_id"), ["record_id"], KEY)
+    return Ordering(records, ["record_id"], KEY)
 
 
 def _stretch_starts(

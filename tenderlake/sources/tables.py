@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.keys import repeated_keys
-from tenderlake.schema import KEY, NOTICE_TABLE, struct_of
+from tenderlake.schema import KEY, NOTICE_TABLE, PUBLISHED, struct_of
 from tenderlake.sources.files import size_in_bytes
 from tenderlake.sources.versions import Version, VersionedFolder, run_tag
 
@@ -72,7 +72,7 @@ class KeyedTable:
         kind, carried_over = self._next_commit()
 
         def write(path: str) -> None:
-            self._in_order(rows).write.parquet(path)
+            self._arranged(rows).write.parquet(path)
             if carried_over is not None:
                 written = self.spark.read.schema(self.schema).parquet(path)
                 self._without_keys_of(carried_over, written).write.parquet(path, mode="append")
@@ -81,7 +81,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Commit rows as the whole table and return them as written, audit columns included."""
-        return self.commits.save(self._in_order(rows), _SNAPSHOT + run_tag(run))
+        return self.commits.save(self._arranged(rows), _SNAPSHOT + run_tag(run))
 
     def runs(self) -> list[str]:
         """The names of the runs that have committed, oldest first."""
@@ -123,7 +123,7 @@ class KeyedTable:
     def _size(self, versions: list[Version]) -> int:
         return sum(size_in_bytes(self.spark, version.path) for version in versions)
 
-    def _in_order(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.select(*dict.fromkeys([*self.schema.names, *rows.columns]))
 
     def _newest_rows(self, change_sets: list[Version], schema: StructType) -> DataFrame:
@@ -162,6 +162,10 @@ class NoticeTable(KeyedTable):
         super().__init__(spark, path, [KEY], NOTICE_TABLE, seed)
         self.keyless_repeats = keyless_repeats
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Jobs ask for recent notices. In this order Parquet's statistics let them skip the rest.
+        return super()._arranged(rows).sortWithinPartitions(PUBLISHED)
+
     def require_unique_keys(self, notices: DataFrame | None = None) -> None:
         """Raise DuplicateKeyError if the table, or notices meant to fill it, hold a key twice."""
         repeated = repeated_keys(self.read() if notices is None else notices)
