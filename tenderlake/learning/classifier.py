@@ -13,7 +13,7 @@ from tenderlake.functions.predicates import published_before
 from tenderlake.functions.segments import SEGMENTS
 from tenderlake.functions.text import text_digest
 from tenderlake.learning import bayes
-from tenderlake.operators.slices import Ordering
+from tenderlake.operators.slices import with_rank
 from tenderlake.schema import KEY, LABEL, TEXT
 from tenderlake.sources.versions import VersionedFolder
 from tenderlake.sources.workspace import materialize
@@ -101,8 +101,8 @@ def route_by_confidence(
     if hosted_percent not in range(101):
         raise ValueError("hosted_percent must be a whole number from 0 to 100")
     rows, spark = predictions.rows, predictions.rows.sparkSession
-    ranked = Ordering(rows, ["confidence", id_column]).annotate(rows)
-    hosted = 100 * F.col("position") <= hosted_percent * F.col("total")
+    ranked = with_rank(rows, ["confidence", id_column], "place")
+    hosted = F.col("place") <= hosted_percent * rows.count() // 100
     routed = ranked.select(
         KEY,
         "stored_label",

@@ -1,18 +1,19 @@
 """Row numbers and neighbours in an order, without sorting a table or a hot key in one task.
 
 A window needs its whole partition in one task. Here the order is cut into slices of similar size,
-windows run inside the slices, and one summary row per slice stitches them together. The cuts come
-from a bounded sample. They decide only how work is shared out, never what the result is.
+windows run inside the slices, and one summary per slice stitches them together. The cuts come from
+a bounded sample. They decide only how work is shared out, never what the result is.
 """
 
 import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 SLICE = "_slice"
 
@@ -23,8 +24,12 @@ SAMPLES_PER_SLICE = 20
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _array_literal(values: list, element_type: DataType) -> Column:
+    """A constant array that reaches the JVM in one piece instead of one call per element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
 
 
 def _sorted_sample(rows: DataFrame) -> tuple[list[Row], int]:
@@ -55,8 +60,7 @@ class Cuts:
         if not self.points:
             return F.lit(0)
         schema = self.schema.toNullable()
-        listing = json.dumps([point.asDict() for point in self.points])
-        points = F.from_json(F.lit(listing), ArrayType(schema))
+        points = _array_literal([point.asDict() for point in self.points], schema)
         row = F.struct(*columns).cast(schema)
         strides = F.lit([2**power for power in reversed(range(len(self.points).bit_length()))])
 
@@ -67,60 +71,53 @@ class Cuts:
         return F.aggregate(strides, F.lit(0), advance)
 
 
+def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in ascending order, nulls first."""
+    cuts = Cuts.of(rows.select(*order))
+    sliced = rows.withColumn(SLICE, cuts.slice_of(*order))
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(len(cuts.points))), initial=0)
+    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    rank = F.get(_array_literal(list(starts), LongType()), SLICE) + in_slice
+    return sliced.withColumn(name, rank).drop(SLICE)
+
+
 class Ordering:
-    """An ascending order, nulls first, over a whole table or within each non-null key.
+    """An ascending order within each non-null key, in which only the hot keys are sliced.
 
-    `like` is sampled once to place the cuts. It need only resemble the rows that are annotated
-    later, so pass the cheapest frame that does. With a key, only keys that fill a slice are cut.
+    `like` is sampled once to find and cut them. It need only resemble the rows that are annotated
+    later, so pass the cheapest frame that does.
     """
 
-    def __init__(self, like: DataFrame, order: Sequence[str], key: str | None = None) -> None:
+    def __init__(self, like: DataFrame, order: Sequence[str], key: str) -> None:
         self.order = list(order)
-        self.keys = [key] if key else []
-        columns = like.select(*self.keys, *self.order)
+        self.key = key
+        columns = like.select(key, *order)
         sample, step = _sorted_sample(columns)
-        points = sample[step::step]
-        if key:
-            sampled = Counter(row[key] for row in sample if row[key] is not None)
-            points = [row for row in points if sampled[row[key]] >= SAMPLES_PER_SLICE]
+        sampled = Counter(row[key] for row in sample if row[key] is not None)
+        points = [row for row in sample[step::step] if sampled[row[key]] >= SAMPLES_PER_SLICE]
         self.cuts = Cuts(points, columns.schema)
-        self.is_cut = F.col(key).isin(sorted({row[key] for row in points})) if key else F.lit(True)
 
-    def annotate(
-        self, rows: DataFrame, carry: Sequence[str] = (), weight: Column | None = None
-    ) -> DataFrame:
+    def annotate(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Add four columns. Catalyst drops the work for those that are not used.
 
-        - `position`: the row's number from 1, or with `weight` the running sum including it.
+        - `position`: the row's number within its key, from 1.
         - `total`: the last position of its key.
         - `previous`, `following`: the order and `carry` columns of its neighbours, or null.
         """
-        weight = F.lit(1) if weight is None else weight
         carried = F.struct(*self.order, *carry)
         if not self.cuts.points:
-            return _annotate(rows, self.keys, self.order, weight, carried, carried)
-
-        piece = [*self.keys, SLICE]
-        slice_number = self.cuts.slice_of(*self.keys, *self.order)
-        sliced = rows.withColumn(SLICE, F.when(self.is_cut, slice_number).otherwise(0))
-        # Each cut adds at most two pieces, which bounds this window and the broadcast.
-        pieces = (
-            sliced.where(self.is_cut)
-            .groupBy(*piece)
-            .agg(
-                F.sum(weight).alias("size"),
-                F.min(carried).alias("first"),
-                F.max(carried).alias("last"),
-            )
-        )
-        stitched = _annotate(pieces, self.keys, [SLICE], *map(F.col, ("size", "first", "last")))
-        before = (F.col("position") - F.col("size")).alias("before")
-        seams = stitched.select(
-            *piece, F.struct(before, "total", "previous", "following").alias("_seam")
-        )
+            return _annotate(rows, [self.key], self.order, F.lit(1), carried, carried)
+
+        piece = [self.key, SLICE]
+        is_hot = F.col(self.key).isin(sorted({point[self.key] for point in self.cuts.points}))
+        slice_number = F.when(is_hot, self.cuts.slice_of(self.key, *self.order)).otherwise(0)
+        sliced = rows.withColumn(SLICE, slice_number)
+        # Each cut adds at most two pieces, which bounds the broadcast.
+        seams = F.broadcast(self._seams(sliced.where(is_hot), carried))
         return (
-            _annotate(sliced, piece, self.order, weight, carried, carried)
-            .join(F.broadcast(seams), piece, "left")
+            _annotate(sliced, piece, self.order, F.lit(1), carried, carried)
+            .join(seams, piece, "left")
             .select(
                 *rows.columns,
                 (F.col("position") + F.coalesce("_seam.before", F.lit(0))).alias("position"),
@@ -130,29 +127,35 @@ class Ordering:
             )
         )
 
+    def _seams(self, hot_rows: DataFrame, carried: Column) -> DataFrame:
+        """For each slice of a hot key, what lies before and after it."""
+        pieces = hot_rows.groupBy(self.key, SLICE).agg(
+            F.count("*").alias("size"), F.min(carried).alias("first"), F.max(carried).alias("last")
+        )
+        size, first, last = F.col("size"), F.col("first"), F.col("last")
+        before = (F.col("position") - size).alias("before")
+        seam = F.struct(before, "total", "previous", "following")
+        stitched = _annotate(pieces, [self.key], [SLICE], size, first, last)
+        return stitched.select(self.key, SLICE, seam.alias("_seam"))
+
 
 def _annotate(
     rows: DataFrame,
     partition: Sequence[str],
     order: Sequence[str],
-    weight: Column,
+    size: Column,
     first: Column,
     last: Column,
 ) -> DataFrame:
+    """The four columns by a plain window, over rows that each stand for `size` original rows."""
     window = Window.partitionBy(*partition).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
         {
-            "position": F.sum(weight).over(so_far),
-            "total": F.sum(weight).over(whole),
+            "position": F.sum(size).over(so_far),
+            "total": F.sum(size).over(whole),
             "previous": F.lag(last).over(window),
             "following": F.lead(first).over(window),
         }
     )
-
-
-def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in ascending order, nulls first."""
-    numbered = Ordering(rows, order).annotate(rows)
-    return numbered.select(*rows.columns, F.col("position").alias(name))

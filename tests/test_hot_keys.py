@@ -24,28 +24,26 @@ def events():
     random = Random(0)
     keys = ["hot"] * 1200 + ["warm"] * 400 + [f"k{number % 700}" for number in range(2000)]
     times = random.sample(range(10**6), len(keys))
-    return [(key, at, random.choice(["a", "b", None]), at % 4) for key, at in zip(keys, times)]
+    return [(key, at, random.choice(["a", "b", None])) for key, at in zip(keys, times)]
 
 
-def test_neighbours_and_running_sums_cross_slices(spark, events):
-    rows = table(spark, "key at value weight", events)
-    annotated = Ordering(rows, ["at"], "key").annotate(rows, ["value"], F.col("weight"))
+def test_neighbours_and_positions_cross_slices(spark, events):
+    rows = table(spark, "key at value", events)
+    annotated = Ordering(rows, ["at"], "key").annotate(rows, ["value"])
 
     by_key, expected = defaultdict(list), []
     for event in sorted(events, key=lambda event: event[1]):
         by_key[event[0]].append(event)
     for group in by_key.values():
         around = [None, *(event[1:3] for event in group), None]
-        position, total = 0, sum(event[3] for event in group)
-        for index, event in enumerate(group):
-            position += event[3]
-            expected.append((event[1], position, total, around[index], around[index + 2]))
+        for place, event in enumerate(group, 1):
+            expected.append((event[1], place, len(group), around[place - 1], around[place + 1]))
     found = rows_of(annotated, "at", "position", "total", "previous", "following")
     assert found == sorted(expected)
 
 
 def test_only_hot_keys_are_cut_and_their_slices_are_small(spark, events):
-    rows = table(spark, "key at value weight", events)
+    rows = table(spark, "key at value", events)
     cuts = Ordering(rows, ["at"], "key").cuts
     assert {point.key for point in cuts.points} == {"hot", "warm"}
     sizes = rows.groupBy("key", cuts.slice_of("key", "at")).count()
