@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import with_group_totals
 from tenderlake.operators.slices import shuffle_partitions
-from tenderlake.sources.workspace import materialize
+from tenderlake.sources.workspace import materialize, staged
 
 MAX_EDGES_PER_TASK = 2_000_000
 
@@ -60,22 +60,30 @@ def _solve_bucket(edges: pd.DataFrame) -> pd.DataFrame:
 def _contract_stars(edges: DataFrame) -> DataFrame:
     """Alternate large-star and small-star steps until every component is a star.
 
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Nodes that merely
+    hang on a lower one, usually most of them, sit out the loop and are attached in one last step.
     """
-    while True:
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-        if _are_stars(edges):
-            break
+    counted = with_group_totals(_both_ways(edges), "node", "other", degree=F.count("*"))
+    counted = materialize(counted.where(F.col("node") > F.col("other")))
+    leaves = counted.where(F.col("degree") == 1).drop("degree")
+    core = counted.where(F.col("degree") > 1).drop("degree")
+    while not _are_stars(core):
+        with staged(_large_star(core)) as lowered:
+            core = materialize(_small_star(lowered))
+    edges = materialize(_large_star(core.unionByName(leaves)))
     centres = edges.select(F.col("other").alias("node"), "other").distinct()
     members = edges.unionByName(centres).withColumnRenamed("other", "component")
     return with_group_totals(members, "component", "node", component_size=F.count("*"))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("node", "other").union(edges.select("other", "node"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node around it."""
-    both_ways = edges.select("node", "other").union(edges.select("other", "node"))
     return (
-        with_group_totals(both_ways, "node", "other", lowest=F.min("other"))
+        with_group_totals(_both_ways(edges), "node", "other", lowest=F.min("other"))
         .where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("node"), F.least("node", "lowest").alias("other"))
         .distinct()
@@ -94,8 +102,6 @@ def _small_star(downward: DataFrame) -> DataFrame:
 
 def _are_stars(downward: DataFrame) -> bool:
     """Whether every node that points at another has no further edge."""
-    ends = downward.select("node", F.lit(True).alias("points")).union(
-        downward.select("other", F.lit(False))
-    )
-    tangled = F.bool_or("points") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    tangled = F.bool_or(F.col("node") > F.col("other")) & (F.count("*") > 1)
+    nodes = _both_ways(downward).groupBy("node").agg(tangled.alias("tangled"))
+    return nodes.where("tangled").isEmpty()

@@ -74,4 +74,4 @@ def join_on_range(
         last_slice, inside = cuts.slice_of(high), F.col(value).between(F.col(low), F.col(high))
     listed = ranges.withColumn(SLICE, F.explode(F.sequence(cuts.slice_of(low), last_slice)))
     placed = points.withColumn(SLICE, cuts.slice_of(value))
-    return placed.join(listed, SLICE).where(inside).drop(SLICE)
+    return placed.join(broadcast_if_small(listed), SLICE).where(inside).drop(SLICE)

@@ -12,7 +12,11 @@ from tenderlake.operators.components import connected_components
 from tenderlake.operators.joins import broadcast_if_small, join_on_range, with_group_totals
 from tenderlake.operators.medians import exact_medians
 from tenderlake.operators.slices import Ordering, with_rank
+from tenderlake.plans.families import find_families
+from tenderlake.queries import setup
+from tenderlake.queries.market import PROCESS_FAMILIES_SQL
 from tests.building import rows_of
+from tests.comparing import assert_matches_sql
 
 
 def table(spark, names, rows):
@@ -117,3 +121,8 @@ def test_components_follow_long_chains(spark, max_edges_per_task):
     expected = sorted((n, min(group), len(group)) for n, group in members.items() if len(group) > 1)
     found = connected_components(table(spark, "scope node other", edges), max_edges_per_task)
     assert rows_of(found, "node", "component", "component_size") == expected
+
+
+def test_families_are_the_same_when_agencies_are_too_large_for_a_task(spark, sample_tables):
+    families = find_families(setup.stored(spark, sample_tables), max_edges_per_task=20)
+    assert_matches_sql(families, PROCESS_FAMILIES_SQL, sample_tables)
