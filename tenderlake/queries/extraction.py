@@ -11,7 +11,6 @@ from tenderlake.plans.runs import records_in_windows
 from tenderlake.queries import setup
 from tenderlake.queries import sql_parts as sql
 from tenderlake.schema import FIELDS, Kind
-from tenderlake.sources.dataset import Dataset
 from tenderlake.sources.versions import VersionedFolder
 from tenderlake.sources.workspace import fresh_folder
 
@@ -137,7 +136,7 @@ GROUP BY ALL""",
 
 def normalize_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed record with its 41 fields renamed, cleaned and typed."""
-    notices = normalize(Dataset(spark, folder).read_spread("raw_notices"))
+    notices = normalize(setup.raw(spark, folder, spread=True))
     return flatten(notices.drop("run_id", "received_at"))
 
 

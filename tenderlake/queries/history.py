@@ -37,7 +37,8 @@ WHERE s.store_id IS NULL OR changed_fields <> ''""",
 
 def notice_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each notice with its period of validity, from the written history."""
-    versions = history.write_history(setup.raw(spark, folder), fresh_folder(spark, "history"))
+    raw = setup.raw(spark, folder, spread=True)
+    versions = history.write_history(raw, fresh_folder(spark, "history"))
     validity = ["version_no", "record_id", "valid_from", "valid_to", "deliveries"]
     return versions.select(KEY, *validity, TEXT, ESTIMATE, STATUS, DEADLINE)
 

@@ -60,7 +60,8 @@ QUALIFY {sql.IS_OPEN} AND days_to_wait > days_left"""
 
 def label_reuse_by_text(spark: SparkSession, folder: str) -> DataFrame:
     """The label that each pending notice could take from notices with the same text."""
-    return labels.labels_from_same_text(setup.stored(spark, folder), setup.segments(spark, folder))
+    notices = setup.stored(spark, folder, spread=True)
+    return labels.labels_from_same_text(notices, setup.segments(spark, folder))
 
 
 LABEL_REUSE_BY_TEXT_SQL = sql.statement(

@@ -14,7 +14,6 @@ from tenderlake.learning.classifier import (
 from tenderlake.learning.terms import key_terms, topics_within
 from tenderlake.queries import setup
 from tenderlake.queries import sql_parts as sql
-from tenderlake.sources.dataset import Dataset
 from tenderlake.sources.workspace import fresh_folder
 
 LABELS_BEFORE = date(2026, 3, 15)
@@ -22,7 +21,7 @@ AWARDS_BEFORE = date(2026, 2, 1)
 
 
 def _notices(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).read_spread("stored_notices")
+    return setup.stored(spark, folder, spread=True)
 
 
 def _predictions(spark: SparkSession, folder: str, output: str) -> Predictions:

@@ -16,14 +16,14 @@ from tenderlake.sources.workspace import fresh_folder
 AS_OF = datetime(2026, 4, 6, 12)
 
 
-def stored(spark: SparkSession, folder: str) -> DataFrame:
+def stored(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """The notice table as earlier loads left it."""
-    return Dataset(spark, folder).read("stored_notices")
+    return Dataset(spark, folder).read("stored_notices", spread)
 
 
-def raw(spark: SparkSession, folder: str) -> DataFrame:
+def raw(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """The landed records as they came."""
-    return Dataset(spark, folder).read("raw_notices")
+    return Dataset(spark, folder).read("raw_notices", spread)
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
     """The landed pages, ready to be decoded on every core."""
-    return Dataset(spark, folder).read_spread("api_pages")
+    return Dataset(spark, folder).read("api_pages", spread=True)
 
 
 def calls(spark: SparkSession, folder: str) -> DataFrame:

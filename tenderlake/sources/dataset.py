@@ -28,20 +28,17 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def read(self, name: str) -> DataFrame:
-        """One table as it is now."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+    def read(self, name: str, spread: bool = False) -> DataFrame:
+        """One table as it is now.
 
-    def read_spread(self, name: str) -> DataFrame:
-        """One table for costly per-row work, dealt out if it has too few splits to fill the cores.
-
-        A table large enough to occupy the cluster is read as it lies, without a shuffle.
+        `spread` is for costly per-row work: a table with too few splits to fill the cores is dealt
+        out first. One large enough to occupy the cluster is read as it lies, without a shuffle.
         """
-        rows = self.read(name)
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
-        if 2 * rows.rdd.getNumPartitions() > cores:
-            return rows
-        return rows.repartition(cores, SCHEMAS[name].names[0])
+        if spread and 2 * rows.rdd.getNumPartitions() <= cores:
+            return rows.repartition(cores, rows.columns[0])
+        return rows
 
     def stream(self, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """One table as a stream of its files. A backlog comes in batches of bounded size."""
