@@ -1,9 +1,10 @@
 """From raw records, whose fields are all text, to typed notices."""
 
-from collections.abc import Iterable
-from functools import cache
+from collections.abc import Callable, Iterable
+from functools import cache, wraps
 from itertools import groupby
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,13 @@ CONVERSIONS = {
 }
 
 
-@cache
+def _built_once(build: Callable) -> Callable:
+    """Remember columns, which take many JVM calls to build and are valid only in that JVM."""
+    remembered = cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
+@_built_once
 def normalized(field: Field) -> Column:
     """A field's stored value, computed from a raw record."""
     return CONVERSIONS[field.kind](F.col(field.raw_path))
@@ -43,7 +50,7 @@ def _nest(leaves: Iterable[tuple[str, Column]]) -> list[Column]:
     return columns
 
 
-@cache
+@_built_once
 def _notice_columns() -> list[Column]:
     return _nest((field.path, normalized(field)) for field in FIELDS)
 
@@ -74,7 +81,7 @@ def flatten(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-@cache
+@_built_once
 def fingerprint() -> Column:
     """32 bytes that are equal for notices whose 41 fields are equal, null equalling null.
 
