@@ -64,33 +64,49 @@ class Evaluation:
         )
 
 
-def learn_and_label(
-    notices: DataFrame,
-    train_before: date,
-    output: str,
-    segments: Sequence[str] = SEGMENTS,
-    id_column: str = "store_id",
+def learn(labelled: DataFrame, output: str, segments: Sequence[str] = SEGMENTS) -> None:
+    """Train on the texts and labels of the given notices, and save the model under `output`."""
+    model = bayes.train(labelled.withColumn("fold", F.lit(0)), segments)
+    VersionedFolder(labelled.sparkSession, output, "model").save(model)
+
+
+def label_with_saved_model(
+    notices: DataFrame, output: str, segments: Sequence[str] = SEGMENTS, id_column: str = "store_id"
 ) -> Predictions:
-    """Train on the labelled notices published before a day, and label all others that have a text.
+    """Predict a segment for each notice that has a text, with the newest model under `output`.
 
-    The model is saved under `output` and read back to predict. The predictions and their agreement
-    with the held-out labels are saved beside it.
+    The predictions, and their agreement with the labels that some notices have already, are saved
+    beside the model. For a `NoticeTable`, which has no surrogate id, pass its key as `id_column`.
     """
 
     def folder(name: str) -> VersionedFolder:
         return VersionedFolder(notices.sparkSession, output, name)
 
-    texts = notices.where(F.col(TEXT).isNotNull()).withColumn("fold", F.lit(0))
-    for_training = F.col(LABEL).isNotNull() & published_before(train_before)
-    model = folder("model").save(bayes.train(texts.where(for_training), segments))
-    others = texts.where(~for_training).select(
-        *dict.fromkeys([id_column, KEY]), F.col(LABEL).alias("stored_label"), "fold", TEXT
+    texts = notices.where(F.col(TEXT).isNotNull()).select(
+        *dict.fromkeys([id_column, KEY]),
+        F.col(LABEL).alias("stored_label"),
+        F.lit(0).alias("fold"),
+        TEXT,
     )
-    predictions = Predictions(folder("predictions").save(bayes.predict(others, model, segments)))
+    predicted = bayes.predict(texts, folder("model").read(), segments)
+    predictions = Predictions(folder("predictions").save(predicted))
     folder("agreement").save(predictions.agreement)
     return predictions
 
 
+def learn_and_label(
+    notices: DataFrame,
+    train_before: date,
+    output: str,
+    segments: Sequence[str] = SEGMENTS,
+    id_column: str = "store_id",
+) -> Predictions:
+    """Train on the labelled notices published before a day, and label all the others."""
+    for_training = F.col(LABEL).isNotNull() & published_before(train_before)
+    learn(notices.where(for_training), output, segments)
+    return label_with_saved_model(notices.where(~for_training), output, segments, id_column)
+
+
 def route_by_confidence(
     predictions: Predictions, output: str, hosted_percent: int = 30, id_column: str = "store_id"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.numbers import to_amount, to_flag, to_integer
 from tenderlake.functions.text import clean_text
-from tenderlake.schema import FIELDS, RAW_COLUMNS, Field, Kind
+from tenderlake.schema import FIELDS, KEY, RAW_COLUMNS, Field, Kind
 
 CONVERSIONS = {
     Kind.TEXT: clean_text,
@@ -35,7 +35,7 @@ def normalized(field: Field) -> Column:
 
 def cleaned_key() -> Column:
     """The key of a raw record, for choosing records before their other fields are normalised."""
-    return clean_text(F.col("numerocontrole"))
+    return normalized(next(field for field in FIELDS if field.path == KEY))
 
 
 def _nest(leaves: Iterable[tuple[str, Column]]) -> list[Column]:

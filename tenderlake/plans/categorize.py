@@ -21,6 +21,7 @@ from tenderlake.operators.merge import newly_labelled_rows, relabelled_table
 from tenderlake.schema import KEY, LABEL, TEXT
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.versions import VersionedFolder, run_tag
+from tenderlake.sources.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -121,6 +122,16 @@ def write_back_replies(
     return table.replace(relabelled_table(table.read(), labels), run)
 
 
+def store_labels(table: NoticeTable, labels: DataFrame, run: str | None = None) -> None:
+    """Give pending notices labels that were found without the model, by reuse or by learning.
+
+    `labels` holds a key and a `segmento_mei`. Null labels and labelled notices are passed over.
+    """
+    answers = join_null_safe(pending_notices(table.read()), labels.select(KEY, LABEL), [KEY])
+    with staged(answers) as matched:
+        _commit_labels(table, matched, run_tag(run))
+
+
 def _commit_labels(table: NoticeTable, answers: DataFrame, tag: str) -> None:
     if tag not in table.runs():
         table.upsert(newly_labelled_rows(table.read(), answers), tag)

@@ -24,6 +24,7 @@ def statement(*parts: str | tuple) -> str:
 
 
 def day(text: str) -> str:
+    """A date text's day, or null."""
     return (
         f"CASE WHEN regexp_matches({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
         f" AND {text} >= '0001' THEN try_cast(left({text}, 10) AS DATE) END"
@@ -31,26 +32,32 @@ def day(text: str) -> str:
 
 
 def month(text: str) -> str:
+    """A date text's month, or 'unknown'."""
     return f"coalesce(strftime({day(text)}, '%Y-%m'), 'unknown')"
 
 
 def iso(moment: str) -> str:
+    """A timestamp in the spelling of the date texts."""
     return f"strftime({moment}, '%Y-%m-%dT%H:%M:%S')"
 
 
 def words(text: str, pattern: str) -> str:
+    """The matches of a pattern in the text without case or accents."""
     return f"regexp_extract_all(strip_accents(lower({text})), '{pattern}')"
 
 
 def money(amount: str) -> str:
+    """An amount as the reports show it."""
     return f"format('{{:,.2f}}', coalesce({amount}, 0))"
 
 
 def same_key(left: str, right: str) -> str:
+    """Two rows have one key, null matching null."""
     return f"{left}.numero_controle IS NOT DISTINCT FROM {right}.numero_controle"
 
 
 def same_fields(left: str, right: str) -> str:
+    """Two flattened notices agree in all 41 fields."""
     return " AND ".join(
         f"{left}.{field.flat_name} IS NOT DISTINCT FROM {right}.{field.flat_name}"
         for field in FIELDS
@@ -58,12 +65,14 @@ def same_fields(left: str, right: str) -> str:
 
 
 def label_of(reply: str) -> str:
+    """The segment that a reply comes to."""
     return f"""CASE WHEN {reply} IS NOT NULL THEN coalesce(
         (SELECT arg_min(segmento, ordem) FROM segment_taxonomy
          WHERE contains(lower({reply}), lower(segmento))), 'Outros') END"""
 
 
 def converted(field: Field, raw: str) -> str:
+    """A field's stored value, given its raw text."""
     text = f"trim({raw}, {SPACES})"
     decimal = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     return {
@@ -175,6 +184,7 @@ resolved_runs AS (
 
 
 def in_window(start: str, end: str) -> str:
+    """A page was requested for method 1 and within a window."""
     return f"modalidade = 1 AND data_inicial >= '{start}' AND data_final <= '{end}'"
 
 

@@ -2,9 +2,16 @@ from pathlib import Path
 
 import pytest
 
-from tenderlake.plans.categorize import categorize, work_off_backlog, write_back_replies
+from tenderlake.learning.classifier import label_with_saved_model, learn
+from tenderlake.plans.categorize import (
+    categorize,
+    store_labels,
+    work_off_backlog,
+    write_back_replies,
+)
 from tenderlake.plans.drill import rehearse_stops
-from tenderlake.schema import NOTICE_COLUMNS
+from tenderlake.plans.labels import labels_from_same_text
+from tenderlake.schema import KEY, LABEL, NOTICE_COLUMNS
 from tenderlake.sources.tables import NoticeTable
 from tests.building import BUILDING, FOOD, HEALTH, calls, contents, notice, rows_of, stored
 from tests.stand_ins import CountingModel
@@ -85,6 +92,16 @@ def test_keyless_rows_get_the_label_of_their_own_text(spark, tmp_path, output):
     assert labels(table) == [FOOD, BUILDING, HEALTH]
 
 
+def test_reused_and_learned_labels_reach_only_pending_notices(table, output):
+    store_labels(table, labels_from_same_text(table.read()))
+    assert labels(table) == [BUILDING, None, None, None, None, BUILDING]
+
+    learn(table.read().replace(BUILDING, HEALTH, LABEL), output)
+    predictions = label_with_saved_model(table.read(), output, id_column=KEY)
+    store_labels(table, predictions.rows.withColumnRenamed("predicted_label", LABEL))
+    assert labels(table) == [BUILDING, HEALTH, HEALTH, HEALTH, None, BUILDING]
+
+
 def test_written_back_replies_set_labels_and_nothing_else(spark, table):
     log = calls(spark, ("E", FOOD), ("E", HEALTH), ("E", None), ("unknown", FOOD), (None, "?"))
     fields = rows_of(table.read(), *NOTICE_COLUMNS)

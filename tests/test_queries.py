@@ -1,12 +1,12 @@
 """Every ready-made query against the SQL that stands beside it."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tenderlake.cli import named_queries
 from tests.comparing import assert_matches_sql
+from tests.parallel import start_selected_cases
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -17,21 +17,13 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request, sample_tables, messy):
-    """The selected comparisons, run four at a time, since one small query leaves cores idle."""
     folders = {"sample": sample_tables, "messy": messy}
-    selected = [
-        (test.callspec.params["name"], test.callspec.params["tables"])
-        for test in request.session.items
-        if test.function is test_query_matches_its_sql
-    ]
 
     def compare(name, tables):
         folder = folders[tables]
         assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
 
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from start_selected_cases(request, test_query_matches_its_sql, compare)
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy"])
