@@ -174,6 +174,11 @@ def _query(spark: SparkSession, options: Options) -> Results:
     return {options.name: VersionedFolder(spark, options.output, options.name).save(result)}
 
 
+def _catalogue() -> str:
+    entries = (f"  {name}\n    {query.__doc__}" for name, query in sorted(named_queries().items()))
+    return "\n".join(["queries:", *entries])
+
+
 def _option_groups() -> dict[str, argparse.ArgumentParser]:
     names = "table pages window clock days model run output query".split()
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
@@ -197,7 +202,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     add["model"]("--limit", type=int, default=DEFAULT_LABEL_LIMIT, help="batch size; 0 means all")
     add["run"]("--run", help="name of the run; start the same name again to resume it")
     add["output"]("--output", required=True, help="folder for results and reports")
-    add["query"]("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    add["query"]("name", choices=sorted(named_queries()), metavar="NAME", help="see below")
     add["query"]("--data", required=True, help="folder of input tables")
     return groups
 
@@ -223,7 +228,14 @@ def _parser() -> argparse.ArgumentParser:
     groups = _option_groups()
     for name, (job, uses) in _COMMANDS.items():
         parents = [groups[group] for group in uses.split()]
-        command = commands.add_parser(name, parents=parents, help=job.__doc__)
+        command = commands.add_parser(
+            name,
+            parents=parents,
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=_catalogue() if job is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
     return parser
 

@@ -22,6 +22,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         if not isinstance(path, str) or not path.strip():
             raise ValueError(f"a folder needs a path, not {path!r}")
+        if set(path) & set("*?[]{}"):
+            raise ValueError(f"{path} would be read as a pattern and not as one folder")
         self.spark = spark
         self.path = path.rstrip("/")
 

@@ -43,6 +43,8 @@ def test_missing_versions_and_unsafe_names_are_refused(spark, output):
         VersionedFolder(spark, output).save(spark.range(1), "../elsewhere")
     with pytest.raises(ValueError, match="needs a path"):
         VersionedFolder(spark, "")
+    with pytest.raises(ValueError, match="as a pattern"):
+        VersionedFolder(spark, f"{output}[1]")
 
 
 @pytest.mark.parametrize(
