@@ -4,6 +4,6 @@ They run the jobs of the other packages with the fixed parameters in `setup`. Jo
 in a fresh folder under `spark.checkpoint.dir` and never change the input.
 
 Where SQL can state a query's result, it stands beside the query as a constant of the same name
-ending in `_SQL`. It is written for DuckDB, over views named after the tables, and shares no logic
-with the Spark code, so the tests can hold one against the other.
+ending in `_SQL`. It is written for DuckDB, over views named after the tables, and shares only
+constants with the Spark code, so the tests can hold one against the other.
 """
