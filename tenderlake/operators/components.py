@@ -1,79 +1,42 @@
-"""Connected components of a graph whose edges never leave their scope."""
+"""Connected components of a graph of any size."""
+
+from contextlib import ExitStack
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import with_group_totals
-from tenderlake.operators.slices import shuffle_partitions
 from tenderlake.sources.workspace import materialize, staged
 
-MAX_EDGES_PER_TASK = 2_000_000
-
 
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
-    """For edges (scope, node, other), each `node` with its `component` and `component_size`.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges (node, other), each linked `node` with its `component`, the lowest node in it.
 
-    A component is named after its lowest node. Scopes are hashed into buckets. A bucket of checked
-    size is solved inside one task, in a single shuffle however long its chains are. The others
-    are contracted across the cluster, so no scope or component is too large.
+    Large-star and small-star steps alternate until every component is a star; see Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014). No task holds a whole component or all
+    the edges of one node. Nodes that merely hang on a lower one, usually most of them, sit out the
+    loop and are attached in one last step.
     """
-    edges = materialize(edges.where(F.col("node") != F.col("other")))
-    size = edges.count()
-    buckets = max(shuffle_partitions(edges.sparkSession), 4 * size // max_edges_per_task)
-    bucket = F.pmod(F.xxhash64("scope"), F.lit(buckets)).alias("bucket")
-    bucketed = edges.select(bucket, "node", "other")
-    oversized = bucketed.groupBy("bucket").count().where(F.col("count") > max_edges_per_task)
-    if size <= max_edges_per_task or oversized.isEmpty():
-        return _solve_in_tasks(bucketed)
-    # There is at most one oversized bucket for every `max_edges_per_task` edges.
-    oversized = F.broadcast(oversized.select("bucket"))
-    return _solve_in_tasks(bucketed.join(oversized, "bucket", "left_anti")).unionByName(
-        _contract_stars(bucketed.join(oversized, "bucket", "left_semi").drop("bucket"))
-    )
-
-
-def _solve_in_tasks(bucketed: DataFrame) -> DataFrame:
-    node_type = bucketed.schema["node"].dataType.simpleString()
-    return bucketed.groupBy("bucket").applyInPandas(
-        _solve_bucket, f"node {node_type}, component {node_type}, component_size bigint"
+    downward = edges.where(F.col("node") != F.col("other")).select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-
-
-def _solve_bucket(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook higher roots under lower ones and shorten the paths until no edge joins two trees."""
-    nodes, ends = np.unique(np.concatenate([edges["node"], edges["other"]]), return_inverse=True)
-    left, right = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        pairs = np.stack([root[left], root[right]])
-        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    sizes = np.bincount(root)[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root], "component_size": sizes})
-
-
-def _contract_stars(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star.
-
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Nodes that merely
-    hang on a lower one, usually most of them, sit out the loop and are attached in one last step.
-    """
-    counted = with_group_totals(_both_ways(edges), "node", "other", degree=F.count("*"))
-    counted = materialize(counted.where(F.col("node") > F.col("other")))
-    leaves = counted.where(F.col("degree") == 1).drop("degree")
-    core = counted.where(F.col("degree") > 1).drop("degree")
-    while not _are_stars(core):
-        with staged(_large_star(core)) as lowered:
-            core = materialize(_small_star(lowered))
-    edges = materialize(_large_star(core.unionByName(leaves)))
-    centres = edges.select(F.col("other").alias("node"), "other").distinct()
-    members = edges.unionByName(centres).withColumnRenamed("other", "component")
-    return with_group_totals(members, "component", "node", component_size=F.count("*"))
+    with staged(downward.distinct()) as downward, ExitStack() as latest:
+        leaves = (
+            _both_ways(downward)
+            .groupBy("node")
+            .agg(F.min("other").alias("other"), F.count("*").alias("degree"))
+            .where((F.col("degree") == 1) & (F.col("node") > F.col("other")))
+            .drop("degree")
+        )
+        with staged(leaves) as leaves:
+            core = downward.join(leaves, ["node", "other"], "left_anti")
+            core = latest.enter_context(staged(core))
+            while not _are_stars(core):
+                with latest.pop_all(), staged(_large_star(core)) as lowered:
+                    core = latest.enter_context(staged(_small_star(lowered)))
+            stars = materialize(_large_star(core.unionByName(leaves)))
+    centres = stars.select(F.col("other").alias("node"), "other").distinct()
+    return stars.unionByName(centres).withColumnRenamed("other", "component")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

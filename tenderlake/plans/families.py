@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.components import MAX_EDGES_PER_TASK, connected_components
+from tenderlake.operators.components import connected_components
 from tenderlake.operators.joins import with_group_totals
 from tenderlake.schema import AGENCY, KEY
 
 LINKING_FIELDS = ("processo", "link_processo_eletronico")
 
 
-def find_families(
-    notices: DataFrame, id_column: str = "store_id", max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def find_families(notices: DataFrame, id_column: str = "store_id") -> DataFrame:
     """Each notice with its `family_id`, the family's lowest id, and its `family_size`.
 
     Notices of one agency are linked by a shared process number or process link, and a family is
@@ -27,7 +25,8 @@ def find_families(
         .select("node", F.struct("scope", "field", "value").alias("link"))
     )
     edges = with_group_totals(mentions, "link", "node", other=F.min("node"))
-    linked = connected_components(edges.select("link.scope", "node", "other"), max_edges_per_task)
+    members = connected_components(edges)
+    linked = with_group_totals(members, "component", "node", component_size=F.count("*"))
     return notices.join(linked, F.col(id_column) == F.col("node"), "left").select(
         *dict.fromkeys([id_column, KEY]),
         F.coalesce("component", id_column).alias("family_id"),

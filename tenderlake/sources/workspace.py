@@ -1,14 +1,18 @@
 """Room for intermediate results that must survive the loss of an executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.sources.files import locate
 
+Stage = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -17,8 +21,8 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tenderlake-"))
-    return context.getCheckpointDir()
+    # On one machine the application's own folder will do. Spark removes it when it stops.
+    return SparkFiles.getRootDirectory()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -27,14 +31,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Once rows are written, nothing reads the shuffles behind them, so Spark may free those."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     They are computed once, their lineage is cut, and later joins are planned from their real size.
+    The files stay, so this is for rows that a returned frame still reads.
     """
     return _write_and_read(rows, fresh_folder(rows.sparkSession, "intermediate"))
 
@@ -48,3 +60,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         files, own_folder = locate(rows.sparkSession, path)
         files.delete(own_folder, True)
+
+
+@contextmanager
+def staging() -> Iterator[Stage]:
+    """A function that stages any number of frames until the block ends."""
+    with ExitStack() as folders:
+        yield lambda rows: folders.enter_context(staged(rows))

@@ -104,25 +104,24 @@ def test_broadcast_depends_on_the_counted_size(spark, capsys, max_rows, hinted):
     assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
 
 
-@pytest.mark.parametrize("max_edges_per_task", [10_000, 30], ids=["in tasks", "across tasks"])
-def test_components_follow_long_chains(spark, max_edges_per_task):
+def test_components_follow_long_chains(spark):
     random = Random(4)
     chain = random.sample(range(40), 40)
-    edges = [("large", *pair) for pair in zip(chain, chain[1:])]
-    edges += [("large", 199, leaf) for leaf in range(100, 199)]
-    edges += [("large", random.randint(200, 260), random.randint(200, 260)) for _ in range(40)]
+    edges = list(zip(chain, chain[1:]))
+    edges += [(199, leaf) for leaf in range(100, 199)]
+    edges += [(random.randint(200, 260), random.randint(200, 260)) for _ in range(40)]
     for low in range(1000, 1018, 2):
-        edges += [(f"small{low}", low, low + 1), (f"small{low}", low + 1, low)]
+        edges += [(low, low + 1), (low + 1, low)]
 
     members = {}
-    for _, left, right in edges:
+    for left, right in edges:
         joined = members.get(left, {left}) | members.get(right, {right})
         members |= dict.fromkeys(joined, joined)
-    expected = sorted((n, min(group), len(group)) for n, group in members.items() if len(group) > 1)
-    found = connected_components(table(spark, "scope node other", edges), max_edges_per_task)
-    assert rows_of(found, "node", "component", "component_size") == expected
+    expected = sorted((node, min(group)) for node, group in members.items() if len(group) > 1)
+    found = connected_components(table(spark, "node other", edges))
+    assert rows_of(found, "node", "component") == expected
 
 
-def test_families_are_the_same_when_agencies_are_too_large_for_a_task(spark, sample_tables):
-    families = find_families(setup.stored(spark, sample_tables), max_edges_per_task=20)
+def test_families_follow_chains_of_shared_values(spark, sample_tables):
+    families = find_families(setup.stored(spark, sample_tables))
     assert_matches_sql(families, PROCESS_FAMILIES_SQL, sample_tables)
