@@ -31,6 +31,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return 0.5 + 0.5 * np.tanh(values / 2)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where pieces of these sizes start when laid end to end, and where the last ends."""
     offsets = np.zeros(len(sizes) + 1, dtype=np.int64)

@@ -44,10 +44,6 @@ def _chunk_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return sliding_window_view(data, CHUNK_BYTES), arrays.offsets_of(sizes)[owner] + inside, counts
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
 @dataclass(frozen=True)
 class QualityModel:
     """The network's weights, about 17 kB."""
@@ -122,7 +118,7 @@ class QualityModel:
             some = slice(first, first + _CHUNKS_AT_ONCE)
             pooled[some] = self._responses(chunk_at[starts[some]]).max(axis=0)
         votes = self._hidden_layer(pooled) @ self.output
-        return _sigmoid(arrays.piece_sums(votes, arrays.offsets_of(counts)) / counts + self.output_bias)
+        return arrays.sigmoid(arrays.piece_sums(votes, arrays.offsets_of(counts)) / counts + self.output_bias)
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """The convolution, by position, chunk and filter."""
@@ -140,7 +136,7 @@ class QualityModel:
         hidden = self._hidden_layer(pooled)
         logits = (hidden @ self.output).reshape(len(targets), -1).mean(axis=1) + self.output_bias
 
-        by_vote = np.repeat(_sigmoid(logits) - targets, len(chunks) // len(targets)) / len(chunks)
+        by_vote = np.repeat(arrays.sigmoid(logits) - targets, len(chunks) // len(targets)) / len(chunks)
         by_hidden = np.outer(by_vote, self.output) * (hidden > 0)
         by_pooled = by_hidden @ self.hidden.T
         # Only the window at which a filter peaks passes a gradient on.

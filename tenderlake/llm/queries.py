@@ -18,7 +18,7 @@ from tenderlake.llm.quality import QualityModel, score_quality
 from tenderlake.llm.substrings import remove_repeated_passages
 from tenderlake.llm.token_files import read_tokens, write_tokens
 from tenderlake.llm.tokenizing import Encoder
-from tenderlake.llm.toxicity import ToxicityModel, label_sentences, score_toxicity
+from tenderlake.llm.toxicity import ToxicityModel, score_toxicity
 from tenderlake.llm.unigram import score_unigram
 from tenderlake.sources.workspace import fresh_folder
 
@@ -99,7 +99,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model that the folder's documents and their labels give, without the held-out ones."""
     docs = corpus.read(spark, folder, "documents")
-    return ToxicityModel.fit(label_sentences(docs, _training_labels(spark, folder, "toxic")))
+    return ToxicityModel.fit_documents(docs, _training_labels(spark, folder, "toxic"))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

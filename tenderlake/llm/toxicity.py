@@ -2,12 +2,12 @@
 
 It learns from labelled sentences. A sentence is a bag of words whose margin is that of its worst
 word, so every word of a clean sentence must be clean and one word of a toxic sentence toxic; see
-Andrews et al., "Support Vector Machines for Multiple-Instance Learning" (2002). A document is as
-toxic as its worst sentence, so a long text cannot dilute an insult. No word list is built in.
+Andrews et al., "Support Vector Machines for Multiple-Instance Learning" (2002). A document is
+judged by its three worst words, so a long text cannot dilute them. No word list is built in.
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +16,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import arrays, corpus
-from tenderlake.llm.arrays import Words
+from tenderlake.llm.arrays import Batches, Words
 from tenderlake.llm.subsequences import KernelSum, Nystrom
-from tenderlake.sources.workspace import materialize, staging
+from tenderlake.sources.workspace import materialize, staged, staging
 
 TRAINING_DOCS_PER_LABEL = 2000
 TOXIC_SENTENCES, CLEAN_SENTENCES = 10_000, 100_000
 SENTENCE_CHARACTERS = 300
 LANDMARKS = 512
 
-_ROUNDS = 4
+_WITNESS_ROUNDS, _MINING_ROUNDS = 3, 2
 _NEGATIVES_PER_ROUND = 800
 _MAX_WITNESSES = 2000
 _COST = 10.0
-_SLOPE = 5.0
+_CURVE_PENALTY = 0.25
 _STEM_CHARACTERS = 4
+_WORST_WORDS = 3
 _SCORE_BYTES = 4 << 20
 _IS_PUNCTUATION = bytes(chr(code) in string.punctuation for code in range(256))
 
@@ -58,10 +59,23 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained machine. Without a `decision` nothing could be learned, and nothing is toxic."""
+    """A trained machine. Without a `decision` nothing could be learned, and nothing is toxic.
+
+    `curve` turns a text's three highest margins and a constant 1 into the logit of its score. Until
+    it is calibrated, the highest margin alone decides.
+    """
 
     decision: KernelSum | None = None
     bias: float = -1.0
+    curve: tuple[float, ...] = (5.0, 0.0, 0.0, 0.0)
+
+    @classmethod
+    def fit_documents(
+        cls, docs: DataFrame, labels: DataFrame, docs_per_label: int = TRAINING_DOCS_PER_LABEL
+    ) -> "ToxicityModel":
+        """Learn from `labels` (`doc_id`, `label`), on at most so many documents of each label."""
+        with staged(corpus.labelled_sample(docs, labels, docs_per_label).distinct()) as sample:
+            return cls.fit(label_sentences(sample)).calibrated(sample)
 
     @classmethod
     def fit(
@@ -75,7 +89,7 @@ class ToxicityModel:
         """Learn from distinct sentences (`text`, `label`), at most so many of each kind.
 
         1 is toxic and 0 is clean. Other labels are ignored, and so is a row too long to be a
-        sentence, over twice `SENTENCE_CHARACTERS`: pass documents through `label_sentences` first.
+        sentence, over twice `SENTENCE_CHARACTERS`: `fit_documents` takes whole documents.
         """
         sentences = sentences.select(corpus.text().alias("text"), F.col("label").cast("int"))
         sentences = sentences.where(F.length("text") <= 2 * SENTENCE_CHARACTERS).distinct()
@@ -84,20 +98,46 @@ class ToxicityModel:
         is_toxic = sample["label"].to_numpy() == 1
         return _train(sample["text"].combine_chunks(), is_toxic, landmarks, seed)
 
+    def calibrated(self, sample: DataFrame) -> "ToxicityModel":
+        """Fit the curve to a bounded sample of documents (`text`, `label`), by logistic regression.
+
+        The curve moves only as far as the labels ask, as when clean texts often have one bad word.
+        """
+
+        def measure(batches: Batches) -> Batches:
+            for batch in arrays.slices(batches):
+                inputs = self._curve_inputs(batch["text"])
+                rows = arrays.lists(np.arange(len(batch) + 1) * inputs.shape[1], inputs.ravel())
+                yield pa.record_batch({"inputs": rows, "label": batch["label"]})
+
+        sample = sample.select(corpus.text().alias("text"), F.col("label").cast("int"))
+        rows = sorted(sample.dropna().mapInArrow(measure, "inputs array<double>, label int").collect())
+        if self.decision is None or not rows:
+            return self
+        return replace(self, curve=_fit_curve(*map(np.array, zip(*rows)), np.array(self.curve)))
+
     def margins(self, words: pa.Array) -> np.ndarray:
         """The machine's output for plain words: about -1 or less if clean, 1 or more if toxic."""
         return (self.decision(words) if self.decision else np.zeros(len(words))) + self.bias
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """A logistic curve of each text's highest margin, and 0 for a text without words."""
+        """The score of each text."""
+        return arrays.sigmoid(self._curve_inputs(texts) @ self.curve)
+
+    def _curve_inputs(self, texts: pa.Array) -> np.ndarray:
+        """Margins count from -1 to 1, and a word that a short text lacks counts as -1."""
         words, numbers, offsets = _plain_words(texts)
-        filled = np.diff(offsets) > 0
-        worst = np.full(len(texts), -np.inf)
-        worst[filled] = np.maximum.reduceat(self.margins(words)[numbers], offsets[:-1][filled])
-        return 0.5 + 0.5 * np.tanh(_SLOPE * worst / 2)
+        margins = self.margins(words).clip(-1, 1)[numbers]
+        sizes, inputs = np.diff(offsets), np.tile([-1.0] * _WORST_WORDS + [1.0], (len(texts), 1))
+        starts = offsets[:-1][sizes > 0]
+        for rank in range(_WORST_WORDS):
+            inputs[sizes > 0, rank] = highest = np.maximum.reduceat(margins, starts)
+            peaks = np.flatnonzero(margins == np.repeat(highest, sizes[sizes > 0]))
+            margins[peaks[peaks.searchsorted(starts)]] = -1
+        return inputs
 
     def score(self, text: Column) -> Column:
-        """The same for a column of non-null texts."""
+        """The score of a column of non-null texts."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -108,7 +148,10 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per input row: `doc_id` and `score`, from 0 to 1. Null and empty texts score 0."""
+    """One row per input row: `doc_id` and `score`, from 0 to 1.
+
+    A null or empty text scores like a wholly clean one. Equal texts get the same score.
+    """
     return docs.select("doc_id", model.score(corpus.text()).alias("score"))
 
 
@@ -117,16 +160,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.score(corpus.text()) < threshold)
 
 
-def label_sentences(
-    docs: DataFrame, labels: DataFrame, docs_per_label: int = TRAINING_DOCS_PER_LABEL
-) -> DataFrame:
-    """Labelled sentences (`text`, `label`) from at most so many documents of each label.
+def label_sentences(sample: DataFrame) -> DataFrame:
+    """Labelled sentences from labelled documents, both as `text` and `label`.
 
-    `labels` has `doc_id` and `label`. All sentences of a clean document are clean. A word or a stem
-    is suspect as far as toxic documents have it and clean ones do not. The sentences of a toxic
-    document that are at least half as suspect as its worst are toxic, and the others are left out.
+    All sentences of a clean document are clean. A word or a stem is suspect as far as toxic
+    documents have it and clean ones do not. The sentences of a toxic document that are over a third
+    as suspect as its worst are toxic, and the others are left out.
     """
-    sample = corpus.labelled_sample(docs, labels, docs_per_label).distinct()
     pieces = F.lit(rf"(?s)\S.{{0,{SENTENCE_CHARACTERS}}}\S{{0,40}}")
     sentences = F.transform(
         F.split("text", r"[.!?]\s+|\n"), lambda sentence: F.regexp_extract_all(sentence, pieces, 0)
@@ -143,7 +183,7 @@ def label_sentences(
         rated = cues.where(F.col("label") == 1).join(suspects, "cue").groupBy("doc", "text", "label")
         rated = rated.agg(F.max("odds").alias("odds"))
         worst = F.max("odds").over(Window.partitionBy("doc"))
-        toxic = rated.withColumn("worst", worst).where(2 * F.col("odds") > F.col("worst"))
+        toxic = rated.withColumn("worst", worst).where(3 * F.col("odds") > F.col("worst"))
         clean = rows.where(F.col("label") == 0)
         return materialize(toxic.select("text", "label").union(clean.select("text", "label")))
 
@@ -157,39 +197,55 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
     sentence = arrays.owners(np.diff(offsets))
     in_toxic = np.bincount(numbers[is_toxic[sentence]], minlength=len(words))
     in_clean = np.bincount(numbers[~is_toxic[sentence]], minlength=len(words))
+    stem = pc.utf8_slice_codeunits(words, 0, _STEM_CHARACTERS).dictionary_encode().indices.to_numpy()
+    stem_odds = np.bincount(stem, in_toxic) / (np.bincount(stem, in_clean) + 1)
+    odds = np.maximum(in_toxic / (in_clean + 1), stem_odds[stem])
     # A few wrong labels must not clear a word.
-    is_clean = 4 * in_clean >= in_toxic
+    is_clean = (in_clean >= in_toxic) | (in_clean > 0) & (odds < 3)
     eligible = is_toxic[sentence] & ~is_clean[numbers]
     candidates, bags, clean = numbers[eligible], sentence[eligible], np.flatnonzero(is_clean)
     if not len(candidates) or not len(clean):
         return ToxicityModel()
 
     random = np.random.default_rng(seed)
-    margins = np.where(is_clean, in_clean, in_toxic) + random.random(len(words))
+    margins = np.where(is_clean, in_clean, odds)
     negatives = clean[:0]
-    for _ in range(_ROUNDS):
+    for _ in range(_WITNESS_ROUNDS):
         order = np.lexsort((-margins[candidates], bags))
         chosen = candidates[order][arrays.run_starts(bags[order])]
         witnesses, votes = np.unique(chosen, return_counts=True)
-        commonest = np.argsort(-votes, kind="stable")[:_MAX_WITNESSES]
-        witnesses, votes = witnesses[commonest], votes[commonest]
+        witnesses = witnesses[np.argsort(-votes, kind="stable")[:_MAX_WITNESSES]]
         hardest = clean[np.argsort(-margins[clean], kind="stable")]
-        negatives = np.union1d(negatives, hardest[:_NEGATIVES_PER_ROUND])
-        marks = np.concatenate([witnesses[: landmarks // 2], hardest])[:landmarks]
-        space = Nystrom(words.take(marks))
-
-        trust = np.minimum(votes, 8) ** 2 / 16
-        positives = words.take(witnesses)
-        disguises = [_with_insertion(positives, random) for _ in range(3)]
-        examples = pa.concat_arrays([positives, *disguises, words.take(negatives)])
-        costs = np.concatenate([trust, *[trust / 16] * len(disguises), np.ones(len(negatives))])
-        signs = np.where(np.arange(len(examples)) < len(examples) - len(negatives), 1.0, -1.0)
-        weights, bias = _solve_svm(space.features(examples), signs, _COST * costs)
-        model = ToxicityModel(space.linear(weights), bias)
-        margins = model.margins(words)
+        space = Nystrom(words.take(np.append(witnesses[: landmarks // 2], hardest)[:landmarks]))
+
+        trust = np.minimum(odds[witnesses], 8) ** 2 / 16
+        disguised = np.repeat(np.arange(len(witnesses)), np.minimum(odds[witnesses], 8).astype(int))
+        disguises = _with_insertion(words.take(witnesses[disguised]), random)
+        positives = space.features(pa.concat_arrays([words.take(witnesses), disguises]))
+        features = np.concatenate([positives, space.features(words.take(negatives))])
+        for _ in range(_MINING_ROUNDS):
+            hardest = clean[np.argsort(-margins[clean], kind="stable")[:_NEGATIVES_PER_ROUND]]
+            new = np.setdiff1d(hardest, negatives)
+            negatives = np.append(negatives, new)
+            features = np.concatenate([features, space.features(words.take(new))])
+            costs = np.concatenate([trust, trust[disguised] / 16, in_clean[negatives].clip(1, 16)])
+            signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
+            weights, bias = _solve_svm(features, signs, _COST * costs)
+            model = ToxicityModel(space.linear(weights), bias)
+            margins = model.margins(words)
     return model
 
 
+def _fit_curve(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
+    """Minimise the log loss plus a small penalty for leaving the prior, by majorisation."""
+    curvature = inputs.T @ inputs / 4 + _CURVE_PENALTY * np.eye(len(prior))
+    step, curve = np.linalg.inv(curvature), prior
+    for _ in range(3000):
+        errors = arrays.sigmoid(inputs @ curve) - labels
+        curve = curve - step @ (errors @ inputs + _CURVE_PENALTY * (curve - prior))
+    return tuple(curve.tolist())
+
+
 def _with_insertion(words: pa.Array, random: np.random.Generator) -> pa.Array:
     """Each word with one letter inserted, so that the margin leaves room for such disguises."""
     changed = []
