@@ -25,10 +25,11 @@ from tenderlake.llm.arrays import Batches
 from tenderlake.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES
 
 MAX_TEMPLATE_BYTES = 8 << 20
-MIN_SAVING = 0.35
+MIN_SAVING = 0.25
 WINNERS = 8
 
-_LEVEL = 6
+# Negative levels store unmatched bytes as they are, so a saving does not depend on the text around.
+_LEVEL = -1
 _WORD = re.compile(r"\w+(?:\.\d+)*")
 _CHANGE = pa.struct([("expected", pa.string()), ("found", pa.string())])
 _NOTICE = pa.struct(
