@@ -17,6 +17,7 @@ from tenderlake.functions.numbers import array_sum, total
 from tenderlake.functions.segments import FALLBACK_SEGMENT
 from tenderlake.functions.text import words
 from tenderlake.schema import LABEL, TEXT
+from tenderlake.sources.workspace import materialize
 
 FEATURES = 2**18
 MIN_WORD_LENGTH = 3
@@ -27,10 +28,10 @@ SMOOTHING = 10.0
 # The word in place n, from 0, weighs 1 / (1 + n * POSITION_DECAY).
 POSITION_DECAY = 0.25
 
-# Models that cannot hold more weights than this, 128 MiB of them, are broadcast.
-MAX_BROADCAST_WEIGHTS = 2**24
+# The weights of the commonest words are broadcast, up to this many: 32 MiB of them.
+MAX_BROADCAST_WEIGHTS = 2**22
 
-# A feature that every notice has, in front of its words. Its counts are the segments' sizes.
+# A feature that every training notice has. Its counts are the segments' sizes.
 _EVERY_NOTICE = -1
 
 
@@ -39,14 +40,15 @@ def _features() -> Column:
         words(F.col(TEXT), min_length=MIN_WORD_LENGTH),
         lambda word: F.pmod(F.hash(word), F.lit(FEATURES)),
     )
-    return F.array_distinct(F.array_prepend(hashed, _EVERY_NOTICE))
+    return F.array_distinct(hashed)
 
 
 def train(labelled: DataFrame, segments: Sequence[str]) -> DataFrame:
     """The model: the number of `notices` per `fold`, `feature` and segment."""
+    features = F.array_prepend(_features(), _EVERY_NOTICE)
     return (
         labelled.where(F.col(LABEL).isin(*segments))
-        .select("fold", LABEL, F.explode(_features()).alias("feature"))
+        .select("fold", LABEL, F.explode(features).alias("feature"))
         .groupBy("fold", "feature", LABEL)
         .agg(F.count("*").alias("notices"))
     )
@@ -58,27 +60,39 @@ def leave_own_fold_out(model: DataFrame, folds: int) -> DataFrame:
     return model.withColumn("fold", F.explode(other_folds))
 
 
-def predict(
-    notices: DataFrame, model: DataFrame, segments: Sequence[str], folds: int = 1
-) -> DataFrame:
+def predict(notices: DataFrame, model: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Replace `fold` and the text by `predicted_label` and `confidence`, its probability.
 
     The other columns must tell the rows apart. An empty model gives the fallback segment.
+
+    No join key holds a row per notice. The prior is added after the words are summed, and common
+    words are answered by a broadcast, so only the rare ones are matched in a shuffle.
     """
-    weights = _weights(model, segments)
-    if FEATURES * folds * len(segments) <= MAX_BROADCAST_WEIGHTS:
-        weights = F.broadcast(weights)
+    priors = materialize(_priors(model, segments))
+    weights = materialize(_weights(model, priors, segments))
+    # At most n features can each have an nth of all sightings.
+    sightings = weights.agg(total("seen")).first()[0]
+    is_common = F.col("seen") >= sightings * len(segments) / MAX_BROADCAST_WEIGHTS
+    common = weights.where(is_common).select("fold", "feature", F.col("weights").alias("common"))
+    rare = weights.where(~is_common).select("fold", F.col("feature").alias("lookup"), "weights")
+
     kept = [name for name in notices.columns if name not in ("fold", TEXT)]
-    emphasis = 1 / (1 + F.greatest(F.col("place") - 1, F.lit(0)) * POSITION_DECAY)
-    scores = F.array(*(F.sum(F.get("weights", i) * emphasis) for i in range(len(segments))))
+    # A word that is answered already gets a negative key, which matches nothing and spreads evenly.
+    scattered = -1 - F.pmod(F.hash(*kept), F.lit(FEATURES))
+    emphasis, found = 1 / (1 + F.col("place") * POSITION_DECAY), F.coalesce("common", "weights")
+    evidence = F.array(*(total(F.get(found, i) * emphasis) for i in range(len(segments))))
     best = F.col("best")
     winner = F.get(F.lit(list(segments)), F.array_position("scores", best).cast("int") - 1)
     probability = 1 / array_sum(F.transform("scores", lambda score: F.exp(score - best)))
     return (
-        notices.select(*kept, "fold", F.posexplode(_features()).alias("place", "feature"))
-        .join(weights, ["fold", "feature"], "left")
-        .groupBy(*kept)
-        .agg(scores.alias("scores"))
+        notices.select(*kept, "fold", F.posexplode_outer(_features()).alias("place", "feature"))
+        .join(F.broadcast(common), ["fold", "feature"], "left")
+        .withColumn("lookup", F.coalesce(F.when(F.isnull("common"), F.col("feature")), scattered))
+        .join(rare, ["fold", "lookup"], "left")
+        .groupBy(*kept, "fold")
+        .agg(evidence.alias("evidence"))
+        .join(F.broadcast(priors), "fold", "left")
+        .withColumn("scores", F.zip_with("prior", "evidence", lambda p, words: F.log(p) + words))
         .withColumn("best", F.array_max("scores"))
         .select(
             *kept,
@@ -88,26 +102,30 @@ def predict(
     )
 
 
-def _weights(model: DataFrame, segments: Sequence[str]) -> DataFrame:
-    """Per fold and feature, what the feature adds to the log-probability of each segment."""
-    per_segment = F.array(
-        *(total(F.when(F.col(LABEL) == segment, F.col("notices"))) for segment in segments)
-    )
-    is_prior = F.col("feature") == _EVERY_NOTICE
-    priors = (
-        model.where(is_prior)
+def _per_segment(segments: Sequence[str]) -> Column:
+    return F.array(*(total(F.when(F.col(LABEL) == name, F.col("notices"))) for name in segments))
+
+
+def _priors(model: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """One row per fold, with each segment's share of its training notices."""
+    return (
+        model.where(F.col("feature") == _EVERY_NOTICE)
         .groupBy("fold")
-        .agg(F.transform(per_segment, lambda size: size + 0.5).alias("sizes"))
+        .agg(F.transform(_per_segment(segments), lambda size: size + 0.5).alias("sizes"))
         .select("fold", F.transform("sizes", lambda size: size / array_sum("sizes")).alias("prior"))
     )
 
+
+def _weights(model: DataFrame, priors: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """Per fold and feature, what the feature adds to the log-probability of each segment."""
+
     def weight(count: Column, prior: Column) -> Column:
-        blended = (count + SMOOTHING * prior) / (F.col("seen") + SMOOTHING)
-        return F.log(F.when(is_prior, prior).otherwise(blended / prior))
+        return F.log((count + SMOOTHING * prior) / (F.col("seen") + SMOOTHING) / prior)
 
     return (
-        model.groupBy("fold", "feature")
-        .agg(per_segment.alias("counts"), F.sum("notices").alias("seen"))
+        model.where(F.col("feature") != _EVERY_NOTICE)
+        .groupBy("fold", "feature")
+        .agg(_per_segment(segments).alias("counts"), F.sum("notices").alias("seen"))
         .join(F.broadcast(priors), "fold")
-        .select("fold", "feature", F.zip_with("counts", "prior", weight).alias("weights"))
+        .select("fold", "feature", "seen", F.zip_with("counts", "prior", weight).alias("weights"))
     )

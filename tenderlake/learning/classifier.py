@@ -149,7 +149,7 @@ def cross_validate(
     labelled = notices.dropna(subset=[TEXT, LABEL]).select(id_column, LABEL, TEXT, fold)
     models = bayes.leave_own_fold_out(materialize(bayes.train(labelled, segments)), folds)
     confusion = (
-        bayes.predict(labelled, models, segments, folds)
+        bayes.predict(labelled, models, segments)
         .groupBy(F.col(LABEL).alias("stored_label"), "predicted_label")
         .agg(F.count("*").alias("notices"))
         .withColumn("label_total", F.sum("notices").over(Window.partitionBy("stored_label")))

@@ -19,7 +19,9 @@ from tenderlake.schema import KEY, LABEL, TEXT
 
 @runtime_checkable
 class TextModel(Protocol):
-    """Something that answers prompts in bulk."""
+    """Something that answers prompts in bulk, at most `calls_per_second` if that is set."""
+
+    calls_per_second: float | None
 
     def ask(self, prompts: DataFrame, retry: bool) -> DataFrame:
         """Replace each row's `prompt` by `reply`, `error_message` and `calls_made`.

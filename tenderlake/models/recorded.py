@@ -18,9 +18,11 @@ class RecordedModel:
     """
 
     calls: DataFrame
+    calls_per_second = None
 
     def ask(self, prompts: DataFrame, retry: bool = False) -> DataFrame:
         calls = with_slot(self.calls).select(SLOT, "call_id", "reply", "error_message")
+        calls = calls.join(with_slot(prompts).select(SLOT), SLOT, "left_semi")
         answers = _until_success(calls) if retry else _first_call(calls)
         failure = F.coalesce("error_message", F.lit("no reply"))
         return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import broadcast_if_small, join_null_safe
 from tenderlake.operators.slices import SLICE, Cuts
+from tenderlake.sources.workspace import materialize
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -16,7 +17,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     slice of their range, which shows where each group's middle lies, and only the values in that
     slice are shuffled and sorted. Null is a group key like any other.
     """
-    values = rows.select(*keys, value).where(F.col(value).isNotNull())
+    values = materialize(rows.select(*keys, value).where(F.col(value).isNotNull()))
     sliced = values.withColumn(SLICE, Cuts.of(values.select(value)).slice_of(value))
     lower, upper = F.floor((F.col("group_size") + 1) / 2), F.floor(F.col("group_size") / 2) + 1
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
+from tenderlake.sources.workspace import materialize
+
 SLICE = "_slice"
 
 ROWS_PER_SLICE = 2_000_000
@@ -72,7 +74,8 @@ class Cuts:
 
 
 def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in ascending order, nulls first."""
+    """Number all rows from 1 in ascending order, nulls first. Their source is read once."""
+    rows = materialize(rows)
     cuts = Cuts.of(rows.select(*order))
     sliced = rows.withColumn(SLICE, cuts.slice_of(*order))
     sizes = dict(sliced.groupBy(SLICE).count().collect())
