@@ -68,6 +68,11 @@ class Request:
             modality,
         )
 
+    @property
+    def name(self) -> str:
+        """The request as part of a run's name."""
+        return "_".join(str(part or "any") for part in (self.start, self.end, self.modality))
+
     @property
     def period(self) -> str:
         return f"{self.start} → {self.end}"

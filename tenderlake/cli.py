@@ -3,11 +3,13 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +21,19 @@ from tenderlake.arguments import (
     DEFAULT_MODALITY,
     Request,
 )
+from tenderlake.fieldmap import FieldMap
 from tenderlake.models.hosted import hosted_model
 from tenderlake.models.labeller import Labeller
 from tenderlake.models.recorded import RecordedModel
 from tenderlake.plans.alerts import Alerts, find_alerts
 from tenderlake.plans.categorize import categorize, work_off_backlog
-from tenderlake.plans.comparison import compare_days
+from tenderlake.plans.comparison import compare_stored_days
 from tenderlake.plans.daily import run_daily
-from tenderlake.plans.ingest import backfill, ingest
-from tenderlake.schema import API_PAGES, MODEL_REPLIES, NOTICE_TABLE
+from tenderlake.plans.extract import extract
+from tenderlake.plans.ingest import IngestReport, backfill, ingest
+from tenderlake.plans.repair import repair_keys
+from tenderlake.schema import API_PAGES, MODEL_REPLIES, STORED_NOTICES
+from tenderlake.sources import transports, web
 from tenderlake.sources.documents import export_documents
 from tenderlake.sources.landing import PageLanding
 from tenderlake.sources.tables import NoticeTable
@@ -40,16 +46,20 @@ MODEL_KEY_VARIABLE = "TENDERLAKE_MODEL_KEY"
 # Only the head of a result is printed. Jobs write all of it under their output folder.
 PRINTED_ROWS = 20
 
+# A job that gives rows under this title ends with exit status 1.
+FAILED_SCANS = "failed scans"
+
 Options = argparse.Namespace
 Results = dict[str, DataFrame]
 
 
+def _seed(spark: SparkSession, options: Options) -> DataFrame:
+    return spark.read.load(options.seed, options.seed_format, STORED_NOTICES, mode="FAILFAST")
+
+
 def _table(spark: SparkSession, options: Options, must_exist: bool = False) -> NoticeTable:
-    seed = None
-    if options.seed:
-        seed = spark.read.load(options.seed, options.seed_format, NOTICE_TABLE, mode="FAILFAST")
-    table = NoticeTable(spark, options.table, seed, keyless_repeats=options.keyless_repeats)
-    if must_exist and seed is None:
+    table = NoticeTable(spark, options.table, _seed(spark, options) if options.seed else None)
+    if must_exist and not options.seed:
         table.commits.require()
     return table
 
@@ -58,9 +68,25 @@ def _recorded_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(API_PAGES).parquet(path, recursiveFileLookup=True)
 
 
+def _live_transport(spark: SparkSession, options: Options) -> HttpTransport:
+    parameters = {}
+    for name, equals, value in (pair.partition("=") for pair in options.param):
+        if not name or not equals:
+            raise ValueError("a request parameter is written as NAME=VALUE")
+        parameters.setdefault(name, []).append(value)
+    return HttpTransport(
+        options.api_url,
+        PageLanding(spark, options.pages),
+        options.endpoint,
+        parameters,
+        options.timeout,
+        retry_delay=options.retry_delay,
+    )
+
+
 def _transport(spark: SparkSession, options: Options) -> Transport:
     if options.api_url:
-        return HttpTransport(options.api_url, PageLanding(spark, options.pages))
+        return _live_transport(spark, options)
     return RecordedTransport(_recorded_pages(spark, options.pages))
 
 
@@ -75,6 +101,15 @@ def _request(options: Options) -> Request:
     return Request.daily(options.as_of, options.start, options.end, options.modality)
 
 
+def _field_map(options: Options) -> FieldMap:
+    changes = json.loads(options.field_map.read_text("utf-8")) if options.field_map else {}
+    return FieldMap.with_changes(changes)
+
+
+def _warnings(report: IngestReport) -> Results:
+    return {FAILED_SCANS: report.failed_scans, "gaps": report.gaps}
+
+
 def _daily(spark: SparkSession, options: Options) -> Results:
     """Ingest a window, then alert, compare and label."""
     report = run_daily(
@@ -89,34 +124,54 @@ def _daily(spark: SparkSession, options: Options) -> Results:
         alert_days=options.days,
         limit=options.limit,
         run=options.run,
+        field_map=_field_map(options),
     )
-    return {"failed scans": report.load.failed_scans, "summary": report.summary}
+    return _warnings(report.load) | {"summary": report.summary}
+
+
+def _extract(spark: SparkSession, options: Options) -> Results:
+    """Fetch and land one publication window from any endpoint, and log every request."""
+    transport, request = _live_transport(spark, options), _request(options)
+    run = options.run and f"{options.run}_{request.name}"
+    extraction = extract(transport, transport.scans(request), options.output, run)
+    statuses = extraction.requests.groupBy("http_status").count()
+    return {FAILED_SCANS: extraction.failed_scans, "requests": statuses}
+
+
+def _repair(spark: SparkSession, options: Options) -> Results:
+    """Make --seed the table, keeping each key's highest store_id and setting the rest aside."""
+    if not options.seed:
+        raise ValueError("name the notices to repair with --seed")
+    repair = repair_keys(_seed(spark, options), _table(spark, options), options.output)
+    return {"summary": repair.summary}
 
 
 def _ingest(spark: SparkSession, options: Options) -> Results:
     """Load one publication window into the notice table."""
     transport, table = _transport(spark, options), _table(spark, options)
-    report = ingest(transport, _request(options), table, options.output, options.run)
-    return {"failed scans": report.failed_scans, "summary": report.counts()}
+    request, field_map = _request(options), _field_map(options)
+    report = ingest(transport, request, table, options.output, options.run, field_map)
+    return _warnings(report) | {"summary": report.counts()}
 
 
 def _dry_run(spark: SparkSession, options: Options) -> Results:
     """Fetch one publication window and count what it would load."""
-    report = ingest(_transport(spark, options), _request(options))
-    return {"failed scans": report.failed_scans, "summary": report.counts()}
+    report = ingest(_transport(spark, options), _request(options), field_map=_field_map(options))
+    return _warnings(report) | {"summary": report.counts()}
 
 
 def _backfill(spark: SparkSession, options: Options) -> Results:
     """Replay all landed runs into the notice table, resuming after a stop."""
-    report = backfill(_recorded_pages(spark, options.pages), _table(spark, options), options.output)
+    pages, table = _recorded_pages(spark, options.pages), _table(spark, options)
+    report = backfill(pages, table, options.output, field_map=_field_map(options))
     return {"latest runs": report.orderBy("run_id", ascending=False)}
 
 
 def _follow(spark: SparkSession, options: Options) -> Results:
     """Stream the pages landed since the last call into the notice table."""
     pages = PageLanding(spark, options.pages).stream()
-    notices = ingest_stream(pages, _table(spark, options), options.output).catch_up()
-    return {"notices": notices.groupBy().count()}
+    job = ingest_stream(pages, _table(spark, options), options.output, _field_map(options))
+    return {"notices": job.catch_up().groupBy().count()}
 
 
 def _alerts(spark: SparkSession, options: Options) -> Results:
@@ -132,7 +187,7 @@ def _alerts(spark: SparkSession, options: Options) -> Results:
 
 def _compare(spark: SparkSession, options: Options) -> Results:
     """Compare today's publications with yesterday's."""
-    comparison = compare_days(_table(spark, options, must_exist=True).read(), options.as_of)
+    comparison = compare_stored_days(_table(spark, options, must_exist=True), options.as_of)
     return {"new today": comparison.sample.select("display_line"), "summary": comparison.counts}
 
 
@@ -144,7 +199,7 @@ def _categorize(spark: SparkSession, options: Options) -> Results:
 
 
 def _backlog(spark: SparkSession, options: Options) -> Results:
-    """Label all pending notices with retries, committing after every --limit notices."""
+    """Label all pending notices with retries, saving the answers to every --limit notices."""
     labeller, table = _labeller(spark, options), _table(spark, options, must_exist=True)
     labelling = work_off_backlog(table, labeller, options.output, options.limit, options.run)
     return {"set aside": labelling.failures, "summary": labelling.summary}
@@ -180,19 +235,23 @@ def _catalogue() -> str:
 
 
 def _option_groups() -> dict[str, argparse.ArgumentParser]:
-    names = "table pages window clock days model run output query".split()
+    names = "table pages window fields clock days model run output query".split()
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
     add = {name: group.add_argument for name, group in groups.items()}
 
     add["table"]("--table", required=True, help="folder of the notice table")
     add["table"]("--seed", help="existing notices that a new table starts from")
     add["table"]("--seed-format", choices=["parquet", "json"], default="parquet")
-    add["table"]("--keyless-repeats", action="store_true", help="admit several rows without a key")
     add["pages"]("--pages", required=True, help="folder where pages land, or have landed")
     add["window"]("--api-url", help="base address of the live API; without it --pages is replayed")
+    add["window"]("--endpoint", default=transports.ENDPOINT, help="path of the paged endpoint")
+    add["window"]("--param", action="append", default=[], help="request parameter, NAME=VALUE")
+    add["window"]("--timeout", type=float, default=web.DEFAULT_TIMEOUT, help="seconds per request")
+    add["window"]("--retry-delay", type=float, default=transports.DEFAULT_RETRY_DELAY)
     add["window"]("--start", help="first publication day, yyyyMMdd (default: yesterday)")
     add["window"]("--end", help="last publication day, yyyyMMdd (default: today)")
     add["window"]("--modality", type=int, default=DEFAULT_MODALITY, help="procurement method")
+    add["fields"]("--field-map", type=Path, help="JSON file of renamed and added source fields")
     add["clock"]("--as-of", type=datetime.fromisoformat, help="the job's now (default: UTC now)")
     add["days"]("--days", type=int, default=DEFAULT_ALERT_DAYS, help="how far ahead to alert")
     model = groups["model"].add_mutually_exclusive_group(required=True)
@@ -208,11 +267,13 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
 
 
 _COMMANDS = {
-    "daily": (_daily, "table pages window clock days model run output"),
-    "ingest": (_ingest, "table pages window clock run output"),
-    "dry-run": (_dry_run, "pages window clock"),
-    "backfill": (_backfill, "table pages output"),
-    "follow": (_follow, "table pages output"),
+    "daily": (_daily, "table pages window fields clock days model run output"),
+    "extract": (_extract, "pages window clock run output"),
+    "repair": (_repair, "table output"),
+    "ingest": (_ingest, "table pages window fields clock run output"),
+    "dry-run": (_dry_run, "pages window fields clock"),
+    "backfill": (_backfill, "table pages fields output"),
+    "follow": (_follow, "table pages fields output"),
     "alerts": (_alerts, "table clock days output"),
     "compare": (_compare, "table clock"),
     "categorize": (_categorize, "table model run output"),
@@ -241,7 +302,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the head of its results."""
+    """Run one job and print the head of its results. The exit status is 1 if a scan failed."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -253,3 +314,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for title, rows in results.items():
         print(title)
         rows.show(PRINTED_ROWS, truncate=120, vertical=title == "summary")
+    if FAILED_SCANS in results and (failed := results[FAILED_SCANS].count()):
+        parser.exit(1, f"tenderlake: {failed} scans failed; start the run again to retry them\n")

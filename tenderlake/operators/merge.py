@@ -10,14 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.operators.joins import stack
 from tenderlake.operators.keys import SLOT, last_arrivals, with_slot
 from tenderlake.operators.normalize import cleaned_key, normalize
 from tenderlake.schema import LABEL, NOTICE_COLUMNS, TEXT
 
 
-def winning_records(raw: DataFrame, arrival: Sequence[str] = ("record_id",)) -> DataFrame:
+def winning_records(raw: DataFrame) -> DataFrame:
     """Each key's last raw record, normalised and with its slot. The losers are never converted."""
-    return normalize(last_arrivals(with_slot(raw, cleaned_key()), SLOT, arrival))
+    return normalize(last_arrivals(with_slot(raw, cleaned_key()), SLOT))
 
 
 def current_records(raw: DataFrame) -> DataFrame:
@@ -31,15 +32,22 @@ def current_records(raw: DataFrame) -> DataFrame:
     return counted.select(*NOTICE_COLUMNS, "record_id", "deliveries")
 
 
-def upserted_rows(stored: DataFrame, raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """The table's new rows for the keys in a batch of raw records.
+def last_places(stored: DataFrame, arrivals: DataFrame, place: Sequence[str]) -> DataFrame:
+    """For narrow rows of a key and a `place` in the order of arrival: each key's last place.
 
-    Only keys and labels of the table are read. They are first narrowed to the batch's keys, which
-    needs no shuffle of the table while the batch is small.
+    With it come the key's number of `deliveries` and its stored label. Only keys and labels of the
+    table are read, and they are first narrowed to the batch's keys, which needs no shuffle of the
+    table while the batch is small.
     """
-    batch_keys = with_slot(raw, cleaned_key()).select(SLOT).distinct()
-    labels = with_slot(stored).select(SLOT, LABEL).join(batch_keys, SLOT, "left_semi")
-    return winning_records(raw, arrival).join(labels, SLOT, "left").select(*NOTICE_COLUMNS, LABEL)
+    last = F.max(F.struct(*place)).alias("last")
+    winners = with_slot(arrivals).groupBy(SLOT).agg(last, F.count("*").alias("deliveries"))
+    labels = with_slot(stored).select(SLOT, LABEL).join(winners, SLOT, "left_semi")
+    return winners.join(labels, SLOT, "left").select("last.*", LABEL, "deliveries")
+
+
+def _fields_of(stored: DataFrame) -> list[str]:
+    """The 41 fields' columns, and any that a field map has added."""
+    return [name for name in stored.columns if name not in (LABEL, "store_id")]
 
 
 def pair_with_stored(stored: DataFrame, raw: DataFrame, how: str) -> DataFrame:
@@ -48,8 +56,9 @@ def pair_with_stored(stored: DataFrame, raw: DataFrame, how: str) -> DataFrame:
     `merge_action` tells what a load does: 'inserted', 'updated' or 'unchanged', and with a full
     join 'untouched' for notices outside the batch.
     """
-    notice = F.struct(*NOTICE_COLUMNS)
-    incoming = winning_records(raw).select(SLOT, "record_id", notice.alias("incoming"))
+    notice = F.struct(*_fields_of(stored))
+    incoming = stack(stored.limit(0), winning_records(raw))
+    incoming = incoming.select(SLOT, "record_id", notice.alias("incoming"))
     held = with_slot(stored).select(SLOT, LABEL, notice.alias("stored"))
     action = (
         F.when(F.col("incoming").isNull(), "untouched")
@@ -72,11 +81,12 @@ def merged_table(stored: DataFrame, raw: DataFrame) -> DataFrame:
 def relabelled_table(stored: DataFrame, labels: DataFrame) -> DataFrame:
     """The whole table with one new label per key set, and the old one in `previous_label`."""
     new_labels = with_slot(labels).select(SLOT, LABEL)
+    label = F.coalesce(LABEL, "previous_label").alias(LABEL)
     return (
         with_slot(stored)
         .withColumnRenamed(LABEL, "previous_label")
         .join(new_labels, SLOT, "left")
-        .select(*NOTICE_COLUMNS, F.coalesce(LABEL, "previous_label").alias(LABEL), "previous_label")
+        .select(*_fields_of(stored), label, "previous_label")
     )
 
 
@@ -96,5 +106,5 @@ def newly_labelled_rows(stored: DataFrame, answers: DataFrame) -> DataFrame:
         .join(labels.select(SLOT), SLOT, "left_semi")
         .join(labels, [SLOT, TEXT], "left")
         .withColumn("newly_labelled", F.col(LABEL).isNull() & F.col("answer").isNotNull())
-        .select(*NOTICE_COLUMNS, F.coalesce(LABEL, "answer").alias(LABEL), "newly_labelled")
+        .select(*_fields_of(stored), F.coalesce(LABEL, "answer").alias(LABEL), "newly_labelled")
     )

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Iterable
 from functools import cache, wraps
-from itertools import groupby
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.fieldmap import FieldMap
 from tenderlake.functions.numbers import to_amount, to_flag, to_integer
 from tenderlake.functions.text import clean_text
 from tenderlake.schema import FIELDS, KEY, RAW_COLUMNS, Field, Kind
@@ -39,10 +39,12 @@ def cleaned_key() -> Column:
 
 
 def _nest(leaves: Iterable[tuple[str, Column]]) -> list[Column]:
-    """Top-level columns for dotted paths: neighbours under one parent become one struct."""
-    columns = []
-    for name, group in groupby(leaves, key=lambda leaf: leaf[0].partition(".")[0]):
-        members = {path.partition(".")[2]: value for path, value in group}
+    """Top-level columns for dotted paths: those under one parent become one struct."""
+    parents, columns = {}, []
+    for path, value in leaves:
+        name, _, member = path.partition(".")
+        parents.setdefault(name, {})[member] = value
+    for name, members in parents.items():
         if "" in members:
             columns.append(members[""].alias(name))
         else:
@@ -66,6 +68,35 @@ def normalize(raw: DataFrame) -> DataFrame:
     return raw.select(*kept, *_notice_columns())
 
 
+def sent_as(field: Field) -> str:
+    """The name of what the source sent for a field, in a decoded `element`."""
+    names = field.json_path.partition("[]")[0].split(".")
+    return ".".join(f"`{name}`" for name in ["element", *names])
+
+
+@_built_once
+def mapped(field: Field) -> Column:
+    """A field's stored value, computed from a decoded `element`."""
+    sent, convert = F.col(sent_as(field)), CONVERSIONS[field.kind]
+    if not field.is_list:
+        return convert(sent)
+
+    def item(element: Column) -> Column:
+        value = F.try_variant_get(element, "$" + field.json_path.partition("[]")[2], "variant")
+        # A variant would spell 1.0 as 1.
+        fraction = F.lit(field.kind is Kind.INTEGER) & F.schema_of_variant(value).startswith("DEC")
+        return F.when(~fraction, convert(value.try_cast("string")).cast("string"))
+
+    items = F.transform(F.try_variant_get(sent, "$", "array<variant>"), item)
+    return F.nullif(F.array_join(items, ","), F.lit(""))
+
+
+@_built_once
+def mapped_columns(field_map: FieldMap) -> list[Column]:
+    """All stored columns of a notice, computed from a decoded `element`."""
+    return _nest((field.path, mapped(field)) for field in field_map.fields)
+
+
 def project(notices: DataFrame, *paths: str) -> DataFrame:
     """Keep only the given dotted paths, with their nesting intact."""
     return notices.select(*_nest((path, F.col(path)) for path in paths))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from tenderlake.schema import JSON_NOTICE, RAW_NOTICE, struct_of
 
@@ -19,43 +19,66 @@ _STRICT_JSON = {
 }
 
 
-def _envelope(element_type: str) -> Column:
-    """`pages_left` and `records` of a good body whose elements have the given type, else null."""
+def _envelope(element_type: DataType) -> Column:
+    """`pages_left` and `data` of a good body whose elements have the given type, else null."""
     body = F.when(F.col("body") != "", F.col("body")).otherwise("{}")
-    # The parser ignores whatever follows the first value. A member placed after the body is
-    # reached only if the body is one whole value. The variant tells null from absent.
+    # The parser ignores whatever follows the first value, so the body is put between two seals
+    # that it cannot forge. They end up on either side of it only if it is one whole value.
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(
+        F.lit('{"parts":[{"seal":'), seal, F.lit("},"), body, F.lit(',{"seal":'), seal, F.lit("}]}")
+    )
+    # The variant tells null from absent.
+    part = struct_of(
+        data=ArrayType(element_type), paginasRestantes=VariantType(), seal=StringType()
+    )
     parsed = F.from_json(
-        F.concat(F.lit('{"page":'), body, F.lit(',"whole":true}')),
-        f"page struct<data: array<{element_type}>, paginasRestantes: variant>,"
-        " whole boolean, unreadable string",
-        _STRICT_JSON,
+        sealed, struct_of(parts=ArrayType(part), unreadable=StringType()), _STRICT_JSON
     )
 
-    def summarize(wrapped: Column) -> Column:
-        page = wrapped["page"]
+    def unwrap(wrapped: Column) -> Column:
+        before, page, after = (F.get(wrapped["parts"], place) for place in range(3))
+        whole = (before["seal"] == seal) & (after["seal"] == seal) & wrapped["unreadable"].isNull()
         counter = page["paginasRestantes"]
-        well_formed = wrapped["whole"] & wrapped["unreadable"].isNull() & page.isNotNull()
-        summary = F.struct(
-            F.coalesce(counter.try_cast("bigint"), F.lit(0)).alias("pages_left"),
-            F.coalesce(F.array_size(page["data"]), F.lit(0)).alias("records"),
+        # Beyond 64 bits only the spelling tells an integer from other numbers.
+        digits = F.get_json_object("body", "$.paginasRestantes").rlike(r"\A-?[0-9]+\z")
+        counter_type = F.schema_of_variant(counter)
+        is_integer = (counter_type == "BIGINT") | (counter_type != "STRING") & digits
+        pages_left = F.coalesce(counter.try_cast("bigint"), F.lit(2**63 - 1))
+        envelope = F.struct(
+            F.when(counter.isNull(), 0).otherwise(pages_left).alias("pages_left"),
+            page["data"].alias("data"),
         )
-        is_integer = F.schema_of_variant(counter) == "BIGINT"
-        return F.when(well_formed & (counter.isNull() | is_integer), summary)
+        return F.when(whole & page.isNotNull() & (counter.isNull() | is_integer), envelope)
 
     # Going through a lambda parses the body once, however often the result is looked at.
-    return F.transform(F.array(parsed), summarize)[0]
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
-    """Replace each page's body by what it means for a walk.
+def _envelope_of_any_elements(object_type: StructType | MapType) -> Column:
+    """One element of the wrong shape spoils the whole array, so this decodes them one by one."""
+
+    def decode(text: Column, value: Column) -> Column:
+        is_object = text.startswith("{") & ~F.schema_of_variant(value).eqNullSafe("STRING")
+        return F.when(is_object, F.from_json(text, object_type, _STRICT_JSON))
+
+    values = F.coalesce(F.from_json("body", "data array<variant>", _STRICT_JSON)["data"], F.array())
+    return F.transform(
+        F.array(_envelope(StringType())),
+        lambda texts: texts.withField("data", F.zip_with(texts["data"], values, decode)),
+    )[0]
+
+
+def decode_pages(pages: DataFrame, object_type: StructType | MapType) -> DataFrame:
+    """Parse each page's body once, and replace it by its `elements` and its meaning for a walk.
 
     `problem` is null for a good page, else 'timeout', 'http_error' or 'bad_body'. A good body is
     empty, or a JSON object whose `data` is an array, null or absent and whose `paginasRestantes`
-    is an integer or absent. `pages_left`, `is_last` and `records` describe good pages.
+    is an integer or absent. `pages_left`, `is_last` and `records` describe good pages. An element
+    of `data` that is not an object is null.
     """
     status = F.col("http_status")
-    # Objects can be skipped over, which is fast. Only other elements have to be read as text.
-    envelope = F.coalesce(_envelope("struct<skipped: string>"), _envelope("string"))
+    envelope = F.coalesce(_envelope(object_type), _envelope_of_any_elements(object_type))
     problem = (
         F.when(status.isNull(), "timeout")
         .when(status >= 400, "http_error")
@@ -68,37 +91,33 @@ def judge_pages(pages: DataFrame) -> DataFrame:
                 "problem": problem,
                 "pages_left": F.col("envelope.pages_left"),
                 "is_last": F.col("envelope.pages_left").eqNullSafe(0),
-                "records": F.coalesce("envelope.records", F.lit(0)),
+                "records": F.coalesce(F.array_size("envelope.data"), F.lit(0)),
+                "elements": F.col("envelope.data"),
             }
         )
         .drop("envelope", "body")
     )
 
 
-def page_elements(pages: DataFrame, object_type: StructType | MapType) -> DataFrame:
-    """One row per `element` of each page's `data`, with its `page_position` from 1.
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """`decode_pages` without the elements. Their members are skipped over, which is fast."""
+    return decode_pages(pages, struct_of(skipped=StringType())).drop("elements")
+
+
+def elements_of(decoded: DataFrame, *kept: str) -> DataFrame:
+    """One row per `element` of each decoded page, with its `page_position` from 1.
 
-    An element that is not an object is null. Whether a page counts is not decided here but by
-    `operators.scans`.
+    Whether a page counts is not decided here but by `operators.scans`.
     """
-    page_type = struct_of(data=ArrayType(object_type), unreadable=StringType())
-    # One element of the wrong shape spoils the whole array, so only such a page takes the slower
-    # way of decoding its elements one by one.
-    one_by_one = F.transform(
-        F.from_json("body", "data array<string>", _STRICT_JSON)["data"],
-        lambda text: F.when(text.startswith("{"), F.from_json(text, object_type, _STRICT_JSON)),
-    )
-    parsed = F.col("parsed")
-    elements = F.when(parsed["unreadable"].isNull(), parsed["data"]).otherwise(one_by_one)
-    return (
-        pages.withColumn("parsed", F.from_json("body", page_type, _STRICT_JSON))
-        .select(*PAGE_PLACE, F.posexplode(elements).alias("index", "element"))
-        .select(*PAGE_PLACE, (F.col("index") + 1).alias("page_position"), "element")
+    # An inner explode would add a filter on the array, which parses the body a second time.
+    numbered = decoded.select(*PAGE_PLACE, *kept, F.posexplode_outer("elements"))
+    return numbered.where(F.col("pos").isNotNull()).select(
+        *PAGE_PLACE, *kept, (F.col("pos") + 1).alias("page_position"), F.col("col").alias("element")
     )
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """The elements of each page as raw records. A parent that is not an object gives nulls."""
-    elements = page_elements(pages, JSON_NOTICE)
+    """The elements of each good page as raw records. A parent that is not an object gives nulls."""
+    elements = elements_of(decode_pages(pages, JSON_NOTICE))
     renamed = elements.withColumn("element", F.col("element").cast(RAW_NOTICE))
     return renamed.select(*PAGE_PLACE, "page_position", "element.*")

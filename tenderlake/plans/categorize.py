@@ -4,9 +4,9 @@ Answers are written out before they are used. Reading a result therefore never c
 a run that stopped before its labels were committed takes up the answers it has already paid for.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,15 @@ from tenderlake.models.labeller import Labeller, require_labeller
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.keys import last_arrivals
 from tenderlake.operators.merge import newly_labelled_rows, relabelled_table
+from tenderlake.operators.slices import with_rank
 from tenderlake.schema import KEY, LABEL, TEXT
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.versions import VersionedFolder, run_tag
 from tenderlake.sources.workspace import staged
 
+# How many seconds of a rate-limited model's answers a stopped backlog job can lose.
+STEP_SECONDS = 600
+
 
 @dataclass(frozen=True)
 class Labelling:
@@ -60,7 +64,11 @@ def classify(
     require_labeller(labeller)
     batch = pending_notices(notices, limit)
     answers = VersionedFolder(notices.sparkSession, output, "answers")
-    return Labelling(answers.save_once(lambda: labeller.label(batch), run_tag(run)))
+    tag = run_tag(run)
+    if answers.latest(tag):
+        return Labelling(answers.read(tag))
+    with staged(batch) as taken:
+        return Labelling(answers.save(labeller.label(taken), tag))
 
 
 def categorize(
@@ -71,7 +79,7 @@ def categorize(
     run: str | None = None,
 ) -> Labelling:
     """Label one batch of pending notices in the table. A notice that fails stays pending."""
-    tag = f"{run_tag(run)}.labels"
+    tag = f"{run_tag(run)}.labels{limit}"
     labelling = classify(table.read(), labeller, output, limit, tag)
     _commit_labels(table, labelling.answers, tag)
     return labelling
@@ -81,32 +89,51 @@ def work_off_backlog(
     table: NoticeTable,
     labeller: Labeller,
     output: str,
-    notices_per_commit: int = 0,
+    notices_per_step: int = 0,
     run: str | None = None,
+    steps_per_commit: int = 100,
 ) -> Labelling:
     """Label all pending notices, retrying failures for as long as the model allows.
 
-    `outcome` is 'labelled' or 'set_aside'. With a slow model, set `notices_per_commit`, so that
-    labels appear along the way and a stop loses little. Answers that a stopped job left behind are
-    committed first. Under the same `run`, the notices it set aside are not asked about again.
+    The pending notices are listed once and asked about in steps, whose answers are saved. With 0
+    per step, a step is ten minutes of a rate-limited model, and else the whole list. Labels go into
+    the table every `steps_per_commit` steps and at the end. `outcome` is 'labelled' or 'set_aside'.
+
+    The same `run` goes on where it stopped. Another one first commits the answers left behind.
     """
     require_labeller(labeller)
-    require_count("notices_per_commit", notices_per_commit)
-    name = run_tag(run)
-    log = VersionedFolder(table.spark, output, "backlog")
-    if left_behind := log.latest():
-        _commit_labels(table, log.read(), left_behind.tag)
-    unasked, steps = table.read(), []
-    while True:
-        tag = f"{name}.backlog{len(steps) + 1}"
-        batch = pending_notices(unasked, notices_per_commit)
-        answers = log.save_once(partial(labeller.label, batch, retry=True), tag)
-        _commit_labels(table, answers, tag)
-        steps.append(log.require(tag))
-        asked = log.read_versions(steps, answers.schema)
-        if not notices_per_commit or answers.count() < notices_per_commit:
-            return Labelling(asked.replace("error", "set_aside", "outcome"))
-        unasked = join_null_safe(table.read(), Labelling(asked).failures, [KEY, TEXT], "left_anti")
+    require_count("notices_per_step", notices_per_step)
+    require_count("steps_per_commit", steps_per_commit, at_least=1)
+    name, lists = run_tag(run), VersionedFolder(table.spark, output, "backlog")
+    step_size = notices_per_step or math.ceil(STEP_SECONDS * (labeller.model.calls_per_second or 0))
+
+    def answers_of(run_name: str) -> VersionedFolder:
+        return VersionedFolder(table.spark, output, f"backlog_answers/run-{run_name}")
+
+    def commit(run_name: str) -> None:
+        if steps := answers_of(run_name).versions():
+            answers = table.spark.read.parquet(*(step.path for step in steps[-steps_per_commit:]))
+            _commit_labels(table, answers, f"{run_name}.backlog{len(steps)}")
+
+    def list_pending() -> DataFrame:
+        pending = pending_notices(table.read())
+        if not step_size:
+            return pending.withColumn("step", F.lit(1))
+        numbered = with_rank(pending, [KEY], "place")
+        return numbered.select(KEY, TEXT, F.ceil(F.col("place") / step_size).alias("step"))
+
+    if (last := lists.latest()) and last.tag != name:
+        commit(last.tag)
+    pending, log = lists.save_once(list_pending, name), answers_of(name)
+    last_step = pending.agg(F.max("step")).first()[0] or 1
+    for step in range(max(1, len(log.versions())), last_step + 1):
+        if not log.latest(f"step{step}"):
+            log.save(
+                labeller.label(pending.where(F.col("step") == step), retry=True), f"step{step}"
+            )
+        if step % steps_per_commit == 0 or step == last_step:
+            commit(name)
+    return Labelling(log.read_all(log.read().schema).replace("error", "set_aside", "outcome"))
 
 
 def write_back_replies(
@@ -119,7 +146,7 @@ def write_back_replies(
     """
     latest = last_arrivals(calls.where(F.col("reply").isNotNull()), arrival=["call_id"])
     labels = latest.select(KEY, resolve_segment(F.col("reply"), segments).alias(LABEL))
-    return table.replace(relabelled_table(table.read(), labels), run)
+    return table.replace(relabelled_table(table.read(), labels), run, table.has_unique_keys())
 
 
 def store_labels(table: NoticeTable, labels: DataFrame, run: str | None = None) -> None:
@@ -134,4 +161,4 @@ def store_labels(table: NoticeTable, labels: DataFrame, run: str | None = None)
 
 def _commit_labels(table: NoticeTable, answers: DataFrame, tag: str) -> None:
     if tag not in table.runs():
-        table.upsert(newly_labelled_rows(table.read(), answers), tag)
+        table.upsert(newly_labelled_rows(table.read(), answers), tag, unique=True)

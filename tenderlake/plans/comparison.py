@@ -14,6 +14,7 @@ from tenderlake.operators.joins import side_by_side
 from tenderlake.operators.keys import keyed
 from tenderlake.operators.normalize import project
 from tenderlake.schema import DEADLINE, ESTIMATE, KEY, PUBLISHED, STATE, TEXT
+from tenderlake.sources.tables import NoticeTable
 
 SAMPLE_SIZE = 10
 SAMPLE_FIELDS = (KEY, TEXT, ESTIMATE, "modalidade_nome", STATE, DEADLINE)
@@ -98,6 +99,12 @@ class DayComparison:
         return project(todays, *SAMPLE_FIELDS).join(keys, KEY, "left_semi")
 
 
+def compare_stored_days(table: NoticeTable, as_of: datetime | None = None) -> DayComparison:
+    """`compare_days` on just the table's folders that can hold the two days."""
+    today = utc_moment(as_of).date()
+    return DayComparison(table.published_on([today - timedelta(days=1), today]), today)
+
+
 def compare_days(notices: DataFrame, as_of: datetime | None = None) -> DayComparison:
     """Compare the UTC day of `as_of` with the day before."""
     return DayComparison(notices, utc_moment(as_of).date())

@@ -1,5 +1,6 @@
 """The daily flow: ingest, alerts, day comparison and labelling on one table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,15 +15,16 @@ from tenderlake.arguments import (
     require_count,
     utc_moment,
 )
+from tenderlake.fieldmap import FieldMap
 from tenderlake.models.labeller import Labeller, require_labeller
 from tenderlake.operators.joins import side_by_side
 from tenderlake.plans.alerts import Alerts, find_alerts
 from tenderlake.plans.categorize import Labelling, categorize
-from tenderlake.plans.comparison import compare_days
-from tenderlake.plans.ingest import IngestReport, ingest
+from tenderlake.plans.comparison import compare_stored_days
+from tenderlake.plans.ingest import USUAL_FIELDS, IngestReport, ingest
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.transports import Transport
-from tenderlake.sources.versions import VersionedFolder, run_tag
+from tenderlake.sources.versions import VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -66,29 +68,34 @@ def run_daily(
     alert_days: int = DEFAULT_ALERT_DAYS,
     limit: int = DEFAULT_LABEL_LIMIT,
     run: str | None = None,
+    field_map: FieldMap = USUAL_FIELDS,
 ) -> DailyReport:
     """Load a window, by default yesterday through today, then alert, compare and label.
 
     All arguments are checked before anything is written. The load and the labels are separate
-    commits, so a failure in labelling leaves the load in place. A run is named after `as_of` and
-    its request unless `run` names it. Starting the same run again skips the finished stages.
+    commits, so a failure in labelling leaves the load in place.
+
+    A run is named after `as_of` unless `run` names it. Started again, it fetches the scans that
+    failed. Each later stage is filed under the load it saw and its own arguments, so it is skipped
+    only if none of those has changed.
     """
     as_of = utc_moment(as_of)
     request = Request.daily(as_of, start, end, modality)
     require_count("alert_days", alert_days)
     require_count("limit", limit)
     require_labeller(labeller)
-    tag = run_tag(run or f"{as_of:%Y%m%dT%H%M%S}_{request.start}_{request.end}_{modality}")
+    moment = f"{as_of:%Y%m%dT%H%M%S}"
+    load = ingest(transport, request, table, output, run or moment, field_map)
 
-    def stage(name: str) -> VersionedFolder:
-        return VersionedFolder(table.spark, output, name)
+    def stage(name: str, arguments: str, build: Callable[[], DataFrame]) -> DataFrame:
+        folder = VersionedFolder(table.spark, output, name)
+        return folder.save_once(build, f"{load.commit}.{arguments}")
 
-    load = ingest(transport, request, table, output, tag)
-    notices = table.read()
-    alerts = stage("alerts").save_once(lambda: find_alerts(notices, as_of, alert_days).ranked, tag)
-    comparison = compare_days(notices, as_of)
-    day_counts = stage("day_counts").save_once(lambda: comparison.counts, tag)
-    new_notices = stage("new_notices").save_once(lambda: comparison.sample, tag)
-    labelling = categorize(table, labeller, output, limit, tag)
+    closing = find_alerts(table.read(), as_of, alert_days)
+    alerts = stage("alerts", f"{moment}.{alert_days}days", lambda: closing.ranked)
+    comparison = compare_stored_days(table, as_of)
+    day_counts = stage("day_counts", f"{as_of:%Y%m%d}", lambda: comparison.counts)
+    new_notices = stage("new_notices", f"{as_of:%Y%m%d}", lambda: comparison.sample)
+    labelling = categorize(table, labeller, output, limit, load.commit)
     soonest_first = alerts.orderBy("alert_rank")
     return DailyReport(request, load, soonest_first, day_counts, new_notices, labelling)

@@ -11,21 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tenderlake.arguments import Request, require_count
+from tenderlake.fieldmap import FieldMap
 from tenderlake.functions.dates import moment_literal
 from tenderlake.functions.numbers import total
+from tenderlake.operators.joins import side_by_side
 from tenderlake.operators.keys import SLOT, with_slot
-from tenderlake.operators.merge import merged_table, upserted_rows
-from tenderlake.operators.normalize import cleaned_key, normalize
-from tenderlake.operators.pages import PAGE_ARRIVAL, page_records
-from tenderlake.operators.scans import only_delivered, scan_outcomes, walk_scans
-from tenderlake.schema import struct_of
+from tenderlake.operators.merge import last_places, merged_table
+from tenderlake.operators.normalize import mapped, mapped_columns, sent_as
+from tenderlake.operators.pages import PAGE_ARRIVAL, PAGE_PLACE, decode_pages, elements_of
+from tenderlake.operators.scans import only_delivered, scan_outcomes, walk_judged
+from tenderlake.schema import KEY, LABEL, struct_of
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.transports import Transport
 from tenderlake.sources.versions import VersionedFolder, run_tag
-from tenderlake.sources.workspace import materialize, staged
+from tenderlake.sources.workspace import materialize, staging
 
 log = logging.getLogger(__name__)
 
+USUAL_FIELDS = FieldMap()
+
 _BACKFILLED = "backfilled_to_"
 _LOAD_REPORT = struct_of(
     run_id=LongType(),
@@ -39,10 +43,29 @@ _LOAD_REPORT = struct_of(
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What an ingest read. `scans` has one row per scan; record counts include repeats."""
+    """What an ingest read. `scans` has one row per scan; record counts include repeats.
+
+    `commit` names the run's last commit to the table. A dry run has none.
+    """
 
     scans: DataFrame
-    loaded: bool
+    commit: str | None = None
+
+    @property
+    def gaps(self) -> DataFrame:
+        """One row of signs that the source has renamed fields.
+
+        `keyless_records` were delivered without a key, and so count as one notice. No delivered
+        record has a value at any of the `unseen_paths`.
+        """
+        delivering = self.scans.where(F.col("records") > 0)
+        lacking = delivering.select(F.explode("unseen_paths").alias("path")).groupBy("path").count()
+        both = side_by_side(
+            delivering.agg(total("keyless").alias("keyless_records"), F.count("*").alias("scans")),
+            lacking.agg(F.sort_array(F.collect_list(F.struct("path", "count"))).alias("lacking")),
+        )
+        everywhere = F.filter("lacking", lambda path: path["count"] == F.col("scans"))
+        return both.select("keyless_records", everywhere["path"].alias("unseen_paths"))
 
     @property
     def failed_scans(self) -> DataFrame:
@@ -67,46 +90,125 @@ class IngestReport:
             total("records").alias("raw_records_count"),
             total("transformed").alias("transformed_records_count"),
         )
-        if not self.loaded:
+        if self.commit is None:
             return counts
         return counts.withColumn("processed_records_count", F.col("transformed_records_count"))
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Pages whose bodies were decoded once, where they were read, and the walk of their scans."""
+
+    pages: DataFrame
+    walk: DataFrame
+    field_map: FieldMap
+
+    @property
+    def arrivals(self) -> DataFrame:
+        """The key and place of each delivered record."""
+        return self._delivered()
+
+    @property
+    def scans(self) -> DataFrame:
+        """Each scan's outcome, with its `transformed` and `keyless` records and `unseen_paths`."""
+        paths = {field.json_path: sent_as(field) for field in self.field_map.fields}
+        sent = F.expr(f"array({', '.join(f'{column} IS NOT NULL' for column in paths.values())})")
+        unseen = (f"if(bool_or(sent[{place}]), NULL, '{path}')" for place, path in enumerate(paths))
+        contents = self._delivered(sent.alias("sent")).groupBy("scan_id")
+        contents = contents.agg(
+            F.count("*").alias("transformed"),
+            F.count_if(F.col(KEY).isNull()).alias("keyless"),
+            F.expr(f"array_compact(array({', '.join(unseen)}))").alias("unseen_paths"),
+        )
+        scans = scan_outcomes(self.walk).join(contents, "scan_id", "left")
+        return scans.fillna({"transformed": 0, "keyless": 0})
+
+    def new_rows(self, stored: DataFrame) -> DataFrame:
+        """The table's new row for each delivered key, with its number of `deliveries`.
+
+        The winners are picked on keys and places alone, so the records move at most once.
+        """
+        place = [*PAGE_ARRIVAL, "page_row"]
+        winners = last_places(stored, self.arrivals, place)
+        rows = elements_of(self.pages, "page_row").join(winners, place)
+        return rows.select(*mapped_columns(self.field_map), LABEL, "deliveries")
+
+    def _delivered(self, *columns: Column) -> DataFrame:
+        key = next(mapped(field) for field in self.field_map.fields if field.path == KEY)
+        records = elements_of(self.pages, "page_row")
+        narrow = records.select(*PAGE_PLACE, "page_row", "page_position", key.alias(KEY), *columns)
+        return only_delivered(narrow, self.walk)
+
+
+@contextmanager
+def decoded_batch(pages: DataFrame, field_map: FieldMap = USUAL_FIELDS) -> Iterator[Batch]:
+    """The pages as a `Batch`, for the length of a block. No body is shuffled or parsed again."""
+    with staging() as stage:
+        decoded = decode_pages(pages, field_map.json_schema())
+        decoded = stage(decoded.withColumn("page_row", F.monotonically_increasing_id()))
+        yield Batch(decoded, stage(walk_judged(decoded)), field_map)
+
+
 def ingest(
     transport: Transport,
     request: Request,
     table: NoticeTable | None = None,
     output: str | None = None,
     run: str | None = None,
+    field_map: FieldMap = USUAL_FIELDS,
 ) -> IngestReport:
     """Fetch a request, normalise its records and upsert them into the table, all or nothing.
 
     Without a table this is a dry run that only counts. With one, the scan report is kept under
-    `output`, and a `run` whose load is committed already is not fetched or loaded again. A failed
-    scan loads nothing and does not stop the others.
+    `output`, and the table gains any fields that `field_map` adds. A failed scan loads nothing and
+    does not stop the others. Starting a `run` again fetches only what failed for this request.
     """
     if table is None:
-        pages = transport.fetch(request)
-        walk = materialize(walk_scans(pages))
-        records = only_delivered(page_records(pages), walk)
-        return IngestReport(_scan_report(walk, records), loaded=False)
-    tag = run_tag(run)
+        with decoded_batch(transport.fetch(request), field_map) as batch:
+            return IngestReport(materialize(batch.scans))
+    name = f"{run_tag(run)}_{request.name}.load"
     reports = VersionedFolder(table.spark, output, "scans")
-    if tag in table.runs():
-        return IngestReport(reports.read(tag), loaded=True)
+    table.widen(field_map.table_schema())
     table.require_unique_keys()
-    return load_pages(transport.fetch(request), table, reports, tag)
+    loads = [tag for tag in table.runs() if tag.rstrip("0123456789") == name]
+    tag = f"{name}{len(loads) + 1}"
+    if not loads:
+        return load_pages(transport.fetch(request), table, reports, tag, field_map)
+    earlier = IngestReport(reports.read(loads[-1]), loads[-1])
+    if earlier.failed_scans.isEmpty():
+        return earlier
+    pages = transport.fetch(request, earlier.scans.where(~_failed()))
+    return load_pages(pages, table, reports, tag, field_map, earlier)
 
 
 def load_pages(
-    pages: DataFrame, table: NoticeTable, reports: VersionedFolder, tag: str
+    pages: DataFrame,
+    table: NoticeTable,
+    reports: VersionedFolder,
+    tag: str,
+    field_map: FieldMap = USUAL_FIELDS,
+    earlier: IngestReport | None = None,
 ) -> IngestReport:
-    """Report on the scans in `pages`, then commit their records to a table of unique keys."""
-    with _extracted(pages) as (scans, records):
-        report = IngestReport(reports.save(scans, tag), loaded=True)
-        table.upsert(upserted_rows(table.read(), records, PAGE_ARRIVAL), tag)
+    """Report on the scans in `pages`, then commit their records to a table of unique keys.
+
+    If the pages make up for the failed scans of an `earlier` load, the report covers both, and
+    nothing is committed unless they deliver something.
+    """
+    with decoded_batch(pages, field_map) as batch:
+        scans, commit = batch.scans, tag
+        if earlier is not None:
+            scans = scans.unionByName(earlier.scans.where(~_failed()))
+            commit = earlier.commit if batch.walk.where("used").isEmpty() else tag
+        report = IngestReport(reports.save(scans, commit), commit)
+        if commit == tag:
+            table.upsert(batch.new_rows(table.read()), tag, unique=True)
     if failed := report.failed_scans.count():
         log.warning("%d scans failed and were not loaded; see %s", failed, reports.folder.path)
+    keyless, unseen_paths = report.gaps.first()
+    if keyless:
+        log.warning("%d records had no key and count as one notice", keyless)
+    if unseen_paths:
+        log.warning("no record had a value at %s; check the field map", ", ".join(unseen_paths))
     return report
 
 
@@ -119,7 +221,7 @@ def merge_records(raw: DataFrame, table: NoticeTable, run: str | None = None) ->
     table.require_unique_keys()
     if raw.isEmpty():
         return merged_table(table.read(), raw.limit(0))
-    return table.replace(merged_table(table.read(), raw), tag)
+    return table.replace(merged_table(table.read(), raw), tag, unique=True)
 
 
 def restore(
@@ -131,11 +233,15 @@ def restore(
     """
     table.require_unique_keys(base)
     received = raw.where(F.col("received_at") <= moment_literal(restore_point))
-    return table.replace(merged_table(base, received))
+    return table.replace(merged_table(base, received), unique=True)
 
 
 def backfill(
-    pages: DataFrame, table: NoticeTable, output: str, runs_per_commit: int = 100
+    pages: DataFrame,
+    table: NoticeTable,
+    output: str,
+    runs_per_commit: int = 100,
+    field_map: FieldMap = USUAL_FIELDS,
 ) -> DataFrame:
     """Load every landed run, as if one at a time in order, and return a load report per run.
 
@@ -144,6 +250,7 @@ def backfill(
     """
     require_count("runs_per_commit", runs_per_commit, at_least=1)
     reports = VersionedFolder(table.spark, output, "load_report")
+    table.widen(field_map.table_schema())
     table.require_unique_keys()
     while True:
         done = [run for run in table.runs() if run.startswith(_BACKFILLED)]
@@ -155,33 +262,18 @@ def backfill(
             return reports.read_versions(map(reports.require, done), _LOAD_REPORT)
         last_run = next_runs[-1].run_id
         tag = f"{_BACKFILLED}{last_run}"
-        with _extracted(left.where(F.col("run_id") <= last_run)) as (scans, records):
+        with decoded_batch(left.where(F.col("run_id") <= last_run), field_map) as batch:
             stored = table.read()
-            reports.save(_load_report(scans, records, stored), tag)
-            table.upsert(upserted_rows(stored, records, PAGE_ARRIVAL), tag)
+            reports.save(_load_report(IngestReport(batch.scans, tag), batch.arrivals, stored), tag)
+            table.upsert(batch.new_rows(stored), tag, unique=True)
 
 
 def _failed() -> Column:
     return F.col("outcome") == "failed"
 
 
-@contextmanager
-def _extracted(pages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The scan report and the raw records, decoded once however often they are used."""
-    with (
-        staged(walk_scans(pages)) as walk,
-        staged(page_records(only_delivered(pages, walk))) as records,
-    ):
-        yield _scan_report(walk, records), records
-
-
-def _scan_report(walk: DataFrame, records: DataFrame) -> DataFrame:
-    transformed = normalize(records).groupBy("scan_id").agg(F.count("*").alias("transformed"))
-    return scan_outcomes(walk).join(transformed, "scan_id", "left").fillna({"transformed": 0})
-
-
-def _load_report(scans: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
-    run_keys = with_slot(records, cleaned_key()).select("run_id", SLOT).distinct()
+def _load_report(report: IngestReport, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    run_keys = with_slot(arrivals).select("run_id", SLOT).distinct()
     touched = run_keys.groupBy("run_id").agg(F.count("*").alias("keys"))
     inserted = (
         run_keys.groupBy(SLOT)
@@ -193,8 +285,7 @@ def _load_report(scans: DataFrame, records: DataFrame, stored: DataFrame) -> Dat
     # One row per run is left by now, at most `runs_per_commit`.
     inserted_so_far = F.sum("inserted_keys").over(Window.orderBy("run_id"))
     return (
-        IngestReport(scans, loaded=True)
-        .counts("run_id")
+        report.counts("run_id")
         .join(touched, "run_id", "left")
         .join(inserted, "run_id", "left")
         .fillna(0)

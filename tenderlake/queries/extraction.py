@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.arguments import Request
+from tenderlake.operators.keys import first_arrivals
 from tenderlake.operators.normalize import flatten, normalize
 from tenderlake.operators.scans import delivered_records, scan_outcomes, walk_scans
+from tenderlake.plans.extract import extract
 from tenderlake.plans.ingest import ingest
 from tenderlake.plans.runs import records_in_windows
 from tenderlake.queries import setup
 from tenderlake.queries import sql_parts as sql
 from tenderlake.schema import FIELDS, Kind
+from tenderlake.sources.channels import RecordedChannel
+from tenderlake.sources.landing import PageLanding
+from tenderlake.sources.transports import SCAN, HttpTransport
 from tenderlake.sources.versions import VersionedFolder
 from tenderlake.sources.workspace import fresh_folder
 
@@ -41,6 +46,50 @@ GROUP BY p.scan_id""",
 )
 
 
+def source_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of requests when every landed scan is made again and answered as it was then."""
+    pages, output = setup.pages(spark, folder), fresh_folder(spark, "extract")
+    transport = HttpTransport(
+        "https://fonte.example/api/",
+        PageLanding(spark, f"{output}/landing"),
+        "/v1/avisos",
+        {"tamanhoPagina": 10, "origem": "carga diária"},
+        retry_delay=0,
+        read_ahead=False,
+        channel=RecordedChannel(pages),
+    )
+    scans = first_arrivals(pages.select("page_id", *SCAN), "scan_id", "page_id")
+    return extract(transport, scans, output).requests.select(
+        "scan_id", "attempt", "pagina", "run_id", "url", "http_status", "scan_failed", "run_failed"
+    )
+
+
+SOURCE_EXTRACT_SQL = sql.statement(
+    sql.WALKED_PAGES,
+    """
+answers AS (
+    SELECT * FROM judged
+    QUALIFY row_number() OVER (PARTITION BY scan_id, attempt, pagina ORDER BY page_id) = 1),
+requests(scan_id, attempt, pagina) AS (
+    SELECT scan_id, 1, 1 FROM scans
+    UNION ALL
+    SELECT scan_id, if(good, attempt, attempt + 1), if(good, pagina + 1, 1)
+    FROM requests LEFT JOIN answers USING (scan_id, attempt, pagina)
+    WHERE if(good, NOT is_last, attempt < 3))""",
+    """
+SELECT *, bool_or(scan_failed) OVER (PARTITION BY run_id) AS run_failed
+FROM (
+    SELECT scan_id, attempt, pagina, s.run_id,
+        'https://fonte.example/api/v1/avisos?codigoModalidadeContratacao=' || s.modalidade
+            || '&dataFinal=' || s.data_final || '&dataInicial=' || s.data_inicial
+            || '&origem=carga+di%C3%A1ria&pagina=' || pagina || '&tamanhoPagina=10' AS url,
+        http_status,
+        NOT bool_or(coalesce(is_last, false)) OVER (PARTITION BY scan_id) AS scan_failed
+    FROM requests JOIN scans s USING (scan_id)
+    LEFT JOIN answers USING (scan_id, attempt, pagina))""",
+)
+
+
 def scan_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Why each failed scan failed, and on which page of its latest attempt."""
     failed = _scan_outcomes(spark, folder).where(F.col("outcome") == "failed")
@@ -136,7 +185,7 @@ GROUP BY ALL""",
 
 def normalize_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed record with its 41 fields renamed, cleaned and typed."""
-    notices = normalize(setup.raw(spark, folder, spread=True))
+    notices = normalize(setup.raw(spark, folder))
     return flatten(notices.drop("run_id", "received_at"))
 
 

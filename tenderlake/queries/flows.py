@@ -28,7 +28,7 @@ def _flow(spark: SparkSession, folder: str, output: str) -> Callable[[NoticeTabl
 
 def daily_flow(spark: SparkSession, folder: str) -> DataFrame:
     """The combined summary of ingest, alerts, day comparison and labelling."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.repaired_table(spark, folder)
     return _flow(spark, folder, output)(table).summary
 
 
@@ -50,7 +50,7 @@ FROM (SELECT *, (SELECT count(*) FROM elements WHERE {_DAILY_WINDOW_SQL}) AS loa
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The daily flow's counts with one row per stage and measure, for monitoring."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.repaired_table(spark, folder)
     report = _flow(spark, folder, output)(table)
     period = F.lit(report.request.period)
     stages = (
@@ -72,7 +72,7 @@ FROM (UNPIVOT ({DAILY_FLOW_SQL}) ON COLUMNS(* EXCLUDE periodo) INTO NAME measure
 
 def daily_flow_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The table after a daily flow that is stopped before each of its two commits and restarted."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.repaired_table(spark, folder)
     rehearse_stops(_flow(spark, folder, output), table)
     notices = table.read(newly_labelled=BooleanType()).fillna({"newly_labelled": False})
     return notices.select(KEY, TEXT, ESTIMATE, DEADLINE, LABEL, "newly_labelled")
@@ -91,7 +91,7 @@ LEFT JOIN answers a ON {sql.same_key("n", "a")} AND n.store_id IS NOT DISTINCT F
 
 def segment_alert_digest(spark: SparkSession, folder: str) -> DataFrame:
     """The week's closing opportunities per segment and state, after loading and labelling."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.repaired_table(spark, folder)
     labeller = setup.recorded_labeller(spark, folder)
     return publish_digest(setup.raw(spark, folder), table, labeller, output, setup.AS_OF)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlake.operators.keys import last_arrivals
 from tenderlake.plans import history
 from tenderlake.plans.runs import overlap_between_runs
 from tenderlake.queries import setup
@@ -14,7 +15,8 @@ _BY_ARRIVAL_SQL = "WINDOW arrival AS (PARTITION BY numero_controle ORDER BY reco
 
 def merge_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the landed records would insert or change, field by field."""
-    return history.change_feed(setup.stored(spark, folder), setup.raw(spark, folder))
+    target = last_arrivals(setup.stored(spark, folder), arrival=["store_id"])
+    return history.change_feed(target, setup.raw(spark, folder))
 
 
 def _field_list_sql(condition: str) -> str:
@@ -25,19 +27,19 @@ def _field_list_sql(condition: str) -> str:
 
 MERGE_CHANGE_FEED_SQL = sql.statement(
     sql.WINNERS,
-    sql.STORED,
+    sql.REPAIRED,
     f"""
 SELECT w.numero_controle, if(s.store_id IS NULL, 'inserted', 'updated') AS merge_action, record_id,
     {_field_list_sql("w.{0} IS DISTINCT FROM s.{0}")} AS changed_fields,
     {_field_list_sql("w.{0} IS NULL AND s.{0} IS NOT NULL")} AS erased_fields
-FROM winners w LEFT JOIN stored s ON {sql.same_key("w", "s")}
+FROM winners w LEFT JOIN repaired s ON {sql.same_key("w", "s")}
 WHERE s.store_id IS NULL OR changed_fields <> ''""",
 )
 
 
 def notice_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each notice with its period of validity, from the written history."""
-    raw = setup.raw(spark, folder, spread=True)
+    raw = setup.raw(spark, folder)
     versions = history.write_history(raw, fresh_folder(spark, "history"))
     validity = ["version_no", "record_id", "valid_from", "valid_to", "deliveries"]
     return versions.select(KEY, *validity, TEXT, ESTIMATE, STATUS, DEADLINE)

@@ -128,7 +128,7 @@ LEFT JOIN (SELECT numero_controle, arg_min_null(reply, call_id) AS reply FROM mo
 
 def categorize_job(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each notice when one batch is labelled and stored."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.stored_table(spark, folder)
     labelling = categorize(table, setup.recorded_labeller(spark, folder), output)
     return labelling.answers.select(KEY, "outcome", LABEL, "error_message")
 
@@ -144,7 +144,7 @@ FROM answers""",
 
 def categorize_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each pending notice when the whole backlog is worked off with retries."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.stored_table(spark, folder)
     labelling = work_off_backlog(table, setup.recorded_labeller(spark, folder), output)
     return labelling.answers.select(KEY, "outcome", "calls_made", LABEL)
 
@@ -163,7 +163,7 @@ FROM ({_PENDING_SQL}) n LEFT JOIN first_successes s ON {sql.same_key("n", "s")}"
 
 def label_writeback(spark: SparkSession, folder: str) -> DataFrame:
     """Each notice's label before and after the logged replies are applied to the table."""
-    table, _ = setup.working_table(spark, folder)
+    table, _ = setup.stored_table(spark, folder)
     written = write_back_replies(table, setup.calls(spark, folder), setup.segments(spark, folder))
     return written.select(KEY, TEXT, "previous_label", LABEL)
 

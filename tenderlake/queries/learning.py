@@ -20,13 +20,9 @@ LABELS_BEFORE = date(2026, 3, 15)
 AWARDS_BEFORE = date(2026, 2, 1)
 
 
-def _notices(spark: SparkSession, folder: str) -> DataFrame:
-    return setup.stored(spark, folder, spread=True)
-
-
 def _predictions(spark: SparkSession, folder: str, output: str) -> Predictions:
     segments = setup.segments(spark, folder)
-    return learn_and_label(_notices(spark, folder), LABELS_BEFORE, output, segments)
+    return learn_and_label(setup.stored(spark, folder), LABELS_BEFORE, output, segments)
 
 
 def segment_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +39,14 @@ def classifier_routing(spark: SparkSession, folder: str) -> DataFrame:
 def segment_classifier_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Which segments the classifier confuses, by five-fold cross-validation."""
     output = fresh_folder(spark, "evaluation")
-    return cross_validate(_notices(spark, folder), output, setup.segments(spark, folder)).confusion
+    return cross_validate(
+        setup.stored(spark, folder), output, setup.segments(spark, folder)
+    ).confusion
 
 
 def segment_key_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty words that best set each segment apart."""
-    return key_terms(_notices(spark, folder))
+    return key_terms(setup.stored(spark, folder))
 
 
 SEGMENT_KEY_TERMS_SQL = sql.statement(
@@ -72,7 +70,7 @@ FROM scored QUALIFY term_rank <= 20""",
 
 def other_segment_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The topics among the notices labelled Outros, as candidates for new segments."""
-    return topics_within(_notices(spark, folder))
+    return topics_within(setup.stored(spark, folder))
 
 
 def award_value_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Queries that load, check, rebuild and export the notice table."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tenderlake.arguments import DEFAULT_MODALITY, Request
+from tenderlake.fieldmap import FieldMap
 from tenderlake.operators.keys import repeated_keys
 from tenderlake.operators.merge import current_records
-from tenderlake.operators.normalize import flatten
+from tenderlake.operators.normalize import flatten, project
+from tenderlake.plans.comparison import SAMPLE_FIELDS
 from tenderlake.plans.ingest import backfill, ingest, merge_records, restore
+from tenderlake.plans.repair import repair_keys
 from tenderlake.queries import setup
 from tenderlake.queries import sql_parts as sql
 from tenderlake.schema import DEADLINE, ESTIMATE, KEY, LABEL, STATUS, TEXT
@@ -21,11 +25,19 @@ from tenderlake.streaming.ingest import replay_archive
 REQUEST = Request("20260401", "20260406", DEFAULT_MODALITY)
 RESTORE_POINT = datetime(2026, 3, 25, 12)
 DELIVERIES = 3
+SCANNED_DAYS = 7
+FIELD_MAP = FieldMap.with_changes(
+    {
+        "data_publicacao": "dataInclusao",
+        "unidade_orgao.zona_rural": {"source": "unidadeOrgao.zonaRural", "kind": "flag"},
+        "fontes_recurso": {"source": "fontesRecurso[].codigo", "kind": "integer"},
+    }
+)
 
 
 def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """The notice table after one publication window is loaded into it."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.repaired_table(spark, folder)
     ingest(setup.recorded_transport(spark, folder), REQUEST, table, output)
     return flatten(table.read())
 
@@ -39,7 +51,7 @@ INGEST_JOB_SQL = sql.statement(
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The same load as `ingest_job`, returning its counts of scans and records."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.repaired_table(spark, folder)
     return ingest(setup.recorded_transport(spark, folder), REQUEST, table, output).counts()
 
 
@@ -72,11 +84,12 @@ FROM scans LEFT JOIN elements USING (scan_id)""",
 
 def ingest_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The load report of each run, after all landed runs are replayed into the table."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.repaired_table(spark, folder)
     return backfill(setup.pages(spark, folder), table, output)
 
 
 INGEST_BACKFILL_SQL = sql.statement(
+    sql.REPAIRED,
     sql.DELIVERED,
     f"""
 run_keys AS (
@@ -91,14 +104,14 @@ SELECT run_id,
     (SELECT count(*) FROM run_keys WHERE run_id = r.run_id AND is_new) AS inserted_keys,
     (SELECT count(*) FROM run_keys WHERE run_id = r.run_id AND NOT is_new) AS updated_keys,
     (SELECT count(*) FROM run_keys WHERE run_id <= r.run_id AND is_new)
-        + (SELECT count(*) FROM stored_notices) AS table_rows
+        + (SELECT count(*) FROM repaired) AS table_rows
 FROM (SELECT DISTINCT run_id FROM api_pages) r""",
 )
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The notice table after all pages are streamed into it, with a restart between deliveries."""
-    table, output = setup.working_table(spark, folder)
+    table, output = setup.repaired_table(spark, folder)
     landing = PageLanding(spark, f"{output}/landing")
     return flatten(replay_archive(setup.pages(spark, folder), landing, table, output, DELIVERIES))
 
@@ -124,7 +137,7 @@ QUALIFY record_id = max(record_id) OVER notice""",
 
 def upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The notice table after all landed records are merged in, and what happened to each row."""
-    table, _ = setup.working_table(spark, folder)
+    table, _ = setup.repaired_table(spark, folder)
     return flatten(merge_records(setup.raw(spark, folder), table).drop("record_id"))
 
 
@@ -135,7 +148,7 @@ UPSERT_MERGE_SQL = sql.statement(
 
 def table_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The notice table rebuilt as it stood at the restore point."""
-    table, _ = setup.working_table(spark, folder)
+    table, _ = setup.repaired_table(spark, folder)
     rebuilt = restore(table.read(), setup.raw(spark, folder), RESTORE_POINT, table)
     return rebuilt.select(KEY, "record_id", TEXT, ESTIMATE, STATUS, DEADLINE, LABEL)
 
@@ -175,13 +188,70 @@ GROUP BY ALL HAVING count(*) > 1""",
 )
 
 
+def key_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored row of each key is kept for loading, and which are set aside."""
+    table, output = setup.stored_table(spark, folder)
+    rows = repair_keys(setup.stored(spark, folder), table, output).rows
+    return rows.select("store_id", KEY, "outcome", "kept_store_id", TEXT, LABEL)
+
+
+KEY_REPAIR_SQL = """
+SELECT store_id, numero_controle, if(store_id = kept_store_id, 'kept', 'set_aside') AS outcome,
+    kept_store_id, objeto_compra, segmento_mei
+FROM (SELECT *, max(store_id) OVER (PARTITION BY numero_controle) AS kept_store_id
+      FROM stored_notices)"""
+
+
+def field_map_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after all pages are loaded by a map that moves one field and adds two."""
+    table, output = setup.repaired_table(spark, folder)
+    ingest(setup.recorded_transport(spark, folder), Request(), table, output, field_map=FIELD_MAP)
+    notices = flatten(table.read(deliveries=LongType())).fillna({"deliveries": 0})
+    added = ("unidade_orgao_zona_rural", "fontes_recurso")
+    return notices.select(KEY, TEXT, "data_publicacao", *added, LABEL, "deliveries")
+
+
+def _mapped_sql(path: str) -> str:
+    field = next(field for field in FIELD_MAP.fields if field.path == path)
+    sent = f"(element ->> '$.{field.json_path.replace('[]', '[*]')}')"
+    items = f"nullif(array_to_string([{sql.converted(field, 'item')} FOR item IN {sent}], ','), '')"
+    return f"{items if field.is_list else sql.converted(field, sent)} AS {field.flat_name}"
+
+
+FIELD_MAP_INGEST_SQL = sql.statement(
+    sql.ELEMENTS,
+    sql.REPAIRED,
+    f"""
+winners AS (
+    SELECT {", ".join(map(_mapped_sql, (KEY, TEXT, "data_publicacao")))},
+        {_mapped_sql("unidade_orgao.zona_rural")}, {_mapped_sql("fontes_recurso")},
+        count(*) OVER (PARTITION BY numero_controle) AS deliveries
+    FROM elements
+    QUALIFY row_number() OVER (
+        PARTITION BY numero_controle
+        ORDER BY run_id DESC, page_id DESC, page_position DESC) = 1)""",
+    f"""
+SELECT w.* EXCLUDE deliveries, s.segmento_mei, deliveries
+FROM winners w LEFT JOIN repaired s ON {sql.same_key("w", "s")}
+UNION ALL
+SELECT numero_controle, objeto_compra, data_publicacao, NULL, NULL, segmento_mei, 0
+FROM repaired s ANTI JOIN winners w ON {sql.same_key("w", "s")}""",
+)
+
+
 def store_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The notice table as jobs read it. Filters and field lists put on it reach the files."""
-    table, _ = setup.working_table(spark, folder)
-    return flatten(table.read())
+    """A few nested fields of the last week's notices, read from a committed table."""
+    table, _ = setup.repaired_table(spark, folder)
+    days = [setup.AS_OF.date() - timedelta(days=back) for back in range(SCANNED_DAYS)]
+    return flatten(project(table.published_on(days), *SAMPLE_FIELDS))
 
 
-STORE_SCAN_SQL = sql.statement(sql.STORED, f"SELECT {sql.ALL_FIELDS}, segmento_mei FROM stored")
+STORE_SCAN_SQL = sql.statement(
+    sql.REPAIRED,
+    f"""
+SELECT {", ".join(path.replace(".", "_") for path in SAMPLE_FIELDS)} FROM repaired
+WHERE {sql.day("data_publicacao")} BETWEEN DATE '2026-03-31' AND DATE '2026-04-06'""",
+)
 
 
 def store_export(spark: SparkSession, folder: str) -> DataFrame:

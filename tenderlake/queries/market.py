@@ -1,13 +1,17 @@
 """Queries for suppliers: opportunities, buyers and prices."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.plans import estimates, market
 from tenderlake.plans.families import find_families
+from tenderlake.plans.timeline import open_timeline
 from tenderlake.queries import setup
 from tenderlake.queries import sql_parts as sql
 from tenderlake.sources.workspace import fresh_folder
 
+TIMELINE_FROM = date(2025, 10, 1)
 SAVED_SEARCHES = ("manutenção", "transporte escolar", "água", "curso informática")
 
 _OPEN_SQL = f"""
@@ -202,3 +206,22 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_agencies(spark: SparkSession, folder: str) -> DataFrame:
     """The agencies that send half a percent or more of all landed rows."""
     return estimates.heavy_agencies(setup.records(spark, folder))
+
+
+def open_notice_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and segment: the notices that opened, closed and were open, and their agencies."""
+    return open_timeline(setup.stored(spark, folder), TIMELINE_FROM, setup.AS_OF.date())
+
+
+OPEN_NOTICE_TIMELINE_SQL = f"""
+SELECT calendar_day, segmento_mei, count(*) FILTER (opens = calendar_day) AS opened,
+    count(*) FILTER (closes = calendar_day) AS closed,
+    count(*) FILTER (calendar_day BETWEEN opens AND closes) AS open_notices,
+    count(DISTINCT cnpj) FILTER (calendar_day BETWEEN opens AND closes) AS open_agencies
+FROM (
+    SELECT segmento_mei, orgao_entidade.cnpj, {sql.day("data_publicacao")} AS opens,
+        {sql.day("data_encerramento_proposta")} AS closes,
+        unnest(generate_series(DATE '2025-10-01', DATE '2026-04-06', INTERVAL 1 DAY))::DATE
+            AS calendar_day
+    FROM stored_notices)
+WHERE opens <= closes GROUP BY ALL"""

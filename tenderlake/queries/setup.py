@@ -8,6 +8,7 @@ from tenderlake.functions.segments import SHORT_TEMPLATE
 from tenderlake.models.labeller import Labeller
 from tenderlake.models.recorded import RecordedModel
 from tenderlake.operators.normalize import normalize
+from tenderlake.plans.repair import repair_keys
 from tenderlake.sources.dataset import Dataset
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.transports import RecordedTransport
@@ -16,14 +17,14 @@ from tenderlake.sources.workspace import fresh_folder
 AS_OF = datetime(2026, 4, 6, 12)
 
 
-def stored(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+def stored(spark: SparkSession, folder: str) -> DataFrame:
     """The notice table as earlier loads left it."""
-    return Dataset(spark, folder).read("stored_notices", spread)
+    return Dataset(spark, folder).read("stored_notices")
 
 
-def raw(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+def raw(spark: SparkSession, folder: str) -> DataFrame:
     """The landed records as they came."""
-    return Dataset(spark, folder).read("raw_notices", spread)
+    return Dataset(spark, folder).read("raw_notices")
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +33,8 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed pages, ready to be decoded on every core."""
-    return Dataset(spark, folder).read("api_pages", spread=True)
+    """The landed pages."""
+    return Dataset(spark, folder).read("api_pages")
 
 
 def calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +62,14 @@ def recorded_labeller(spark: SparkSession, folder: str) -> Labeller:
     return Labeller(RecordedModel(calls(spark, folder)), segments(spark, folder), SHORT_TEMPLATE)
 
 
-def working_table(spark: SparkSession, folder: str) -> tuple[NoticeTable, str]:
-    """A writable table that starts as the stored notices, and a folder for a job's other output.
-
-    The stored notices come from another store, where any number of rows may have lost their key.
-    A key that really comes twice still makes every load fail.
-    """
+def stored_table(spark: SparkSession, folder: str) -> tuple[NoticeTable, str]:
+    """A writable table that starts as the stored notices, and a folder for a job's other output."""
     output = fresh_folder(spark, "job")
-    table = NoticeTable(spark, f"{output}/notices", stored(spark, folder), keyless_repeats=True)
+    return NoticeTable(spark, f"{output}/notices", stored(spark, folder)), output
+
+
+def repaired_table(spark: SparkSession, folder: str) -> tuple[NoticeTable, str]:
+    """The same for loads, which need one row per key. The other rows go to a side folder."""
+    table, output = stored_table(spark, folder)
+    repair_keys(stored(spark, folder), table, output)
     return table, output

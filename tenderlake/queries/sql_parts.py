@@ -103,6 +103,13 @@ _FROM_JSON = ", ".join(
 
 STORED = f"stored AS (SELECT store_id, {_FLATTENED}, segmento_mei FROM stored_notices)"
 
+REPAIRED = (
+    STORED,
+    """
+repaired AS (
+    SELECT * FROM stored QUALIFY store_id = max(store_id) OVER (PARTITION BY numero_controle))""",
+)
+
 NORMALIZED = f"""
 normalized AS (SELECT record_id, run_id, received_at, {_FROM_RAW} FROM raw_notices r)"""
 
@@ -201,20 +208,21 @@ winners AS (
     )
 
 
-# `merged`: the stored notices after the rows of `winners` are upserted.
-MERGED = (
-    STORED,
-    f"""
+def merged_into(target: str) -> str:
+    """`merged`: a table of flattened notices after the rows of `winners` are upserted."""
+    return f"""
 merged AS (
     SELECT {", ".join(f"w.{field.flat_name}" for field in FIELDS)}, s.segmento_mei, w.record_id,
         CASE WHEN s.store_id IS NULL THEN 'inserted'
              WHEN {same_fields("w", "s")} THEN 'unchanged' ELSE 'updated' END AS merge_action,
         s.store_id
-    FROM winners w LEFT JOIN stored s ON {same_key("w", "s")}
+    FROM winners w LEFT JOIN {target} s ON {same_key("w", "s")}
     UNION ALL
     SELECT {ALL_FIELDS}, segmento_mei, NULL, 'untouched', store_id
-    FROM stored s ANTI JOIN winners w ON {same_key("w", "s")})""",
-)
+    FROM {target} s ANTI JOIN winners w ON {same_key("w", "s")})"""
+
+
+MERGED = (REPAIRED, merged_into("repaired"))
 
 
 def first_answers(table: str) -> str:

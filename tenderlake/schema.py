@@ -20,6 +20,9 @@ AGENCY = "orgao_entidade.cnpj"
 STATE = "unidade_orgao.uf_sigla"
 TOWN = "unidade_orgao.municipio_nome"
 
+# The column that names a table's folders.
+MONTH = "month"
+
 
 class Kind(Enum):
     """How a raw value is turned into a stored one."""
@@ -31,7 +34,7 @@ class Kind(Enum):
     FLAG = auto()
 
 
-_STORED_TYPES = {
+STORED_TYPES = {
     Kind.TEXT: T.StringType(),
     Kind.DATE_TEXT: T.StringType(),
     Kind.INTEGER: T.LongType(),
@@ -57,6 +60,11 @@ class Field:
     def flat_name(self) -> str:
         return self.path.replace(".", "_")
 
+    @property
+    def is_list(self) -> bool:
+        """Whether the source path runs through an array."""
+        return "[]" in self.json_path
+
 
 # The source's field names and the names they are stored under, in table order.
 FIELDS = (
@@ -109,6 +117,18 @@ def struct_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def widened(schema: T.StructType, other: T.StructType) -> T.StructType:
+    """The columns and struct members of both, all nullable. Those they share must agree in type."""
+    columns = {column.name: column.dataType for column in schema.toNullable()}
+    for column in other.toNullable():
+        held = columns.setdefault(column.name, column.dataType)
+        if isinstance(held, T.StructType) and isinstance(column.dataType, T.StructType):
+            columns[column.name] = widened(held, column.dataType)
+        elif held != column.dataType:
+            raise ValueError(f"{column.name} is stored as {held.simpleString()} already")
+    return struct_of(**columns)
+
+
 def _notice_columns(
     path_of: Callable[[Field], str], type_of: Callable[[Field], T.DataType]
 ) -> dict[str, T.DataType]:
@@ -119,7 +139,7 @@ def _notice_columns(
     return columns
 
 
-_STORED = _notice_columns(lambda field: field.path, lambda field: _STORED_TYPES[field.kind])
+_STORED = _notice_columns(lambda field: field.path, lambda field: STORED_TYPES[field.kind])
 _RAW = _notice_columns(lambda field: field.raw_path, lambda _: T.StringType())
 _JSON = _notice_columns(lambda field: field.json_path, lambda _: T.StringType())
 

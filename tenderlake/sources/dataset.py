@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake import schema
+from tenderlake.sources.files import file_stream
 
 SCHEMAS = {
     "api_pages": schema.API_PAGES,
@@ -28,23 +29,15 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def read(self, name: str, spread: bool = False) -> DataFrame:
-        """One table as it is now.
-
-        `spread` is for costly per-row work: a table with too few splits to fill the cores is dealt
-        out first. One large enough to occupy the cluster is read as it lies, without a shuffle.
-        """
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        if spread and 2 * rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+    def read(self, name: str) -> DataFrame:
+        """One table as it is now."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """One table as a stream of its files. A backlog comes in batches of bounded size."""
         # A file stream accepts a single file only when the path is a glob.
         path = f"{self.folder}/{{{name}}}.parquet"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = file_stream(self.spark, SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
     def segments(self) -> tuple[str, ...]:

@@ -1,7 +1,11 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -10,10 +14,9 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files under a path."""
-    files, location = locate(spark, path)
-    return files.getContentSummary(location).getLength()
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of every new file. By default Spark skips those dated a week before the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "1000000d")
 
 
 class Folder:
@@ -47,10 +50,22 @@ class Folder:
         """One more than the highest number that a child's name starts with."""
         return 1 + max((int(name.partition("-")[0]) for name in self.names("[0-9]*")), default=0)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must not exist yet."""
+    def has(self, name: str) -> bool:
+        """Whether something inside the folder exists."""
+        files, location = locate(self.spark, self.child(name))
+        return files.exists(location)
+
+    def write_text(self, name: str, text: str = "") -> None:
+        """Create a small file, which must not exist yet."""
+        files, location = locate(self.spark, self.child(name))
+        with closing(files.create(location, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
         files, location = locate(self.spark, self.child(name))
-        files.create(location, False).close()
+        with closing(files.open(location)) as file:
+            return bytes(file.readAllBytes()).decode()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a child another name, which must not be taken."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.schema import API_PAGES
-from tenderlake.sources.files import Folder
+from tenderlake.sources.files import Folder, file_stream
 
 _LANDED = "[0-9]*"
 
@@ -37,7 +37,7 @@ class PageLanding:
 
     def stream(self) -> DataFrame:
         """The pages as they land. Batches are not capped, since a cap could split a run."""
-        return self.spark.readStream.schema(API_PAGES).parquet(self.folder.child(_LANDED))
+        return file_stream(self.spark, API_PAGES).parquet(self.folder.child(_LANDED))
 
     def last_run_id(self) -> int | None:
         """The highest run that has landed, if any has."""

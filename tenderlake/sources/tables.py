@@ -1,38 +1,62 @@
-"""Parquet tables that are updated by key."""
+"""Parquet tables in monthly folders that are updated by key.
 
-from collections.abc import Sequence
+A commit writes the months that it changes and a list of the folders that then make up the table.
+Reading is therefore a plain scan, and a filter on the month skips whole folders.
+"""
+
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
-from tenderlake.operators.joins import join_null_safe
+from tenderlake.functions.dates import month_of
+from tenderlake.functions.predicates import published_on
+from tenderlake.operators.joins import MAX_BROADCAST_ROWS, join_null_safe, stack
 from tenderlake.operators.keys import repeated_keys
-from tenderlake.schema import KEY, NOTICE_TABLE, PUBLISHED, struct_of
-from tenderlake.sources.files import size_in_bytes
-from tenderlake.sources.versions import Version, VersionedFolder, run_tag
-
-# Every change set adds a little to each read, so they are combined when there are this many.
-MAX_CHANGE_SETS = 16
+from tenderlake.schema import KEY, MONTH, NOTICE_TABLE, PUBLISHED, struct_of, widened
+from tenderlake.sources.files import Folder
+from tenderlake.sources.versions import VersionedFolder, no_rows
 
-# If by then they have reached this share of the snapshot's size, the snapshot is rewritten too.
-REWRITE_SHARE = 0.2
-
-# What a commit holds: all rows, all rows changed since the snapshot, or its own changed rows.
-_SNAPSHOT, _COMBINED, _CHANGES = "snapshot-", "combined-", "changes-"
+_LISTING = "_months.json"
 
 
 class DuplicateKeyError(ValueError):
     """A table that should hold one row per key holds a key twice."""
 
 
+@dataclass(frozen=True)
+class _Listing:
+    """The commit that holds each month, the table's columns, and those with the audit columns."""
+
+    months: dict[str, str]
+    columns: StructType
+    written: StructType
+    unique_keys: bool
+
+    def save(self, folder: Folder) -> None:
+        folder.write_text(_LISTING, json.dumps(vars(self), default=StructType.jsonValue))
+
+    @classmethod
+    def load(cls, folder: Folder) -> "_Listing":
+        saved = json.loads(folder.read_text(_LISTING))
+        schemas = {name: StructType.fromJson(saved[name]) for name in ("columns", "written")}
+        return cls(**saved | schemas)
+
+
 class KeyedTable:
-    """A table kept as its last snapshot and the changed rows written since.
+    """A table in one folder per month of the column `dated_by`.
 
-    An update writes only the rows it changes, so its cost follows the batch and not the table.
     `seed` is the content before the first commit. That commit copies it, so the folder stands on
     its own from then on and the seed's files are never touched.
+
+    Rows may be committed with columns beyond the table's own, as an audit trail. A row keeps
+    those until it is itself replaced.
     """
 
     def __init__(
@@ -41,6 +65,7 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: StructType,
+        dated_by: str,
         seed: DataFrame | None = None,
     ) -> None:
         self.spark = spark
@@ -48,129 +73,143 @@ class KeyedTable:
         self.commits.folder.require_only_numbered()
         self.keys = list(keys)
         self.schema = schema
+        self.dated_by = dated_by
         self.seed = None if seed is None else seed.select(*schema.names)
+        self._checked: _Listing | None = None
 
     def read(self, **audit_columns: DataType) -> DataFrame:
-        """The table as last committed. Later commits do not change the returned rows.
+        """The table as last committed. Later commits do not change the returned rows."""
+        return self._read(self._listing(), struct_of(**audit_columns)).drop(MONTH)
+
+    def widen(self, schema: StructType) -> None:
+        """Add the columns and struct members that the table lacks. They are null in its rows."""
+        self.schema = widened(self._listing().columns, schema)
 
-        Commits may carry columns beyond the table's own, as an audit trail. Those named in
-        `audit_columns` are read too, and are null for rows whose commit lacks them.
+    def upsert(self, rows: DataFrame, run: str | None = None, unique: bool = False) -> None:
+        """Commit rows that replace whatever the table holds under their keys.
+
+        Only months with an old or a new row of these keys are written. `unique` vouches that the
+        rows repeat no key unless the table does, which spares later loads their check.
         """
-        schema = StructType([*self.schema, *struct_of(**audit_columns)])
-        snapshot, change_sets = self._current_versions()
-        if self.seed is not None and not (snapshot or change_sets):
-            return self.seed.to(schema) if audit_columns else self.seed
-        base = self.commits.read_versions(snapshot, schema)
-        if not change_sets:
-            return base
-        changed = self._newest_rows(change_sets, schema)
-        changed_keys = self.commits.read_versions(change_sets, schema)
-        return self._without_keys_of(base, changed_keys).union(changed)
-
-    def upsert(self, rows: DataFrame, run: str | None = None) -> None:
-        """Commit rows that replace whatever the table holds under their keys."""
-        kind, carried_over = self._next_commit()
+        listing, unique = self._listing(), unique and self.has_unique_keys()
+        held = self._read(listing, listing.written)
 
         def write(path: str) -> None:
-            self._arranged(rows).write.parquet(path)
-            if carried_over is not None:
-                written = self.spark.read.schema(self.schema).parquet(path)
-                self._without_keys_of(carried_over, written).write.parquet(path, mode="append")
+            changed = self._write(self._dated(rows), path)
+            keys = self.spark.read.schema(listing.columns).parquet(path).select(*self.keys)
+            keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+            carried = held
+            if listing.months:
+                replaced = join_null_safe(held, keys, self.keys, "left_semi")
+                changed |= {month for (month,) in replaced.select(MONTH).distinct().collect()}
+                carried = held.where(F.col(MONTH).isin(*changed))
+            self._write(join_null_safe(carried, keys, self.keys, "left_anti"), path)
+            untouched = {month: at for month, at in listing.months.items() if month not in changed}
+            self._list(path, untouched, listing, widened(listing.written, rows.schema), unique)
+
+        self.commits.publish(write, run)
+
+    def replace(self, rows: DataFrame, run: str | None = None, unique: bool = False) -> DataFrame:
+        """Commit rows as the whole table and return them as written, audit columns included.
+
+        `unique` vouches that they repeat no key.
+        """
+        listing = self._listing()
 
-        self.commits.publish(write, kind + run_tag(run))
+        def write(path: str) -> None:
+            self._write(self._dated(rows).hint("rebalance", MONTH), path)
+            self._list(path, {}, listing, rows.schema, unique)
 
-    def replace(self, rows: DataFrame, run: str | None = None) -> DataFrame:
-        """Commit rows as the whole table and return them as written, audit columns included."""
-        return self.commits.save(self._arranged(rows), _SNAPSHOT + run_tag(run))
+        self.commits.publish(write, run)
+        return self._read(self._listing(), rows.schema).drop(MONTH)
+
+    def has_unique_keys(self) -> bool:
+        """Whether the table is known, without a look at its rows, to hold each key once."""
+        listing = self._listing()
+        return listing.unique_keys or listing == self._checked
 
     def runs(self) -> list[str]:
         """The names of the runs that have committed, oldest first."""
-        return [version.tag.partition("-")[2] for version in self.commits.versions()]
+        return [version.tag for version in self.commits.versions()]
 
     def superseded_paths(self) -> list[str]:
-        """The folders that `read` no longer uses, for a retention job to expire.
-
-        A run is known to have committed only while its folder exists, so keep them for as long as
-        a run might be started again.
-        """
-        versions = self.commits.versions()
-        snapshot, change_sets = self._current_versions()
-        return [each.path for each in versions if each not in snapshot + change_sets]
-
-    def _current_versions(self) -> tuple[list[Version], list[Version]]:
-        """The last snapshot, if there is one, and the change sets that apply to it."""
-        snapshot, change_sets = [], []
-        for version in self.commits.versions():
-            if version.tag.startswith(_SNAPSHOT):
-                snapshot, change_sets = [version], []
-            elif version.tag.startswith(_COMBINED):
-                change_sets = [version]
-            else:
-                change_sets.append(version)
-        return snapshot, change_sets
-
-    def _next_commit(self) -> tuple[str, DataFrame | None]:
-        """The kind of the next upsert, and the earlier rows that it has to take along."""
-        snapshot, change_sets = self._current_versions()
-        if self.seed is not None and not (snapshot or change_sets):
-            return _SNAPSHOT, self.seed
-        if len(change_sets) < MAX_CHANGE_SETS:
-            return _CHANGES, None
-        if self._size(change_sets) < REWRITE_SHARE * self._size(snapshot):
-            return _COMBINED, self._newest_rows(change_sets, self.schema)
-        return _SNAPSHOT, self.read()
-
-    def _size(self, versions: list[Version]) -> int:
-        return sum(size_in_bytes(self.spark, version.path) for version in versions)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*dict.fromkeys([*self.schema.names, *rows.columns]))
-
-    def _newest_rows(self, change_sets: list[Version], schema: StructType) -> DataFrame:
-        frames = [self.commits.read_versions([each], schema) for each in change_sets]
-        if len(frames) == 1:
-            return frames[0]
-        numbered = (frame.withColumn("_commit", F.lit(i)) for i, frame in enumerate(frames))
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
-        return (
-            reduce(DataFrame.union, numbered)
-            .withColumn("_rank", F.rank().over(newest_first))
-            .where(F.col("_rank") == 1)
-            .drop("_commit", "_rank")
-        )
-
-    def _without_keys_of(self, base: DataFrame, changed: DataFrame) -> DataFrame:
-        return join_null_safe(base, changed.select(*self.keys), self.keys, "left_anti")
+        """The monthly folders that `read` no longer uses, for a retention job to expire."""
+        versions, months = self.commits.versions(), self._listing().months
+        return [
+            f"{version.path}/{MONTH}={month}"
+            for version in versions
+            for month in sorted(self._months_in(version.path))
+            if months.get(month) != version.path.rpartition("/")[2]
+        ]
+
+    def _listing(self) -> _Listing:
+        latest = self.commits.latest()
+        if latest is None:
+            return _Listing({}, self.schema, self.schema, unique_keys=self.seed is None)
+        saved = _Listing.load(Folder(self.spark, latest.path))
+        columns = widened(saved.columns, self.schema)
+        return _Listing(saved.months, columns, saved.written, saved.unique_keys)
+
+    def _list(
+        self, path: str, kept: dict[str, str], before: _Listing, written: StructType, unique: bool
+    ) -> None:
+        months = kept | dict.fromkeys(self._months_in(path), path.rpartition("/")[2])
+        _Listing(months, before.columns, written, unique).save(Folder(self.spark, path))
+
+    def _read(self, listing: _Listing, audit_columns: StructType) -> DataFrame:
+        schema = widened(listing.columns, audit_columns).add(MONTH, StringType())
+        if not listing.months:
+            seeded = self.seed is not None and self.commits.latest() is None
+            nothing = no_rows(self.spark, schema)
+            return stack(nothing, self._dated(self.seed)) if seeded else nothing
+        scans = []
+        for name in sorted(set(listing.months.values())):
+            base = self.commits.folder.child(name)
+            paths = [
+                f"{base}/{MONTH}={month}" for month, at in listing.months.items() if at == name
+            ]
+            scans.append(self.spark.read.schema(schema).option("basePath", base).parquet(*paths))
+        return reduce(DataFrame.union, scans)
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MONTH, month_of(F.col(self.dated_by).cast("string")))
+
+    def _write(self, rows: DataFrame, path: str) -> set[str]:
+        # In date order, Parquet's statistics let a filter on a day skip most of its month.
+        in_order = rows.sortWithinPartitions(MONTH, self.dated_by)
+        in_order.write.parquet(path, mode="append", partitionBy=MONTH)
+        return self._months_in(path)
+
+    def _months_in(self, path: str) -> set[str]:
+        return {name.partition("=")[2] for name in Folder(self.spark, path).names(f"{MONTH}=*")}
 
 
 class NoticeTable(KeyedTable):
-    """The notices: the 41 fields and the business segment, one row per `numero_controle`.
+    """The notices by month of publication: their fields and segment, one row per `numero_controle`.
 
-    All notices without a key count as one, so a second keyless row makes the table unfit for
-    loading. `keyless_repeats` admits a table taken over with several: none is deleted, each keeps
-    its label, and an incoming keyless record updates them all.
+    All notices without a key count as one. A seed that repeats a key can be read and labelled, but
+    loads refuse it until `plans.repair.repair_keys` has set the repeats aside.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        seed: DataFrame | None = None,
-        *,
-        keyless_repeats: bool = False,
-    ) -> None:
-        super().__init__(spark, path, [KEY], NOTICE_TABLE, seed)
-        self.keyless_repeats = keyless_repeats
+    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None) -> None:
+        super().__init__(spark, path, [KEY], NOTICE_TABLE, PUBLISHED, seed)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Jobs ask for recent notices. In this order Parquet's statistics let them skip the rest.
-        return super()._arranged(rows).sortWithinPartitions(PUBLISHED)
+    def published_on(self, days: Collection[date]) -> DataFrame:
+        """The notices published on some days. Only the folders of their months are read."""
+        months = F.col(MONTH).isin(*{day.isoformat()[:7] for day in days})
+        wanted = months & reduce(or_, map(published_on, days))
+        return self._read(self._listing(), struct_of()).where(wanted).drop(MONTH)
 
     def require_unique_keys(self, notices: DataFrame | None = None) -> None:
-        """Raise DuplicateKeyError if the table, or notices meant to fill it, hold a key twice."""
+        """Raise DuplicateKeyError if the table, or notices meant to fill it, hold a key twice.
+
+        Loads keep keys unique, so a table's rows are looked at only when it is taken over.
+        """
+        if notices is None and self.has_unique_keys():
+            return
         repeated = repeated_keys(self.read() if notices is None else notices)
-        if self.keyless_repeats:
-            repeated = repeated.where(F.col(KEY).isNotNull())
         examples = {row[KEY]: row.row_count for row in repeated.orderBy(KEY).take(5)}
         if examples:
-            raise DuplicateKeyError(f"the notice table repeats keys, among them {examples}")
+            raise DuplicateKeyError(f"repair the notice table first; it repeats keys: {examples}")
+        if notices is None:
+            self._checked = self._listing()

@@ -1,28 +1,41 @@
 """Ways to get the pages for a request: from the live API, or from pages recorded earlier."""
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial, reduce
 from time import sleep
 from typing import Protocol
+from urllib.parse import urlencode
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.arguments import Request, compact_date, require_count
+from tenderlake.arguments import Request, compact_date
 from tenderlake.functions.dates import compact_text
 from tenderlake.operators.pages import judge_pages
-from tenderlake.operators.scans import scan_outcomes, walk_scans
-from tenderlake.schema import API_PAGES
+from tenderlake.operators.scans import scan_outcomes, walk_judged
 from tenderlake.sources import web
+from tenderlake.sources.channels import Channel, Get, LiveChannel
 from tenderlake.sources.landing import PageLanding
-from tenderlake.sources.workspace import materialize
+from tenderlake.sources.workspace import Stage, staging
 
-# The source's endpoint and query string.
+# The source's endpoint, and its names for the columns that describe a request.
 ENDPOINT = "/v1/contratacoes/publicacao"
-QUERY = "?dataInicial=%s&dataFinal=%s&codigoModalidadeContratacao=%d&pagina=%d"
+PARAMETER_NAMES = {
+    "data_inicial": "dataInicial",
+    "data_final": "dataFinal",
+    "modalidade": "codigoModalidadeContratacao",
+    "pagina": "pagina",
+}
+
+DEFAULT_RETRY_DELAY = 60.0
+
+# What a scan asks for.
+SCAN_WINDOW = ["data_inicial", "data_final", "modalidade"]
+SCAN = ["scan_id", "run_id", *SCAN_WINDOW]
 
 # Ids are composed from run, scan, attempt and page, so they are unique and ordered without any
 # coordination between tasks. These are the sizes of their parts.
@@ -33,14 +46,15 @@ _PAGES_PER_ATTEMPT = 1_000_000
 # How far a scan reads ahead on the word of one page, in case its counter is wildly wrong.
 _READ_AHEAD = 1000
 
-_SCAN = ["scan_id", "run_id", "data_inicial", "data_final", "modalidade"]
-
 
 class Transport(Protocol):
     """A source of pages."""
 
-    def fetch(self, request: Request) -> DataFrame:
-        """One row per response, shaped like `schema.API_PAGES` and the same on every read."""
+    def fetch(self, request: Request, done: DataFrame | None = None) -> DataFrame:
+        """One row per response, shaped like `schema.API_PAGES` and the same on every read.
+
+        `done` lists scans of this request that are complete already and need not be made again.
+        """
 
 
 @dataclass(frozen=True)
@@ -49,7 +63,7 @@ class RecordedTransport:
 
     pages: DataFrame
 
-    def fetch(self, request: Request) -> DataFrame:
+    def fetch(self, request: Request, done: DataFrame | None = None) -> DataFrame:
         pages = self.pages
         if request.start is not None:
             pages = pages.where(F.col("data_inicial") >= request.start)
@@ -57,51 +71,53 @@ class RecordedTransport:
             pages = pages.where(F.col("data_final") <= request.end)
         if request.modality is not None:
             pages = pages.where(F.col("modalidade") == request.modality)
-        return pages
+        return pages if done is None else pages.join(done, "scan_id", "left_anti")
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Fetches a request from the live API on the executors and lands every response.
+    """Pages through an endpoint on the executors, and lands every response.
+
+    `parameters` go into every request beside the window, the method and the page. The window is
+    split into one scan per day, unless `split_by_day` is off. A scan that fails is made again
+    whole, `retries` times, `retry_delay` seconds apart. One that has not ended after `max_pages`
+    raises an error. Responses are written as they come, so no later action repeats a request.
 
-    The window is split into one scan per day, unless `split_by_day` is off. A first page tells how
-    many follow, and those are dealt out over `connections` tasks, so one long scan is as parallel
-    as many short ones. A scan that fails is fetched again whole, `retries` times, `retry_delay`
-    seconds apart. Responses are written as they come, so no later action repeats a request.
+    With `read_ahead`, the pages that a first page announces are requested side by side, so one long
+    scan is as parallel as many short ones. Without it, no page is requested after a bad one.
     """
 
     base_url: str
     landing: PageLanding
     endpoint: str = ENDPOINT
+    parameters: Mapping[str, object] = field(default_factory=dict)
     timeout: float = web.DEFAULT_TIMEOUT
     retries: int = 2
-    retry_delay: float = 60.0
-    connections: int = 8
+    retry_delay: float = DEFAULT_RETRY_DELAY
     split_by_day: bool = True
+    read_ahead: bool = True
     max_pages: int = _PAGES_PER_ATTEMPT - 1
-    send: web.Send = web.send
+    channel: Channel = field(default_factory=LiveChannel)
 
     def __post_init__(self) -> None:
         web.require_url(self.base_url)
-        require_count("connections", self.connections, at_least=1)
+        if taken := set(self.parameters) & set(PARAMETER_NAMES.values()):
+            raise ValueError(f"the request itself sets {sorted(taken)}")
+        if self.timeout <= 0 or self.retry_delay < 0:
+            raise ValueError("the time-out must be positive and the retry delay not negative")
         if self.retries not in range(_ATTEMPTS_PER_SCAN - 1):
             raise ValueError(f"retries must be from 0 to {_ATTEMPTS_PER_SCAN - 2}")
         if self.max_pages not in range(1, _PAGES_PER_ATTEMPT):
             raise ValueError(f"max_pages must be from 1 to {_PAGES_PER_ATTEMPT - 1}")
 
-    def fetch(self, request: Request) -> DataFrame:
-        scans = self._scans(request)
-        attempts = [self._walk(scans, attempt=1)]
-        for attempt in range(2, self.retries + 2):
-            outcomes = scan_outcomes(walk_scans(attempts[-1]))
-            failed = materialize(outcomes.where(F.col("outcome") == "failed").select(*_SCAN))
-            if failed.isEmpty():
-                break
-            sleep(self.retry_delay)
-            attempts.append(self._walk(failed, attempt))
-        return self.landing.land(reduce(DataFrame.union, attempts))
-
-    def _scans(self, request: Request) -> DataFrame:
+    def fetch(self, request: Request, done: DataFrame | None = None) -> DataFrame:
+        scans = self.scans(request)
+        scans = scans if done is None else scans.join(done, SCAN_WINDOW, "left_anti")
+        with self.responses(scans) as (responses, _):
+            return self.landing.land(responses)
+
+    def scans(self, request: Request) -> DataFrame:
+        """The scans that a request comes to, as the landing's next run."""
         if None in (request.start, request.end, request.modality):
             raise ValueError("the live API needs a window and a modality")
         start = compact_date(request.start)
@@ -119,57 +135,83 @@ class HttpTransport:
             F.lit(request.modality).alias("modalidade"),
         )
 
-    def _walk(self, scans: DataFrame, attempt: int) -> DataFrame:
+    @contextmanager
+    def responses(self, scans: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Make the scans. Gives every response with its `url`, and the scans that failed."""
+        with staging() as stage:
+            waves, failed = [], stage(scans.select(*SCAN))
+            for attempt in range(1, self.retries + 2):
+                if attempt > 1:
+                    sleep(self.retry_delay)
+                answered, judged = zip(*self._waves(failed, attempt, stage))
+                waves += answered
+                outcomes = scan_outcomes(walk_judged(reduce(DataFrame.union, judged)))
+                failed = stage(outcomes.where(F.col("outcome") == "failed").select(*SCAN))
+                if failed.isEmpty():
+                    break
+            yield reduce(DataFrame.union, waves), failed
+
+    def _waves(
+        self, scans: DataFrame, attempt: int, stage: Stage
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
         """One attempt at each scan, wave after wave, until it meets a last or a bad page."""
-        waves = []
-        wanted = scans.withColumn("pagina", F.lit(1))
-        while not wanted.isEmpty():
-            waves.append(materialize(self._request(wanted, attempt)))
-            wanted = materialize(self._pages_announced(waves[-1]))
-        return reduce(DataFrame.union, waves)
-
-    def _request(self, wanted: DataFrame, attempt: int) -> DataFrame:
-        attempt_id = F.col("scan_id") * _ATTEMPTS_PER_SCAN + attempt
-        query = F.format_string(QUERY, "data_inicial", "data_final", "modalidade", "pagina")
-        requests = wanted.withColumns(
-            {
-                "attempt": F.lit(attempt),
-                "page_id": attempt_id * _PAGES_PER_ATTEMPT + F.col("pagina"),
-                "url": F.concat(F.lit(self.base_url.rstrip("/") + self.endpoint), query),
-            }
-        )
-        get = partial(self.send, timeout=self.timeout)
-        return requests.repartition(self.connections, "page_id").mapInPandas(
-            lambda batches: _responses(batches, get), API_PAGES
-        )
-
-    def _pages_announced(self, wave: DataFrame) -> DataFrame:
-        """The next pages of the scans that have neither ended nor failed in a wave."""
-        unfinished = (
-            judge_pages(wave)
-            .groupBy(*_SCAN)
-            .agg(
-                F.bool_or(F.col("problem").isNotNull() | F.col("is_last")).alias("ended"),
-                F.max("pagina").alias("reached"),
-                F.max_by("pages_left", "pagina").alias("pages_left"),
-            )
-            .where(~F.col("ended"))
-        )
-        ahead = F.least(F.greatest("pages_left", F.lit(1)), F.lit(_READ_AHEAD)).cast("int")
-        following = F.sequence(F.col("reached") + 1, F.col("reached") + ahead)
-        announced = unfinished.select(*_SCAN, F.explode(following).alias("pagina"))
-        return announced.where(F.col("pagina") <= self.max_pages)
-
-
-def _responses(
-    batches: Iterator[pd.DataFrame], get: Callable[[str], tuple[int, str]]
-) -> Iterator[pd.DataFrame]:
-    """Request each row's URL. A request that gets no answer has neither status nor body."""
-    for batch in batches:
-        for page in batch.to_dict("records"):
-            try:
-                page["http_status"], page["body"] = get(page.pop("url"))
-            except web.NO_ANSWER:
-                page["http_status"] = page["body"] = None
-            page["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
-            yield pd.DataFrame([page])
+        address = self.base_url.rstrip("/") + self.endpoint
+        walk = partial(_walk, address, dict(self.parameters), self.timeout)
+        last_page = F.col("first_page") if self.read_ahead else F.lit(self.max_pages)
+        wanted = scans.withColumn("first_page", F.lit(1))
+        while True:
+            stretches = wanted.withColumns({"last_page": last_page, "attempt": F.lit(attempt)})
+            answered = stage(self.channel.exchange(stretches, walk))
+            judged = stage(judge_pages(answered))
+            yield answered, judged
+            unfinished = _unfinished(judged)
+            furthest = unfinished.agg(F.max("reached")).first()[0]
+            if furthest is None:
+                return
+            if furthest >= self.max_pages:
+                raise ValueError(f"a scan has not ended within max_pages={self.max_pages}")
+            announced = F.least("pages_left", F.lit(_READ_AHEAD if self.read_ahead else 1))
+            end = F.least(F.col("reached") + F.greatest(announced, F.lit(1)), F.lit(self.max_pages))
+            following = F.sequence(F.col("reached") + 1, end.cast("int"))
+            wanted = unfinished.select(*SCAN, F.explode(following).alias("first_page"))
+
+
+def _unfinished(judged: DataFrame) -> DataFrame:
+    """The scans that have neither ended nor failed in a wave."""
+    scans = judged.groupBy(*SCAN).agg(
+        F.bool_or(F.col("problem").isNotNull() | F.col("is_last")).alias("ended"),
+        F.max("pagina").alias("reached"),
+        F.max_by("pages_left", "pagina").alias("pages_left"),
+    )
+    return scans.where(~F.col("ended"))
+
+
+def _walk(
+    address: str, parameters: dict, timeout: float, stretch: dict, get: Get
+) -> Iterator[dict]:
+    """A request that gets no answer has neither status nor body."""
+    attempt_id = stretch["scan_id"] * _ATTEMPTS_PER_SCAN + stretch["attempt"]
+    for number in range(stretch["first_page"], stretch["last_page"] + 1):
+        page_id = (attempt_id * _PAGES_PER_ATTEMPT + number) % 2**63
+        page = stretch | {"pagina": number, "page_id": page_id}
+        query = parameters | {name: page[column] for column, name in PARAMETER_NAMES.items()}
+        page["url"] = f"{address}?{urlencode(sorted(query.items()), doseq=True)}"
+        try:
+            page["http_status"], page["body"] = get(page["url"], number, timeout)
+        except web.NO_ANSWER:
+            page["http_status"] = page["body"] = None
+        yield page | {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+        if number < stretch["last_page"] and not _announces_more(page["http_status"], page["body"]):
+            return
+
+
+def _announces_more(status: int | None, body: str | None) -> bool:
+    """Whether to ask for the next page. What the scan came to is judged in `operators.pages`."""
+    try:
+        page = json.loads(body or "{}", parse_constant=int)
+    except (ValueError, RecursionError):
+        return False
+    if status is None or status >= 400 or not isinstance(page, dict):
+        return False
+    pages_left = page.get("paginasRestantes")
+    return isinstance(page.get("data"), list | None) and type(pages_left) is int and pages_left != 0

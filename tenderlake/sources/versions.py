@@ -28,6 +28,11 @@ def run_tag(run: str | None) -> str:
     return run
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One committed write."""
@@ -51,7 +56,11 @@ class VersionedFolder:
 
     def latest(self, tag: str | None = None) -> Version | None:
         """The newest committed version, of one run if a tag is given."""
-        return max((each for each in self.versions() if tag in (None, each.tag)), default=None)
+        named = self.folder.names(f"[0-9]*-{tag or '*'}")
+        for name in sorted(named, key=self._version, reverse=True):
+            if tag in (None, self._version(name).tag) and self.folder.has(f"{name}/{MARKER}"):
+                return self._version(name)
+        return None
 
     def publish(self, write: Callable[[str], None], tag: str | None = None) -> Version:
         """Let `write` fill a new version's path, then commit it."""
@@ -62,7 +71,7 @@ class VersionedFolder:
 
     def commit(self, name: str) -> None:
         """Make a fully written version visible."""
-        self.folder.touch(f"{name}/{MARKER}")
+        self.folder.write_text(f"{name}/{MARKER}")
 
     def save(
         self, rows: DataFrame, tag: str | None = None, partition_by: str | None = None
@@ -94,10 +103,42 @@ class VersionedFolder:
         """The rows of the given versions, of which there may be none."""
         paths = [version.path for version in versions]
         if not paths:
-            nothing = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
-            return nothing.select("row.*").limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _version(self, name: str) -> Version:
         number, _, tag = name.partition("-")
         return Version(int(number), tag, self.folder.child(name))
+
+
+class BatchLog:
+    """The output of a stream, in one folder per micro-batch.
+
+    Writing a batch neither lists nor reads the folders of the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = schema
+
+    def save(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Commit a batch's rows and return them as written. A replay only reads them."""
+        if self._batch(batch_id).latest() is None:
+            self._batch(batch_id).save(rows.select(*self.schema.names))
+        return self.read([batch_id])
+
+    def batch_ids(self) -> list[int]:
+        """The committed batches, oldest first."""
+        started = sorted(map(int, self.folder.names("[0-9]*")))
+        # Batches follow each other, so only the last can be unfinished.
+        return started[:-1] if started and self._batch(started[-1]).latest() is None else started
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The committed rows of some batches, or of all."""
+        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
+        versions = filter(None, (self._batch(batch_id).latest() for batch_id in batch_ids))
+        return VersionedFolder(self.spark, self.folder.path).read_versions(versions, self.schema)
+
+    def _batch(self, batch_id: int) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.folder.path, f"{batch_id:08d}")

@@ -1,21 +1,33 @@
 """Watching the source, the text model, and the time from a notice's arrival to its label."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from tenderlake.arguments import DEFAULT_CALLS_PER_SECOND
-from tenderlake.functions.dates import plus_days, seconds_between
+from tenderlake.functions.dates import moment_literal, plus_days, seconds_between
 from tenderlake.functions.segments import SEGMENTS, segments_in
-from tenderlake.operators.joins import stack, with_group_totals
-from tenderlake.operators.keys import keyed
+from tenderlake.operators.keys import keyed, last_arrivals
 from tenderlake.operators.pages import judge_pages
 from tenderlake.schema import KEY
-from tenderlake.sources.tables import KeyedTable
-from tenderlake.sources.versions import VersionedFolder
-from tenderlake.sources.workspace import staged
-from tenderlake.streaming.job import StreamJob, for_each_batch, keep_current, once_per_key
+from tenderlake.sources.versions import BatchLog
+from tenderlake.streaming.job import (
+    StreamJob,
+    first_nearby,
+    for_each_batch,
+    keep_current,
+    log_batches,
+    once_per_key,
+)
+
+# In the state, times are microseconds since this moment, and `_NEVER` is later than all of them.
+_EPOCH = datetime(1970, 1, 1)
+_NEVER = 2**62
 
 
 def watch_fetches(pages: DataFrame, output: str) -> StreamJob:
@@ -68,35 +80,67 @@ def watch_model(
     return keep_current(counts, ["window_start"], output)
 
 
-def _waits(events: DataFrame) -> DataFrame:
-    first = F.col("first_received_at")
-    in_time = F.when(F.col("called_at").between(first, plus_days(first, 1)), F.col("called_at"))
-    return (
-        with_group_totals(events, KEY, "called_at", first_received_at=F.min("received_at"))
-        .where(first.isNotNull())
-        .groupBy(KEY, first)
-        .agg(F.min(in_time).alias("labelled_at"))
-        .withColumn("wait_seconds", seconds_between(first, F.col("labelled_at")).cast("bigint"))
-    )
-
-
 def track_time_to_label(records: DataFrame, calls: DataFrame, output: str) -> StreamJob:
     """Per notice, its first arrival and the first successful call within a day of it.
 
     A reply may be read before its notice, and an earlier arrival may turn up later and move the
-    whole day, so a stream-to-stream join could never emit a final row. Instead both streams are
-    logged, and the row of each key that a batch touches is worked out again from the log.
+    whole day, so a stream-to-stream join could never emit a final row. Instead the state store
+    holds each key's times, a batch appends the rows that it changes, and a key's last row counts.
     """
-    spark = records.sparkSession
-    answered = keyed(calls.where(F.col("reply").isNotNull()), "called_at")
-    events = stack(keyed(records, "received_at"), answered)
-    log = VersionedFolder(spark, output, "events")
-    waits = KeyedTable(spark, f"{output}/waits", [KEY], _waits(events).schema)
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        reduced = batch.groupBy(KEY, "called_at").agg(F.min("received_at").alias("received_at"))
-        logged = log.save_once(lambda: reduced, tag)
-        with staged(logged.select(KEY).distinct()) as touched:
-            waits.upsert(_waits(log.read_all(events.schema).join(touched, KEY, "left_semi")), tag)
-
-    return for_each_batch(events, handle, output, waits.read)
+    epoch, never = moment_literal(_EPOCH), F.lit(_NEVER)
+
+    def micros(name: str) -> Column:
+        return (seconds_between(epoch, F.col(name)) * 10**6).cast("long")
+
+    def moment(name: str) -> Column:
+        return F.when(F.col(name) != never, epoch + F.expr("INTERVAL 1 MICROSECOND") * F.col(name))
+
+    answered = calls.where(F.col("reply").isNotNull())
+    events = keyed(records, micros("received_at").alias("received"), never.alias("called")).union(
+        keyed(answered, never, micros("called_at"))
+    )
+    changes = (
+        first_nearby(events, [KEY, "called"], "received")
+        .groupBy(KEY)
+        .applyInPandasWithState(
+            _next_call,
+            f"{KEY} string, received long, called long",
+            "received long, calls array<long>",
+            "update",
+            "NoTimeout",
+        )
+    )
+
+    def waits(changed: DataFrame, batch_id: int) -> DataFrame:
+        first = moment("received")
+        labelled = F.when(moment("called") <= plus_days(first, 1), moment("called"))
+        return changed.select(
+            KEY,
+            first.alias("first_received_at"),
+            labelled.alias("labelled_at"),
+            seconds_between(first, labelled).cast("bigint").alias("wait_seconds"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+
+    log = BatchLog(records.sparkSession, f"{output}/waits", waits(changes, 0).schema)
+    return for_each_batch(
+        changes,
+        log_batches(log, waits),
+        output,
+        lambda: last_arrivals(log.read(), arrival=["batch_id"]).drop("batch_id"),
+    )
+
+
+def _next_call(
+    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The first arrival only moves earlier, so only the first call after it need be kept."""
+    received, calls = state.getOption or (_NEVER, [_NEVER])
+    before = received, calls[-1]
+    for frame in frames:
+        received = min(received, *frame["received"].tolist())
+        calls = sorted({*calls, *frame["called"].tolist()})
+        del calls[bisect_left(calls, received) + 1 :]
+    state.update((received, calls))
+    if received != _NEVER and (received, calls[-1]) != before:
+        yield pd.DataFrame([(*key, received, calls[-1])], columns=[KEY, "received", "called"])

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.arguments import require_count
-from tenderlake.plans.ingest import load_pages
+from tenderlake.fieldmap import FieldMap
+from tenderlake.plans.ingest import USUAL_FIELDS, load_pages
 from tenderlake.sources.landing import PageLanding
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.versions import VersionedFolder
 from tenderlake.streaming.job import StreamJob, for_each_batch
 
 
-def ingest_stream(pages: DataFrame, table: NoticeTable, output: str) -> StreamJob:
+def ingest_stream(
+    pages: DataFrame, table: NoticeTable, output: str, field_map: FieldMap = USUAL_FIELDS
+) -> StreamJob:
     """Upsert each batch of pages into the table, and report its scans under `output`.
 
     Runs must arrive whole and in order, as `PageLanding` delivers them. An upsert is idempotent,
@@ -19,10 +22,13 @@ def ingest_stream(pages: DataFrame, table: NoticeTable, output: str) -> StreamJo
     checked once, here, and not for every batch.
     """
     reports = VersionedFolder(table.spark, output, "scans")
+    table.widen(field_map.table_schema())
     table.require_unique_keys()
-    return for_each_batch(
-        pages, lambda batch, tag: load_pages(batch, table, reports, tag), output, table.read
-    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        load_pages(batch, table, reports, f"batch{batch_id}", field_map)
+
+    return for_each_batch(pages, handle, output, table.read)
 
 
 def replay_archive(

@@ -5,13 +5,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tenderlake.sources.files import Folder
 from tenderlake.sources.tables import KeyedTable
+from tenderlake.sources.versions import BatchLog
+from tenderlake.sources.workspace import staged
 
 # State that is never evicted outgrows the heap, so it goes to RocksDB unless the session has made
 # its own choice.
@@ -67,38 +69,59 @@ class StreamJob:
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], object],
+    handle: Callable[[DataFrame, int], object],
     output: str,
     result: Callable[[], DataFrame],
 ) -> StreamJob:
     """A job that hands each batch's new or changed rows to `handle`.
 
-    A batch may be replayed after a stop. It then comes with the same tag.
+    A batch may be replayed after a stop. It then comes with the same id.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: handle(batch, f"batch{batch_id}")
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return StreamJob(stream.sparkSession, writer, output, result)
 
 
+def log_batches(
+    log: BatchLog, rows_for: Callable[[DataFrame, int], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A handler that saves `rows_for(batch, batch_id)`, once."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The stream's state advances only if the batch is computed, so a replay is staged as well.
+        with staged(batch) as rows:
+            log.save(batch_id, rows_for(rows, batch_id))
+
+    return handle
+
+
 def keep_current(totals: DataFrame, keys: Sequence[str], output: str) -> StreamJob:
-    """A job that keeps a table of a streaming aggregate, writing only the groups that change."""
-    table = KeyedTable(totals.sparkSession, f"{output}/totals", keys, totals.schema)
-    return for_each_batch(totals, table.upsert, output, table.read)
+    """A job that keeps a table of a streaming aggregate whose first key is a date or a time."""
+    table = KeyedTable(totals.sparkSession, f"{output}/totals", keys, totals.schema, keys[0])
+    return for_each_batch(
+        totals, lambda batch, batch_id: table.upsert(batch, f"batch{batch_id}"), output, table.read
+    )
 
 
-def once_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key over the whole life of a stream.
+def first_nearby(
+    stream: DataFrame, keys: Sequence[str], by: str, direction: str = "ascending"
+) -> DataFrame:
+    """Of the rows with equal keys in one Arrow batch, only the first in the order of a column.
 
-    Streaming de-duplication shuffles every row, so a flood of copies would land on one task.
-    Copies are therefore first dropped within each Arrow batch, where they are read.
+    Stateful operators shuffle every row, so a flood of one key would land on one task. This thins
+    the flood where it is read.
     """
     keys = list(keys)
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+            order = pc.array_sort_indices(batch[by], direction)
+            numbered = pa.table(batch.select(keys).take(order)).append_column("row", order)
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "first")])
+            yield batch.take(firsts["row_first"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema)
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(keys)
+
+def once_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key over the whole life of a stream."""
+    return first_nearby(stream, keys, keys[0]).dropDuplicates(list(keys))

@@ -10,13 +10,12 @@ from tenderlake.arguments import DEFAULT_ALERT_DAYS, require_count
 from tenderlake.functions.dates import plus_days, second_text
 from tenderlake.models.labeller import Labeller, require_labeller
 from tenderlake.operators.joins import stack
-from tenderlake.operators.keys import first_arrivals, keyed
+from tenderlake.operators.keys import keyed
 from tenderlake.operators.normalize import project
 from tenderlake.plans.alerts import ALERT_FIELDS
 from tenderlake.schema import DEADLINE, KEY, LABEL, TEXT, struct_of
-from tenderlake.sources.versions import VersionedFolder
-from tenderlake.sources.workspace import staged
-from tenderlake.streaming.job import StreamJob, for_each_batch, once_per_key
+from tenderlake.sources.versions import BatchLog
+from tenderlake.streaming.job import StreamJob, for_each_batch, log_batches, once_per_key
 
 _OUTCOMES = struct_of(
     numero_controle=StringType(),
@@ -33,23 +32,23 @@ def _on_first_sight(
     schema: StructType,
     output: str,
 ) -> StreamJob:
-    """Append `act(first records of keys not yet in the output, their stored notices)` per batch.
+    """Append `act(first records of keys never seen before, their stored notices)` per batch.
 
-    The output is the job's state. Unlike streaming de-duplication, which keeps any one row of a
-    batch, this keeps the lowest `record_id`. Both lookups are narrowed to the batch's keys first,
-    so neither the table nor the output is shuffled while batches are small.
+    The state store holds the keys. One is new while the first and the last batch that it came in
+    are the same. Unlike streaming de-duplication, which keeps any one row of a batch, this keeps
+    the lowest `record_id`, and it combines a hot key before the shuffle.
     """
-    log = VersionedFolder(records.sparkSession, output, "rows")
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        if log.latest(tag):
-            return
-        with staged(first_arrivals(batch)) as firsts:
-            seen = log.read_all(schema).join(firsts, KEY, "left_semi")
-            held = stored.join(firsts, KEY, "left_semi")
-            log.save(act(firsts.join(seen, KEY, "left_anti"), held).select(*schema.names), tag)
-
-    return for_each_batch(records, handle, output, lambda: log.read_all(schema))
+    log = BatchLog(records.sparkSession, f"{output}/rows", schema)
+    record = F.struct("record_id", *(name for name in records.columns if name != "record_id"))
+    firsts = (
+        records.withColumn("batch", F.current_timestamp())
+        .groupBy(KEY)
+        .agg(F.min(record).alias("record"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .select("record.*")
+    )
+    handle = log_batches(log, lambda new, _: act(new, stored.join(new, KEY, "left_semi")))
+    return for_each_batch(firsts, handle, output, log.read)
 
 
 def announce_new_notices(records: DataFrame, stored: DataFrame, output: str) -> StreamJob:

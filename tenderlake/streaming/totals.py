@@ -1,18 +1,30 @@
 """Running figures over a stream of normalised records."""
 
+import math
+from collections.abc import Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from tenderlake.functions.dates import day_of
-from tenderlake.functions.numbers import total
 from tenderlake.functions.predicates import is_open
 from tenderlake.operators.keys import keyed
 from tenderlake.schema import ESTIMATE, KEY, METHOD, PUBLISHED, STATE
-from tenderlake.sources.tables import KeyedTable
-from tenderlake.sources.workspace import staged
-from tenderlake.streaming.job import StreamJob, for_each_batch, keep_current, once_per_key
+from tenderlake.sources.versions import BatchLog
+from tenderlake.streaming.job import (
+    StreamJob,
+    first_nearby,
+    for_each_batch,
+    keep_current,
+    log_batches,
+    once_per_key,
+)
+
+_STANDING = "record_id long, is_open boolean, uf_sigla string, amount double"
+_DIFFERENCE = "uf_sigla string, exponent int, notices long, mantissa long"
 
 
 def count_publications(records: DataFrame, output: str, window_days: int = 1) -> StreamJob:
@@ -45,31 +57,61 @@ def count_publications(records: DataFrame, output: str, window_days: int = 1) ->
 def track_open_totals(records: DataFrame, as_of: datetime, output: str) -> StreamJob:
     """The number and value of open notices per state, following each notice's latest record.
 
-    The stream's state picks the latest record per key. Keys that a batch touches replace their row
-    in a table of just the open notices, and the totals are added up afresh from that table. Taking
-    amounts back by subtraction would let floating-point error build up instead.
+    The state store holds what each notice last contributed, and a batch emits only the differences.
+    Amounts are added as whole mantissas per binary exponent, so taking one back leaves no error.
     """
-    spark = records.sparkSession
-    standing = F.struct("record_id", is_open(as_of).alias("is_open"), F.col(STATE), ESTIMATE)
-    latest = (
-        keyed(records, standing.alias("standing"))
+    standing = keyed(
+        records,
+        "record_id",
+        is_open(as_of).eqNullSafe(True).alias("is_open"),
+        STATE,
+        F.coalesce(ESTIMATE, F.lit(0.0)).alias("amount"),
+    )
+    differences = (
+        first_nearby(standing, [KEY], "record_id", "descending")
         .groupBy(KEY)
-        .agg(F.max("standing").alias("standing"))
-        .select(KEY, "standing.*")
+        .applyInPandasWithState(_differences, _DIFFERENCE, _STANDING, "update", "NoTimeout")
     )
+    spark = records.sparkSession
+    sums = BatchLog(spark, f"{output}/sums", _add_up(differences).schema)
+    totals = BatchLog(spark, f"{output}/totals", _per_state(sums.read([])).schema)
+    add = log_batches(sums, lambda batch, batch_id: _add_up(batch.union(sums.read([batch_id - 1]))))
 
-    def per_state(notices: DataFrame) -> DataFrame:
-        return notices.groupBy("uf_sigla").agg(
-            F.count("*").alias("open_notices"), total(ESTIMATE).alias("estimated_total")
-        )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add(batch, batch_id)
+        totals.save(batch_id, _per_state(sums.read([batch_id])))
+
+    return for_each_batch(differences, handle, output, lambda: totals.read(totals.batch_ids()[-1:]))
 
-    open_notices = KeyedTable(spark, f"{output}/open_notices", [KEY], latest.schema)
-    totals = KeyedTable(spark, f"{output}/totals", ["uf_sigla"], per_state(latest).schema)
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        with staged(batch) as changed:
-            untouched = open_notices.read().join(changed, KEY, "left_anti")
-            still_open = open_notices.replace(untouched.unionByName(changed.where("is_open")), tag)
-        totals.replace(per_state(still_open), tag)
+def _differences(
+    _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    names = ("record_id", "is_open", "uf_sigla", "amount")
+    rows = (row for frame in frames for row in zip(*(frame[name].tolist() for name in names)))
+    latest, held = max(rows, key=lambda row: row[0]), state.getOption
+    if held is not None and latest[0] <= held[0]:
+        return
+    state.update(latest)
+    changes = []
+    for sign, standing in ((-1, held), (1, latest)):
+        if standing is not None and standing[1]:
+            fraction, exponent = math.frexp(standing[3])
+            changes.append((standing[2], exponent - 53, sign, sign * int(fraction * 2**53)))
+    if changes:
+        yield pd.DataFrame(changes, columns=["uf_sigla", "exponent", "notices", "mantissa"])
 
-    return for_each_batch(latest, handle, output, totals.read)
+
+def _add_up(differences: DataFrame) -> DataFrame:
+    sums = differences.groupBy("uf_sigla", "exponent").agg(
+        F.sum("notices").alias("notices"),
+        F.sum(F.col("mantissa").cast("decimal(38,0)")).alias("mantissa"),
+    )
+    return sums.where(F.col("notices") > 0)
+
+
+def _per_state(sums: DataFrame) -> DataFrame:
+    amount = F.col("mantissa").cast("double") * F.pow(2, "exponent")
+    return sums.groupBy("uf_sigla").agg(
+        F.sum("notices").alias("open_notices"), F.sum(amount).alias("estimated_total")
+    )

@@ -55,14 +55,14 @@ def test_bad_arguments_are_refused_before_any_write(table, tmp_path, output):
     assert not table.runs() and not Path(output).exists()
 
 
-@pytest.mark.parametrize("notices_per_commit", [0, 3])
+@pytest.mark.parametrize("notices_per_step", [0, 3])
 def test_the_backlog_retries_and_never_asks_again_after_a_stop(
-    table, tmp_path, output, notices_per_commit
+    table, tmp_path, output, notices_per_step
 ):
     model = CountingModel(tmp_path)
 
     def job(target):
-        return work_off_backlog(target, model.labeller, output, notices_per_commit, "april")
+        return work_off_backlog(target, model.labeller, output, notices_per_step, "april")
 
     assert rehearse_stops(job, table)
     assert rows_of(job(table).answers, "numero_controle", "outcome", "calls_made") == [
@@ -86,7 +86,7 @@ def test_a_new_backlog_run_takes_up_the_answers_of_a_stopped_one(table, tmp_path
 
 def test_keyless_rows_get_the_label_of_their_own_text(spark, tmp_path, output):
     seed = stored(spark, notice(None, FOOD), notice(None, FOOD, BUILDING), notice(None, HEALTH))
-    table = NoticeTable(spark, str(tmp_path / "notices"), seed, keyless_repeats=True)
+    table = NoticeTable(spark, str(tmp_path / "notices"), seed)
     for _ in range(2):
         categorize(table, CountingModel(tmp_path).labeller, output, limit=1)
     assert labels(table) == [FOOD, BUILDING, HEALTH]
@@ -109,3 +109,16 @@ def test_written_back_replies_set_labels_and_nothing_else(spark, table):
         write_back_replies(table, log)
         assert labels(table) == ["Outros", None, None, None, None, HEALTH]
     assert rows_of(table.read(), *NOTICE_COLUMNS) == fields
+
+
+def test_the_backlog_is_listed_once_however_many_steps_it_takes(
+    table, tmp_path, output, monkeypatch
+):
+    reads, read = [], table.read
+    monkeypatch.setattr(table, "read", lambda: reads.append("table") or read())
+    work_off_backlog(
+        table, CountingModel(tmp_path).labeller, output, 1, "april", steps_per_commit=3
+    )
+    assert table.runs() == ["april.backlog3", "april.backlog4"]
+    assert len(reads) == 1 + len(table.runs())
+    assert labels(table) == [FOOD, None, HEALTH, FOOD, None, BUILDING]

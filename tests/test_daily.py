@@ -125,3 +125,24 @@ def test_the_digest_has_a_folder_per_segment_and_is_never_doubled(spark, tmp_pat
     ]
     folders = Path(VersionedFolder(spark, output, "digest").require().path).glob("segment=*")
     assert {each.name for each in folders} == {"segment=saude-e-bem-estar", "segment=unlabelled"}
+
+
+def test_a_rerun_fetches_failed_scans_and_honours_new_arguments(spark, tmp_path, output):
+    table, model = NoticeTable(spark, f"{output}/notices"), CountingModel(tmp_path)
+    fine = page(body(sent("A")))
+    late = page(body(sent("B", HEALTH, dataEncerramentoProposta="2026-04-30")), scan_id=2)
+
+    def flow(second_page, alert_days):
+        transport = RecordedTransport(pages(spark, fine, second_page))
+        report = run_daily(
+            transport, table, model.labeller, output, as_of=NOW, alert_days=alert_days
+        )
+        counts = rows_of(
+            report.summary, "processed_records_count", "total_alertas", "categorizados"
+        )
+        return report.load.failed_scans.count(), *counts[0]
+
+    assert flow(late | {"http_status": 502}, 7) == (1, 1, 0, 0)
+    assert flow(late, 7) == (0, 2, 0, 1)
+    assert flow(late, 30) == (0, 2, 1, 1)
+    assert model.prompts == [HEALTH]

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from tenderlake.arguments import Request
+from tenderlake.fieldmap import FieldMap
 from tenderlake.plans.drill import rehearse_stops
 from tenderlake.plans.ingest import backfill, ingest, merge_records, restore
 from tenderlake.sources.tables import DuplicateKeyError, NoticeTable
@@ -64,8 +65,9 @@ def test_an_empty_run_changes_nothing_and_is_not_fetched_again(spark, table, out
     assert contents(table.read()) == before
 
 
-def test_every_load_refuses_a_repeated_key_before_it_writes(spark, tmp_path, output):
-    seed = stored(spark, notice("A"), notice("A"))
+@pytest.mark.parametrize("key", ["A", None])
+def test_every_load_refuses_a_repeated_key_before_it_writes(spark, tmp_path, output, key):
+    seed = stored(spark, notice(key), notice(key))
     table = NoticeTable(spark, str(tmp_path / "notices"), seed)
     responses, records = pages(spark, page(body(sent("B")))), raw(spark, record("B"))
     for load in (
@@ -138,3 +140,62 @@ def test_a_stopped_backfill_neither_loses_nor_repeats_a_run(spark, table, output
         ("C", "5", None),
         ("Z", "other", None),
     ]
+
+
+def test_renamed_fields_are_reported_until_the_map_names_them(spark, tmp_path, output, caplog):
+    renamed = [
+        {"chave": f"K{n}", "publicadoEm": "2026-04-06", "objetoCompra": "x"} for n in range(10)
+    ]
+    transport = RecordedTransport(pages(spark, page(body(*renamed))))
+    table = NoticeTable(spark, str(tmp_path / "usual"))
+    keyless, unseen = ingest(transport, Request(), table, output).gaps.first()
+    assert keyless == 10 and "numeroControle" in unseen and "objetoCompra" not in unseen
+    assert "10 records had no key" in caplog.text
+
+    field_map = FieldMap.with_changes(
+        {"numero_controle": "chave", "data_publicacao": "publicadoEm"}
+    )
+    table = NoticeTable(spark, str(tmp_path / "mapped"))
+    assert ingest(transport, Request(), table, output, field_map=field_map).gaps.first()[0] == 0
+    assert table.published_on([NOW.date()]).count() == 10
+
+
+def test_added_fields_widen_the_table_and_outlast_later_jobs(spark, table, output):
+    added = {
+        "unidade_orgao.rural": {"source": "unidadeOrgao.rural", "kind": "flag"},
+        "codes": {"source": "funds[].code", "kind": "integer"},
+    }
+    funds = [{"code": 2}, {"code": " 1"}, {}, None, 7, {"code": 2}, {"code": 1.0}, {"code": "x"}]
+    quoted = sent("B", funds='[{"code":1}]')
+    notices = sent("A", funds=funds, unidadeOrgao={"rural": "TRUE"}), quoted
+    transport = RecordedTransport(pages(spark, page(body(*notices))))
+    ingest(transport, Request(), table, output, field_map=FieldMap.with_changes(added))
+
+    reopened = NoticeTable(spark, table.commits.folder.path)
+    merge_records(raw(spark, record("C")), reopened)
+    ingest(RecordedTransport(pages(spark, page(body(sent("D"))))), Request(), reopened, output)
+    assert rows_of(reopened.read(), "numero_controle", "unidade_orgao.rural", "codes") == [
+        ("A", True, "2,1,2"),
+        *((key, None, None) for key in "BCDZ"),
+    ]
+    clashing = FieldMap.with_changes({"codes": {"source": "code", "kind": "integer"}})
+    with pytest.raises(ValueError, match="stored as string"):
+        ingest(transport, Request(), reopened, output, field_map=clashing)
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"unknown": "field"},
+        {"extra": {"source": "x", "kind": "colour"}},
+        {"numero_controle": ""},
+        {"numero_controle": "keys[].id"},
+        {"ano_compra": {"source": "anoCompra", "kind": "text"}},
+        {"segmento_mei": {"source": "x", "kind": "text"}},
+        {"processo.part": {"source": "x", "kind": "text"}},
+        {"processo": "unidadeOrgao"},
+    ],
+)
+def test_unusable_field_maps_are_refused(changes):
+    with pytest.raises(ValueError):
+        FieldMap.with_changes(changes)

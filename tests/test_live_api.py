@@ -10,8 +10,10 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from tenderlake.arguments import Request
+from tenderlake.plans.extract import extract
 from tenderlake.plans.ingest import ingest
 from tenderlake.sources import transports, web
+from tenderlake.sources.channels import LiveChannel
 from tenderlake.sources.landing import PageLanding
 from tenderlake.sources.transports import HttpTransport
 from tests.building import rows_of
@@ -32,14 +34,14 @@ def made_up_api(log: Path):
         left = {"1": 5 - number, "2": 2 - number, "4": int(number < 3), "5": 10**12}[day]
         return 200, json.dumps({"data": [{"numeroControle": url}], "paginasRestantes": left})
 
-    return send
+    return LiveChannel(send=send)
 
 
 def test_scans_are_paged_retried_and_landed_once(spark, tmp_path, monkeypatch):
     pauses, log = [], tmp_path / "requests"
     monkeypatch.setattr(transports, "sleep", pauses.append)
     landing = PageLanding(spark, str(tmp_path / "landing"))
-    transport = HttpTransport("https://api.example/base/", landing, send=made_up_api(log))
+    transport = HttpTransport("https://api.example/base/", landing, channel=made_up_api(log))
 
     report = ingest(transport, Request("20260401", "20260404", 6))
 
@@ -55,22 +57,57 @@ def test_scans_are_paged_retried_and_landed_once(spark, tmp_path, monkeypatch):
     assert len(requests) == landing.read().select("page_id").distinct().count() == 5 + 4 + 3 + 3
     assert min(requests) == (
         "30.0 https://api.example/base/v1/contratacoes/publicacao"
-        "?dataInicial=20260401&dataFinal=20260401&codigoModalidadeContratacao=6&pagina=1"
+        "?codigoModalidadeContratacao=6&dataFinal=20260401&dataInicial=20260401&pagina=1"
     )
 
 
-def test_an_unsplit_window_that_never_ends_fails_and_runs_are_numbered(spark, tmp_path):
-    landing = PageLanding(spark, str(tmp_path / "landing"))
-    options = {"retries": 0, "split_by_day": False, "max_pages": 4}
-    send = made_up_api(tmp_path / "requests")
-    transport = HttpTransport("https://api.example", landing, send=send, **options)
+@pytest.mark.parametrize("read_ahead", [True, False])
+def test_a_scan_that_outruns_the_page_limit_names_it(spark, tmp_path, output, read_ahead):
+    options = {
+        "max_pages": 4, "read_ahead": read_ahead, "channel": made_up_api(tmp_path / "requests")
+    }
+    transport = HttpTransport("https://api.example", PageLanding(spark, output), **options)
+    with pytest.raises(ValueError, match="max_pages=4"):
+        transport.fetch(Request("20260405", "20260405", 1))
+
+
+def test_an_unsplit_window_is_one_scan_and_runs_are_numbered(spark, tmp_path, output):
+    options = {"split_by_day": False, "channel": made_up_api(tmp_path / "requests")}
+    transport = HttpTransport("https://api.example", PageLanding(spark, output), **options)
     for run_id in (1, 2):
-        scans = ingest(transport, Request("20260405", "20260409", 1)).scans
-        assert rows_of(scans, "run_id", "data_inicial", "data_final", "failure") == [
-            (run_id, "20260405", "20260409", "missing_page")
+        scans = ingest(transport, Request("20260401", "20260409", 1)).scans
+        assert rows_of(scans, "run_id", "data_inicial", "data_final", "records") == [
+            (run_id, "20260401", "20260409", 5)
         ]
 
 
+def test_an_extract_logs_requests_and_a_rerun_repeats_only_failed_scans(spark, tmp_path, output):
+    log, request = tmp_path / "requests", Request("20260401", "20260402", 1)
+    transport = HttpTransport(
+        "https://api.example//",
+        PageLanding(spark, str(tmp_path / "landing")),
+        "/other",
+        {"uf": "São Tomé", "tamanhoPagina": 50},
+        timeout=5,
+        retries=0,
+        read_ahead=False,
+        channel=made_up_api(log),
+    )
+    first = extract(transport, transport.scans(request), output, "monday")
+    assert sorted(log.read_text().splitlines()) == [
+        f"5 {url}" for (url,) in rows_of(first.requests, "url")
+    ]
+    assert log.read_text().count("&tamanhoPagina=50&uf=S%C3%A3o+Tom%C3%A9\n") == 7
+    assert rows_of(
+        first.failed_scans, "data_final", "pagina", "http_status"
+    ) == [("20260402", 2, None)]
+    assert rows_of(first.requests, "run_failed") == [(True,)] * 7
+
+    second = extract(transport, transport.scans(request), output, "monday")
+    assert rows_of(second.requests, "scan_failed", "run_failed") == [(False, False)] * 7
+    assert len(log.read_text().splitlines()) == transport.landing.read().count() == 9
+
+
 def test_the_address_and_the_request_are_checked_first(spark, output):
     landing = PageLanding(spark, output)
     with pytest.raises(ValueError, match="not an HTTP address"):

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from tenderlake.operators.normalize import flatten, normalize, project
@@ -26,6 +28,10 @@ BAD_BODIES = [
     '{"paginasRestantes": "0"}',
     '{"paginasRestantes": 0.0}',
     '{"paginasRestantes": false}',
+    '{"paginasRestantes": 1e30}',
+    '{"data":[{"numeroControle":"A"}]},"paginasRestantes":3',
+    '{"data": []},{"data": []}',
+    '{"data": []}],"other":[{}',
 ]
 
 # Each scan's pages, and then its used attempt, pages read, records and failure.
@@ -44,6 +50,10 @@ SCANS = {
         [page(body(A, left=1)), page(body(B), 2, http_status=None), page(body(C), attempt=2)],
         (2, 1, 1, None),
     ),
+    "counter beyond 64 bits": (
+        [page(body(A, left=10**19)), page(body(left=10**50), 2), page(body(B), 3)],
+        (1, 3, 2, None),
+    ),
     "gap": ([page(body(A, left=2)), page(body(B), 3)], (None, 0, 0, "missing_page")),
     "gap beside a repeated page": (
         [page(body(A, left=2)), page(body(A, left=2)), page(body(B), 3)],
@@ -99,7 +109,7 @@ def test_a_scan_of_many_blocks_is_walked_and_numbered_as_one(spark):
 
 def test_elements_of_the_wrong_shape_keep_their_place_and_spoil_nothing(spark):
     odd_parent = sent("B", orgaoEntidade="none", unidadeOrgao={"ufSigla": "XA"})
-    elements = [5, A, None, [A], odd_parent, {"NumeroControle": "wrong case"}]
+    elements = [5, A, None, [A], odd_parent, {"NumeroControle": "wrong case"}, json.dumps(A)]
     records = page_records(pages(spark, page(body(*elements))))
     assert rows_of(records, "page_position", "numerocontrole", "unidadeorgao.ufsigla") == [
         (1, None, None),
@@ -108,6 +118,7 @@ def test_elements_of_the_wrong_shape_keep_their_place_and_spoil_nothing(spark):
         (4, None, None),
         (5, "B", "XA"),
         (6, None, None),
+        (7, None, None),
     ]
 
 

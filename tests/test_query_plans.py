@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.cli import named_queries
-from tenderlake.operators.merge import upserted_rows
+from tenderlake.learning import bayes
 from tenderlake.plans.alerts import find_alerts
+from tenderlake.plans.ingest import decoded_batch
 from tenderlake.queries import setup
 from tenderlake.sources.tables import NoticeTable
 from tests.building import NOW, notice, stored
@@ -68,17 +70,69 @@ def test_per_row_work_stays_in_the_jvm(plan_of, name):
     assert not re.search("Python|Pandas|Arrow", plan_of(name))
 
 
-def test_change_sets_are_laid_over_the_snapshot_without_shuffling_it(spark, output, explained):
+@pytest.fixture
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffled_columns(plan):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [set(re.findall(r"(\w+)#", each)) for each in inputs]
+
+
+def test_a_table_is_read_by_plain_scans_after_any_commits(
+    spark, output, explained, without_broadcasts
+):
     table = NoticeTable(spark, output)
-    table.replace(stored(spark, notice("A")))
-    table.upsert(stored(spark, notice("B")))
+    for key, month in [("A", "02"), ("B", "03"), ("A", "04")]:
+        table.upsert(stored(spark, notice(key, data_publicacao=f"2026-{month}-06")))
     plan = explained(find_alerts(table.read(), NOW).closing)
-    assert "BroadcastHashJoin LeftAnti" in plan
+    assert not re.search("Exchange|Join", plan)
     assert plan.count("GreaterThanOrEqual(data_encerramento_proposta") == 2
 
 
-def test_a_small_load_reads_only_keys_and_labels_of_the_table(spark, sample_tables, explained):
-    given = (spark, sample_tables)
-    plan = explained(upserted_rows(setup.stored(*given), setup.raw(*given), ["record_id"]))
+def test_days_and_nested_fields_reach_the_files_of_a_committed_table(plan_of):
+    plan = plan_of("store_scan")
+    assert re.search(r"PartitionFilters: \[month#\d+ IN \(2026-0[34],2026-0[34]\)", plan)
+    assert re.search(r"PushedFilters: .*StringStartsWith\(data_publicacao,2026-04-06\)", plan)
+    (read,) = read_schemas(plan)
+    assert "unidade_orgao:struct<uf_sigla:string>" in read and "orgao_entidade" not in read
+
+
+def test_a_load_shuffles_no_body_and_its_records_once(
+    spark, sample_tables, explained, without_broadcasts
+):
+    with decoded_batch(setup.pages(spark, sample_tables)) as batch:
+        plan = explained(
+            batch.new_rows(setup.stored(spark, sample_tables))
+        ) + explained(batch.scans)
     assert "numero_controle:string,segmento_mei:string" in read_schemas(plan)
-    assert "BroadcastHashJoin LeftSemi" in plan
+    wide = [names & {"body", "element", "elements", "col"} for names in shuffled_columns(plan)]
+    assert list(filter(None, wide)) == [{"element"}]
+
+
+def test_alerts_are_ranked_from_one_scan_of_the_table(plan_of):
+    assert "stored_notices" not in plan_of("deadline_alerts")
+
+
+def test_the_field_profile_shuffles_no_raw_text(plan_of):
+    shuffled = set().union(*shuffled_columns(plan_of("field_quality_profile")))
+    assert "cells" in shuffled and not shuffled & {"objetocompra", "informacaocomplementar"}
+
+
+def test_predictions_are_the_same_with_few_weights_broadcast(spark, sample_tables, monkeypatch):
+    segments = (*setup.segments(spark, sample_tables), "a thirteenth")
+    notices = setup.stored(spark, sample_tables).dropna(subset="objeto_compra")
+    notices = notices.select("store_id", "objeto_compra", "segmento_mei", F.lit(0).alias("fold"))
+
+    def predicted():
+        rows = bayes.predict(notices, bayes.train(notices, segments), segments)
+        return sorted(
+            rows.select("store_id", "predicted_label", F.round("confidence", 6)).collect()
+        )
+
+    expected = predicted()
+    monkeypatch.setattr(bayes, "MAX_BROADCAST_WEIGHTS", 2000)
+    assert predicted() == expected

@@ -3,9 +3,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tenderlake.sources import tables
+from tenderlake.plans.repair import repair_keys
 from tenderlake.sources.documents import export_documents, read_documents
 from tenderlake.sources.tables import DuplicateKeyError, NoticeTable
 from tenderlake.sources.versions import VersionedFolder
@@ -47,27 +48,37 @@ def test_missing_versions_and_unsafe_names_are_refused(spark, output):
         VersionedFolder(spark, f"{output}[1]")
 
 
-@pytest.mark.parametrize(
-    "rewrite_share, rows_written, superseded",
-    [(0.2, [3, 1, 1, 3, 1], [1, 2, 3]), (100, [3, 1, 1, 2, 1], [2, 3])],
-    ids=["large changes", "small changes"],
-)
-def test_updates_write_only_their_rows_until_change_sets_pile_up(
-    spark, output, monkeypatch, rewrite_share, rows_written, superseded
-):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
-    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
-    table = NoticeTable(spark, output, stored(spark, notice("A", "0"), notice(None, "0")))
-    expected, written = {None: "0", "A": "0"}, []
-    for step, key in enumerate(["B", None, None, "A", "C"], 1):
-        table.upsert(stored(spark, notice(key, str(step))))
-        expected[key] = str(step)
-        written.append(table.commits.read().count())
-        without_seed = NoticeTable(spark, output)
-        assert contents(without_seed.read()) == [(*row, None) for row in expected.items()]
-    assert written == rows_written
-    versions = table.commits.versions()
-    assert table.superseded_paths() == [each.path for each in versions if each.number in superseded]
+def dated(key, month, text=None):
+    return notice(key, text, data_publicacao=month and f"2026-{month}-01")
+
+
+def test_an_update_writes_only_the_months_that_hold_its_keys(spark, output):
+    seed = stored(spark, dated("A", "01"), dated("B", "01"), dated("C", "02"), dated(None, None))
+    table, written = NoticeTable(spark, output, seed), []
+    for change in [dated("D", "03"), dated("A", "04", "moved"), dated(None, "02", "dated")]:
+        table.upsert(stored(spark, change))
+        written.append([key for (key,) in rows_of(table.commits.read(), "numero_controle")])
+    assert written == [[None, "A", "B", "C", "D"], ["A", "B"], [None, "C"]]
+    assert rows_of(NoticeTable(spark, output).read(), "numero_controle", "objeto_compra") == [
+        (None, "dated"),
+        ("A", "moved"),
+        ("B", None),
+        ("C", None),
+        ("D", None),
+    ]
+    first = table.commits.versions()[0].path
+    months = ("2026-01", "2026-02", "unknown")
+    assert table.superseded_paths() == [f"{first}/month={month}" for month in months]
+
+
+def test_audit_values_outlast_twenty_commits(spark, output):
+    table = NoticeTable(spark, output)
+    table.upsert(stored(spark, notice("A")).withColumn("note", F.lit("checked")))
+    for number in range(20):
+        table.upsert(stored(spark, notice(f"K{number}")))
+    noted = table.read(note=StringType()).dropna(subset="note")
+    assert rows_of(noted, "numero_controle", "note") == [("A", "checked")]
+    assert table.read().count() == 21
 
 
 def test_a_read_is_not_changed_by_later_commits(spark, output):
@@ -94,18 +105,30 @@ def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, output):
             NoticeTable(spark, path)
 
 
-@pytest.mark.parametrize(
-    "key, keyless_repeats, refused",
-    [("A", False, True), ("A", True, True), (None, False, True), (None, True, False)],
-)
-def test_key_check(spark, output, key, keyless_repeats, refused):
-    seed = stored(spark, notice(key), notice(key), notice("a"))
-    table = NoticeTable(spark, output, seed, keyless_repeats=keyless_repeats)
-    if refused:
-        with pytest.raises(DuplicateKeyError, match=f"{key!r}: 2"):
-            table.require_unique_keys()
-    else:
-        table.require_unique_keys()
+@pytest.mark.parametrize("key", ["A", None])
+def test_labelling_commits_do_not_hide_a_repeated_key(spark, output, key):
+    table = NoticeTable(spark, output, stored(spark, notice(key), notice(key), notice("a")))
+    table.upsert(stored(spark, notice("a", label=FOOD)), unique=True)
+    with pytest.raises(DuplicateKeyError, match=f"{key!r}: 2"):
+        NoticeTable(spark, output).require_unique_keys()
+
+
+def test_a_repair_keeps_one_row_per_key_and_sets_the_others_aside_intact(spark, tmp_path, output):
+    keyless = [notice(None, f"text {number}", processo=str(number)) for number in range(50)]
+    notices = stored(spark, notice("A", "old", FOOD), notice("A", "new"), notice(" A"), *keyless)
+    table = NoticeTable(spark, str(tmp_path / "notices"))
+    for _ in range(2):
+        repair = repair_keys(notices, table, output)
+    assert contents(table.read()) == [
+        (None, "text 49", None), (" A", None, None), ("A", "new", None)
+    ]
+    assert rows_of(repair.summary) == [(3, 50)]
+    assert rows_of(repair.rows, *notices.columns) == rows_of(notices)
+    assert VersionedFolder(spark, output, "set_aside").read().count() == 50
+    assert table.has_unique_keys()
+    assert rows_of(repair_keys(repair.kept, table, output).summary) == [(3, 0)]
+    with pytest.raises(ValueError, match="store ids"):
+        repair_keys(notices.union(notices), table, output)
 
 
 def test_documents_keep_nulls_omit_missing_labels_and_supersede_older_exports(spark, output):

@@ -1,5 +1,7 @@
 """The streaming jobs, fed in shuffled batches and built anew, as after a stop, for each batch."""
 
+import os
+import time
 from pathlib import Path
 from random import Random
 
@@ -182,3 +184,72 @@ def test_ingest_reads_only_what_is_new_and_survives_a_replay(spark, tmp_path, ou
     assert table.runs() == ["batch0", "batch0", "batch1"]
     latest_scans = VersionedFolder(spark, output, "scans").read()
     assert rows_of(latest_scans, "scan_id", "failure") == [(2, None), (3, "http_error")]
+
+
+def backdate(folder: Path, pattern: str) -> None:
+    month_ago = time.time() - 30 * 24 * 3600
+    for file in folder.glob(pattern):
+        os.utime(file, (month_ago, month_ago))
+
+
+def test_files_with_old_dates_are_read_after_a_restart(spark, tmp_path, output):
+    feed, landing = Feed(spark, tmp_path / "feed"), PageLanding(spark, str(tmp_path / "landing"))
+    table = NoticeTable(spark, str(tmp_path / "notices"))
+    for number, key in enumerate("AB", 1):
+        feed.add_records({number: record(key)})
+        landing.land(pages(spark, page(body(sent(key)), run_id=number)))
+        backdate(tmp_path, "feed/raw_notices.parquet/1.parquet")
+        backdate(tmp_path, "landing/000002/*")
+        announced = notices.announce_new_notices(feed.records, stored(spark), output).catch_up()
+        loaded = ingest_stream(landing.stream(), table, f"{output}-ingest").catch_up()
+    for result in (announced, loaded):
+        assert rows_of(result, "numero_controle") == [("A",), ("B",)]
+
+
+@pytest.mark.parametrize("name", ["announcements", "labels", "open totals", "time to label"])
+def test_the_tenth_batch_neither_reads_nor_rewrites_earlier_output(
+    spark, messy, tmp_path, output, name
+):
+    feed = Feed(spark, tmp_path / "feed")
+    if name == "announcements":
+        job = notices.announce_new_notices(feed.records, stored(spark), output)
+    else:
+        job = JOBS[name][0](feed, (spark, messy), output)
+
+    def process(number):
+        feed.add_records(
+            {number: record(f"K{number}", "text", dataencerramentoproposta="2026-05-01")}
+        )
+        query.processAllAvailable()
+
+    query = job.start("10 milliseconds")
+    try:
+        for number in range(9):
+            process(number)
+        # The running sums of the last batch are a few rows, whatever came before.
+        parts = [
+            file for file in Path(output).rglob("part-*") if "/sums/00000008/" not in str(file)
+        ]
+        earlier = {file: file.read_bytes() for file in parts}
+        for file in earlier:
+            file.write_bytes(b"unreadable")
+        process(9)
+    finally:
+        query.stop()
+    assert len(earlier) >= 9 and {file.read_bytes() for file in earlier} == {b"unreadable"}
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert sum(row.asDict().get("open_notices", 1) for row in job.result().collect()) == 10
+
+
+def test_taking_back_a_huge_amount_leaves_small_ones_exact(spark, tmp_path, output):
+    def priced(key, amount, deadline="2026-05-01"):
+        return record(key, valortotalestimado=amount, dataencerramentoproposta=deadline)
+
+    feed = Feed(spark, tmp_path / "feed")
+    feed.add_records({2: priced("A", "1e300"), 3: priced("B", "0.1")})
+    totals.track_open_totals(feed.records, NOW, output).catch_up()
+    feed.add_records({4: priced("A", "1e300", "2026-01-01"), 1: priced("B", "7")})
+    assert rows_of(
+        totals.track_open_totals(feed.records, NOW, output).catch_up()
+    ) == [(None, 1, 0.1)]
