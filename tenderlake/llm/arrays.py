@@ -170,7 +170,7 @@ class Words:
         return mix((sums[firsts + counts] - sums[firsts]) * inverse_powers[firsts])
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every `width` consecutive words of a text, and their number per text."""
+        """The first word of every `width` consecutive words of a text, and how many per text."""
         counts = np.maximum(self.per_text - width + 1, 0)
         return ranges(self.offsets[:-1], counts), counts
 

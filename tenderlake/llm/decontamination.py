@@ -1,8 +1,8 @@
 """Finding benchmark passages in a corpus with a prefix-filtered set join.
 
 Every window of an item is a set of word shingles. A document can hold the window only if it holds
-one of the window's few rarest shingles, its prefix, so only those are joined. The shingle's place in
-the window fixes where the window would lie in the document. Candidates that would not fit there
+one of the window's few rarest shingles, its prefix, so only those are joined. The shingle's place
+in the window fixes where the window would lie in the document. Candidates that would not fit there
 are dropped, and the rest are verified word by word. See Xiao et al., "Efficient Similarity Joins
 for Near Duplicate Detection" (2008).
 
@@ -83,7 +83,7 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class _Filter:
-    """A Bloom filter of at most 32 MB over shingles of some widths. When full, it only lets more by."""
+    """A Bloom filter of at most 32 MB over shingles. When it is full, it only lets more by."""
 
     words: Broadcast
     widths: list[int]

@@ -8,7 +8,7 @@ word, which confirms or refutes them and yields the exact differences in wording
 
 import difflib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -63,7 +63,9 @@ def scan_licenses(
     if not cues or not all(re.search(cue, wording) for _, wording in templates):
         raise ValueError("every template must contain a cue, or it could never be found")
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_BYTES:
-        raise ValueError(f"the templates go to every task, and need 1 to {MAX_TEMPLATE_BYTES} bytes")
+        raise ValueError(
+            f"the templates go to every task, and need 1 to {MAX_TEMPLATE_BYTES} bytes"
+        )
     schema = f"doc {corpus.IDENTITY}, notices array<{from_arrow_type(_NOTICE).simpleString()}>"
     scan = partial(_scan, tuple(templates), cue, max_changed)
     licenses = F.sort_array(F.array_distinct("notices.license")).alias("licenses")
@@ -78,7 +80,9 @@ def _scan(
         notices = [[] for _ in range(len(batch))]
         for row in pc.indices_nonzero(pc.match_substring_regex(batch["text"], cue)).to_pylist():
             notices[row] = scanner.notices(batch["text"][row].as_py())
-        yield pa.record_batch({"doc": batch["doc"], "notices": pa.array(notices, pa.list_(_NOTICE))})
+        yield pa.record_batch(
+            {"doc": batch["doc"], "notices": pa.array(notices, pa.list_(_NOTICE))}
+        )
 
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:

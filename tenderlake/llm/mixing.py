@@ -59,7 +59,8 @@ class Mixture:
         proportions that the corpus has.
         """
         size = F.sum(F.octet_length(corpus.text()) + 1).alias("size")
-        sources = docs.groupBy(_source()).agg(F.count("*").alias("docs"), size).take(MAX_SOURCES + 1)
+        sources = docs.groupBy(_source()).agg(F.count("*").alias("docs"), size)
+        sources = sources.take(MAX_SOURCES + 1)
         if len(sources) > MAX_SOURCES:
             raise ValueError(f"at most {MAX_SOURCES} sources can be mixed; group them first")
         total = sum(row.size for row in sources)
@@ -176,6 +177,12 @@ def _rank_in_source(docs: DataFrame, seed: int) -> DataFrame:
     leading = F.shiftright("draw", 64 - bits).alias("leading")
     rows = rows.withColumn("bucket", F.struct("source", leading))
     so_far = F.sum("count").over(Window.partitionBy("bucket.source").orderBy("bucket.leading"))
-    starts = rows.groupBy("bucket").count().select("bucket", (so_far - F.col("count")).alias("start"))
-    in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("draw", "doc_id", "row.text"))
-    return rows.join(materialize(starts), "bucket").withColumn("rank", F.col("start") + in_bucket - 1)
+    starts = rows.groupBy("bucket").count().select(
+        "bucket", (so_far - F.col("count")).alias("start")
+    )
+    in_bucket = F.row_number().over(
+        Window.partitionBy("bucket").orderBy("draw", "doc_id", "row.text")
+    )
+    return rows.join(materialize(starts), "bucket").withColumn(
+        "rank", F.col("start") + in_bucket - 1
+    )

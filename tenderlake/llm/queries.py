@@ -32,7 +32,9 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in runs of 35 words that repeat, and a digest of the rest."""
     cleaned = remove_repeated_passages(corpus.read(spark, folder, "documents"), window=35)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, F.size("removed").alias("n_spans"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", digest, F.size("removed").alias("n_spans")
+    )
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +53,9 @@ def token_output(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return write_and_describe(corpus.read(spark, folder, "documents"), "doc_id", tokenizer_dir)
 
 
-def write_and_describe(docs: DataFrame, order_by: str, tokenizer_dir: str | None = None) -> DataFrame:
+def write_and_describe(
+    docs: DataFrame, order_by: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's place and checksum in new token shards under `spark.checkpoint.dir`.
 
     The tokenizer is looked for in `tokenizer_dir`, or else in the folder named by TOKENIZER_DIR.
@@ -117,7 +121,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text's probability under a byte model and a unigram baseline, learned from six sevenths."""
+    """Each text's probability under a byte model and a baseline, learned from six sevenths."""
     docs = corpus.read(spark, folder, "documents")
     held_out = corpus.fold(7) == 2
     training, key = docs.where(~held_out), F.struct("doc_id", "text_hash").alias("doc")

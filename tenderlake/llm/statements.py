@@ -12,9 +12,12 @@ windows AS (
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
-judged AS (SELECT *, size = 35 AND count(*) OVER (PARTITION BY content) > 1 AS repeats FROM windows),
+judged AS (
+    SELECT *, size = 35 AND count(*) OVER (PARTITION BY content) > 1 AS repeats FROM windows
+),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM judged
 ),
 spans AS (

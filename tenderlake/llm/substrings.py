@@ -72,7 +72,9 @@ def remove_repeated_passages(
         spans = materialize(_per_document(spans))
     schema = f"doc {corpus.IDENTITY}, n_words long, n_removed long, removed {_SPANS}, text string"
     cleaned = corpus.join_texts(docs, spans, "left").mapInArrow(_remove_spans, schema)
-    return cleaned.select("doc.*", "n_words", "n_removed", "removed", cleaned.text.alias("kept_text"))
+    return cleaned.select(
+        "doc.*", "n_words", "n_removed", "removed", cleaned.text.alias("kept_text")
+    )
 
 
 def _shared_anchors(segments: DataFrame) -> DataFrame:

@@ -93,7 +93,9 @@ class ToxicityModel:
         """
         sentences = sentences.select(corpus.text().alias("text"), F.col("label").cast("int"))
         sentences = sentences.where(F.length("text") <= 2 * SENTENCE_CHARACTERS).distinct()
-        sample = corpus.sample_per_label(sentences, "text", {0: clean_sentences, 1: toxic_sentences})
+        sample = corpus.sample_per_label(
+            sentences, "text", {0: clean_sentences, 1: toxic_sentences}
+        )
         sample = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
         is_toxic = sample["label"].to_numpy() == 1
         return _train(sample["text"].combine_chunks(), is_toxic, landmarks, seed)
@@ -111,7 +113,9 @@ class ToxicityModel:
                 yield pa.record_batch({"inputs": rows, "label": batch["label"]})
 
         sample = sample.select(corpus.text().alias("text"), F.col("label").cast("int"))
-        rows = sorted(sample.dropna().mapInArrow(measure, "inputs array<double>, label int").collect())
+        rows = sorted(
+            sample.dropna().mapInArrow(measure, "inputs array<double>, label int").collect()
+        )
         if self.decision is None or not rows:
             return self
         return replace(self, curve=_fit_curve(*map(np.array, zip(*rows)), np.array(self.curve)))
@@ -180,8 +184,8 @@ def label_sentences(sample: DataFrame) -> DataFrame:
         in_docs = cues.select("cue", "doc", "label").distinct().groupBy("cue")
         odds = F.count_if(F.col("label") == 1) / (F.count_if(F.col("label") == 0) + 1)
         suspects = stage(in_docs.agg(odds.alias("odds")).where(F.col("odds") >= 2))
-        rated = cues.where(F.col("label") == 1).join(suspects, "cue").groupBy("doc", "text", "label")
-        rated = rated.agg(F.max("odds").alias("odds"))
+        rated = cues.where(F.col("label") == 1).join(suspects, "cue")
+        rated = rated.groupBy("doc", "text", "label").agg(F.max("odds").alias("odds"))
         worst = F.max("odds").over(Window.partitionBy("doc"))
         toxic = rated.withColumn("worst", worst).where(3 * F.col("odds") > F.col("worst"))
         clean = rows.where(F.col("label") == 0)
@@ -191,13 +195,14 @@ def label_sentences(sample: DataFrame) -> DataFrame:
 def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> ToxicityModel:
     """Alternate between fitting, picking each toxic sentence's witness and mining clean words.
 
-    The landmarks are the commonest witnesses and the clean words that are hardest to tell from them.
+    The landmarks are the commonest witnesses and the clean words hardest to tell from them.
     """
     words, numbers, offsets = _plain_words(texts)
     sentence = arrays.owners(np.diff(offsets))
     in_toxic = np.bincount(numbers[is_toxic[sentence]], minlength=len(words))
     in_clean = np.bincount(numbers[~is_toxic[sentence]], minlength=len(words))
-    stem = pc.utf8_slice_codeunits(words, 0, _STEM_CHARACTERS).dictionary_encode().indices.to_numpy()
+    stems = pc.utf8_slice_codeunits(words, 0, _STEM_CHARACTERS)
+    stem = stems.dictionary_encode().indices.to_numpy()
     stem_odds = np.bincount(stem, in_toxic) / (np.bincount(stem, in_clean) + 1)
     odds = np.maximum(in_toxic / (in_clean + 1), stem_odds[stem])
     # A few wrong labels must not clear a word.
@@ -255,7 +260,9 @@ def _with_insertion(words: pa.Array, random: np.random.Generator) -> pa.Array:
     return pa.array(changed, pa.string())
 
 
-def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def _solve_svm(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Minimise |w|² plus the weighted squared hinge loss, by Newton steps in the primal."""
     inputs = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
 
