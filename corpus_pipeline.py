@@ -30,11 +30,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which 5% or more lies in runs of 13 words from the folder's benchmark."""
-    return drop_contaminated(docs, corpus.read(spark, sf_dir, "benchmark"), window=13, min_percent=5)
+    return drop_contaminated(
+        docs, corpus.read(spark, sf_dir, "benchmark"), window=13, min_percent=5
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that get a slot when sources are thinned to the square root of their size."""
+    """Keep what gets a slot when sources are thinned to the square root of their size."""
     return mixing.mix(docs, mixing.Mixture.tempered(docs, queries.MIX_EXPONENT))
 
 
