@@ -164,14 +164,20 @@ def _backfill(spark: SparkSession, options: Options) -> Results:
     """Replay all landed runs into the notice table, resuming after a stop."""
     pages, table = _recorded_pages(spark, options.pages), _table(spark, options)
     report = backfill(pages, table, options.output, field_map=_field_map(options))
-    return {"latest runs": report.orderBy("run_id", ascending=False)}
+    failed = report.where("failed_scans > 0").select("run_id", "failed_scans")
+    return {FAILED_SCANS: failed, "latest runs": report.orderBy("run_id", ascending=False)}
 
 
 def _follow(spark: SparkSession, options: Options) -> Results:
     """Stream the pages landed since the last call into the notice table."""
     pages = PageLanding(spark, options.pages).stream()
     job = ingest_stream(pages, _table(spark, options), options.output, _field_map(options))
-    return {"notices": job.catch_up().groupBy().count()}
+    reports = VersionedFolder(spark, options.output, "scans")
+    reported = len(reports.versions())
+    results = {"notices": job.catch_up().groupBy().count()}
+    if paths := [version.path for version in reports.versions()[reported:]]:
+        results |= _warnings(IngestReport(spark.read.parquet(*paths)))
+    return results
 
 
 def _alerts(spark: SparkSession, options: Options) -> Results:
@@ -314,5 +320,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for title, rows in results.items():
         print(title)
         rows.show(PRINTED_ROWS, truncate=120, vertical=title == "summary")
-    if FAILED_SCANS in results and (failed := results[FAILED_SCANS].count()):
-        parser.exit(1, f"tenderlake: {failed} scans failed; start the run again to retry them\n")
+    if FAILED_SCANS in results and not results[FAILED_SCANS].isEmpty():
+        parser.exit(1, "tenderlake: some scans failed and delivered nothing\n")

@@ -1,7 +1,6 @@
 """What the streaming jobs share: running, sinks and de-duplication."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tenderlake.sources.files import Folder
 from tenderlake.sources.tables import KeyedTable
 from tenderlake.sources.versions import BatchLog
-from tenderlake.sources.workspace import staged
+from tenderlake.sources.workspace import session_defaults, staged
 
 # State that is never evicted outgrows the heap, so it goes to RocksDB unless the session has made
 # its own choice.
@@ -26,19 +25,6 @@ _STATE_DEFAULTS = {
 _STARTING = Lock()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings as it starts, so the session gets its own back right after."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to run. `result` reads what it has committed so far."""
@@ -63,7 +49,8 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         checkpoint = Folder(self.spark, self.output).child("checkpoint")
-        with _STARTING, _state_defaults(self.spark):
+        # A query copies the settings as it starts, so the session gets its own back right after.
+        with _STARTING, session_defaults(self.spark, _STATE_DEFAULTS):
             return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
