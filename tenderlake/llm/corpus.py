@@ -13,9 +13,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def text() -> Column:
+def text(column: str = "text") -> Column:
     """A row's text as valid UTF-8, empty if it is null."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def identity() -> Column:
@@ -49,7 +49,8 @@ def without(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 def once_each(docs: DataFrame, results: DataFrame) -> DataFrame:
     """One row of `docs` for each `doc_id` and `text_hash` that `results` names."""
-    place = F.row_number().over(Window.partitionBy("doc").orderBy(F.hash(F.to_json("row"))))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    place = F.row_number().over(Window.partitionBy("doc").orderBy(other_columns))
     single = _packed(docs).withColumn("place", place).where(F.col("place") == 1)
     return single.join(_keys(results), "doc", "left_semi").select("row.*")
 

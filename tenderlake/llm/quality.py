@@ -100,15 +100,15 @@ class QualityModel:
         """All layers, in the order of the fields."""
         return [getattr(self, field.name) for field in fields(self)]
 
-    def score(self, text: Column) -> Column:
-        """The probability that a non-null text is good."""
+    def score(self, column: str = "text") -> Column:
+        """The probability that the text in a column is good."""
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
             scores = [self.probabilities(texts[part]) for part in arrays.text_portions(texts)]
             return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-        return quality(text)
+        return quality(corpus.text(column))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The same for texts in memory."""
@@ -178,7 +178,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null or empty text is scored as one chunk of filling. Equal texts get the same score.
     """
-    return docs.select("doc_id", model.score(corpus.text()).alias("score"))
+    return docs.select("doc_id", model.score().alias("score"))
 
 
 def _training_chunks(batches: Batches) -> Batches:

@@ -48,21 +48,22 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_output(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_output(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token shards in id order, and describe each from what is read back."""
-    return write_and_describe(corpus.read(spark, folder, "documents"), "doc_id", tokenizer_dir)
+    return write_and_describe(corpus.read(spark, folder, "documents"), "doc_id")
 
 
 def write_and_describe(
-    docs: DataFrame, order_by: str, tokenizer_dir: str | None = None
+    docs: DataFrame, order_by: str, shards: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's place and checksum in new token shards under `spark.checkpoint.dir`.
+    """Write token shards, and return each document's place and checksum in them.
 
-    The tokenizer is looked for in `tokenizer_dir`, or else in the folder named by TOKENIZER_DIR.
+    They go to the folder `shards`, or else to a new one under `spark.checkpoint.dir`. The tokenizer
+    is looked for in `tokenizer_dir`, or else in the folder named by TOKENIZER_DIR.
     """
     spark = docs.sparkSession
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    shards = fresh_folder(spark, "tokens")
+    shards = shards or fresh_folder(spark, "tokens")
     write_tokens(docs, shards, Encoder.load(spark, path), END_ID, order_by)
     return read_tokens(spark, shards).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")

@@ -140,15 +140,15 @@ class ToxicityModel:
             margins[peaks[peaks.searchsorted(starts)]] = -1
         return inputs
 
-    def score(self, text: Column) -> Column:
-        """The score of a column of non-null texts."""
+    def score(self, column: str = "text") -> Column:
+        """The score of the text in a column."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             parts = arrays.text_portions(texts, _SCORE_BYTES)
             return pa.array(np.concatenate([[], *(self.probabilities(texts[p]) for p in parts)]))
 
-        return toxicity(text)
+        return toxicity(corpus.text(column))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -156,12 +156,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text scores like a wholly clean one. Equal texts get the same score.
     """
-    return docs.select("doc_id", model.score(corpus.text()).alias("score"))
+    return docs.select("doc_id", model.score().alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows of `docs` that score below the threshold."""
-    return docs.where(model.score(corpus.text()) < threshold)
+    return docs.where(model.score() < threshold)
 
 
 def label_sentences(sample: DataFrame) -> DataFrame:
