@@ -9,6 +9,8 @@ and become one end id. A null id or source is a value like any other. Repeated r
 which the second stage keeps one. Other columns pass through, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.llm import corpus, mixing, queries
@@ -40,13 +42,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.Mixture.tempered(docs, queries.MIX_EXPONENT))
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, shards: str | None = None
+) -> DataFrame:
     """Write all documents as token shards, and return each one's place and checksum in them.
 
     Rows have no order, so the mix's order is found again from its proportions, which fix it.
     """
     placed = mixing.schedule(docs, mixing.Mixture.tempered(docs, exponent=1))
-    return queries.write_and_describe(placed.select("doc_id", "row.text", "position"), "position")
+    ordered = placed.select("doc_id", "row.text", "position")
+    return queries.write_and_describe(ordered, "position", shards)
 
 
 STAGES = [
@@ -58,11 +63,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`."""
+def run(spark: SparkSession, sf_dir: str, shards: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`. `shards` names a new folder for the tokens."""
     docs = corpus.read(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with staging() as stage:
         for _, function in earlier:
             docs = stage(function(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir, shards))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("shards", help="new folder for the token shards")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    written = run(session, options.data, options.shards)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
