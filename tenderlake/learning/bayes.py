@@ -22,8 +22,9 @@ from tenderlake.sources.workspace import materialize
 FEATURES = 2**18
 MIN_WORD_LENGTH = 3
 
+# Both constants were chosen by cross-validation within the training notices.
 # A word's counts are blended with this many notices distributed like the whole training set.
-SMOOTHING = 10.0
+SMOOTHING = 3.0
 
 # The word in place n, from 0, weighs 1 / (1 + n * POSITION_DECAY).
 POSITION_DECAY = 0.25
