@@ -118,9 +118,8 @@ class QualityModel:
             some = slice(first, first + _CHUNKS_AT_ONCE)
             pooled[some] = self._responses(chunk_at[starts[some]]).max(axis=0)
         votes = self._hidden_layer(pooled) @ self.output
-        return arrays.sigmoid(
-            arrays.piece_sums(votes, arrays.offsets_of(counts)) / counts + self.output_bias
-        )
+        mean_votes = arrays.piece_sums(votes, arrays.offsets_of(counts)) / counts
+        return arrays.sigmoid(mean_votes + self.output_bias)
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """The convolution, by position, chunk and filter."""
@@ -138,9 +137,8 @@ class QualityModel:
         hidden = self._hidden_layer(pooled)
         logits = (hidden @ self.output).reshape(len(targets), -1).mean(axis=1) + self.output_bias
 
-        by_vote = np.repeat(
-            arrays.sigmoid(logits) - targets, len(chunks) // len(targets)
-        ) / len(chunks)
+        errors = arrays.sigmoid(logits) - targets
+        by_vote = np.repeat(errors, len(chunks) // len(targets)) / len(chunks)
         by_hidden = np.outer(by_vote, self.output) * (hidden > 0)
         by_pooled = by_hidden @ self.hidden.T
         # Only the window at which a filter peaks passes a gradient on.
@@ -163,11 +161,9 @@ class QualityModel:
         """Adam, with a learning rate that falls to zero."""
         moments = [(np.zeros_like(layer), np.zeros_like(layer)) for layer in self.weights()]
         for step, minibatch in zip(range(1, steps + 1), minibatches):
-            _, gradients = self.gradients(*minibatch)
+            gradients = self.gradients(*minibatch)[1].weights()
             rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for layer, gradient, (mean, square) in zip(
-                self.weights(), gradients.weights(), moments
-            ):
+            for layer, gradient, (mean, square) in zip(self.weights(), gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 layer -= rate * mean / (np.sqrt(square) + 1e-6)

@@ -5,6 +5,9 @@ The anchor of a window of words is the lowest hash among its short word runs, an
 stretch of windows with one anchor. Equal windows have equal anchors, so all occurrences of a window
 meet in the shard of its anchor. Each shard indexes its segments, streams them through the index,
 and reports where the matching statistics reach the window's length.
+
+Two things keep the shards small and even. A segment whose anchor occurs nowhere else cannot repeat
+and is left out, and segments with equal anchor and content hashes are indexed and streamed once.
 """
 
 from functools import partial
@@ -154,8 +157,11 @@ def _cut_windows(window: int, batches: Batches) -> Batches:
         rows, firsts, lengths = _locate_spans(batch, words)
         counts = lengths - window + 1
         rows, firsts = np.repeat(rows, counts), arrays.ranges(firsts, counts)
-        lengths = np.full(len(firsts), window)
-        yield _segments(batch, words, rows, firsts, lengths, words.span_hashes(firsts, window))
+        # Hashing the halves makes the anchor independent of `content`: 128 bits name a window.
+        half = window // 2
+        halves = words.span_hashes(firsts, half), words.span_hashes(firsts + half, window - half)
+        anchors = arrays.mix(halves[0]) ^ halves[1]
+        yield _segments(batch, words, rows, firsts, np.full(len(firsts), window), anchors)
 
 
 def _segments(

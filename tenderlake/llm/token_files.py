@@ -105,9 +105,8 @@ class TokenShard:
     def ids(self, start: int, end: int) -> np.ndarray:
         """A stretch of the shard's ids, across documents."""
         width = self._id_type.itemsize
-        return np.frombuffer(
-            self._file.read_at((end - start) * width, start * width), self._id_type
-        )
+        data = self._file.read_at((end - start) * width, start * width)
+        return np.frombuffer(data, self._id_type)
 
 
 def _address(spark: SparkSession, folder: str) -> str:
