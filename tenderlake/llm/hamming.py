@@ -8,8 +8,9 @@ Multi-Index Hashing" (2014).
 """
 
 import operator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, reduce
 from itertools import combinations
 
 import numpy as np
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.llm import arrays
-from tenderlake.llm.arrays import Batches
 from tenderlake.operators.slices import shuffle_partitions
 from tenderlake.sources.workspace import Stage
 
@@ -60,6 +60,7 @@ class MultiIndex:
         planes = self._pack_bits(np.stack([symbols >> bit & 1 for bit in range(self.bits)], axis=1))
         return arrays.lists(np.arange(len(symbols) + 1) * self.bits * self._words, planes.ravel())
 
+    @cached_property
     def probes(self) -> np.ndarray:
         """One bit mask per probe, of the symbols that must agree."""
         masks = []
@@ -79,8 +80,8 @@ class MultiIndex:
         return reduce(operator.add, map(differing, range(self._words)))
 
     def buckets(self, signed: DataFrame, stage: Stage) -> DataFrame:
-        """For rows (`node`, `signature`), each `bucket` of several nodes, its `size` and `node`s."""
-        probes = self.probes().tolist()
+        """For rows (`node`, `signature`), each shared `bucket` with its `size` and `node`s."""
+        probes = self.probes.tolist()
         masks = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in probes)
         agreeing = [
             F.col("signature")[place].bitwiseAND(F.col("mask")[place % self._words])
@@ -94,57 +95,64 @@ class MultiIndex:
             .select((hashed * len(probes) + F.col("probe")).alias("bucket"), "node")
         )
         sizes = keys.groupBy("bucket").agg(F.count("*").alias("size"))
-        return stage(keys.join(stage(sizes.where(F.col("size") > 1)).hint("shuffle_hash"), "bucket"))
+        return stage(
+            keys.join(stage(sizes.where(F.col("size") > 1)).hint("shuffle_hash"), "bucket")
+        )
 
-    def close_pairs(
+    def tiles(
         self, buckets: DataFrame, signed: DataFrame, stage: Stage, tile_rows: int = TILE_ROWS
     ) -> DataFrame:
-        """Every pair within the radius that joins two groups, once, as `left` and `right` items.
+        """The rows of `signed` (`node`, `signature`, `group`), laid out for `close_rows`.
 
-        `signed` has `node`, `signature`, an integer `group` and an `item` to report. Pairs inside a
-        group are not wanted, so a bucket's largest group is compared only with the rest of it.
-        Both are salted into blocks of about `tile_rows`, and a task compares two blocks at a time.
+        Pairs inside a group are not wanted, so a bucket's largest group meets only the rest of it.
+        Both are salted into blocks of about `tile_rows`, and a `tile` holds one or two blocks.
         """
         members = stage(buckets.join(signed.select("node", "group"), "node"))
         mixed = (
-            members.groupBy("bucket", "group")
+            members.groupBy("bucket", "size", "group")
             .count()
-            .groupBy("bucket")
+            .groupBy("bucket", "size")
             .agg(F.max_by("group", "count").alias("main"), F.max("count").alias("main_size"))
+            .where(F.col("main_size") < F.col("size"))
         )
-        members = members.join(stage(mixed), "bucket").where(F.col("main_size") < F.col("size"))
-        tiled = members.join(signed.drop("group"), "node").select(
-            "bucket", "group", "signature", "item", F.inline(_tiles(tile_rows))
-        )
-        item = signed.schema["item"].dataType.simpleString()
-        return (
-            tiled.repartition(shuffle_partitions(signed.sparkSession), "tile")
-            .sortWithinPartitions("tile", "side")
-            .mapInArrow(partial(self._compare, self.probes()), f"left {item}, right {item}")
-        )
+        members = members.join(stage(mixed.drop("size")), "bucket")
+        members = members.join(signed.drop("group"), "node")
+        return by_tile(members.select(*signed.columns, "bucket", F.inline(_tiles(tile_rows))))
 
-    def _compare(self, probes: np.ndarray, batches: Batches) -> Batches:
-        """A pair that shares several buckets is reported by that of the first probe it agrees on."""
-        for batch in arrays.whole_groups(batches, "tile"):
-            words = batch["signature"].flatten().to_numpy().view(np.uint64)
-            planes = words.reshape(len(batch), self.bits, self._words).transpose(1, 2, 0).copy()
-            group, probe = batch["group"].to_numpy(), batch["bucket"].to_numpy() % len(probes)
-            firsts, counts = _partners(batch["tile"].to_numpy(), batch["side"].to_numpy())
-            for portion in arrays.portions(counts, _PAIRS_AT_ONCE):
-                left = portion.start + arrays.owners(counts[portion])
-                right = arrays.ranges(firsts[portion], counts[portion])
-                differing = np.zeros((self._words, len(left)), dtype=np.uint64)
-                for plane in planes:
-                    differing |= plane.take(left, axis=1) ^ plane.take(right, axis=1)
-                close = np.bitwise_count(differing).sum(axis=0) <= self.radius
-                close = np.flatnonzero(close & (group[left] != group[right]))
-                agrees = np.ones((len(close), len(probes)), dtype=bool)
-                for word, masks in zip(differing.view(np.int64), probes.T):
-                    agrees &= word[close, None] & masks == 0
-                close = close[agrees.argmax(axis=1) == probe[left[close]]]
-                if len(close):
-                    items = [batch["item"].take(side[close]) for side in (left, right)]
-                    yield pa.record_batch(items, ["left", "right"])
+    def close_rows(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In a batch of whole tiles, the pairs of rows of two groups that are within the radius.
+
+        Rows of `side` 0 meet each other, and side -1 meets side 1. Where the rows name their
+        `bucket`, a pair is reported only by that of the first probe that it agrees on.
+        """
+        words = batch["signature"].flatten().to_numpy().view(np.uint64)
+        planes = words.reshape(len(batch), self.bits, self._words).transpose(1, 2, 0).copy()
+        group = batch["group"].to_numpy()
+        firsts, counts = _partners(batch["tile"].to_numpy(), batch["side"].to_numpy())
+        for portion in arrays.portions(counts, _PAIRS_AT_ONCE):
+            left = portion.start + arrays.owners(counts[portion])
+            right = arrays.ranges(firsts[portion], counts[portion])
+            differing = np.zeros((self._words, len(left)), dtype=np.uint64)
+            for plane in planes:
+                differing |= plane.take(left, axis=1) ^ plane.take(right, axis=1)
+            close = np.bitwise_count(differing).sum(axis=0) <= self.radius
+            close = np.flatnonzero(close & (group[left] != group[right]))
+            if "bucket" in batch.schema.names:
+                own_probe = batch["bucket"].to_numpy()[left[close]] % len(self.probes)
+                close = close[self._first_agreeing(differing[:, close]) == own_probe]
+            yield left[close], right[close]
+
+    def _first_agreeing(self, differing: np.ndarray) -> np.ndarray:
+        agrees = np.ones((differing.shape[1], len(self.probes)), dtype=bool)
+        for word, masks in zip(differing.astype(np.int64), self.probes.T):
+            agrees &= word[:, None] & masks == 0
+        return agrees.argmax(axis=1)
+
+
+def by_tile(rows: DataFrame) -> DataFrame:
+    """The rows with each `tile` in one task, in the order of their `side`."""
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
+    return dealt.sortWithinPartitions("tile", "side")
 
 
 def _tiles(tile_rows: int) -> Column:

@@ -5,9 +5,11 @@ candidates, and a candidate becomes a link only if the full sets are similar eno
 
 Only the groups are wanted, so two nodes that are known to be connected need no comparison. Each
 node is therefore tried against the most central of its candidates first. That settles a large
-group of near copies in linear time, and the join then reports all candidates across what is left.
+group of near copies in linear time, and the join then covers all candidates across what is left.
+Candidate pairs never leave a task: only bounded cells of nodes and the links that span them move.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -18,14 +20,16 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm import arrays, corpus, minhash
 from tenderlake.llm.arrays import Batches
-from tenderlake.llm.hamming import TILE_ROWS, MultiIndex
+from tenderlake.llm.hamming import TILE_ROWS, MultiIndex, by_tile
 from tenderlake.operators.components import connected_components
 from tenderlake.operators.joins import with_group_totals
-from tenderlake.operators.slices import shuffle_partitions
 from tenderlake.sources.workspace import Stage, materialize, staging
 
 CELL_SHINGLES = 50_000
 
+# Comparisons grow with the square of a cell's nodes, so even a tiny set fills this much of it.
+_LEAST_SHINGLES = 500
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -48,7 +52,7 @@ def find_near_duplicates(
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word, and the similarity must be above 0 and at most 1")
     index = minhash.index_for(similarity, max_miss)
-    confirm = partial(_confirm, shingle_words=shingle_words, threshold=Fraction(str(similarity)))
+    confirm = partial(_confirm, index, shingle_words, Fraction(str(similarity)))
     schema = f"doc {corpus.IDENTITY}, n_shingles long, content binary, signature array<long>"
     with staging() as stage:
         texts = corpus.identified(docs)
@@ -57,26 +61,9 @@ def find_near_duplicates(
         buckets = index.buckets(sets, stage)
         reach = buckets.groupBy("node").agg(F.sum("size").alias("reach"))
         nodes = stage(corpus.join_texts(docs, sets.join(reach, "node")))
-
-        cells = stage(_cells(index, buckets, nodes, stage, cell_shingles))
-        led = cells.where(F.col("node") != F.col("leader"))
-        likely = led.select(F.col("cell").alias("tile"), "node", F.col("leader").alias("other"))
-        first_links = stage(confirm(likely, nodes))
-
-        grouped = cells.join(first_links, "node", "left").select(
-            "node",
-            "signature",
-            F.coalesce("other", "node").alias("group"),
-            F.struct("cell", "node").alias("item"),
-        )
-        low, high = F.least("left", "right"), F.greatest("left", "right")
-        remaining = index.close_pairs(buckets, stage(grouped), stage, tile_rows).select(
-            F.xxhash64(low["cell"], high["cell"]).alias("tile"),
-            low["node"].alias("node"),
-            high["node"].alias("other"),
-        )
-        members = connected_components(first_links.union(confirm(remaining, nodes)))
-        members = stage(members.join(sets.select("node", "content", "doc.doc_id"), "node"))
+        links = _links(index, buckets, nodes, confirm, stage, tile_rows, cell_shingles)
+        members = connected_components(links)
+        members = stage(members.join(sets.select("node", "doc.doc_id"), "node"))
         named = with_group_totals(members, "component", "node", lowest=F.min("doc_id"))
         names = sets.join(named.select("node", "lowest"), "node", "left").select(
             "content", F.coalesce("lowest", "doc.doc_id").alias("lowest")
@@ -124,6 +111,46 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return sets.select(node, "content", "set.doc", "set.n_shingles", "set.signature")
 
 
+def _links(
+    index: MultiIndex,
+    buckets: DataFrame,
+    nodes: DataFrame,
+    confirm: Callable[[Batches], Batches],
+    stage: Stage,
+    tile_rows: int,
+    cell_shingles: int,
+) -> DataFrame:
+    """Enough links (`node`, `other`) to connect all that the candidates connect."""
+
+    def confirmed(tiles: DataFrame) -> DataFrame:
+        full = tiles.join(nodes.select("node", "signature", "text"), "node")
+        return by_tile(full).mapInArrow(confirm, "node long, other long")
+
+    cells = stage(_cells(index, buckets, nodes, stage, cell_shingles))
+    led = cells.where(F.col("node") != F.col("leader"))
+    followers = led.select(F.col("cell").alias("tile"), F.lit(-1).alias("side"), "node")
+    crews = followers.union(led.select("cell", F.lit(1), "leader").distinct())
+    to_leaders = stage(confirmed(crews.withColumn("group", F.col("node"))))
+
+    group = F.coalesce("other", "node").alias("group")
+    grouped = stage(
+        cells.join(to_leaders, "node", "left").select("node", "signature", "cell", group)
+    )
+    meetings = (
+        index.tiles(buckets, grouped, stage, tile_rows)
+        .mapInArrow(partial(_meetings, index), "low long, high long, nodes array<long>")
+        .groupBy("low", "high")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("nodes")))).alias("node"))
+        .join(grouped.drop("signature"), "node")
+    )
+    cell = F.col("cell")
+    side = (cell == F.col("high")).cast("int") - (cell == F.col("low")).cast("int")
+    tiles = meetings.select(
+        F.xxhash64("low", "high").alias("tile"), side.alias("side"), "node", "group"
+    )
+    return to_leaders.union(confirmed(tiles))
+
+
 def _cells(
     index: MultiIndex, buckets: DataFrame, nodes: DataFrame, stage: Stage, cell_shingles: int
 ) -> DataFrame:
@@ -147,40 +174,37 @@ def _cells(
         .agg(F.coalesce(best, "node").alias("leader"))
     )
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("shingles") / cell_shingles))
-    sized = with_group_totals(led, "leader", "node", shingles=F.sum("n_shingles"))
+    shingles = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SHINGLES)))
+    sized = with_group_totals(led, "leader", "node", shingles=shingles)
     return sized.select("node", "signature", "leader", F.xxhash64("leader", block).alias("cell"))
 
 
-def _confirm(
-    pairs: DataFrame, nodes: DataFrame, shingle_words: int, threshold: Fraction
-) -> DataFrame:
-    """Links among the pairs (`tile`, `node`, `other`), enough to connect all that they connect.
-
-    A text travels to a tile once, however many of the tile's pairs it is in.
-    """
-    ends = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), "other"))
-    wanted = pairs.select("tile", F.inline(ends)).groupBy("tile", "node")
-    return (
-        wanted.agg(F.collect_set(F.nullif("other", "node")).alias("others"))
-        .join(nodes.select("node", "text"), "node")
-        .repartition(shuffle_partitions(pairs.sparkSession), "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(partial(_compare_sets, shingle_words, threshold), "node long, other long")
-    )
+def _meetings(index: MultiIndex, batches: Batches) -> Batches:
+    """For each two cells that hold a candidate pair, the nodes that are in such pairs."""
+    for batch in arrays.whole_groups(batches, "tile"):
+        cells, nodes = batch["cell"].to_numpy(), batch["node"].to_numpy()
+        for pairs in map(np.stack, index.close_rows(batch)):
+            low, high = np.tile(np.sort(cells[pairs], axis=0), 2)
+            ends = pa.table({"low": low, "high": high, "node": nodes[pairs].ravel()})
+            by_cells = ends.group_by(["low", "high"], use_threads=False)
+            met = by_cells.aggregate([("node", "distinct")])
+            yield from met.rename_columns(["low", "high", "nodes"]).to_batches()
 
 
-def _compare_sets(shingle_words: int, threshold: Fraction, batches: Batches) -> Batches:
+def _confirm(
+    index: MultiIndex, shingle_words: int, threshold: Fraction, batches: Batches
+) -> Batches:
+    """Compare the full sets of each tile's candidates, unless links connect the two already."""
     for batch in arrays.whole_groups(arrays.slices(batches), "tile"):
         hashes, offsets = minhash.shingle_sets(batch["text"], shingle_words)
-        nodes = batch["node"].to_pylist()
-        sets = dict(zip(nodes, np.split(hashes, offsets[1:-1])))
+        nodes, sets = batch["node"].to_pylist(), np.split(hashes, offsets[1:-1])
         parents, links = {node: node for node in nodes}, []
-        for node, others in zip(nodes, batch["others"].to_pylist()):
-            for other in others:
-                roots = _root(parents, node), _root(parents, other)
-                if roots[0] != roots[1] and _similar(sets[node], sets[other], threshold):
+        for lefts, rights in index.close_rows(batch):
+            for left, right in zip(lefts.tolist(), rights.tolist()):
+                roots = _root(parents, nodes[left]), _root(parents, nodes[right])
+                if roots[0] != roots[1] and _similar(sets[left], sets[right], threshold):
                     parents[roots[0]] = roots[1]
-                    links.append((node, other))
+                    links.append((nodes[left], nodes[right]))
         ends = np.array(links, dtype=np.int64).reshape(-1, 2)
         yield pa.record_batch({"node": ends[:, 0], "other": ends[:, 1]})
 
