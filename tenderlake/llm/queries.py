@@ -148,6 +148,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    substring_dedup,
+    license_scan,
+    token_output,
+    source_mix,
+    quality_scores,
+    near_dedup,
+    exact_dedup,
+    toxicity_scores,
+    benchmark_overlap,
+    language_model_scores,
+)
+
+
 def _held_out() -> Column:
     return corpus.fold(3) == 1
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tenderlake.llm import queries, statements
+from tenderlake.llm.__main__ import main
 from tenderlake.llm.license_templates import TEMPLATES
 from tests.llm.documents import assert_matches_sql, assert_rows
 from tests.llm.test_token_files import tokenizer_path
@@ -69,13 +70,19 @@ def test_the_language_model_compresses_held_out_texts(spark, sample_tables):
     assert np.mean([row.bits_per_byte for row in rows if row.held_out]) < 3
 
 
+def test_the_command_line_writes_a_mix_of_all_documents(spark, sample_tables, output):
+    main(["source_mix", "--data", sample_tables, "--output", output])
+    rows = pq.read_table(output).to_pylist()
+    assert sorted(row["doc_id"] for row in rows) == list(column(sample_tables, "documents", "text"))
+    taken = sorted(row["position"] for row in rows if row["selected"])
+    assert taken == list(range(len(taken))) and len(taken) > 0.9 * len(rows)
+
+
 def test_empty_tables_give_empty_results(spark, sample_tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(
             pq.read_table(f"{sample_tables}/{name}.parquet")[:0], tmp_path / f"{name}.parquet"
         )
-    names = """substring_dedup license_scan token_output source_mix quality_scores near_dedup
-    exact_dedup toxicity_scores benchmark_overlap language_model_scores""".split()
-    jobs = [corpus_pipeline.run, *(getattr(queries, name) for name in names)]
+    jobs = [corpus_pipeline.run, *queries.QUERIES]
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda job: job(spark, str(tmp_path)).collect(), jobs)) == [[]] * 11
