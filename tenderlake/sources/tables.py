@@ -21,7 +21,7 @@ from tenderlake.operators.joins import join_null_safe, stack
 from tenderlake.operators.keys import repeated_keys
 from tenderlake.schema import KEY, MONTH, NOTICE_TABLE, PUBLISHED, struct_of, widened
 from tenderlake.sources.files import Folder
-from tenderlake.sources.versions import VersionedFolder, no_rows
+from tenderlake.sources.versions import Version, VersionedFolder, no_rows
 
 _LISTING = "_months.json"
 
@@ -75,6 +75,7 @@ class KeyedTable:
         self.schema = schema
         self.dated_by = dated_by
         self.seed = None if seed is None else seed.select(*schema.names)
+        self._loaded: dict[Version, _Listing] = {}
         self._checked: _Listing | None = None
 
     def read(self, **audit_columns: DataType) -> DataFrame:
@@ -145,7 +146,9 @@ class KeyedTable:
         latest = self.commits.latest()
         if latest is None:
             return _Listing({}, self.schema, self.schema, unique_keys=self.seed is None)
-        saved = _Listing.load(Folder(self.spark, latest.path))
+        if latest not in self._loaded:
+            self._loaded = {latest: _Listing.load(Folder(self.spark, latest.path))}
+        saved = self._loaded[latest]
         columns = widened(saved.columns, self.schema)
         return _Listing(saved.months, columns, saved.written, saved.unique_keys)
 
