@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
