@@ -11,7 +11,10 @@ from tenderlake.sources.files import locate
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark hands Python up to 64 MB of rows at a time, and both sides hold several copies of that.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -30,23 +33,29 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session has not chosen itself."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has not chosen itself, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`set_defaults` for the length of a block."""
+    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Once rows are written, nothing reads the shuffles behind them, so Spark may free those."""
     spark = rows.sparkSession
-    with session_defaults(spark, {_FREE_SHUFFLE_FILES: "true"}):
+    with session_defaults(spark, _FREE_SHUFFLE_FILES | SMALL_ARROW_BATCHES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -162,3 +162,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         fresh_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
+def test_one_machine_may_do_without_a_shared_folder(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = fresh_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+    spark.range(3).write.parquet(folder)
+    assert Path(folder).is_absolute() and spark.read.parquet(folder).count() == 3
