@@ -22,7 +22,7 @@ from tenderlake.llm import arrays
 from tenderlake.operators.slices import shuffle_partitions
 from tenderlake.sources.workspace import Stage
 
-TILE_ROWS = 256
+TILE_ROWS = 1024
 _PAIRS_AT_ONCE = 1 << 15
 
 

@@ -183,12 +183,14 @@ def _meetings(index: MultiIndex, batches: Batches) -> Batches:
     """For each two cells that hold a candidate pair, the nodes that are in such pairs."""
     for batch in arrays.whole_groups(batches, "tile"):
         cells, nodes = batch["cell"].to_numpy(), batch["node"].to_numpy()
+        met = []
         for pairs in map(np.stack, index.close_rows(batch)):
             low, high = np.tile(np.sort(cells[pairs], axis=0), 2)
             ends = pa.table({"low": low, "high": high, "node": nodes[pairs].ravel()})
-            by_cells = ends.group_by(["low", "high"], use_threads=False)
-            met = by_cells.aggregate([("node", "distinct")])
-            yield from met.rename_columns(["low", "high", "nodes"]).to_batches()
+            met.append(ends.group_by(ends.column_names, use_threads=False).aggregate([]))
+        by_cells = pa.concat_tables(met).group_by(["low", "high"], use_threads=False)
+        listed = by_cells.aggregate([("node", "distinct")]).rename_columns(["low", "high", "nodes"])
+        yield from listed.to_batches()
 
 
 def _confirm(
