@@ -121,7 +121,7 @@ class Nystrom:
 
     def features(self, words: pa.Array) -> np.ndarray:
         """One row of features per word."""
-        return self.kernel(words) @ self._whitening
+        return (self.kernel(words) @ self._whitening).astype(np.float32)
 
     def linear(self, weights: np.ndarray) -> KernelSum:
         """The function that gives a word's features times these weights."""

@@ -30,6 +30,7 @@ from tenderlake.llm.elias_fano import EliasFano
 from tenderlake.llm.tokenizing import Encoder
 from tenderlake.operators.slices import shuffle_partitions
 from tenderlake.sources.files import locate
+from tenderlake.sources.workspace import SMALL_ARROW_BATCHES, session_defaults
 
 MAGIC = b"TOKEF01"
 
@@ -59,7 +60,8 @@ def write_tokens(
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_shard, _address(spark, folder), encoder, end_id)
     shards = in_order.select("doc.doc_id", "text").mapInArrow(write, _MANIFEST)
-    shards.write.parquet(f"{folder}/manifest")
+    with session_defaults(spark, SMALL_ARROW_BATCHES):
+        shards.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 

@@ -1,6 +1,7 @@
 """Token ids of many texts, with each distinct word encoded once."""
 
 import json
+import os
 from dataclasses import dataclass
 from itertools import chain, islice
 
@@ -12,9 +13,9 @@ from tokenizers import Tokenizer
 
 from tenderlake.llm import arrays
 
-CACHED_PIECES = 600_000
+CACHED_PIECES = 500_000
 _CACHED_PIECE_LENGTH = 32
-_PIECES_PER_CALL = 10_000
+_PIECES_PER_CALL = 2000
 
 # ASCII white space and separators, and the first UTF-8 bytes of all other white space.
 _MAY_START_SPACE = arrays.WHITE_SPACE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
@@ -86,6 +87,8 @@ class Encoder:
         return ids.view(self.id_type), offsets
 
     def _look_up(self, distinct: pa.Array) -> list[bytes]:
+        # A task has one core. The library would start a thread, with memory of its own, for each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, special_as_text, cache = self.shared.value
         tokenizer.encode_special_tokens = special_as_text
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()

@@ -25,14 +25,13 @@ TOXIC_SENTENCES, CLEAN_SENTENCES = 10_000, 100_000
 SENTENCE_CHARACTERS = 300
 LANDMARKS = 512
 
-_WITNESS_ROUNDS, _MINING_ROUNDS = 3, 2
-_NEGATIVES_PER_ROUND = 800
+_WITNESS_PASSES, _MINING_PASSES = 3, 2
+_NEGATIVES_PER_PASS = 800
 _MAX_WITNESSES = 2000
 _COST = 10.0
 _CURVE_PENALTY = 0.25
 _STEM_CHARACTERS = 4
 _WORST_WORDS = 3
-_SCORE_BYTES = 4 << 20
 _IS_PUNCTUATION = bytes(chr(code) in string.punctuation for code in range(256))
 
 
@@ -145,7 +144,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            parts = arrays.text_portions(texts, _SCORE_BYTES)
+            parts = arrays.text_portions(texts)
             return pa.array(np.concatenate([[], *(self.probabilities(texts[p]) for p in parts)]))
 
         return toxicity(corpus.text(column))
@@ -215,7 +214,7 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
     random = np.random.default_rng(seed)
     margins = np.where(is_clean, in_clean, odds)
     negatives = clean[:0]
-    for _ in range(_WITNESS_ROUNDS):
+    for _ in range(_WITNESS_PASSES):
         order = np.lexsort((-margins[candidates], bags))
         chosen = candidates[order][arrays.run_starts(bags[order])]
         witnesses, votes = np.unique(chosen, return_counts=True)
@@ -228,8 +227,8 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
         disguises = _with_insertion(words.take(witnesses[disguised]), random)
         positives = space.features(pa.concat_arrays([words.take(witnesses), disguises]))
         features = np.concatenate([positives, space.features(words.take(negatives))])
-        for _ in range(_MINING_ROUNDS):
-            hardest = clean[np.argsort(-margins[clean], kind="stable")[:_NEGATIVES_PER_ROUND]]
+        for _ in range(_MINING_PASSES):
+            hardest = clean[np.argsort(-margins[clean], kind="stable")[:_NEGATIVES_PER_PASS]]
             new = np.setdiff1d(hardest, negatives)
             negatives = np.append(negatives, new)
             features = np.concatenate([features, space.features(words.take(new))])
@@ -264,17 +263,19 @@ def _solve_svm(
     features: np.ndarray, signs: np.ndarray, costs: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Minimise |w|² plus the weighted squared hinge loss, by Newton steps in the primal."""
-    inputs = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
+    inputs = np.column_stack([features, np.ones(len(features))])
+    inputs *= signs[:, None]
 
     def loss(weights: np.ndarray) -> float:
         return weights @ weights + costs @ np.maximum(1 - inputs @ weights, 0) ** 2
 
     weights = np.zeros(inputs.shape[1])
     for _ in range(50):
-        support = inputs @ weights < 1
-        weighted = inputs[support].T * costs[support]
-        curvature = np.eye(len(weights)) + weighted @ inputs[support]
-        step = np.linalg.solve(curvature, weighted.sum(axis=1)) - weights
+        support, curvature = inputs @ weights < 1, np.eye(len(weights))
+        for some in np.array_split(np.flatnonzero(support), 8):
+            scaled = inputs[some] * np.sqrt(costs[some, None])
+            curvature += scaled.T @ scaled
+        step = np.linalg.solve(curvature, (costs * support) @ inputs) - weights
         while np.abs(step).max() > 1e-6 and loss(weights + step) > loss(weights):
             step /= 2
         if np.abs(step).max() <= 1e-6:
