@@ -17,11 +17,13 @@ from tenderlake.llm import corpus, mixing, queries
 from tenderlake.llm.decontamination import drop_contaminated
 from tenderlake.llm.near_duplicates import drop_near_duplicates
 from tenderlake.llm.toxicity import drop_toxic
-from tenderlake.sources.workspace import materialize, staging
+from tenderlake.sources.workspace import SMALL_ARROW_BATCHES, materialize, set_defaults, staging
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the folder's documents and labels."""
+    # The scoring runs only when the caller writes the result, so the setting has to stay.
+    set_defaults(spark, SMALL_ARROW_BATCHES)
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
