@@ -22,7 +22,7 @@ from tenderlake.llm import arrays, corpus
 from tenderlake.llm.arrays import Batches, Words
 from tenderlake.llm.fm_index import FMIndex
 from tenderlake.operators.slices import shuffle_partitions
-from tenderlake.sources.workspace import materialize, staging
+from tenderlake.sources.workspace import Stage, materialize, staging
 
 ANCHOR_WORDS = 8
 SHARD_WORDS = 400_000
@@ -55,21 +55,11 @@ def remove_repeated_passages(
     with staging() as stage:
         texts = corpus.identified(docs)
         segments = stage(texts.mapInArrow(partial(_cut_segments, window), _SEGMENTS))
-        suspects = stage(segments.join(stage(_shared_anchors(segments)), "anchor"))
-        is_crowded = F.col("varied") & (F.col("segments") > crowded_anchor)
-        crowded = corpus.join_texts(docs, _per_document(suspects.where(is_crowded)))
-        windows = stage(crowded.mapInArrow(partial(_cut_windows, window), _SEGMENTS))
-        pieces = (
-            suspects.where(~is_crowded)
-            .unionByName(stage(windows.join(stage(_shared_anchors(windows)), "anchor")))
-            .select(*segments.columns)
-        )
-        distinct = pieces.groupBy("anchor", "content").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc", "start", "length")).alias("first")
-        )
-        distinct = stage(distinct.select("anchor", "content", "copies", "first.*"))
-        repeats = stage(_search_shards(docs, distinct, window, shard_words))
-        spans = pieces.join(repeats, ["anchor", "content"]).select(
+        shared = stage(_anchors_with_more_than(1, segments))
+        suspects = stage(segments.join(shared, "anchor", "left_semi"))
+        pieces = stage(_distinct_pieces(docs, suspects, crowded_anchor, stage))
+        repeats = stage(_repeats(pieces, window, shard_words, stage))
+        spans = suspects.join(repeats, ["anchor", "content"]).select(
             "doc", (F.col("start") + F.col("offset")).alias("start"), F.col("words").alias("length")
         )
         spans = materialize(_per_document(spans))
@@ -80,11 +70,8 @@ def remove_repeated_passages(
     )
 
 
-def _shared_anchors(segments: DataFrame) -> DataFrame:
-    """The anchors under which a window can have a twin. Other text needs no index."""
-    varied = F.min("content") != F.max("content")
-    anchors = segments.groupBy("anchor").agg(F.count("*").alias("segments"), varied.alias("varied"))
-    return anchors.where(F.col("segments") > 1)
+def _anchors_with_more_than(count: int, segments: DataFrame) -> DataFrame:
+    return segments.groupBy("anchor").count().where(F.col("count") > count).select("anchor")
 
 
 def _per_document(spans: DataFrame, *carried: str) -> DataFrame:
@@ -92,19 +79,57 @@ def _per_document(spans: DataFrame, *carried: str) -> DataFrame:
     return spans.groupBy("doc").agg(F.collect_set(span).alias("spans"))
 
 
-def _search_shards(docs: DataFrame, pieces: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """The repeated stretches of each distinct piece, as `offset` and number of `words`."""
+def _distinct_pieces(
+    docs: DataFrame, segments: DataFrame, crowded_anchor: int, stage: Stage
+) -> DataFrame:
+    """Each distinct segment once, with its `text`, its `copies` and whether it is `crowded`."""
+    distinct = segments.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "start", "length")).alias("first")
+    )
+    distinct = stage(distinct.select("anchor", "content", "copies", "first.*"))
+    crowded = _anchors_with_more_than(crowded_anchor, distinct).withColumn("crowded", F.lit(True))
+    flagged = distinct.join(stage(crowded), "anchor", "left").fillna({"crowded": False})
+    wanted = _per_document(flagged, "anchor", "content", "copies", "crowded")
+    schema = "length int, anchor long, content long, copies long, crowded boolean, text string"
+    return corpus.join_texts(docs, wanted).mapInArrow(_read_pieces, schema)
+
+
+def _repeats(pieces: DataFrame, window: int, shard_words: int, stage: Stage) -> DataFrame:
+    """The repeated stretches of each piece, as `offset` and number of `words`.
+
+    The pieces of a crowded anchor would overfill its shard. Each of their windows becomes a piece
+    of its own, anchored by all its words, and so they spread over all shards.
+    """
+    offset, text = F.col("offset"), F.col("text")
+    windows = (
+        pieces.where("crowded")
+        .withColumn("words", F.split(text, " "))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
+        .withColumn("text", F.array_join(F.slice("words", offset + 1, window), " "))
+        .withColumns({"own_anchor": F.xxhash64(text), "own_content": F.xxhash64(F.lit(1), text)})
+    )
+    own = F.col("own_anchor").alias("anchor"), F.col("own_content").alias("content")
+    singly = windows.groupBy(*own, "text").agg(F.sum("copies").alias("copies"))
+    singly = stage(singly.where(F.col("copies") > 1).withColumn("length", F.lit(window)))
+    indexed = singly.unionByName(pieces.where(~F.col("crowded")).drop("crowded"))
+    found = stage(_search_shards(indexed, window, shard_words))
+
+    confirmed = found.select(found.anchor.alias("own_anchor"), found.content.alias("own_content"))
+    repeated = windows.join(confirmed, ["own_anchor", "own_content"], "left_semi")
+    # The windows of a piece all overlap, so those that repeat cover one stretch.
+    stretch = F.min(offset), F.max(offset) - F.min(offset) + window
+    return found.union(repeated.groupBy("anchor", "content").agg(*stretch))
+
+
+def _search_shards(pieces: DataFrame, window: int, shard_words: int) -> DataFrame:
     words = pieces.agg(F.sum("length")).first()[0] or 0
-    shards = max(shuffle_partitions(docs.sparkSession), words // shard_words + 1)
-    wanted = _per_document(pieces, "anchor", "content", "copies")
+    shards = max(shuffle_partitions(pieces.sparkSession), words // shard_words + 1)
 
     def search(shard: pa.Table) -> pa.Table:
         return _find_repeats(shard, window)
 
     return (
-        corpus.join_texts(docs, wanted)
-        .mapInArrow(_read_pieces, "anchor bigint, content bigint, copies bigint, text string")
-        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(search, "anchor bigint, content bigint, offset int, words int")
     )
@@ -146,41 +171,16 @@ def _cut_segments(window: int, batches: Batches) -> Batches:
         anchors, places = _lowest_in_reach(runs, window - anchor_words + 1)
         heads = np.flatnonzero(arrays.run_starts(places[firsts]))
         lengths = np.diff(heads, append=len(firsts)) + window - 1
-        rows = arrays.owners(per_text)[heads]
-        yield _segments(batch, words, rows, firsts[heads], lengths, anchors[firsts[heads]])
-
-
-def _cut_windows(window: int, batches: Batches) -> Batches:
-    """Each window of the given spans as a segment of its own, anchored by all its words."""
-    for batch in arrays.slices(batches):
-        words = Words(batch["text"])
-        rows, firsts, lengths = _locate_spans(batch, words)
-        counts = lengths - window + 1
-        rows, firsts = np.repeat(rows, counts), arrays.ranges(firsts, counts)
-        # Hashing the halves makes the anchor independent of `content`: 128 bits name a window.
-        half = window // 2
-        halves = words.span_hashes(firsts, half), words.span_hashes(firsts + half, window - half)
-        anchors = arrays.mix(halves[0]) ^ halves[1]
-        yield _segments(batch, words, rows, firsts, np.full(len(firsts), window), anchors)
-
-
-def _segments(
-    batch: pa.RecordBatch,
-    words: Words,
-    rows: np.ndarray,
-    firsts: np.ndarray,
-    lengths: np.ndarray,
-    anchors: np.ndarray,
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "doc": batch["doc"].take(rows),
-            "start": pa.array(firsts - words.offsets[rows], pa.int32()),
-            "length": pa.array(lengths, pa.int32()),
-            "anchor": anchors.view(np.int64),
-            "content": words.span_hashes(firsts, lengths).view(np.int64),
-        }
-    )
+        rows, firsts = arrays.owners(per_text)[heads], firsts[heads]
+        yield pa.record_batch(
+            {
+                "doc": batch["doc"].take(rows),
+                "start": pa.array(firsts - words.offsets[rows], pa.int32()),
+                "length": pa.array(lengths, pa.int32()),
+                "anchor": anchors[firsts].view(np.int64),
+                "content": words.span_hashes(firsts, lengths).view(np.int64),
+            }
+        )
 
 
 def _locate_spans(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,7 +208,7 @@ def _read_pieces(batches: Batches) -> Batches:
         chosen = words.strings().take(arrays.ranges(firsts, lengths))
         text = pc.binary_join(arrays.lists(arrays.offsets_of(lengths), chosen), " ")
         pieces = pa.RecordBatch.from_struct_array(batch["spans"].flatten())
-        yield pieces.select(["anchor", "content", "copies"]).append_column("text", text)
+        yield pieces.drop_columns("start").append_column("text", text)
 
 
 def _remove_spans(batches: Batches) -> Batches:
