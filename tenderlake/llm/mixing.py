@@ -170,19 +170,17 @@ def _rank_in_source(docs: DataFrame, seed: int) -> DataFrame:
     buckets' sizes say where it starts, so a large source is shared by all tasks.
     """
     bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
-    name = F.coalesce(F.col("doc_id").cast("string"), corpus.text())
+    doc = corpus.identity()
+    draw = F.xxhash64(F.coalesce(doc.doc_id, doc.text_hash), F.lit(seed))
     rows = docs.select(
-        "doc_id", _source(), F.xxhash64(name, F.lit(seed)).alias("draw"), F.struct("*").alias("row")
+        "doc_id",
+        _source(),
+        F.struct(_source(), F.shiftright(draw, 64 - bits).alias("leading")).alias("bucket"),
+        F.struct(draw, doc).alias("turn"),
+        F.struct("*").alias("row"),
     )
-    leading = F.shiftright("draw", 64 - bits).alias("leading")
-    rows = rows.withColumn("bucket", F.struct("source", leading))
+    sizes = rows.groupBy("bucket").count()
     so_far = F.sum("count").over(Window.partitionBy("bucket.source").orderBy("bucket.leading"))
-    starts = rows.groupBy("bucket").count().select(
-        "bucket", (so_far - F.col("count")).alias("start")
-    )
-    in_bucket = F.row_number().over(
-        Window.partitionBy("bucket").orderBy("draw", "doc_id", "row.text")
-    )
-    return rows.join(materialize(starts), "bucket").withColumn(
-        "rank", F.col("start") + in_bucket - 1
-    )
+    starts = materialize(sizes.select("bucket", (so_far - F.col("count")).alias("start")))
+    in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
+    return rows.join(starts, "bucket").withColumn("rank", F.col("start") + in_bucket - 1)
