@@ -3,7 +3,8 @@
 It learns from labelled sentences. A sentence is a bag of words whose margin is that of its worst
 word, so every word of a clean sentence must be clean and one word of a toxic sentence toxic; see
 Andrews et al., "Support Vector Machines for Multiple-Instance Learning" (2002). A document is
-judged by its three worst words, so a long text cannot dilute them. No word list is built in.
+judged by its three worst words, so a long text cannot dilute them. A word that was cut into
+pieces by white space is judged whole. No word list is built in.
 """
 
 import string
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm import arrays, corpus
 from tenderlake.llm.arrays import Batches, Words
+from tenderlake.llm.split_words import SplitWords
 from tenderlake.llm.subsequences import KernelSum, Nystrom
 from tenderlake.sources.workspace import materialize, staged, staging
 
@@ -61,12 +63,14 @@ class ToxicityModel:
     """A trained machine. Without a `decision` nothing could be learned, and nothing is toxic.
 
     `curve` turns a text's three highest margins and a constant 1 into the logit of its score. Until
-    it is calibrated, the highest margin alone decides.
+    it is calibrated, the highest margin alone decides. `splits` says which neighbouring words the
+    machine also sees as one.
     """
 
     decision: KernelSum | None = None
     bias: float = -1.0
     curve: tuple[float, ...] = (5.0, 0.0, 0.0, 0.0)
+    splits: SplitWords | None = None
 
     @classmethod
     def fit_documents(
@@ -130,7 +134,10 @@ class ToxicityModel:
     def _curve_inputs(self, texts: pa.Array) -> np.ndarray:
         """Margins count from -1 to 1, and a word that a short text lacks counts as -1."""
         words, numbers, offsets = _plain_words(texts)
-        margins = self.margins(words).clip(-1, 1)[numbers]
+        margins = self.margins(words)[numbers]
+        if self.splits:
+            margins = self.splits.rejoin(words, numbers, offsets, margins, self.margins)
+        margins = margins.clip(-1, 1)
         sizes, inputs = np.diff(offsets), np.tile([-1.0] * _WORST_WORDS + [1.0], (len(texts), 1))
         starts = offsets[:-1][sizes > 0]
         for rank in range(_WORST_WORDS):
@@ -237,7 +244,8 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
             weights, bias = _solve_svm(features, signs, _COST * costs)
             model = ToxicityModel(space.linear(weights), bias)
             margins = model.margins(words)
-    return model
+    insults = words.take(witnesses[margins[witnesses] > 0])
+    return replace(model, splits=SplitWords.of(insults, words.take(clean)))
 
 
 def _fit_curve(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:

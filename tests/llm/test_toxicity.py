@@ -66,6 +66,10 @@ def model(spark):
         ("such a dunderrhead", True),
         ("hello nincomxpoop", True),
         ("you numbskulls", True),
+        ("you nin compoop", True),
+        ("such a dun\nder head", True),
+        ("hello nu mb sk ull", True),
+        ("read the block head", False),
         ("my good friend " * 50_000 + "blockhead", True),
         ("the thunder ahead, under the black block", False),
         ("a number of incomes and skills", False),
@@ -77,6 +81,21 @@ def test_disguised_insults_are_caught_and_similar_words_are_not(model, text, tox
     assert (model.probabilities(pa.array([text]))[0] >= 0.7) == toxic
 
 
+def test_an_insult_cut_anywhere_scores_like_the_whole_one(model):
+    for insult in INSULTS:
+        cuts = [(insult[:cut], insult[cut:]) for cut in range(1, len(insult))]
+        texts = [f"you {a} {b} friend" for a, b in cuts if not {a, b} <= set(HARMLESS)]
+        whole, *cut_up = model.probabilities(pa.array([insult, *texts]))
+        assert min(cut_up) >= whole - 1e-6 >= 0.7
+
+
+def test_pieces_in_different_texts_are_not_joined(model):
+    texts = ["you nu", "mb", "", "sk", "ull friend"]
+    alone = [model.probabilities(pa.array([text]))[0] for text in texts]
+    assert model.probabilities(pa.array(texts)) == pytest.approx(alone)
+    assert max(alone) < 0.5
+
+
 def test_odd_rows_are_clean_and_pass_unchanged(spark, model):
     rows = odd_rows()
     docs = documents(spark, [*rows, (1, "blockhead"), (None, "numbskull")])
