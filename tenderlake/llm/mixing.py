@@ -11,8 +11,9 @@ scheduled, and the slot of any block follows by arithmetic, without a pass in or
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from enum import Enum
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,19 +21,27 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm import corpus
 from tenderlake.operators.slices import shuffle_partitions
-from tenderlake.sources.workspace import materialize
+from tenderlake.sources.workspace import materialize, staged
 
 MAX_SOURCES = 1000
 MAX_PERIOD = 10_000
 
-Source = str | None
+
+class Pool(Enum):
+    """`OTHERS` stands for all sources that a mixture does not name, taken as one source."""
+
+    OTHERS = "others"
+
+
+Source = str | Pool | None
 
 
 @dataclass(frozen=True)
 class Mixture:
     """What to mix: relative `weights` by source, over `slots` blocks of `block_docs` documents.
 
-    None names the documents without a source. A source that is absent or has weight 0 is left out.
+    None names the documents without a source. A source with weight 0 is left out, and so is one
+    that is not named, unless `Pool.OTHERS` has a weight.
     """
 
     weights: Mapping[Source, float]
@@ -48,27 +57,24 @@ class Mixture:
         period = math.lcm(*((weight / total).denominator for weight in exact.values()))
         if period > MAX_PERIOD:
             raise ValueError(f"round the weights to whole parts of at most {MAX_PERIOD}")
-        in_order = sorted(exact, key=lambda source: (source is not None, source))
-        return {source: int(exact[source] / total * period) for source in in_order}
+        return {source: int(exact[source] / total * period) for source in sorted(exact, key=_lane)}
 
     @classmethod
-    def tempered(cls, docs: DataFrame, exponent: float, block_docs: int = 1) -> "Mixture":
+    def tempered(
+        cls, docs: DataFrame, exponent: float, block_docs: int = 1, max_sources: int = MAX_SOURCES
+    ) -> "Mixture":
         """The mixture in which no source gives more text than its share of size ** `exponent`.
 
         Large sources are thinned and no document is needed twice. An exponent of 1 keeps the
         proportions that the corpus has.
+
+        There may be any number of sources. The `max_sources` - 1 that give the most documents are
+        named, and the others are pooled, with the sum of their shares as the pool's weight.
         """
-        size = F.sum(F.octet_length(corpus.text()) + 1).alias("size")
-        sources = docs.groupBy(_source()).agg(F.count("*").alias("docs"), size)
-        sources = sources.take(MAX_SOURCES + 1)
-        if len(sources) > MAX_SOURCES:
-            raise ValueError(f"at most {MAX_SOURCES} sources can be mixed; group them first")
-        total = sum(row.size for row in sources)
-        tempered_total = math.fsum(row.size**exponent for row in sources)
-        blocks = {}
-        for row in sources:
-            rate = min(1, total * row.size**exponent / tempered_total / row.size)
-            blocks[row.source] = max(1, round(rate * row.docs / block_docs))
+        if not 1 <= max_sources <= MAX_SOURCES:
+            raise ValueError(f"max_sources must be from 1 to {MAX_SOURCES}")
+        wanted = _tempered_documents(docs, exponent, max_sources)
+        blocks = {source: max(1, round(count / block_docs)) for source, count in wanted.items()}
         periods = math.gcd(*blocks.values())
         if sum(blocks.values()) > periods * MAX_PERIOD:
             periods = math.ceil(sum(blocks.values()) / (MAX_PERIOD - MAX_SOURCES))
@@ -94,8 +100,8 @@ def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     block, share = _divide(F.col("rank"), mixture.block_docs), F.col("share")
     slot = _divide(block, share) * period + F.get("turns", (block % share).cast("int"))
     return (
-        _rank_in_source(docs, seed)
-        .join(turns, F.col("source").eqNullSafe(F.col("name")), "left")
+        _rank_in_lane(docs, _lane_of_row(mixture.weights), seed)
+        .join(turns, F.col("bucket.lane") == F.col("name"), "left")
         .select(
             "doc_id",
             "source",
@@ -120,6 +126,31 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _lane(source: Source) -> str:
+    """The name of a source's queue of blocks. Lanes sort null first and the pool last."""
+    return "" if source is None else "~" if source is Pool.OTHERS else f"={source}"
+
+
+def _lane_of_row(named: Collection[Source]) -> Column:
+    own = F.coalesce(F.concat(F.lit("="), _source()), F.lit(_lane(None)))
+    if Pool.OTHERS not in named:
+        return own
+    return F.when(own.isin(*map(_lane, named)), own).otherwise(_lane(Pool.OTHERS))
+
+
+def _tempered_documents(docs: DataFrame, exponent: float, max_sources: int) -> dict[Source, float]:
+    """How many documents to take from each of the largest sources, and from all the others."""
+    size = F.sum(F.octet_length(corpus.text()) + 1).alias("size")
+    with staged(docs.groupBy(_source()).agg(F.count("*").alias("docs"), size)) as sources:
+        (scale,) = sources.agg(F.sum("size") / F.sum(F.pow("size", exponent))).first()
+        rate = F.least(F.lit(1), F.lit(scale) * F.pow("size", exponent - 1))
+        wanted = sources.select("source", (rate * F.col("docs")).alias("docs"))
+        named = dict(wanted.orderBy(F.desc("docs"), "source").take(max_sources - 1))
+        is_pooled = _lane_of_row([*named, Pool.OTHERS]) == _lane(Pool.OTHERS)
+        (pooled,) = wanted.where(is_pooled).agg(F.sum("docs")).first()
+    return named | {Pool.OTHERS: pooled} if pooled else named
+
+
 def _divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))
 
@@ -133,9 +164,9 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
 
 
 def _turns(spark: SparkSession, shares: Mapping[Source, int]) -> DataFrame:
-    """Each source's `name`, `share` and `turns`: its slots in one period, by earliest deadline."""
+    """Each lane's `name`, `share` and `turns`: its slots in one period, by earliest deadline."""
     period = sum(shares.values())
-    listed = json.dumps([{"name": name, "share": share} for name, share in shares.items()])
+    listed = json.dumps([{"name": _lane(name), "share": share} for name, share in shares.items()])
     start = F.transform(
         F.from_json(F.lit(listed), "array<struct<name: string, share: int>>"),
         lambda source: source.withField("turns", F.array().cast("array<int>")),
@@ -163,24 +194,25 @@ def _turns(spark: SparkSession, shares: Mapping[Source, int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(F.aggregate(slots, start, take_turn)))
 
 
-def _rank_in_source(docs: DataFrame, seed: int) -> DataFrame:
-    """Number each source's rows from 0 in the order of their ids' hashes.
+def _rank_in_lane(docs: DataFrame, lane: Column, seed: int) -> DataFrame:
+    """Number each lane's rows from 0 in the order of their ids' hashes.
 
-    The leading bits of the hash cut a source into buckets. A window numbers each bucket, and the
+    The leading bits of the hash cut a lane into buckets. A window numbers each bucket, and the
     buckets' sizes say where it starts, so a large source is shared by all tasks.
     """
     bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     doc = corpus.identity()
     draw = F.xxhash64(F.coalesce(doc.doc_id, doc.text_hash), F.lit(seed))
+    leading = F.shiftright(draw, 64 - bits)
     rows = docs.select(
         "doc_id",
         _source(),
-        F.struct(_source(), F.shiftright(draw, 64 - bits).alias("leading")).alias("bucket"),
+        F.struct(lane.alias("lane"), leading.alias("leading")).alias("bucket"),
         F.struct(draw, doc).alias("turn"),
         F.struct("*").alias("row"),
     )
     sizes = rows.groupBy("bucket").count()
-    so_far = F.sum("count").over(Window.partitionBy("bucket.source").orderBy("bucket.leading"))
+    so_far = F.sum("count").over(Window.partitionBy("bucket.lane").orderBy("bucket.leading"))
     starts = materialize(sizes.select("bucket", (so_far - F.col("count")).alias("start")))
     in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
     return rows.join(starts, "bucket").withColumn("rank", F.col("start") + in_bucket - 1)

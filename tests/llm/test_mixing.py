@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tenderlake.llm import mixing
-from tenderlake.llm.mixing import Mixture, mix, schedule
+from tenderlake.llm.mixing import Mixture, Pool, mix, schedule
 from tests.llm.documents import documents, odd_rows
 
 
@@ -83,6 +83,24 @@ def test_odd_rows_unweighted_sources_and_sources_that_run_out(spark):
     ] == [(None, False)]
 
 
+def test_sources_that_are_not_named_share_the_weight_of_the_pool(spark):
+    docs = corpus_of(spark, {"web": 60, "spam": 20, None: 10, "~": 10, "": 10})
+    placed = schedule(docs, Mixture({"web": 2, "spam": 0, Pool.OTHERS: 1}, slots=90))
+    order = [row.source for row in placed.where("selected").orderBy("position").collect()]
+    assert order[0::3] == order[1::3] == ["web"] * 30
+    assert Counter(order[2::3]) == {None: 10, "~": 10, "": 10}
+
+
+def test_tempering_takes_any_number_of_sources_and_keeps_the_small_ones_whole(spark):
+    sites = {f"site{number}": 1 for number in range(2 * mixing.MAX_SOURCES)}
+    docs = corpus_of(spark, {"large": 2500, "medium": 400, **sites})
+    mixture = Mixture.tempered(docs, exponent=0.5, max_sources=3)
+    assert set(mixture.weights) == {"large", "medium", Pool.OTHERS}
+    # Of 4,900 equal documents, a source gets its square root's share of 50 + 20 + 2,000.
+    taken = Counter(row.source for row in mix(docs, mixture).collect())
+    assert taken == {"large": 118, "medium": 47, **sites}
+
+
 @pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.123457, "b": 1}])
 def test_unusable_weights_are_refused(weights):
     with pytest.raises(ValueError):
