@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import arrays, corpus
@@ -54,13 +54,9 @@ def find_contamination(
         schema = f"doc {corpus.IDENTITY}, n_words long, shingle long, place long, around string"
         scanned = stage(corpus.identified(docs).mapInArrow(probe, schema))
         hits = _verify(scanned.where(F.col("shingle").isNotNull()), prefixes, window)
-        found = hits.groupBy("doc").agg(
-            _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
         spans = F.coalesce("spans", F.array())
         n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-        rows = scanned.where(F.col("shingle").isNull()).join(found, "doc", "left")
+        rows = scanned.where(F.col("shingle").isNull()).join(_merged(hits), "doc", "left")
         return materialize(
             rows.select(
                 "doc.*",
@@ -155,17 +151,25 @@ def _verify(probes: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _merged(spans: Column) -> Column:
-    """The fewest spans (`start`, `end`) that cover the same words."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(merged, span))
+def _merged(hits: DataFrame) -> DataFrame:
+    """Per `doc`, the fewest `spans` (`start`, `end`) that cover its hits, and their `item_ids`.
 
-    nothing = F.array().cast("array<struct<start: long, end: long>>")
-    return F.aggregate(F.sort_array(spans), nothing, add)
+    One sorted pass joins the hits, so only the finished spans of a document are held at once.
+    """
+    in_order = Window.partitionBy("doc").orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(F.col("start") > reach, F.lit(True)), F.col("start"))
+    spans = (
+        hits.distinct()
+        .withColumn("opening", opening)
+        .withColumn("opening", F.max("opening").over(in_order))
+        .groupBy("doc", F.col("opening").alias("start"))
+        .agg(F.max("end").alias("end"), F.collect_set("item_id").alias("item_ids"))
+    )
+    return spans.groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    )
 
 
 def _shingle_items(window: int, batches: Batches) -> Batches:

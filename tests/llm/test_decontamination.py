@@ -65,3 +65,13 @@ def test_spans_are_merged_and_items_may_have_text_ids(spark):
     found = find_contamination(documents(spark, [(1, "x one two three four y three four")]), items)
     row = found.first()
     assert ([tuple(span) for span in row.spans], row.item_ids) == ([(1, 5), (6, 8)], ["a", "b"])
+
+
+def test_a_text_that_quotes_the_benchmark_very_often_gets_every_span(spark):
+    question, quotes = prose(Random(7), 15), 20_000
+    docs = documents(spark, [(1, f"{question} gap " * quotes), (2, f"{question} " * 3)])
+    items = spark.createDataFrame([(1, question), (2, question)], "item_id long, text string")
+    apart, touching = sorted(find_contamination(docs, items).collect())
+    assert apart.spans == [(16 * quote, 16 * quote + 15) for quote in range(quotes)]
+    assert (apart.n_hit, apart.item_ids) == (15 * quotes, [1, 2])
+    assert touching.spans == [(0, 45)]
