@@ -1,34 +1,26 @@
 """Watching the source, the text model, and the time from a notice's arrival to its label."""
 
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from tenderlake.arguments import DEFAULT_CALLS_PER_SECOND
-from tenderlake.functions.dates import moment_literal, plus_days, seconds_between
+from tenderlake.functions.dates import plus_days, seconds_between
 from tenderlake.functions.segments import SEGMENTS, segments_in
-from tenderlake.operators.keys import keyed, last_arrivals
+from tenderlake.operators.joins import stack
+from tenderlake.operators.keys import keyed, top_per_group
 from tenderlake.operators.pages import judge_pages
 from tenderlake.schema import KEY
 from tenderlake.sources.versions import BatchLog
 from tenderlake.streaming.job import (
     StreamJob,
-    first_nearby,
     for_each_batch,
     keep_current,
     log_batches,
     once_per_key,
 )
 
-# In the state, times are microseconds since this moment, and `_NEVER` is later than all of them.
-_EPOCH = datetime(1970, 1, 1)
-_NEVER = 2**62
-
 
 def watch_fetches(pages: DataFrame, output: str) -> StreamJob:
     """Responses, retries, time-outs, HTTP errors, broken bodies and records per ten minutes."""
@@ -85,62 +77,34 @@ def track_time_to_label(records: DataFrame, calls: DataFrame, output: str) -> St
 
     A reply may be read before its notice, and an earlier arrival may turn up later and move the
     whole day, so a stream-to-stream join could never emit a final row. Instead the state store
-    holds each key's times, a batch appends the rows that it changes, and a key's last row counts.
+    holds, per key and date, the first arrival and the calls of that date and the next. So no state
+    row grows with a key's history. A batch appends the dates that it changes, and the last row of
+    a key's earliest date counts.
     """
-    epoch, never = moment_literal(_EPOCH), F.lit(_NEVER)
-
-    def micros(name: str) -> Column:
-        return (seconds_between(epoch, F.col(name)) * 10**6).cast("long")
-
-    def moment(name: str) -> Column:
-        return F.when(F.col(name) != never, epoch + F.expr("INTERVAL 1 MICROSECOND") * F.col(name))
-
-    answered = calls.where(F.col("reply").isNotNull())
-    events = keyed(records, micros("received_at").alias("received"), never.alias("called")).union(
-        keyed(answered, never, micros("called_at"))
+    called_on = F.col("called_at").cast("date")
+    in_reach = F.explode(F.array(called_on, F.date_sub(called_on, 1))).alias("date")
+    events = stack(
+        keyed(records, "received_at", F.col("received_at").cast("date").alias("date")),
+        keyed(calls.where(F.col("reply").isNotNull()), "called_at", in_reach),
     )
-    changes = (
-        first_nearby(events, [KEY, "called"], "received")
-        .groupBy(KEY)
-        .applyInPandasWithState(
-            _next_call,
-            f"{KEY} string, received long, called long",
-            "received long, calls array<long>",
-            "update",
-            "NoTimeout",
-        )
+    dates = events.groupBy(KEY, "date").agg(
+        F.min("received_at").alias("first_received_at"), F.collect_set("called_at").alias("calls")
     )
+    first = F.col("first_received_at")
+    in_time = F.filter("calls", lambda called: called.between(first, plus_days(first, 1)))
+    changes = dates.select(KEY, first, F.array_min(in_time).alias("labelled_at"))
 
     def waits(changed: DataFrame, batch_id: int) -> DataFrame:
-        first = moment("received")
-        labelled = F.when(moment("called") <= plus_days(first, 1), moment("called"))
-        return changed.select(
-            KEY,
-            first.alias("first_received_at"),
-            labelled.alias("labelled_at"),
-            seconds_between(first, labelled).cast("bigint").alias("wait_seconds"),
+        return changed.where(first.isNotNull()).select(
+            "*",
+            seconds_between(first, F.col("labelled_at")).cast("bigint").alias("wait_seconds"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
 
     log = BatchLog(records.sparkSession, f"{output}/waits", waits(changes, 0).schema)
-    return for_each_batch(
-        changes,
-        log_batches(log, waits),
-        output,
-        lambda: last_arrivals(log.read(), arrival=["batch_id"]).drop("batch_id"),
-    )
 
+    def result() -> DataFrame:
+        current = top_per_group(log.read(), [KEY], [first, F.desc("batch_id")], 1, "place")
+        return current.drop("place", "batch_id")
 
-def _next_call(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """The first arrival only moves earlier, so only the first call after it need be kept."""
-    received, calls = state.getOption or (_NEVER, [_NEVER])
-    before = received, calls[-1]
-    for frame in frames:
-        received = min(received, *frame["received"].tolist())
-        calls = sorted({*calls, *frame["called"].tolist()})
-        del calls[bisect_left(calls, received) + 1 :]
-    state.update((received, calls))
-    if received != _NEVER and (received, calls[-1]) != before:
-        yield pd.DataFrame([(*key, received, calls[-1])], columns=[KEY, "received", "called"])
+    return for_each_batch(changes, log_batches(log, waits), output, result)

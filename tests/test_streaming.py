@@ -253,3 +253,26 @@ def test_taking_back_a_huge_amount_leaves_small_ones_exact(spark, tmp_path, outp
     assert rows_of(
         totals.track_open_totals(feed.records, NOW, output).catch_up()
     ) == [(None, 1, 0.1)]
+
+
+def test_a_late_earlier_arrival_moves_the_day_in_which_a_label_counts(spark, tmp_path, output):
+    def stream(name, columns):
+        (tmp_path / name).mkdir()
+        schema = f"numero_controle string, {columns}"
+        return spark.readStream.schema(schema).csv(str(tmp_path / name))
+
+    job = health.track_time_to_label(
+        stream("records", "received_at timestamp_ntz"),
+        stream("calls", "called_at timestamp_ntz, reply string"),
+        output,
+    )
+
+    def waits():
+        return dict(job.catch_up().select("numero_controle", "wait_seconds").collect())
+
+    calls = [f"A,2026-03-{day:02d}T23:00:00,x" for day in (7, 9, 20, 21)]
+    (tmp_path / "calls/1.csv").write_text("\n".join([*calls, "B,2026-03-09T23:00:01,x"]))
+    (tmp_path / "records/1.csv").write_text("A,2026-03-20T22:59:00\nB,2026-03-09T23:00:01")
+    assert waits() == {"A": 60, "B": 0}
+    (tmp_path / "records/2.csv").write_text("A,2026-03-08T23:00:00\nB,2026-03-08T23:00:00")
+    assert waits() == {"A": 24 * 3600, "B": None}
