@@ -127,13 +127,30 @@ class _Scanner:
             saving = len(self.plain.compress(spelled)) - len(primed.compress(spelled))
             self.templates.append(_Template(name, words, primed, max(1, saving)))
         self.reach = int(max(len(each.words) for each in self.templates) * (1 + max_changed))
+        # Read in either direction, this passes more than `reach` words and stops at white space.
+        self.margin = re.compile(rf"(?:\W*+\w\S*+){{0,{self.reach + 1}}}")
 
     def notices(self, text: str) -> list[dict]:
+        """Only the surroundings of cues are cut into words, so a long text needs little memory."""
+        return [notice for region in self._regions(text) for notice in self._within(text, region)]
+
+    def _regions(self, text: str) -> list[tuple[int, int]]:
+        """Separate stretches of characters that hold the blocks of all cues."""
+        backwards, regions = text[::-1], []
+        for cue in self.cue.finditer(text):
+            start = len(text) - self.margin.match(backwards, len(text) - cue.start()).end()
+            if regions and start <= regions[-1][1]:
+                start, _ = regions.pop()
+            regions.append((start, self.margin.match(text, cue.end()).end()))
+        return regions
+
+    def _within(self, text: str, region: tuple[int, int]) -> list[dict]:
         """A block reaches a longest notice to either side of a cue. Confirmed words are used up."""
-        tokens = list(_WORD.finditer(text))
+        tokens = list(_WORD.finditer(text, *region))
         words = [token[0].lower() for token in tokens]
         ends = [token.end() for token in tokens]
-        cues = np.searchsorted(ends, [cue.start() for cue in self.cue.finditer(text)], side="right")
+        cue_starts = [cue.start() for cue in self.cue.finditer(text, *region)]
+        cues = np.searchsorted(ends, cue_starts, side="right")
         found = []
         for cue in np.unique(cues[cues < len(words)]).tolist():
             low = max(0, cue - self.reach)
@@ -155,6 +172,7 @@ class _Scanner:
         """Each template sees as much of the block as a notice of its length at the cue could cover.
 
         Its saving is ranked as a share of what it saves on itself, so short templates can win too.
+        A match beside the cue may be cut off by the block's edge, and is left to its own cue.
         """
         plain_sizes, ranking = {}, []
         for number, template in enumerate(self.templates):
@@ -170,7 +188,8 @@ class _Scanner:
             self._confirm(number, block[near], near.start, -saved)
             for _, saved, number, near in sorted(ranking)[:WINNERS]
         )
-        return min(filter(None, confirmed), key=_Match.rank, default=None)
+        at_cue = (match for match in confirmed if match and match.first <= cue < match.end)
+        return min(at_cue, key=_Match.rank, default=None)
 
     def _confirm(self, number: int, words: list[str], shift: int, saved: int) -> _Match | None:
         expected = self.templates[number].words

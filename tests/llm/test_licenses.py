@@ -68,3 +68,14 @@ def test_callers_may_bring_their_own_templates(spark):
     assert row.licenses == ["house"]
     with pytest.raises(ValueError, match="cue"):
         scan(spark, [], templates=templates)
+
+
+def test_notices_far_apart_and_side_by_side_in_a_long_text_keep_their_places(spark):
+    random, text, expected = Random(3), "", []
+    for name, wording in TEMPLATES:
+        text += f"{prose(random, random.choice([1, 40, 20_000]))} é—license… -- "
+        text += f"{prose(random, random.choice([3, 5_000]))}\n"
+        expected.append((name, len(text), len(text) + len(wording.rstrip("."))))
+        text += f"{wording}\n"
+    (found,) = scan(spark, [text])
+    assert [(each.license, each.start, each.end) for each in found.notices] == expected
