@@ -70,6 +70,8 @@ class Mixture:
 
         There may be any number of sources. The `max_sources` - 1 that give the most documents are
         named, and the others are pooled, with the sum of their shares as the pool's weight.
+        Weights are rounded down to whole blocks per period, but to no fewer than one. That may
+        cost each source up to about one part in `MAX_PERIOD` - `MAX_SOURCES` of the whole mix.
         """
         if not 1 <= max_sources <= MAX_SOURCES:
             raise ValueError(f"max_sources must be from 1 to {MAX_SOURCES}")
