@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import corpus
-from tenderlake.operators.slices import shuffle_partitions
-from tenderlake.sources.workspace import materialize, staged
+from tenderlake.operators.slices import shuffle_partitions, with_rank
+from tenderlake.sources.workspace import materialize, staged, staging
 
 MAX_SOURCES = 1000
-MAX_PERIOD = 10_000
+SHORT_PERIOD = 10_000
+
+# How many slots one window sees, a power of two. It shares out the work and changes no result.
+_WINDOW_SLOTS = 1 << 15
 
 
 class Pool(Enum):
@@ -55,8 +58,8 @@ class Mixture:
         exact = {source: Fraction(str(weight)) for source, weight in self.weights.items() if weight}
         total = sum(exact.values())
         period = math.lcm(*((weight / total).denominator for weight in exact.values()))
-        if period > MAX_PERIOD:
-            raise ValueError(f"round the weights to whole parts of at most {MAX_PERIOD}")
+        if period > (longest := max(SHORT_PERIOD, self.slots)):
+            raise ValueError(f"round the weights to whole parts of at most {longest}")
         return {source: int(exact[source] / total * period) for source in sorted(exact, key=_lane)}
 
     @classmethod
@@ -70,18 +73,13 @@ class Mixture:
 
         There may be any number of sources. The `max_sources` - 1 that give the most documents are
         named, and the others are pooled, with the sum of their shares as the pool's weight.
-        Weights are rounded down to whole blocks per period, but to no fewer than one. That may
-        cost each source up to about one part in `MAX_PERIOD` - `MAX_SOURCES` of the whole mix.
+        Each weight is a quota: the nearest whole number of blocks, and at least one.
         """
         if not 1 <= max_sources <= MAX_SOURCES:
             raise ValueError(f"max_sources must be from 1 to {MAX_SOURCES}")
         wanted = _tempered_documents(docs, exponent, max_sources)
         blocks = {source: max(1, round(count / block_docs)) for source, count in wanted.items()}
-        periods = math.gcd(*blocks.values())
-        if sum(blocks.values()) > periods * MAX_PERIOD:
-            periods = math.ceil(sum(blocks.values()) / (MAX_PERIOD - MAX_SOURCES))
-        weights = {source: max(1, count // periods) for source, count in blocks.items()}
-        return cls(weights, periods * sum(weights.values()), block_docs)
+        return cls(blocks, sum(blocks.values()), block_docs)
 
 
 def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -95,15 +93,14 @@ def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     null places and are not selected. Equal deadlines go to the first source by name, null first.
     Repeated rows, and rows that share an id, take neighbouring places in their source.
     """
-    shares = mixture.shares()
-    period = max(1, sum(shares.values()))
-    # One row per source, and at most `MAX_PERIOD` turns in all.
-    turns = F.broadcast(_turns(docs.sparkSession, shares))
+    lanes, period = _lanes(docs.sparkSession, mixture)
+    turns = _turns(lanes, period)
     block, share = _divide(F.col("rank"), mixture.block_docs), F.col("share")
-    slot = _divide(block, share) * period + F.get("turns", (block % share).cast("int"))
+    slot = _divide(block, share) * period + F.col("time")
     return (
-        _rank_in_lane(docs, _lane_of_row(mixture.weights), seed)
-        .join(turns, F.col("bucket.lane") == F.col("name"), "left")
+        _rank_in_lane(docs, _lane_of_row(mixture.weights), lanes, seed)
+        .withColumns({"lane": F.col("bucket.lane"), "turn": block % share})
+        .join(F.broadcast(turns) if period <= SHORT_PERIOD else turns, ["lane", "turn"], "left")
         .select(
             "doc_id",
             "source",
@@ -121,7 +118,14 @@ def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
 def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The rows of `docs` that the mixture takes."""
-    return schedule(docs, mixture, seed).where("selected").select("row.*")
+    lanes, period = _lanes(docs.sparkSession, mixture)
+    periods, rest = divmod(mixture.slots, period)
+    if rest:
+        return schedule(docs, mixture, seed).where("selected").select("row.*")
+    # Whole periods give each source exactly its share, in whatever order.
+    quota = F.col("share") * periods * mixture.block_docs
+    ranked = _rank_in_lane(docs, _lane_of_row(mixture.weights), lanes, seed)
+    return ranked.where(F.col("rank") < quota).select("row.*")
 
 
 def _source() -> Column:
@@ -165,39 +169,105 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
     return _divide((block + 1) * period + share - 1, share)
 
 
-def _turns(spark: SparkSession, shares: Mapping[Source, int]) -> DataFrame:
-    """Each lane's `name`, `share` and `turns`: its slots in one period, by earliest deadline."""
-    period = sum(shares.values())
-    listed = json.dumps([{"name": _lane(name), "share": share} for name, share in shares.items()])
-    start = F.transform(
-        F.from_json(F.lit(listed), "array<struct<name: string, share: int>>"),
-        lambda source: source.withField("turns", F.array().cast("array<int>")),
-    ).cast("array<struct<name: string, share: int, turns: array<int>>>")
-
-    def take_turn(sources: Column, slot: Column) -> Column:
-        def urgency(source: Column, number: Column) -> Column:
-            block = F.size(source["turns"])
-            return F.struct(
-                (_release(block, source["share"], period) > slot).alias("waiting"),
-                _deadline(block, source["share"], period).alias("deadline"),
-                number.alias("number"),
-            )
-
-        def serve(winner: Column) -> Column:
-            def update(source: Column, number: Column) -> Column:
-                served = source.withField("turns", F.concat(source["turns"], F.array(slot)))
-                return F.when(number == winner, served).otherwise(source)
+def _lanes(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, int]:
+    """Each weighted `lane` with its `share` of a period's slots, and the period."""
+    shares = mixture.shares()
+    listed = json.dumps([{"lane": _lane(name), "share": share} for name, share in shares.items()])
+    rows = F.from_json(F.lit(listed), "array<struct<lane: string, share: bigint>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows)), max(1, sum(shares.values()))
+
+
+def _blocks(lanes: DataFrame, period: int) -> DataFrame:
+    """One period's blocks: `lane`, `turn` in it, release `time`, and `priority` from 0."""
+    share, first, turn = F.col("share"), F.col("first"), F.col("turn")
+    firsts = F.sequence(F.lit(0), share - 1, F.lit(_WINDOW_SLOTS))
+    turns = F.sequence(first, F.least(first + _WINDOW_SLOTS, share) - 1)
+    blocks = (
+        lanes.withColumn("first", F.explode(firsts))
+        .repartition(min(period // _WINDOW_SLOTS + 1, shuffle_partitions(lanes.sparkSession)))
+        .withColumn("turn", F.explode(turns))
+        .withColumn("time", _release(turn, share, period))
+        .select("lane", "turn", "time", _deadline(turn, share, period).alias("deadline"))
+    )
+    ranked = with_rank(blocks, ["deadline", "lane"], "rank")
+    return ranked.select("lane", "turn", "time", (F.col("rank") - 1).alias("priority"))
 
-            return F.transform(sources, update)
 
-        return F.transform(F.array(F.array_min(F.transform(sources, urgency))["number"]), serve)[0]
+def _turns(lanes: DataFrame, period: int) -> DataFrame:
+    """The slot (`time`) that earliest deadline first gives to each `turn` of each `lane`.
 
-    slots = F.sequence(F.lit(0), F.lit(period - 1))
-    return spark.range(1, numPartitions=1).select(F.inline(F.aggregate(slots, start, take_turn)))
+    Each slot finds the priority of its block by bisection. Take a range of priorities and the slots
+    known to serve it. The more urgent half never waits for the other, so it takes every slot at
+    which one of its blocks is waiting, and a running count tells which those are. The remaining
+    slots serve the other half. Meanwhile a slot's `priority` is the start of its range.
+    """
+    halves = [2**bit for bit in reversed(range((period - 1).bit_length()))]
+    slots = lanes.sparkSession.range(period).select(
+        F.col("id").alias("time"), F.lit(0).alias("priority"), F.lit(True).alias("is_slot")
+    )
+    with staging() as stage:
+        blocks = stage(_blocks(lanes, period))
+        releases = blocks.select("time", "priority", F.lit(False).alias("is_slot"))
+        while halves and halves[0] >= _WINDOW_SLOTS:
+            slots = stage(_bisect_in_stretches(releases, slots, halves.pop(0)))
+        # The ranges that are left lie within bands, so one shuffle serves all further steps.
+        events = slots.union(releases).withColumn("band", _divide(F.col("priority"), _WINDOW_SLOTS))
+        events = events.repartition("band")
+        for half in halves:
+            step = F.when(F.col("is_slot"), -1).otherwise(_is_urgent(half).cast("int"))
+            events = events.withColumns({"range": _range(half), "step": step})
+            events = _bisect(_with_balance(events, "band"), half, F.lit(0))
+        served = blocks.drop("time").join(events.where("is_slot"), "priority")
+        return materialize(served.select("lane", "turn", "time"))
+
+
+def _range(half: int) -> Column:
+    return _divide(F.col("priority"), 2 * half)
+
+
+def _is_urgent(half: int) -> Column:
+    return F.col("priority") % (2 * half) < half
+
+
+def _with_balance(events: DataFrame, part: str) -> DataFrame:
+    """Add the running sum of `step` in each part of a range, and its `lowest` value before."""
+    in_order = Window.partitionBy(part, "range").orderBy("time", "is_slot")
+    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    events = events.withColumn("balance", F.sum("step").over(so_far))
+    return events.withColumn("lowest", F.min("balance").over(before))
+
+
+def _bisect(events: DataFrame, half: int, waiting: Column) -> DataFrame:
+    """Pass on the slots that find no urgent block, if `waiting` were there when the part began."""
+    is_spare = F.col("is_slot") & (F.col("balance") < F.least("lowest", -waiting))
+    return events.withColumn("priority", F.col("priority") + is_spare.cast("bigint") * half)
+
+
+def _bisect_in_stretches(releases: DataFrame, slots: DataFrame, half: int) -> DataFrame:
+    """One step for ranges too long for a window. A summary per stretch of time stitches them."""
+    urgent = releases.where(_is_urgent(half)).withColumn("range", _range(half))
+    arrivals = urgent.groupBy("range", "time", "is_slot").agg(F.count("*").alias("step"))
+    events = (
+        slots.withColumns({"range": _range(half), "step": F.lit(-1)})
+        .unionByName(arrivals, allowMissingColumns=True)
+        .withColumn("stretch", _divide(F.col("time"), _WINDOW_SLOTS))
+    )
+    events = _with_balance(events, "stretch")
+    before = Window.partitionBy("range").orderBy("stretch")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    lowest = F.least(F.min(F.col("start") + F.col("dip")).over(before), F.lit(0))
+    queues = (
+        events.groupBy("stretch", "range")
+        .agg(F.sum("step").alias("change"), F.min("balance").alias("dip"))
+        .withColumn("start", F.coalesce(F.sum("change").over(before), F.lit(0)))
+        .select("stretch", "range", (F.col("start") - lowest).alias("waiting"))
+    )
+    stitched = events.where("is_slot").join(queues, ["stretch", "range"])
+    return _bisect(stitched, half, F.col("waiting")).select(*slots.columns)
 
 
-def _rank_in_lane(docs: DataFrame, lane: Column, seed: int) -> DataFrame:
-    """Number each lane's rows from 0 in the order of their ids' hashes.
+def _rank_in_lane(docs: DataFrame, lane: Column, lanes: DataFrame, seed: int) -> DataFrame:
+    """Number each lane's rows from 0 in the order of their ids' hashes, and add its `share`.
 
     The leading bits of the hash cut a lane into buckets. A window numbers each bucket, and the
     buckets' sizes say where it starts, so a large source is shared by all tasks.
@@ -215,6 +285,7 @@ def _rank_in_lane(docs: DataFrame, lane: Column, seed: int) -> DataFrame:
     )
     sizes = rows.groupBy("bucket").count()
     so_far = F.sum("count").over(Window.partitionBy("bucket.lane").orderBy("bucket.leading"))
-    starts = materialize(sizes.select("bucket", (so_far - F.col("count")).alias("start")))
+    starts = sizes.select("bucket", "bucket.lane", (so_far - F.col("count")).alias("start"))
+    starts = materialize(starts.join(lanes, "lane", "left").drop("lane"))
     in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
     return rows.join(starts, "bucket").withColumn("rank", F.col("start") + in_bucket - 1)

@@ -1,3 +1,4 @@
+import heapq
 import math
 import re
 from collections import Counter
@@ -101,6 +102,50 @@ def test_tempering_takes_any_number_of_sources_and_keeps_the_small_ones_whole(sp
     assert taken == {"large": 118, "medium": 47, **sites}
 
 
+def square_root_quotas(sizes):
+    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    return {name: round(min(size, scale * size**0.5)) for name, size in sizes.items()}
+
+
+def sequential_places(quotas):
+    period, waiting = sum(quotas.values()), []
+    released = [[] for _ in range(period)]
+    for name, quota in quotas.items():
+        for block in range(quota):
+            release, deadline = block * period // quota, -(-(block + 1) * period // quota)
+            released[release].append((deadline, name, block, release))
+    for slot, blocks in enumerate(released):
+        for block in blocks:
+            heapq.heappush(waiting, block)
+        yield slot, *heapq.heappop(waiting)
+
+
+def assert_exact_mix(spark, sizes):
+    docs, quotas = corpus_of(spark, sizes), square_root_quotas(sizes)
+    mixture, total = Mixture.tempered(docs, exponent=0.5), sum(quotas.values())
+    taken = dict(mix(docs, mixture).groupBy("source").count().collect())
+    off = sum(taken.get(name) != quota for name, quota in quotas.items())
+    assert taken == quotas, f"{sum(taken.values())} of {total} taken, {off} sources off quota"
+    rows = schedule(docs, mixture).where("selected").drop("row").collect()
+    places = sorted((row.slot, row.deadline, row.source, row.block, row.release) for row in rows)
+    assert places == list(sequential_places(quotas))
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert all(row.weight == quotas[row.source] / total for row in rows)
+
+
+def test_a_long_mix_gives_hundreds_of_unequal_sources_their_exact_quotas(spark, monkeypatch):
+    # Several windows to a period, so that their stitching is tested too.
+    monkeypatch.setattr(mixing, "_WINDOW_SLOTS", 4096)
+    sites = {f"site{number}": 3000 // number for number in range(1, 901)}
+    assert_exact_mix(spark, {"hot": 11_000, **sites})
+
+
+def test_an_empty_corpus_gives_an_empty_mix(spark):
+    docs = corpus_of(spark, {"a": 1}).limit(0)
+    mixture = Mixture.tempered(docs, exponent=0.5)
+    assert schedule(docs, mixture).collect() == mix(docs, mixture).collect() == []
+
+
 @pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.123457, "b": 1}])
 def test_unusable_weights_are_refused(weights):
     with pytest.raises(ValueError):
