@@ -11,7 +11,7 @@ scheduled, and the slot of any block follows by arithmetic, without a pass in or
 
 import json
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
 from fractions import Fraction
@@ -23,7 +23,6 @@ from tenderlake.llm import corpus
 from tenderlake.operators.slices import shuffle_partitions, with_rank
 from tenderlake.sources.workspace import materialize, staged, staging
 
-MAX_SOURCES = 1000
 SHORT_PERIOD = 10_000
 
 # How many slots one window sees, a power of two. It shares out the work and changes no result.
@@ -37,6 +36,7 @@ class Pool(Enum):
 
 
 Source = str | Pool | None
+Weights = Mapping[Source, float] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -45,14 +45,18 @@ class Mixture:
 
     None names the documents without a source. A source with weight 0 is left out, and so is one
     that is not named, unless `Pool.OTHERS` has a weight.
+
+    `tempered` gives the weights as a table of quotas: `source` and `blocks`, which sum to `slots`.
     """
 
-    weights: Mapping[Source, float]
+    weights: Weights
     slots: int
     block_docs: int = 1
 
     def shares(self) -> dict[Source, int]:
-        """Each source's blocks per period, in the order in which ties are broken."""
+        """Each named source's blocks per period, in the order in which ties are broken."""
+        if isinstance(self.weights, DataFrame):
+            raise TypeError("this mixture's shares are the table `weights`")
         if self.slots < 0 or self.block_docs < 1 or min(self.weights.values(), default=0) < 0:
             raise ValueError("weights and slots must not be negative, and blocks not empty")
         exact = {source: Fraction(str(weight)) for source, weight in self.weights.items() if weight}
@@ -63,23 +67,19 @@ class Mixture:
         return {source: int(exact[source] / total * period) for source in sorted(exact, key=_lane)}
 
     @classmethod
-    def tempered(
-        cls, docs: DataFrame, exponent: float, block_docs: int = 1, max_sources: int = MAX_SOURCES
-    ) -> "Mixture":
+    def tempered(cls, docs: DataFrame, exponent: float, block_docs: int = 1) -> "Mixture":
         """The mixture in which no source gives more text than its share of size ** `exponent`.
 
         Large sources are thinned and no document is needed twice. An exponent of 1 keeps the
         proportions that the corpus has.
 
-        There may be any number of sources. The `max_sources` - 1 that give the most documents are
-        named, and the others are pooled, with the sum of their shares as the pool's weight.
-        Each weight is a quota: the nearest whole number of blocks, and at least one.
+        Every source has its own quota: the nearest whole number of blocks, and at least one. The
+        quotas stay in a table, so there may be any number of sources.
         """
-        if not 1 <= max_sources <= MAX_SOURCES:
-            raise ValueError(f"max_sources must be from 1 to {MAX_SOURCES}")
-        wanted = _tempered_documents(docs, exponent, max_sources)
-        blocks = {source: max(1, round(count / block_docs)) for source, count in wanted.items()}
-        return cls(blocks, sum(blocks.values()), block_docs)
+        if block_docs < 1:
+            raise ValueError("blocks must not be empty")
+        quotas = _tempered_quotas(docs, exponent, block_docs)
+        return cls(quotas, quotas.agg(F.sum("blocks")).first()[0] or 0, block_docs)
 
 
 def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -137,24 +137,21 @@ def _lane(source: Source) -> str:
     return "" if source is None else "~" if source is Pool.OTHERS else f"={source}"
 
 
-def _lane_of_row(named: Collection[Source]) -> Column:
+def _lane_of_row(named: Weights) -> Column:
     own = F.coalesce(F.concat(F.lit("="), _source()), F.lit(_lane(None)))
-    if Pool.OTHERS not in named:
+    if isinstance(named, DataFrame) or Pool.OTHERS not in named:
         return own
     return F.when(own.isin(*map(_lane, named)), own).otherwise(_lane(Pool.OTHERS))
 
 
-def _tempered_documents(docs: DataFrame, exponent: float, max_sources: int) -> dict[Source, float]:
-    """How many documents to take from each of the largest sources, and from all the others."""
+def _tempered_quotas(docs: DataFrame, exponent: float, block_docs: int) -> DataFrame:
+    """How many `blocks` to take from each `source`."""
     size = F.sum(F.octet_length(corpus.text()) + 1).alias("size")
     with staged(docs.groupBy(_source()).agg(F.count("*").alias("docs"), size)) as sources:
         (scale,) = sources.agg(F.sum("size") / F.sum(F.pow("size", exponent))).first()
         rate = F.least(F.lit(1), F.lit(scale) * F.pow("size", exponent - 1))
-        wanted = sources.select("source", (rate * F.col("docs")).alias("docs"))
-        named = dict(wanted.orderBy(F.desc("docs"), "source").take(max_sources - 1))
-        is_pooled = _lane_of_row([*named, Pool.OTHERS]) == _lane(Pool.OTHERS)
-        (pooled,) = wanted.where(is_pooled).agg(F.sum("docs")).first()
-    return named | {Pool.OTHERS: pooled} if pooled else named
+        blocks = F.greatest(F.bround(rate * F.col("docs") / block_docs).cast("bigint"), F.lit(1))
+        return materialize(sources.select("source", blocks.alias("blocks")))
 
 
 def _divide(dividend: Column, divisor: Column | int) -> Column:
@@ -171,6 +168,9 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
 
 def _lanes(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, int]:
     """Each weighted `lane` with its `share` of a period's slots, and the period."""
+    if isinstance(quotas := mixture.weights, DataFrame):
+        lanes = quotas.select(_lane_of_row(quotas).alias("lane"), F.col("blocks").alias("share"))
+        return lanes, lanes.agg(F.sum("share")).first()[0] or 1
     shares = mixture.shares()
     listed = json.dumps([{"lane": _lane(name), "share": share} for name, share in shares.items()])
     rows = F.from_json(F.lit(listed), "array<struct<lane: string, share: bigint>>")

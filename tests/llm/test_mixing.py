@@ -93,10 +93,10 @@ def test_sources_that_are_not_named_share_the_weight_of_the_pool(spark):
 
 
 def test_tempering_takes_any_number_of_sources_and_keeps_the_small_ones_whole(spark):
-    sites = {f"site{number}": 1 for number in range(2 * mixing.MAX_SOURCES)}
+    sites = {f"site{number}": 1 for number in range(2000)}
     docs = corpus_of(spark, {"large": 2500, "medium": 400, **sites})
-    mixture = Mixture.tempered(docs, exponent=0.5, max_sources=3)
-    assert set(mixture.weights) == {"large", "medium", Pool.OTHERS}
+    mixture = Mixture.tempered(docs, exponent=0.5)
+    assert dict(mixture.weights.collect()) == {"large": 118, "medium": 47, **sites}
     # Of 4,900 equal documents, a source gets its square root's share of 50 + 20 + 2,000.
     taken = Counter(row.source for row in mix(docs, mixture).collect())
     assert taken == {"large": 118, "medium": 47, **sites}
@@ -140,6 +140,11 @@ def test_a_long_mix_gives_hundreds_of_unequal_sources_their_exact_quotas(spark,
     assert_exact_mix(spark, {"hot": 11_000, **sites})
 
 
+def test_each_of_thousands_of_sources_has_its_own_quota_and_deadlines(spark):
+    sites = {f"site{number}": 1 + number % 5 for number in range(3000)}
+    assert_exact_mix(spark, {"hot": 500, **sites})
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     docs = corpus_of(spark, {"a": 1}).limit(0)
     mixture = Mixture.tempered(docs, exponent=0.5)
