@@ -7,9 +7,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tenderlake.llm import arrays
 from tenderlake.llm.subsequences import SPAN_BYTES
 
-MAX_PIECES = 4
+# The longest word that the kernel sees at once, and an inserted character at either end.
+_RUN_CHARACTERS = SPAN_BYTES + 2
+
+
+def _resembles(words: pa.Array, fragments: pa.Array) -> np.ndarray:
+    """Whether each word is one of the fragments, with at most one character inserted."""
+    found = pc.is_in(words, fragments).to_numpy(zero_copy_only=False, writable=True)
+    sizes = pc.utf8_length(words).to_numpy()
+    others = np.flatnonzero(~found & (sizes <= SPAN_BYTES))
+    for place in range(sizes[others].max(initial=0)):
+        others = others[sizes[others] > place]
+        shortened = pc.utf8_replace_slice(words.take(others), place, place + 1, "")
+        found[others] |= pc.is_in(shortened, fragments).to_numpy(zero_copy_only=False)
+    return found
 
 
 @dataclass(frozen=True)
@@ -32,7 +46,7 @@ class SplitWords:
         openings, endings = (
             pa.array(sorted({cut[side] for cut in cuts}), pa.string()) for side in range(2)
         )
-        is_fragment = pc.is_in(ordinary, pa.concat_arrays([openings, endings]))
+        is_fragment = _resembles(ordinary, pa.concat_arrays([openings, endings]))
         return cls(openings, endings, ordinary.filter(is_fragment))
 
     def rejoin(
@@ -45,19 +59,23 @@ class SplitWords:
     ) -> np.ndarray:
         """The margins of the texts' words, given by their `numbers` among distinct `words`, anew.
 
-        A run of up to `MAX_PIECES` words of one text, from an opening to an ending, counts as one
-        word if `score` finds that positive and higher than each piece. Its other pieces then get
-        -1. A run whose two ends are both ordinary words is left as it was written.
+        A run of any number of words of one text, from an opening to an ending and no longer than a
+        word that the kernel sees at once, counts as one word if `score` finds that positive and
+        higher than each piece. Its other pieces then get -1. Either end may hold one inserted
+        character. A run whose two ends are both ordinary words is left as it was written.
         """
-        opens, closes, ordinary = (
-            pc.is_in(words, fragments).to_numpy(zero_copy_only=False)[numbers]
-            for fragments in (self.openings, self.endings, self.ordinary)
-        )
+        opens, closes = (_resembles(words, ends)[numbers] for ends in (self.openings, self.endings))
+        ordinary = pc.is_in(words, self.ordinary).to_numpy(zero_copy_only=False)[numbers]
+        places = arrays.offsets_of(pc.utf8_length(words).to_numpy()[numbers])
         starts, margins = np.flatnonzero(opens), margins.copy()
         words_left = offsets[offsets.searchsorted(starts, side="right")] - starts
-        for pieces in range(2, MAX_PIECES + 1):
-            runs = starts[words_left >= pieces, None] + np.arange(pieces)
-            runs = runs[closes[runs[:, -1]] & ~(ordinary[runs[:, 0]] & ordinary[runs[:, -1]])]
+        fitting = places.searchsorted(places[starts] + _RUN_CHARACTERS, side="right") - 1 - starts
+        reach = np.minimum(words_left, fitting)
+        for pieces in range(2, reach.max(initial=0) + 1):
+            starts, reach = starts[reach >= pieces], reach[reach >= pieces]
+            lasts = starts + pieces - 1
+            is_suspect = closes[lasts] & ~(ordinary[starts] & ordinary[lasts])
+            runs = starts[is_suspect, None] + np.arange(pieces)
             joined = pc.binary_join_element_wise(*map(words.take, numbers[runs].T), "")
             joined = joined.dictionary_encode()
             whole = score(joined.dictionary)[joined.indices.to_numpy()]

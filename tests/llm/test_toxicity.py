@@ -69,6 +69,10 @@ def model(spark):
         ("you nin compoop", True),
         ("such a dun\nder head", True),
         ("hello nu mb sk ull", True),
+        ("you ni nc om po op", True),
+        ("such a d un de r he ad", True),
+        ("you nixn compoop", True),
+        ("hello numbs kuxll", True),
         ("read the block head", False),
         ("my good friend " * 50_000 + "blockhead", True),
         ("the thunder ahead, under the black block", False),
