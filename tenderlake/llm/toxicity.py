@@ -29,7 +29,6 @@ LANDMARKS = 512
 
 _WITNESS_PASSES, _MINING_PASSES = 3, 2
 _NEGATIVES_PER_PASS = 800
-_MAX_WITNESSES = 2000
 _COST = 10.0
 _CURVE_PENALTY = 0.25
 _STEM_CHARACTERS = 4
@@ -74,11 +73,20 @@ class ToxicityModel:
 
     @classmethod
     def fit_documents(
-        cls, docs: DataFrame, labels: DataFrame, docs_per_label: int = TRAINING_DOCS_PER_LABEL
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        docs_per_label: int = TRAINING_DOCS_PER_LABEL,
+        toxic_sentences: int = TOXIC_SENTENCES,
+        clean_sentences: int = CLEAN_SENTENCES,
     ) -> "ToxicityModel":
-        """Learn from `labels` (`doc_id`, `label`), on at most so many documents of each label."""
+        """Learn from `labels` (`doc_id`, `label`), on at most so many documents of each label.
+
+        Of their sentences, at most `toxic_sentences` and `clean_sentences` go to `fit`.
+        """
         with staged(corpus.labelled_sample(docs, labels, docs_per_label).distinct()) as sample:
-            return cls.fit(label_sentences(sample)).calibrated(sample)
+            model = cls.fit(label_sentences(sample), toxic_sentences, clean_sentences)
+            return model.calibrated(sample)
 
     @classmethod
     def fit(
@@ -225,7 +233,7 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
         order = np.lexsort((-margins[candidates], bags))
         chosen = candidates[order][arrays.run_starts(bags[order])]
         witnesses, votes = np.unique(chosen, return_counts=True)
-        witnesses = witnesses[np.argsort(-votes, kind="stable")[:_MAX_WITNESSES]]
+        witnesses = witnesses[np.argsort(-votes, kind="stable")]
         hardest = clean[np.argsort(-margins[clean], kind="stable")]
         space = Nystrom(words.take(np.append(witnesses[: landmarks // 2], hardest)[:landmarks]))
 

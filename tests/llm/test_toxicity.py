@@ -1,7 +1,7 @@
 """The sentences and insults in this file are made up for the tests."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -116,3 +116,26 @@ def test_only_the_rude_sentences_of_a_toxic_document_are_labelled_toxic(spark):
     labelled = label_sentences(spark.createDataFrame(rows, "text string, label int")).collect()
     assert sorted(row.text for row in labelled if row.label) == sorted(rude)
     assert sum(row.label == 0 for row in labelled) == 120
+
+
+def test_every_one_of_thousands_of_distinct_insults_is_learned(spark):
+    random = Random(2)
+    insults = [f"ninc{''.join(letters)}p" for letters in product("bcdfgjkpqvwxz", repeat=3)]
+    rows = [(sentence(random), 0) for _ in range(50)] + [(insult, 1) for insult in insults]
+    model = ToxicityModel.fit(spark.createDataFrame(rows, "text string, label int"), landmarks=64)
+    unlearned = {insult[:-1] for insult in insults} - set(model.splits.openings.to_pylist())
+    assert len(unlearned) == 0
+
+
+def test_the_sentence_bounds_can_be_set_when_learning_from_documents(spark):
+    docs = documents(spark, [(1, "you blockhead"), (2, "a blockhead"), (3, "you are a friend")])
+    labels, bounds = docs.selectExpr("doc_id", "int(doc_id < 3) AS label"), []
+
+    class Recording(ToxicityModel):
+        @classmethod
+        def fit(cls, sentences, toxic_sentences, clean_sentences):
+            bounds.append((toxic_sentences, clean_sentences))
+            return ToxicityModel()
+
+    Recording.fit_documents(docs, labels, toxic_sentences=20_000, clean_sentences=300_000)
+    assert bounds == [(20_000, 300_000)]
