@@ -72,6 +72,9 @@ CUES = ("licen", "rights", "permission", "public domain", "copyright", "redistri
 
 # Words that change what a notice grants. So does any word with a digit in it.
 DECISIVE_WORDS = frozenset(
-    "not no never without except only mit apache bsd gnu mozilla lesser affero cc nc nd sa "
+    "not no non never without except only mit apache bsd gnu mozilla lesser affero cc nc nd sa "
     "noncommercial noderivatives sharealike".split()
 )
+
+# Names whose second word is decisive too, though it is not elsewhere.
+DECISIVE_PAIRS = frozenset({("cc", "by"), ("mit", "license")})

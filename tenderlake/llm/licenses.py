@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tenderlake.llm import arrays, corpus
 from tenderlake.llm.arrays import Batches
-from tenderlake.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES
+from tenderlake.llm.license_templates import CUES, DECISIVE_PAIRS, DECISIVE_WORDS, TEMPLATES
 
 MAX_TEMPLATE_BYTES = 8 << 20
 MIN_SAVING = 0.25
 WINNERS = 8
 
+# With a word changed, a shorter template says something else, as in "All rights waived".
+MIN_EDITABLE_WORDS = 5
+
 # Negative levels store unmatched bytes as they are, so a saving does not depend on the text around.
 _LEVEL = -1
 _WORD = re.compile(r"\w+(?:\.\d+)*")
@@ -52,7 +56,8 @@ def scan_licenses(
     """Find the notices in each whole text. `templates` are pairs of a license and a wording.
 
     Case, punctuation and line breaks do not matter. Up to `max_changed` of a template's words may
-    be replaced, added or left out, unless that touches a number or a word such as "not".
+    be replaced, added or left out, unless that touches a number or a word such as "not". A template
+    of at least `MIN_EDITABLE_WORDS` words allows one such edit at any `max_changed` above 0.
 
     Returns one row per input row: `doc_id`, `text_hash`, `licenses` (distinct and sorted) and
     `notices` in text order. A notice has its `license`, its characters from `start` up to `end`,
@@ -126,7 +131,7 @@ class _Scanner:
             primed = _compressor(spelled)
             saving = len(self.plain.compress(spelled)) - len(primed.compress(spelled))
             self.templates.append(_Template(name, words, primed, max(1, saving)))
-        self.reach = int(max(len(each.words) for each in self.templates) * (1 + max_changed))
+        self.reach = max(len(each.words) + self._allowed(each.words) for each in self.templates)
         # Read in either direction, this passes more than `reach` words and stops at white space.
         self.margin = re.compile(rf"(?:\W*+\w\S*+){{0,{self.reach + 1}}}")
 
@@ -134,6 +139,11 @@ class _Scanner:
         """Only the surroundings of cues are cut into words, so a long text needs little memory."""
         return [notice for region in self._regions(text) for notice in self._within(text, region)]
 
+    def _allowed(self, words: list[str]) -> int:
+        """How many edits a template of these words allows."""
+        least = int(self.max_changed > 0 and len(words) >= MIN_EDITABLE_WORDS)
+        return max(least, int(self.max_changed * len(words)))
+
     def _regions(self, text: str) -> list[tuple[int, int]]:
         """Separate stretches of characters that hold the blocks of all cues."""
         backwards, regions = text[::-1], []
@@ -176,7 +186,7 @@ class _Scanner:
         """
         plain_sizes, ranking = {}, []
         for number, template in enumerate(self.templates):
-            reach = int(len(template.words) * (1 + self.max_changed))
+            reach = len(template.words) + self._allowed(template.words)
             near = slice(max(0, cue - reach + 1), cue + reach)
             spelled = _spelled(block[near])
             if spelled not in plain_sizes:
@@ -194,7 +204,7 @@ class _Scanner:
     def _confirm(self, number: int, words: list[str], shift: int, saved: int) -> _Match | None:
         expected = self.templates[number].words
         edits, first, end = _align(expected, words)
-        if edits > self.max_changed * len(expected) or not all(words[first:end] or [""]):
+        if edits > self._allowed(expected) or not all(words[first:end] or [""]):
             return None
         found, changes = words[first:end], []
         for kind, *edges in difflib.SequenceMatcher(None, expected, found, False).get_opcodes():
@@ -202,6 +212,8 @@ class _Scanner:
                 old, new = expected[edges[0] : edges[1]], found[edges[2] : edges[3]]
                 if any(word in DECISIVE_WORDS or re.search(r"\d", word) for word in old + new):
                     return None
+                if DECISIVE_PAIRS & set(pairwise(expected[max(0, edges[0] - 1) : edges[1]])):
+                    return None
                 changes.append({"expected": " ".join(old), "found": " ".join(new)})
         return _Match(number, shift + first, shift + end, len(expected) - edits, saved, changes)
 

@@ -47,6 +47,30 @@ def test_small_changes_are_reported_and_decisive_ones_refute(spark):
     assert [row.licenses for row in refuted] == [[]] * 4
 
 
+def test_one_line_notices_may_differ_in_one_word_that_is_not_decisive(spark):
+    # Altered and misleading notices, made up for the test.
+    cases = {
+        "Distributed under the MIT License": [("MIT", [("released", "distributed")])],
+        "Released under MIT License": [("MIT", [("the", "")])],
+        "Released here under the MIT License": [("MIT", [("", "here")])],
+        "Licensed under the CC BY-SA 4.0": [("CC-BY-SA-4.0", [("", "the")])],
+        "Released under the Acme License": [],
+        "Not under the MIT License": [],
+        "Released under the non-MIT License": [],
+        "Licensed under the MIT campus rules": [],
+        "Ask about the MIT License": [],
+        "Licensed under CC 4.0": [],
+        "Licensed under CC BY 3.0": [],
+        "All rights waived": [],
+    }
+    found = [
+        [(each.license, list(map(tuple, each.changes))) for each in row.notices]
+        for row in scan(spark, cases)
+    ]
+    assert dict(zip(cases, found)) == cases
+    assert not any(row.notices for row in scan(spark, cases, max_changed=0))
+
+
 def test_all_notices_of_a_long_text_are_found_in_order(spark):
     notices = ["All rights reserved.", "Licensed under CC BY-NC 4.0.", "All rights reserved."]
     (row,) = scan(spark, [f"😀 {notices[0]} {notices[1]} {prose(Random(0), 100_000)} {notices[2]}"])
