@@ -2,16 +2,19 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
+from functools import partial
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType
 
 from tenderlake.arguments import require_count
+from tenderlake.operators.pages import judge_pages
+from tenderlake.operators.slices import shuffle_partitions
 from tenderlake.schema import API_PAGES, struct_of, widened
 from tenderlake.sources import web
 
@@ -24,6 +27,8 @@ Get = Callable[[str, int, float], tuple[int | None, str | None]]
 Walk = Callable[[dict, Get], Iterator[dict]]
 
 _RESPONSES_PER_BATCH = 32
+_ATTEMPT = ["scan_id", "attempt"]
+_PAGE = [*_ATTEMPT, "pagina"]
 
 
 class Channel(Protocol):
@@ -53,34 +58,54 @@ class LiveChannel:
 
 @dataclass(frozen=True)
 class RecordedChannel:
-    """Answers with the first of `pages` for that scan, attempt and page, or else times out."""
+    """Answers with the first of `pages` for that scan, attempt and page, or else times out.
+
+    The recording tells beforehand where each walk stops, so all tasks share one scan's requests.
+    """
 
     pages: DataFrame
 
     def exchange(self, stretches: DataFrame, walk: Walk) -> DataFrame:
         def walk_each(rows: Iterator[dict]) -> Iterator[dict]:
-            for _, answers in groupby(rows, itemgetter("scan_id", "first_page")):
-                first = next(answers)
-                yield from walk(first, _replay(first, answers))
-
-        # A scan's answers are streamed past its walk in page order, and never held together.
-        attempt = ["scan_id", "attempt"]
-        answers = self.pages.select(*attempt, "pagina", "page_id", "http_status", "body")
-        together = stretches.join(answers, attempt, "left").repartition(*attempt)
-        in_order = together.sortWithinPartitions("scan_id", "first_page", "pagina", "page_id")
-        return _respond(in_order, walk_each)
-
-
-def _replay(answer: dict | None, following: Iterator[dict]) -> Get:
-    def get(url: str, page: int, timeout: float) -> tuple[int | None, str | None]:
-        nonlocal answer
-        while answer and (answer["pagina"] or 0) < page:
-            answer = next(following, None)
-        if not answer or answer["pagina"] != page:
-            raise TimeoutError(url)
-        return answer["http_status"], answer["body"]
-
-    return get
+            for request in rows:
+                yield from walk(request, partial(_replay, request["answer"]))
+
+        first = F.min(F.struct("page_id", "http_status", "body")).alias("answer")
+        answers = self.pages.groupBy(*_PAGE).agg(first)
+        requests = _requests(stretches, judge_pages(answers.select(*_PAGE, "answer.*")))
+        shared = requests.repartition(shuffle_partitions(stretches.sparkSession), *_PAGE)
+        return _respond(shared.join(answers, _PAGE, "left"), walk_each)
+
+
+def _requests(stretches: DataFrame, judged: DataFrame) -> DataFrame:
+    """Each stretch as stretches of one page, up to its first missing, bad or last page."""
+    page, first = F.col("pagina"), F.col("first_page")
+    goes_on = (F.col("problem").isNull() & ~F.col("is_last")).cast("int")
+    # The sum is 1 where a run of pages that announce more begins, and -1 just after its end.
+    edges = (
+        judged.select(*_PAGE, F.posexplode(F.array(goes_on, -goes_on)))
+        .groupBy(*_ATTEMPT, (page.cast("bigint") + F.col("pos")).alias("edge"))
+        .agg(F.sum("col").alias("change"))
+        .where(F.col("change") != 0)
+    )
+    following = F.min(F.when(F.col("edge") > first, F.struct("edge", "change")))
+    stop = F.when(F.col("next.change") < 0, F.col("next.edge")).otherwise(first)
+    return (
+        stretches.join(edges, _ATTEMPT, "left")
+        .groupBy(*stretches.columns)
+        .agg(following.alias("next"))
+        .withColumn("pagina", F.explode(F.sequence(first, F.least(stop, "last_page").cast("int"))))
+        .withColumns({"first_page": page, "last_page": page})
+        .drop("next")
+    )
+
+
+def _replay(
+    answer: dict | None, url: str, page: int, timeout: float
+) -> tuple[int | None, str | None]:
+    if answer is None:
+        raise TimeoutError(url)
+    return answer["http_status"], answer["body"]
 
 
 def _respond(rows: DataFrame, walk_each: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
