@@ -1,6 +1,7 @@
 """Ready-made corpus queries. Each applies one operator to all of `documents` in a folder.
 
-The folder also holds `labels` (`doc_id`, `quality`, `toxic`) and `benchmark` (`item_id`, `text`).
+The folder also holds `labels` (`doc_id`, `quality`, `toxic`), `benchmark` (`item_id`, `text`) and,
+for clustering, `embeddings` (`vec_id`, `embedding`).
 """
 
 import os
@@ -9,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm import corpus, mixing
+from tenderlake.llm.clustering import cluster_vectors
+from tenderlake.llm.collocations import mine_collocations
+from tenderlake.llm.credentials import scan_secrets
 from tenderlake.llm.decontamination import find_contamination
 from tenderlake.llm.exact_duplicates import find_exact_duplicates
 from tenderlake.llm.licenses import scan_licenses
 from tenderlake.llm.near_duplicates import find_near_duplicates
 from tenderlake.llm.ppm import PpmModel
 from tenderlake.llm.quality import QualityModel, score_quality
+from tenderlake.llm.secret_patterns import BASE_RULES
 from tenderlake.llm.substrings import remove_repeated_passages
 from tenderlake.llm.token_files import read_tokens, write_tokens
 from tenderlake.llm.tokenizing import Encoder
@@ -148,6 +153,62 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster among 40, with the inertias and a digest of its centroid."""
+    vectors = corpus.read(spark, folder, "embeddings")
+    found = cluster_vectors(vectors, clusters=40, dimensions=64, iterations=5, scale=256, seed=2)
+    inertias, cluster = found.inertias(), F.col("cluster")
+    spelled = F.lit([",".join(map(str, centroid)) for centroid in found.centroids])
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.lit(inertias).cast("array<bigint>")[cluster],
+            "inertia": F.lit(sum(inertias)).cast("bigint"),
+            "centroid_sha256": F.sha2(spelled.cast("array<string>")[cluster], 256),
+        }
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    found = mine_collocations(corpus.read(spark, folder, "documents"), min_count=30, max_words=4)
+    return found.best(per_language=2000, fragment_percent=80).select(
+        "lang",
+        F.col("rank").cast("bigint"),
+        "phrase",
+        F.col("count").alias("a"),
+        F.col("first_count").alias("l"),
+        F.col("rest_count").alias("r"),
+        "n",
+        "score",
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets, and which of them only its own source holds and so look live."""
+    docs = corpus.read(spark, folder, "documents")
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def spans(field: str, *values: str) -> Column:
+        return F.filter("spans", lambda span: span[field].isin(*values))
+
+    def number_of(field: str, value: str) -> Column:
+        return F.size(spans(field, value)).cast("bigint").alias(f"n_{value}")
+
+    def listed(some: Column | str) -> Column:
+        places = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    return scan_secrets(docs, owner="source", repository="doc_id").documents.select(
+        "doc_id",
+        *(number_of("kind", kind) for kind in base_kinds),
+        F.sha2(listed(spans("kind", *base_kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        number_of("verdict", "example"),
+        number_of("verdict", "live"),
+        listed(spans("verdict", "live")).alias("live_spans"),
+    )
+
+
 QUERIES = (
     substring_dedup,
     license_scan,
@@ -159,6 +220,9 @@ QUERIES = (
     toxicity_scores,
     benchmark_overlap,
     language_model_scores,
+    embedding_clusters,
+    phrase_collocations,
+    secret_scan,
 )
 
 

@@ -97,3 +97,93 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
 FROM texts LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """
+
+
+def _assigned(step: int) -> str:
+    return f"""
+assigned{step} AS (
+    SELECT vec_id, unnest(min({{'distance': distance, 'cluster': cluster}}))
+    FROM (
+        SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+        FROM components JOIN centroids{step} USING (place)
+        GROUP BY ALL)
+    GROUP BY vec_id
+)"""
+
+
+def _moved(step: int) -> str:
+    return f"""
+centroids{step + 1} AS (
+    SELECT cluster, place, coalesce((total - (total % size + size) % size) // size, c)::BIGINT AS c
+    FROM centroids{step} LEFT JOIN (
+        SELECT cluster, place, sum(x) AS total, count(*) AS size
+        FROM components JOIN assigned{step} USING (vec_id)
+        GROUP BY ALL) USING (cluster, place)
+)"""
+
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH usable AS (
+    SELECT * FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+components AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place,
+        floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM usable
+),
+centroids0 AS (
+    SELECT cluster, place, x AS c
+    FROM components JOIN (
+        SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster
+        FROM usable QUALIFY cluster < 40) USING (vec_id)
+),
+{",".join(f"{_assigned(step)},{_moved(step)}" for step in range(5))},
+{_assigned(5)}
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned5 JOIN (
+    SELECT cluster, sha256(string_agg(c::VARCHAR, ',' ORDER BY place)) AS centroid_sha256
+    FROM centroids5 GROUP BY cluster) USING (cluster)
+"""
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(
+            unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+'
+        ) AS words
+    FROM documents
+),
+counts AS (
+    SELECT lang, phrase, size, count(*) AS a
+    FROM (
+        SELECT lang, size, unnest([
+            array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)
+        ]) AS phrase
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces))
+    GROUP BY ALL
+),
+candidates AS (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND a >= 30),
+cuts AS (
+    SELECT c.lang, c.phrase, c.a, l.a AS l, r.a AS r,
+        (2000000 * c.a::HUGEINT // (l.a + r.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
+    JOIN counts l ON l.lang = c.lang AND l.phrase = array_to_string(words[:k], ' ')
+    JOIN counts r ON r.lang = c.lang AND r.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+),
+inside AS (
+    SELECT lang, a, unnest([
+        array_to_string(words[i:i + k - 1], ' ') FOR i IN range(1, size - k + 2)]) AS phrase
+    FROM (SELECT *, unnest(range(2, size)) AS k FROM candidates)
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM (
+    SELECT * FROM cuts c
+    ANTI JOIN inside i ON i.lang = c.lang AND i.phrase = c.phrase AND 100 * i.a >= 80 * c.a)
+JOIN (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -71,7 +71,7 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     database = duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "embeddings"):
         database.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
     expected = database.sql(statement)
     assert result.columns == list(expected.columns)

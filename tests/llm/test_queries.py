@@ -24,7 +24,15 @@ def column(folder, table, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["substring_dedup", "near_dedup", "exact_dedup", "benchmark_overlap"]
+    "name",
+    [
+        "substring_dedup",
+        "near_dedup",
+        "exact_dedup",
+        "benchmark_overlap",
+        "embedding_clusters",
+        "phrase_collocations",
+    ],
 )
 def test_query_matches_its_sql(spark, sample_tables, name):
     statement = getattr(statements, f"{name.upper()}_SQL")
@@ -79,10 +87,10 @@ def test_the_command_line_writes_a_mix_of_all_documents(spark, sample_tables, ou
 
 
 def test_empty_tables_give_empty_results(spark, sample_tables, tmp_path):
-    for name in ("documents", "labels", "benchmark"):
+    for name in ("documents", "labels", "benchmark", "embeddings"):
         pq.write_table(
             pq.read_table(f"{sample_tables}/{name}.parquet")[:0], tmp_path / f"{name}.parquet"
         )
     jobs = [corpus_pipeline.run, *queries.QUERIES]
     with ThreadPoolExecutor(4) as pool:
-        assert list(pool.map(lambda job: job(spark, str(tmp_path)).collect(), jobs)) == [[]] * 11
+        assert list(pool.map(lambda job: job(spark, str(tmp_path)).collect(), jobs)) == [[]] * 14
