@@ -3,19 +3,34 @@
 import math
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
+from threading import Lock
 
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tenderlake.arguments import DEFAULT_CALLS_PER_SECOND, require_count
 from tenderlake.schema import struct_of
 
+# With four connections, this keeps up 2.5 calls a second while a reply takes up to 11 seconds.
+CALLS_IN_FLIGHT = 8
+
 _ANSWER = struct_of(reply=StringType(), error_message=StringType(), calls_made=LongType())
 
+Respond = Callable[[str], str]
+_CallEach = Callable[[list[str]], Iterator[tuple[str | None, str | None]]]
+
+
+@dataclass(frozen=True)
+class Client:
+    """A model behind a session. Each task enters `connect()` once, and gets a `Respond` from it."""
+
+    connect: Callable[[], AbstractContextManager[Respond]]
+
 
 @dataclass(frozen=True)
 class FunctionModel:
@@ -24,59 +39,90 @@ class FunctionModel:
     `calls_per_second` holds for the whole cluster, failed calls included; None turns it off. Time
     is divided into slots of one call each, and `connections` tasks take the slots in turn, so they
     need no coordination. A task that is run again repeats its calls.
+
+    A task does not wait for a reply before it uses its next slot. It has up to `in_flight` calls
+    open, each in a thread of its own: by default eight under a rate limit, and one without.
     """
 
-    respond: Callable[[str], str]
+    respond: Respond | Client
     calls_per_second: float | None = DEFAULT_CALLS_PER_SECOND
     connections: int = 4
     max_attempts: int = 3
+    in_flight: int | None = None
 
     def __post_init__(self) -> None:
-        if not callable(self.respond):
+        if not callable(self.respond) and not isinstance(self.respond, Client):
             raise ValueError("a model needs a function that answers a prompt")
         if self.calls_per_second is not None and not 0 < self.calls_per_second < math.inf:
             raise ValueError("calls_per_second must be positive, or None for no limit")
         require_count("connections", self.connections, at_least=1)
         require_count("max_attempts", self.max_attempts, at_least=1)
+        if self.in_flight is not None:
+            require_count("in_flight", self.in_flight, at_least=1)
 
     def ask(self, prompts: DataFrame, retry: bool = False) -> DataFrame:
         kept = prompts.drop("prompt")
         if self.calls_per_second is not None:
-            prompts = prompts.repartition(self.connections, F.xxhash64(*prompts.columns))
+            prompts = prompts.repartition(self.connections)
         attempts = self.max_attempts if retry else 1
 
         def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                answers = self._answer_all(list(batch.pop("prompt")), attempts)
-                yield batch.join(pd.DataFrame(answers, batch.index, _ANSWER.names))
+            with self._calls() as call_each:
+                for batch in batches:
+                    answers = _answer_all(call_each, list(batch.pop("prompt")), attempts)
+                    yield batch.join(pd.DataFrame(answers, batch.index, _ANSWER.names))
 
         return prompts.mapInPandas(answer, StructType([*kept.schema, *_ANSWER]))
 
-    def _answer_all(self, prompts: list[str], attempts: int) -> list[tuple]:
-        """Failed prompts are asked again only after the others, which lets an outage pass."""
-        answers = [(None, None, 0)] * len(prompts)
-        for attempt in range(1, attempts + 1):
-            for place, (reply, _, _) in enumerate(answers):
-                if reply is None:
-                    answers[place] = (*self._call(prompts[place]), attempt)
-        return answers
-
-    def _call(self, prompt: str) -> tuple[str | None, str | None]:
-        """The reply, or else why there is none."""
-        self._wait_for_slot()
-        try:
-            reply = self.respond(prompt)
-        except Exception as error:
-            return None, _encodable(str(error) or type(error).__name__)
-        return (_encodable(reply), None) if isinstance(reply, str) else (None, "no reply")
-
-    def _wait_for_slot(self) -> None:
-        if self.calls_per_second is None:
+    @contextmanager
+    def _calls(self) -> Iterator[_CallEach]:
+        """One task's client and threads. Each call gives the reply, or else why there is none."""
+        has_session = isinstance(self.respond, Client)
+        session = self.respond.connect() if has_session else nullcontext(self.respond)
+        in_flight = self.in_flight or (CALLS_IN_FLIGHT if self.calls_per_second else 1)
+        slots = _Slots(self.calls_per_second, self.connections, TaskContext.get().partitionId())
+
+        def call(prompt: str) -> tuple[str | None, str | None]:
+            slots.wait()
+            try:
+                reply = respond(prompt)
+            except Exception as error:
+                return None, _encodable(str(error) or type(error).__name__)
+            return (_encodable(reply), None) if isinstance(reply, str) else (None, "no reply")
+
+        with session as respond, ThreadPoolExecutor(in_flight) as threads:
+            yield lambda prompts: (threads.map if in_flight > 1 else map)(call, prompts)
+
+
+class _Slots:
+    """The moments at which one of several `tasks` may start a call."""
+
+    def __init__(self, per_second: float | None, tasks: int, own_task: int) -> None:
+        self.per_second = per_second
+        self.tasks = tasks
+        self.own_task = own_task
+        self._last_used = 0
+        self._waiting = Lock()
+
+    def wait(self) -> None:
+        """Sleep until the task's next unused slot. Threads wait one by one, so none share one."""
+        if self.per_second is None:
             return
-        now = time.time()
-        next_slot = math.floor(now * self.calls_per_second) + 1
-        own_slot = next_slot + (TaskContext.get().partitionId() - next_slot) % self.connections
-        time.sleep(max(0.0, own_slot / self.calls_per_second - now))
+        with self._waiting:
+            now = time.time()
+            next_slot = max(math.floor(now * self.per_second), self._last_used) + 1
+            self._last_used = next_slot + (self.own_task - next_slot) % self.tasks
+            time.sleep(max(0.0, self._last_used / self.per_second - now))
+
+
+def _answer_all(call_each: _CallEach, prompts: list[str], attempts: int) -> list[tuple]:
+    """Failed prompts are asked again only after the others, which lets an outage pass."""
+    answers = [(None, None, 0)] * len(prompts)
+    for attempt in range(1, attempts + 1):
+        places = [place for place, (reply, _, _) in enumerate(answers) if reply is None]
+        for place, answer in zip(places, call_each([prompts[place] for place in places])):
+            answers[place] = (*answer, attempt)
+    return answers
 
 
 def _encodable(text: str) -> str:

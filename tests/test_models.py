@@ -1,8 +1,10 @@
 import json
+import time
+from contextlib import contextmanager
 
 import pytest
 
-from tenderlake.models.function import FunctionModel
+from tenderlake.models.function import Client, FunctionModel
 from tenderlake.models.hosted import hosted_model
 from tenderlake.models.labeller import Labeller
 from tenderlake.models.recorded import RecordedModel
@@ -26,6 +28,37 @@ def test_the_rate_holds_across_tasks_and_counts_failed_calls(spark, tmp_path, ou
     assert min(later - earlier for earlier, later in zip(times, times[10:])) > 0.6
 
 
+def test_a_slow_model_is_asked_at_nearly_the_full_rate_through_one_client_per_task(
+    spark, tmp_path, output
+):
+    log, sessions = tmp_path / "calls", tmp_path / "sessions"
+
+    def note(path, text):
+        with path.open("a") as file:
+            file.write(f"{text}\n")
+
+    def respond(prompt):
+        note(log, time.time())
+        time.sleep(3)
+        return prompt
+
+    @contextmanager
+    def connect():
+        note(sessions, "opened")
+        yield respond
+        note(sessions, "closed")
+
+    labeller = Labeller(FunctionModel(Client(connect), connections=2), template="{text}")
+    texts = {f"K{n:02d}": (FOOD, HEALTH)[n % 2] for n in range(20)}
+    notices = stored(spark, *(notice(*each) for each in texts.items())).coalesce(1)
+    answers = classify(notices, labeller, output).answers
+    assert dict(rows_of(answers, *ANSWER[:2])) == texts
+    times = sorted(map(float, log.read_text().split()))
+    assert 2.2 < (len(times) - 1) / (times[-1] - times[0]) < 2.55
+    assert min(later - earlier for earlier, later in zip(times, times[1:])) > 0.3
+    assert sorted(sessions.read_text().split()) == ["closed"] * 2 + ["opened"] * 2
+
+
 def test_odd_replies_stay_in_their_own_rows(spark):
     def respond(prompt):
         if prompt == "silent":
@@ -71,6 +104,7 @@ def test_the_hosted_client_sends_prompts_and_reads_replies(spark):
         lambda: hosted_model("model.example", API_KEY),
         lambda: FunctionModel(None),
         lambda: FunctionModel(str, calls_per_second=0),
+        lambda: FunctionModel(str, in_flight=0),
         lambda: Labeller(None),
         lambda: Labeller(FunctionModel(str), segments=()),
     ],
