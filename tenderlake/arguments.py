@@ -3,12 +3,15 @@
 import re
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 
 DEFAULT_MODALITY = 1
 DEFAULT_ALERT_DAYS = 7
 DEFAULT_LABEL_LIMIT = 50
 DEFAULT_CALLS_PER_SECOND = 2.5
 
+MAX_SCANS_PER_REQUEST = 100_000
+
 
 def utc_moment(as_of: datetime | None) -> datetime:
     """A job's "now" as naive UTC. A naive argument already means UTC; None means the clock."""
@@ -36,21 +39,21 @@ def compact_date(text: str) -> date:
 
 @dataclass(frozen=True)
 class Request:
-    """What to ask the source for: an inclusive publication window and a procurement method.
+    """What to ask the source for: an inclusive publication window and procurement methods.
 
-    A part left as None is not restricted, which only recorded pages can serve.
+    `modality` is one method or a tuple of them. A part left as None is neither restricted nor sent.
     """
 
     start: str | None = None
     end: str | None = None
-    modality: int | None = None
+    modality: int | tuple[int, ...] | None = None
 
     def __post_init__(self) -> None:
         bounds = [compact_date(bound) for bound in (self.start, self.end) if bound is not None]
         if bounds != sorted(bounds):
             raise ValueError(f"the window {self.period} starts after it ends")
-        if self.modality is not None:
-            require_count("modality", self.modality, at_least=1)
+        for modality in self.modalities:
+            require_count("modality", modality, at_least=1)
 
     @classmethod
     def daily(
@@ -58,7 +61,7 @@ class Request:
         as_of: datetime | None = None,
         start: str | None = None,
         end: str | None = None,
-        modality: int = DEFAULT_MODALITY,
+        modality: int | tuple[int, ...] = DEFAULT_MODALITY,
     ) -> "Request":
         """The request of a daily run. Each bound defaults on its own: yesterday, and today."""
         today = utc_moment(as_of).date()
@@ -68,10 +71,32 @@ class Request:
             modality,
         )
 
+    @property
+    def modalities(self) -> tuple[int, ...]:
+        """Each method once, in the order given."""
+        if isinstance(self.modality, tuple):
+            return tuple(dict.fromkeys(self.modality))
+        return () if self.modality is None else (self.modality,)
+
+    def scans(self, run_id: int, first_scan_id: int, split_by_day: bool = True) -> list[dict]:
+        """One numbered scan per day and method. A window that lacks a bound cannot be split."""
+        windows, methods = [(self.start, self.end)], self.modalities or (None,)
+        if split_by_day and None not in windows[0]:
+            first, last = (compact_date(bound).toordinal() for bound in windows[0])
+            if (last - first + 1) * len(methods) > MAX_SCANS_PER_REQUEST:
+                raise ValueError(f"a request may come to at most {MAX_SCANS_PER_REQUEST} scans")
+            days = (date.fromordinal(day).isoformat() for day in range(first, last + 1))
+            windows = [(day.replace("-", ""),) * 2 for day in days]
+        return [
+            dict(scan_id=scan, run_id=run_id, data_inicial=start, data_final=end, modalidade=method)
+            for scan, ((start, end), method) in enumerate(product(windows, methods), first_scan_id)
+        ]
+
     @property
     def name(self) -> str:
         """The request as part of a run's name."""
-        return "_".join(str(part or "any") for part in (self.start, self.end, self.modality))
+        methods = "-".join(map(str, self.modalities))
+        return "_".join(part or "any" for part in (self.start, self.end, methods))
 
     @property
     def period(self) -> str:

@@ -12,6 +12,7 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderlake import queries
 from tenderlake.arguments import (
@@ -25,21 +26,26 @@ from tenderlake.fieldmap import FieldMap
 from tenderlake.models.hosted import hosted_model
 from tenderlake.models.labeller import Labeller
 from tenderlake.models.recorded import RecordedModel
-from tenderlake.plans.alerts import Alerts, find_alerts
+from tenderlake.operators.normalize import flatten
+from tenderlake.plans.alerts import Alerts, find_stored_alerts
 from tenderlake.plans.categorize import categorize, work_off_backlog
 from tenderlake.plans.comparison import compare_stored_days
 from tenderlake.plans.daily import run_daily
 from tenderlake.plans.extract import extract
 from tenderlake.plans.ingest import IngestReport, backfill, ingest
+from tenderlake.plans.ledger import FailureLedger
+from tenderlake.plans.refresh import KEY_PARAMETER, refresh_open_notices
 from tenderlake.plans.repair import repair_keys
-from tenderlake.schema import API_PAGES, MODEL_REPLIES, STORED_NOTICES
-from tenderlake.sources import transports, web
+from tenderlake.plans.takeover import take_over
+from tenderlake.schema import API_PAGES, KEY, MODEL_REPLIES, STORED_NOTICES
+from tenderlake.sources import paging, web
 from tenderlake.sources.documents import export_documents
+from tenderlake.sources.dumps import DumpMap
 from tenderlake.sources.landing import PageLanding
-from tenderlake.sources.tables import NoticeTable
+from tenderlake.sources.tables import ROWS_PER_FILE, NoticeTable
 from tenderlake.sources.transports import HttpTransport, RecordedTransport, Transport
 from tenderlake.sources.versions import VersionedFolder
-from tenderlake.streaming.ingest import ingest_stream
+from tenderlake.streaming.ingest import DELIVERIES_PER_BATCH, ingest_stream
 
 MODEL_KEY_VARIABLE = "TENDERLAKE_MODEL_KEY"
 
@@ -58,7 +64,8 @@ def _seed(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _table(spark: SparkSession, options: Options, must_exist: bool = False) -> NoticeTable:
-    table = NoticeTable(spark, options.table, _seed(spark, options) if options.seed else None)
+    seed = _seed(spark, options) if options.seed else None
+    table = NoticeTable(spark, options.table, seed, options.rows_per_file)
     if must_exist and not options.seed:
         table.commits.require()
     return table
@@ -81,6 +88,7 @@ def _live_transport(spark: SparkSession, options: Options) -> HttpTransport:
         parameters,
         options.timeout,
         retry_delay=options.retry_delay,
+        read_ahead=options.read_ahead,
     )
 
 
@@ -98,12 +106,28 @@ def _labeller(spark: SparkSession, options: Options) -> Labeller:
 
 
 def _request(options: Options) -> Request:
-    return Request.daily(options.as_of, options.start, options.end, options.modality)
+    if options.no_defaults:
+        return Request(options.start, options.end, tuple(options.modality))
+    return Request.daily(options.as_of, options.start, options.end, _modalities(options))
 
 
-def _field_map(options: Options) -> FieldMap:
+def _modalities(options: Options) -> tuple[int, ...]:
+    return tuple(options.modality) or (DEFAULT_MODALITY,)
+
+
+def _map_changes(options: Options) -> dict:
     changes = json.loads(options.field_map.read_text("utf-8")) if options.field_map else {}
-    return FieldMap.with_changes(changes)
+    if not isinstance(changes, dict):
+        raise ValueError("a field map must be a JSON object")
+    return changes
+
+
+def _field_map(options: Options) -> FieldMap:
+    return FieldMap.with_changes(_map_changes(options))
+
+
+def _ledger(spark: SparkSession, options: Options) -> FailureLedger | None:
+    return FailureLedger(spark, options.ledger) if options.ledger else None
 
 
 def _warnings(report: IngestReport) -> Results:
@@ -120,17 +144,18 @@ def _daily(spark: SparkSession, options: Options) -> Results:
         as_of=options.as_of,
         start=options.start,
         end=options.end,
-        modality=options.modality,
+        modality=_modalities(options),
         alert_days=options.days,
         limit=options.limit,
         run=options.run,
         field_map=_field_map(options),
+        ledger=_ledger(spark, options),
     )
     return _warnings(report.load) | {"summary": report.summary}
 
 
 def _extract(spark: SparkSession, options: Options) -> Results:
-    """Fetch and land one publication window from any endpoint, and log every request."""
+    """Fetch and land the pages of any endpoint, and log every request."""
     transport, request = _live_transport(spark, options), _request(options)
     run = options.run and f"{options.run}_{request.name}"
     extraction = extract(transport, transport.scans(request), options.output, run)
@@ -146,6 +171,29 @@ def _repair(spark: SparkSession, options: Options) -> Results:
     return {"summary": repair.summary}
 
 
+def _takeover(spark: SparkSession, options: Options) -> Results:
+    """Make a document store's dump the table, setting unreadable lines and repeated keys aside."""
+    dump_map = DumpMap.with_changes(_map_changes(options), options.newest_by)
+    takeover = take_over(options.dump, _table(spark, options), options.output, dump_map)
+    problems = takeover.unreadable.groupBy("problem").count()
+    return {"unreadable lines": problems, "summary": takeover.summary}
+
+
+def _refresh(spark: SparkSession, options: Options) -> Results:
+    """Ask --endpoint for every open notice by its key, and load what has changed."""
+    transport, table = _live_transport(spark, options), _table(spark, options, must_exist=True)
+    refresh = refresh_open_notices(
+        transport, table, options.output, options.as_of, options.key_param, _field_map(options)
+    )
+    return {FAILED_SCANS: refresh.failed, "summary": refresh.summary}
+
+
+def _look_up(spark: SparkSession, options: Options) -> Results:
+    """Show the stored notices with the given keys."""
+    keys = spark.range(1).select(F.explode(F.lit(options.key)).alias(KEY))
+    return {"found": flatten(_table(spark, options, must_exist=True).look_up(keys))}
+
+
 def _ingest(spark: SparkSession, options: Options) -> Results:
     """Load one publication window into the notice table."""
     transport, table = _transport(spark, options), _table(spark, options)
@@ -170,8 +218,8 @@ def _backfill(spark: SparkSession, options: Options) -> Results:
 
 def _follow(spark: SparkSession, options: Options) -> Results:
     """Stream the pages landed since the last call into the notice table."""
-    pages = PageLanding(spark, options.pages).stream()
-    job = ingest_stream(pages, _table(spark, options), options.output, _field_map(options))
+    landing, table = PageLanding(spark, options.pages), _table(spark, options)
+    job = ingest_stream(landing, table, options.output, _field_map(options), options.deliveries)
     reports = VersionedFolder(spark, options.output, "scans")
     reported = len(reports.versions())
     results = {"notices": job.catch_up().groupBy().count()}
@@ -182,8 +230,8 @@ def _follow(spark: SparkSession, options: Options) -> Results:
 
 def _alerts(spark: SparkSession, options: Options) -> Results:
     """Write the notices whose proposals close soon, soonest first."""
-    notices = _table(spark, options, must_exist=True).read()
-    ranked = find_alerts(notices, options.as_of, options.days).ranked
+    table = _table(spark, options, must_exist=True)
+    ranked = find_stored_alerts(table, options.as_of, options.days).ranked
     written = VersionedFolder(spark, options.output, "alerts").save(ranked)
     return {
         "soonest": Alerts(written.orderBy("alert_rank")).lines,
@@ -200,7 +248,10 @@ def _compare(spark: SparkSession, options: Options) -> Results:
 def _categorize(spark: SparkSession, options: Options) -> Results:
     """Label one batch of pending notices."""
     labeller, table = _labeller(spark, options), _table(spark, options, must_exist=True)
-    labelling = categorize(table, labeller, options.output, options.limit, options.run)
+    ledger = _ledger(spark, options)
+    labelling = categorize(
+        table, labeller, options.output, options.limit, options.run, ledger, options.as_of
+    )
     return {"failures": labelling.failures, "summary": labelling.summary}
 
 
@@ -241,22 +292,31 @@ def _catalogue() -> str:
 
 
 def _option_groups() -> dict[str, argparse.ArgumentParser]:
-    names = "table pages window fields clock days model run output query".split()
+    names = {name for _, uses in _COMMANDS.values() for name in uses.split()}
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
     add = {name: group.add_argument for name, group in groups.items()}
 
     add["table"]("--table", required=True, help="folder of the notice table")
     add["table"]("--seed", help="existing notices that a new table starts from")
     add["table"]("--seed-format", choices=["parquet", "json"], default="parquet")
+    add["table"]("--rows-per-file", type=int, default=ROWS_PER_FILE, help="bounds each rewrite")
+    add["dump"]("--dump", required=True, help="file or folder of JSON lines")
+    add["dump"]("--newest-by", help="field that tells a key's newest document (default: its _id)")
+    add["keys"]("key", nargs="+", help="a notice's numero_controle")
     add["pages"]("--pages", required=True, help="folder where pages land, or have landed")
-    add["window"]("--api-url", help="base address of the live API; without it --pages is replayed")
-    add["window"]("--endpoint", default=transports.ENDPOINT, help="path of the paged endpoint")
-    add["window"]("--param", action="append", default=[], help="request parameter, NAME=VALUE")
-    add["window"]("--timeout", type=float, default=web.DEFAULT_TIMEOUT, help="seconds per request")
-    add["window"]("--retry-delay", type=float, default=transports.DEFAULT_RETRY_DELAY)
+    add["batch"]("--deliveries", type=int, default=DELIVERIES_PER_BATCH, help="how many per batch")
+    add["api"]("--api-url", help="base address of the live API; without it --pages is replayed")
+    add["api"]("--param", action="append", default=[], help="request parameter, NAME=VALUE")
+    add["api"]("--timeout", type=float, default=web.DEFAULT_TIMEOUT, help="seconds per request")
+    add["api"]("--retry-delay", type=float, default=paging.DEFAULT_RETRY_DELAY)
+    add["api"]("--read-ahead", action="store_true", help="request a scan's pages side by side")
+    add["by_key"]("--endpoint", required=True, help="path of the endpoint for one notice")
+    add["by_key"]("--key-param", default=KEY_PARAMETER, help="request parameter for the key")
+    add["window"]("--endpoint", default=paging.ENDPOINT, help="path of the paged endpoint")
     add["window"]("--start", help="first publication day, yyyyMMdd (default: yesterday)")
     add["window"]("--end", help="last publication day, yyyyMMdd (default: today)")
-    add["window"]("--modality", type=int, default=DEFAULT_MODALITY, help="procurement method")
+    add["window"]("--modality", type=int, nargs="+", default=[], help="methods (default: 1)")
+    add["bare"]("--no-defaults", action="store_true", help="add no window or method of its own")
     add["fields"]("--field-map", type=Path, help="JSON file of renamed and added source fields")
     add["clock"]("--as-of", type=datetime.fromisoformat, help="the job's now (default: UTC now)")
     add["days"]("--days", type=int, default=DEFAULT_ALERT_DAYS, help="how far ahead to alert")
@@ -265,6 +325,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     model.add_argument("--replies", help="Parquet log of model calls to replay")
     add["model"]("--rate", type=float, default=DEFAULT_CALLS_PER_SECOND, help="calls per second")
     add["model"]("--limit", type=int, default=DEFAULT_LABEL_LIMIT, help="batch size; 0 means all")
+    add["ledger"]("--ledger", help="folder of the failure ledger; failed notices then have to wait")
     add["run"]("--run", help="name of the run; start the same name again to resume it")
     add["output"]("--output", required=True, help="folder for results and reports")
     add["query"]("name", choices=sorted(named_queries()), metavar="NAME", help="see below")
@@ -273,16 +334,19 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
 
 
 _COMMANDS = {
-    "daily": (_daily, "table pages window fields clock days model run output"),
-    "extract": (_extract, "pages window clock run output"),
+    "daily": (_daily, "table pages api window fields clock days model ledger run output"),
+    "extract": (_extract, "pages api window bare clock run output"),
     "repair": (_repair, "table output"),
-    "ingest": (_ingest, "table pages window fields clock run output"),
-    "dry-run": (_dry_run, "pages window fields clock"),
+    "takeover": (_takeover, "table dump fields output"),
+    "ingest": (_ingest, "table pages api window bare fields clock run output"),
+    "dry-run": (_dry_run, "pages api window bare fields clock"),
+    "refresh": (_refresh, "table pages api by_key fields clock output"),
     "backfill": (_backfill, "table pages fields output"),
-    "follow": (_follow, "table pages fields output"),
+    "follow": (_follow, "table pages batch fields output"),
+    "look-up": (_look_up, "table keys"),
     "alerts": (_alerts, "table clock days output"),
     "compare": (_compare, "table clock"),
-    "categorize": (_categorize, "table model run output"),
+    "categorize": (_categorize, "table model ledger clock run output"),
     "backlog": (_backlog, "table model run output"),
     "export": (_export, "table output"),
     "query": (_query, "query output"),
@@ -319,6 +383,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(2, f"tenderlake: {refusal}\n")
     for title, rows in results.items():
         print(title)
-        rows.show(PRINTED_ROWS, truncate=120, vertical=title == "summary")
+        rows.show(PRINTED_ROWS, truncate=120, vertical=title in ("summary", "found"))
     if FAILED_SCANS in results and not results[FAILED_SCANS].isEmpty():
         parser.exit(1, "tenderlake: some scans failed and delivered nothing\n")

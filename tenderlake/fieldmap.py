@@ -11,6 +11,7 @@ from tenderlake.schema import FIELDS, LABEL, MONTH, STORED_TYPES, Field, Kind, s
 _STORED_PATH = r"[a-z][a-z0-9_]*(\.[a-z][a-z0-9_]*)?"
 _SOURCE_PATH = r"[\w-]+(\.[\w-]+)*(\[\](\.[\w-]+)*)?"
 _RESERVED = {LABEL, MONTH, "store_id", "record_id", "deliveries", "merge_action", "newly_labelled"}
+_RESERVED |= {"kept_store_id", "previous_label", "relabelled_in"}
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,7 @@ class FieldMap:
         for field in self.fields:
             if not re.fullmatch(_STORED_PATH, field.path) or field.path.split(".")[0] in _RESERVED:
                 raise ValueError(f"a field cannot be stored as {field.path!r}")
-            if not re.fullmatch(_SOURCE_PATH, field.json_path):
-                raise ValueError(f"{field.json_path!r} is not a source path")
+            require_source_path(field.json_path)
         kinds = {field.path: None if field.is_list else field.kind for field in self.fields}
         if len(kinds) < len(self.fields) or any(kinds.get(f.path) is not f.kind for f in FIELDS):
             raise ValueError("a field map needs each of the 41 fields once, with its usual kind")
@@ -36,12 +36,14 @@ class FieldMap:
         self.json_schema()
 
     @classmethod
-    def with_changes(cls, changes: Mapping[str, str | Mapping[str, str]]) -> "FieldMap":
-        """The usual map, except for the stored paths in `changes`.
+    def with_changes(
+        cls, changes: Mapping[str, str | Mapping[str, str]], usual: Iterable[Field] = FIELDS
+    ) -> "FieldMap":
+        """The `usual` map, except for the stored paths in `changes`.
 
         Each maps to its source path, or for a new field to {"source": ..., "kind": ...}.
         """
-        fields = {field.path: field for field in FIELDS}
+        fields = {field.path: field for field in usual}
         for path, change in changes.items():
             try:
                 if isinstance(change, str):
@@ -55,20 +57,27 @@ class FieldMap:
 
     def table_schema(self) -> StructType:
         """The columns that the map fills."""
-        return _tree(
+        return struct_at(
             (field.path, StringType() if field.is_list else STORED_TYPES[field.kind])
             for field in self.fields
         )
 
     def json_schema(self) -> StructType:
         """What is read of a record. Leaves are read as text, so a quoted number is not lost."""
-        return _tree(
+        return struct_at(
             (field.json_path.partition("[]")[0], VariantType() if field.is_list else StringType())
             for field in self.fields
         )
 
 
-def _tree(leaves: Iterable[tuple[str, DataType]]) -> StructType:
+def require_source_path(path: str) -> None:
+    """Raise ValueError unless `path` is a dotted path that runs through at most one array."""
+    if not isinstance(path, str) or not re.fullmatch(_SOURCE_PATH, path):
+        raise ValueError(f"{path!r} is not a source path")
+
+
+def struct_at(leaves: Iterable[tuple[str, DataType]]) -> StructType:
+    """The struct that has these types at these dotted paths."""
     branches = {}
     for path, kind in dict.fromkeys(leaves):
         name, _, rest = path.partition(".")
@@ -79,5 +88,5 @@ def _tree(leaves: Iterable[tuple[str, DataType]]) -> StructType:
     for name, below in branches.items():
         if len(below) > 1 and "" in dict(below):
             raise ValueError(f"the field map uses {name} both as a value and as a parent")
-        members[name] = _tree(below) if below[0][0] else below[0][1]
+        members[name] = struct_at(below) if below[0][0] else below[0][1]
     return struct_of(**members)

@@ -4,6 +4,7 @@ Times are `timestamp_ntz` and mean UTC. Nothing here passes through a zoned time
 `date_format` and `timestampdiff` would, so the session's time zone never changes a result.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ from tenderlake.arguments import utc_moment
 
 UNKNOWN_MONTH = "unknown"
 
+_CENTURY = ("2000", "2100")
+
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _OFFSET = "[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
@@ -28,6 +31,24 @@ def month_of(text: Column) -> Column:
     return F.when(day_of(text).isNotNull(), F.substring(text, 1, 7)).otherwise(UNKNOWN_MONTH)
 
 
+def rough_day(text: Column) -> Column:
+    """Where any text sorts among the days of this century, as one of a bounded set of values.
+
+    That is its first ten characters if they are shaped like such a day, and the century's first or
+    last bound if it sorts outside. For other texts it is '', which stands for anywhere. A minimum
+    and a maximum would not do: one 31/12/2025 or mistyped year stretches them over everything.
+    """
+    first, last = _CENTURY
+    day = F.regexp_extract(text, r"\A20[0-9][0-9]-[01][0-9]-[0-3][0-9]", 0)
+    return F.when(text < first, first).when(text >= last, last).otherwise(day)
+
+
+def may_lie_between(rough_days: Iterable[str], first: str, last: str) -> bool:
+    """Whether a text with one of these values of `rough_day` can sort from `first` to `last`."""
+    low, high = (min(max(bound[:10], _CENTURY[0]), _CENTURY[1]) for bound in (first, last))
+    return any(not day or low <= day <= high for day in rough_days)
+
+
 def second_of(text: Column) -> Column:
     """The first 19 characters as a timestamp if they are a real date and time, else null."""
     readable = text.rlike(rf"\A{_DATE}{_TIME}")

@@ -16,6 +16,9 @@ from tenderlake.functions.segments import (
 )
 from tenderlake.schema import KEY, LABEL, TEXT
 
+# A column that a job may send along with a prompt: how often it has asked about the notice before.
+QUESTIONS = "questions"
+
 
 @runtime_checkable
 class TextModel(Protocol):
@@ -46,14 +49,14 @@ class Labeller:
             raise ValueError("labelling needs at least one segment")
         prompt_frame(self.template, self.segments)
 
-    def label(self, notices: DataFrame, retry: bool = False) -> DataFrame:
-        """One answer per notice, with `outcome` 'labelled' or 'error'.
+    def label(self, notices: DataFrame, retry: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+        """One answer per notice, with `outcome` 'labelled' or 'error' and the columns to `keep`.
 
         Every action on the result calls the model again, so write it out before using it, as the
         jobs in `plans.categorize` do.
         """
         prompt = prompt_for(F.col(TEXT), self.template, self.segments)
-        replies = self.model.ask(notices.select(KEY, TEXT, prompt.alias("prompt")), retry)
+        replies = self.model.ask(notices.select(KEY, TEXT, *keep, prompt.alias("prompt")), retry)
         return replies.withColumns(
             {
                 "outcome": F.when(F.col("reply").isNull(), "error").otherwise("labelled"),

@@ -1,18 +1,24 @@
 """A text model that replays a log of earlier calls."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.models.labeller import QUESTIONS
 from tenderlake.operators.joins import with_group_totals
 from tenderlake.operators.keys import SLOT, first_arrivals, with_slot
+from tenderlake.operators.slices import Ordering
+from tenderlake.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class RecordedModel:
     """Answers the nth question about a notice with its nth call in `calls`, by `call_id`.
 
+    A question is the first unless its prompt comes with the number of earlier `questions`.
+
     With `retry` it goes on to the first success or the end of the notice's calls. That is worked
     out by aggregation, so a notice with a million failures does not cost a million passes.
     """
@@ -21,13 +27,15 @@ class RecordedModel:
     calls_per_second = None
 
     def ask(self, prompts: DataFrame, retry: bool = False) -> DataFrame:
-        calls = with_slot(self.calls).select(SLOT, "call_id", "reply", "error_message")
-        calls = calls.join(with_slot(prompts).select(SLOT), SLOT, "left_semi")
-        answers = _until_success(calls) if retry else _first_call(calls)
+        if QUESTIONS in prompts.columns and not retry:
+            on, answers = [SLOT, QUESTIONS], self._numbered_calls
+        else:
+            calls = self._calls().join(with_slot(prompts).select(SLOT), SLOT, "left_semi")
+            on, answers = [SLOT], _until_success(calls) if retry else _first_call(calls)
         failure = F.coalesce("error_message", F.lit("no reply"))
         return (
             with_slot(prompts)
-            .join(answers, SLOT, "left")
+            .join(answers, on, "left")
             .withColumns(
                 {
                     "error_message": F.when(F.col("reply").isNull(), failure),
@@ -37,6 +45,16 @@ class RecordedModel:
             .drop(SLOT, "prompt", "call_id")
         )
 
+    def _calls(self) -> DataFrame:
+        return with_slot(self.calls).select(SLOT, "call_id", "reply", "error_message")
+
+    @cached_property
+    def _numbered_calls(self) -> DataFrame:
+        calls = self._calls()
+        numbered = Ordering(calls, ["call_id"], SLOT).annotate(calls.distinct())
+        earlier = (F.col("position") - 1).alias(QUESTIONS)
+        return materialize(numbered.select(*calls.columns, earlier, F.lit(1).alias("calls_made")))
+
 
 def _first_call(calls: DataFrame) -> DataFrame:
     return first_arrivals(calls, SLOT, "call_id").withColumn("calls_made", F.lit(1))

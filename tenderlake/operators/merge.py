@@ -1,19 +1,22 @@
 """The rules by which records and labels change the notice table.
 
 Per key the last record to arrive wins and replaces all 41 fields, nulls included, even if it is
-older than the stored row. The label survives. All null keys are one key, and nothing is deleted.
+older than the stored row. What the load does not name survives: the label, and any field that the
+table has gained. All null keys are one key, and nothing is deleted.
+
 These are pure functions, so they also serve a catalog table that supports `mergeInto`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenderlake.operators.joins import stack
 from tenderlake.operators.keys import SLOT, last_arrivals, with_slot
 from tenderlake.operators.normalize import cleaned_key, normalize
-from tenderlake.schema import LABEL, NOTICE_COLUMNS, TEXT
+from tenderlake.schema import LABEL, NOTICE_COLUMNS, NOTICE_TABLE, TEXT
 
 
 def winning_records(raw: DataFrame) -> DataFrame:
@@ -32,17 +35,41 @@ def current_records(raw: DataFrame) -> DataFrame:
     return counted.select(*NOTICE_COLUMNS, "record_id", "deliveries")
 
 
-def last_places(stored: DataFrame, arrivals: DataFrame, place: Sequence[str]) -> DataFrame:
+def unnamed_paths(stored: DataFrame, named: StructType) -> list[str]:
+    """The stored columns and struct members that a load of the `named` ones leaves alone."""
+    paths = []
+    for column in stored.drop("store_id").schema:
+        if column.name not in named.names:
+            paths.append(column.name)
+        elif isinstance(column.dataType, StructType):
+            held, known = column.dataType.names, named[column.name].dataType.names
+            paths += [f"{column.name}.{name}" for name in held if name not in known]
+    return paths
+
+
+def last_places(
+    stored: DataFrame, arrivals: DataFrame, place: Sequence[str], kept: Sequence[str]
+) -> DataFrame:
     """For narrow rows of a key and a `place` in the order of arrival: each key's last place.
 
-    With it come the key's number of `deliveries` and its stored label. Only keys and labels of the
-    table are read, and they are first narrowed to the batch's keys, which needs no shuffle of the
-    table while the batch is small.
+    With it come the key's number of `deliveries`, and for `with_kept_values` its stored values at
+    the `kept` paths. Only those and the key are read of the stored rows, and they are first
+    narrowed to the batch's keys, which needs no shuffle of them while the batch is small.
     """
     last = F.max(F.struct(*place)).alias("last")
     winners = with_slot(arrivals).groupBy(SLOT).agg(last, F.count("*").alias("deliveries"))
-    labels = with_slot(stored).select(SLOT, LABEL).join(winners, SLOT, "left_semi")
-    return winners.join(labels, SLOT, "left").select("last.*", LABEL, "deliveries")
+    values = F.struct(*(F.col(path).alias(path) for path in kept)).alias("_kept")
+    held = with_slot(stored).select(SLOT, values).join(winners, SLOT, "left_semi")
+    return winners.join(held, SLOT, "left").select("last.*", "_kept", "deliveries")
+
+
+def with_kept_values(rows: DataFrame, columns: Sequence[Column], kept: Sequence[str]) -> DataFrame:
+    """The loaded `columns` of rows from `last_places`, with the kept values put back in."""
+    rows = rows.select(*columns, "_kept", "deliveries")
+    for path in kept:
+        (name, _, member), value = path.partition("."), F.col("_kept")[path]
+        rows = rows.withColumn(name, F.col(name).withField(member, value) if member else value)
+    return rows.drop("_kept")
 
 
 def _fields_of(stored: DataFrame) -> list[str]:
@@ -66,7 +93,11 @@ def pair_with_stored(stored: DataFrame, raw: DataFrame, how: str) -> DataFrame:
         .when(F.col("incoming") == F.col("stored"), "unchanged")
         .otherwise("updated")
     )
-    return incoming.join(held, SLOT, how).withColumn("merge_action", action).drop(SLOT)
+    completed = F.col("incoming")
+    for path in unnamed_paths(stored, NOTICE_TABLE):
+        completed = completed.withField(path, F.col(f"stored.{path}"))
+    paired = incoming.join(held, SLOT, how).withColumn("incoming", completed)
+    return paired.withColumn("merge_action", action).drop(SLOT)
 
 
 def merged_table(stored: DataFrame, raw: DataFrame) -> DataFrame:
@@ -78,15 +109,16 @@ def merged_table(stored: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def relabelled_table(stored: DataFrame, labels: DataFrame) -> DataFrame:
-    """The whole table with one new label per key set, and the old one in `previous_label`."""
-    new_labels = with_slot(labels).select(SLOT, LABEL)
-    label = F.coalesce(LABEL, "previous_label").alias(LABEL)
+def relabelled_rows(stored: DataFrame, labels: DataFrame, mark: str) -> DataFrame:
+    """The table's new rows for keys that have one new label each, whatever label they had.
+
+    The audit columns hold the `previous_label`, and the `mark` as `relabelled_in`.
+    """
     return (
         with_slot(stored)
         .withColumnRenamed(LABEL, "previous_label")
-        .join(new_labels, SLOT, "left")
-        .select(*_fields_of(stored), label, "previous_label")
+        .join(with_slot(labels).select(SLOT, LABEL), SLOT)
+        .select(*_fields_of(stored), LABEL, "previous_label", F.lit(mark).alias("relabelled_in"))
     )
 
 

@@ -38,7 +38,7 @@ def cleaned_key() -> Column:
     return normalized(next(field for field in FIELDS if field.path == KEY))
 
 
-def _nest(leaves: Iterable[tuple[str, Column]]) -> list[Column]:
+def nest(leaves: Iterable[tuple[str, Column]]) -> list[Column]:
     """Top-level columns for dotted paths: those under one parent become one struct."""
     parents, columns = {}, []
     for path, value in leaves:
@@ -54,7 +54,7 @@ def _nest(leaves: Iterable[tuple[str, Column]]) -> list[Column]:
 
 @_built_once
 def _notice_columns() -> list[Column]:
-    return _nest((field.path, normalized(field)) for field in FIELDS)
+    return nest((field.path, normalized(field)) for field in FIELDS)
 
 
 def normalize(raw: DataFrame) -> DataFrame:
@@ -74,6 +74,22 @@ def sent_as(field: Field) -> str:
     return ".".join(f"`{name}`" for name in ["element", *names])
 
 
+def sent_flags(fields: Iterable[Field]) -> Column:
+    """For each field, whether a decoded `element` has anything at its source path.
+
+    A null counts where the path was read as a variant, and not where it was read as text.
+    """
+
+    def is_sent(field: Field) -> str:
+        if not field.is_list:
+            return f"{sent_as(field)} IS NOT NULL"
+        items = f"try_variant_get({sent_as(field)}, '$', 'array<variant>')"
+        member = f"try_variant_get(item, '${field.json_path.partition('[]')[2]}')"
+        return f"exists({items}, item -> {member} IS NOT NULL) IS TRUE"
+
+    return F.expr(f"array({', '.join(map(is_sent, fields))})")
+
+
 @_built_once
 def mapped(field: Field) -> Column:
     """A field's stored value, computed from a decoded `element`."""
@@ -94,12 +110,12 @@ def mapped(field: Field) -> Column:
 @_built_once
 def mapped_columns(field_map: FieldMap) -> list[Column]:
     """All stored columns of a notice, computed from a decoded `element`."""
-    return _nest((field.path, mapped(field)) for field in field_map.fields)
+    return nest((field.path, mapped(field)) for field in field_map.fields)
 
 
 def project(notices: DataFrame, *paths: str) -> DataFrame:
     """Keep only the given dotted paths, with their nesting intact."""
-    return notices.select(*_nest((path, F.col(path)) for path in paths))
+    return notices.select(*nest((path, F.col(path)) for path in paths))
 
 
 def flatten(rows: DataFrame) -> DataFrame:

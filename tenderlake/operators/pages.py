@@ -12,7 +12,7 @@ PAGE_ARRIVAL = ("run_id", "page_id", "page_position")
 # What says where a page stands in its run and its scan.
 PAGE_PLACE = ("run_id", "page_id", "scan_id", "attempt", "pagina")
 
-_STRICT_JSON = {
+STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
@@ -33,7 +33,7 @@ def _envelope(element_type: DataType) -> Column:
         data=ArrayType(element_type), paginasRestantes=VariantType(), seal=StringType()
     )
     parsed = F.from_json(
-        sealed, struct_of(parts=ArrayType(part), unreadable=StringType()), _STRICT_JSON
+        sealed, struct_of(parts=ArrayType(part), unreadable=StringType()), STRICT_JSON
     )
 
     def unwrap(wrapped: Column) -> Column:
@@ -60,9 +60,9 @@ def _envelope_of_any_elements(object_type: StructType | MapType) -> Column:
 
     def decode(text: Column, value: Column) -> Column:
         is_object = text.startswith("{") & ~F.schema_of_variant(value).eqNullSafe("STRING")
-        return F.when(is_object, F.from_json(text, object_type, _STRICT_JSON))
+        return F.when(is_object, F.from_json(text, object_type, STRICT_JSON))
 
-    values = F.coalesce(F.from_json("body", "data array<variant>", _STRICT_JSON)["data"], F.array())
+    values = F.coalesce(F.from_json("body", "data array<variant>", STRICT_JSON)["data"], F.array())
     return F.transform(
         F.array(_envelope(StringType())),
         lambda texts: texts.withField("data", F.zip_with(texts["data"], values, decode)),

@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.arguments import DEFAULT_ALERT_DAYS, require_count, utc_moment
+from tenderlake.arguments import DEFAULT_ALERT_DAYS, moment_text, require_count, utc_moment
 from tenderlake.functions.dates import instant_of, moment_literal, plus_days
 from tenderlake.functions.display import alert_detail, alert_title
 from tenderlake.functions.predicates import closes_within
 from tenderlake.operators.normalize import project
 from tenderlake.operators.slices import with_rank
 from tenderlake.schema import DEADLINE, ESTIMATE, KEY, STATE, TEXT, TOWN
+from tenderlake.sources.tables import NoticeTable
 
 ALERT_FIELDS = (KEY, TEXT, DEADLINE, ESTIMATE, "modalidade_nome", TOWN, STATE)
 
@@ -49,6 +50,16 @@ def find_alerts(
     return Alerts(project(notices.where(closes_within(utc_moment(as_of), days)), *ALERT_FIELDS))
 
 
+def find_stored_alerts(
+    table: NoticeTable, as_of: datetime | None = None, days: int = DEFAULT_ALERT_DAYS
+) -> Alerts:
+    """`find_alerts` on just the table's months in which some notice closes on one of the days."""
+    require_count("days", days)
+    as_of = utc_moment(as_of)
+    closing = table.closing_between(moment_text(as_of), moment_text(as_of, days))
+    return Alerts(project(closing, *ALERT_FIELDS))
+
+
 def audit_deadline_formats(
     notices: DataFrame, as_of: datetime, days: int = DEFAULT_ALERT_DAYS
 ) -> DataFrame:

@@ -7,18 +7,22 @@ a run that stopped before its labels were committed takes up the answers it has
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tenderlake.arguments import DEFAULT_LABEL_LIMIT, require_count
+from tenderlake.arguments import DEFAULT_LABEL_LIMIT, require_count, utc_moment
 from tenderlake.functions.predicates import is_pending
 from tenderlake.functions.segments import SEGMENTS, resolve_segment
 from tenderlake.models.labeller import Labeller, require_labeller
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.keys import last_arrivals
-from tenderlake.operators.merge import newly_labelled_rows, relabelled_table
+from tenderlake.operators.merge import newly_labelled_rows, relabelled_rows
 from tenderlake.operators.slices import with_rank
+from tenderlake.plans.ledger import FailureLedger, LabellingRun
 from tenderlake.schema import KEY, LABEL, TEXT
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.versions import VersionedFolder, run_tag
@@ -43,11 +47,7 @@ class Labelling:
     @property
     def summary(self) -> DataFrame:
         """One row with the numbers of notices taken, labelled and failed."""
-        return self.answers.agg(
-            F.count("*").alias("total_processados"),
-            F.count(LABEL).alias("categorizados"),
-            F.count_if(F.col(LABEL).isNull()).alias("erros"),
-        )
+        return self.answers.agg(*_counts())
 
 
 def pending_notices(notices: DataFrame, limit: int = 0) -> DataFrame:
@@ -77,14 +77,63 @@ def categorize(
     output: str,
     limit: int = DEFAULT_LABEL_LIMIT,
     run: str | None = None,
+    ledger: FailureLedger | None = None,
+    as_of: datetime | None = None,
 ) -> Labelling:
-    """Label one batch of pending notices in the table. A notice that fails stays pending."""
+    """Label one batch of pending notices in the table. A notice that fails stays pending.
+
+    The batch is the first notices by key. With a `ledger`, it is those with the fewest failures
+    among the notices whose wait is over at `as_of`.
+    """
+    require_count("limit", limit)
     tag = f"{run_tag(run)}.labels{limit}"
+    if ledger is not None:
+        runs = [LabellingRun(tag, utc_moment(as_of), limit)]
+        return categorize_runs(table, labeller, ledger, runs, output)
     labelling = classify(table.read(), labeller, output, limit, tag)
     _commit_labels(table, labelling.answers, tag)
     return labelling
 
 
+def categorize_runs(
+    table: NoticeTable,
+    labeller: Labeller,
+    ledger: FailureLedger,
+    runs: Sequence[LabellingRun],
+    output: str,
+    runs_per_commit: int = 30,
+) -> Labelling:
+    """Label one batch per run, in order, each run seeing the labels and failures of those before.
+
+    A run's answers are saved in the ledger as soon as they are there, and a run that has saved its
+    answers is never made again. Labels and entries are committed every `runs_per_commit` runs, and
+    a job first commits what a stopped one left. The counts of each run go under `output`.
+    """
+    require_labeller(labeller)
+    require_count("runs_per_commit", runs_per_commit, at_least=1)
+    names, reports = [run.name for run in runs], VersionedFolder(table.spark, output, "run_counts")
+    if len(set(names)) < len(names):
+        raise ValueError("each labelling run needs a name of its own")
+    table.require_unique_keys()
+
+    def settle() -> None:
+        if saved := ledger.unfolded():
+            _commit_labels(table, ledger.attempts_in(saved), saved[-1].tag)
+            ledger.fold(saved)
+
+    settle()
+    made = {version.tag for version in ledger.attempts.versions()}
+    for some in batched((run for run in runs if run.name not in made), runs_per_commit):
+        with staged(ledger.queue(pending_notices(table.read()), some)) as queue:
+            ledger.ask(queue, some, labeller)
+        settle()
+    answers = ledger.attempts_in([each for each in ledger.attempts.versions() if each.tag in names])
+    listed = F.explode(F.lit(names).cast("array<string>")).alias("run")
+    counted = answers.groupBy(F.col("last_run").alias("run")).agg(*_counts())
+    reports.save(table.spark.range(1).select(listed).join(counted, "run", "left").fillna(0))
+    return Labelling(answers)
+
+
 def work_off_backlog(
     table: NoticeTable,
     labeller: Labeller,
@@ -141,12 +190,19 @@ def write_back_replies(
 ) -> DataFrame:
     """Set each notice's label from its latest successful call, whether it had one or not.
 
-    Replies about unknown keys insert nothing and failed calls erase nothing. Returns the written
-    table with each row's `previous_label`.
+    Replies about unknown keys insert nothing and failed calls erase nothing. Only the files with a
+    replied notice are written. Returns the whole table with each row's `previous_label`.
     """
     latest = last_arrivals(calls.where(F.col("reply").isNotNull()), arrival=["call_id"])
     labels = latest.select(KEY, resolve_segment(F.col("reply"), segments).alias(LABEL))
-    return table.replace(relabelled_table(table.read(), labels), run, table.has_unique_keys())
+    # An audit value outlasts its commit, so each is marked as belonging to this one.
+    mark = run_tag(None)
+    with staged(labels) as batch:
+        table.update(batch, lambda held: relabelled_rows(held, batch, mark), run, unique=True)
+    written = table.read(previous_label=StringType(), relabelled_in=StringType())
+    previous = F.when(F.col("relabelled_in") == mark, F.col("previous_label"))
+    written = written.withColumn("previous_label", previous.otherwise(F.col(LABEL)))
+    return written.drop("relabelled_in")
 
 
 def store_labels(table: NoticeTable, labels: DataFrame, run: str | None = None) -> None:
@@ -159,6 +215,16 @@ def store_labels(table: NoticeTable, labels: DataFrame, run: str | None = None)
         _commit_labels(table, matched, run_tag(run))
 
 
+def _counts() -> list[Column]:
+    return [
+        F.count("*").alias("total_processados"),
+        F.count(LABEL).alias("categorizados"),
+        F.count_if(F.col(LABEL).isNull()).alias("erros"),
+    ]
+
+
 def _commit_labels(table: NoticeTable, answers: DataFrame, tag: str) -> None:
+    """Rewrite the files that hold a newly labelled notice, unless the run has done so already."""
     if tag not in table.runs():
-        table.upsert(newly_labelled_rows(table.read(), answers), tag, unique=True)
+        labelled = answers.dropna(subset=LABEL)
+        table.update(labelled, lambda held: newly_labelled_rows(held, labelled), tag, unique=True)

@@ -18,10 +18,11 @@ from tenderlake.arguments import (
 from tenderlake.fieldmap import FieldMap
 from tenderlake.models.labeller import Labeller, require_labeller
 from tenderlake.operators.joins import side_by_side
-from tenderlake.plans.alerts import Alerts, find_alerts
+from tenderlake.plans.alerts import Alerts, find_stored_alerts
 from tenderlake.plans.categorize import Labelling, categorize
 from tenderlake.plans.comparison import compare_stored_days
 from tenderlake.plans.ingest import USUAL_FIELDS, IngestReport, ingest
+from tenderlake.plans.ledger import FailureLedger
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.transports import Transport
 from tenderlake.sources.versions import VersionedFolder
@@ -64,11 +65,12 @@ def run_daily(
     as_of: datetime | None = None,
     start: str | None = None,
     end: str | None = None,
-    modality: int = DEFAULT_MODALITY,
+    modality: int | tuple[int, ...] = DEFAULT_MODALITY,
     alert_days: int = DEFAULT_ALERT_DAYS,
     limit: int = DEFAULT_LABEL_LIMIT,
     run: str | None = None,
     field_map: FieldMap = USUAL_FIELDS,
+    ledger: FailureLedger | None = None,
 ) -> DailyReport:
     """Load a window, by default yesterday through today, then alert, compare and label.
 
@@ -76,8 +78,10 @@ def run_daily(
     commits, so a failure in labelling leaves the load in place.
 
     A run is named after `as_of` unless `run` names it. Started again, it fetches the scans that
-    failed. Each later stage is filed under the load it saw and its own arguments, so it is skipped
-    only if none of those has changed.
+    failed, or all of them if the field map or the address has changed. Each later stage is filed
+    under the load it saw and its own arguments, so it is skipped only if none of those has changed.
+
+    With a `ledger`, notices on which the model has failed make way for others.
     """
     as_of = utc_moment(as_of)
     request = Request.daily(as_of, start, end, modality)
@@ -91,11 +95,11 @@ def run_daily(
         folder = VersionedFolder(table.spark, output, name)
         return folder.save_once(build, f"{load.commit}.{arguments}")
 
-    closing = find_alerts(table.read(), as_of, alert_days)
+    closing = find_stored_alerts(table, as_of, alert_days)
     alerts = stage("alerts", f"{moment}.{alert_days}days", lambda: closing.ranked)
     comparison = compare_stored_days(table, as_of)
     day_counts = stage("day_counts", f"{as_of:%Y%m%d}", lambda: comparison.counts)
     new_notices = stage("new_notices", f"{as_of:%Y%m%d}", lambda: comparison.sample)
-    labelling = categorize(table, labeller, output, limit, load.commit)
+    labelling = categorize(table, labeller, output, limit, load.commit, ledger, as_of)
     soonest_first = alerts.orderBy("alert_rank")
     return DailyReport(request, load, soonest_first, day_counts, new_notices, labelling)

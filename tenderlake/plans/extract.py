@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.joins import stack, with_group_totals
+from tenderlake.operators.joins import join_null_safe, stack, with_group_totals
 from tenderlake.sources.transports import SCAN, SCAN_WINDOW, HttpTransport
-from tenderlake.sources.versions import VersionedFolder, run_tag
+from tenderlake.sources.versions import VersionedFolder, digest, run_tag
 
 
 @dataclass(frozen=True)
@@ -29,15 +29,19 @@ def extract(
     """Make the scans, such as `transport.scans` gives, land all responses and log the requests.
 
     Starting a `run` again leaves out the windows whose scans were all complete. The log under
-    `output` then has their earlier requests and the new ones.
+    `output` then has their earlier requests and the new ones. With another endpoint or other
+    parameters it is another run.
     """
-    tag, logs = run_tag(run), VersionedFolder(scans.sparkSession, output, "requests")
+    tag = f"{run_tag(run)}.{digest(transport.address)}"
+    logs = VersionedFolder(scans.sparkSession, output, "requests")
     settled = []
     if logs.latest(tag):
         earlier = logs.read(tag)
         failed_windows = earlier.where("scan_failed").select(*SCAN_WINDOW).distinct()
-        settled.append(earlier.join(failed_windows, SCAN_WINDOW, "left_anti").drop("run_failed"))
-        scans = scans.join(settled[0].select(*SCAN_WINDOW).distinct(), SCAN_WINDOW, "left_anti")
+        complete = join_null_safe(earlier, failed_windows, SCAN_WINDOW, "left_anti")
+        done = complete.select(*SCAN_WINDOW).distinct()
+        scans = join_null_safe(scans, done, SCAN_WINDOW, "left_anti")
+        settled.append(complete.drop("run_failed"))
     with transport.responses(scans) as (responses, failed):
         transport.landing.land(responses)
         failures = failed.select("scan_id", F.lit(True).alias("scan_failed"))

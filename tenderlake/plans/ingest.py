@@ -1,29 +1,30 @@
 """Loading the notice table: from pages, from landed records, and from past runs."""
 
 import logging
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, VariantType
 
 from tenderlake.arguments import Request, require_count
-from tenderlake.fieldmap import FieldMap
+from tenderlake.fieldmap import FieldMap, struct_at
 from tenderlake.functions.dates import moment_literal
 from tenderlake.functions.numbers import total
 from tenderlake.operators.joins import side_by_side
 from tenderlake.operators.keys import SLOT, with_slot
-from tenderlake.operators.merge import last_places, merged_table
-from tenderlake.operators.normalize import mapped, mapped_columns, sent_as
+from tenderlake.operators.merge import last_places, merged_table, unnamed_paths, with_kept_values
+from tenderlake.operators.normalize import mapped, mapped_columns, sent_flags
 from tenderlake.operators.pages import PAGE_ARRIVAL, PAGE_PLACE, decode_pages, elements_of
 from tenderlake.operators.scans import only_delivered, scan_outcomes, walk_judged
-from tenderlake.schema import KEY, LABEL, struct_of
+from tenderlake.schema import KEY, Field, struct_of
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.transports import Transport
-from tenderlake.sources.versions import VersionedFolder, run_tag
+from tenderlake.sources.versions import VersionedFolder, digest, run_tag
 from tenderlake.sources.workspace import materialize, staging
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ class IngestReport:
         """One row of signs that the source has renamed fields.
 
         `keyless_records` were delivered without a key, and so count as one notice. No delivered
-        record has a value at any of the `unseen_paths`.
+        record has any of the `unseen_paths`, not even as a null.
         """
         delivering = self.scans.where(F.col("records") > 0)
         lacking = delivering.select(F.explode("unseen_paths").alias("path")).groupBy("path").count()
@@ -97,56 +98,94 @@ class IngestReport:
 
 @dataclass(frozen=True)
 class Batch:
-    """Pages whose bodies were decoded once, where they were read, and the walk of their scans."""
+    """Landed `responses`, the `pages` that their bodies were decoded to, and the `walk` of them.
 
+    `arrivals` has the key and place of each delivered record. None of those records has a value in
+    the `valueless` fields.
+    """
+
+    responses: DataFrame
     pages: DataFrame
     walk: DataFrame
+    arrivals: DataFrame
     field_map: FieldMap
-
-    @property
-    def arrivals(self) -> DataFrame:
-        """The key and place of each delivered record."""
-        return self._delivered()
+    valueless: list[Field]
 
     @property
     def scans(self) -> DataFrame:
-        """Each scan's outcome, with its `transformed` and `keyless` records and `unseen_paths`."""
-        paths = {field.json_path: sent_as(field) for field in self.field_map.fields}
-        sent = F.expr(f"array({', '.join(f'{column} IS NOT NULL' for column in paths.values())})")
-        unseen = (f"if(bool_or(sent[{place}]), NULL, '{path}')" for place, path in enumerate(paths))
-        contents = self._delivered(sent.alias("sent")).groupBy("scan_id")
-        contents = contents.agg(
-            F.count("*").alias("transformed"),
-            F.count_if(F.col(KEY).isNull()).alias("keyless"),
-            F.expr(f"array_compact(array({', '.join(unseen)}))").alias("unseen_paths"),
+        """Each scan's outcome, with its numbers of `transformed` and `keyless` records."""
+        contents = self.arrivals.groupBy("scan_id").agg(
+            F.count("*").alias("transformed"), F.count_if(F.col(KEY).isNull()).alias("keyless")
         )
         scans = scan_outcomes(self.walk).join(contents, "scan_id", "left")
         return scans.fillna({"transformed": 0, "keyless": 0})
 
+    def report(self) -> DataFrame:
+        """`scans`, each with the `unseen_paths` of the whole batch."""
+        paths = sorted({field.json_path for field in self._unseen_fields()})
+        return self.scans.withColumn("unseen_paths", F.lit(paths).cast("array<string>"))
+
     def new_rows(self, stored: DataFrame) -> DataFrame:
         """The table's new row for each delivered key, with its number of `deliveries`.
 
         The winners are picked on keys and places alone, so the records move at most once.
         """
         place = [*PAGE_ARRIVAL, "page_row"]
-        winners = last_places(stored, self.arrivals, place)
+        kept = unnamed_paths(stored, self.field_map.table_schema())
+        winners = last_places(stored, self.arrivals, place, kept)
         rows = elements_of(self.pages, "page_row").join(winners, place)
-        return rows.select(*mapped_columns(self.field_map), LABEL, "deliveries")
+        return with_kept_values(rows, mapped_columns(self.field_map), kept)
+
+    def _unseen_fields(self) -> list[Field]:
+        """The fields that no delivered record names, not even with a null.
 
-    def _delivered(self, *columns: Column) -> DataFrame:
-        key = next(mapped(field) for field in self.field_map.fields if field.path == KEY)
-        records = elements_of(self.pages, "page_row")
-        narrow = records.select(*PAGE_PLACE, "page_row", "page_position", key.alias(KEY), *columns)
-        return only_delivered(narrow, self.walk)
+        Decoding does not tell null from absent. So the bodies are searched for the valueless
+        fields, and each search stops at the first record that names one.
+        """
+        unseen = self.valueless
+        while unseen:
+            paths = {field.json_path.partition("[]")[0] for field in unseen}
+            schema = struct_at((path, VariantType()) for path in sorted(paths))
+            records = F.explode_outer(F.from_json("body", "data array<string>")["data"])
+            # Behind an explode, a record is not parsed again for each field that is looked at.
+            parsed = F.explode(F.array(F.from_json("col", schema))).alias("element")
+            naming = (
+                self.responses.select(*PAGE_PLACE, records)
+                .select(*PAGE_PLACE, parsed)
+                .select(*PAGE_PLACE, sent_flags(unseen).alias("sent"))
+                .where(F.array_contains("sent", True))
+            )
+            witness = only_delivered(naming, self.walk).first()
+            if witness is None:
+                break
+            unseen = [field for field, is_sent in zip(unseen, witness.sent) if not is_sent]
+        return unseen
 
 
 @contextmanager
-def decoded_batch(pages: DataFrame, field_map: FieldMap = USUAL_FIELDS) -> Iterator[Batch]:
-    """The pages as a `Batch`, for the length of a block. No body is shuffled or parsed again."""
+def decoded_batch(
+    pages: DataFrame, field_map: FieldMap = USUAL_FIELDS, asked: DataFrame | None = None
+) -> Iterator[Batch]:
+    """The pages as a `Batch`, for the length of a block. Bodies are decoded where they are read.
+
+    `asked` limits each `scan_id` to the records with the key that it has there.
+    """
+    fields, seen = field_map.fields, Observation()
+    key = next(mapped(field) for field in fields if field.path == KEY).alias(KEY)
+    place = [*PAGE_PLACE, "page_row", "page_position"]
+    any_sent = ", ".join(f"max(sent[{number}])" for number in range(len(fields)))
     with staging() as stage:
         decoded = decode_pages(pages, field_map.json_schema())
         decoded = stage(decoded.withColumn("page_row", F.monotonically_increasing_id()))
-        yield Batch(decoded, stage(walk_judged(decoded)), field_map)
+        walk = stage(walk_judged(decoded))
+        records = elements_of(decoded, "page_row").withColumn("sent", sent_flags(fields))
+        records = only_delivered(records.select(*place, key, "sent"), walk)
+        if asked is not None:
+            records = records.join(asked, ["scan_id", KEY], "left_semi")
+        records = records.observe(seen, F.expr(f"array({any_sent})").alias("has_value"))
+        arrivals = stage(records.select(*place, KEY))
+        valueless = [field for field, has in zip(fields, seen.get["has_value"]) if has is False]
+        yield Batch(pages, decoded, walk, arrivals, field_map, valueless)
 
 
 def ingest(
@@ -161,18 +200,21 @@ def ingest(
 
     Without a table this is a dry run that only counts. With one, the scan report is kept under
     `output`, and the table gains any fields that `field_map` adds. A failed scan loads nothing and
-    does not stop the others. Starting a `run` again fetches only what failed for this request.
+    does not stop the others.
+
+    Starting a `run` again fetches only what failed for this request. If the field map or the
+    transport's address has changed since, everything is fetched and loaded anew.
     """
     if table is None:
         with decoded_batch(transport.fetch(request), field_map) as batch:
-            return IngestReport(materialize(batch.scans))
-    name = f"{run_tag(run)}_{request.name}.load"
+            return IngestReport(materialize(batch.report()))
+    name, settings = f"{run_tag(run)}_{request.name}.load", digest(transport.address, field_map)
     reports = VersionedFolder(table.spark, output, "scans")
     table.widen(field_map.table_schema())
     table.require_unique_keys()
-    loads = [tag for tag in table.runs() if tag.rstrip("0123456789") == name]
-    tag = f"{name}{len(loads) + 1}"
-    if not loads:
+    loads = [tag for tag in table.runs() if re.fullmatch(rf"{re.escape(name)}\d+\.\w+", tag)]
+    tag = f"{name}{len(loads) + 1}.{settings}"
+    if not loads or not loads[-1].endswith(settings):
         return load_pages(transport.fetch(request), table, reports, tag, field_map)
     earlier = IngestReport(reports.read(loads[-1]), loads[-1])
     if earlier.failed_scans.isEmpty():
@@ -188,28 +230,40 @@ def load_pages(
     tag: str,
     field_map: FieldMap = USUAL_FIELDS,
     earlier: IngestReport | None = None,
+    asked: DataFrame | None = None,
 ) -> IngestReport:
     """Report on the scans in `pages`, then commit their records to a table of unique keys.
 
     If the pages make up for the failed scans of an `earlier` load, the report covers both, and
-    nothing is committed unless they deliver something.
+    nothing is committed unless they deliver something. `asked` is as in `decoded_batch`. What the
+    load warns of is counted while the report is written.
     """
-    with decoded_batch(pages, field_map) as batch:
-        scans, commit = batch.scans, tag
+    seen = Observation()
+    with decoded_batch(pages, field_map, asked) as batch:
+        scans, commit = batch.report(), tag
         if earlier is not None:
             scans = scans.unionByName(earlier.scans.where(~_failed()))
             commit = earlier.commit if batch.walk.where("used").isEmpty() else tag
+        scans = scans.observe(
+            seen,
+            F.count(F.when(_failed(), 1)).alias("failed"),
+            total("keyless").alias("keyless"),
+            F.collect_set(F.when(F.col("records") > 0, F.col("unseen_paths"))).alias("unseen"),
+        )
         report = IngestReport(reports.save(scans, commit), commit)
         if commit == tag:
-            table.upsert(batch.new_rows(table.read()), tag, unique=True)
-    if failed := report.failed_scans.count():
+            table.update(batch.arrivals, batch.new_rows, tag, unique=True)
+    _warn(reports, **seen.get)
+    return report
+
+
+def _warn(reports: VersionedFolder, failed: int, keyless: int, unseen: list[list[str]]) -> None:
+    if failed:
         log.warning("%d scans failed and were not loaded; see %s", failed, reports.folder.path)
-    keyless, unseen_paths = report.gaps.first()
     if keyless:
         log.warning("%d records had no key and count as one notice", keyless)
-    if unseen_paths:
-        log.warning("no record had a value at %s; check the field map", ", ".join(unseen_paths))
-    return report
+    if unseen and (paths := set.intersection(*map(set, unseen))):
+        log.warning("no record had %s; check the field map", ", ".join(sorted(paths)))
 
 
 def merge_records(raw: DataFrame, table: NoticeTable, run: str | None = None) -> DataFrame:
@@ -265,7 +319,7 @@ def backfill(
         with decoded_batch(left.where(F.col("run_id") <= last_run), field_map) as batch:
             stored = table.read()
             reports.save(_load_report(IngestReport(batch.scans, tag), batch.arrivals, stored), tag)
-            table.upsert(batch.new_rows(stored), tag, unique=True)
+            table.update(batch.arrivals, batch.new_rows, tag, unique=True)
 
 
 def _failed() -> Column:

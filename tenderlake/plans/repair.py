@@ -3,9 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tenderlake.functions.numbers import total
 from tenderlake.operators.joins import stack
 from tenderlake.operators.keys import SLOT, with_slot
 from tenderlake.sources.tables import NoticeTable
@@ -38,26 +40,36 @@ class Repair:
 
 
 def repair_keys(
-    notices: DataFrame, table: NoticeTable, output: str, run: str | None = None
+    notices: DataFrame,
+    table: NoticeTable,
+    output: str,
+    run: str | None = None,
+    columns: StructType | None = None,
 ) -> Repair:
     """Make the row with each key's highest `store_id` the table, and set the others aside.
 
     Keys match exactly, and all null keys are one key. No row is changed. The rows set aside are
     written under `output` first, so none is ever in neither place. A rerun supersedes both outputs.
+    `columns` gives the table other columns than it has.
     """
     tag, side = run_tag(run), VersionedFolder(table.spark, output, "set_aside")
-    rows = with_slot(notices)
-    tallies = rows.groupBy(SLOT).agg(
-        F.max("store_id").alias("kept_store_id"), F.count("*").alias("n")
+    rows, seen = with_slot(notices), Observation()
+    tallies = (
+        rows.groupBy(SLOT)
+        .agg(F.max("store_id").alias("kept_store_id"), (F.count("*") - 1).alias("_surplus"))
+        .where(F.col("_surplus") > 0)
+        .observe(seen, total("_surplus").alias("surplus"))
     )
-    with staged(tallies.where(F.col("n") > 1)) as repeated:
-        judged = rows.join(repeated, SLOT, "left")
+    with staged(tallies.drop("_surplus")) as repeated:
+        surplus = seen.get["surplus"]
+        # Knowing that no key repeats, Catalyst leaves out the join and one of the two scans.
+        judged = rows.join(repeated if surplus else repeated.limit(0), SLOT, "left")
         loses = F.coalesce(F.col("store_id") < F.col("kept_store_id"), F.lit(False))
-        set_aside = side.save(judged.where(loses).drop(SLOT, "n"), tag)
-        surplus = repeated.agg(F.sum(F.col("n") - 1)).first()[0] or 0
+        set_aside = side.save(judged.where(loses).drop(SLOT), tag)
         if surplus and surplus != set_aside.count():
             raise ValueError("rows that share a key need different, non-null store ids")
-        kept = table.replace(judged.where(~loses).select(*notices.columns), tag, unique=True)
+        winners = judged.where(~loses).select(*notices.columns)
+        kept = table.replace(winners, tag, unique=True, columns=columns)
     if surplus:
         log.warning("%d rows repeat a key and were set aside in %s", surplus, side.folder.path)
     return Repair(kept, set_aside)

@@ -7,7 +7,13 @@ from tenderlake.arguments import DEFAULT_ALERT_DAYS
 from tenderlake.functions.dates import compact_text, plus_days, second_text
 from tenderlake.functions.display import alert_detail, alert_title, sample_line
 from tenderlake.operators.normalize import flatten, project
-from tenderlake.plans.alerts import ALERT_FIELDS, Alerts, audit_deadline_formats, find_alerts
+from tenderlake.plans.alerts import (
+    ALERT_FIELDS,
+    Alerts,
+    audit_deadline_formats,
+    find_alerts,
+    find_stored_alerts,
+)
 from tenderlake.plans.runs import alert_history, never_alerted
 from tenderlake.queries import setup
 from tenderlake.queries import sql_parts as sql
@@ -52,8 +58,10 @@ FROM stored_notices WHERE {sql.CLOSES_SOON}"""
 
 
 def deadline_range_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Key and deadline of the notices that close within seven days, in no order."""
-    return _alerts(spark, folder).closing.select(KEY, DEADLINE)
+    """Key and deadline of the notices that close within seven days, from a committed table."""
+    table, _ = setup.stored_table(spark, folder)
+    table.replace(table.read())
+    return find_stored_alerts(table, setup.AS_OF).closing.select(KEY, DEADLINE)
 
 
 DEADLINE_RANGE_FILTER_SQL = f"""

@@ -55,7 +55,6 @@ def source_extract(spark: SparkSession, folder: str) -> DataFrame:
         "/v1/avisos",
         {"tamanhoPagina": 10, "origem": "carga diária"},
         retry_delay=0,
-        read_ahead=False,
         channel=RecordedChannel(pages),
     )
     scans = first_arrivals(pages.select("page_id", *SCAN), "scan_id", "page_id")

@@ -7,14 +7,17 @@ from tenderlake.arguments import DEFAULT_LABEL_LIMIT
 from tenderlake.functions.segments import GUIDED_TEMPLATE, SHORT_TEMPLATE, prompt_for, prompt_frame
 from tenderlake.models.function import FunctionModel
 from tenderlake.models.labeller import Labeller
+from tenderlake.operators.joins import join_null_safe
 from tenderlake.plans.categorize import (
     categorize,
+    categorize_runs,
     classify,
     pending_notices,
     work_off_backlog,
     write_back_replies,
 )
 from tenderlake.plans.labels import resolved_calls
+from tenderlake.plans.ledger import FailureLedger, LabellingRun
 from tenderlake.queries import setup
 from tenderlake.queries import sql_parts as sql
 from tenderlake.schema import KEY, LABEL, TEXT
@@ -161,6 +164,52 @@ FROM ({_PENDING_SQL}) n LEFT JOIN first_successes s ON {sql.same_key("n", "s")}"
 )
 
 
+def failure_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each pending notice stands after all past runs have labelled with a failure ledger."""
+    table, output = setup.repaired_table(spark, folder)
+    pending, ledger = pending_notices(table.read()), FailureLedger(spark, f"{output}/ledger")
+    runs = LabellingRun.of_each(setup.runs(spark, folder))
+    categorize_runs(table, setup.recorded_labeller(spark, folder), ledger, runs, output)
+    labels = join_null_safe(table.read().select(KEY, LABEL), pending, [KEY], "left_semi")
+    last_run = F.col("last_run").cast("bigint").alias("last_run_id")
+    return join_null_safe(labels, ledger.read(), [KEY], "left").select(
+        KEY, LABEL, F.zeroifnull("failures").alias("failures"), "last_error", "retry_at", last_run
+    )
+
+
+FAILURE_LEDGER_SQL = sql.statement(
+    sql.REPAIRED,
+    sql.CALLS,
+    f"""
+numbered_calls AS MATERIALIZED (
+    SELECT numero_controle, {sql.label_of("reply")} AS label, error_message,
+        row_number() OVER (PARTITION BY numero_controle ORDER BY call_id) - 1 AS failures
+    FROM calls),
+steps AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY run_id) - 1 AS step, run_id, as_of,
+        coalesce(categorization_limit, 50) AS most
+    FROM flow_runs),
+standings(step, numero_controle, segmento_mei, failures, last_error, retry_at, last_run_id) AS (
+    SELECT 0::BIGINT, numero_controle, NULL::VARCHAR, 0::BIGINT, NULL::VARCHAR, NULL::TIMESTAMP,
+        NULL::BIGINT
+    FROM repaired WHERE {sql.IS_PENDING}
+    UNION ALL
+    SELECT step + 1, n.numero_controle, if(taken, label, segmento_mei),
+        n.failures + (taken AND label IS NULL)::INT,
+        if(taken AND label IS NULL, coalesce(error_message, 'no reply'), last_error),
+        CASE WHEN NOT taken THEN retry_at
+             WHEN label IS NULL THEN as_of + to_days((2 << n.failures)::INT) END,
+        if(taken, run_id, last_run_id)
+    FROM (
+        SELECT *, segmento_mei IS NULL AND coalesce(retry_at <= as_of, true) AS due,
+            due AND (most = 0 OR most >= row_number() OVER (
+                PARTITION BY due ORDER BY failures, numero_controle NULLS FIRST)) AS taken
+        FROM standings JOIN steps USING (step)) n
+    LEFT JOIN numbered_calls c ON {sql.same_key("n", "c")} AND n.failures = c.failures)""",
+    "SELECT * EXCLUDE step FROM standings WHERE step = (SELECT count(*) FROM steps)",
+)
+
+
 def label_writeback(spark: SparkSession, folder: str) -> DataFrame:
     """Each notice's label before and after the logged replies are applied to the table."""
     table, _ = setup.stored_table(spark, folder)

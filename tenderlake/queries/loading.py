@@ -10,7 +10,7 @@ from tenderlake.arguments import DEFAULT_MODALITY, Request
 from tenderlake.fieldmap import FieldMap
 from tenderlake.operators.keys import repeated_keys
 from tenderlake.operators.merge import current_records
-from tenderlake.operators.normalize import flatten, project
+from tenderlake.operators.normalize import cleaned_key, flatten, project
 from tenderlake.plans.comparison import SAMPLE_FIELDS
 from tenderlake.plans.ingest import backfill, ingest, merge_records, restore
 from tenderlake.plans.repair import repair_keys
@@ -254,6 +254,25 @@ WHERE {sql.day("data_publicacao")} BETWEEN DATE '2026-03-31' AND DATE '2026-04-0
 )
 
 
+def notice_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored notices that the latest run has delivered again, fetched by their keys."""
+    table, raw = setup.repaired_table(spark, folder)[0], setup.raw(spark, folder)
+    latest = raw.where(F.col("run_id") == raw.agg(F.max("run_id")).first()[0])
+    found = table.look_up(latest.select(cleaned_key().alias(KEY)))
+    return found.select(KEY, TEXT, ESTIMATE, STATUS, DEADLINE, LABEL)
+
+
+NOTICE_LOOKUP_SQL = sql.statement(
+    sql.REPAIRED,
+    sql.NORMALIZED,
+    f"""
+SELECT numero_controle, objeto_compra, valor_total_estimado, situacao_compra_id,
+    data_encerramento_proposta, segmento_mei
+FROM repaired s
+SEMI JOIN (FROM normalized QUALIFY run_id = max(run_id) OVER ()) r ON {sql.same_key("s", "r")}""",
+)
+
+
 def store_export(spark: SparkSession, folder: str) -> DataFrame:
     """The notice table as read back from its export to monthly folders of JSON documents."""
     path = fresh_folder(spark, "export")

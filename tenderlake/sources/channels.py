@@ -3,30 +3,21 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType
 
 from tenderlake.arguments import require_count
 from tenderlake.operators.pages import judge_pages
 from tenderlake.operators.slices import shuffle_partitions
-from tenderlake.schema import API_PAGES, struct_of, widened
 from tenderlake.sources import web
-
-RESPONSES = widened(API_PAGES, struct_of(url=StringType()))
-
-# Takes a URL, its page number and a time-out. Returns status and body, or raises `web.NO_ANSWER`.
-Get = Callable[[str, int, float], tuple[int | None, str | None]]
+from tenderlake.sources.paging import RESPONSES, Get, in_batches
 
 # Requests a stretch of one scan's pages in order, and yields one row of `RESPONSES` per request.
 Walk = Callable[[dict, Get], Iterator[dict]]
 
-_RESPONSES_PER_BATCH = 32
 _ATTEMPT = ["scan_id", "attempt"]
 _PAGE = [*_ATTEMPT, "pagina"]
 
@@ -109,11 +100,7 @@ def _replay(
 
 
 def _respond(rows: DataFrame, walk_each: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
-    schema = to_arrow_schema(RESPONSES)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        responses = walk_each(row for batch in batches for row in batch.to_pylist())
-        for some in batched(responses, _RESPONSES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, schema)
+        return in_batches(walk_each(row for batch in batches for row in batch.to_pylist()))
 
     return rows.mapInArrow(run, RESPONSES)

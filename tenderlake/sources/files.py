@@ -14,7 +14,7 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader of every new file. By default Spark skips those dated a week before the newest."""
     return spark.readStream.schema(schema).option("maxFileAge", "1000000d")
 

@@ -1,6 +1,7 @@
 """The folder where fetched pages land before they are loaded."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from tenderlake.sources.files import Folder, file_stream
 
 _LANDED = "[0-9]*"
 
+# Spark writes a first part even if it has no rows, so every delivery has this file.
+_FIRST_PART = "part-00000-*"
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class PageLanding:
     """Pages in numbered deliveries, each holding whole runs.
@@ -27,18 +32,38 @@ class PageLanding:
         """Add the pages of one or more whole runs and return them as landed."""
         hidden = f"_incoming-{uuid.uuid4().hex}"
         pages.to(API_PAGES).write.parquet(self.folder.child(hidden))
-        name = f"{self.folder.next_number():06d}"
-        self.folder.rename(hidden, name)
-        return self.spark.read.schema(API_PAGES).parquet(self.folder.child(name))
+        number = self.folder.next_number()
+        self.folder.rename(hidden, f"{number:06d}")
+        return self.read([number])
+
+    def deliveries(self) -> list[int]:
+        """The numbers of the deliveries that have landed, in order."""
+        return sorted(map(int, self.folder.names(_LANDED)))
+
+    def read(self, deliveries: Sequence[int] = ()) -> DataFrame:
+        """The pages of some deliveries, or of all."""
+        names = [f"{number:06d}" for number in deliveries] or [_LANDED]
+        return self.spark.read.schema(API_PAGES).parquet(*map(self.folder.child, names))
 
-    def read(self) -> DataFrame:
-        """All pages landed so far."""
-        return self.spark.read.schema(API_PAGES).parquet(self.folder.child(_LANDED))
+    def arrivals(self, per_batch: int) -> DataFrame:
+        """A stream with a row for each delivery that lands, at most `per_batch` in one batch.
 
-    def stream(self) -> DataFrame:
-        """The pages as they land. Batches are not capped, since a cap could split a run."""
-        return file_stream(self.spark, API_PAGES).parquet(self.folder.child(_LANDED))
+        Capping a stream of the pages themselves, by files or by bytes, could split a run.
+        """
+        reader = file_stream(self.spark, _FILES).option("maxFilesPerTrigger", per_batch)
+        files = reader.load(self.folder.child(f"{_LANDED}/{_FIRST_PART}"), "binaryFile")
+        return files.select("path")
 
     def last_run_id(self) -> int | None:
         """The highest run that has landed, if any has."""
-        return self.read().agg(F.max("run_id")).first()[0] if self.folder.names(_LANDED) else None
+        return self._last_ids()[0]
+
+    def next_ids(self) -> tuple[int, int]:
+        """The id for a new run, and the first id for its scans."""
+        run_id, scan_id = self._last_ids()
+        return (run_id or 0) + 1, (scan_id or 0) + 1
+
+    def _last_ids(self) -> tuple[int | None, int | None]:
+        if not self.deliveries():
+            return None, None
+        return self.read().agg(F.max("run_id"), F.max("scan_id")).first()

@@ -1,29 +1,35 @@
-"""Parquet tables in monthly folders that are updated by key.
+"""Parquet tables that are updated by key, file by file.
 
-A commit writes the months that it changes and a list of the folders that then make up the table.
-Reading is therefore a plain scan, and a filter on the month skips whole folders.
+A commit writes new versions of the files that hold one of its keys, and a list of the files that
+then make up the table. Files are bounded in size, so what a commit writes depends on its batch and
+not on the table, and reading is a plain scan. No file holds rows of two months.
 """
 
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, StructType
 
-from tenderlake.functions.dates import month_of
+from tenderlake.arguments import require_count
+from tenderlake.functions.dates import may_lie_between, month_of, rough_day
 from tenderlake.functions.predicates import published_on
 from tenderlake.operators.joins import join_null_safe, stack
 from tenderlake.operators.keys import repeated_keys
-from tenderlake.schema import KEY, MONTH, NOTICE_TABLE, PUBLISHED, struct_of, widened
+from tenderlake.operators.lookup import bloom_filter_options, look_up
+from tenderlake.schema import DEADLINE, KEY, MONTH, NOTICE_TABLE, PUBLISHED, struct_of, widened
 from tenderlake.sources.files import Folder
 from tenderlake.sources.versions import Version, VersionedFolder, no_rows
+from tenderlake.sources.workspace import staged
 
-_LISTING = "_months.json"
+ROWS_PER_FILE = 250_000
+
+_LISTING = "_files.json"
 
 
 class DuplicateKeyError(ValueError):
@@ -32,9 +38,13 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class _Listing:
-    """The commit that holds each month, the table's columns, and those with the audit columns."""
+    """The table's files, each month's marks, its columns, and those with the audit columns.
+
+    A file is named from the table's folder on, as in `000003-run/month=2026-04/part-0.parquet`.
+    """
 
-    months: dict[str, str]
+    files: list[str]
+    marks: dict[str, list[str]]
     columns: StructType
     written: StructType
     unique_keys: bool
@@ -50,7 +60,7 @@ class _Listing:
 
 
 class KeyedTable:
-    """A table in one folder per month of the column `dated_by`.
+    """A table in files of at most `rows_per_file` rows, by month of the column `dated_by`.
 
     `seed` is the content before the first commit. That commit copies it, so the folder stands on
     its own from then on and the seed's files are never touched.
@@ -67,7 +77,9 @@ class KeyedTable:
         schema: StructType,
         dated_by: str,
         seed: DataFrame | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
+        require_count("rows_per_file", rows_per_file, at_least=1)
         self.spark = spark
         self.commits = VersionedFolder(spark, path)
         self.commits.folder.require_only_numbered()
@@ -75,53 +87,65 @@ class KeyedTable:
         self.schema = schema
         self.dated_by = dated_by
         self.seed = None if seed is None else seed.select(*schema.names)
+        self.rows_per_file = rows_per_file
         self._loaded: dict[Version, _Listing] = {}
         self._checked: _Listing | None = None
 
     def read(self, **audit_columns: DataType) -> DataFrame:
         """The table as last committed. Later commits do not change the returned rows."""
-        return self._read(self._listing(), struct_of(**audit_columns)).drop(MONTH)
+        listing = self._listing()
+        return self._read(listing.files, widened(listing.columns, struct_of(**audit_columns)))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows under some keys. For a small batch, row groups without them are skipped."""
+        return look_up(self.read(), keys, self.keys)
 
     def widen(self, schema: StructType) -> None:
         """Add the columns and struct members that the table lacks. They are null in its rows."""
         self.schema = widened(self._listing().columns, schema)
 
-    def upsert(self, rows: DataFrame, run: str | None = None, unique: bool = False) -> None:
-        """Commit rows that replace whatever the table holds under their keys.
+    def update(
+        self,
+        keys: DataFrame,
+        new_rows: Callable[[DataFrame], DataFrame],
+        run: str | None = None,
+        unique: bool = False,
+    ) -> None:
+        """Commit new rows in place of whatever the table holds under `keys`.
 
-        Only months with an old or a new row of these keys are written. `unique` vouches that the
-        rows repeat no key unless the table does, which spares later loads their check.
+        One lookup finds the files that hold these keys. `new_rows` gets the rows of those files
+        and returns the rows for the keys. No other file is read again or written. `keys` is read
+        several times. `unique` vouches that the new rows repeat no key unless the table does, which
+        spares later loads their check.
         """
         listing, unique = self._listing(), unique and self.has_unique_keys()
-        held = self._read(listing, listing.written)
-
-        def write(path: str) -> None:
-            changed = self._write(self._dated(rows), path)
-            keys = self.spark.read.schema(listing.columns).parquet(path).select(*self.keys)
-            carried = held
-            if listing.months:
-                replaced = join_null_safe(held, keys, self.keys, "left_semi")
-                changed |= {month for (month,) in replaced.select(MONTH).distinct().collect()}
-                carried = held.where(F.col(MONTH).isin(*changed))
-            self._write(join_null_safe(carried, keys, self.keys, "left_anti"), path)
-            untouched = {month: at for month, at in listing.months.items() if month not in changed}
-            self._list(path, untouched, listing, widened(listing.written, rows.schema), unique)
+        touched = self._files_holding(listing, keys)
+        held = self._read(touched, widened(listing.columns, listing.written))
+        carried = join_null_safe(held, keys.select(*self.keys).distinct(), self.keys, "left_anti")
+        rows = stack(carried, new_rows(held.select(*listing.columns.names)))
+        untouched = [file for file in listing.files if file not in touched]
+        self._commit(rows, replace(listing, files=untouched, unique_keys=unique), run)
 
-        self.commits.publish(write, run)
+    def upsert(self, rows: DataFrame, run: str | None = None, unique: bool = False) -> None:
+        """`update` for rows that do not depend on the stored ones. They are computed once."""
+        with staged(rows) as batch:
+            self.update(batch, lambda _: batch, run, unique)
 
-    def replace(self, rows: DataFrame, run: str | None = None, unique: bool = False) -> DataFrame:
+    def replace(
+        self,
+        rows: DataFrame,
+        run: str | None = None,
+        unique: bool = False,
+        columns: StructType | None = None,
+    ) -> DataFrame:
         """Commit rows as the whole table and return them as written, audit columns included.
 
-        `unique` vouches that they repeat no key.
+        `unique` vouches that they repeat no key. `columns` gives the table other columns.
         """
-        listing = self._listing()
-
-        def write(path: str) -> None:
-            self._write(self._dated(rows).hint("rebalance", MONTH), path)
-            self._list(path, {}, listing, rows.schema, unique)
-
-        self.commits.publish(write, run)
-        return self._read(self._listing(), rows.schema).drop(MONTH)
+        columns = columns or self._listing().columns
+        self._commit(rows, _Listing([], {}, columns, columns, unique), run)
+        self.schema = columns
+        return self._read(self._listing().files, widened(columns, rows.schema))
 
     def has_unique_keys(self) -> bool:
         """Whether the table is known, without a look at its rows, to hold each key once."""
@@ -133,57 +157,74 @@ class KeyedTable:
         return [version.tag for version in self.commits.versions()]
 
     def superseded_paths(self) -> list[str]:
-        """The monthly folders that `read` no longer uses, for a retention job to expire."""
-        versions, months = self.commits.versions(), self._listing().months
-        return [
-            f"{version.path}/{MONTH}={month}"
-            for version in versions
-            for month in sorted(self._months_in(version.path))
-            if months.get(month) != version.path.rpartition("/")[2]
-        ]
+        """The files that `read` no longer uses, for a retention job to expire."""
+        written = {file for each in self.commits.versions() for file in self._files_in(each.path)}
+        return sorted(map(self.commits.folder.child, written - set(self._listing().files)))
+
+    def _mark(self) -> Column:
+        """A text of few distinct values. Those of each month are listed, to skip months by."""
+        return F.lit("")
 
     def _listing(self) -> _Listing:
         latest = self.commits.latest()
         if latest is None:
-            return _Listing({}, self.schema, self.schema, unique_keys=self.seed is None)
+            return _Listing([], {}, self.schema, self.schema, unique_keys=self.seed is None)
         if latest not in self._loaded:
             self._loaded = {latest: _Listing.load(Folder(self.spark, latest.path))}
         saved = self._loaded[latest]
-        columns = widened(saved.columns, self.schema)
-        return _Listing(saved.months, columns, saved.written, saved.unique_keys)
+        return replace(saved, columns=widened(saved.columns, self.schema))
 
-    def _list(
-        self, path: str, kept: dict[str, str], before: _Listing, written: StructType, unique: bool
-    ) -> None:
-        months = kept | dict.fromkeys(self._months_in(path), path.rpartition("/")[2])
-        _Listing(months, before.columns, written, unique).save(Folder(self.spark, path))
-
-    def _read(self, listing: _Listing, audit_columns: StructType) -> DataFrame:
-        schema = widened(listing.columns, audit_columns).add(MONTH, StringType())
-        if not listing.months:
-            seeded = self.seed is not None and self.commits.latest() is None
-            nothing = no_rows(self.spark, schema)
-            return stack(nothing, self._dated(self.seed)) if seeded else nothing
-        scans = []
-        for name in sorted(set(listing.months.values())):
-            base = self.commits.folder.child(name)
-            paths = [
-                f"{base}/{MONTH}={month}" for month, at in listing.months.items() if at == name
-            ]
-            scans.append(self.spark.read.schema(schema).option("basePath", base).parquet(*paths))
-        return reduce(DataFrame.union, scans)
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(MONTH, month_of(F.col(self.dated_by).cast("string")))
-
-    def _write(self, rows: DataFrame, path: str) -> set[str]:
-        # In date order, Parquet's statistics let a filter on a day skip most of its month.
-        in_order = rows.sortWithinPartitions(MONTH, self.dated_by)
-        in_order.write.parquet(path, mode="append", partitionBy=MONTH)
-        return self._months_in(path)
-
-    def _months_in(self, path: str) -> set[str]:
-        return {name.partition("=")[2] for name in Folder(self.spark, path).names(f"{MONTH}=*")}
+    def _read(self, files: Collection[str], schema: StructType) -> DataFrame:
+        if files:
+            return self.spark.read.schema(schema).parquet(*map(self.commits.folder.child, files))
+        seeded = self.seed is not None and self.commits.latest() is None
+        nothing = no_rows(self.spark, schema)
+        return stack(nothing, self.seed) if seeded else nothing
+
+    def _read_months(self, wanted: Callable[[str, list[str]], bool]) -> DataFrame:
+        listing = self._listing()
+        months = {month for month, marks in listing.marks.items() if wanted(month, marks)}
+        return self._read([f for f in listing.files if _month_of(f) in months], listing.columns)
+
+    def _files_holding(self, listing: _Listing, keys: DataFrame) -> set[str]:
+        if not listing.files:
+            return set()
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
+        held = self._read(listing.files, listing.columns).select(*self.keys, file)
+        found = look_up(held, keys, self.keys).select("_file").distinct()
+        return {name for (name,) in found.collect()}
+
+    def _files_in(self, path: str) -> list[str]:
+        found = self.spark.read.schema("_ int").parquet(path, recursiveFileLookup=True).inputFiles()
+        return sorted("/".join(file.split("/")[-3:]) for file in found)
+
+    def _commit(self, rows: DataFrame, kept: _Listing, run: str | None) -> None:
+        """Write the rows, and list them together with the files that are `kept`."""
+        seen, mark = Observation(), self._mark()
+        in_order = (
+            rows.withColumn(MONTH, month_of(F.col(self.dated_by).cast("string")))
+            .hint("rebalance", MONTH)
+            .observe(seen, F.collect_set(F.struct(MONTH, mark)).alias("marks"))
+            # In date order, Parquet's statistics let a filter on a day skip most of its month.
+            .sortWithinPartitions(MONTH, self.dated_by)
+        )
+        options = bloom_filter_options(self.keys[0]) | {"maxRecordsPerFile": self.rows_per_file}
+
+        def write(path: str) -> None:
+            in_order.write.options(**options).parquet(path, partitionBy=MONTH)
+            marks = {month: set(kept.marks[month]) for month in set(map(_month_of, kept.files))}
+            for month, value in seen.get["marks"]:
+                marks.setdefault(month, set()).add(value)
+            marks = {month: sorted(values - {None}) for month, values in marks.items()}
+            files = kept.files + self._files_in(path)
+            listing = replace(kept, files=files, marks=marks, written=rows.schema)
+            listing.save(Folder(self.spark, path))
+
+        self.commits.publish(write, run)
+
+
+def _month_of(file: str) -> str:
+    return file.split("/")[1].removeprefix(f"{MONTH}=")
 
 
 class NoticeTable(KeyedTable):
@@ -193,14 +234,28 @@ class NoticeTable(KeyedTable):
     loads refuse it until `plans.repair.repair_keys` has set the repeats aside.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None) -> None:
-        super().__init__(spark, path, [KEY], NOTICE_TABLE, PUBLISHED, seed)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seed: DataFrame | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
+    ) -> None:
+        super().__init__(spark, path, [KEY], NOTICE_TABLE, PUBLISHED, seed, rows_per_file)
 
     def published_on(self, days: Collection[date]) -> DataFrame:
-        """The notices published on some days. Only the folders of their months are read."""
-        months = F.col(MONTH).isin(*{day.isoformat()[:7] for day in days})
-        wanted = months & reduce(or_, map(published_on, days))
-        return self._read(self._listing(), struct_of()).where(wanted).drop(MONTH)
+        """The notices published on some days. Only the files of their months are opened."""
+        months = {day.isoformat()[:7] for day in days}
+        notices = self._read_months(lambda month, _: month in months)
+        return notices.where(reduce(or_, map(published_on, days)))
+
+    def closing_between(self, first: str, last: str) -> DataFrame:
+        """The notices whose deadline lies, as text, between two moments, both included.
+
+        The table knows on which days each month's notices close, and opens no other month.
+        """
+        notices = self._read_months(lambda _, days: may_lie_between(days, first, last))
+        return notices.where(F.col(DEADLINE).between(first, last))
 
     def require_unique_keys(self, notices: DataFrame | None = None) -> None:
         """Raise DuplicateKeyError if the table, or notices meant to fill it, hold a key twice.
@@ -215,3 +270,6 @@ class NoticeTable(KeyedTable):
             raise DuplicateKeyError(f"repair the notice table first; it repeats keys: {examples}")
         if notices is None:
             self._checked = self._listing()
+
+    def _mark(self) -> Column:
+        return rough_day(F.col(DEADLINE))

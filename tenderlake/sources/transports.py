@@ -1,54 +1,45 @@
 """Ways to get the pages for a request: from the live API, or from pages recorded earlier."""
 
-import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import reduce
 from time import sleep
 from typing import Protocol
-from urllib.parse import urlencode
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tenderlake.arguments import Request, compact_date
-from tenderlake.functions.dates import compact_text
+from tenderlake.arguments import Request
+from tenderlake.operators.joins import join_null_safe, stack
 from tenderlake.operators.pages import judge_pages
 from tenderlake.operators.scans import scan_outcomes, walk_judged
-from tenderlake.sources import web
-from tenderlake.sources.channels import Channel, Get, LiveChannel
+from tenderlake.operators.slices import with_rank
+from tenderlake.schema import API_PAGES
+from tenderlake.sources import paging, web
+from tenderlake.sources.channels import Channel, LiveChannel
 from tenderlake.sources.landing import PageLanding
+from tenderlake.sources.paging import Pager
+from tenderlake.sources.versions import no_rows
 from tenderlake.sources.workspace import Stage, staging
 
-# The source's endpoint, and its names for the columns that describe a request.
-ENDPOINT = "/v1/contratacoes/publicacao"
-PARAMETER_NAMES = {
-    "data_inicial": "dataInicial",
-    "data_final": "dataFinal",
-    "modalidade": "codigoModalidadeContratacao",
-    "pagina": "pagina",
-}
-
-DEFAULT_RETRY_DELAY = 60.0
-
 # What a scan asks for.
 SCAN_WINDOW = ["data_inicial", "data_final", "modalidade"]
 SCAN = ["scan_id", "run_id", *SCAN_WINDOW]
 
-# Ids are composed from run, scan, attempt and page, so they are unique and ordered without any
-# coordination between tasks. These are the sizes of their parts.
-_SCANS_PER_RUN = 100_000
-_ATTEMPTS_PER_SCAN = 10
-_PAGES_PER_ATTEMPT = 1_000_000
+_SCANS = StructType([API_PAGES[name] for name in SCAN])
 
 # How far a scan reads ahead on the word of one page, in case its counter is wildly wrong.
 _READ_AHEAD = 1000
 
 
 class Transport(Protocol):
-    """A source of pages."""
+    """A source of pages. Transports with the same `address` answer a request alike."""
+
+    address: str
 
     def fetch(self, request: Request, done: DataFrame | None = None) -> DataFrame:
         """One row per response, shaped like `schema.API_PAGES` and the same on every read.
@@ -62,6 +53,7 @@ class RecordedTransport:
     """Replays landed pages: those whose own window lies within the requested one."""
 
     pages: DataFrame
+    address: str = "recorded"
 
     def fetch(self, request: Request, done: DataFrame | None = None) -> DataFrame:
         pages = self.pages
@@ -69,8 +61,8 @@ class RecordedTransport:
             pages = pages.where(F.col("data_inicial") >= request.start)
         if request.end is not None:
             pages = pages.where(F.col("data_final") <= request.end)
-        if request.modality is not None:
-            pages = pages.where(F.col("modalidade") == request.modality)
+        if request.modalities:
+            pages = pages.where(F.col("modalidade").isin(*request.modalities))
         return pages if done is None else pages.join(done, "scan_id", "left_anti")
 
 
@@ -78,90 +70,97 @@ class RecordedTransport:
 class HttpTransport:
     """Pages through an endpoint on the executors, and lands every response.
 
-    `parameters` go into every request beside the window, the method and the page. The window is
-    split into one scan per day, unless `split_by_day` is off. A scan that fails is made again
-    whole, `retries` times, `retry_delay` seconds apart. One that has not ended after `max_pages`
-    raises an error. Responses are written as they come, so no later action repeats a request.
+    `parameters` go into every request beside the page, and beside the window and the method if the
+    request has them. There is one scan per method and day, unless `split_by_day` is off. A scan
+    that fails is made again whole, `retries` times, `retry_delay` seconds apart. One that has not
+    ended after `max_pages` raises an error. Responses are written as they come, so no later action
+    repeats a request.
 
-    With `read_ahead`, the pages that a first page announces are requested side by side, so one long
-    scan is as parallel as many short ones. Without it, no page is requested after a bad one.
+    No page is requested after a bad one, unless `read_ahead` is on. Then the pages that a first
+    page announces are requested side by side, so one long scan is as parallel as many short ones.
     """
 
     base_url: str
     landing: PageLanding
-    endpoint: str = ENDPOINT
+    endpoint: str = paging.ENDPOINT
     parameters: Mapping[str, object] = field(default_factory=dict)
     timeout: float = web.DEFAULT_TIMEOUT
-    retries: int = 2
-    retry_delay: float = DEFAULT_RETRY_DELAY
+    retries: int = paging.DEFAULT_RETRIES
+    retry_delay: float = paging.DEFAULT_RETRY_DELAY
     split_by_day: bool = True
-    read_ahead: bool = True
-    max_pages: int = _PAGES_PER_ATTEMPT - 1
+    read_ahead: bool = False
+    max_pages: int = paging.MAX_PAGES
     channel: Channel = field(default_factory=LiveChannel)
 
     def __post_init__(self) -> None:
-        web.require_url(self.base_url)
-        if taken := set(self.parameters) & set(PARAMETER_NAMES.values()):
-            raise ValueError(f"the request itself sets {sorted(taken)}")
-        if self.timeout <= 0 or self.retry_delay < 0:
-            raise ValueError("the time-out must be positive and the retry delay not negative")
-        if self.retries not in range(_ATTEMPTS_PER_SCAN - 1):
-            raise ValueError(f"retries must be from 0 to {_ATTEMPTS_PER_SCAN - 2}")
-        if self.max_pages not in range(1, _PAGES_PER_ATTEMPT):
-            raise ValueError(f"max_pages must be from 1 to {_PAGES_PER_ATTEMPT - 1}")
+        self._pager()
+
+    @property
+    def address(self) -> str:
+        """The endpoint with the parameters that every request has."""
+        return self._pager().url({})
 
     def fetch(self, request: Request, done: DataFrame | None = None) -> DataFrame:
         scans = self.scans(request)
-        scans = scans if done is None else scans.join(done, SCAN_WINDOW, "left_anti")
+        if done is not None:
+            scans = join_null_safe(scans, done.select(*SCAN_WINDOW), SCAN_WINDOW, "left_anti")
         with self.responses(scans) as (responses, _):
             return self.landing.land(responses)
 
     def scans(self, request: Request) -> DataFrame:
         """The scans that a request comes to, as the landing's next run."""
-        if None in (request.start, request.end, request.modality):
-            raise ValueError("the live API needs a window and a modality")
-        start = compact_date(request.start)
-        days = (compact_date(request.end) - start).days + 1
-        if days > _SCANS_PER_RUN:
-            raise ValueError(f"a window may span at most {_SCANS_PER_RUN} days")
-        days_per_scan = 1 if self.split_by_day else days
-        run_id = (self.landing.last_run_id() or 0) + 1
-        first_day = F.date_add(F.lit(start.isoformat()).cast("date"), F.col("id").cast("int"))
-        return self.landing.spark.range(0, days, days_per_scan).select(
-            (F.col("id") + run_id * _SCANS_PER_RUN).alias("scan_id"),
-            F.lit(run_id).cast("bigint").alias("run_id"),
-            compact_text(first_day).alias("data_inicial"),
-            compact_text(F.date_add(first_day, days_per_scan - 1)).alias("data_final"),
-            F.lit(request.modality).alias("modalidade"),
+        scans = request.scans(*self.landing.next_ids(), self.split_by_day)
+        self._pager().require_unset(scans[0])
+        listed = pa.Table.from_pylist(scans, to_arrow_schema(_SCANS))
+        return self.landing.spark.createDataFrame(listed, _SCANS)
+
+    def scans_for_each(self, rows: DataFrame, column: str, parameter: str) -> DataFrame:
+        """The rows as the landing's next run: one scan each, which sends `column` as `parameter`.
+
+        These scans have neither a window nor a method, and there may be any number of them.
+        """
+        self._pager().require_unset({"parameters": {parameter: ""}})
+        run_id, first_scan_id = self.landing.next_ids()
+        scans = with_rank(rows, [column], "scan_id").withColumns(
+            {
+                "scan_id": F.col("scan_id") + first_scan_id - 1,
+                "run_id": F.lit(run_id),
+                "parameters": F.create_map(F.lit(parameter), F.col(column).cast("string")),
+            }
         )
+        return stack(no_rows(rows.sparkSession, _SCANS), scans)
 
     @contextmanager
     def responses(self, scans: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Make the scans. Gives every response with its `url`, and the scans that failed."""
+        described = [name for name in (*SCAN, "parameters") if name in scans.columns]
         with staging() as stage:
-            waves, failed = [], stage(scans.select(*SCAN))
+            waves, failed = [], stage(scans.select(*described))
             for attempt in range(1, self.retries + 2):
                 if attempt > 1:
                     sleep(self.retry_delay)
                 answered, judged = zip(*self._waves(failed, attempt, stage))
                 waves += answered
                 outcomes = scan_outcomes(walk_judged(reduce(DataFrame.union, judged)))
-                failed = stage(outcomes.where(F.col("outcome") == "failed").select(*SCAN))
+                failures = outcomes.where(F.col("outcome") == "failed")
+                failed = stage(failed.join(failures, "scan_id", "left_semi"))
                 if failed.isEmpty():
                     break
             yield reduce(DataFrame.union, waves), failed
 
+    def _pager(self) -> Pager:
+        patience = self.timeout, self.retries, self.retry_delay, self.max_pages
+        return Pager(self.base_url, self.endpoint, dict(self.parameters), *patience)
+
     def _waves(
         self, scans: DataFrame, attempt: int, stage: Stage
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
         """One attempt at each scan, wave after wave, until it meets a last or a bad page."""
-        address = self.base_url.rstrip("/") + self.endpoint
-        walk = partial(_walk, address, dict(self.parameters), self.timeout)
         last_page = F.col("first_page") if self.read_ahead else F.lit(self.max_pages)
         wanted = scans.withColumn("first_page", F.lit(1))
         while True:
             stretches = wanted.withColumns({"last_page": last_page, "attempt": F.lit(attempt)})
-            answered = stage(self.channel.exchange(stretches, walk))
+            answered = stage(self.channel.exchange(stretches, self._pager().walk))
             judged = stage(judge_pages(answered))
             yield answered, judged
             unfinished = _unfinished(judged)
@@ -173,45 +172,15 @@ class HttpTransport:
             announced = F.least("pages_left", F.lit(_READ_AHEAD if self.read_ahead else 1))
             end = F.least(F.col("reached") + F.greatest(announced, F.lit(1)), F.lit(self.max_pages))
             following = F.sequence(F.col("reached") + 1, end.cast("int"))
-            wanted = unfinished.select(*SCAN, F.explode(following).alias("first_page"))
+            wanted = scans.join(unfinished, "scan_id")
+            wanted = wanted.select(*scans.columns, F.explode(following).alias("first_page"))
 
 
 def _unfinished(judged: DataFrame) -> DataFrame:
     """The scans that have neither ended nor failed in a wave."""
-    scans = judged.groupBy(*SCAN).agg(
+    scans = judged.groupBy("scan_id").agg(
         F.bool_or(F.col("problem").isNotNull() | F.col("is_last")).alias("ended"),
         F.max("pagina").alias("reached"),
         F.max_by("pages_left", "pagina").alias("pages_left"),
     )
     return scans.where(~F.col("ended"))
-
-
-def _walk(
-    address: str, parameters: dict, timeout: float, stretch: dict, get: Get
-) -> Iterator[dict]:
-    """A request that gets no answer has neither status nor body."""
-    attempt_id = stretch["scan_id"] * _ATTEMPTS_PER_SCAN + stretch["attempt"]
-    for number in range(stretch["first_page"], stretch["last_page"] + 1):
-        page_id = (attempt_id * _PAGES_PER_ATTEMPT + number) % 2**63
-        page = stretch | {"pagina": number, "page_id": page_id}
-        query = parameters | {name: page[column] for column, name in PARAMETER_NAMES.items()}
-        page["url"] = f"{address}?{urlencode(sorted(query.items()), doseq=True)}"
-        try:
-            page["http_status"], page["body"] = get(page["url"], number, timeout)
-        except web.NO_ANSWER:
-            page["http_status"] = page["body"] = None
-        yield page | {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
-        if number < stretch["last_page"] and not _announces_more(page["http_status"], page["body"]):
-            return
-
-
-def _announces_more(status: int | None, body: str | None) -> bool:
-    """Whether to ask for the next page. What the scan came to is judged in `operators.pages`."""
-    try:
-        page = json.loads(body or "{}", parse_constant=int)
-    except (ValueError, RecursionError):
-        return False
-    if status is None or status >= 400 or not isinstance(page, dict):
-        return False
-    pages_left = page.get("paginasRestantes")
-    return isinstance(page.get("data"), list | None) and type(pages_left) is int and pages_left != 0

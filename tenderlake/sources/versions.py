@@ -5,6 +5,7 @@ file exists. Readers therefore never see half a result, a rerun supersedes the e
 instead of doubling it, and what a stopped job left behind is ignored. One job writes at a time.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterable
@@ -28,6 +29,11 @@ def run_tag(run: str | None) -> str:
     return run
 
 
+def digest(*arguments: object) -> str:
+    """A short part for a run's tag that changes with the arguments."""
+    return hashlib.sha256(repr(arguments).encode()).hexdigest()[:12]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that Catalyst knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -1,53 +1,91 @@
 """Keeping the notice table current from landed pages."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.arguments import require_count
 from tenderlake.fieldmap import FieldMap
 from tenderlake.plans.ingest import USUAL_FIELDS, load_pages
+from tenderlake.sources.files import Folder
 from tenderlake.sources.landing import PageLanding
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.versions import VersionedFolder
 from tenderlake.streaming.job import StreamJob, for_each_batch
 
+DELIVERIES_PER_BATCH = 4
+
 
 def ingest_stream(
-    pages: DataFrame, table: NoticeTable, output: str, field_map: FieldMap = USUAL_FIELDS
+    landing: PageLanding,
+    table: NoticeTable,
+    output: str,
+    field_map: FieldMap = USUAL_FIELDS,
+    deliveries_per_batch: int = DELIVERIES_PER_BATCH,
 ) -> StreamJob:
-    """Upsert each batch of pages into the table, and report its scans under `output`.
+    """Upsert the deliveries into the table as they land, and report their scans under `output`.
 
-    Runs must arrive whole and in order, as `PageLanding` delivers them. An upsert is idempotent,
-    so replaying the latest batch changes nothing. It also keeps keys unique, so the table is
-    checked once, here, and not for every batch.
+    A backlog is loaded in batches of whole deliveries, in the order of landing, so a stop loses at
+    most one batch's work. An upsert is idempotent, so replaying the latest batch changes nothing.
+    It also keeps keys unique, so the table is checked once, here, and not for every batch.
     """
+    require_count("deliveries_per_batch", deliveries_per_batch, at_least=1)
     reports = VersionedFolder(table.spark, output, "scans")
+    offsets = Folder(table.spark, f"{output}/delivery_offsets")
     table.widen(field_map.table_schema())
     table.require_unique_keys()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        load_pages(batch, table, reports, f"batch{batch_id}", field_map)
+    def handle(_: DataFrame, batch_id: int) -> None:
+        if numbers := _deliveries_of(batch_id, landing, offsets, deliveries_per_batch):
+            load_pages(landing.read(numbers), table, reports, f"batch{batch_id}", field_map)
+
+    return for_each_batch(landing.arrivals(deliveries_per_batch), handle, output, table.read)
+
+
+def _deliveries_of(batch_id: int, landing: PageLanding, offsets: Folder, most: int) -> list[int]:
+    """The next deliveries after those of the batch before. A replay gets the same ones again.
+
+    Spark announces deliveries in the order of their files' dates, which a copy can upset. So the
+    announcements only start a batch, and its offset, the last delivery in it, is noted here.
+    """
+
+    def noted(batch: int) -> list[int]:
+        return [int(name.partition("-")[2]) for name in offsets.names(f"{batch:08d}-*")]
 
-    return for_each_batch(pages, handle, output, table.read)
+    start = max(noted(batch_id - 1), default=0)
+    waiting = [number for number in landing.deliveries() if number > start]
+    if not noted(batch_id):
+        offsets.write_text(f"{batch_id:08d}-{max(waiting[:most], default=start):06d}")
+    (end,) = noted(batch_id)
+    return [number for number in waiting if number <= end]
 
 
 def replay_archive(
-    archive: DataFrame, landing: PageLanding, table: NoticeTable, output: str, deliveries: int
+    archive: DataFrame,
+    landing: PageLanding,
+    table: NoticeTable,
+    output: str,
+    deliveries: int,
+    deliveries_per_start: int = 2,
 ) -> DataFrame:
     """Feed archived pages through the stream in deliveries of similar size, and return the table.
 
-    The stream is started for each delivery and stopped after it. Runs that have landed already are
-    skipped, so a replay that was interrupted can simply be started again.
+    Each delivery is one batch. The stream is started whenever `deliveries_per_start` have landed,
+    and stopped after them. Runs that have landed already are skipped, so a replay that was
+    interrupted can simply be started again.
     """
     require_count("deliveries", deliveries, at_least=1)
-    job = ingest_stream(landing.stream(), table, output)
+    require_count("deliveries_per_start", deliveries_per_start, at_least=1)
+    job = ingest_stream(landing, table, output, deliveries_per_batch=1)
     shares = [(number + 1) / deliveries for number in range(deliveries)]
     landed = landing.last_run_id()
     last_runs = archive.agg(F.percentile_approx("run_id", shares)).first()[0] or ()
-    for last_run in sorted(set(last_runs)):
-        if landed is None or landed < last_run:
-            runs = archive.where(F.col("run_id") <= last_run)
-            landing.land(runs if landed is None else runs.where(F.col("run_id") > landed))
-            landed = last_run
+    for some in batched(sorted(set(last_runs)), deliveries_per_start):
+        for last_run in some:
+            if landed is None or landed < last_run:
+                runs = archive.where(F.col("run_id") <= last_run)
+                landing.land(runs if landed is None else runs.where(F.col("run_id") > landed))
+                landed = last_run
         job.catch_up()
     return job.result()

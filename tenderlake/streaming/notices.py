@@ -11,11 +11,13 @@ from tenderlake.functions.dates import plus_days, second_text
 from tenderlake.models.labeller import Labeller, require_labeller
 from tenderlake.operators.joins import stack
 from tenderlake.operators.keys import keyed
+from tenderlake.operators.lookup import look_up
 from tenderlake.operators.normalize import project
 from tenderlake.plans.alerts import ALERT_FIELDS
 from tenderlake.schema import DEADLINE, KEY, LABEL, TEXT, struct_of
 from tenderlake.sources.versions import BatchLog
-from tenderlake.streaming.job import StreamJob, for_each_batch, log_batches, once_per_key
+from tenderlake.sources.workspace import staged
+from tenderlake.streaming.job import StreamJob, for_each_batch, once_per_key
 
 _OUTCOMES = struct_of(
     numero_controle=StringType(),
@@ -34,21 +36,27 @@ def _on_first_sight(
 ) -> StreamJob:
     """Append `act(first records of keys never seen before, their stored notices)` per batch.
 
-    The state store holds the keys. One is new while the first and the last batch that it came in
-    are the same. Unlike streaming de-duplication, which keeps any one row of a batch, this keeps
-    the lowest `record_id`, and it combines a hot key before the shuffle.
+    The state store holds each key with its lowest `record_id`, and no text. A key is new while the
+    first and the last batch that it came in are the same. Unlike streaming de-duplication, which
+    keeps any one row of a batch, this keeps the lowest id, and it combines a hot key before the
+    shuffle. The records go past the state, and each batch picks those that the state names.
     """
     log = BatchLog(records.sparkSession, f"{output}/rows", schema)
-    record = F.struct("record_id", *(name for name in records.columns if name != "record_id"))
-    firsts = (
+    first_ids = (
         records.withColumn("batch", F.current_timestamp())
         .groupBy(KEY)
-        .agg(F.min(record).alias("record"), (F.min("batch") == F.max("batch")).alias("is_new"))
-        .where("is_new")
-        .select("record.*")
+        .agg(F.min("record_id").alias("first_id"), (F.min("batch") == F.max("batch")).alias("new"))
+        .where("new")
+        .select("first_id")
     )
-    handle = log_batches(log, lambda new, _: act(new, stored.join(new, KEY, "left_semi")))
-    return for_each_batch(firsts, handle, output, log.read)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as rows:
+            named = rows.select(F.col("first_id").alias("record_id")).dropna()
+            firsts = rows.drop("first_id").join(named, "record_id", "left_semi").distinct()
+            log.save(batch_id, act(firsts, look_up(stored, firsts)))
+
+    return for_each_batch(stack(records, first_ids), handle, output, log.read)
 
 
 def announce_new_notices(records: DataFrame, stored: DataFrame, output: str) -> StreamJob:

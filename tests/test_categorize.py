@@ -120,5 +120,5 @@ def test_the_backlog_is_listed_once_however_many_steps_it_takes(
         table, CountingModel(tmp_path).labeller, output, 1, "april", steps_per_commit=3
     )
     assert table.runs() == ["april.backlog3", "april.backlog4"]
-    assert len(reads) == 1 + len(table.runs())
+    assert len(reads) == 1
     assert labels(table) == [FOOD, None, HEALTH, FOOD, None, BUILDING]

@@ -60,7 +60,7 @@ def test_an_empty_run_changes_nothing_and_is_not_fetched_again(spark, table, out
     before = contents(table.read())
     transport = RecordedTransport(pages(spark, page(body())))
     first = ingest(transport, Request(), table, output, "monday")
-    again = ingest(None, Request(), table, output, "monday")
+    again = ingest(RecordedTransport(pages=None), Request(), table, output, "monday")
     assert rows_of(first.counts()) == rows_of(again.counts()) == [(1, 0, 0, 0, 0)]
     assert contents(table.read()) == before
 
@@ -183,6 +183,79 @@ def test_added_fields_widen_the_table_and_outlast_later_jobs(spark, table, outpu
         ingest(transport, Request(), reopened, output, field_map=clashing)
 
 
+def test_every_kind_of_load_keeps_the_fields_that_it_does_not_name(spark, table, output):
+    added = {
+        "unidade_orgao.rural": {"source": "unidadeOrgao.rural", "kind": "flag"},
+        "code": {"source": "code", "kind": "integer"},
+    }
+
+    def delivery(text, code):
+        office = {"rural": code == 5, "ufSigla": text}
+        return pages(spark, page(body(sent("A", text, code=code, unidadeOrgao=office))))
+
+    def held():
+        columns = ("unidade_orgao.uf_sigla", "unidade_orgao.rural", "code", "segmento_mei")
+        return rows_of(table.read().where("numero_controle = 'A'"), *columns)
+
+    wider = FieldMap.with_changes(added)
+    ingest(RecordedTransport(delivery("1", 5)), Request(), table, output, field_map=wider)
+    ingest(RecordedTransport(delivery("2", 6)), Request(), table, output)
+    assert held() == [("2", True, 5, FOOD)]
+    backfill(delivery("3", 7), table, output)
+    assert held() == [("3", True, 5, FOOD)]
+    merged = merge_records(raw(spark, record("A", "3", unidadeorgao={"ufsigla": "3"})), table)
+    assert rows_of(merged, "merge_action") == [("unchanged",), ("untouched",)]
+    assert held() == [("3", True, 5, FOOD)]
+    ingest(RecordedTransport(delivery("4", None)), Request(), table, output, field_map=wider)
+    assert held() == [("4", False, None, FOOD)]
+
+
+def test_a_path_that_is_sent_as_null_counts_as_seen(spark, table, output, caplog):
+    lists = {name: {"source": f"funds[].{name}", "kind": "integer"} for name in ("code", "share")}
+    nulls = sent("B", valorTotalHomologado=None, amparoLegal={"nome": None}, funds=[{"code": None}])
+    responses = pages(
+        spark,
+        page(body(7, sent("A", "a", unidadeOrgao={"descricao": None}), left=1)),
+        page(body(nulls, sent("C", srp=None)), 2),
+        page(body(sent("F", processo=None, numeroCompra="1"), left=1), scan_id=2),
+    )
+    field_map = FieldMap.with_changes(lists)
+    report = ingest(RecordedTransport(responses), Request(), table, output, field_map=field_map)
+    seen = {"numeroControle", "objetoCompra", "valorTotalHomologado", "srp"}
+    seen |= {"amparoLegal.nome", "funds[].code"}
+    unseen = sorted({field.json_path for field in field_map.fields} - seen)
+    assert report.gaps.first().unseen_paths == unseen
+    assert f"no record had {', '.join(unseen)};" in caplog.text
+
+
+def test_a_rerun_with_another_map_or_address_loads_anew(spark, table, output):
+    renamed = pages(spark, page(body(*({"chave": f"K{n}"} for n in range(10)))))
+    mended = FieldMap.with_changes({"numero_controle": "chave"})
+    commits = []
+    for address, field_map in [("a", FieldMap()), ("a", mended), ("a", mended), ("b", mended)]:
+        ingest(RecordedTransport(renamed, address), Request(), table, output, "monday", field_map)
+        commits.append((len(table.runs()), table.read().where("numero_controle LIKE 'K%'").count()))
+    assert commits == [(1, 0), (2, 10), (2, 10), (3, 10)]
+
+
+def test_the_warnings_of_a_load_cost_no_job_of_their_own(spark, table, output, caplog, monkeypatch):
+    context, commit = spark.sparkContext, table.commits.commit
+
+    def commit_and_count_on(name):
+        commit(name)
+        context.setLocalProperty("spark.jobGroup.id", output)
+
+    monkeypatch.setattr(table.commits, "commit", commit_and_count_on)
+    responses = pages(spark, page(body(sent(None), sent(" "))), page("{", scan_id=2))
+    try:
+        report = ingest(RecordedTransport(responses), Request(), table, output)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert "1 scans failed" in caplog.text and "2 records had no key" in caplog.text
+    assert (report.failed_scans.count(), report.gaps.first().keyless_records) == (1, 2)
+    assert context.statusTracker().getJobIdsForGroup(output) == []
+
+
 @pytest.mark.parametrize(
     "changes",
     [

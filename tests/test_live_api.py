@@ -37,11 +37,13 @@ def made_up_api(log: Path):
     return LiveChannel(send=send)
 
 
-def test_scans_are_paged_retried_and_landed_once(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("read_ahead", [True, False])
+def test_scans_are_paged_retried_and_landed_once(spark, tmp_path, monkeypatch, read_ahead):
     pauses, log = [], tmp_path / "requests"
     monkeypatch.setattr(transports, "sleep", pauses.append)
     landing = PageLanding(spark, str(tmp_path / "landing"))
-    transport = HttpTransport("https://api.example/base/", landing, channel=made_up_api(log))
+    options = {"read_ahead": read_ahead, "channel": made_up_api(log)}
+    transport = HttpTransport("https://api.example/base/", landing, **options)
 
     report = ingest(transport, Request("20260401", "20260404", 6))
 
@@ -112,8 +114,49 @@ def test_the_address_and_the_request_are_checked_first(spark, output):
     landing = PageLanding(spark, output)
     with pytest.raises(ValueError, match="not an HTTP address"):
         HttpTransport("file:///etc", landing)
-    with pytest.raises(ValueError, match="window and a modality"):
-        HttpTransport("https://api.example", landing).fetch(Request())
+    own_window = HttpTransport("https://api.example", landing, parameters={"dataFinal": "20260409"})
+    with pytest.raises(ValueError, match="itself sets"):
+        own_window.fetch(Request("20260401", "20260402"))
+
+
+def logging_api(log: Path, answer):
+    def send(url, timeout):
+        with log.open("a") as file:
+            file.write(f"{url}\n")
+        return answer(int(dict(parse_qsl(urlsplit(url).query))["pagina"]))
+
+    return LiveChannel(send=send)
+
+
+@pytest.mark.parametrize("options, requests", [({}, 6), ({"read_ahead": True, "retries": 0}, 50)])
+def test_only_reading_ahead_requests_pages_after_a_bad_one(spark, tmp_path, options, requests):
+    log, landing = tmp_path / "requests", PageLanding(spark, str(tmp_path / "landing"))
+    api = logging_api(log, lambda n: (502 if n == 2 else 200, f'{{"paginasRestantes": {50 - n}}}'))
+    transport = HttpTransport("https://api.example", landing, retry_delay=0, channel=api, **options)
+    assert transport.fetch(Request()).count() == len(log.read_text().splitlines()) == requests
+
+
+def test_an_endpoint_without_a_window_gets_none_and_each_endpoint_is_its_own_run(
+    spark, tmp_path, output
+):
+    log, landing = tmp_path / "requests", PageLanding(spark, str(tmp_path / "landing"))
+    api = logging_api(log, lambda _: (204, ""))
+    for endpoint, uf in [("/one", "SP"), ("/one", "SP"), ("/two", "SP"), ("/two", "RJ")]:
+        transport = HttpTransport("https://a.example", landing, endpoint, {"uf": uf}, channel=api)
+        requests = extract(transport, transport.scans(Request()), output, "monday").requests
+        assert rows_of(requests, "url") == [(f"https://a.example{endpoint}?pagina=1&uf={uf}",)]
+    assert len(log.read_text().splitlines()) == 3
+
+
+def test_a_request_has_one_scan_per_day_and_method(spark, output):
+    transport = HttpTransport("https://api.example", PageLanding(spark, output))
+    assert rows_of(transport.scans(Request("20260228", "20260301", (6, 1, 6)))) == [
+        (1, 1, "20260228", "20260228", 6),
+        (2, 1, "20260228", "20260228", 1),
+        (3, 1, "20260301", "20260301", 6),
+        (4, 1, "20260301", "20260301", 1),
+    ]
+    assert rows_of(transport.scans(Request(end="20260301"))) == [(1, 1, None, "20260301", None)]
 
 
 def test_send_returns_error_statuses_instead_of_raising(monkeypatch):

@@ -82,7 +82,7 @@ def shuffled_columns(plan):
     return [set(re.findall(r"(\w+)#", each)) for each in inputs]
 
 
-def test_a_table_is_read_by_plain_scans_after_any_commits(
+def test_a_table_is_read_by_one_plain_scan_after_any_commits(
     spark, output, explained, without_broadcasts
 ):
     table = NoticeTable(spark, output)
@@ -90,12 +90,15 @@ def test_a_table_is_read_by_plain_scans_after_any_commits(
         table.upsert(stored(spark, notice(key, data_publicacao=f"2026-{month}-06")))
     plan = explained(find_alerts(table.read(), NOW).closing)
     assert not re.search("Exchange|Join", plan)
-    assert plan.count("GreaterThanOrEqual(data_encerramento_proposta") == 2
+    assert plan.count("GreaterThanOrEqual(data_encerramento_proposta") == 1
 
 
-def test_days_and_nested_fields_reach_the_files_of_a_committed_table(plan_of):
-    plan = plan_of("store_scan")
-    assert re.search(r"PartitionFilters: \[month#\d+ IN \(2026-0[34],2026-0[34]\)", plan)
+def test_days_and_nested_fields_reach_the_files_of_a_committed_table(
+    spark, sample_tables, explained
+):
+    scanned = QUERIES["store_scan"](spark, sample_tables)
+    plan = explained(scanned)
+    assert set(re.findall("month=(.*?)/", str(scanned.inputFiles()))) == {"2026-03", "2026-04"}
     assert re.search(r"PushedFilters: .*StringStartsWith\(data_publicacao,2026-04-06\)", plan)
     (read,) = read_schemas(plan)
     assert "unidade_orgao:struct<uf_sigla:string>" in read and "orgao_entidade" not in read

@@ -52,13 +52,13 @@ def dated(key, month, text=None):
     return notice(key, text, data_publicacao=month and f"2026-{month}-01")
 
 
-def test_an_update_writes_only_the_months_that_hold_its_keys(spark, output):
+def test_an_update_writes_only_the_files_that_hold_its_keys(spark, output):
     seed = stored(spark, dated("A", "01"), dated("B", "01"), dated("C", "02"), dated(None, None))
     table, written = NoticeTable(spark, output, seed), []
     for change in [dated("D", "03"), dated("A", "04", "moved"), dated(None, "02", "dated")]:
         table.upsert(stored(spark, change))
         written.append([key for (key,) in rows_of(table.commits.read(), "numero_controle")])
-    assert written == [[None, "A", "B", "C", "D"], ["A", "B"], [None, "C"]]
+    assert written == [[None, "A", "B", "C", "D"], ["A", "B"], [None]]
     assert rows_of(NoticeTable(spark, output).read(), "numero_controle", "objeto_compra") == [
         (None, "dated"),
         ("A", "moved"),
@@ -67,8 +67,8 @@ def test_an_update_writes_only_the_months_that_hold_its_keys(spark, output):
         ("D", None),
     ]
     first = table.commits.versions()[0].path
-    months = ("2026-01", "2026-02", "unknown")
-    assert table.superseded_paths() == [f"{first}/month={month}" for month in months]
+    folders = [str(Path(file).parent) for file in table.superseded_paths()]
+    assert folders == [f"{first}/month={month}" for month in ("2026-01", "unknown")]
 
 
 def test_audit_values_outlast_twenty_commits(spark, output):

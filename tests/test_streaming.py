@@ -8,11 +8,14 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from tenderlake.arguments import Request
 from tenderlake.operators.normalize import normalize
+from tenderlake.plans.ingest import ingest
 from tenderlake.queries import setup, streams
 from tenderlake.sources.dataset import SCHEMAS, Dataset
 from tenderlake.sources.landing import PageLanding
 from tenderlake.sources.tables import NoticeTable
+from tenderlake.sources.transports import RecordedTransport
 from tenderlake.sources.versions import VersionedFolder
 from tenderlake.streaming import health, notices, totals
 from tenderlake.streaming.ingest import ingest_stream, replay_archive
@@ -174,7 +177,7 @@ def test_ingest_reads_only_what_is_new_and_survives_a_replay(spark, tmp_path, ou
         page(body(sent("C", "2")), scan_id=3, run_id=2, http_status=500),
     )
     landing.land(archive.where("run_id = 1"))
-    ingest_stream(landing.stream(), table, output).catch_up()
+    ingest_stream(landing, table, output).catch_up()
     forget_last_commit(output)
 
     final = replay_archive(archive, landing, table, output, deliveries=3)
@@ -192,6 +195,42 @@ def backdate(folder: Path, pattern: str) -> None:
         os.utime(file, (month_ago, month_ago))
 
 
+def test_a_backlog_is_loaded_in_batches_of_whole_runs_within_one_start(spark, tmp_path, output):
+    landing = PageLanding(spark, str(tmp_path / "landing"))
+    streamed, at_once = (NoticeTable(spark, str(tmp_path / name)) for name in ("stream", "batch"))
+
+    def land(run):
+        ids = {"run_id": run, "scan_id": run}
+        first = page(body(sent("A", str(run)), left=1), page_id=2 * run, **ids)
+        second = page(body(sent(f"K{run % 3}", str(run))), 2, page_id=2 * run + 1, **ids)
+        landing.land(pages(spark, first, second).repartitionByRange(2, "pagina"))
+
+    for run in range(1, 11):
+        land(run)
+    backdate(tmp_path, "landing/00000[79]/*")
+    ingest_stream(landing, streamed, output, deliveries_per_batch=4).catch_up()
+    ingest(RecordedTransport(landing.read()), Request(), at_once, f"{output}-batch")
+    assert rows_of(streamed.read()) == rows_of(at_once.read())
+    assert [text for _, text, _ in contents(streamed.read())] == ["10", "9", "10", "8"]
+
+    forget_last_commit(output)
+    land(11)
+    ingest_stream(landing, streamed, output, deliveries_per_batch=4).catch_up()
+    reports = VersionedFolder(spark, output, "scans").versions()
+    assert [rows_of(spark.read.parquet(each.path), "run_id", "records") for each in reports] == [
+        [(run, 2) for run in runs] for runs in ([1, 2, 3, 4], [5, 6, 7, 8], [9, 10], [9, 10], [11])
+    ]
+
+
+def test_the_state_of_first_sightings_holds_no_text(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path / "feed")
+    feed.add_records({1: record("A", "a long description")})
+    announced = notices.announce_new_notices(feed.records, stored(spark), output).catch_up()
+    state = spark.read.format("statestore").load(f"{output}/checkpoint").collect()
+    assert "description" in str(announced.collect())
+    assert len(state) == 1 and "description" not in str(state)
+
+
 def test_files_with_old_dates_are_read_after_a_restart(spark, tmp_path, output):
     feed, landing = Feed(spark, tmp_path / "feed"), PageLanding(spark, str(tmp_path / "landing"))
     table = NoticeTable(spark, str(tmp_path / "notices"))
@@ -201,7 +240,7 @@ def test_files_with_old_dates_are_read_after_a_restart(spark, tmp_path, output):
         backdate(tmp_path, "feed/raw_notices.parquet/1.parquet")
         backdate(tmp_path, "landing/000002/*")
         announced = notices.announce_new_notices(feed.records, stored(spark), output).catch_up()
-        loaded = ingest_stream(landing.stream(), table, f"{output}-ingest").catch_up()
+        loaded = ingest_stream(landing, table, f"{output}-ingest").catch_up()
     for result in (announced, loaded):
         assert rows_of(result, "numero_controle") == [("A",), ("B",)]
 
