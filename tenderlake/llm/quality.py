@@ -7,6 +7,7 @@ probability. It needs no vocabulary, so it works alike for any language and for
 
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm import arrays, corpus
 from tenderlake.llm.arrays import Batches
+from tenderlake.sources.workspace import staged
 
 CHUNK_BYTES = 96
 STRIDE_BYTES = 84
 EMBEDDING, FILTER_BYTES, FILTERS, HIDDEN = 8, 4, 32, 32
 
 TRAINING_DOCS_PER_LABEL = 2000
-TRAINING_CHUNKS_PER_DOC = 32
 
 # UTF-8 never holds this byte, so it can fill up a short text.
 _FILL = 0xFF
@@ -81,19 +82,21 @@ class QualityModel:
     ) -> "QualityModel":
         """Learn from `labels` (`doc_id`, `label`), in which 1 is good and 0 is bad.
 
-        Training sees at most `docs_per_label` documents of each label, and of each at most
-        `TRAINING_CHUNKS_PER_DOC` chunks spread over its whole text: 12 MB by default. Both labels
-        weigh the same. Unless both occur, the model stays untrained.
+        Training sees at most `docs_per_label` documents of each label. Every step takes a few of
+        them, and of each a few chunks drawn from its whole text. Tasks make the draws, and only
+        those are collected: 18 kB a step. Both labels weigh the same. Unless both occur, the model
+        stays untrained.
         """
-        sample = corpus.labelled_sample(docs, labels, docs_per_label)
-        sample = sample.mapInArrow(_training_chunks, "label int, chunks binary").toArrow()
-        sample = sample.sort_by([("label", "ascending"), ("chunks", "ascending")])
         random = np.random.default_rng(seed)
-        model, targets = cls.untrained(random), sample["label"].to_numpy()
-        if len(set(targets)) == 2:
-            data, offsets = arrays.text_bytes(sample["chunks"].combine_chunks())
-            chunks = data.reshape(-1, CHUNK_BYTES)
-            model._train(_minibatches(chunks, offsets // CHUNK_BYTES, targets, random), steps)
+        model = cls.untrained(random)
+        with staged(corpus.labelled_sample(docs, labels, docs_per_label)) as sample:
+            sizes = dict(sample.groupBy("label").count().collect())
+            if len(sizes) < 2:
+                return model
+            visits = {label: steps * _DOCS_PER_STEP // (2 * sizes[label]) + 1 for label in sizes}
+            seeded = sample.withColumn("seed", F.xxhash64("text", F.lit(seed)))
+            draws = seeded.mapInArrow(partial(_draw_chunks, visits), "label int, chunks binary")
+            model._train(_minibatches(draws.toArrow().sort_by("chunks"), random), steps)
         return model
 
     def weights(self) -> list[np.ndarray]:
@@ -177,22 +180,28 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", model.score().alias("score"))
 
 
-def _training_chunks(batches: Batches) -> Batches:
+def _draw_chunks(visits: dict[int, int], batches: Batches) -> Batches:
+    """For each document, the chunks of all the `visits` that training pays to one of its label."""
     for batch in arrays.slices(batches):
         chunk_at, starts, counts = _chunk_starts(batch["text"])
-        taken = np.minimum(counts, TRAINING_CHUNKS_PER_DOC)
-        owner, steps = arrays.owners(taken), arrays.ranges(np.zeros_like(taken), taken)
-        spread = arrays.offsets_of(counts)[owner] + steps * counts[owner] // taken[owner]
-        chunks = arrays.strings(chunk_at[starts[spread]], arrays.offsets_of(taken) * CHUNK_BYTES)
-        yield pa.record_batch({"label": batch["label"], "chunks": chunks.view(pa.binary())})
+        own_starts, drawn = np.split(starts, counts.cumsum()[:-1]), []
+        for own, row in zip(own_starts, batch.drop_columns("text").to_pylist()):
+            random = np.random.default_rng(row["seed"] % 2**64)
+            chosen = random.choice(own, visits[row["label"]] * _CHUNKS_PER_STEP)
+            drawn.append(chunk_at[chosen].tobytes())
+        yield pa.record_batch({"label": batch["label"], "chunks": drawn})
 
 
 def _minibatches(
-    chunks: np.ndarray, offsets: np.ndarray, targets: np.ndarray, random: np.random.Generator
+    draws: pa.Table, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    by_label = [np.flatnonzero(targets == label) for label in (0, 1)]
-    while True:
-        docs = np.concatenate([random.choice(group, _DOCS_PER_STEP // 2) for group in by_label])
-        owner = np.repeat(docs, _CHUNKS_PER_STEP)
-        drawn = random.integers(offsets[owner], offsets[owner + 1])
-        yield chunks[drawn], targets[docs].astype(np.float32)
+    """All visits in a random order, half of each step from either label."""
+    half, visits = _DOCS_PER_STEP // 2, []
+    for label in (0, 1):
+        chunks = draws["chunks"].filter(draws["label"].to_numpy() == label).combine_chunks()
+        data, _ = arrays.text_bytes(chunks)
+        visits.append(random.permutation(data.reshape(-1, _CHUNKS_PER_STEP, CHUNK_BYTES)))
+    targets = np.repeat(np.float32([0, 1]), half)
+    for first in range(0, min(map(len, visits)) - half + 1, half):
+        step = np.concatenate([of_label[first : first + half] for of_label in visits])
+        yield step.reshape(-1, CHUNK_BYTES), targets

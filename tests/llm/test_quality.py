@@ -65,3 +65,19 @@ def test_one_label_alone_teaches_nothing(spark):
     docs = documents(spark, [(1, "text")])
     model = QualityModel.fit(docs, docs.selectExpr("doc_id", "1 AS label"))
     assert score_quality(docs, model).first().score == 0.5
+
+
+def test_training_can_draw_every_chunk_of_a_long_text(spark, monkeypatch):
+    texts, seen = [prose(Random(label), 1200) for label in (0, 1)], set()
+
+    def record(model, minibatches, steps):
+        seen.update(chunk.tobytes() for chunks, _ in minibatches for chunk in chunks)
+
+    monkeypatch.setattr(QualityModel, "_train", record)
+    docs = documents(spark, list(enumerate(texts)))
+    QualityModel.fit(docs, docs.selectExpr("doc_id", "doc_id AS label"), steps=30)
+    assert len(seen) > 200 and seen == {
+        text[min(start, len(text) - CHUNK_BYTES) :][:CHUNK_BYTES].encode()
+        for text in texts
+        for start in range(0, len(text), STRIDE_BYTES)
+    }
