@@ -14,7 +14,7 @@ from tenderlake.llm.subsequences import SPAN_BYTES
 _RUN_CHARACTERS = SPAN_BYTES + 2
 
 
-def _resembles(words: pa.Array, fragments: pa.Array) -> np.ndarray:
+def resembles(words: pa.Array, fragments: pa.Array) -> np.ndarray:
     """Whether each word is one of the fragments, with at most one character inserted."""
     found = pc.is_in(words, fragments).to_numpy(zero_copy_only=False, writable=True)
     sizes = pc.utf8_length(words).to_numpy()
@@ -46,7 +46,7 @@ class SplitWords:
         openings, endings = (
             pa.array(sorted({cut[side] for cut in cuts}), pa.string()) for side in range(2)
         )
-        is_fragment = _resembles(ordinary, pa.concat_arrays([openings, endings]))
+        is_fragment = resembles(ordinary, pa.concat_arrays([openings, endings]))
         return cls(openings, endings, ordinary.filter(is_fragment))
 
     def rejoin(
@@ -64,7 +64,7 @@ class SplitWords:
         higher than each piece. Its other pieces then get -1. Either end may hold one inserted
         character. A run whose two ends are both ordinary words is left as it was written.
         """
-        opens, closes = (_resembles(words, ends)[numbers] for ends in (self.openings, self.endings))
+        opens, closes = (resembles(words, ends)[numbers] for ends in (self.openings, self.endings))
         ordinary = pc.is_in(words, self.ordinary).to_numpy(zero_copy_only=False)[numbers]
         places = arrays.offsets_of(pc.utf8_length(words).to_numpy()[numbers])
         starts, margins = np.flatnonzero(opens), margins.copy()

@@ -21,25 +21,37 @@ _START, _END = 0xFE, 0xFF
 _CELLS_AT_ONCE = 1 << 17
 
 
-def _spans(words: pa.Array, overlapping: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of equally long spans: the words they belong to, and their marked bytes as columns.
+def cut_spans(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cover each word with spans of whole characters and at most `SPAN_BYTES`, overlapping by half.
 
-    A word of over `SPAN_BYTES` is covered with overlapping spans, or stands for its first span.
+    Returns the spans, word after word, and how many each word has. A short word is its own span.
     """
     data, offsets = arrays.text_bytes(words)
     sizes, stride = np.diff(offsets), SPAN_BYTES // 2
     excess = np.maximum(sizes - SPAN_BYTES, 0)
-    counts = -(-excess // stride) * overlapping + 1
+    counts = -(-excess // stride) + 1
     owner, steps = arrays.owners(counts), arrays.ranges(np.zeros_like(counts), counts)
     starts = offsets[owner] + np.minimum(steps * stride, excess[owner])
-    lengths = (sizes - excess)[owner]
+    ends = starts + (sizes - excess)[owner]
+    inside_character = np.append(data >> 6 == 2, False)
+    for _ in range(3):
+        starts += inside_character[starts]
+        ends -= inside_character[ends]
+    covered = data[arrays.ranges(starts, ends - starts)]
+    return arrays.strings(covered, arrays.offsets_of(ends - starts)), counts
+
+
+def _by_length(spans: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of equally long spans: their numbers, and their marked bytes as columns."""
+    data, offsets = arrays.text_bytes(spans)
+    lengths = np.diff(offsets)
     for length in np.unique(lengths).tolist():
         alike = np.flatnonzero(lengths == length)
         for some in np.array_split(alike, len(alike) * (length + 2) ** 2 // _CELLS_AT_ONCE + 1):
             spelled = np.empty((length + 2, len(some)), dtype=np.uint8)
             spelled[0], spelled[-1] = _START, _END
-            spelled[1:-1] = data[starts[some] + np.arange(length)[:, None]]
-            yield owner[some], spelled
+            spelled[1:-1] = data[offsets[some] + np.arange(length)[:, None]]
+            yield some, spelled
 
 
 def _gap_weights(length: int) -> np.ndarray:
@@ -82,15 +94,19 @@ class KernelSum:
 
     def __call__(self, words: pa.Array) -> np.ndarray:
         """The sum for each word, or for the best span of a long one."""
-        sums = np.full(len(words), -np.inf, dtype=np.float32)
-        for owner, spelled in _spans(words, overlapping=True):
+        spans, counts = cut_spans(words)
+        sums = np.empty(len(spans), dtype=np.float32)
+        for some, spelled in _by_length(spans):
             numbers, weights = _subsequences(spelled, self.alphabet)
-            np.maximum.at(sums, owner, weights @ self.weights.take(numbers) / _norms(spelled))
-        return sums
+            sums[some] = weights @ self.weights.take(numbers) / _norms(spelled)
+        return np.maximum.reduceat(sums, arrays.offsets_of(counts)[:-1])
 
 
 class Nystrom:
-    """Features whose inner products are the normalised kernel, projected on some landmark words."""
+    """Features whose inner products are the normalised kernel, projected on some landmark words.
+
+    Words are taken whole, at a cost that is cubic in their length, so `cut_spans` comes first.
+    """
 
     def __init__(self, landmarks: pa.Array) -> None:
         used = np.union1d(arrays.text_bytes(landmarks)[0], [_START, _END])
@@ -98,7 +114,7 @@ class Nystrom:
         self._alphabet[used] = np.arange(1, len(used) + 1)
         spans = [
             (owner, _norms(spelled), *_subsequences(spelled, self._alphabet))
-            for owner, spelled in _spans(landmarks, overlapping=False)
+            for owner, spelled in _by_length(landmarks)
         ]
         # One row for each subsequence of a landmark, and row 0 for all others.
         known = np.unique(np.concatenate([numbers.ravel() for _, _, numbers, _ in spans]))
@@ -113,7 +129,7 @@ class Nystrom:
     def kernel(self, words: pa.Array) -> np.ndarray:
         """The normalised kernel of each word with each landmark."""
         kernel = np.zeros((len(words), self._table.shape[1]), dtype=np.float32)
-        for owner, spelled in _spans(words, overlapping=False):
+        for owner, spelled in _by_length(words):
             numbers, weights = _subsequences(spelled, self._alphabet)
             for word, rows, norm in zip(owner, self._rows[numbers].T, _norms(spelled)):
                 kernel[word] = weights @ self._table[rows] / norm

@@ -4,11 +4,15 @@ It learns from labelled sentences. A sentence is a bag of words whose margin is
 word, so every word of a clean sentence must be clean and one word of a toxic sentence toxic; see
 Andrews et al., "Support Vector Machines for Multiple-Instance Learning" (2002). A document is
 judged by its three worst words, so a long text cannot dilute them. A word that was cut into
-pieces by white space is judged whole. No word list is built in.
+pieces by white space is judged whole, and text without spaces in overlapping spans. A second
+machine learns, in the same way, the phrases that are rude though none of their words is. No word
+list is built in.
 """
 
+import logging
 import string
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.llm import arrays, corpus
+from tenderlake.llm import arrays, corpus, phrases
 from tenderlake.llm.arrays import Batches, Words
+from tenderlake.llm.phrases import PHRASE_HANDICAP, PHRASE_WORDS, PhraseEnds
 from tenderlake.llm.split_words import SplitWords
-from tenderlake.llm.subsequences import KernelSum, Nystrom
+from tenderlake.llm.subsequences import KernelSum, Nystrom, cut_spans
 from tenderlake.sources.workspace import materialize, staged, staging
 
+log = logging.getLogger(__name__)
+
 TRAINING_DOCS_PER_LABEL = 2000
 TOXIC_SENTENCES, CLEAN_SENTENCES = 10_000, 100_000
 SENTENCE_CHARACTERS = 300
@@ -31,7 +38,7 @@ _WITNESS_PASSES, _MINING_PASSES = 3, 2
 _NEGATIVES_PER_PASS = 800
 _COST = 10.0
 _CURVE_PENALTY = 0.25
-_STEM_CHARACTERS = 4
+_STEM_CHARACTERS, _INNER_STEM_BYTES = 4, 6
 _WORST_WORDS = 3
 _IS_PUNCTUATION = bytes(chr(code) in string.punctuation for code in range(256))
 
@@ -59,17 +66,19 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained machine. Without a `decision` nothing could be learned, and nothing is toxic.
+    """A trained machine. Without a `decision` no word could be learned, and none is toxic.
 
     `curve` turns a text's three highest margins and a constant 1 into the logit of its score. Until
     it is calibrated, the highest margin alone decides. `splits` says which neighbouring words the
-    machine also sees as one.
+    machine also sees as one. `phrase_machine` judges the runs of words between `phrase_ends`.
     """
 
     decision: KernelSum | None = None
     bias: float = -1.0
     curve: tuple[float, ...] = (5.0, 0.0, 0.0, 0.0)
     splits: SplitWords | None = None
+    phrase_machine: "ToxicityModel | None" = None
+    phrase_ends: PhraseEnds | None = None
 
     @classmethod
     def fit_documents(
@@ -99,17 +108,23 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from distinct sentences (`text`, `label`), at most so many of each kind.
 
-        1 is toxic and 0 is clean. Other labels are ignored, and so is a row too long to be a
-        sentence, over twice `SENTENCE_CHARACTERS`: `fit_documents` takes whole documents.
+        1 is toxic and 0 is clean. Other labels are ignored. A row of over twice
+        `SENTENCE_CHARACTERS` is split like a document. If nothing can be learned, as when a label
+        is missing, a warning is logged and the model passes every text.
         """
         sentences = sentences.select(corpus.text().alias("text"), F.col("label").cast("int"))
-        sentences = sentences.where(F.length("text") <= 2 * SENTENCE_CHARACTERS).distinct()
+        is_long = F.length("text") > 2 * SENTENCE_CHARACTERS
+        if not sentences.where(is_long).isEmpty():
+            sentences = sentences.where(~is_long).union(label_sentences(sentences, is_long))
         sample = corpus.sample_per_label(
-            sentences, "text", {0: clean_sentences, 1: toxic_sentences}
+            sentences.distinct(), "text", {0: clean_sentences, 1: toxic_sentences}
         )
         sample = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
         is_toxic = sample["label"].to_numpy() == 1
-        return _train(sample["text"].combine_chunks(), is_toxic, landmarks, seed)
+        model = _train(sample["text"].combine_chunks(), is_toxic, landmarks, seed)
+        if not (model.decision or model.phrase_machine):
+            log.warning("the labels taught the toxicity model nothing, so it passes every text")
+        return model
 
     def calibrated(self, sample: DataFrame) -> "ToxicityModel":
         """Fit the curve to a bounded sample of documents (`text`, `label`), by logistic regression.
@@ -127,7 +142,7 @@ class ToxicityModel:
         rows = sorted(
             sample.dropna().mapInArrow(measure, "inputs array<double>, label int").collect()
         )
-        if self.decision is None or not rows:
+        if not (self.decision or self.phrase_machine) or not rows:
             return self
         return replace(self, curve=_fit_curve(*map(np.array, zip(*rows)), np.array(self.curve)))
 
@@ -145,6 +160,11 @@ class ToxicityModel:
         margins = self.margins(words)[numbers]
         if self.splits:
             margins = self.splits.rejoin(words, numbers, offsets, margins, self.margins)
+        if self.phrase_machine:
+            starts, runs = self.phrase_ends.find(words, numbers, offsets)
+            runs = runs.dictionary_encode()
+            judged = self.phrase_machine.margins(runs.dictionary)[runs.indices.to_numpy()]
+            np.maximum.at(margins, starts, judged)
         margins = margins.clip(-1, 1)
         sizes, inputs = np.diff(offsets), np.tile([-1.0] * _WORST_WORDS + [1.0], (len(texts), 1))
         starts = offsets[:-1][sizes > 0]
@@ -178,51 +198,122 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.score() < threshold)
 
 
-def label_sentences(sample: DataFrame) -> DataFrame:
-    """Labelled sentences from labelled documents, both as `text` and `label`.
+def label_sentences(sample: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """Labelled sentences from those labelled documents that are `wanted`, as `text` and `label`.
 
-    All sentences of a clean document are clean. A word or a stem is suspect as far as toxic
-    documents have it and clean ones do not. The sentences of a toxic document that are over a third
-    as suspect as its worst are toxic, and the others are left out.
+    All sentences of a clean document are clean. A word, a stem or a phrase is suspect as far as
+    toxic documents have it and clean ones do not. The sentences of a toxic document that are over a
+    third as suspect as its worst are toxic, and the others are left out.
     """
     pieces = F.lit(rf"(?s)\S.{{0,{SENTENCE_CHARACTERS}}}\S{{0,40}}")
     sentences = F.transform(
         F.split("text", r"[.!?]\s+|\n"), lambda sentence: F.regexp_extract_all(sentence, pieces, 0)
     )
-    words = F.split(F.regexp_replace(F.lower("text"), r"\p{Punct}", ""), r"\s+")
-    stems = F.transform(words, lambda word: F.concat(word.substr(1, _STEM_CHARACTERS), F.lit("-")))
     with staging() as stage:
         cut = F.explode(F.array_distinct(F.flatten(sentences))).alias("text")
-        rows = stage(sample.select(F.xxhash64("text").alias("doc"), "label", cut))
-        cues = rows.select("*", F.explode(F.array_union(words, stems)).alias("cue"))
-        in_docs = cues.select("cue", "doc", "label").distinct().groupBy("cue")
+        doc = F.xxhash64("text").alias("doc")
+        rows = stage(sample.select(doc, "label", F.lit(wanted).alias("wanted"), cut))
+        cues = _with_cues(rows)
+        in_docs = cues.select("cue", "handicap", "doc", "label").distinct()
         odds = F.count_if(F.col("label") == 1) / (F.count_if(F.col("label") == 0) + 1)
-        suspects = stage(in_docs.agg(odds.alias("odds")).where(F.col("odds") >= 2))
-        rated = cues.where(F.col("label") == 1).join(suspects, "cue")
+        suspects = in_docs.groupBy("cue").agg((odds / F.max("handicap")).alias("odds"))
+        suspects = stage(suspects.where(F.col("odds") >= 2))
+        rated = cues.where(F.col("wanted") & (F.col("label") == 1)).join(suspects, "cue")
         rated = rated.groupBy("doc", "text", "label").agg(F.max("odds").alias("odds"))
         worst = F.max("odds").over(Window.partitionBy("doc"))
         toxic = rated.withColumn("worst", worst).where(3 * F.col("odds") > F.col("worst"))
-        clean = rows.where(F.col("label") == 0)
+        clean = rows.where(F.col("wanted") & (F.col("label") == 0))
         return materialize(toxic.select("text", "label").union(clean.select("text", "label")))
 
 
-def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> ToxicityModel:
-    """Alternate between fitting, picking each toxic sentence's witness and mining clean words.
+def _with_cues(sentences: DataFrame) -> DataFrame:
+    """One row per word, stem and phrase of each sentence: a hash as `cue`, and its `handicap`."""
+    words = F.split(F.regexp_replace(F.lower("text"), r"\p{Punct}", ""), r"\s+")
+    placed = sentences.withColumn("words", words).select("*", F.posexplode("words"))
+    word, place = F.col("col"), F.col("pos")
+    cues = [(F.xxhash64(word), 1), (F.xxhash64(word.substr(1, _STEM_CHARACTERS), F.lit("-")), 1)]
+    for size in PHRASE_WORDS:
+        run = [F.get("words", place + step) for step in range(size)]
+        cues.append((F.when(run[-1].isNotNull(), F.xxhash64(*run)), PHRASE_HANDICAP))
+    stacked = F.stack(F.lit(len(cues)), *(F.lit(part) for cue in cues for part in cue))
+    return placed.select(*sentences.columns, stacked.alias("cue", "handicap")).dropna(subset="cue")
 
-    The landmarks are the commonest witnesses and the clean words hardest to tell from them.
+
+class _Bags(NamedTuple):
+    """Sentences as bags of distinct `spans`: each occurrence's span and sentence, and the evidence.
+
+    `odds` says how suspect a span is, by itself or by a stem that it shares with others.
     """
+
+    spans: pa.Array
+    numbers: np.ndarray
+    sentence: np.ndarray
+    in_toxic: np.ndarray
+    in_clean: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def of(
+        cls, words: pa.Array, numbers: np.ndarray, sentence: np.ndarray, is_toxic: np.ndarray
+    ) -> "_Bags":
+        """From the occurrences of distinct `words`. All spans of a long word are in its bag."""
+        spans, counts = cut_spans(words)
+        encoded = spans.dictionary_encode()
+        spans, of_word = encoded.dictionary, encoded.indices.to_numpy()
+        sentence = np.repeat(sentence, counts[numbers])
+        numbers = of_word[arrays.ranges(arrays.offsets_of(counts)[numbers], counts[numbers])]
+        in_toxic = np.bincount(numbers[is_toxic[sentence]], minlength=len(spans))
+        in_clean = np.bincount(numbers[~is_toxic[sentence]], minlength=len(spans))
+        odds = in_toxic / (in_clean + 1)
+        openings = np.arange(len(spans)), pc.utf8_slice_codeunits(spans, 0, _STEM_CHARACTERS)
+        cut_out = np.unique(of_word[np.repeat(counts > 1, counts)])
+        for span, stems in (openings, _inner_stems(spans, cut_out)):
+            stem = stems.dictionary_encode().indices.to_numpy()
+            shared = np.bincount(stem, in_toxic[span]) / (np.bincount(stem, in_clean[span]) + 1)
+            np.maximum.at(odds, span, shared[stem])
+        return cls(spans, numbers, sentence, in_toxic, in_clean, odds)
+
+
+def _inner_stems(spans: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """In a span that was cut out of a long run, a word can begin at any byte."""
+    data, offsets = arrays.text_bytes(spans)
+    counts = np.diff(offsets)[chosen] - _INNER_STEM_BYTES + 1
+    loads = arrays.eight_bytes_at(data, "<")[arrays.ranges(offsets[chosen], counts)]
+    return np.repeat(chosen, counts), pa.array(loads % 256**_INNER_STEM_BYTES)
+
+
+def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> ToxicityModel:
+    """One machine for the toxic sentences that a phrase explains, and one for the others."""
     words, numbers, offsets = _plain_words(texts)
     sentence = arrays.owners(np.diff(offsets))
-    in_toxic = np.bincount(numbers[is_toxic[sentence]], minlength=len(words))
-    in_clean = np.bincount(numbers[~is_toxic[sentence]], minlength=len(words))
-    stems = pc.utf8_slice_codeunits(words, 0, _STEM_CHARACTERS)
-    stem = stems.dictionary_encode().indices.to_numpy()
-    stem_odds = np.bincount(stem, in_toxic) / (np.bincount(stem, in_clean) + 1)
-    odds = np.maximum(in_toxic / (in_clean + 1), stem_odds[stem])
+    bags, word_odds = _Bags.of(words, numbers, sentence, is_toxic), np.zeros(len(texts))
+    np.maximum.at(word_odds, bags.sentence, bags.odds[bags.numbers])
+    ends, explained = phrases.suspect_phrases(words, numbers, offsets, is_toxic, word_odds)
+    by_phrase = np.isin(np.arange(len(texts)), explained)
+    model = _train_machine(bags, is_toxic & ~by_phrase, landmarks, seed)
+    if not len(explained):
+        return model
+
+    # Few clean runs have the same ends, so the machine also sees how the clean sentences open.
+    starts, runs = ends.find(words, numbers, offsets)
+    openings = offsets[:-1][~is_toxic & (np.diff(offsets) >= 2)]
+    runs = pa.concat_arrays([runs, phrases.spelled(words, numbers, openings, 2)])
+    runs, holders = runs.dictionary_encode(), sentence[np.append(starts, openings)]
+    bags = _Bags.of(runs.dictionary, runs.indices.to_numpy(), holders, is_toxic)
+    machine = replace(_train_machine(bags, by_phrase, landmarks, seed), splits=None)
+    return replace(model, phrase_machine=machine, phrase_ends=ends) if machine.decision else model
+
+
+def _train_machine(bags: _Bags, is_toxic: np.ndarray, landmarks: int, seed: int) -> ToxicityModel:
+    """Alternate between fitting, picking each toxic sentence's witness and mining clean spans.
+
+    The landmarks are the commonest witnesses and the clean spans hardest to tell from them.
+    """
+    words, numbers, sentence, in_toxic, in_clean, odds = bags
     # A few wrong labels must not clear a word.
     is_clean = (in_clean >= in_toxic) | (in_clean > 0) & (odds < 3)
     eligible = is_toxic[sentence] & ~is_clean[numbers]
-    candidates, bags, clean = numbers[eligible], sentence[eligible], np.flatnonzero(is_clean)
+    candidates, holders, clean = numbers[eligible], sentence[eligible], np.flatnonzero(is_clean)
     if not len(candidates) or not len(clean):
         return ToxicityModel()
 
@@ -230,8 +321,8 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
     margins = np.where(is_clean, in_clean, odds)
     negatives = clean[:0]
     for _ in range(_WITNESS_PASSES):
-        order = np.lexsort((-margins[candidates], bags))
-        chosen = candidates[order][arrays.run_starts(bags[order])]
+        order = np.lexsort((-margins[candidates], holders))
+        chosen = candidates[order][arrays.run_starts(holders[order])]
         witnesses, votes = np.unique(chosen, return_counts=True)
         witnesses = witnesses[np.argsort(-votes, kind="stable")]
         hardest = clean[np.argsort(-margins[clean], kind="stable")]

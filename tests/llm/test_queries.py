@@ -1,11 +1,13 @@
 """The ready-made corpus queries on the sample tables, and on empty ones."""
 
 import math
+import shutil
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -70,6 +72,17 @@ def test_held_out_precision_and_recall(spark, data_dir, query, label, rare, floo
     assert len(flagged & due) >= floor * max(len(flagged), len(due))
 
 
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
+def test_flipping_the_held_out_labels_changes_no_score(spark, sample_tables, tmp_path, query):
+    labels = pq.read_table(f"{sample_tables}/labels.parquet").to_pylist()
+    for row in labels:
+        if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1:
+            row.update(quality=1 - row["quality"], toxic=1 - row["toxic"])
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    shutil.copy(f"{sample_tables}/documents.parquet", tmp_path)
+    assert_rows(query(spark, str(tmp_path)), query(spark, sample_tables).collect())
+
+
 def test_the_language_model_compresses_held_out_texts(spark, sample_tables):
     rows = queries.language_model_scores(spark, sample_tables).collect()
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}

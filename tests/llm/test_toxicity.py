@@ -1,6 +1,7 @@
 """The sentences and insults in this file are made up for the tests."""
 
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations, product
 from random import Random
 
@@ -139,3 +140,85 @@ def test_the_sentence_bounds_can_be_set_when_learning_from_documents(spark):
 
     Recording.fit_documents(docs, labels, toxic_sentences=20_000, clean_sentences=300_000)
     assert bounds == [(20_000, 300_000)]
+
+
+def fitted(spark, toxic, clean):
+    rows = [(text, 1) for text in toxic] + [(text, 0) for text in clean]
+    return ToxicityModel.fit(spark.createDataFrame(rows, "text string, label int"))
+
+
+def share_flagged(model, texts):
+    return np.mean(model.probabilities(pa.array(texts)) >= 0.7)
+
+
+@pytest.mark.parametrize(
+    "everyday, insults",
+    [(HARMLESS, INSULTS), ("你好我们今天天气很不错朋友老师学校读书吃饭", ["笨蛋", "傻瓜"])],
+    ids=["latin", "han"],
+)
+def test_insults_are_learned_anywhere_in_text_without_spaces(spark, everyday, insults):
+    random = Random(3)
+
+    def run(insult=""):
+        after = random.choices(everyday, k=random.choice([0, 0, 1, 6]))
+        return "".join([*random.choices(everyday, k=10), insult, *after])
+
+    toxic, clean = [run(random.choice(insults)) for _ in range(600)], [run() for _ in range(600)]
+    model = fitted(spark, toxic[:400], clean[:400])
+    assert share_flagged(model, toxic[400:]) >= 0.9 and share_flagged(model, clean[400:]) <= 0.02
+
+
+def test_phrases_of_everyday_words_are_learned_from_sentences_and_documents(spark):
+    random, rude = Random(4), ["go to hell", "drop dead", "shut your mouth"]
+    everyday = HARMLESS + " ".join(rude).split()
+    clean = [" ".join(random.choices(everyday, k=9)) for _ in range(1500)]
+    clean = [text for text in clean if not any(phrase in text for phrase in rude)]
+    toxic = [sentence(random, random.choice(rude)) for _ in range(600)]
+    texts = [f"{clean[n]}. {toxic[n] if n < 200 else clean[n + 500]}" for n in range(500)]
+    docs = documents(spark, list(enumerate(texts)))
+    labels = docs.selectExpr("doc_id", "int(doc_id < 200) AS label")
+    from_sentences = fitted(spark, toxic[:400], clean[:1000])
+    for model in (from_sentences, ToxicityModel.fit_documents(docs, labels)):
+        assert share_flagged(model, toxic[400:]) >= 0.9
+        assert share_flagged(model, clean[1000:]) <= 0.02
+        assert share_flagged(model, ["Oh, GO to heell!", "my friend " * 9000 + "drop dead"]) == 1
+        assert share_flagged(model, ["go to school", "you drop", "dead ahead"]) == 0
+
+
+def test_labelled_rows_longer_than_a_sentence_are_split_and_not_dropped(spark):
+    random = Random(5)
+    clean = [" ".join(sentence(random) for _ in range(20)) for _ in range(20)]
+    model = fitted(spark, [f"{text} blockhead" for text in clean[:10]], clean[10:])
+    assert share_flagged(model, ["you blockhead"]) == 1 and share_flagged(model, clean) == 0
+
+
+def test_a_model_that_has_learned_nothing_says_so(spark, caplog):
+    docs = documents(spark, [(1, "you blockhead")])
+    model = ToxicityModel.fit_documents(docs, docs.selectExpr("doc_id", "1 AS label").limit(0))
+    assert drop_toxic(docs, model).count() == 1 and "passes every text" in caplog.text
+
+
+def test_document_scores_equal_a_plain_sum_over_subsequences(spark, model):
+    alphabet, weights = model.decision.alphabet, model.decision.weights
+    size = alphabet.max() + 1
+
+    def margin(span):
+        marked, features = b"\xfe" + span.encode() + b"\xff", Counter()
+        for i, j, k in combinations(range(len(marked)), 3):
+            features[marked[i], marked[j], marked[k]] += DECAY ** (k - i - 2)
+        numbers, values = alphabet[list(features)] @ [size**2, size, 1], list(features.values())
+        return weights[numbers] @ values / np.linalg.norm(values) + model.bias
+
+    def score(text):
+        margins = []
+        for word in text.lower().replace("!", "").split():
+            starts = [*range(0, len(word) - 20, 10), max(len(word) - 20, 0)]
+            margins.append(max(margin(word[start : start + 20]) for start in starts))
+        worst = sorted([*np.clip(margins, -1, 1), -1, -1, -1], reverse=True)[:3]
+        return 1 / (1 + np.exp(-np.dot([*worst, 1], model.curve)))
+
+    random, extras = Random(6), [*INSULTS, "Blockheads!", "thunderhead", "skill" * 9 + "numbskull"]
+    texts = ["", *(sentence(random, *random.choices(extras, k=n % 5)) for n in range(60))]
+    model = replace(model, splits=None, curve=(3.0, 2.0, 1.0, 0.5))
+    scores = dict(score_toxicity(documents(spark, list(enumerate(texts))), model).collect())
+    assert scores == pytest.approx(dict(enumerate(map(score, texts))), abs=1e-4)
