@@ -21,39 +21,50 @@ from tenderlake.sources.workspace import SMALL_ARROW_BATCHES, materialize, set_d
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the folder's documents and labels."""
+    """Drop what the classifier rejects. It learns from the folder's documents and labels.
+
+    A text of any length is judged by its worst words. A score equal to the threshold is rejected.
+    """
     # The scoring runs only when the caller writes the result, so the setting has to stay.
     set_defaults(spark, SMALL_ARROW_BATCHES)
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group, at a similarity of 0.8 over five-word shingles."""
+    """Keep the lowest id of each group, at a similarity of 0.8 over five-word shingles.
+
+    A text of any length is compared by all its shingles. A similarity of exactly 0.8 links.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which 5% or more lies in runs of 13 words from the folder's benchmark."""
+    """Drop documents of which 5% or more lies in runs of 13 words from the folder's benchmark.
+
+    A text of any length is searched whole, and the share is of all its words. Exactly 5% goes.
+    """
     return drop_contaminated(
         docs, corpus.read(spark, sf_dir, "benchmark"), window=13, min_percent=5
     )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what gets a slot when sources are thinned to the square root of their size."""
+    """Weigh the sources by the square root of their size: thin the large, repeat the small.
+
+    The number of rows stays. A text of any length fills one slot. Ties go by the source's name.
+    """
     return mixing.mix(docs, mixing.Mixture.tempered(docs, queries.MIX_EXPONENT))
 
 
 def write_token_ids(
     spark: SparkSession, docs: DataFrame, sf_dir: str, shards: str | None = None
 ) -> DataFrame:
-    """Write all documents as token shards, and return each one's place and checksum in them.
+    """Write all rows as token shards, and return each one's place and checksum in them.
 
-    Rows have no order, so the mix's order is found again from its proportions, which fix it.
+    Stored rows have no order, so the sources are interleaved again, which leaves no ties. A text of
+    any length is encoded whole and lies in one shard.
     """
-    placed = mixing.schedule(docs, mixing.Mixture.tempered(docs, exponent=1))
-    ordered = placed.select("doc_id", "row.text", "position")
-    return queries.write_and_describe(ordered, "position", shards)
+    return queries.write_and_describe(mixing.interleave(docs), "position", shards)
 
 
 STAGES = [

@@ -5,8 +5,9 @@ ceil((j + 1) / w). Every slot goes to the released block with the earliest deadl
 slots, each source has then had w * t blocks, give or take less than one; see Baruah et al.,
 "Proportionate Progress: A Notion of Fairness in Resource Allocation" (1996).
 
-With whole-number weights that sum to P the schedule repeats every P slots. So one period is
-scheduled, and the slot of any block follows by arithmetic, without a pass in order over the corpus.
+Weights are whole shares of a period, after which the schedule repeats. The slots of one period are
+scheduled, or all slots if the mix is shorter, and the rest follow by arithmetic. Nothing passes
+over the corpus in order.
 """
 
 import json
@@ -23,7 +24,11 @@ from tenderlake.llm import corpus
 from tenderlake.operators.slices import shuffle_partitions, with_rank
 from tenderlake.sources.workspace import materialize, staged, staging
 
-SHORT_PERIOD = 10_000
+# Weights that need a longer period are rounded to this many parts. A source is then less than a
+# thousandth of a block further from its target after a trillion slots.
+LONGEST_PERIOD = 2**50
+
+_MAX_BROADCAST_TURNS = 10_000
 
 # How many slots one window sees, a power of two. It shares out the work and changes no result.
 _WINDOW_SLOTS = 1 << 15
@@ -44,88 +49,115 @@ class Mixture:
     """What to mix: relative `weights` by source, over `slots` blocks of `block_docs` documents.
 
     None names the documents without a source. A source with weight 0 is left out, and so is one
-    that is not named, unless `Pool.OTHERS` has a weight.
+    that is not named, unless `Pool.OTHERS` has a weight. A source that runs out starts another
+    epoch if the mixture may `repeat`, and else leaves its later slots empty.
 
-    `tempered` gives the weights as a table of quotas: `source` and `blocks`, which sum to `slots`.
+    `tempered` gives the weights as a table of `source` and a whole-number `share`.
     """
 
     weights: Weights
     slots: int
     block_docs: int = 1
+    repeat: bool = False
+
+    def __post_init__(self) -> None:
+        if self.slots < 0 or self.block_docs < 1:
+            raise ValueError("slots must not be negative, and blocks not empty")
 
     def shares(self) -> dict[Source, int]:
         """Each named source's blocks per period, in the order in which ties are broken."""
         if isinstance(self.weights, DataFrame):
             raise TypeError("this mixture's shares are the table `weights`")
-        if self.slots < 0 or self.block_docs < 1 or min(self.weights.values(), default=0) < 0:
-            raise ValueError("weights and slots must not be negative, and blocks not empty")
+        if min(self.weights.values(), default=0) < 0:
+            raise ValueError("weights must not be negative")
         exact = {source: Fraction(str(weight)) for source, weight in self.weights.items() if weight}
         total = sum(exact.values())
-        period = math.lcm(*((weight / total).denominator for weight in exact.values()))
-        if period > (longest := max(SHORT_PERIOD, self.slots)):
-            raise ValueError(f"round the weights to whole parts of at most {longest}")
-        return {source: int(exact[source] / total * period) for source in sorted(exact, key=_lane)}
+        parts = {source: exact[source] / total for source in sorted(exact, key=_lane)}
+        period = min(math.lcm(*(part.denominator for part in parts.values())), LONGEST_PERIOD)
+        return {source: max(round(part * period), 1) for source, part in parts.items()}
 
     @classmethod
-    def tempered(cls, docs: DataFrame, exponent: float, block_docs: int = 1) -> "Mixture":
-        """The mixture in which no source gives more text than its share of size ** `exponent`.
-
-        Large sources are thinned and no document is needed twice. An exponent of 1 keeps the
-        proportions that the corpus has.
-
-        Every source has its own quota: the nearest whole number of blocks, and at least one. The
-        quotas stay in a table, so there may be any number of sources.
+    def tempered(
+        cls, docs: DataFrame, exponent: float, block_docs: int = 1, slots: int | None = None
+    ) -> "Mixture":
+        """The mixture in which each source gives text in proportion to its size ** `exponent`.
+
+        It is as long as the corpus, unless `slots` says otherwise. Below an exponent of 1, large
+        sources are thinned and small ones repeated, which a shorter mix does less. The weights stay
+        in a table, so there may be any number of sources.
         """
-        if block_docs < 1:
-            raise ValueError("blocks must not be empty")
-        quotas = _tempered_quotas(docs, exponent, block_docs)
-        return cls(quotas, quotas.agg(F.sum("blocks")).first()[0] or 0, block_docs)
+        size = F.sum(F.octet_length(corpus.text()) + 1)
+        weight = (F.count("*") * F.pow(size, exponent - 1)).alias("weight")
+        with staged(docs.groupBy(_source()).agg(F.count("*").alias("docs"), weight)) as sources:
+            count, total = sources.agg(F.sum("docs"), F.sum("weight")).first()
+            # Scaled by a power of two, weights that are whole numbers keep their exact proportions.
+            scale = math.ldexp(LONGEST_PERIOD, -math.frexp(total or 1)[1])
+            share = F.greatest(F.bround(F.col("weight") * scale).cast("bigint"), F.lit(1))
+            shares = materialize(sources.select("source", share.alias("share")))
+        slots = -(-(count or 0) // max(block_docs, 1)) if slots is None else slots
+        return cls(shares, slots, block_docs, repeat=True)
 
 
 def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Give every document its place in the mix. `docs` needs `source` too.
 
-    Each source is shuffled by `seed` and cut into blocks. Returns one row per input row: `doc_id`,
-    `source`, `weight`, `block`, its `release`, `deadline` and `slot`, the document's `position`,
-    `selected` (its slot lies within the mixture) and `row`, the input row as a struct.
+    Each source is shuffled by `seed` and cut into blocks. Returns one row per input row, and one
+    more for each further `epoch`, from 0, that takes it: `doc_id`, `source`, the source's target
+    `weight` and `achieved` share of the mix, `epoch`, `block`, its `release`, `deadline` and
+    `slot`, the document's `position`, `selected` (its slot lies within the mixture) and `row`, the
+    input row as a struct.
 
-    A source that runs out leaves its later slots empty. Documents of a source without weight have
-    null places and are not selected. Equal deadlines go to the first source by name, null first.
-    Repeated rows, and rows that share an id, take neighbouring places in their source.
+    Documents of a source without weight have null places and are not selected. Past the end of the
+    mix a slot may be null too. Equal deadlines go to the first source by name, null first. Repeated
+    rows, and rows that share an id, take neighbouring places in their source.
     """
-    lanes, period = _lanes(docs.sparkSession, mixture)
-    turns = _turns(lanes, period)
+    lanes, turns, period = _plan(docs.sparkSession, mixture)
     block, share = _divide(F.col("rank"), mixture.block_docs), F.col("share")
-    slot = _divide(block, share) * period + F.col("time")
+    slot = F.try_multiply(_divide(block, share), F.lit(period)) + F.col("time")
+    first_position = F.try_multiply(slot, F.lit(mixture.block_docs))
+    is_short = min(period, mixture.slots) <= _MAX_BROADCAST_TURNS
     return (
-        _rank_in_lane(docs, _lane_of_row(mixture.weights), lanes, seed)
+        _rank_in_lane(docs, mixture, lanes, seed)
         .withColumns({"lane": F.col("bucket.lane"), "turn": block % share})
-        .join(F.broadcast(turns) if period <= SHORT_PERIOD else turns, ["lane", "turn"], "left")
+        .join(F.broadcast(turns) if is_short else turns, ["lane", "turn"], "left")
         .select(
             "doc_id",
             "source",
-            F.coalesce(share / period, F.lit(0.0)).alias("weight"),
+            F.zeroifnull(share / period).alias("weight"),
+            (F.col("taken") / max(mixture.slots * mixture.block_docs, 1)).alias("achieved"),
+            "epoch",
             block.alias("block"),
             _release(block, share, period).alias("release"),
             _deadline(block, share, period).alias("deadline"),
             slot.alias("slot"),
-            (slot * mixture.block_docs + F.col("rank") % mixture.block_docs).alias("position"),
-            F.coalesce(slot < mixture.slots, F.lit(False)).alias("selected"),
+            (first_position + F.col("rank") % mixture.block_docs).alias("position"),
+            (F.col("rank") < F.col("taken")).alias("selected"),
             "row",
         )
     )
 
 
 def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The rows of `docs` that the mixture takes."""
-    lanes, period = _lanes(docs.sparkSession, mixture)
-    periods, rest = divmod(mixture.slots, period)
-    if rest:
-        return schedule(docs, mixture, seed).where("selected").select("row.*")
-    # Whole periods give each source exactly its share, in whatever order.
-    quota = F.col("share") * periods * mixture.block_docs
-    ranked = _rank_in_lane(docs, _lane_of_row(mixture.weights), lanes, seed)
-    return ranked.where(F.col("rank") < quota).select("row.*")
+    """The rows of `docs` that the mixture takes, each as often as it is taken."""
+    lanes, _, _ = _plan(docs.sparkSession, mixture)
+    ranked = _rank_in_lane(docs, mixture, lanes, seed)
+    return ranked.where(F.col("rank") < F.col("taken")).select("row.*")
+
+
+def interleave(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """`doc_id`, `text` and `position` of all rows, in an order that keeps the sources' proportions.
+
+    This puts the rows of `mix` in order again after they were stored. Copies of a row are spread
+    over their source. The order is found on ids alone, and the texts move once, to meet it.
+    """
+    copies = docs.groupBy(corpus.identity().alias("doc"), _source()).count()
+    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    stubs = copies.withColumns({"doc_id": F.xxhash64("doc", "copy"), "text": F.lit("")})
+    with staged(stubs) as stubs:
+        placed = schedule(stubs, Mixture.tempered(stubs, exponent=1), seed)
+        positions = materialize(placed.select("row.doc", "position"))
+    texts = corpus.identified(docs).dropDuplicates(["doc"])
+    return texts.join(positions, "doc").select("doc.doc_id", "text", "position")
 
 
 def _source() -> Column:
@@ -158,18 +190,35 @@ def _divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))
 
 
+def _scaled(count: Column | int, times: Column | int, per: Column | int, up: bool) -> Column:
+    """count * times / per, rounded down or up. The product may pass 64 bits."""
+    count, times, per = (F.lit(value).cast("decimal(19,0)") for value in (count, times, per))
+    return F.call_function("div", count * times + (per - 1 if up else 0), per)
+
+
 def _release(block: Column, share: Column, period: int) -> Column:
-    return _divide(block * period, share)
+    return _scaled(block, period, share, up=False)
 
 
 def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _divide((block + 1) * period + share - 1, share)
+    return _scaled(block + 1, period, share, up=True)
+
+
+def _plan(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, DataFrame, int]:
+    """The lanes with their `quota` of documents, the slots of their first turns, and the period."""
+    lanes, period = _lanes(spark, mixture)
+    turns = _turns(lanes, period, min(period, mixture.slots))
+    periods, rest = divmod(mixture.slots, period)
+    in_rest = turns.where(F.col("time") < rest).groupBy("lane").count()
+    quota = (periods * F.col("share") + F.zeroifnull("count")) * mixture.block_docs
+    lanes = lanes.join(in_rest, "lane", "left").select("lane", "share", quota.alias("quota"))
+    return lanes, turns, period
 
 
 def _lanes(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, int]:
     """Each weighted `lane` with its `share` of a period's slots, and the period."""
-    if isinstance(quotas := mixture.weights, DataFrame):
-        lanes = quotas.select(_lane_of_row(quotas).alias("lane"), F.col("blocks").alias("share"))
+    if isinstance(table := mixture.weights, DataFrame):
+        lanes = table.select(_lane_of_row(table).alias("lane"), "share")
         return lanes, lanes.agg(F.sum("share")).first()[0] or 1
     shares = mixture.shares()
     listed = json.dumps([{"lane": _lane(name), "share": share} for name, share in shares.items()])
@@ -177,14 +226,15 @@ def _lanes(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, int]:
     return spark.range(1, numPartitions=1).select(F.inline(rows)), max(1, sum(shares.values()))
 
 
-def _blocks(lanes: DataFrame, period: int) -> DataFrame:
-    """One period's blocks: `lane`, `turn` in it, release `time`, and `priority` from 0."""
-    share, first, turn = F.col("share"), F.col("first"), F.col("turn")
-    firsts = F.sequence(F.lit(0), share - 1, F.lit(_WINDOW_SLOTS))
-    turns = F.sequence(first, F.least(first + _WINDOW_SLOTS, share) - 1)
+def _blocks(lanes: DataFrame, period: int, horizon: int) -> DataFrame:
+    """The blocks released before the horizon: `lane`, `turn`, release `time`, `priority` from 0."""
+    share, first, turn, released = map(F.col, ("share", "first", "turn", "released"))
+    firsts = F.sequence(F.lit(0), released - 1, F.lit(_WINDOW_SLOTS))
+    turns = F.sequence(first, F.least(first + _WINDOW_SLOTS, released) - 1)
     blocks = (
-        lanes.withColumn("first", F.explode(firsts))
-        .repartition(min(period // _WINDOW_SLOTS + 1, shuffle_partitions(lanes.sparkSession)))
+        lanes.withColumn("released", _scaled(max(horizon, 1), share, period, up=True))
+        .withColumn("first", F.explode(firsts))
+        .repartition(min(horizon // _WINDOW_SLOTS + 1, shuffle_partitions(lanes.sparkSession)))
         .withColumn("turn", F.explode(turns))
         .withColumn("time", _release(turn, share, period))
         .select("lane", "turn", "time", _deadline(turn, share, period).alias("deadline"))
@@ -193,20 +243,24 @@ def _blocks(lanes: DataFrame, period: int) -> DataFrame:
     return ranked.select("lane", "turn", "time", (F.col("rank") - 1).alias("priority"))
 
 
-def _turns(lanes: DataFrame, period: int) -> DataFrame:
-    """The slot (`time`) that earliest deadline first gives to each `turn` of each `lane`.
+def _turns(lanes: DataFrame, period: int, horizon: int) -> DataFrame:
+    """Which `turn` of which `lane` earliest deadline first gives each slot (`time`) to a horizon.
+
+    The blocks that still wait at the horizon are given the slots after it, so that there are as
+    many slots as blocks.
 
     Each slot finds the priority of its block by bisection. Take a range of priorities and the slots
     known to serve it. The more urgent half never waits for the other, so it takes every slot at
     which one of its blocks is waiting, and a running count tells which those are. The remaining
     slots serve the other half. Meanwhile a slot's `priority` is the start of its range.
     """
-    halves = [2**bit for bit in reversed(range((period - 1).bit_length()))]
-    slots = lanes.sparkSession.range(period).select(
-        F.col("id").alias("time"), F.lit(0).alias("priority"), F.lit(True).alias("is_slot")
-    )
     with staging() as stage:
-        blocks = stage(_blocks(lanes, period))
+        blocks = stage(_blocks(lanes, period, horizon))
+        count = blocks.count()
+        halves = [2**bit for bit in reversed(range(max(count - 1, 0).bit_length()))]
+        slots = lanes.sparkSession.range(count).select(
+            F.col("id").alias("time"), F.lit(0).alias("priority"), F.lit(True).alias("is_slot")
+        )
         releases = blocks.select("time", "priority", F.lit(False).alias("is_slot"))
         while halves and halves[0] >= _WINDOW_SLOTS:
             slots = stage(_bisect_in_stretches(releases, slots, halves.pop(0)))
@@ -218,7 +272,7 @@ def _turns(lanes: DataFrame, period: int) -> DataFrame:
             events = events.withColumns({"range": _range(half), "step": step})
             events = _bisect(_with_balance(events, "band"), half, F.lit(0))
         served = blocks.drop("time").join(events.where("is_slot"), "priority")
-        return materialize(served.select("lane", "turn", "time"))
+        return materialize(served.where(F.col("time") < horizon).select("lane", "turn", "time"))
 
 
 def _range(half: int) -> Column:
@@ -266,8 +320,10 @@ def _bisect_in_stretches(releases: DataFrame, slots: DataFrame, half: int) -> Da
     return _bisect(stitched, half, F.col("waiting")).select(*slots.columns)
 
 
-def _rank_in_lane(docs: DataFrame, lane: Column, lanes: DataFrame, seed: int) -> DataFrame:
-    """Number each lane's rows from 0 in the order of their ids' hashes, and add its `share`.
+def _rank_in_lane(docs: DataFrame, mixture: Mixture, lanes: DataFrame, seed: int) -> DataFrame:
+    """Number each lane's rows from 0 in the order of their ids' hashes, `epoch` after epoch.
+
+    With a row come its lane's `share` and the number of documents `taken` from it.
 
     The leading bits of the hash cut a lane into buckets. A window numbers each bucket, and the
     buckets' sizes say where it starts, so a large source is shared by all tasks.
@@ -275,7 +331,7 @@ def _rank_in_lane(docs: DataFrame, lane: Column, lanes: DataFrame, seed: int) ->
     bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     doc = corpus.identity()
     draw = F.xxhash64(F.coalesce(doc.doc_id, doc.text_hash), F.lit(seed))
-    leading = F.shiftright(draw, 64 - bits)
+    lane, leading = _lane_of_row(mixture.weights), F.shiftright(draw, 64 - bits)
     rows = docs.select(
         "doc_id",
         _source(),
@@ -283,9 +339,20 @@ def _rank_in_lane(docs: DataFrame, lane: Column, lanes: DataFrame, seed: int) ->
         F.struct(draw, doc).alias("turn"),
         F.struct("*").alias("row"),
     )
-    sizes = rows.groupBy("bucket").count()
-    so_far = F.sum("count").over(Window.partitionBy("bucket.lane").orderBy("bucket.leading"))
-    starts = sizes.select("bucket", "bucket.lane", (so_far - F.col("count")).alias("start"))
-    starts = materialize(starts.join(lanes, "lane", "left").drop("lane"))
+    in_lane, quota = Window.partitionBy("bucket.lane"), F.zeroifnull("quota")
+    start = F.sum("count").over(in_lane.orderBy("bucket.leading")) - F.col("count")
+    starts = (
+        rows.groupBy("bucket")
+        .count()
+        .withColumns({"start": start, "size": F.sum("count").over(in_lane)})
+        .join(lanes, F.col("bucket.lane") == F.col("lane"), "left")
+        .withColumn("taken", quota if mixture.repeat else F.least(quota, "size"))
+    )
     in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
-    return rows.join(starts, "bucket").withColumn("rank", F.col("start") + in_bucket - 1)
+    last_epoch = F.greatest(_divide(F.col("taken") - 1 - F.col("rank"), F.col("size")), F.lit(0))
+    return (
+        rows.join(materialize(starts.select("bucket", "start", "size", "share", "taken")), "bucket")
+        .withColumn("rank", F.col("start") + in_bucket - 1)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+        .withColumn("rank", F.col("rank") + F.col("epoch") * F.col("size"))
+    )

@@ -76,7 +76,7 @@ def write_and_describe(
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's slot in a mix that thins sources to the square root of their size."""
+    """Each document's slots in a mix that weighs the sources by the square root of their size."""
     docs = corpus.read(spark, folder, "documents")
     return mixing.schedule(docs, mixing.Mixture.tempered(docs, MIX_EXPONENT)).drop("row")
 

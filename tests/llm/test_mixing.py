@@ -5,9 +5,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.llm import mixing
-from tenderlake.llm.mixing import Mixture, Pool, mix, schedule
+from tenderlake.llm.mixing import Mixture, Pool, interleave, mix, schedule
 from tests.llm.documents import documents, odd_rows
 
 
@@ -31,6 +32,8 @@ def earliest_deadline_first(weights, slots):
         ({"a": 0.5, "b": 0.3, "c": 0.2}, 1),
         ({"a": 50, **dict.fromkeys("bcdefg", 3), "h": 1}, 1),
         ({"a": 7, "b": 11, "c": 13}, 3),
+        ({"a": 0.61803, "b": 0.38197}, 1),
+        ({"a": math.pi, "b": 1 / 3, "c": 1e-30}, 1),
     ],
 )
 def test_the_order_is_a_sequential_schedulers_and_never_a_block_off(spark, weights, block_docs):
@@ -61,15 +64,55 @@ def test_places_depend_on_the_seed_but_not_on_partitions(spark, monkeypatch, cap
     assert not re.search("Python|Pandas|Arrow|SinglePartition", capsys.readouterr().out)
 
 
-def test_tempering_thins_large_sources_and_the_proportions_give_the_order_back(spark):
-    docs = corpus_of(spark, {"large": 900, "small": 100, None: 25})
+def assert_never_a_block_off(order, targets):
+    seen = Counter()
+    for slots, source in enumerate(order, 1):
+        seen[source] += 1
+        assert all(abs(seen[name] - target * slots) < 1 for name, target in targets.items())
+
+
+def square_root_shares(sizes):
+    total = sum(size**0.5 for size in sizes.values())
+    return {name: size**0.5 / total for name, size in sizes.items()}
+
+
+def test_tempering_reaches_its_targets_by_thinning_and_by_numbered_epochs(spark):
+    sizes = {"large": 9000, "small": 900, None: 100}
+    docs, targets = corpus_of(spark, sizes), square_root_shares(sizes)
     mixture = Mixture.tempered(docs, exponent=0.5)
+    rows = schedule(docs, mixture).drop("row").collect()
+    taken = sorted((row for row in rows if row.selected), key=lambda row: row.position)
+    assert [row.position for row in taken] == list(range(10_000))
+    assert_never_a_block_off([row.source for row in taken], targets)
+    assert sorted(row.doc_id for row in rows if row.epoch == 0) == list(range(10_000))
+    smallest = [row for row in taken if row.source is None]
+    assert [row.epoch for row in smallest] == [n // 100 for n in range(len(smallest))]
+    assert len({(row.doc_id, row.epoch) for row in taken}) == 10_000
+
     mixed = mix(docs, mixture)
+    again = interleave(mixed).orderBy("position").collect()
     assert mixed.columns == docs.columns
-    assert Counter(row.source for row in mixed.collect()) == {"large": 683, "small": 100, None: 25}
-    planned = schedule(docs, mixture).where("selected").select("doc_id", "position")
-    again = schedule(mixed, Mixture.tempered(mixed, exponent=1)).select("doc_id", "position")
-    assert sorted(again.collect()) == sorted(planned.collect())
+    assert [row.position for row in again] == list(range(10_000))
+    assert Counter(row.doc_id for row in again) == Counter(row.doc_id for row in taken)
+    source_of = {row.doc_id: row.source for row in taken}
+    achieved = {row.source: row.achieved for row in taken}
+    assert_never_a_block_off([source_of[row.doc_id] for row in again], achieved)
+    assert len({row.doc_id for row in again[:500] if source_of[row.doc_id] is None}) > 25
+
+
+def test_a_short_enough_tempered_mix_repeats_nothing(spark):
+    docs = corpus_of(spark, {"large": 900, "small": 100})
+    mixed = mix(docs, Mixture.tempered(docs, exponent=0.5, slots=400)).distinct()
+    assert Counter(row.source for row in mixed.collect()) == {"large": 300, "small": 100}
+
+
+def test_releases_and_deadlines_are_exact_where_products_pass_64_bits(spark):
+    block, share, period = 29_999_999_998, 30_000_000_001, 4 * 10**10
+    bounds = (f(F.lit(block), F.lit(share), period) for f in (mixing._release, mixing._deadline))
+    assert spark.range(1).select(*bounds).first() == (
+        block * period // share,
+        -(-(block + 1) * period // share),
+    )
 
 
 def test_odd_rows_unweighted_sources_and_sources_that_run_out(spark):
@@ -92,27 +135,12 @@ def test_sources_that_are_not_named_share_the_weight_of_the_pool(spark):
     assert Counter(order[2::3]) == {None: 10, "~": 10, "": 10}
 
 
-def test_tempering_takes_any_number_of_sources_and_keeps_the_small_ones_whole(spark):
-    sites = {f"site{number}": 1 for number in range(2000)}
-    docs = corpus_of(spark, {"large": 2500, "medium": 400, **sites})
-    mixture = Mixture.tempered(docs, exponent=0.5)
-    assert dict(mixture.weights.collect()) == {"large": 118, "medium": 47, **sites}
-    # Of 4,900 equal documents, a source gets its square root's share of 50 + 20 + 2,000.
-    taken = Counter(row.source for row in mix(docs, mixture).collect())
-    assert taken == {"large": 118, "medium": 47, **sites}
-
-
-def square_root_quotas(sizes):
-    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
-    return {name: round(min(size, scale * size**0.5)) for name, size in sizes.items()}
-
-
-def sequential_places(quotas):
-    period, waiting = sum(quotas.values()), []
-    released = [[] for _ in range(period)]
-    for name, quota in quotas.items():
-        for block in range(quota):
-            release, deadline = block * period // quota, -(-(block + 1) * period // quota)
+def sequential_places(shares, slots):
+    period, waiting = sum(shares.values()), []
+    released = [[] for _ in range(slots)]
+    for name, share in shares.items():
+        for block in range(-(-slots * share // period)):
+            release, deadline = block * period // share, -(-(block + 1) * period // share)
             released[release].append((deadline, name, block, release))
     for slot, blocks in enumerate(released):
         for block in blocks:
@@ -121,16 +149,17 @@ def sequential_places(quotas):
 
 
 def assert_exact_mix(spark, sizes):
-    docs, quotas = corpus_of(spark, sizes), square_root_quotas(sizes)
-    mixture, total = Mixture.tempered(docs, exponent=0.5), sum(quotas.values())
-    taken = dict(mix(docs, mixture).groupBy("source").count().collect())
-    off = sum(taken.get(name) != quota for name, quota in quotas.items())
-    assert taken == quotas, f"{sum(taken.values())} of {total} taken, {off} sources off quota"
+    docs, targets, total = corpus_of(spark, sizes), square_root_shares(sizes), sum(sizes.values())
+    mixture = Mixture.tempered(docs, exponent=0.5)
+    taken = Counter(dict(mix(docs, mixture).groupBy("source").count().collect()))
+    assert all(abs(taken[name] - target * total) < 1 for name, target in targets.items())
     rows = schedule(docs, mixture).where("selected").drop("row").collect()
     places = sorted((row.slot, row.deadline, row.source, row.block, row.release) for row in rows)
-    assert places == list(sequential_places(quotas))
+    assert places == list(sequential_places(dict(mixture.weights.collect()), total))
+    assert Counter(row.source for row in rows) == taken
     assert all(row.release <= row.slot < row.deadline for row in rows)
-    assert all(row.weight == quotas[row.source] / total for row in rows)
+    assert all(math.isclose(row.weight, targets[row.source]) for row in rows)
+    assert all(row.achieved == taken[row.source] / total for row in rows)
 
 
 def test_a_long_mix_gives_hundreds_of_unequal_sources_their_exact_quotas(spark, monkeypatch):
@@ -151,7 +180,7 @@ def test_an_empty_corpus_gives_an_empty_mix(spark):
     assert schedule(docs, mixture).collect() == mix(docs, mixture).collect() == []
 
 
-@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.123457, "b": 1}])
+@pytest.mark.parametrize("weights", [{"a": -1}, {"a": math.nan}, {"a": math.inf}])
 def test_unusable_weights_are_refused(weights):
     with pytest.raises(ValueError):
         Mixture(weights, 10).shares()

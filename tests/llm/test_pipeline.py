@@ -18,9 +18,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     toxic = {n: f"{prose(random, 40, vocabulary=400)} blockhead" for n in range(100, 130)}
     copies = {200: clean[1], 201: edited(random, clean[2], 1)}
     leaked = {300: f"{prose(random, 60)} {question}"}
-    odd = [row for row in odd_rows() if len(row[1] or "") < 100_000]
-    rows = [*(clean | toxic | copies | leaked).items(), *odd]
-    sources = [None if n is None or n < 0 else "small" if n % 10 == 0 else "large" for n, _ in rows]
+    rows = [*(clean | toxic | copies | leaked).items(), *odd_rows()]
+    sources = [None if n is None else "small" if n % 10 == 0 else "large" for n, _ in rows]
     documents(spark, rows, sources).write.parquet(f"{folder}/documents.parquet")
     labelled = [*range(50), *range(100, 120)]
     labels = pa.table({"doc_id": labelled, "toxic": [int(n in toxic) for n in labelled]})
@@ -36,7 +35,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     removed = [set(before - after) for before, after in zip(ids, ids[1:])]
     assert removed[:3] == [set(toxic), {*copies, -7}, set(leaked)]
     assert removed[3] and all(n % 10 for n in removed[3])
-    assert ids[5] == ids[4] and ids[5][None] == 2
+    assert ids[5] == ids[4] and ids[4].total() == ids[3].total()
+    assert ids[3][None] == 2 and all(ids[4][n] >= 1 for n in range(0, 100, 10))
 
     written = sorted(results[-1].collect(), key=lambda row: row.start)
     assert [row.start for row in written] == [0, *accumulate(row.n_tokens for row in written[:-1])]
