@@ -1,7 +1,29 @@
 """The wordings that the license scan looks for unless it is given others."""
 
+# The opening and the three clauses of the BSD licenses.
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met."
+)
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission.",
+)
+
+
+def _bsd(clauses: int, bullet: str) -> str:
+    items = (f"{bullet.format(n)} {text}" for n, text in enumerate(_BSD_CLAUSES[:clauses], 1))
+    return " ".join([_BSD_OPENING, *items])
+
+
 # Usual one-line statements and standard notices of common licenses, under their SPDX identifiers.
-TEMPLATES = (
+_NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -22,6 +44,8 @@ TEMPLATES = (
     ),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    *((f"BSD-{n}-Clause", _bsd(n, bullet)) for n in (2, 3) for bullet in ("{}.", "*")),
+    ("LicenseRef-BSD-style", _BSD_OPENING),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -49,32 +73,61 @@ TEMPLATES = (
         )
     ),
     *(
-        (f"CC-{terms}-4.0", wording.format(terms=terms, name=name))
+        (f"CC-{terms}-{version}", wording)
+        for version, reach in (
+            ("4.0", "International"),
+            ("3.0", "Unported"),
+            ("2.5", "Generic"),
+            ("2.0", "Generic"),
+        )
+        for no_derivatives in ["NoDerivatives" if version == "4.0" else "NoDerivs"]
         for terms, name in (
             ("BY", "Attribution"),
             ("BY-SA", "Attribution-ShareAlike"),
-            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-ND", f"Attribution-{no_derivatives}"),
             ("BY-NC", "Attribution-NonCommercial"),
             ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+            ("BY-NC-ND", f"Attribution-NonCommercial-{no_derivatives}"),
         )
         for wording in (
-            "Licensed under CC {terms} 4.0.",
-            "This work is licensed under a Creative Commons {name} 4.0 International License.",
+            f"Licensed under CC {terms} {version}.",
+            f"This work is licensed under a Creative Commons {name} {version} {reach} License.",
         )
     ),
+    ("CC0-1.0", "Licensed under CC0."),
+    ("CC0-1.0", "Released under CC0."),
+    ("CC0-1.0", "CC0 1.0 Universal."),
+    ("CC0-1.0", "CC0 Public Domain Dedication."),
+    ("CC0-1.0", "Dedicated to the public domain under CC0."),
+    ("CC0-1.0", "Has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-all-rights-reserved", "All rights reserved."),
 )
 
-# Parts of words that mark a place as worth a look. Every template must contain one.
-CUES = ("licen", "rights", "permission", "public domain", "copyright", "redistribut")
+# The one notice that withholds rights instead of granting them.
+RESERVATION = "LicenseRef-all-rights-reserved"
+
+TEMPLATES = (
+    *_NOTICES,
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict(_NOTICES) if "Ref-" not in name),
+    (RESERVATION, "All rights reserved."),
+)
 
 # Words that change what a notice grants. So does any word with a digit in it.
 DECISIVE_WORDS = frozenset(
-    "not no non never without except only mit apache bsd gnu mozilla lesser affero cc nc nd sa "
-    "noncommercial noderivatives sharealike".split()
+    "not no non never without except only mit apache bsd gnu gpl lgpl agpl mpl mozilla lesser "
+    "affero cc nc nd sa noncommercial noderivatives noderivs sharealike waived".split()
 )
 
+# The verbs with which the templates grant, and those that a notice may have in their place.
+GRANTING_VERBS = frozenset({"licensed", "released", "granted", "permitted", "dedicated"})
+GRANTING_SYNONYMS = GRANTING_VERBS | frozenset(
+    "licenced relicensed distributed available published provided offered shared given "
+    "allowed".split()
+)
+
+# What takes a notice back, before it in its sentence and right after it.
+DENIAL_BEFORE = r"\b(?:not|never|neither|nor|none|nothing|cannot|no longer|formerly)\b|n['’]t\b"
+DENIAL_AFTER = r"\W*(?:does not apply|no longer applies|(?:is|was|has been) (?:revoked|withdrawn))"
+
 # Names whose second word is decisive too, though it is not elsewhere.
 DECISIVE_PAIRS = frozenset({("cc", "by"), ("mit", "license")})

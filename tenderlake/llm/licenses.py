@@ -4,14 +4,17 @@ A block of text that holds a notice compresses better when the compressor has se
 candidate block is compressed once with every template as a raw zstandard dictionary, and the
 templates are ranked by the bytes they save. The winners are then aligned with the block word by
 word, which confirms or refutes them and yields the exact differences in wording.
+
+Blocks are taken around cues. A template that allows k edits is cut into k + 1 cues, so that every
+notice which could be confirmed still holds one of them unchanged.
 """
 
 import difflib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from itertools import accumulate, batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tenderlake.llm import arrays, corpus
+from tenderlake.llm import license_templates as wordings
 from tenderlake.llm.arrays import Batches
-from tenderlake.llm.license_templates import CUES, DECISIVE_PAIRS, DECISIVE_WORDS, TEMPLATES
+from tenderlake.llm.license_templates import TEMPLATES
 
 MAX_TEMPLATE_BYTES = 8 << 20
 MIN_SAVING = 0.25
@@ -34,7 +38,14 @@ MIN_EDITABLE_WORDS = 5
 
 # Negative levels store unmatched bytes as they are, so a saving does not depend on the text around.
 _LEVEL = -1
-_WORD = re.compile(r"\w+(?:\.\d+)*")
+_WORD = re.compile(r"\w+(?:\.\d+)*(?:['’][tT]\b)?")
+_MARK = "\x00"
+
+# With many more cues in one pattern, or with case folding, RE2 runs out of room for its automaton.
+_CUES_PER_PATTERN = 100
+
+# A new statement begins after a full stop, a semicolon, an empty line or a "but".
+_STATEMENT_END = re.compile(r"[.!?;]\s|\n\W*?\n|\bbut\b")
 _CHANGE = pa.struct([("expected", pa.string()), ("found", pa.string())])
 _NOTICE = pa.struct(
     [
@@ -46,50 +57,49 @@ _NOTICE = pa.struct(
     ]
 )
 
+Span = tuple[int, int]
+
 
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
-    cues: Sequence[str] = CUES,
     max_changed: float = 0.15,
+    min_saving: float = MIN_SAVING,
+    winners: int = WINNERS,
 ) -> DataFrame:
     """Find the notices in each whole text. `templates` are pairs of a license and a wording.
 
     Case, punctuation and line breaks do not matter. Up to `max_changed` of a template's words may
     be replaced, added or left out, unless that touches a number or a word such as "not". A template
-    of at least `MIN_EDITABLE_WORDS` words allows one such edit at any `max_changed` above 0.
+    of at least `MIN_EDITABLE_WORDS` words allows one such edit at any `max_changed` above 0. The
+    granting verb may give way only to a known synonym, and a notice that its own sentence denies,
+    as in "this file is not licensed under ...", does not count.
+
+    Of the templates that save at least `min_saving` of what they save on themselves, the best
+    `winners` whose decisive words are all present are aligned with a block.
 
     Returns one row per input row: `doc_id`, `text_hash`, `licenses` (distinct and sorted) and
     `notices` in text order. A notice has its `license`, its characters from `start` up to `end`,
     the `saved_bytes` and the `changes` to the wording. Null and empty texts have none. Of templates
     that match the same words, that with the most matching words wins, and then the first listed.
     """
-    cue = "(?i)" + "|".join(r"\W+".join(map(re.escape, words.split())) for words in cues)
-    if not cues or not all(re.search(cue, wording) for _, wording in templates):
-        raise ValueError("every template must contain a cue, or it could never be found")
+    if not all(_WORD.search(wording) for _, wording in templates) or not 0 <= max_changed < 1:
+        raise ValueError("every template needs a word that no allowed edit removes")
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_BYTES:
         raise ValueError(
             f"the templates go to every task, and need 1 to {MAX_TEMPLATE_BYTES} bytes"
         )
+
+    def scan(batches: Batches) -> Batches:
+        scanner = _Scanner(templates, max_changed, min_saving, winners)
+        for batch in arrays.slices(batches):
+            yield pa.record_batch({"doc": batch["doc"], "notices": scanner.notices(batch["text"])})
+
     schema = f"doc {corpus.IDENTITY}, notices array<{from_arrow_type(_NOTICE).simpleString()}>"
-    scan = partial(_scan, tuple(templates), cue, max_changed)
     licenses = F.sort_array(F.array_distinct("notices.license")).alias("licenses")
     return corpus.identified(docs).mapInArrow(scan, schema).select("doc.*", licenses, "notices")
 
 
-def _scan(
-    templates: Sequence[tuple[str, str]], cue: str, max_changed: float, batches: Batches
-) -> Batches:
-    scanner = _Scanner(templates, cue, max_changed)
-    for batch in arrays.slices(batches):
-        notices = [[] for _ in range(len(batch))]
-        for row in pc.indices_nonzero(pc.match_substring_regex(batch["text"], cue)).to_pylist():
-            notices[row] = scanner.notices(batch["text"][row].as_py())
-        yield pa.record_batch(
-            {"doc": batch["doc"], "notices": pa.array(notices, pa.list_(_NOTICE))}
-        )
-
-
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(_LEVEL, raw, write_content_size=False, write_dict_id=False)
@@ -104,6 +114,7 @@ def _spelled(words: Sequence[str]) -> bytes:
 class _Template:
     license: str
     words: list[str]
+    decisive: frozenset[str]
     compressor: zstandard.ZstdCompressor
     full_saving: int
 
@@ -122,49 +133,78 @@ class _Match:
 
 
 class _Scanner:
-    def __init__(self, templates: Sequence[tuple[str, str]], cue: str, max_changed: float) -> None:
-        self.cue, self.max_changed, self.plain = re.compile(cue), max_changed, _compressor()
-        self.templates = []
+    def __init__(
+        self,
+        templates: Sequence[tuple[str, str]],
+        max_changed: float,
+        min_saving: float = MIN_SAVING,
+        winners: int = WINNERS,
+    ) -> None:
+        self.max_changed, self.min_saving, self.winners = max_changed, min_saving, winners
+        self.plain, self.templates, cues = _compressor(), [], set()
         for name, wording in templates:
             words = _WORD.findall(wording.lower())
             spelled = _spelled(words)
             primed = _compressor(spelled)
             saving = len(self.plain.compress(spelled)) - len(primed.compress(spelled))
-            self.templates.append(_Template(name, words, primed, max(1, saving)))
+            decisive = frozenset(filter(_is_decisive, words))
+            self.templates.append(_Template(name, words, decisive, primed, max(1, saving)))
+            for cue in np.array_split(words, self._allowed(words) + 1):
+                cues.add(r"\W+".join(map(re.escape, cue)))
+        self.cues = ["|".join(some) for some in batched(sorted(cues), _CUES_PER_PATTERN)]
         self.reach = max(len(each.words) + self._allowed(each.words) for each in self.templates)
         # Read in either direction, this passes more than `reach` words and stops at white space.
         self.margin = re.compile(rf"(?:\W*+\w\S*+){{0,{self.reach + 1}}}")
 
-    def notices(self, text: str) -> list[dict]:
+    def notices(self, texts: pa.Array) -> pa.ListArray:
         """Only the surroundings of cues are cut into words, so a long text needs little memory."""
-        return [notice for region in self._regions(text) for notice in self._within(text, region)]
+        found = [[] for _ in range(len(texts))]
+        for row, cues in self._cues(texts).items():
+            text = texts[row].as_py()
+            for region, inside in self._regions(text, sorted(cues)):
+                found[row] += self._within(text, region, inside)
+        return pa.array(found, pa.list_(_NOTICE))
 
     def _allowed(self, words: list[str]) -> int:
         """How many edits a template of these words allows."""
         least = int(self.max_changed > 0 and len(words) >= MIN_EDITABLE_WORDS)
         return max(least, int(self.max_changed * len(words)))
 
-    def _regions(self, text: str) -> list[tuple[int, int]]:
-        """Separate stretches of characters that hold the blocks of all cues."""
+    def _cues(self, texts: pa.Array) -> dict[int, list[Span]]:
+        """Where each text has cues. Arrow finds them in linear time, and puts marks around them."""
+        cues, texts = {}, pc.utf8_lower(texts)
+        for pattern in self.cues:
+            rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))
+            unmarked = pc.replace_substring(texts.take(rows), _MARK, " ")
+            marked = pc.replace_substring_regex(unmarked, pattern, rf"{_MARK}\0{_MARK}")
+            for row, text in zip(rows.to_pylist(), marked.to_pylist()):
+                edges = accumulate(map(len, text.split(_MARK)[:-1]))
+                cues.setdefault(row, []).extend(batched(edges, 2))
+        return cues
+
+    def _regions(self, text: str, cues: list[Span]) -> list[tuple[Span, list[Span]]]:
+        """Separate stretches of characters that hold the blocks of all cues, each with its cues."""
         backwards, regions = text[::-1], []
-        for cue in self.cue.finditer(text):
-            start = len(text) - self.margin.match(backwards, len(text) - cue.start()).end()
-            if regions and start <= regions[-1][1]:
-                start, _ = regions.pop()
-            regions.append((start, self.margin.match(text, cue.end()).end()))
+        for cue in cues:
+            start = len(text) - self.margin.match(backwards, len(text) - cue[0]).end()
+            end, inside = self.margin.match(text, cue[1]).end(), []
+            if regions and start <= regions[-1][0][1]:
+                (start, reached), inside = regions.pop()
+                end = max(end, reached)
+            inside.append(cue)
+            regions.append(((start, end), inside))
         return regions
 
-    def _within(self, text: str, region: tuple[int, int]) -> list[dict]:
+    def _within(self, text: str, region: Span, cues: list[Span]) -> list[dict]:
         """A block reaches a longest notice to either side of a cue. Confirmed words are used up."""
         tokens = list(_WORD.finditer(text, *region))
         words = [token[0].lower() for token in tokens]
         ends = [token.end() for token in tokens]
-        cue_starts = [cue.start() for cue in self.cue.finditer(text, *region)]
-        cues = np.searchsorted(ends, cue_starts, side="right")
+        spanned = (range(bisect_right(ends, a), bisect_left(ends, b) + 1) for a, b in cues)
         found = []
-        for cue in np.unique(cues[cues < len(words)]).tolist():
+        for cue in sorted(set().union(*spanned) - {len(words)}):
             low = max(0, cue - self.reach)
-            while words[cue] and (match := self._best(words[low : cue + self.reach], cue - low)):
+            if words[cue] and (match := self._best(words[low : cue + self.reach], cue - low)):
                 first, end = low + match.first, low + match.end
                 words[first:end] = [""] * (end - first)
                 found.append(
@@ -176,7 +216,9 @@ class _Scanner:
                         "changes": match.changes,
                     }
                 )
-        return sorted(found, key=lambda notice: notice["start"])
+        found.sort(key=lambda notice: notice["start"])
+        free_from = [region[0], *(notice["end"] for notice in found)]
+        return [each for each, start in zip(found, free_from) if not _is_denied(each, text, start)]
 
     def _best(self, block: list[str], cue: int) -> _Match | None:
         """Each template sees as much of the block as a notice of its length at the cue could cover.
@@ -192,12 +234,14 @@ class _Scanner:
             if spelled not in plain_sizes:
                 plain_sizes[spelled] = len(self.plain.compress(spelled))
             saved = plain_sizes[spelled] - len(template.compressor.compress(spelled))
-            if saved >= MIN_SAVING * template.full_saving:
+            if saved >= self.min_saving * template.full_saving:
                 ranking.append((-min(1, saved / template.full_saving), -saved, number, near))
-        confirmed = (
+        aligned = (
             self._confirm(number, block[near], near.start, -saved)
-            for _, saved, number, near in sorted(ranking)[:WINNERS]
+            for _, saved, number, near in sorted(ranking)
+            if self.templates[number].decisive <= set(block[near])
         )
+        confirmed = islice(aligned, self.winners)
         at_cue = (match for match in confirmed if match and match.first <= cue < match.end)
         return min(at_cue, key=_Match.rank, default=None)
 
@@ -210,14 +254,37 @@ class _Scanner:
         for kind, *edges in difflib.SequenceMatcher(None, expected, found, False).get_opcodes():
             if kind != "equal":
                 old, new = expected[edges[0] : edges[1]], found[edges[2] : edges[3]]
-                if any(word in DECISIVE_WORDS or re.search(r"\d", word) for word in old + new):
-                    return None
-                if DECISIVE_PAIRS & set(pairwise(expected[max(0, edges[0] - 1) : edges[1]])):
+                if _changes_meaning(expected[: edges[0]][-1:], old, new):
                     return None
                 changes.append({"expected": " ".join(old), "found": " ".join(new)})
         return _Match(number, shift + first, shift + end, len(expected) - edits, saved, changes)
 
 
+def _is_decisive(word: str) -> bool:
+    return word in wordings.DECISIVE_WORDS or bool(re.search(r"\d|n['’]t$", word))
+
+
+def _changes_meaning(before: list[str], old: list[str], new: list[str]) -> bool:
+    """Whether a notice says something else once `old`, after the word `before`, becomes `new`."""
+    grants = wordings.GRANTING_VERBS.intersection(old)
+    return bool(
+        any(map(_is_decisive, old + new))
+        or wordings.DECISIVE_PAIRS.intersection(pairwise(before + old))
+        or (grants and wordings.GRANTING_SYNONYMS.isdisjoint(new))
+    )
+
+
+def _is_denied(notice: dict, text: str, earliest: int) -> bool:
+    """Whether the statement around a notice, which starts at `earliest` or later, takes it back.
+
+    A grant is void wherever the denial stands. "Do not copy, all rights reserved" still reserves.
+    """
+    before = " ".join(_STATEMENT_END.split(text[earliest : notice["start"]].lower())[-1].split())
+    anchor = "$" if notice["license"] == wordings.RESERVATION else ""
+    after = re.compile(wordings.DENIAL_AFTER, re.IGNORECASE).match(text, notice["end"])
+    return bool(re.search(f"(?:{wordings.DENIAL_BEFORE}){anchor}", before) or after)
+
+
 def _align(expected: list[str], words: list[str]) -> tuple[int, int, int]:
     """The fewest word edits that turn `expected` into some stretch of `words`, and that stretch.
 

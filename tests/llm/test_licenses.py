@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 from tenderlake.llm.license_templates import TEMPLATES
-from tenderlake.llm.licenses import scan_licenses
+from tenderlake.llm.licenses import _WORD, _Match, _Scanner, scan_licenses
 from tests.llm.documents import documents, odd_rows, prose
 
 MIT_GRANT = max((wording for name, wording in TEMPLATES if name == "MIT"), key=len)
@@ -60,7 +60,7 @@ def test_one_line_notices_may_differ_in_one_word_that_is_not_decisive(spark):
         "Licensed under the MIT campus rules": [],
         "Ask about the MIT License": [],
         "Licensed under CC 4.0": [],
-        "Licensed under CC BY 3.0": [],
+        "Licensed under CC BY 5.0": [],
         "All rights waived": [],
     }
     found = [
@@ -88,10 +88,10 @@ def test_odd_rows_have_no_notices(spark):
 
 def test_callers_may_bring_their_own_templates(spark):
     templates = [("house", "Uso permitido somente para pesquisa acadêmica.")]
-    (row,) = scan(spark, [templates[0][1].upper()], templates=templates, cues=["permitido"])
+    (row,) = scan(spark, [templates[0][1].upper()], templates=templates)
     assert row.licenses == ["house"]
-    with pytest.raises(ValueError, match="cue"):
-        scan(spark, [], templates=templates)
+    with pytest.raises(ValueError, match="needs a word"):
+        scan(spark, [], templates=[("house", "...")])
 
 
 def test_notices_far_apart_and_side_by_side_in_a_long_text_keep_their_places(spark):
@@ -103,3 +103,52 @@ def test_notices_far_apart_and_side_by_side_in_a_long_text_keep_their_places(spa
         text += f"{wording}\n"
     (found,) = scan(spark, [text])
     assert [(each.license, each.start, each.end) for each in found.notices] == expected
+
+
+def test_a_notice_counts_only_if_its_sentence_means_it(spark):
+    # Altered and misleading notices, made up for the test.
+    reserved = "LicenseRef-all-rights-reserved"
+    cases = {
+        "This file is not licensed under the MIT License.": [],
+        "This image is NOT\nlicensed under CC BY 4.0.": [],
+        "The code isn't, and never was, released under the MIT License.": [],
+        "It is no  longer licensed under the MIT License.": [],
+        "This work isn't licensed under the GNU General Public License, version 3.": [],
+        "SPDX-License-Identifier: MIT does not apply here.": [],
+        "Unlicensed under the MIT License": [],
+        MIT_GRANT.replace("granted", "denied"): [],
+        "SPDX-License-Identifier: EPL-2.0": [],
+        "Not all rights reserved.": [],
+        "Do not copy, all rights reserved.": [reserved],
+        "It is not finished. Licensed under the MIT License, not the GPL.": ["MIT"],
+        "It is not in the public domain but licensed under the MIT License.": ["MIT"],
+        "SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+        "\x00 Available under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This work is marked with CC0 1.0 Universal.": ["CC0-1.0"],
+        "Copyright (c) 2020 Somebody. All rights reserved.\n\nRedistribution and use in source and "
+        "binary forms, with or without\nmodification, are permitted provided that the following "
+        "conditions are met:": ["LicenseRef-BSD-style", reserved],
+    }
+    assert dict(zip(cases, (row.licenses for row in scan(spark, cases)))) == cases
+
+
+def test_the_scan_equals_aligning_every_template_with_edited_notices(spark):
+    random, scanner, texts = Random(4), _Scanner(TEMPLATES, max_changed=0.15), []
+    for _, wording in TEMPLATES * 4:
+        words = _WORD.findall(wording.lower())
+        for _ in range(random.randint(1, max(1, len(words) // 7))):
+            place, new = random.randrange(len(words)), random.choice([[], ["available"], ["zz"]])
+            words[place : place + random.randrange(2)] = new
+        texts.append(" ".join(["lorem", "ipsum", *words, "dolor", "sit"]))
+
+    def best_alignment(text):
+        matches = (scanner._confirm(n, text.split(), 0, 0) for n in range(len(TEMPLATES)))
+        best = min(filter(None, matches), key=_Match.rank, default=None)
+        return best and (TEMPLATES[best.template][0], " ".join(text.split()[best.first : best.end]))
+
+    expected = list(map(best_alignment, texts))
+    assert sum(map(bool, expected)) > len(texts) / 2
+    for text, best, row in zip(texts, expected, scan(spark, texts)):
+        found = [(each.license, text[each.start : each.end]) for each in row.notices]
+        assert found == ([best] if best else [])
