@@ -6,11 +6,12 @@ stretch of windows with one anchor. Equal windows have equal anchors, so all occ
 meet in the shard of its anchor. Each shard indexes its segments, streams them through the index,
 and reports where the matching statistics reach the window's length.
 
-Two things keep the shards small and even. A segment whose anchor occurs nowhere else cannot repeat
-and is left out, and segments with equal anchor and content hashes are indexed and streamed once.
+Three things keep the shards small and even. A segment whose anchor occurs nowhere else cannot
+repeat and is left out. Segments with equal anchor and content hashes are indexed and streamed once.
+And where too many differing segments share an anchor, they are cut again by longer anchors.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ ANCHOR_WORDS = 8
 SHARD_WORDS = 400_000
 CROWDED_ANCHOR = 512
 
-_SEGMENTS = f"doc {corpus.IDENTITY}, start int, length int, anchor bigint, content bigint"
+_SEGMENT = "start int, length int, anchor bigint, content bigint"
+_SEGMENTS = f"doc {corpus.IDENTITY}, {_SEGMENT}"
 _SPANS = "array<struct<start: int, length: int>>"
 
 
@@ -48,17 +50,17 @@ def remove_repeated_passages(
     or short text loses nothing. A repeated row is a copy, so both lose all their windows.
 
     `shard_words` sizes one index, and an anchor of more than `crowded_anchor` differing segments
-    is split over the shards window by window. Neither changes the result.
+    is split over the shards by longer anchors. Neither changes the result.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
+    if window < 1 or crowded_anchor < 1:
+        raise ValueError("a window has at least one word, and an anchor room for one segment")
     with staging() as stage:
         texts = corpus.identified(docs)
-        segments = stage(texts.mapInArrow(partial(_cut_segments, window), _SEGMENTS))
+        segments = stage(texts.mapInArrow(partial(_cut_segments, window, ANCHOR_WORDS), _SEGMENTS))
         shared = stage(_anchors_with_more_than(1, segments))
         suspects = stage(segments.join(shared, "anchor", "left_semi"))
         pieces = stage(_distinct_pieces(docs, suspects, crowded_anchor, stage))
-        repeats = stage(_repeats(pieces, window, shard_words, stage))
+        repeats = stage(_repeats(pieces, window, shard_words, crowded_anchor, stage))
         spans = suspects.join(repeats, ["anchor", "content"]).select(
             "doc", (F.col("start") + F.col("offset")).alias("start"), F.col("words").alias("length")
         )
@@ -86,39 +88,53 @@ def _distinct_pieces(
     distinct = segments.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "length")).alias("first")
     )
-    distinct = stage(distinct.select("anchor", "content", "copies", "first.*"))
-    crowded = _anchors_with_more_than(crowded_anchor, distinct).withColumn("crowded", F.lit(True))
-    flagged = distinct.join(stage(crowded), "anchor", "left").fillna({"crowded": False})
+    distinct = distinct.select("anchor", "content", "copies", "first.*")
+    flagged = _with_crowded(distinct, crowded_anchor, stage)
     wanted = _per_document(flagged, "anchor", "content", "copies", "crowded")
     schema = "length int, anchor long, content long, copies long, crowded boolean, text string"
     return corpus.join_texts(docs, wanted).mapInArrow(_read_pieces, schema)
 
 
-def _repeats(pieces: DataFrame, window: int, shard_words: int, stage: Stage) -> DataFrame:
+def _with_crowded(pieces: DataFrame, crowded_anchor: int, stage: Stage) -> DataFrame:
+    pieces = stage(pieces)
+    crowded = _anchors_with_more_than(crowded_anchor, pieces).withColumn("crowded", F.lit(True))
+    return pieces.join(stage(crowded), "anchor", "left").fillna({"crowded": False})
+
+
+def _repeats(
+    pieces: DataFrame, window: int, shard_words: int, crowded_anchor: int, stage: Stage
+) -> DataFrame:
     """The repeated stretches of each piece, as `offset` and number of `words`.
 
-    The pieces of a crowded anchor would overfill its shard. Each of their windows becomes a piece
-    of its own, anchored by all its words, and so they spread over all shards.
+    The pieces of a crowded anchor would overfill its shard. Like documents, they are cut into parts
+    by anchors three times as long, until none is crowded; one as long as a window never is. Equal
+    windows still meet in one shard, and what the index finds in a part is handed back up.
     """
-    offset, text = F.col("offset"), F.col("text")
-    windows = (
-        pieces.where("crowded")
-        .withColumn("words", F.split(text, " "))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
-        .withColumn("text", F.array_join(F.slice("words", offset + 1, window), " "))
-        .withColumns({"own_anchor": F.xxhash64(text), "own_content": F.xxhash64(F.lit(1), text)})
-    )
-    own = F.col("own_anchor").alias("anchor"), F.col("own_content").alias("content")
-    singly = windows.groupBy(*own, "text").agg(F.sum("copies").alias("copies"))
-    singly = stage(singly.where(F.col("copies") > 1).withColumn("length", F.lit(window)))
-    indexed = singly.unionByName(pieces.where(~F.col("crowded")).drop("crowded"))
-    found = stage(_search_shards(indexed, window, shard_words))
-
-    confirmed = found.select(found.anchor.alias("own_anchor"), found.content.alias("own_content"))
-    repeated = windows.join(confirmed, ["own_anchor", "own_content"], "left_semi")
-    # The windows of a piece all overlap, so those that repeat cover one stretch.
-    stretch = F.min(offset), F.max(offset) - F.min(offset) + window
-    return found.union(repeated.groupBy("anchor", "content").agg(*stretch))
+    levels, cuts, anchor_words = [pieces], [], ANCHOR_WORDS
+    while anchor_words < window and not levels[-1].where("crowded").isEmpty():
+        anchor_words *= 3
+        cuts.append(stage(_cut_again(levels[-1].where("crowded"), window, anchor_words)))
+        levels[-1] = levels[-1].where(~F.col("crowded"))
+        parts = cuts[-1].groupBy("anchor", "content", "length", "text")
+        parts = parts.agg(F.sum("copies").alias("copies"))
+        levels.append(_with_crowded(parts, crowded_anchor, stage))
+    found = stage(_search_shards(reduce(DataFrame.unionByName, levels), window, shard_words))
+    known = found
+    for parts in reversed(cuts):
+        offset = F.col("start") + F.col("offset")
+        lifted = parts.join(known, ["anchor", "content"]).select("whole.*", offset, "words")
+        known = found.union(lifted)
+    return known
+
+
+def _cut_again(pieces: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """The segments of pieces, each with its `text` and the `whole` piece's name and `copies`."""
+    whole = F.struct("anchor", "content").alias("whole")
+    texts = pieces.select(F.struct(whole, "copies", "text").alias("doc"), "text")
+    schema = f"doc {dict(texts.dtypes)['doc']}, {_SEGMENT}"
+    parts = texts.mapInArrow(partial(_cut_segments, window, anchor_words), schema)
+    words = F.slice(F.split("text", " "), F.col("start") + 1, F.col("length"))
+    return parts.select("*", "doc.*").drop("doc").withColumn("text", F.array_join(words, " "))
 
 
 def _search_shards(pieces: DataFrame, window: int, shard_words: int) -> DataFrame:
@@ -161,9 +177,9 @@ def _lowest_in_reach(values: np.ndarray, reach: int) -> tuple[np.ndarray, np.nda
     return values, places
 
 
-def _cut_segments(window: int, batches: Batches) -> Batches:
+def _cut_segments(window: int, anchor_words: int, batches: Batches) -> Batches:
     """The windows of a segment hold their anchor at different places, so no two are equal."""
-    anchor_words = min(ANCHOR_WORDS, window)
+    anchor_words = min(anchor_words, window)
     for batch in arrays.slices(batches):
         words = Words(batch["text"])
         firsts, per_text = words.windows(window)
