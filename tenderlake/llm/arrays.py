@@ -80,6 +80,16 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def tallies(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """For each piece, a list of its distinct values: each `value` and how many `times` it comes."""
+    encoded = values.dictionary_encode()
+    keys = owners(np.diff(offsets)) << 32 | encoded.indices.to_numpy()
+    keys, times = np.unique(keys, return_counts=True)
+    fields = [encoded.dictionary.take(keys % 2**32), times]
+    entries = pa.StructArray.from_arrays(fields, ["value", "times"])
+    return lists(keys.searchsorted(np.arange(len(offsets)) << 32), entries)
+
+
 def strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
     """UTF-8 bytes as one string per piece."""
     buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)

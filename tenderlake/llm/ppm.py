@@ -34,6 +34,7 @@ BEFORE, END = 0xFE, 0xFF
 _LOWER_CASE = bytes(range(256)).lower()
 _COUNT_BYTES = 4 << 20
 _CACHE_BITS = 20
+_TALLIES = "array<struct<value: long, times: long>>"
 
 
 @dataclass(frozen=True)
@@ -63,17 +64,18 @@ class PpmModel:
         spends eight bits on everything.
 
         The prices of at most `common_grams` frequent grams are broadcast. All other grams are
-        priced in their shards and joined, so that bound does not change the result.
+        priced in their shards and joined, once per document, so that bound changes no result.
         """
         with staging() as stage:
             common = self.price(corpus.most_frequent(self.counts, common_grams)).toArrow()
             common = docs.sparkSession.sparkContext.broadcast(common.sort_by("gram"))
-            schema = f"doc {corpus.IDENTITY}, n_bytes long, common double, rare array<long>"
+            schema = f"doc {corpus.IDENTITY}, n_bytes long, common double, rare {_TALLIES}"
             scored = corpus.identified(docs).mapInArrow(partial(_score, self.order, common), schema)
             scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
-            rare = scored.select("row", F.explode("rare").alias("gram"))
+            rare = scored.select("row", F.inline("rare").alias("gram", "times"))
             prices = stage(self.price(rare.select("gram").distinct()))
-            rest = rare.join(prices, "gram").groupBy("row").agg(F.sum("bits").alias("rest"))
+            spent = F.sum(F.col("times") * F.col("bits")).alias("rest")
+            rest = rare.join(prices, "gram").groupBy("row").agg(spent)
             bits = F.col("common") + F.coalesce("rest", F.lit(0.0))
             probability = (bits * -math.log10(2)).alias("log10_probability")
             rows = scored.join(rest, "row", "left")
@@ -211,6 +213,6 @@ def _score(order: int, common: Broadcast, batches: Batches) -> Batches:
                 "doc": batch["doc"],
                 "n_bytes": np.diff(offsets) - 1,
                 "common": arrays.piece_sums(bits, offsets),
-                "rare": arrays.lists(rare.searchsorted(offsets), grams[rare]),
+                "rare": arrays.tallies(rare.searchsorted(offsets), pa.array(grams[rare])),
             }
         )

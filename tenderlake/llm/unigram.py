@@ -18,6 +18,7 @@ COMMON_WORDS = 500_000
 COMMON_WORD_BYTES = 32
 
 _SLICE_BYTES = 4 << 20
+_TALLIES = "array<struct<value: string, times: long>>"
 
 
 def score_unigram(
@@ -33,7 +34,7 @@ def score_unigram(
     training rows every probability is 1. Repeated training rows count again.
 
     At most `common_words` short, frequent words are broadcast. The others are looked up by a join,
-    so the vocabulary may have any size, and no frequent word is a join key.
+    once per document, so the vocabulary may have any size, and no frequent word is a join key.
     """
     with staging() as stage:
         counts = training.select(corpus.text().alias("text")).mapInArrow(
@@ -46,14 +47,15 @@ def score_unigram(
         short = counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
         common = corpus.most_frequent(short, common_words).toArrow().combine_chunks()
         score = partial(_score_common, docs.sparkSession.sparkContext.broadcast(common))
-        schema = f"doc {corpus.IDENTITY}, words long, known long, logs double, rare array<string>"
+        schema = f"doc {corpus.IDENTITY}, words long, known long, logs double, rare {_TALLIES}"
         scored = corpus.identified(docs).mapInArrow(score, schema)
         scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
+        more_logs = F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("more_logs")
         rare = (
-            scored.select("row", F.explode("rare").alias("word"))
+            scored.select("row", F.inline("rare").alias("word", "times"))
             .join(counts.hint("shuffle_hash"), "word")
             .groupBy("row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
+            .agg(F.sum("times").alias("more"), more_logs)
         )
         n_tokens = F.col("words") + 1
         logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + math.log10(ends + 1)
@@ -90,6 +92,6 @@ def _score_common(common: Broadcast, batches: Batches) -> Batches:
                 "words": words.per_text,
                 "known": known,
                 "logs": arrays.piece_sums(logs[places], words.offsets),
-                "rare": arrays.lists(rare_offsets, spelled.filter(places < 0)),
+                "rare": arrays.tallies(rare_offsets, spelled.filter(places < 0)),
             }
         )

@@ -3,8 +3,11 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tenderlake.llm import arrays
 from tenderlake.llm.ppm import BEFORE, END, PpmModel
 from tenderlake.llm.unigram import score_unigram
 from tests.llm.documents import assert_rows, documents, odd_rows, prose, words_of
@@ -92,3 +95,11 @@ def test_models_that_have_seen_nothing(spark):
     docs, nothing = documents(spark, [(1, "ab")]), documents(spark, [])
     assert PpmModel.fit(nothing).score(docs).first().bits == 24
     assert score_unigram(docs, nothing).drop("text_hash").first() == (1, 2, 0, 0, 0.0)
+
+
+def test_a_value_that_fills_a_text_goes_into_the_join_once():
+    values = pa.array(["x"] * 100_000 + ["y", "x", "y"])
+    tallies = arrays.tallies(np.array([0, 0, 100_000, 100_003, 100_003]), values).to_pylist()
+    assert [[tuple(entry.values()) for entry in text] for text in tallies] == [
+        [], [("x", 100_000)], [("x", 1), ("y", 2)], []
+    ]
