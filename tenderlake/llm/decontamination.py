@@ -49,14 +49,16 @@ def find_contamination(
     if window < 1 or mismatches < 0:
         raise ValueError("a window has at least one word, and mismatches cannot be negative")
     with staging() as stage:
-        prefixes = stage(_prefixes(docs, items, window, mismatches, stage))
+        shingles = stage(_item_shingles(items, window))
+        prefixes = stage(_prefixes(docs, shingles.drop("item_id").distinct(), mismatches, stage))
         probe = partial(_probe, _Filter.of(prefixes), window)
         schema = f"doc {corpus.IDENTITY}, n_words long, shingle long, place long, around string"
         scanned = stage(corpus.identified(docs).mapInArrow(probe, schema))
-        hits = _verify(scanned.where(F.col("shingle").isNotNull()), prefixes, window)
+        hits = stage(_verify(scanned.where(F.col("shingle").isNotNull()), prefixes, window))
+        found = _merged(hits).join(_items_hit(hits, shingles), "doc")
         spans = F.coalesce("spans", F.array())
         n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-        rows = scanned.where(F.col("shingle").isNull()).join(_merged(hits), "doc", "left")
+        rows = scanned.where(F.col("shingle").isNull()).join(found, "doc", "left")
         return materialize(
             rows.select(
                 "doc.*",
@@ -108,18 +110,19 @@ class _Filter:
         return tuple(np.concatenate(found, axis=1))
 
 
-def _prefixes(
-    docs: DataFrame, items: DataFrame, window: int, mismatches: int, stage: Stage
-) -> DataFrame:
-    """For each window of each item, its rarest shingles, with their `offset` in it.
+def _item_shingles(items: DataFrame, window: int) -> DataFrame:
+    id_type = items.schema["item_id"].dataType.simpleString()
+    schema = f"item_id {id_type}, window string, width long, offset long, shingle long"
+    items = items.select("item_id", corpus.text().alias("text"))
+    return items.mapInArrow(partial(_shingle_items, window), schema)
+
+
+def _prefixes(docs: DataFrame, shingles: DataFrame, mismatches: int, stage: Stage) -> DataFrame:
+    """For each window, however many items share it, its rarest shingles and their `offset` in it.
 
     Rarity counts occurrences in the corpus, and then in the benchmark. A differing word spoils at
     most `width` shingles, so one more than can be spoilt is the shortest prefix that loses nothing.
     """
-    id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"item_id {id_type}, window string, width long, offset long, shingle long"
-    items = items.select("item_id", corpus.text().alias("text"))
-    shingles = stage(items.mapInArrow(partial(_shingle_items, window), schema).distinct())
     texts = docs.select(corpus.text().alias("text"))
     in_corpus = texts.mapInArrow(partial(_count, _Filter.of(shingles)), "shingle long, seen long")
     rarity = (
@@ -128,15 +131,15 @@ def _prefixes(
         .agg(F.sum("seen").alias("seen"), F.count_if(F.col("seen").isNull()).alias("listed"))
     )
     by_rarity = F.sort_array(F.collect_list(F.struct("seen", "listed", "shingle", "offset")))
-    windows = shingles.join(stage(rarity), "shingle").groupBy("item_id", "window", "width")
+    windows = shingles.join(stage(rarity), "shingle").groupBy("window", "width")
     windows = windows.agg(by_rarity.alias("ranked"))
     allowed = F.least(F.lit(mismatches), F.floor((F.size("ranked") - 1) / F.col("width")))
     prefix = F.slice("ranked", 1, (allowed * F.col("width") + 1).cast("int"))
-    return windows.select("item_id", "window", "width", allowed.alias("allowed"), F.inline(prefix))
+    return windows.select("window", "width", allowed.alias("allowed"), F.inline(prefix))
 
 
 def _verify(probes: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
-    """The occurrences of windows, as `doc`, `item_id`, `start` and `end`."""
+    """The occurrences of windows, as `doc`, `window`, `start` and `end`."""
     wanted = F.split("window", " ")
     start, length = F.col("place") - F.col("offset"), F.size(wanted)
     long_enough = length <= F.col("n_words")
@@ -147,12 +150,12 @@ def _verify(probes: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
     return (
         probes.join(prefixes, "shingle")
         .where(F.when(long_enough & fits, F.size(differing) <= F.col("allowed")))
-        .select("doc", "item_id", start.alias("start"), (start + length).alias("end"))
+        .select("doc", "window", start.alias("start"), (start + length).alias("end"))
     )
 
 
 def _merged(hits: DataFrame) -> DataFrame:
-    """Per `doc`, the fewest `spans` (`start`, `end`) that cover its hits, and their `item_ids`.
+    """Per `doc`, the fewest `spans` (`start`, `end`) that cover its hits.
 
     One sorted pass joins the hits, so only the finished spans of a document are held at once.
     """
@@ -160,18 +163,24 @@ def _merged(hits: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(F.col("start") > reach, F.lit(True)), F.col("start"))
     spans = (
-        hits.distinct()
+        hits.drop("window")
         .withColumn("opening", opening)
         .withColumn("opening", F.max("opening").over(in_order))
         .groupBy("doc", F.col("opening").alias("start"))
-        .agg(F.max("end").alias("end"), F.collect_set("item_id").alias("item_ids"))
+        .agg(F.max("end").alias("end"))
     )
     return spans.groupBy("doc").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     )
 
 
+def _items_hit(hits: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Per `doc`, its `item_ids`. A window meets its items once, however often it occurs there."""
+    holders = shingles.where(F.col("offset") == 0).select("window", "item_id").distinct()
+    met = hits.select("doc", "window").distinct().join(holders, "window")
+    return met.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def _shingle_items(window: int, batches: Batches) -> Batches:
     """One row for each shingle of each window."""
     for batch in arrays.slices(batches, arrays.SLICE_BYTES // window):

@@ -75,3 +75,15 @@ def test_a_text_that_quotes_the_benchmark_very_often_gets_every_span(spark):
     assert apart.spans == [(16 * quote, 16 * quote + 15) for quote in range(quotes)]
     assert (apart.n_hit, apart.item_ids) == (15 * quotes, [1, 2])
     assert touching.spans == [(0, 45)]
+
+
+def test_a_window_of_many_items_that_occurs_often_is_not_multiplied_out(spark):
+    question, many = prose(Random(8), 13), 20_000
+    docs = documents(spark, [(1, f"{question} gap " * many)])
+    found = find_contamination(docs, benchmark(spark, [(n, question) for n in range(many)])).first()
+    assert (found.n_hit, found.item_ids) == (13 * many, list(range(many)))
+
+
+def test_an_empty_benchmark_leaves_real_documents_alone(spark):
+    docs, items = documents(spark, [(1, "one two")]), benchmark(spark, [(1, "one two")]).limit(0)
+    assert_rows(find_contamination(docs, items).select("n_words", "contaminated"), [(2, False)])
