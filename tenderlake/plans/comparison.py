@@ -73,11 +73,6 @@ class DayComparison:
         """One row with the sizes of both sets and of their two differences."""
         return self.presence.agg(*_counts())
 
-    @property
-    def new_notices(self) -> DataFrame:
-        """The `SAMPLE_FIELDS` of all new notices."""
-        return self._notices_with(self.new_keys)
-
     @property
     def sample_keys(self) -> DataFrame:
         """The ten lowest new keys."""

@@ -59,8 +59,7 @@ FROM stored_notices WHERE {sql.CLOSES_SOON}"""
 
 def deadline_range_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Key and deadline of the notices that close within seven days, from a committed table."""
-    table, _ = setup.stored_table(spark, folder)
-    table.replace(table.read())
+    table = setup.committed_table(spark, folder)
     return find_stored_alerts(table, setup.AS_OF).closing.select(KEY, DEADLINE)
 
 

@@ -7,6 +7,7 @@ from tenderlake.plans.comparison import (
     SAMPLE_FIELDS,
     DayComparison,
     compare_days,
+    compare_stored_days,
     comparison_history,
 )
 from tenderlake.queries import setup
@@ -58,8 +59,9 @@ ORDER BY numero_controle LIMIT 10""",
 
 
 def new_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """The details of every stored notice whose key is new today."""
-    return _on_table(spark, folder).new_notices.select(*SAMPLE_FIELDS)
+    """The details of every notice whose key is new today, looked up in a committed table."""
+    table = setup.committed_table(spark, folder)
+    return table.look_up(compare_stored_days(table, setup.AS_OF).new_keys).select(*SAMPLE_FIELDS)
 
 
 NEW_NOTICES_SQL = sql.statement(_TABLE_DAYS_SQL, f"SELECT {_SAMPLE_FIELDS_SQL} {_NEW_NOTICES_SQL}")

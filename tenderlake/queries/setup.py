@@ -68,8 +68,15 @@ def stored_table(spark: SparkSession, folder: str) -> tuple[NoticeTable, str]:
     return NoticeTable(spark, f"{output}/notices", stored(spark, folder)), output
 
 
+def committed_table(spark: SparkSession, folder: str) -> NoticeTable:
+    """The stored notices as they are, written as a table so that reads can skip files."""
+    table, _ = stored_table(spark, folder)
+    table.replace(table.read())
+    return table
+
+
 def repaired_table(spark: SparkSession, folder: str) -> tuple[NoticeTable, str]:
-    """The same for loads, which need one row per key. The other rows go to a side folder."""
+    """`stored_table` for loads, which need one row per key. The other rows go to a side folder."""
     table, output = stored_table(spark, folder)
     repair_keys(stored(spark, folder), table, output)
     return table, output
