@@ -64,9 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     They are computed once, their lineage is cut, and later joins are planned from their real size.
-    The files stay, so this is for rows that a returned frame still reads.
+    The folder made here stays until the application ends, so a returned frame can still read it.
     """
-    return _write_and_read(rows, fresh_folder(rows.sparkSession, "intermediate"))
+    path = fresh_folder(rows.sparkSession, "intermediate")
+    written = _write_and_read(rows, path)
+    files, own_folder = locate(rows.sparkSession, path)
+    files.deleteOnExit(own_folder)
+    return written
 
 
 @contextmanager
