@@ -94,9 +94,10 @@ def test_the_language_model_compresses_held_out_texts(spark, sample_tables):
 def test_the_command_line_writes_a_mix_of_all_documents(spark, sample_tables, output):
     main(["source_mix", "--data", sample_tables, "--output", output])
     rows = pq.read_table(output).to_pylist()
-    assert sorted(row["doc_id"] for row in rows) == list(column(sample_tables, "documents", "text"))
+    doc_ids = list(column(sample_tables, "documents", "text"))
+    assert sorted(row["doc_id"] for row in rows if row["epoch"] == 0) == doc_ids
     taken = sorted(row["position"] for row in rows if row["selected"])
-    assert taken == list(range(len(taken))) and len(taken) > 0.9 * len(rows)
+    assert taken == list(range(len(doc_ids)))
 
 
 def test_empty_tables_give_empty_results(spark, sample_tables, tmp_path):
