@@ -1,5 +1,7 @@
 """Columns of text as NumPy arrays, for the work that tasks do on Arrow batches."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -31,6 +33,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators keep it, and the process lives on."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(values / 2)

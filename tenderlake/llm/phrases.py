@@ -36,18 +36,14 @@ class PhraseEnds:
         """
         opens, closes = (resembles(words, ends) for ends in (self.first_words, self.last_words))
         openings, starts, spellings = np.flatnonzero(opens[numbers]), [], []
+        words_left = offsets[offsets.searchsorted(openings, side="right")] - openings
         for size in (*PHRASE_WORDS, PHRASE_WORDS[-1] + 1):
-            fitting = within_texts(openings, size, offsets)
+            fitting = openings[words_left >= size]
             starts.append(fitting[closes[numbers[fitting + size - 1]]])
             spellings.append(spelled(words, numbers, starts[-1], size))
         return np.concatenate(starts), pa.concat_arrays(spellings)
 
 
-def within_texts(starts: np.ndarray, size: int, offsets: np.ndarray) -> np.ndarray:
-    """Those of the starts from which `size` words lie in one text."""
-    return starts[starts + size <= offsets[offsets.searchsorted(starts, side="right")]]
-
-
 def spelled(words: pa.Array, numbers: np.ndarray, starts: np.ndarray, size: int) -> pa.Array:
     """The runs of `size` words from each start, joined by spaces."""
     return pc.binary_join_element_wise(*(words.take(numbers[starts + n]) for n in range(size)), " ")
@@ -65,9 +61,9 @@ def suspect_phrases(
     Odds count occurrences in toxic sentences against those in clean ones. `word_odds` has the
     highest of each sentence's words.
     """
-    sentence, found = arrays.owners(np.diff(offsets)), []
+    sentence, found = arrays.owners(np.diff(offsets)).astype(np.int32), []
     for size in PHRASE_WORDS:
-        starts = within_texts(np.arange(len(numbers)), size, offsets)
+        starts = np.flatnonzero(sentence[: 1 - size] == sentence[size - 1 :])
         hashes = np.zeros(len(starts), dtype=np.uint64)
         for place in range(size):
             hashes = arrays.mix(hashes + numbers[starts + place].astype(np.uint64) + 1)

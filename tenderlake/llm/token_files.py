@@ -13,6 +13,7 @@ attempt writes under a name of its own, so a file left by a lost executor is nev
 
 import struct
 import uuid
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 
@@ -59,7 +60,8 @@ def write_tokens(
     order = ["place", "doc.doc_id", "doc.text_hash"]
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_shard, _address(spark, folder), encoder, end_id)
-    shards = in_order.select("doc.doc_id", "text").mapInArrow(write, _MANIFEST)
+    shards = in_order.select("doc.doc_id", "text").mapInArrow(partial(_tidily, write), _MANIFEST)
+    arrays.release_memory()
     with session_defaults(spark, SMALL_ARROW_BATCHES):
         shards.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
@@ -81,7 +83,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """
     shards = read_manifest(spark, folder).repartition(shuffle_partitions(spark))
     schema = "doc_id long, shard int, start long, n_tokens long, ids binary"
-    return shards.mapInArrow(partial(_read_shards, _address(spark, folder)), schema)
+    read = partial(_read_shards, _address(spark, folder))
+    return shards.mapInArrow(partial(_tidily, read), schema)
 
 
 class TokenShard:
@@ -118,6 +121,12 @@ def _address(spark: SparkSession, folder: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
+def _tidily(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Run a task, and leave its worker, which then idles beside busy ones, as small as it was."""
+    yield from task(batches)
+    arrays.release_memory()
+
+
 def _pack_names(doc_ids: pa.Array) -> bytes:
     steps = np.diff(doc_ids.fill_null(0).to_numpy(), prepend=0).astype("<i8")
     nulls = np.packbits(doc_ids.is_null().to_numpy(zero_copy_only=False))

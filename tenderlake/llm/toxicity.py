@@ -122,6 +122,8 @@ class ToxicityModel:
         sample = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
         is_toxic = sample["label"].to_numpy() == 1
         model = _train(sample["text"].combine_chunks(), is_toxic, landmarks, seed)
+        del sample
+        arrays.release_memory()
         if not (model.decision or model.phrase_machine):
             log.warning("the labels taught the toxicity model nothing, so it passes every text")
         return model
@@ -285,7 +287,8 @@ def _inner_stems(spans: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, pa.Ar
 def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> ToxicityModel:
     """One machine for the toxic sentences that a phrase explains, and one for the others."""
     words, numbers, offsets = _plain_words(texts)
-    sentence = arrays.owners(np.diff(offsets))
+    arrays.release_memory()
+    sentence = arrays.owners(np.diff(offsets)).astype(np.int32)
     bags, word_odds = _Bags.of(words, numbers, sentence, is_toxic), np.zeros(len(texts))
     np.maximum.at(word_odds, bags.sentence, bags.odds[bags.numbers])
     ends, explained = phrases.suspect_phrases(words, numbers, offsets, is_toxic, word_odds)
@@ -326,6 +329,7 @@ def _train_machine(bags: _Bags, is_toxic: np.ndarray, landmarks: int, seed: int)
         witnesses, votes = np.unique(chosen, return_counts=True)
         witnesses = witnesses[np.argsort(-votes, kind="stable")]
         hardest = clean[np.argsort(-margins[clean], kind="stable")]
+        arrays.release_memory()
         space = Nystrom(words.take(np.append(witnesses[: landmarks // 2], hardest)[:landmarks]))
 
         trust = np.minimum(odds[witnesses], 8) ** 2 / 16
@@ -343,6 +347,7 @@ def _train_machine(bags: _Bags, is_toxic: np.ndarray, landmarks: int, seed: int)
             weights, bias = _solve_svm(features, signs, _COST * costs)
             model = ToxicityModel(space.linear(weights), bias)
             margins = model.margins(words)
+        del space, features, positives
     insults = words.take(witnesses[margins[witnesses] > 0])
     return replace(model, splits=SplitWords.of(insults, words.take(clean)))
 
