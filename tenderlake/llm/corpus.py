@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenderlake.operators import joins
+from tenderlake.sources.workspace import materialize
+
 IDENTITY = "struct<doc_id: bigint, text_hash: bigint>"
 
 
@@ -34,6 +37,16 @@ def join_texts(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFra
     return identified(docs).join(notes.hint("shuffle_hash"), "doc", how)
 
 
+def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`join_texts` for written rows of a fixed width. If they are few, no other text moves."""
+    return identified(docs).join(_hashed(wanted), "doc")
+
+
+def _hashed(keys: DataFrame) -> DataFrame:
+    """Written rows of a fixed width as a join's hashed side, broadcast if their count allows."""
+    return keys.hint("broadcast" if keys.count() <= joins.MAX_BROADCAST_ROWS else "shuffle_hash")
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     return docs.select(identity().alias("doc"), F.struct("*").alias("row"))
 
@@ -48,11 +61,20 @@ def without(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def once_each(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """One row of `docs` for each `doc_id` and `text_hash` that `results` names."""
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    place = F.row_number().over(Window.partitionBy("doc").orderBy(other_columns))
-    single = _packed(docs).withColumn("place", place).where(F.col("place") == 1)
-    return single.join(_keys(results), "doc", "left_semi").select("row.*")
+    """One row of `docs` for each `doc_id` and `text_hash` that is `kept`.
+
+    `results` has a row for every row of `docs`. Only the documents that go or come twice are
+    joined, and only the rows of those that come twice are sorted.
+    """
+    fates = results.groupBy("doc_id", "text_hash", "kept").count()
+    exceptions = materialize(fates.where(~F.col("kept") | (F.col("count") > 1)))
+    rows = _packed(docs).join(_hashed(_keys(exceptions)), "doc", "left_anti")
+    if not (repeated := _keys(exceptions.where("kept"))).isEmpty():
+        other_columns = F.to_json(F.col("row").dropFields("text"))
+        place = F.row_number().over(Window.partitionBy("doc").orderBy(other_columns))
+        copies = _packed(docs).join(_hashed(repeated), "doc", "left_semi")
+        rows = rows.union(copies.withColumn("place", place).where("place = 1").drop("place"))
+    return rows.select("row.*")
 
 
 def fold(folds: int) -> Column:

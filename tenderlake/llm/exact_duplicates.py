@@ -55,7 +55,7 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """One row of each group of equal texts: that with the lowest id."""
-    return corpus.once_each(docs, find_exact_duplicates(docs, chunk_words).where("kept"))
+    return corpus.once_each(docs, find_exact_duplicates(docs, chunk_words))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -60,8 +60,9 @@ def find_near_duplicates(
         sets = stage(_distinct_sets(signed))
         buckets = index.buckets(sets, stage)
         reach = buckets.groupBy("node").agg(F.sum("size").alias("reach"))
-        nodes = stage(corpus.join_texts(docs, sets.join(reach, "node")))
-        links = _links(index, buckets, nodes, confirm, stage, tile_rows, cell_shingles)
+        nodes = stage(sets.join(reach, "node"))
+        confirmed = partial(_confirmed, docs, nodes, confirm, stage)
+        links = _links(index, buckets, nodes, confirmed, stage, tile_rows, cell_shingles)
         members = connected_components(links)
         members = stage(members.join(sets.select("node", "doc.doc_id"), "node"))
         named = with_group_totals(members, "component", "node", lowest=F.min("doc_id"))
@@ -83,8 +84,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
     """One row of each group of near duplicates: that with the lowest id."""
-    groups = find_near_duplicates(docs, shingle_words, similarity)
-    return corpus.once_each(docs, groups.where("kept"))
+    return corpus.once_each(docs, find_near_duplicates(docs, shingle_words, similarity))
 
 
 def _sign(index: MultiIndex, shingle_words: int, batches: Batches) -> Batches:
@@ -111,21 +111,30 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return sets.select(node, "content", "set.doc", "set.n_shingles", "set.signature")
 
 
+def _confirmed(
+    docs: DataFrame,
+    nodes: DataFrame,
+    confirm: Callable[[Batches], Batches],
+    stage: Stage,
+    tiles: DataFrame,
+) -> DataFrame:
+    """The links in the tiles. Most nodes are in none, so texts are fetched only for the others."""
+    tiles = stage(tiles.join(nodes.select("node", "doc", "signature"), "node"))
+    texts = corpus.fetch_texts(docs, stage(tiles.select("doc").distinct()))
+    full = tiles.hint("shuffle_hash").join(texts, "doc").drop("doc")
+    return by_tile(full).mapInArrow(confirm, "node long, other long")
+
+
 def _links(
     index: MultiIndex,
     buckets: DataFrame,
     nodes: DataFrame,
-    confirm: Callable[[Batches], Batches],
+    confirmed: Callable[[DataFrame], DataFrame],
     stage: Stage,
     tile_rows: int,
     cell_shingles: int,
 ) -> DataFrame:
     """Enough links (`node`, `other`) to connect all that the candidates connect."""
-
-    def confirmed(tiles: DataFrame) -> DataFrame:
-        full = tiles.join(nodes.select("node", "signature", "text"), "node")
-        return by_tile(full).mapInArrow(confirm, "node long, other long")
-
     cells = stage(_cells(index, buckets, nodes, stage, cell_shingles))
     led = cells.where(F.col("node") != F.col("leader"))
     followers = led.select(F.col("cell").alias("tile"), F.lit(-1).alias("side"), "node")

@@ -5,11 +5,13 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tenderlake.llm import minhash
+from tenderlake.llm import corpus, minhash
 from tenderlake.llm.hamming import MultiIndex
 from tenderlake.llm.near_duplicates import find_near_duplicates
-from tenderlake.sources.workspace import staging
+from tenderlake.operators import joins
+from tenderlake.sources.workspace import materialize, staging
 from tests.llm.documents import assert_rows, documents, edited, odd_rows, prose, words_of
 
 
@@ -49,6 +51,27 @@ def test_groups_equal_brute_force(spark, width, similarity):
     assert_rows(groups.drop("text_hash"), list(brute_force(rows, width, Fraction(similarity))))
 
 
+@pytest.mark.parametrize("limit, join", [(100, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_rows_are_picked_alike_whether_or_not_their_list_is_broadcast(
+    spark, monkeypatch, capsys, limit, join
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    docs = materialize(documents(spark, odd_rows()))
+    is_short = (F.length("text") < 1000).alias("kept")
+    results = materialize(corpus.identified(docs).select("doc", "doc.*", is_short))
+    short = [(doc_id, text) for doc_id, text in odd_rows() if len(text or "") < 1000]
+
+    kept = corpus.once_each(docs, results)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), list(set(short)))
+    fetched = corpus.fetch_texts(docs, materialize(results.where("kept").select("doc").distinct()))
+    assert_rows(fetched.select("doc.doc_id", "text"), [(n, text or "") for n, text in short])
+    for picked in (kept, fetched):
+        picked.explain()
+        plan = capsys.readouterr().out
+        assert join in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("errors", [0, 1, 2])
 def test_the_join_reports_every_pair_within_the_radius_once(spark, errors):
     index, random = MultiIndex(
