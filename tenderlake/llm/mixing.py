@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import corpus
+from tenderlake.operators.joins import broadcast_if_small
 from tenderlake.operators.slices import shuffle_partitions, with_rank
 from tenderlake.sources.workspace import materialize, staged, staging
 
@@ -117,7 +118,7 @@ def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     first_position = F.try_multiply(slot, F.lit(mixture.block_docs))
     is_short = min(period, mixture.slots) <= _MAX_BROADCAST_TURNS
     return (
-        _rank_in_lane(docs, mixture, lanes, seed)
+        _over_epochs(_ranked(_in_buckets(docs, mixture, lanes, seed)))
         .withColumns({"lane": F.col("bucket.lane"), "turn": block % share})
         .join(F.broadcast(turns) if is_short else turns, ["lane", "turn"], "left")
         .select(
@@ -138,9 +139,17 @@ def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
 
 def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The rows of `docs` that the mixture takes, each as often as it is taken."""
+    """The rows of `docs` that the mixture takes, each as often as it is taken.
+
+    All rows of a bucket are taken equally often, unless their source's last epoch ends among them.
+    So one bucket of each source is sorted, and the other texts stay where they are.
+    """
     lanes, _, _ = _plan(docs.sparkSession, mixture)
-    ranked = _rank_in_lane(docs, mixture, lanes, seed)
+    rows, start = _in_buckets(docs, mixture, lanes, seed), F.col("start")
+    is_cut = (F.col("taken") % F.col("size") - start).between(1, F.col("count") - 1)
+    ranked = _over_epochs(
+        rows.where(~is_cut).withColumn("rank", start).union(_ranked(rows.where(is_cut)))
+    )
     return ranked.where(F.col("rank") < F.col("taken")).select("row.*")
 
 
@@ -176,16 +185,6 @@ def _lane_of_row(named: Weights) -> Column:
     return F.when(own.isin(*map(_lane, named)), own).otherwise(_lane(Pool.OTHERS))
 
 
-def _tempered_quotas(docs: DataFrame, exponent: float, block_docs: int) -> DataFrame:
-    """How many `blocks` to take from each `source`."""
-    size = F.sum(F.octet_length(corpus.text()) + 1).alias("size")
-    with staged(docs.groupBy(_source()).agg(F.count("*").alias("docs"), size)) as sources:
-        (scale,) = sources.agg(F.sum("size") / F.sum(F.pow("size", exponent))).first()
-        rate = F.least(F.lit(1), F.lit(scale) * F.pow("size", exponent - 1))
-        blocks = F.greatest(F.bround(rate * F.col("docs") / block_docs).cast("bigint"), F.lit(1))
-        return materialize(sources.select("source", blocks.alias("blocks")))
-
-
 def _divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))
 
@@ -320,13 +319,11 @@ def _bisect_in_stretches(releases: DataFrame, slots: DataFrame, half: int) -> Da
     return _bisect(stitched, half, F.col("waiting")).select(*slots.columns)
 
 
-def _rank_in_lane(docs: DataFrame, mixture: Mixture, lanes: DataFrame, seed: int) -> DataFrame:
-    """Number each lane's rows from 0 in the order of their ids' hashes, `epoch` after epoch.
-
-    With a row come its lane's `share` and the number of documents `taken` from it.
+def _in_buckets(docs: DataFrame, mixture: Mixture, lanes: DataFrame, seed: int) -> DataFrame:
+    """Cut each lane into buckets by the leading bits of its ids' hashes, for all tasks to share.
 
-    The leading bits of the hash cut a lane into buckets. A window numbers each bucket, and the
-    buckets' sizes say where it starts, so a large source is shared by all tasks.
+    With a row come its bucket's `start` and `count`, its lane's `size` and `share`, and the number
+    of documents `taken` from that lane.
     """
     bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     doc = corpus.identity()
@@ -348,11 +345,17 @@ def _rank_in_lane(docs: DataFrame, mixture: Mixture, lanes: DataFrame, seed: int
         .join(lanes, F.col("bucket.lane") == F.col("lane"), "left")
         .withColumn("taken", quota if mixture.repeat else F.least(quota, "size"))
     )
+    return rows.join(broadcast_if_small(starts.drop("lane", "quota")), "bucket")
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add to the rows of whole buckets their `rank` in the lane, from 0."""
     in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
+    return rows.withColumn("rank", F.col("start") + in_bucket - 1)
+
+
+def _over_epochs(ranked: DataFrame) -> DataFrame:
+    """Repeat a row for each further `epoch` that takes it, and count its `rank` on."""
     last_epoch = F.greatest(_divide(F.col("taken") - 1 - F.col("rank"), F.col("size")), F.lit(0))
-    return (
-        rows.join(materialize(starts.select("bucket", "start", "size", "share", "taken")), "bucket")
-        .withColumn("rank", F.col("start") + in_bucket - 1)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("rank", F.col("rank") + F.col("epoch") * F.col("size"))
-    )
+    repeated = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    return repeated.withColumn("rank", F.col("rank") + F.col("epoch") * F.col("size"))

@@ -100,6 +100,17 @@ def test_tempering_reaches_its_targets_by_thinning_and_by_numbered_epochs(spark)
     assert len({row.doc_id for row in again[:500] if source_of[row.doc_id] is None}) > 25
 
 
+@pytest.mark.parametrize("repeat", [False, True])
+def test_mixing_by_whole_buckets_takes_the_rows_that_the_schedule_selects(spark, repeat):
+    rows = [*((number, "text") for number in range(600)), *[(600, "again")] * 40, *odd_rows()]
+    sources = ["hot"] * 600 + ["copies"] * 40 + [None] * len(odd_rows())
+    docs = documents(spark, [*rows, (601, "text")], [*sources, "unweighted"])
+    mixture = Mixture({"hot": 4, "copies": 1, None: 1}, slots=333, repeat=repeat)
+    taken = Counter(mix(docs, mixture).collect())
+    assert taken == Counter(schedule(docs, mixture).where("selected").select("row.*").collect())
+    assert (taken.total() == 333) == repeat
+
+
 def test_a_short_enough_tempered_mix_repeats_nothing(spark):
     docs = corpus_of(spark, {"large": 900, "small": 100})
     mixed = mix(docs, Mixture.tempered(docs, exponent=0.5, slots=400)).distinct()
