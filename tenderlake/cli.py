@@ -194,6 +194,12 @@ def _look_up(spark: SparkSession, options: Options) -> Results:
     return {"found": flatten(_table(spark, options, must_exist=True).look_up(keys))}
 
 
+def _compact(spark: SparkSession, options: Options) -> Results:
+    """Merge the small files that many small loads have left in the notice table."""
+    print(f"{_table(spark, options, must_exist=True).compact()} files merged")
+    return {}
+
+
 def _ingest(spark: SparkSession, options: Options) -> Results:
     """Load one publication window into the notice table."""
     transport, table = _transport(spark, options), _table(spark, options)
@@ -344,6 +350,7 @@ _COMMANDS = {
     "backfill": (_backfill, "table pages fields output"),
     "follow": (_follow, "table pages batch fields output"),
     "look-up": (_look_up, "table keys"),
+    "compact": (_compact, "table"),
     "alerts": (_alerts, "table clock days output"),
     "compare": (_compare, "table clock"),
     "categorize": (_categorize, "table model ledger clock run output"),

@@ -6,6 +6,7 @@ not on the table, and reading is a plain scan. No file holds rows of two months.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -114,9 +115,9 @@ class KeyedTable:
         """Commit new rows in place of whatever the table holds under `keys`.
 
         One lookup finds the files that hold these keys. `new_rows` gets the rows of those files
-        and returns the rows for the keys. No other file is read again or written. `keys` is read
-        several times. `unique` vouches that the new rows repeat no key unless the table does, which
-        spares later loads their check.
+        and returns the rows for the keys, and for any that the table is known not to hold. No other
+        file is read again or written. `keys` is read several times. `unique` vouches that the new
+        rows repeat no key unless the table does, which spares later loads their check.
         """
         listing, unique = self._listing(), unique and self.has_unique_keys()
         touched = self._files_holding(listing, keys)
@@ -147,6 +148,24 @@ class KeyedTable:
         self.schema = columns
         return self._read(self._listing().files, widened(columns, rows.schema))
 
+    def compact(self) -> int:
+        """Merge the files of each month that are less than half full, and return their number.
+
+        Every batch of new keys leaves a small file, which each later lookup has to open. No row
+        changes, and with nothing to merge nothing is committed.
+        """
+        listing = self._listing()
+        if not listing.files:
+            return 0
+        sizes = self._read(listing.files, listing.columns).groupBy(_file_name()).count()
+        small = [name for name, _ in sizes.where(2 * F.col("count") < self.rows_per_file).collect()]
+        per_month = Counter(map(_month_of, small))
+        if merged := {file for file in small if per_month[_month_of(file)] > 1}:
+            rows = self._read(merged, widened(listing.columns, listing.written))
+            untouched = [file for file in listing.files if file not in merged]
+            self._commit(rows, replace(listing, files=untouched), None)
+        return len(merged)
+
     def has_unique_keys(self) -> bool:
         """Whether the table is known, without a look at its rows, to hold each key once."""
         listing = self._listing()
@@ -189,8 +208,7 @@ class KeyedTable:
     def _files_holding(self, listing: _Listing, keys: DataFrame) -> set[str]:
         if not listing.files:
             return set()
-        file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-        held = self._read(listing.files, listing.columns).select(*self.keys, file)
+        held = self._read(listing.files, listing.columns).select(*self.keys, _file_name())
         found = look_up(held, keys, self.keys).select("_file").distinct()
         return {name for (name,) in found.collect()}
 
@@ -223,6 +241,10 @@ class KeyedTable:
         self.commits.publish(write, run)
 
 
+def _file_name() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -3).alias("_file")
+
+
 def _month_of(file: str) -> str:
     return file.split("/")[1].removeprefix(f"{MONTH}=")
 

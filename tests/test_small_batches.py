@@ -7,6 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tenderlake.arguments import Request
 from tenderlake.operators import lookup
@@ -97,6 +98,31 @@ def test_a_small_load_and_a_few_replies_rewrite_only_their_own_files(spark, larg
     assert retired == 1 and written <= ROWS_PER_FILE
 
 
+def test_compacting_merges_small_files_within_a_month_and_changes_no_row(spark, output):
+    def add(month, *keys):
+        dates = {"data_publicacao": f"{month}-01", DEADLINE: f"{month}-20"}
+        rows = stored(spark, *(notice(key, **dates) for key in keys))
+        table.upsert(rows.withColumn("batch", F.lit(str(keys))), unique=True)
+
+    table = NoticeTable(spark, output, rows_per_file=4)
+    assert table.compact() == 0
+    add("2026-01", "A", "B")
+    add("2026-02", "alone in its month")
+    staying = set(table.read().inputFiles())
+    add("2026-01", "C")
+    add("2026-01", None)
+    before = table.read(batch=StringType())
+
+    assert changes(table, table.compact) == (2, 2)
+    assert staying < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 3
+    assert rows_of(table.read(batch=StringType())) == rows_of(before)
+    assert table.has_unique_keys()
+    assert table.closing_between("2026-01-20", "2026-01-21").count() == 4
+    assert rows_of(table.look_up(keys_of(spark, "C", None)), KEY) == [(None,), ("C",)]
+    runs = table.runs()
+    assert table.compact() == 0 and table.runs() == runs
+
+
 @pytest.mark.parametrize("most_listed", [0, 100])
 def test_a_lookup_finds_the_same_rows_by_list_and_by_join(spark, output, monkeypatch, most_listed):
     monkeypatch.setattr(lookup, "MAX_LISTED_KEYS", most_listed)
