@@ -89,9 +89,7 @@ def keep_current(totals: DataFrame, keys: Sequence[str], output: str) -> StreamJ
     )
 
 
-def first_nearby(
-    stream: DataFrame, keys: Sequence[str], by: str, direction: str = "ascending"
-) -> DataFrame:
+def first_nearby(stream: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Of the rows with equal keys in one Arrow batch, only the first in the order of a column.
 
     Stateful operators shuffle every row, so a flood of one key would land on one task. This thins
@@ -101,7 +99,7 @@ def first_nearby(
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            order = pc.array_sort_indices(batch[by], direction)
+            order = pc.array_sort_indices(batch[by])
             numbered = pa.table(batch.select(keys).take(order)).append_column("row", order)
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "first")])
             yield batch.take(firsts["row_first"].combine_chunks())

@@ -1,30 +1,27 @@
 """Running figures over a stream of normalised records."""
 
-import math
-from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import DateType, DoubleType, StringType
 
+from tenderlake.arguments import require_count
 from tenderlake.functions.dates import day_of
 from tenderlake.functions.predicates import is_open
 from tenderlake.operators.keys import keyed
-from tenderlake.schema import ESTIMATE, KEY, METHOD, PUBLISHED, STATE
-from tenderlake.sources.versions import BatchLog
-from tenderlake.streaming.job import (
-    StreamJob,
-    first_nearby,
-    for_each_batch,
-    keep_current,
-    log_batches,
-    once_per_key,
+from tenderlake.schema import DEADLINE, ESTIMATE, KEY, METHOD, PUBLISHED, STATE, struct_of
+from tenderlake.sources.tables import KeyedTable
+from tenderlake.sources.versions import BatchLog, no_rows
+from tenderlake.sources.workspace import staging
+from tenderlake.streaming.job import StreamJob, for_each_batch, keep_current, once_per_key
+
+_OPEN_NOTICES = struct_of(
+    numero_controle=StringType(), closes_on=DateType(), uf_sigla=StringType(), amount=DoubleType()
 )
 
-_STANDING = "record_id long, is_open boolean, uf_sigla string, amount double"
-_DIFFERENCE = "uf_sigla string, exponent int, notices long, mantissa long"
+# Every double is a whole multiple of two to this power.
+_LOWEST_EXPONENT = -1074
 
 
 def count_publications(records: DataFrame, output: str, window_days: int = 1) -> StreamJob:
@@ -54,52 +51,86 @@ def count_publications(records: DataFrame, output: str, window_days: int = 1) ->
     return keep_current(counts, groups, output)
 
 
-def track_open_totals(records: DataFrame, as_of: datetime, output: str) -> StreamJob:
+def track_open_totals(
+    records: DataFrame, as_of: datetime, output: str, compact_every: int = 100
+) -> StreamJob:
     """The number and value of open notices per state, following each notice's latest record.
 
-    The state store holds what each notice last contributed, and a batch emits only the differences.
+    A streaming aggregate holds each key's latest standing. What the totals are made of is a table,
+    `open` under `output`, in which a batch looks up only the keys that it revises. Its small files
+    are merged after every `compact_every` batches. No Python runs in the tasks.
+
     Amounts are added as whole mantissas per binary exponent, so taking one back leaves no error.
     """
-    standing = keyed(
-        records,
+    require_count("compact_every", compact_every, at_least=1)
+    spark = records.sparkSession
+    counted = KeyedTable(spark, f"{output}/open", [KEY], _OPEN_NOTICES, "closes_on")
+    no_sums = _add_up(_differences(_signed(no_rows(spark, _OPEN_NOTICES), 1)))
+    sums = BatchLog(spark, f"{output}/sums", no_sums.schema)
+    totals = BatchLog(spark, f"{output}/totals", _per_state(no_sums).schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with staging() as stage:
+            # The stream's state advances only if the batch is computed, so a replay is staged too.
+            standings, run = stage(batch), f"batch{batch_id}"
+            if counted.commits.latest(run) is None:
+                moves = stage(_moves(standings, counted))
+                # The sums go first: once the table has changed, the old standings are gone.
+                sums.save(batch_id, _add_up(_differences(moves).union(sums.read([batch_id - 1]))))
+                added = moves.where("sign > 0").drop("sign")
+                counted.update(moves.where("sign < 0"), lambda _: added, run)
+        totals.save(batch_id, _per_state(sums.read([batch_id])))
+        if (batch_id + 1) % compact_every == 0:
+            counted.compact()
+
+    changed = _changed_standings(records, as_of)
+    return for_each_batch(changed, handle, output, lambda: totals.read(totals.batch_ids()[-1:]))
+
+
+def _changed_standings(records: DataFrame, as_of: datetime) -> DataFrame:
+    """The keys whose latest record is in this batch. One `is_revised` if it came before, too."""
+    batch = F.current_timestamp()
+    standing = F.struct(
         "record_id",
-        is_open(as_of).eqNullSafe(True).alias("is_open"),
-        STATE,
+        "batch",
+        is_open(as_of).alias("is_open"),
+        day_of(F.col(DEADLINE)).alias("closes_on"),
+        F.col(STATE).alias("uf_sigla"),
         F.coalesce(ESTIMATE, F.lit(0.0)).alias("amount"),
     )
-    differences = (
-        first_nearby(standing, [KEY], "record_id", "descending")
+    return (
+        keyed(records.withColumn("batch", batch), "batch", standing.alias("standing"))
         .groupBy(KEY)
-        .applyInPandasWithState(_differences, _DIFFERENCE, _STANDING, "update", "NoTimeout")
+        .agg(
+            F.max("standing").alias("latest"),
+            (F.min("batch") != F.max("batch")).alias("is_revised"),
+        )
+        .where(F.col("latest.batch") == batch)
+        .select(KEY, "is_revised", "latest.*")
     )
-    spark = records.sparkSession
-    sums = BatchLog(spark, f"{output}/sums", _add_up(differences).schema)
-    totals = BatchLog(spark, f"{output}/totals", _per_state(sums.read([])).schema)
-    add = log_batches(sums, lambda batch, batch_id: _add_up(batch.union(sums.read([batch_id - 1]))))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        add(batch, batch_id)
-        totals.save(batch_id, _per_state(sums.read([batch_id])))
 
-    return for_each_batch(differences, handle, output, lambda: totals.read(totals.batch_ids()[-1:]))
-
-
-def _differences(
-    _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    names = ("record_id", "is_open", "uf_sigla", "amount")
-    rows = (row for frame in frames for row in zip(*(frame[name].tolist() for name in names)))
-    latest, held = max(rows, key=lambda row: row[0]), state.getOption
-    if held is not None and latest[0] <= held[0]:
-        return
-    state.update(latest)
-    changes = []
-    for sign, standing in ((-1, held), (1, latest)):
-        if standing is not None and standing[1]:
-            fraction, exponent = math.frexp(standing[3])
-            changes.append((standing[2], exponent - 53, sign, sign * int(fraction * 2**53)))
-    if changes:
-        yield pd.DataFrame(changes, columns=["uf_sigla", "exponent", "notices", "mantissa"])
+def _signed(notices: DataFrame, sign: int) -> DataFrame:
+    return notices.select(*_OPEN_NOTICES.names, F.lit(sign).alias("sign"))
+
+
+def _moves(standings: DataFrame, counted: KeyedTable) -> DataFrame:
+    """The rows that enter (`sign` 1) and leave (-1) the totals. A redelivery does neither."""
+    held = counted.look_up(standings.where("is_revised"))
+    both = _signed(standings.where("is_open"), 1).union(_signed(held, -1))
+    return both.groupBy(*_OPEN_NOTICES.names).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def _differences(moves: DataFrame) -> DataFrame:
+    # A double has 52 bits after its first. One more allows for a logarithm that is rounded up.
+    exponent = F.greatest(F.floor(F.log2(F.abs("amount"))) - 53, F.lit(_LOWEST_EXPONENT))
+    mantissa = (F.col("amount") / F.pow(2, "exponent")).cast("bigint")
+    return moves.withColumn("exponent", exponent.cast("int")).select(
+        "uf_sigla",
+        "exponent",
+        F.col("sign").alias("notices"),
+        (F.col("sign") * mantissa).alias("mantissa"),
+    )
 
 
 def _add_up(differences: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs, fed in shuffled batches and built anew, as after a stop, for each batch."""
 
 import os
+import re
 import time
 from pathlib import Path
 from random import Random
@@ -14,7 +15,7 @@ from tenderlake.plans.ingest import ingest
 from tenderlake.queries import setup, streams
 from tenderlake.sources.dataset import SCHEMAS, Dataset
 from tenderlake.sources.landing import PageLanding
-from tenderlake.sources.tables import NoticeTable
+from tenderlake.sources.tables import KeyedTable, NoticeTable
 from tenderlake.sources.transports import RecordedTransport
 from tenderlake.sources.versions import VersionedFolder
 from tenderlake.streaming import health, notices, totals
@@ -294,6 +295,52 @@ def test_taking_back_a_huge_amount_leaves_small_ones_exact(spark, tmp_path, outp
     ) == [(None, 1, 0.1)]
 
 
+def offer(key, state, amount, deadline="2026-05-01"):
+    fields = {"valortotalestimado": amount, "dataencerramentoproposta": deadline}
+    return record(key, unidadeorgao={"ufsigla": state}, **fields)
+
+
+def test_open_totals_follow_revisions_through_a_stop_and_compaction(
+    spark, tmp_path, output, monkeypatch
+):
+    def catch_up():
+        return rows_of(totals.track_open_totals(feed.records, NOW, output, 2).catch_up())
+
+    def stop(*_):
+        raise OSError("stopped between the sums and the table")
+
+    feed = Feed(spark, tmp_path / "feed")
+    feed.add_records({10: offer("A", "SP", "1"), 11: offer("B", "SP", "2")})
+    assert catch_up() == [("SP", 2, 3.0)]
+    feed.add_records({20: offer("A", "SP", "1"), 21: offer("C", "RJ", None)})
+    assert catch_up() == [("RJ", 1, 0.0), ("SP", 2, 3.0)]
+
+    moved, closed = offer("A", "RJ", "8"), offer("B", "SP", "2", "2026-01-01")
+    feed.add_records({30: moved, 31: closed, 1: offer("C", "BA", "64")})
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="between the sums"):
+        patch.setattr(KeyedTable, "update", stop)
+        catch_up()
+    assert catch_up() == [("RJ", 2, 8.0)]
+    feed.add_records({30: moved, 40: offer("B", "SP", "16")})
+    assert catch_up() == [("RJ", 2, 8.0), ("SP", 1, 16.0)]
+
+
+def test_open_totals_keep_every_bit_of_an_amount_without_python(spark, tmp_path, output, capsys):
+    amounts = [0.0, 5e-324, -0.1, 1 - 2**-53, 2.0**60 - 128, 2.0**60, 1.7976931348623157e308]
+    feed = Feed(spark, tmp_path / "feed")
+    feed.add_records({n: offer(f"K{n}", str(n), repr(value)) for n, value in enumerate(amounts)})
+    job = totals.track_open_totals(feed.records, NOW, output)
+    query = job.start("10 milliseconds")
+    try:
+        query.processAllAvailable()
+        query.explain()
+    finally:
+        query.stop()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("Python|Pandas|Arrow", plan)
+    assert rows_of(job.result()) == [(str(n), 1, value) for n, value in enumerate(amounts)]
+
+
 def test_a_late_earlier_arrival_moves_the_day_in_which_a_label_counts(spark, tmp_path, output):
     def stream(name, columns):
         (tmp_path / name).mkdir()
