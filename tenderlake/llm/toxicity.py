@@ -25,7 +25,7 @@ from tenderlake.llm.arrays import Batches, Words
 from tenderlake.llm.phrases import PHRASE_HANDICAP, PHRASE_WORDS, PhraseEnds
 from tenderlake.llm.split_words import SplitWords
 from tenderlake.llm.subsequences import KernelSum, Nystrom, cut_spans
-from tenderlake.sources.workspace import materialize, staged, staging
+from tenderlake.sources.workspace import materialize, session_defaults, staged, staging
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,9 @@ _STEM_CHARACTERS, _INNER_STEM_BYTES = 4, 6
 _WORST_WORDS = 3
 _IS_PUNCTUATION = bytes(chr(code) in string.punctuation for code in range(256))
 
+# Before ICU lower-cases its first text, each executor works through all of Unicode for seconds.
+_JVM_CASE_MAPPINGS = {"spark.sql.icu.caseMappings.enabled": "false"}
+
 
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, the number of each word of the texts among them, and the texts' offsets.
@@ -211,7 +214,7 @@ def label_sentences(sample: DataFrame, wanted: Column | bool = True) -> DataFram
     sentences = F.transform(
         F.split("text", r"[.!?]\s+|\n"), lambda sentence: F.regexp_extract_all(sentence, pieces, 0)
     )
-    with staging() as stage:
+    with session_defaults(sample.sparkSession, _JVM_CASE_MAPPINGS), staging() as stage:
         cut = F.explode(F.array_distinct(F.flatten(sentences))).alias("text")
         doc = F.xxhash64("text").alias("doc")
         rows = stage(sample.select(doc, "label", F.lit(wanted).alias("wanted"), cut))
