@@ -12,10 +12,11 @@ over the corpus in order.
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import Enum
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ _MAX_BROADCAST_TURNS = 10_000
 # How many slots one window sees, a power of two. It shares out the work and changes no result.
 _WINDOW_SLOTS = 1 << 15
 
+# How many bits of a slot's priority one pass finds. It changes no result either.
+_BITS_PER_PASS = 3
+
 
 class Pool(Enum):
     """`OTHERS` stands for all sources that a mixture does not name, taken as one source."""
@@ -242,81 +246,120 @@ def _blocks(lanes: DataFrame, period: int, horizon: int) -> DataFrame:
     return ranked.select("lane", "turn", "time", (F.col("rank") - 1).alias("priority"))
 
 
+@dataclass(frozen=True)
+class _Split:
+    """One pass, which cuts every range of priorities into `ways` parts of `width` priorities."""
+
+    width: int
+    ways: int
+
+    def range_number(self) -> Column:
+        return _divide(F.col("priority"), self.width * self.ways).alias("range")
+
+    def is_before(self, cut: int) -> Column:
+        return F.col("priority") % (self.width * self.ways) < cut * self.width
+
+    def per_cut(self, name: str, column: Callable[[int], Column]) -> list[Column]:
+        """One column for each cut between two parts, named `name` and its number from 1."""
+        return [column(cut).alias(f"{name}{cut}") for cut in range(1, self.ways)]
+
+
+def _splits(from_bits: int, to_bits: int) -> list[_Split]:
+    """The passes that narrow ranges of 2 ** `from_bits` priorities down to 2 ** `to_bits`."""
+    edges = [*range(to_bits, from_bits, _BITS_PER_PASS), from_bits]
+    return [_Split(2**low, 2 ** (high - low)) for high, low in pairwise(reversed(edges))]
+
+
 def _turns(lanes: DataFrame, period: int, horizon: int) -> DataFrame:
     """Which `turn` of which `lane` earliest deadline first gives each slot (`time`) to a horizon.
 
     The blocks that still wait at the horizon are given the slots after it, so that there are as
     many slots as blocks.
 
-    Each slot finds the priority of its block by bisection. Take a range of priorities and the slots
-    known to serve it. The more urgent half never waits for the other, so it takes every slot at
-    which one of its blocks is waiting, and a running count tells which those are. The remaining
-    slots serve the other half. Meanwhile a slot's `priority` is the start of its range.
+    Each slot finds the priority of its block digit by digit. Take a range of priorities, the slots
+    known to serve it, and a cut through it. The blocks before the cut never wait for the others, so
+    they take every slot at which one of them is waiting, and a running count tells which those are.
+    The remaining slots lie past the cut. Meanwhile a slot's `priority` is the start of its range.
     """
     with staging() as stage:
         blocks = stage(_blocks(lanes, period, horizon))
         count = blocks.count()
-        halves = [2**bit for bit in reversed(range(max(count - 1, 0).bit_length()))]
+        bits = max(count - 1, 0).bit_length()
+        band_bits = min(bits, (_WINDOW_SLOTS - 1).bit_length())
         slots = lanes.sparkSession.range(count).select(
             F.col("id").alias("time"), F.lit(0).alias("priority"), F.lit(True).alias("is_slot")
         )
         releases = blocks.select("time", "priority", F.lit(False).alias("is_slot"))
-        while halves and halves[0] >= _WINDOW_SLOTS:
-            slots = stage(_bisect_in_stretches(releases, slots, halves.pop(0)))
-        # The ranges that are left lie within bands, so one shuffle serves all further steps.
+        for split in _splits(bits, band_bits):
+            slots = stage(_split_in_stretches(releases, slots, split))
+        # The ranges that are left lie within bands, so one shuffle serves all further passes.
         events = slots.union(releases).withColumn("band", _divide(F.col("priority"), _WINDOW_SLOTS))
         events = events.repartition("band")
-        for half in halves:
-            step = F.when(F.col("is_slot"), -1).otherwise(_is_urgent(half).cast("int"))
-            events = events.withColumns({"range": _range(half), "step": step})
-            events = _bisect(_with_balance(events, "band"), half, F.lit(0))
+        for split in _splits(band_bits, 0):
+            events = _split_in_bands(events, split)
         served = blocks.drop("time").join(events.where("is_slot"), "priority")
         return materialize(served.where(F.col("time") < horizon).select("lane", "turn", "time"))
 
 
-def _range(half: int) -> Column:
-    return _divide(F.col("priority"), 2 * half)
-
-
-def _is_urgent(half: int) -> Column:
-    return F.col("priority") % (2 * half) < half
-
-
-def _with_balance(events: DataFrame, part: str) -> DataFrame:
-    """Add the running sum of `step` in each part of a range, and its `lowest` value before."""
+def _with_balances(events: DataFrame, split: _Split, part: str) -> DataFrame:
+    """Add, per cut, the running sum of `step` in each part of a range, and its `lowest` before."""
     in_order = Window.partitionBy(part, "range").orderBy("time", "is_slot")
     so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
-    events = events.withColumn("balance", F.sum("step").over(so_far))
-    return events.withColumn("lowest", F.min("balance").over(before))
+    balances = split.per_cut("balance", lambda cut: F.sum(f"step{cut}").over(so_far))
+    lowest = split.per_cut("lowest", lambda cut: F.min(f"balance{cut}").over(before))
+    return events.select("*", *balances).select("*", *lowest)
+
+
+def _narrowed(events: DataFrame, split: _Split, waiting: Callable[[int], Column]) -> DataFrame:
+    """Move a slot past each cut before which it finds no block, if some were `waiting` at first."""
+    passed = sum(
+        (F.col(f"balance{cut}") < F.least(f"lowest{cut}", -waiting(cut))).cast("bigint")
+        for cut in range(1, split.ways)
+    )
+    moved = F.when(F.col("is_slot"), passed * split.width).otherwise(0)
+    return events.withColumn("priority", F.col("priority") + moved)
 
 
-def _bisect(events: DataFrame, half: int, waiting: Column) -> DataFrame:
-    """Pass on the slots that find no urgent block, if `waiting` were there when the part began."""
-    is_spare = F.col("is_slot") & (F.col("balance") < F.least("lowest", -waiting))
-    return events.withColumn("priority", F.col("priority") + is_spare.cast("bigint") * half)
+def _split_in_bands(events: DataFrame, split: _Split) -> DataFrame:
+    """One pass for ranges that fit a window."""
+    serves = F.when(F.col("is_slot"), -1)
+    steps = split.per_cut("step", lambda cut: serves.otherwise(split.is_before(cut).cast("int")))
+    counted = _with_balances(events.select("*", split.range_number(), *steps), split, "band")
+    return _narrowed(counted, split, lambda _: F.lit(0)).select(*events.columns)
 
 
-def _bisect_in_stretches(releases: DataFrame, slots: DataFrame, half: int) -> DataFrame:
-    """One step for ranges too long for a window. A summary per stretch of time stitches them."""
-    urgent = releases.where(_is_urgent(half)).withColumn("range", _range(half))
-    arrivals = urgent.groupBy("range", "time", "is_slot").agg(F.count("*").alias("step"))
+def _split_in_stretches(releases: DataFrame, slots: DataFrame, split: _Split) -> DataFrame:
+    """One pass for ranges too long for a window. A summary per stretch of time stitches them."""
+    arrivals = releases.groupBy(split.range_number(), "time", "is_slot").agg(
+        *split.per_cut("step", lambda cut: F.count_if(split.is_before(cut)))
+    )
     events = (
-        slots.withColumns({"range": _range(half), "step": F.lit(-1)})
+        slots.select("*", split.range_number(), *split.per_cut("step", lambda _: F.lit(-1)))
         .unionByName(arrivals, allowMissingColumns=True)
         .withColumn("stretch", _divide(F.col("time"), _WINDOW_SLOTS))
     )
-    events = _with_balance(events, "stretch")
+    events = _with_balances(events, split, "stretch")
     before = Window.partitionBy("range").orderBy("stretch")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
-    lowest = F.least(F.min(F.col("start") + F.col("dip")).over(before), F.lit(0))
+
+    def start(cut: int) -> Column:
+        return F.coalesce(F.sum(f"change{cut}").over(before), F.lit(0))
+
+    def waiting(cut: int) -> Column:
+        lowest = F.min(F.col(f"start{cut}") + F.col(f"dip{cut}")).over(before)
+        return F.col(f"start{cut}") - F.least(lowest, F.lit(0))
+
     queues = (
         events.groupBy("stretch", "range")
-        .agg(F.sum("step").alias("change"), F.min("balance").alias("dip"))
-        .withColumn("start", F.coalesce(F.sum("change").over(before), F.lit(0)))
-        .select("stretch", "range", (F.col("start") - lowest).alias("waiting"))
+        .agg(
+            *split.per_cut("change", lambda cut: F.sum(f"step{cut}")),
+            *split.per_cut("dip", lambda cut: F.min(f"balance{cut}")),
+        )
+        .select("*", *split.per_cut("start", start))
+        .select("stretch", "range", *split.per_cut("waiting", waiting))
     )
     stitched = events.where("is_slot").join(queues, ["stretch", "range"])
-    return _bisect(stitched, half, F.col("waiting")).select(*slots.columns)
+    return _narrowed(stitched, split, lambda cut: F.col(f"waiting{cut}")).select(*slots.columns)
 
 
 def _in_buckets(docs: DataFrame, mixture: Mixture, lanes: DataFrame, seed: int) -> DataFrame:

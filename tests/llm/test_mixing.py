@@ -180,6 +180,13 @@ def test_a_long_mix_gives_hundreds_of_unequal_sources_their_exact_quotas(spark,
     assert_exact_mix(spark, {"hot": 11_000, **sites})
 
 
+def test_a_mix_of_sixty_windows_is_exact_after_two_passes_over_its_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_WINDOW_SLOTS", 16)
+    assert [(split.width, split.ways) for split in mixing._splits(10, 4)] == [(128, 8), (16, 8)]
+    sites = {f"site{number}": 150 // number for number in range(1, 31)}
+    assert_exact_mix(spark, {"hot": 370, **sites})
+
+
 def test_each_of_thousands_of_sources_has_its_own_quota_and_deadlines(spark):
     sites = {f"site{number}": 1 + number % 5 for number in range(3000)}
     assert_exact_mix(spark, {"hot": 500, **sites})
