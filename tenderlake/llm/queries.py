@@ -19,7 +19,7 @@ from tenderlake.llm.licenses import scan_licenses
 from tenderlake.llm.near_duplicates import find_near_duplicates
 from tenderlake.llm.ppm import PpmModel
 from tenderlake.llm.quality import QualityModel, score_quality
-from tenderlake.llm.secret_patterns import BASE_RULES
+from tenderlake.llm.secret_patterns import BASE_RULES, RULES
 from tenderlake.llm.substrings import remove_repeated_passages
 from tenderlake.llm.token_files import read_tokens, write_tokens
 from tenderlake.llm.tokenizing import Encoder
@@ -184,7 +184,10 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets, and which of them only its own source holds and so look live."""
+    """Each document's secrets, and which of them only its own source holds and so look live.
+
+    A span of a base kind is its rule's whole match, so an assignment includes the name.
+    """
     docs = corpus.read(spark, folder, "documents")
     base_kinds = [rule.kind for rule in BASE_RULES]
 
@@ -194,9 +197,13 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def number_of(field: str, value: str) -> Column:
         return F.size(spans(field, value)).cast("bigint").alias(f"n_{value}")
 
+    def place(span: Column) -> Column:
+        start = F.when(span.kind.isin(base_kinds), span.match_start).otherwise(span.start)
+        number = F.array_position(F.lit([rule.kind for rule in RULES]), span.kind)
+        return F.struct(start, number, F.concat_ws(":", span.kind, start, span.end).alias("text"))
+
     def listed(some: Column | str) -> Column:
-        places = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(places, ",")
+        return F.array_join(F.sort_array(F.transform(some, place))["text"], ",")
 
     return scan_secrets(docs, owner="source", repository="doc_id").documents.select(
         "doc_id",

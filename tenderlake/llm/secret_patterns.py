@@ -16,6 +16,7 @@ CANDIDATE = pa.struct(
         "start": pa.int64(),
         "rule": pa.int32(),
         "end": pa.int64(),
+        "match_start": pa.int64(),
         "fingerprint": pa.string(),
         "looks_random": pa.bool_(),
     }
@@ -45,10 +46,14 @@ class Rule:
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Where the candidates start and end, in code points."""
+        return ((start, end) for _, start, end in self.matches(text))
+
+    def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """`spans`, each led by the start of its whole match."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(match.re.groups)
             if end - start >= self.min_length:
-                yield start, end
+                yield match.start(), start, end
 
 
 # An assigned value, an access key id, and a long hexadecimal number.
@@ -93,8 +98,8 @@ def find_candidates(texts: pa.Array, rules: Sequence[Rule]) -> pa.ListArray:
     for number, rule in enumerate(rules):
         for row in np.flatnonzero(pc.match_substring_regex(texts, rule.pattern)):
             text = texts[row].as_py()
-            for start, end in rule.spans(text):
+            for match_start, start, end in rule.matches(text):
                 value = text[start:end]
                 fingerprint = hashlib.sha256(value.encode()).hexdigest()
-                found[row].append((start, number, end, fingerprint, looks_random(value)))
+                found[row].append((start, number, end, match_start, fingerprint, looks_random(value)))
     return pa.array(map(sorted, found), pa.list_(CANDIDATE), size=len(found))

@@ -25,7 +25,7 @@ def made_up(random, size, alphabet=string.ascii_letters + string.digits):
 def plain_base(doc_id, text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
     found = {
-        "assign": [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12],
+        "assign": [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }
@@ -61,6 +61,20 @@ def test_base_spans_equal_a_plain_search(spark, sample_tables, tmp_path):
     assert min(result.agg(*map(F.sum, BASE[1:4])).first()) > 50
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    value = "0f1e2d3c4b5a6978"
+    rows = [(1, f"😀 token = '{value}'"), (2, f"PASSWD:{value}"), (3, f"x://u:secret={value}@h")]
+    documents(spark, rows, ["ann", "bo", "cy"]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(
+        queries.secret_scan(spark, str(tmp_path)).select("doc_id", "spans", "n_example"),
+        [
+            (1, "assign:2:27,hex:11:27", 2),
+            (2, "assign:0:23,hex:7:23", 2),
+            (3, "assign:6:29,url_password:6:29,hex:13:29", 2),
+        ],
+    )
+
+
 def test_ownership_and_spans_equal_plain_counting(spark):
     random, rows = Random(1), jumbled_rows(1500)
     owners = [random.choice(["ann", "ann", "bo", "cy", None]) for _ in rows]
