@@ -1,11 +1,11 @@
-"""The paged API as a Spark data source, with one partition per day and procurement method.
+"""The paged API as a Spark data source, which makes one scan per day and procurement method.
 
     pages = spark.read.format(register_source(spark)).load(
         url="https://source.example/api", start="20260401", end="20260406", modalities="1,6,8"
     )
 
-A row is one response, as in `paging.RESPONSES`. A partition walks its own scan to the last page,
-and starts it again after a bad one. A scan that fails for good does not fail the read:
+A row is one response, as in `paging.RESPONSES`. A partition walks each of its scans to the last
+page, and starts it again after a bad one. A scan that fails for good does not fail the read:
 `operators.scans` tells which scans are complete. Every action repeats the requests, so land the
 pages before using them.
 
@@ -16,10 +16,13 @@ Options besides `url`, all of them optional:
 - `endpoint`, and `parameters` as in a URL: `tamanhoPagina=50&uf=SP`.
 - `timeout`, `retries`, `retryDelay` and `maxPages`, as for `transports.HttpTransport`.
 - `runId`, `firstScanId`: how the pages are numbered. `PageLanding.next_ids` gives unused ones.
+- `maxPartitions`: up to this many scans get a task each. More are shared out in runs of neighbours,
+  since starting a task costs far more than a short scan does.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from time import sleep
 from urllib.parse import parse_qs
 
@@ -28,12 +31,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
-from tenderlake.arguments import Request
+from tenderlake.arguments import Request, require_count
 from tenderlake.sources import paging, web
 from tenderlake.sources.paging import Pager, Step
 
 FORMAT = "paged_notices"
 
+DEFAULT_MAX_PARTITIONS = 128
+
 
 def register_source(spark: SparkSession, send: web.Send = web.send, name: str = FORMAT) -> str:
     """Make the source known to the session, and return the name to give to `spark.read.format`.
@@ -60,7 +65,7 @@ def register_source(spark: SparkSession, send: web.Send = web.send, name: str =
 
 @dataclass(frozen=True)
 class ScanReader(DataSourceReader):
-    """Plans the scans of a request, and walks one of them in each task."""
+    """Plans the scans of a request, and walks a share of them in each task."""
 
     pager: Pager
     send: web.Send
@@ -68,6 +73,10 @@ class ScanReader(DataSourceReader):
     split_by_day: bool
     run_id: int
     first_scan_id: int
+    max_partitions: int = DEFAULT_MAX_PARTITIONS
+
+    def __post_init__(self) -> None:
+        require_count("maxPartitions", self.max_partitions, at_least=1)
 
     @classmethod
     def of(cls, options: Mapping[str, str], send: web.Send) -> "ScanReader":
@@ -90,18 +99,21 @@ class ScanReader(DataSourceReader):
             left.pop("splitbyday", "true").lower() != "false",
             int(left.pop("runid", 1)),
             int(left.pop("firstscanid", 1)),
+            int(left.pop("maxpartitions", DEFAULT_MAX_PARTITIONS)),
         )
         if left:
             raise ValueError(f"the paged source has no option {sorted(left)}")
-        pager.require_unset(reader.partitions()[0].value)
+        pager.require_unset(reader.partitions()[0].value[0])
         return reader
 
     def partitions(self) -> list[InputPartition]:
         scans = self.request.scans(self.run_id, self.first_scan_id, self.split_by_day)
-        return list(map(InputPartition, scans))
+        tasks = min(len(scans), self.max_partitions)
+        cuts = (len(scans) * task // tasks for task in range(tasks + 1))
+        return [InputPartition(scans[start:end]) for start, end in pairwise(cuts)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return paging.in_batches(self._attempts(partition.value))
+        return paging.in_batches(chain.from_iterable(map(self._attempts, partition.value)))
 
     def _attempts(self, scan: dict) -> Iterator[dict]:
         pages = {"first_page": 1, "last_page": self.pager.max_pages}

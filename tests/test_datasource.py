@@ -56,6 +56,27 @@ def test_each_day_and_method_is_scanned_by_a_task_of_its_own(spark, tmp_path, ou
     assert table.read().count() == 12 and landing.next_ids() == (8, 26)
 
 
+def test_the_number_of_tasks_does_not_grow_with_the_window():
+    reader = ScanReader.of({"url": URL, "start": "20160101", "end": "20251231"}, made_up_api())
+    shares = [partition.value for partition in reader.partitions()]
+    assert len(shares) == 128 and set(map(len, shares)) == {28, 29}
+    assert [scan["scan_id"] for share in shares for scan in share] == list(range(1, 3654))
+
+
+def test_scans_that_share_a_task_get_the_same_responses():
+    def responses(tasks):
+        window = {"start": "20260330", "end": "20260401", "modalities": "1,6,8"}
+        options = {"url": URL, "retryDelay": "0", "maxPartitions": str(tasks)} | window
+        reader = ScanReader.of(options, made_up_api())
+        assert len(reader.partitions()) == tasks
+        batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
+        return [row for batch in batches for row in batch.drop_columns("fetched_at").to_pylist()]
+
+    assert responses(2) == responses(9) and len(responses(2)) == 3 * (3 + 5 + 3)
+    with pytest.raises(ValueError, match="maxPartitions"):
+        responses(0)
+
+
 @pytest.mark.parametrize(
     "options, query",
     [
