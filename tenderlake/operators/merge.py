@@ -123,7 +123,7 @@ def relabelled_rows(stored: DataFrame, labels: DataFrame, mark: str) -> DataFram
 
 
 def newly_labelled_rows(stored: DataFrame, answers: DataFrame) -> DataFrame:
-    """The table's new rows for the keys that the model has labelled.
+    """The `stored` rows, each with the label that the model has given it, if any.
 
     A label is set only where there is none yet and the text is still the one that was asked about.
     The audit column `newly_labelled` marks those rows.
@@ -135,7 +135,6 @@ def newly_labelled_rows(stored: DataFrame, answers: DataFrame) -> DataFrame:
     )
     return (
         with_slot(stored)
-        .join(labels.select(SLOT), SLOT, "left_semi")
         .join(labels, [SLOT, TEXT], "left")
         .withColumn("newly_labelled", F.col(LABEL).isNull() & F.col("answer").isNotNull())
         .select(*_fields_of(stored), F.coalesce(LABEL, "answer").alias(LABEL), "newly_labelled")

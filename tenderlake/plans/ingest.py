@@ -18,7 +18,7 @@ from tenderlake.functions.numbers import total
 from tenderlake.operators.joins import side_by_side
 from tenderlake.operators.keys import SLOT, with_slot
 from tenderlake.operators.merge import last_places, merged_table, unnamed_paths, with_kept_values
-from tenderlake.operators.normalize import mapped, mapped_columns, sent_flags
+from tenderlake.operators.normalize import cleaned_key, mapped, mapped_columns, sent_flags
 from tenderlake.operators.pages import PAGE_ARRIVAL, PAGE_PLACE, decode_pages, elements_of
 from tenderlake.operators.scans import only_delivered, scan_outcomes, walk_judged
 from tenderlake.schema import KEY, Field, struct_of
@@ -275,7 +275,8 @@ def merge_records(raw: DataFrame, table: NoticeTable, run: str | None = None) ->
     table.require_unique_keys()
     if raw.isEmpty():
         return merged_table(table.read(), raw.limit(0))
-    return table.replace(merged_table(table.read(), raw), tag, unique=True)
+    keys, untouched = raw.select(cleaned_key().alias(KEY)), {"merge_action": F.lit("untouched")}
+    return table.rewrite(keys, lambda held: merged_table(held, raw), untouched, tag, unique=True)
 
 
 def restore(
