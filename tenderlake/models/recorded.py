@@ -28,7 +28,9 @@ class RecordedModel:
 
     def ask(self, prompts: DataFrame, retry: bool = False) -> DataFrame:
         if QUESTIONS in prompts.columns and not retry:
-            on, answers = [SLOT, QUESTIONS], self._numbered_calls
+            on = [SLOT, QUESTIONS]
+            # A left join cannot broadcast its prompts, and would shuffle the whole log for a few.
+            answers = self._numbered_calls.join(with_slot(prompts).select(*on), on, "left_semi")
         else:
             calls = self._calls().join(with_slot(prompts).select(SLOT), SLOT, "left_semi")
             on, answers = [SLOT], _until_success(calls) if retry else _first_call(calls)

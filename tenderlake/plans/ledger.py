@@ -8,6 +8,7 @@ times waits 2 ** f days before it is asked about again.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tenderlake.schema import KEY, LABEL, TEXT, struct_of, widened
 from tenderlake.sources.files import Folder
 from tenderlake.sources.tables import KeyedTable
 from tenderlake.sources.versions import Version, VersionedFolder, run_tag
+from tenderlake.sources.workspace import staging
 
 ENTRY = struct_of(
     numero_controle=StringType(),
@@ -99,25 +101,44 @@ class FailureLedger:
     def queue(self, pending: DataFrame, runs: Sequence[LabellingRun]) -> DataFrame:
         """Those `pending` notices that the runs can come to, each with its standing."""
         entries = self.read().select(KEY, *_STANDING)
-        due = (
-            join_null_safe(pending, entries, [KEY], "left")
-            .fillna({QUESTIONS: 0, "failures": 0})
-            .where(_is_due(max(utc_moment(run.as_of) for run in runs)))
-        )
-        if any(run.limit == 0 for run in runs):
-            return due
-        # Of the notices that are due from the start, the runs together reach only the first few.
-        from_start = _is_due(min(utc_moment(run.as_of) for run in runs))
-        reached = _first(due.where(from_start), sum(max(run.limit, 0) for run in runs))
-        return reached.union(due.where(~from_start)) if len(runs) > 1 else reached
+        waiting = join_null_safe(pending, entries, [KEY], "left")
+        return _within_reach(waiting.fillna({QUESTIONS: 0, "failures": 0}), runs)
 
     def ask(self, queue: DataFrame, runs: Sequence[LabellingRun], labeller: Labeller) -> None:
-        """Let each run ask about its batch of the queue, as those before left it, and save that."""
-        saved, waiting = [], queue
-        for run in runs:
-            attempts = _attempts(waiting, run, labeller)
-            saved.append(self.attempts.publish(attempts.write.parquet, run.name))
-            waiting = _latest(stack(queue, self.attempts_in(saved))).where(F.isnull(LABEL))
+        """Let each run ask about its batch of the queue, as those before left it, and save that.
+
+        Only a run without a limit needs the whole queue. The runs before and after it work on the
+        part that they can come to.
+        """
+        stretches = [list(some) for _, some in groupby(runs, lambda run: run.limit == 0)]
+        saved = []
+        with staging() as stage:
+            for some in stretches:
+                if saved:
+                    queue, saved = stage(self._left_by(saved, queue)), []
+                needs_less = len(stretches) > 1 and some[0].limit != 0
+                reached = stage(_within_reach(queue, some)) if needs_less else queue
+                for run in some:
+                    attempts = _attempts(self._left_by(saved, reached), run, labeller)
+                    saved.append(self.attempts.publish(attempts.write.parquet, run.name))
+
+    def _left_by(self, saved: Sequence[Version], queue: DataFrame) -> DataFrame:
+        """The queue after some saved runs. If they asked about few notices, it is not shuffled."""
+        if not saved:
+            return queue
+        attempts = self.attempts_in(saved)
+        failed = _latest(attempts).where(F.isnull(LABEL)).select(*queue.columns)
+        return join_null_safe(queue, attempts.select(KEY), [KEY], "left_anti").union(failed)
+
+
+def _within_reach(waiting: DataFrame, runs: Sequence[LabellingRun]) -> DataFrame:
+    due = waiting.where(_is_due(max(utc_moment(run.as_of) for run in runs)))
+    if any(run.limit == 0 for run in runs):
+        return due
+    # Of the notices that are due from the start, the runs together reach only the first few.
+    from_start = _is_due(min(utc_moment(run.as_of) for run in runs))
+    reached = _first(due.where(from_start), sum(max(run.limit, 0) for run in runs))
+    return reached.union(due.where(~from_start)) if len(runs) > 1 else reached
 
 
 def _attempts(waiting: DataFrame, run: LabellingRun, labeller: Labeller) -> DataFrame:

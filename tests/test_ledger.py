@@ -1,14 +1,19 @@
+import re
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tenderlake.models.labeller import Labeller
+from tenderlake.models.recorded import RecordedModel
 from tenderlake.plans.categorize import categorize, categorize_runs
 from tenderlake.plans.drill import rehearse_stops
 from tenderlake.plans.ledger import FailureLedger, LabellingRun
-from tenderlake.schema import KEY, NOTICE_COLUMNS
+from tenderlake.schema import KEY, NOTICE_COLUMNS, TEXT
 from tenderlake.sources.tables import DuplicateKeyError, NoticeTable
 from tenderlake.sources.versions import VersionedFolder
+from tenderlake.sources.workspace import session_defaults, staged
 from tests.building import FOOD, HEALTH, NOW, contents, notice, rows_of, stored
 from tests.stand_ins import CountingModel
 
@@ -96,6 +101,36 @@ def test_a_stop_before_either_commit_neither_loses_nor_doubles_a_failure(
     assert len(model.prompts) == 4 and table.runs() == ["monday.labels3", "tuesday.labels3"]
 
 
+def test_a_run_with_a_limit_shuffles_neither_the_backlog_nor_the_logged_calls(
+    spark, ledger, capsys
+):
+    shuffled = []
+
+    class Watched(RecordedModel):
+        def ask(self, prompts, retry=False):
+            answers = super().ask(prompts, retry)
+            answers.collect()
+            answers.explain("formatted")
+            sizes = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+            shuffled.append(sum(map(float, sizes)))
+            return answers
+
+    key = F.md5(F.col("id").cast("string"))
+    rows = spark.range(5000, numPartitions=2).withColumns({KEY: key, TEXT: key})
+    calls = rows.selectExpr(KEY, "id AS call_id", "NULL::string AS reply", "'quota' error_message")
+    runs = [LabellingRun(f"r{n}", day(9 * n), limit) for n, limit in enumerate([2, 2, 0, 2])]
+    with (
+        session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}),
+        staged(ledger.queue(rows.select(KEY, TEXT), runs)) as queue,
+    ):
+        ledger.ask(queue, runs, Labeller(Watched(calls)))
+    taken = ledger.attempts_in(ledger.unfolded()).groupBy("last_run", "failures").count()
+    assert rows_of(taken) == [
+        ("r0", 1, 2), ("r1", 1, 2), ("r2", 1, 4996), ("r2", 2, 4), ("r3", 2, 2)
+    ]
+    assert [size < 20 for size in shuffled] == [True, True, False, True]
+
+
 def test_unusable_arguments_are_refused_before_any_write(spark, table, ledger, tmp_path, output):
     labeller, run = CountingModel(tmp_path).labeller, LabellingRun("monday", NOW)
     repeating = NoticeTable(spark, f"{output}/other", stored(spark, notice("A"), notice("A")))
