@@ -77,6 +77,8 @@ class Encoder:
         kind, _ = arrays.text_bytes(texts, self.byte_classes)
         cuts = np.zeros(len(data) + 1, dtype=bool)
         cuts[:-2] = (kind[:-1] & _SPACE > 0) & (kind[1:] & _VISIBLE > 0)
+        # White space at the end of a text is not ahead of the next text's first character.
+        cuts[text_offsets[1:] - 1] = False
         cuts[1:-1] |= (kind[:-1] & _LETTER > 0) & (kind[1:] & _MARK > 0)
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts)

@@ -46,6 +46,13 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(spark, name, special_as_
     check()
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_for_the_next_text(encoder):
+    texts, tokenizer = ["", "\n\n", "a", "b\n\n", "", "c."], Tokenizer.from_file(tokenizer_path())
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [piece.tolist() for piece in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_shards_give_back_every_text_in_id_order(spark, encoder, tmp_path):
     random, folder = Random(0), str(tmp_path / "with space")
     rows = [(number, prose(random, number % 40)) for number in range(600, 0, -1)] + odd_rows()
