@@ -83,8 +83,12 @@ def pair_with_stored(stored: DataFrame, raw: DataFrame, how: str) -> DataFrame:
     `merge_action` tells what a load does: 'inserted', 'updated' or 'unchanged', and with a full
     join 'untouched' for notices outside the batch.
     """
+    return _paired(stored, winning_records(raw), how)
+
+
+def _paired(stored: DataFrame, winners: DataFrame, how: str) -> DataFrame:
     notice = F.struct(*_fields_of(stored))
-    incoming = stack(stored.limit(0), winning_records(raw))
+    incoming = stack(stored.limit(0), winners)
     incoming = incoming.select(SLOT, "record_id", notice.alias("incoming"))
     held = with_slot(stored).select(SLOT, LABEL, notice.alias("stored"))
     action = (
@@ -102,8 +106,13 @@ def pair_with_stored(stored: DataFrame, raw: DataFrame, how: str) -> DataFrame:
 
 def merged_table(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """The whole table after a load, with each row's `merge_action` and winning `record_id`."""
+    return merged_with_winners(stored, winning_records(raw))
+
+
+def merged_with_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """`merged_table` for a batch that is down to its `winning_records` already."""
     return (
-        pair_with_stored(stored, raw, "full")
+        _paired(stored, winners, "full")
         .withColumn("notice", F.coalesce("incoming", "stored"))
         .select("notice.*", LABEL, "merge_action", "record_id")
     )

@@ -33,7 +33,17 @@ def bitmaps_of(rows: DataFrame) -> DataFrame:
 
 def split_by_bitmaps(rows: DataFrame, bitmaps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose position is in the bitmaps, and the others. The bitmaps are broadcast."""
-    joined = _located(rows).join(F.broadcast(bitmaps), _BLOCK, "left")
+    return _split(rows, F.broadcast(bitmaps))
+
+
+def pick_by_bitmaps(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The rows whose position is in the bitmaps. Too many to broadcast are joined by shuffle."""
+    is_small = bitmaps.count() <= MAX_BROADCAST_BITMAPS
+    return _split(rows, bitmaps.hint("broadcast" if is_small else "shuffle_hash"))[0]
+
+
+def _split(rows: DataFrame, bitmaps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    joined = _located(rows).join(bitmaps, _BLOCK, "left")
     is_in = F.getbit(F.try_element_at("_bitmap", "_word"), "_bit").eqNullSafe(1)
     columns = rows.drop(POSITION).columns
     return joined.where(is_in).select(*columns), joined.where(~is_in).select(*columns)

@@ -15,10 +15,11 @@ from tenderlake.arguments import Request, require_count
 from tenderlake.fieldmap import FieldMap, struct_at
 from tenderlake.functions.dates import moment_literal
 from tenderlake.functions.numbers import total
+from tenderlake.operators.bulk import merging
 from tenderlake.operators.joins import side_by_side
 from tenderlake.operators.keys import SLOT, with_slot
 from tenderlake.operators.merge import last_places, merged_table, unnamed_paths, with_kept_values
-from tenderlake.operators.normalize import cleaned_key, mapped, mapped_columns, sent_flags
+from tenderlake.operators.normalize import mapped, mapped_columns, sent_flags
 from tenderlake.operators.pages import PAGE_ARRIVAL, PAGE_PLACE, decode_pages, elements_of
 from tenderlake.operators.scans import only_delivered, scan_outcomes, walk_judged
 from tenderlake.schema import KEY, Field, struct_of
@@ -275,8 +276,8 @@ def merge_records(raw: DataFrame, table: NoticeTable, run: str | None = None) ->
     table.require_unique_keys()
     if raw.isEmpty():
         return merged_table(table.read(), raw.limit(0))
-    keys, untouched = raw.select(cleaned_key().alias(KEY)), {"merge_action": F.lit("untouched")}
-    return table.rewrite(keys, lambda held: merged_table(held, raw), untouched, tag, unique=True)
+    with merging(table.read(), raw) as (keys, merge):
+        return table.rewrite(keys, merge, {"merge_action": F.lit("untouched")}, tag, unique=True)
 
 
 def restore(
@@ -288,7 +289,8 @@ def restore(
     """
     table.require_unique_keys(base)
     received = raw.where(F.col("received_at") <= moment_literal(restore_point))
-    return table.replace(merged_table(base, received), unique=True)
+    with merging(base, received) as (_, merge):
+        return table.replace(merge(base), unique=True)
 
 
 def backfill(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.functions.numbers import total
-from tenderlake.operators.joins import stack
+from tenderlake.operators.joins import MAX_BROADCAST_ROWS, stack
 from tenderlake.operators.keys import SLOT, with_slot
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.versions import VersionedFolder, run_tag
@@ -57,11 +57,13 @@ def repair_keys(
     tallies = (
         rows.groupBy(SLOT)
         .agg(F.max("store_id").alias("kept_store_id"), (F.count("*") - 1).alias("_surplus"))
+        .observe(seen, total("_surplus").alias("surplus"), F.count("*").alias("keys"))
         .where(F.col("_surplus") > 0)
-        .observe(seen, total("_surplus").alias("surplus"))
     )
     with staged(tallies.drop("_surplus")) as repeated:
         surplus = seen.get["surplus"]
+        if few_repeat := surplus <= MAX_BROADCAST_ROWS:
+            repeated = F.broadcast(repeated)
         # Knowing that no key repeats, Catalyst leaves out the join and one of the two scans.
         judged = rows.join(repeated if surplus else repeated.limit(0), SLOT, "left")
         loses = F.coalesce(F.col("store_id") < F.col("kept_store_id"), F.lit(False))
@@ -69,7 +71,8 @@ def repair_keys(
         if surplus and surplus != set_aside.count():
             raise ValueError("rows that share a key need different, non-null store ids")
         winners = judged.where(~loses).select(*notices.columns)
-        kept = table.replace(winners, tag, unique=True, columns=columns)
+        scanned = few_repeat and seen.get["keys"] > table.rows_per_file
+        kept = table.replace(winners, tag, unique=True, columns=columns, scanned=scanned)
     if surplus:
         log.warning("%d rows repeat a key and were set aside in %s", surplus, side.folder.path)
     return Repair(kept, set_aside)

@@ -13,7 +13,7 @@ from tenderlake.sources.dumps import DumpMap, decode_documents
 from tenderlake.sources.files import Folder
 from tenderlake.sources.tables import NoticeTable
 from tenderlake.sources.versions import VersionedFolder, digest
-from tenderlake.sources.workspace import staged
+from tenderlake.sources.workspace import staged_in_pieces
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def take_over(
     tag = _TAKEOVER + digest(_state_of(spark, dump), dump_map)
     if [run for run in table.runs() if run.startswith(_TAKEOVER)][-1:] != [tag]:
         lines = spark.read.text(dump, recursiveFileLookup=True)
-        with staged(decode_documents(lines, dump_map)) as decoded:
+        with staged_in_pieces(decode_documents(lines, dump_map)) as decoded:
             unreadable.save(decoded.dropna(subset="problem").select("line", "problem"), tag)
             found = counts.save(_counts(decoded, dump_map), tag).first()
             if found.unreadable:

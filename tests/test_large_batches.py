@@ -7,11 +7,12 @@ from pyspark.sql.types import StringType
 from tenderlake.operators import positions
 from tenderlake.operators.joins import stack
 from tenderlake.operators.merge import merged_table
-from tenderlake.plans.ingest import merge_records
+from tenderlake.plans.ingest import merge_records, restore
+from tenderlake.plans.repair import repair_keys
 from tenderlake.schema import DEADLINE, KEY, LABEL, PUBLISHED
-from tenderlake.sources import tables
+from tenderlake.sources import tables, workspace
 from tenderlake.sources.tables import NoticeTable
-from tests.building import FOOD, notice, raw, record, rows_of, stored
+from tests.building import FOOD, NOW, notice, raw, record, rows_of, stored
 
 
 @pytest.fixture(autouse=True)
@@ -60,3 +61,56 @@ def test_a_merge_copies_untouched_rows_and_gives_the_same_table(spark, output):
     untouched = F.col("merge_action") == "untouched"
     assert rows_of(merged.where(untouched), KEY) == [("C",)]
     assert not shares_a_file(table, untouched, merge_action=StringType())
+
+
+@pytest.mark.parametrize("most_bitmaps", [0, 100])
+def test_a_batch_in_pieces_gives_the_same_table(spark, output, monkeypatch, most_bitmaps):
+    monkeypatch.setattr(positions, "MAX_BROADCAST_BITMAPS", most_bitmaps)
+    monkeypatch.setattr(workspace, "ROWS_PER_PIECE", 3)
+    notices = stored(spark, *(notice(key, "old", FOOD) for key in (None, "", "A", "B", " D")))
+    notices, table = notices.withColumnRenamed("store_id", "ficha"), NoticeTable(spark, output)
+    table.replace(notices, unique=True, columns=notices.schema)
+    losers = [record(key, "lost") for key in (None, "A", "B", "D")]
+    records = raw(spark, *losers, record(" A ", "new"), record("B", "old"), record(""), record("D"))
+    records, base = records.union(records).coalesce(1), table.read()
+    expected = merged_table(base, records)
+    for merged in (merge_records(records, table), restore(base, records, NOW, table)):
+        assert rows_of(merged, *expected.columns) == rows_of(expected)
+        assert rows_of(merged, KEY, "merge_action", "ficha") == [
+            (None, "updated", 1),
+            ("", "untouched", 2),
+            (" D", "untouched", 5),
+            ("A", "updated", 3),
+            ("B", "unchanged", 4),
+            ("D", "inserted", None),
+        ]
+
+
+def test_batches_in_pieces_may_hold_only_new_or_only_stored_keys(spark, output, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_PIECE", 1)
+    table = NoticeTable(spark, output)
+
+    def actions(key):
+        merged = merge_records(raw(spark, record(key, "lost"), record(key)), table)
+        return rows_of(merged, KEY, "merge_action")
+
+    assert actions("A") == [("A", "inserted")]
+    assert actions("B") == [("A", "untouched"), ("B", "inserted")]
+    assert actions("A") == [("A", "unchanged"), ("B", "untouched")]
+
+
+@pytest.mark.parametrize("rows_per_file, january_files", [(1000, 1), (200, 4), (99, 4), (90, 5)])
+def test_a_repair_shuffles_only_thin_months_and_overfull_tasks(
+    spark, tmp_path, output, rows_per_file, january_files
+):
+    days = ["2026-02-01", None, *["2026-01-01"] * 97] * 4
+    notices = [notice(str(max(n, 1)), data_publicacao=day) for n, day in enumerate(days)]
+    writer = stored(spark, *notices).coalesce(1).write.option("maxRecordsPerFile", 99)
+    writer.parquet(f"{tmp_path}/source")
+    source = spark.read.parquet(f"{tmp_path}/source")
+    table = NoticeTable(spark, f"{tmp_path}/notices", rows_per_file=rows_per_file)
+    repair = repair_keys(source, table, output)
+    assert rows_of(repair.kept, *source.columns) == rows_of(source.where("store_id > 1"))
+    assert rows_of(repair.set_aside, "store_id") == [(1,)]
+    months = sorted(file.split("/")[-2] for file in table.read().inputFiles())
+    assert months == ["month=2026-01"] * january_files + ["month=2026-02", "month=unknown"]

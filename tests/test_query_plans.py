@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tenderlake.cli import named_queries
 from tenderlake.learning import bayes
 from tenderlake.plans.alerts import find_alerts
-from tenderlake.plans.ingest import decoded_batch
+from tenderlake.plans.ingest import decoded_batch, merge_records
 from tenderlake.queries import setup
+from tenderlake.sources import workspace
 from tenderlake.sources.tables import NoticeTable
-from tests.building import NOW, notice, stored
+from tests.building import NOW, notice, raw, record, stored
 
 QUERIES = named_queries()
 
@@ -116,6 +117,17 @@ def test_a_load_shuffles_no_body_and_its_records_once(
     assert list(filter(None, wide)) == [{"element"}]
 
 
+def test_a_bulk_merge_sorts_no_raw_record_and_sizes_its_join(
+    spark, output, explained, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(workspace, "ROWS_PER_PIECE", 2, raising=False)
+    table = NoticeTable(spark, output, stored(spark, *(notice(str(n)) for n in range(20))))
+    monkeypatch.setattr(table, "rewrite", lambda _, merge, *a, **k: explained(merge(table.read())))
+    plan = merge_records(raw(spark, *(record(str(n % 30)) for n in range(60))), table)
+    assert not any("objetocompra" in names for names in shuffled_columns(plan))
+    assert re.findall(r"hashpartitioning\(_slot#\d+, (\d+)\)", plan) == ["21", "21"]
+
+
 def test_alerts_are_ranked_from_one_scan_of_the_table(plan_of):
     assert "stored_notices" not in plan_of("deadline_alerts")
 
