@@ -169,7 +169,9 @@ def interleave(docs: DataFrame, seed: int = 0) -> DataFrame:
     with staged(stubs) as stubs:
         placed = schedule(stubs, Mixture.tempered(stubs, exponent=1), seed)
         positions = materialize(placed.select("row.doc", "position"))
-    texts = corpus.identified(docs).dropDuplicates(["doc"])
+    # With the key typed as it is read back, the join reuses the shuffle that drops the copies.
+    texts = corpus.identified(docs).withColumn("doc", F.col("doc").cast(corpus.IDENTITY))
+    texts = texts.dropDuplicates(["doc"])
     return texts.join(positions, "doc").select("doc.doc_id", "text", "position")
 
 

@@ -38,7 +38,6 @@ MAGIC = b"TOKEF01"
 _TRAILER = "<QQQB7s"
 _TRAILER_BYTES = struct.calcsize(_TRAILER)
 _MANIFEST = "shard int, file string, n_docs long, n_tokens long, boundary_bytes long"
-_ENCODE_BYTES = 4 << 20
 _READ_TOKENS = 1 << 20
 
 
@@ -122,7 +121,8 @@ def _address(spark: SparkSession, folder: str) -> str:
 
 
 def _tidily(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
-    """Run a task, and leave its worker, which then idles beside busy ones, as small as it was."""
+    """Run a task without what earlier ones left in its worker, and leave the worker as small."""
+    arrays.release_memory()
     yield from task(batches)
     arrays.release_memory()
 
@@ -141,7 +141,7 @@ def _unpack_names(packed: bytes, count: int) -> pa.Array:
 
 def _write_shard(address: str, encoder: Encoder, end_id: int, batches: Batches) -> Batches:
     """Stream a partition's ids into one file. Only the documents' lengths and ids are held."""
-    batches = arrays.slices(batches, _ENCODE_BYTES)
+    batches = arrays.slices(batches)
     first = next(batches, None)
     if first is None:
         return

@@ -3,10 +3,11 @@
 import json
 import os
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,7 +16,10 @@ from tenderlake.llm import arrays
 
 CACHED_PIECES = 500_000
 _CACHED_PIECE_LENGTH = 32
-_PIECES_PER_CALL = 2000
+_CACHE_BYTES = 16 << 20
+
+# The library's results take many times the memory of the text that they come from.
+_BYTES_PER_CALL = 1 << 16
 
 # ASCII white space and separators, and the first UTF-8 bytes of all other white space.
 _MAY_START_SPACE = arrays.WHITE_SPACE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
@@ -46,6 +50,56 @@ def _byte_classes(config: dict) -> bytes:
     )
 
 
+def _rough_hashes(pieces: pa.Array) -> np.ndarray:
+    """A hash of each non-empty piece's size and its first, middle and last eight bytes."""
+    data, offsets = arrays.text_bytes(pieces)
+    loads, sizes = arrays.eight_bytes_at(data, "<"), np.diff(offsets)
+    foreign_bits = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
+    hashes, last = sizes.astype(np.uint64), np.maximum(sizes - 8, 0)
+    for place in (0, last // 2, last):
+        hashes = arrays.mix(hashes ^ (loads[offsets[:-1] + place] << foreign_bits))
+    return hashes
+
+
+class _PieceCache:
+    """The ids of the short pieces met first, in flat arrays, which are far smaller than a dict.
+
+    A piece is found by its hash and then compared in full, so a shared hash costs only time. The
+    sorted hashes end with that of entry 0, which is empty and equals no piece.
+    """
+
+    def __init__(self) -> None:
+        self._pieces, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def find(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, or null if it is not held."""
+        hashes = _rough_hashes(pieces)
+        in_order, entries = hashes.argsort(), np.empty(len(pieces), np.int32)
+        entries[in_order] = self._entries[self._hashes.searchsorted(hashes[in_order])]
+        is_held = pc.equal(self._pieces.take(entries), pieces)
+        return self._ids.take(pc.if_else(is_held, entries, None))
+
+    def add(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """Hold the short pieces whose hash is new, as long as there is room."""
+        if len(self._pieces) > CACHED_PIECES:
+            return
+        short = np.flatnonzero(pc.utf8_length(pieces).to_numpy() <= _CACHED_PIECE_LENGTH)
+        hashes, firsts = np.unique(_rough_hashes(pieces)[short], return_index=True)
+        pieces, ids = pieces.take(short[firsts]), ids.take(short[firsts])
+        places = self._hashes.searchsorted(hashes)
+        new = np.flatnonzero(self._hashes[places] != hashes)
+        sizes = pc.add(pc.binary_length(pieces), pc.binary_length(ids)).to_numpy()
+        room = _CACHE_BYTES - self._pieces.nbytes - self._ids.nbytes
+        new = new[sizes[new].cumsum() <= room][: CACHED_PIECES + 1 - len(self._pieces)]
+        if len(new):
+            entries = len(self._pieces) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._entries = np.insert(self._entries, places[new], entries)
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(new)])
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer as tasks use it. It gives the same ids as encoding each text by itself.
@@ -83,29 +137,30 @@ class Encoder:
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts)
         pieces = arrays.strings(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary), pa.large_binary())
+        encoded = self._look_up(pieces.dictionary).cast(pa.large_binary())
         ids, piece_offsets = arrays.text_bytes(encoded.take(pieces.indices))
         offsets = piece_offsets[np.searchsorted(cuts, text_offsets)] // self.id_type.itemsize
         return ids.view(self.id_type), offsets
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
         # A task has one core. The library would start a thread, with memory of its own, for each.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, special_as_text, cache = self.shared.value
+        tokenizer, special_as_text, kept = self.shared.value
         tokenizer.encode_special_tokens = special_as_text
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(cache.get, pieces))
-        missing = (number for number, ids in enumerate(known) if ids is None)
-        while numbers := list(islice(missing, _PIECES_PER_CALL)):
-            new = [pieces[number] for number in numbers]
-            for number, piece, ids in zip(numbers, new, self._encode_each(tokenizer, new)):
-                known[number] = ids
-                if len(cache) < CACHED_PIECES and len(piece) <= _CACHED_PIECE_LENGTH:
-                    cache[piece] = ids
-        return known
-
-    def _encode_each(self, tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
-        found = [each.ids for each in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        ends = (arrays.offsets_of(list(map(len, found))) * self.id_type.itemsize).tolist()
-        packed = np.fromiter(chain.from_iterable(found), self.id_type).tobytes()
-        return [packed[start:end] for start, end in zip(ends, ends[1:])]
+        if not kept:
+            kept["cache"] = _PieceCache()
+        known = kept["cache"].find(distinct)
+        if not known.null_count:
+            return known
+        new = distinct.filter(known.is_null())
+        calls = arrays.text_portions(new, _BYTES_PER_CALL)
+        encoded = pa.concat_arrays([self._encode_each(tokenizer, new[call]) for call in calls])
+        kept["cache"].add(new, encoded)
+        return pc.replace_with_mask(known, known.is_null(), encoded)
+
+    def _encode_each(self, tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        found = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = arrays.offsets_of(list(map(len, found))) * self.id_type.itemsize
+        packed = np.fromiter(chain.from_iterable(found), self.id_type)
+        return arrays.strings(packed, ends).view(pa.binary())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm import mixing
 from tenderlake.llm.mixing import Mixture, Pool, interleave, mix, schedule
+from tenderlake.sources.workspace import session_defaults
 from tests.llm.documents import documents, odd_rows
 
 
@@ -100,6 +101,14 @@ def test_tempering_reaches_its_targets_by_thinning_and_by_numbered_epochs(spark)
     assert len({row.doc_id for row in again[:500] if source_of[row.doc_id] is None}) > 25
 
 
+def test_interleaving_shuffles_the_texts_once(spark):
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        placed = interleave(corpus_of(spark, {"a": 3, "b": 2}))
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+    # One exchange is for the texts, and one for their positions.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 @pytest.mark.parametrize("repeat", [False, True])
 def test_mixing_by_whole_buckets_takes_the_rows_that_the_schedule_selects(spark, repeat):
     rows = [*((number, "text") for number in range(600)), *[(600, "again")] * 40, *odd_rows()]

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from itertools import accumulate
 from pathlib import Path
 from random import Random
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from tenderlake.llm import tokenizing
 from tenderlake.llm.token_files import TokenShard, read_tokens, write_tokens
 from tenderlake.llm.tokenizing import Encoder
 from tests.llm.documents import documents, odd_rows, prose
@@ -53,6 +55,49 @@ def test_white_space_at_the_end_of_a_text_is_not_cut_for_the_next_text(encoder):
     assert [piece.tolist() for piece in np.split(ids, offsets[1:-1])] == expected
 
 
+def megabytes_to_encode(spark, batches):
+    """What a new encoder still holds after the batches, and the peak of Python's own memory."""
+    encoder = Encoder.load(spark, tokenizer_path())
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for texts in batches:
+            encoder.encode(texts)
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    return (held + pa.total_allocated_bytes() - in_arrow) / 1e6, peak / 1e6
+
+
+def test_a_large_vocabulary_is_remembered_in_little_memory(spark):
+    random = Random(0)
+    batches = [pa.array([prose(random, 20_000, vocabulary=10**9)]) for _ in range(5)]
+    held, _ = megabytes_to_encode(spark, batches)
+    assert 1 < held < 6
+
+
+def test_texts_without_spaces_are_not_all_encoded_at_once(spark):
+    # The characters are drawn at random, so the texts are made up for the test.
+    random, characters = Random(0), [chr(code) for code in range(0x4E00, 0x9000)]
+    texts = ["".join(random.choices(characters, k=300)) for _ in range(1000)]
+    _, peak = megabytes_to_encode(spark, [pa.array(texts)])
+    assert peak < 8
+
+
+@pytest.mark.parametrize("limit", [{}, {"CACHED_PIECES": 50}, {"_CACHE_BYTES": 1000}])
+def test_a_full_cache_and_pieces_with_one_hash_give_the_same_ids(spark, monkeypatch, limit):
+    for name, value in limit.items():
+        monkeypatch.setattr(tokenizing, name, value)
+    encoder, random = Encoder.load(spark, tokenizer_path()), Random(0)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    alike = [f"{'a' * 9}{letter}{'a' * 22}" for letter in "bcd"]
+    for _ in range(5):
+        texts = [*random.sample(alike, 2), prose(random, 40, vocabulary=200), "a", "a\x00"]
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [piece.tolist() for piece in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_shards_give_back_every_text_in_id_order(spark, encoder, tmp_path):
     random, folder = Random(0), str(tmp_path / "with space")
     rows = [(number, prose(random, number % 40)) for number in range(600, 0, -1)] + odd_rows()
