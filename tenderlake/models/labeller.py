failure_ledger: read the call log once for a series of runs

Symptom: Every labelling run scanned the whole log of model calls to answer a few dozen questions, and runs with a limit worked out their batch twice.
Evidence: On 300,000 notices and 42 runs, 41 scans of the 334,855 numbered calls made up 13.7 of the 22.0 million rows read.
Fix: Runs in a row share a shortlist whose size follows their limits, and the replayed model picks the shortlist's next calls in one pass; other models are asked as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1104 -> 1115 s, shuffle 1.61 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.66 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3420 -> 3124 s, shuffle 13.19 -> 12.54 GB, spill 0.00 -> 0.00 GB, read 23.35 -> 14.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1079 -> 1066 s, shuffle 1.62 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.62 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,7 +1,7 @@
 """From notices to labels: build the prompts, ask a model, resolve its replies."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,17 @@ class TextModel(Protocol):
         """
 
 
+@runtime_checkable
+class PreparableModel(Protocol):
+    """A text model that answers more cheaply if it learns beforehand what it may be asked."""
+
+    def prepared_for(self, notices: DataFrame, times: int) -> TextModel:
+        """The same model, good for the next `times` questions about each of the notices.
+
+        `notices` has each one's key and its number of earlier `questions`.
+        """
+
+
 @dataclass(frozen=True)
 class Labeller:
     """A model with the segments to choose from and the template of its prompts."""
@@ -49,6 +60,12 @@ class Labeller:
             raise ValueError("labelling needs at least one segment")
         prompt_frame(self.template, self.segments)
 
+    def prepared_for(self, notices: DataFrame, times: int) -> "Labeller":
+        """This labeller with its model prepared as in `PreparableModel`, if it can be."""
+        if not isinstance(self.model, PreparableModel):
+            return self
+        return replace(self, model=self.model.prepared_for(notices, times))
+
     def label(self, notices: DataFrame, retry: bool = False, keep: Sequence[str] = ()) -> DataFrame:
         """One answer per notice, with `outcome` 'labelled' or 'error' and the columns to `keep`.
 

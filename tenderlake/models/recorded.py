@@ -1,6 +1,6 @@
 """A text model that replays a log of earlier calls."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -24,13 +24,23 @@ class RecordedModel:
     """
 
     calls: DataFrame
+    _next_calls: DataFrame | None = field(default=None, kw_only=True)
     calls_per_second = None
 
+    def prepared_for(self, notices: DataFrame, times: int) -> "RecordedModel":
+        """Pick the notices' next calls in one pass, so that `ask` need not read the log again."""
+        asked = with_slot(notices).selectExpr(f"{SLOT} AS _asked", f"{QUESTIONS} AS _earlier")
+        ahead = F.col(QUESTIONS) - F.col("_earlier")
+        is_next = (F.col(SLOT) == F.col("_asked")) & ahead.between(0, times - 1)
+        next_calls = self._numbered_calls.join(asked, is_next, "left_semi")
+        return replace(self, _next_calls=materialize(next_calls))
+
     def ask(self, prompts: DataFrame, retry: bool = False) -> DataFrame:
         if QUESTIONS in prompts.columns and not retry:
-            on = [SLOT, QUESTIONS]
-            # A left join cannot broadcast its prompts, and would shuffle the whole log for a few.
-            answers = self._numbered_calls.join(with_slot(prompts).select(*on), on, "left_semi")
+            on, answers = [SLOT, QUESTIONS], self._next_calls
+            if answers is None:
+                # A left join cannot broadcast its prompts, and would shuffle the log for a few.
+                answers = self._numbered_calls.join(with_slot(prompts).select(*on), on, "left_semi")
         else:
             calls = self._calls().join(with_slot(prompts).select(SLOT), SLOT, "left_semi")
             on, answers = [SLOT], _until_success(calls) if retry else _first_call(calls)

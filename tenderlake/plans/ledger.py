@@ -18,12 +18,12 @@ from tenderlake.arguments import DEFAULT_LABEL_LIMIT, utc_moment
 from tenderlake.functions.dates import moment_literal, plus_days
 from tenderlake.models.labeller import QUESTIONS, Labeller
 from tenderlake.operators.joins import join_null_safe, stack
-from tenderlake.operators.keys import last_arrivals
+from tenderlake.operators.keys import last_arrivals, top_per_group
 from tenderlake.schema import KEY, LABEL, TEXT, struct_of, widened
 from tenderlake.sources.files import Folder
 from tenderlake.sources.tables import KeyedTable
 from tenderlake.sources.versions import Version, VersionedFolder, run_tag
-from tenderlake.sources.workspace import staging
+from tenderlake.sources.workspace import Stage, session_defaults, staging
 
 ENTRY = struct_of(
     numero_controle=StringType(),
@@ -47,6 +47,7 @@ ATTEMPT = widened(
 )
 
 _STANDING = (QUESTIONS, "failures", "last_error", "retry_at")
+_ORDER = ("failures", KEY)
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ class FailureLedger:
         """Let each run ask about its batch of the queue, as those before left it, and save that.
 
         Only a run without a limit needs the whole queue. The runs before and after it work on the
-        part that they can come to.
+        part that they can come to, and several in a row prepare the model for that part once.
         """
         stretches = [list(some) for _, some in groupby(runs, lambda run: run.limit == 0)]
         saved = []
@@ -116,10 +117,12 @@ class FailureLedger:
             for some in stretches:
                 if saved:
                     queue, saved = stage(self._left_by(saved, queue)), []
-                needs_less = len(stretches) > 1 and some[0].limit != 0
-                reached = stage(_within_reach(queue, some)) if needs_less else queue
+                reached, asked = queue, labeller
+                if some[0].limit != 0 and len(runs) > 1:
+                    reached = _shortlist(_within_reach(queue, some), some, stage)
+                    asked = labeller.prepared_for(reached, len(some)) if len(some) > 1 else labeller
                 for run in some:
-                    attempts = _attempts(self._left_by(saved, reached), run, labeller)
+                    attempts = _attempts(self._left_by(saved, reached), run, asked)
                     saved.append(self.attempts.publish(attempts.write.parquet, run.name))
 
     def _left_by(self, saved: Sequence[Version], queue: DataFrame) -> DataFrame:
@@ -137,10 +140,25 @@ def _within_reach(waiting: DataFrame, runs: Sequence[LabellingRun]) -> DataFrame
         return due
     # Of the notices that are due from the start, the runs together reach only the first few.
     from_start = _is_due(min(utc_moment(run.as_of) for run in runs))
-    reached = _first(due.where(from_start), sum(max(run.limit, 0) for run in runs))
+    reached = _first(due.where(from_start), _most_taken(runs))
     return reached.union(due.where(~from_start)) if len(runs) > 1 else reached
 
 
+def _shortlist(reached: DataFrame, runs: Sequence[LabellingRun], stage: Stage) -> DataFrame:
+    """Stage a part of the queue whose size follows the runs' limits, and not the backlog.
+
+    Notices with one `retry_at` are due together, so the runs come to only the first few of them.
+    """
+    most = _most_taken(runs)
+    cut_before_shuffle = {"spark.sql.optimizer.windowGroupLimitThreshold": str(most)}
+    with session_defaults(reached.sparkSession, cut_before_shuffle):
+        return stage(top_per_group(reached, ["retry_at"], _ORDER, most, "_n").drop("_n"))
+
+
+def _most_taken(runs: Sequence[LabellingRun]) -> int:
+    return min(sum(max(run.limit, 0) for run in runs), 2**31 - 1)
+
+
 def _attempts(waiting: DataFrame, run: LabellingRun, labeller: Labeller) -> DataFrame:
     """The model's answers to one run, each with the notice's new standing."""
     due = waiting.where(_is_due(run.as_of)).select(KEY, TEXT, *_STANDING)
@@ -163,7 +181,7 @@ def _is_due(as_of: datetime) -> Column:
 
 
 def _first(notices: DataFrame, limit: int) -> DataFrame:
-    return notices.orderBy("failures", KEY).limit(min(limit, 2**31 - 1))
+    return notices.orderBy(*_ORDER).limit(min(limit, 2**31 - 1))
 
 
 def _latest(standings: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Small tables written out by hand. Fields that a row leaves out are null."""
 
 import json
+from collections.abc import Callable
 from datetime import datetime
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +92,21 @@ def calls(spark: SparkSession, *logged: tuple[str | None, str | None]) -> DataFr
     return frame(spark, schema.MODEL_REPLIES, rows)
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the tasks of a job take from their sources, by Spark's own counters."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for each in jobs for stage in each.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     found = [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]

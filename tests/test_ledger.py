@@ -14,7 +14,7 @@ from tenderlake.schema import KEY, NOTICE_COLUMNS, TEXT
 from tenderlake.sources.tables import DuplicateKeyError, NoticeTable
 from tenderlake.sources.versions import VersionedFolder
 from tenderlake.sources.workspace import session_defaults, staged
-from tests.building import FOOD, HEALTH, NOW, contents, notice, rows_of, stored
+from tests.building import FOOD, HEALTH, NOW, calls, contents, notice, rows_of, rows_read, stored
 from tests.stand_ins import CountingModel
 
 
@@ -131,6 +131,48 @@ def test_a_run_with_a_limit_shuffles_neither_the_backlog_nor_the_logged_calls(
     assert [size < 20 for size in shuffled] == [True, True, False, True]
 
 
+def test_runs_in_a_row_reread_neither_a_long_log_nor_a_waiting_backlog(spark, ledger):
+    size, runs = 20_000, [LabellingRun(f"r{n}", day(n), 2) for n in range(6)]
+    waiting = spark.range(size).selectExpr(
+        f"format_string('%05d', id) AS {KEY}",
+        f"'text' AS {TEXT}",
+        "1L AS questions",
+        "1L AS failures",
+        "'quota' AS last_error",
+        f"timestamp_ntz'{day(1)}' AS retry_at",
+    )
+    log = spark.range(size).selectExpr(
+        f"'00000' AS {KEY}", "id AS call_id", "NULL::string AS reply", "string(id) AS error_message"
+    )
+    labeller = Labeller(RecordedModel(log))
+    with staged(waiting) as queue:
+        labeller.label(queue.limit(1), keep=["questions"]).collect()
+        assert rows_read(spark, lambda: ledger.ask(queue, runs, labeller)) < 4 * size
+    assert rows_of(ledger.attempts_in(ledger.unfolded()), KEY, "last_run", "last_error") == [
+        (f"{n:05d}", f"r{n // 2 + 1}", "no reply" if n else "1") for n in range(10)
+    ]
+
+
+def test_runs_in_a_row_end_as_if_each_were_started_alone(spark, tmp_path):
+    texts = {None: "x", "": "x", "A": "x", "B": "x", "C": None, "D": "x", "E": "x", "F": "x"}
+    logged = [(key, None) for key in (None, "", "A", None, "A", "C", "D", "E", "unknown")]
+    log = calls(spark, *logged, (None, FOOD), ("", ""), ("A", HEALTH), ("F", FOOD))
+    labeller = Labeller(RecordedModel(log.union(log)))
+    plan = [(0, 0), (1, -1), (3, 2), (2, 1), (9, 1), (9, 0), (30, 3), (90, 3)]
+    runs = [LabellingRun(f"r{n}", day(when), limit) for n, (when, limit) in enumerate(plan)]
+
+    def outcome(runs_per_commit):
+        folder = f"{tmp_path}/{runs_per_commit}"
+        seed = stored(spark, *(notice(*each) for each in texts.items()))
+        table, ledger = NoticeTable(spark, f"{folder}/table", seed), FailureLedger(spark, folder)
+        labelling = categorize_runs(table, labeller, ledger, runs, folder, runs_per_commit)
+        return rows_of(labelling.answers), standings(ledger), contents(table.read())
+
+    together = outcome(30)
+    assert together == outcome(1)
+    assert [label for *_, label in together[2]] == [FOOD, "Outros", HEALTH, *[None] * 4, FOOD]
+
+
 def test_unusable_arguments_are_refused_before_any_write(spark, table, ledger, tmp_path, output):
     labeller, run = CountingModel(tmp_path).labeller, LabellingRun("monday", NOW)
     repeating = NoticeTable(spark, f"{output}/other", stored(spark, notice("A"), notice("A")))
