@@ -37,10 +37,10 @@ def merging(stored: DataFrame, raw: DataFrame) -> Iterator[tuple[DataFrame, Merg
         last = last_arrivals(records.select(SLOT, "record_id", POSITION), SLOT)
         known = with_slot(stored).select(SLOT, KEY, F.lit(True).alias("is_stored"))
         winners = stage(last.join(known, SLOT, "left").select(KEY, POSITION, "is_stored"))
-        matched, unmatched = winners.where("is_stored"), winners.where(F.isnull("is_stored"))
+        bitmaps = stage(bitmaps_of(winners, "is_stored"))
         revisions, inserts = (
-            normalize(pick_by_bitmaps(records, stage(bitmaps_of(places))))
-            for places in (matched, unmatched)
+            normalize(pick_by_bitmaps(records, bitmaps.where(kind)))
+            for kind in (F.col("is_stored"), F.isnull("is_stored"))
         )
 
         def merge(held: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def merging(stored: DataFrame, raw: DataFrame) -> Iterator[tuple[DataFrame, Merg
             revised = merged_with_winners(held, revisions.repartition(tasks, SLOT))
             return stack(revised, merged_with_winners(held.limit(0), inserts))
 
-        yield matched.select(KEY), merge
+        yield winners.where("is_stored").select(KEY), merge

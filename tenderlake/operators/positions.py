@@ -20,13 +20,16 @@ def position() -> Column:
     return F.struct("_metadata.file_path", "_metadata.row_index").alias(POSITION)
 
 
-def bitmaps_of(rows: DataFrame) -> DataFrame:
-    """The positions of some rows, as one row per block of a file that holds any of them."""
+def bitmaps_of(rows: DataFrame, *by: str) -> DataFrame:
+    """The positions of some rows, as one row per block of a file that holds any of them.
+
+    Rows that differ in the columns `by` get bitmaps of their own.
+    """
     return (
         _located(rows)
-        .groupBy(*_BLOCK, "_word")
+        .groupBy(*by, *_BLOCK, "_word")
         .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("bits"))
-        .groupBy(*_BLOCK)
+        .groupBy(*by, *_BLOCK)
         .agg(F.map_from_entries(F.collect_list(F.struct("_word", "bits"))).alias("_bitmap"))
     )
 

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import side_by_side
@@ -63,14 +63,17 @@ def take_over(
     )
     tag = _TAKEOVER + digest(_state_of(spark, dump), dump_map)
     if [run for run in table.runs() if run.startswith(_TAKEOVER)][-1:] != [tag]:
-        lines = spark.read.text(dump, recursiveFileLookup=True)
-        with staged_in_pieces(decode_documents(lines, dump_map)) as decoded:
-            unreadable.save(decoded.dropna(subset="problem").select("line", "problem"), tag)
-            found = counts.save(_counts(decoded, dump_map), tag).first()
-            if found.unreadable:
-                if found.unreadable == found.lines:
+        lines, seen = spark.read.text(dump, recursiveFileLookup=True), Observation()
+        counted = decode_documents(lines, dump_map).observe(seen, *_tallies(dump_map))
+        with staged_in_pieces(counted) as decoded:
+            found = seen.get
+            bad = decoded.dropna(subset="problem") if found["unreadable"] else decoded.limit(0)
+            unreadable.save(bad.select("line", "problem"), tag)
+            counts.save(_counts(spark, found, dump_map), tag)
+            if found["unreadable"]:
+                if found["unreadable"] == found["lines"]:
                     raise ValueError(f"{dump} has no readable line; see {unreadable.folder.path}")
-                log.warning("see %s for %d bad lines", unreadable.folder.path, found.unreadable)
+                log.warning("see %s for %d bad lines", unreadable.folder.path, found["unreadable"])
             documents = decoded.where(F.isnull("problem")).select("row.*")
             repair_keys(documents, table, output, tag, dump_map.table_schema())
     return Takeover(counts.read(tag), unreadable.read(tag), set_aside.read(tag))
@@ -84,14 +87,22 @@ def _state_of(spark: SparkSession, dump: str) -> int | None:
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def _counts(decoded: DataFrame, dump_map: DumpMap) -> DataFrame:
-    empty = (
-        f"if(count(row.{field.path}) = 0, '{field.json_path}', NULL)"
-        for field in dump_map.field_map.fields
-    )
-    return decoded.agg(
+def _tallies(dump_map: DumpMap) -> list[Column]:
+    """What is counted while the dump is decoded. `values` has one number per mapped field."""
+    values = (f"count(row.{field.path})" for field in dump_map.field_map.fields)
+    return [
         F.count("*").alias("lines"),
         F.count("problem").alias("unreadable"),
-        F.count_if(F.isnull("problem") & F.isnull(f"row.{KEY}")).alias("keyless"),
-        F.expr(f"array_compact(array({', '.join(empty)}))").alias("empty_paths"),
+        F.count(F.when(F.isnull("problem") & F.isnull(f"row.{KEY}"), 1)).alias("keyless"),
+        F.expr(f"array({', '.join(values)})").alias("values"),
+    ]
+
+
+def _counts(spark: SparkSession, found: dict, dump_map: DumpMap) -> DataFrame:
+    fields = zip(dump_map.field_map.fields, found["values"], strict=True)
+    empty = [field.json_path for field, values in fields if not values]
+    totals = ("lines", "unreadable", "keyless")
+    return spark.range(1, numPartitions=1).select(
+        *(F.lit(found[name]).cast("bigint").alias(name) for name in totals),
+        F.lit(empty).cast("array<string>").alias("empty_paths"),
     )

@@ -12,7 +12,7 @@ from tenderlake.plans.repair import repair_keys
 from tenderlake.schema import DEADLINE, KEY, LABEL, PUBLISHED
 from tenderlake.sources import tables, workspace
 from tenderlake.sources.tables import NoticeTable
-from tests.building import FOOD, NOW, notice, raw, record, rows_of, stored
+from tests.building import FOOD, NOW, notice, raw, record, rows_of, rows_read, stored
 
 
 @pytest.fixture(autouse=True)
@@ -86,6 +86,17 @@ def test_a_batch_in_pieces_gives_the_same_table(spark, output, monkeypatch, most
         ]
 
 
+def test_a_merge_reads_no_row_to_learn_the_sizes_of_files(spark, output):
+    key = F.nullif("id", F.lit(0)).cast("string").alias(KEY)
+    table = NoticeTable(spark, f"{output}/100% full")
+    table.replace(stack(stored(spark), spark.range(5000).select(key)), unique=True)
+    records = raw(spark, record("7", "new"), record("new"))
+    # One pass finds the key, one moves its row, and one copies the others.
+    assert rows_read(spark, lambda: merge_records(records, table)) < 4 * 5000
+    actions = table.read(merge_action=StringType()).groupBy("merge_action").count()
+    assert rows_of(actions) == [("inserted", 1), ("untouched", 4999), ("updated", 1)]
+
+
 def test_batches_in_pieces_may_hold_only_new_or_only_stored_keys(spark, output, monkeypatch):
     monkeypatch.setattr(workspace, "ROWS_PER_PIECE", 1)
     table = NoticeTable(spark, output)

@@ -12,7 +12,7 @@ from tenderlake.plans.takeover import take_over
 from tenderlake.schema import KEY
 from tenderlake.sources.dumps import DumpMap
 from tenderlake.sources.tables import NoticeTable
-from tests.building import FOOD, contents, raw, record, rows_of
+from tests.building import FOOD, contents, raw, record, rows_of, rows_read
 
 LEGACY_ID = {"legacy_id": {"source": "_id", "kind": "text"}}
 
@@ -101,6 +101,23 @@ def test_unreadable_lines_and_older_documents_are_set_aside_intact(dump, table,
     assert counts == [15, 11, 2, 2, 2] and len(empty_paths) == 39
 
 
+def test_counting_a_clean_dump_takes_no_pass_of_its_own(spark, dump, table, output):
+    path = dump(*(document(n, str(n) if n else None, objeto_compra="") for n in range(500)))
+    # Decoding takes one pass, and the repair three.
+    assert rows_read(spark, lambda: take_over(path, table, output)) < 5 * 500
+    takeover = take_over(path, table, output)
+    *counts, empty_paths = takeover.summary.first()
+    assert counts == [500, 0, 0, 500, 1] and len(empty_paths) == 39
+    assert takeover.unreadable.columns == ["line", "problem"] and takeover.unreadable.isEmpty()
+
+
+@pytest.mark.parametrize("lines", [(), (b"", b" ")])
+def test_a_dump_without_documents_makes_an_empty_table(dump, table, output, lines):
+    *counts, empty_paths = take_over(dump(*lines), table, output).summary.first()
+    assert counts == [0] * 5 and len(empty_paths) == 41
+    assert table.read().isEmpty() and len(table.runs()) == 1
+
+
 def test_a_rerun_undoes_no_load_and_another_map_starts_anew(spark, dump, table, output):
     path = dump(document(10, "wrong", chave="A", ficha={"$numberInt": "5"}, ramo=FOOD))
     changes = {KEY: "chave", "segmento_mei": "ramo"}
