@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POSITION = "_position"
+FILE_PATH = "_path"
 
 # A bitmap stands for 4,096 rows of one file and takes at most 1 kB.
 MAX_BROADCAST_BITMAPS = 50_000
 
-_BLOCK = ["_path", "_block"]
+_BLOCK = [FILE_PATH, "_block"]
 
 
-def position() -> Column:
-    """Where a row of a file scan lies."""
-    return F.struct("_metadata.file_path", "_metadata.row_index").alias(POSITION)
+def position(file: Column | None = None) -> Column:
+    """Where a row of a file scan lies. A shorter name for its `file` takes less room in a sort."""
+    path = F.col("_metadata.file_path") if file is None else file
+    return F.struct(path.alias("file_path"), "_metadata.row_index").alias(POSITION)
 
 
 def bitmaps_of(rows: DataFrame, *by: str) -> DataFrame:
@@ -56,7 +58,7 @@ def _located(rows: DataFrame) -> DataFrame:
     index = F.col(POSITION)["row_index"]
     return rows.withColumns(
         {
-            "_path": F.col(POSITION)["file_path"],
+            FILE_PATH: F.col(POSITION)["file_path"],
             "_block": F.shiftright(index, 12),
             "_word": (F.shiftright(index, 6) % 64).cast("int"),
             "_bit": (index % 64).cast("int"),

@@ -173,8 +173,10 @@ def work_off_backlog(
 
     if (last := lists.latest()) and last.tag != name:
         commit(last.tag)
+    # A run that goes on keeps the steps of its saved list, whatever size it is given now.
+    has_steps = step_size or lists.latest(name)
     pending, log = lists.save_once(list_pending, name), answers_of(name)
-    last_step = pending.agg(F.max("step")).first()[0] or 1
+    last_step = (pending.agg(F.max("step")).first()[0] or 1) if has_steps else 1
     for step in range(max(1, len(log.versions())), last_step + 1):
         if not log.latest(f"step{step}"):
             log.save(

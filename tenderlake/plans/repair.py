@@ -67,7 +67,8 @@ def repair_keys(
         # Knowing that no key repeats, Catalyst leaves out the join and one of the two scans.
         judged = rows.join(repeated if surplus else repeated.limit(0), SLOT, "left")
         loses = F.coalesce(F.col("store_id") < F.col("kept_store_id"), F.lit(False))
-        set_aside = side.save(judged.where(loses).drop(SLOT), tag)
+        losers = judged.where(loses) if surplus else judged.limit(0)
+        set_aside = side.save(losers.drop(SLOT), tag)
         if surplus and surplus != set_aside.count():
             raise ValueError("rows that share a key need different, non-null store ids")
         winners = judged.where(~loses).select(*notices.columns)

@@ -75,6 +75,18 @@ def test_the_backlog_retries_and_never_asks_again_after_a_stop(
     assert len(model.prompts) == 7
 
 
+def test_a_resumed_backlog_keeps_the_steps_of_its_list(table, tmp_path, output):
+    model = CountingModel(tmp_path)
+
+    def job(target, notices_per_step=2):
+        return work_off_backlog(target, model.labeller, output, notices_per_step, "april", 1)
+
+    with pytest.raises(RuntimeError, match="had not finished"):
+        rehearse_stops(job, table, max_stops=0)
+    assert rows_of(job(table, notices_per_step=0).summary) == [(4, 3, 1)]
+    assert labels(table) == [FOOD, None, HEALTH, FOOD, None, BUILDING]
+
+
 def test_a_new_backlog_run_takes_up_the_answers_of_a_stopped_one(table, tmp_path, output):
     model = CountingModel(tmp_path)
     with pytest.raises(RuntimeError, match="had not finished"):

@@ -1,10 +1,12 @@
 """A batch that touches every file must not shuffle the rows that it leaves as they are."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tenderlake.operators import positions
+from tenderlake.operators import lookup, positions
 from tenderlake.operators.joins import stack
 from tenderlake.operators.merge import merged_table
 from tenderlake.plans.ingest import merge_records, restore
@@ -51,6 +53,41 @@ def test_an_update_moves_only_the_rows_under_its_keys(spark, output, monkeypatch
     assert shares_a_file(table, F.isnull(LABEL)) == (most_bitmaps == 0)
 
 
+def test_an_update_looks_its_keys_up_once(spark, output, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_LISTED_KEYS", 0)
+    key = F.nullif("id", F.lit(0)).cast("string").alias(KEY)
+    table = NoticeTable(spark, output)
+    table.replace(stack(stored(spark), spark.range(20_000).select(key)), unique=True)
+
+    def label_three():
+        keys = stored(spark, *map(notice, [None, "7", "19999", "unknown"]))
+        table.update(keys, lambda held: held.withColumn(LABEL, F.lit(FOOD)))
+
+    # One pass finds the keys, one moves their rows, and one copies the others.
+    assert rows_read(spark, label_three) < 4 * 20_000
+    assert rows_of(table.read().groupBy(LABEL).count()) == [(None, 19_997), (FOOD, 3)]
+
+
+def test_an_update_finds_odd_keys_in_large_and_small_files_alike(spark, output, monkeypatch):
+    def add(month, *keys, text=None):
+        rows = (notice(key, text, data_publicacao=f"2026-{month}-01") for key in keys)
+        table.upsert(stored(spark, *rows))
+
+    table = NoticeTable(spark, output)
+    add("01", None, None, "A", "A", "B", text=Random(0).randbytes(100_000).hex())
+    add("02", "", "C")
+    add("03", "D")
+    monkeypatch.setattr(tables, "LARGE_FILE_BYTES", 50_000)
+    march = {file for file in table.read().inputFiles() if "month=2026-03" in file}
+    for keys in ([], ["unknown"], [None, "", "A", "A"]):
+        wanted = stored(spark, *map(notice, keys))
+        table.update(wanted, lambda held: held.withColumn(LABEL, F.lit(FOOD)))
+    assert rows_of(table.read(), KEY, LABEL) == [
+        (key, FOOD if key in keys else None) for key in (None, None, "", "A", "A", "B", "C", "D")
+    ]
+    assert march < set(table.read().inputFiles())
+
+
 def test_a_merge_copies_untouched_rows_and_gives_the_same_table(spark, output):
     table = NoticeTable(spark, output)
     notices = (notice(key, "old", FOOD) for key in (None, "A", "B", "C"))

@@ -103,8 +103,8 @@ def test_unreadable_lines_and_older_documents_are_set_aside_intact(dump, table,
 
 def test_counting_a_clean_dump_takes_no_pass_of_its_own(spark, dump, table, output):
     path = dump(*(document(n, str(n) if n else None, objeto_compra="") for n in range(500)))
-    # Decoding takes one pass, and the repair three.
-    assert rows_read(spark, lambda: take_over(path, table, output)) < 5 * 500
+    # Decoding takes one pass, and the repair two.
+    assert rows_read(spark, lambda: take_over(path, table, output)) < 4 * 500
     takeover = take_over(path, table, output)
     *counts, empty_paths = takeover.summary.first()
     assert counts == [500, 0, 0, 500, 1] and len(empty_paths) == 39
